@@ -1,0 +1,46 @@
+"""Small-file operations on whichever Hadoop file system a path names."""
+
+from threading import Lock
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+# A local file system renames over an existing file, so threads take turns to test and rename.
+_RENAME_LOCK = Lock()
+
+
+class Folder:
+    """A folder on a file system that every node can reach. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._as_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._as_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(self._as_path(path)).toString()
+
+    def _child(self, name: str):
+        return self._as_path(self.path, name)
+
+    def holds(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def holds_file(self, name: str) -> bool:
+        return self._fs.isFile(self._child(name))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> None:
+        """Create a file that appears whole or not at all; never replace one."""
+        draft = self._child(f"{name}.{uuid4().hex}.draft")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        with _RENAME_LOCK:
+            if self.holds(name) or not self._fs.rename(draft, self._child(name)):
+                raise FileExistsError(f"{self.path}/{name} already exists")

@@ -1,0 +1,217 @@
+"""The declared layout of every table and feed. Nothing is ever inferred from the data."""
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from tillmark.functions.fields import (
+    AMOUNT,
+    CLOCK,
+    DATE,
+    INT,
+    LONG,
+    STATUS,
+    STATUSES,
+    TEXT,
+    TIMESTAMP,
+    Kind,
+)
+
+# Values of check_events.stage, peer_links.kind and time_tracking.direction.
+P2P, AUTOTEST, XP = "p2p", "autotest", "xp"
+FRIEND, RECOMMENDATION, POINTS = "friend", "recommendation", "points"
+ENTRY, EXIT = 1, 2
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The fields of a table or feed in file order, and the constraints on its rows.
+
+    ``parents`` maps a column to the table whose key it must match. ``loose_parents`` are audited
+    in the same way, but a load does not enforce them. ``rules`` maps the name of a fault to the
+    SQL condition that sound rows meet; as in SQL, a null passes.
+    """
+
+    name: str
+    fields: Mapping[str, Kind]
+    delimiter: str
+    key: str | None = None
+    parents: Mapping[str, str] = field(default_factory=dict)
+    loose_parents: Mapping[str, str] = field(default_factory=dict)
+    rules: Mapping[str, str] = field(default_factory=dict)
+
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{name} {kind.sql_type}" for name, kind in self.fields.items())
+
+    def columns_of(self, *kinds: Kind) -> list[str]:
+        return [name for name, kind in self.fields.items() if kind in kinds]
+
+
+def _by_name(*layouts: Layout) -> dict[str, Layout]:
+    return {layout.name: layout for layout in layouts}
+
+
+RETAIL_TABLES = _by_name(
+    Layout(
+        "cards",
+        {
+            "customer_card_id": LONG,
+            "customer_id": LONG,
+            "customer_name": TEXT,
+            "customer_surname": TEXT,
+            "customer_primary_email": TEXT,
+            "customer_primary_phone": TEXT,
+        },
+        delimiter="\t",
+        key="customer_card_id",
+    ),
+    Layout(
+        "product_grid",
+        {"sku_id": LONG, "sku_name": TEXT, "group_id": LONG, "group_name": TEXT},
+        delimiter="\t",
+        key="sku_id",
+    ),
+    Layout(
+        "store_prices",
+        {
+            "transaction_store_id": LONG,
+            "sku_id": LONG,
+            "sku_purchase_price": AMOUNT,
+            "sku_retail_price": AMOUNT,
+        },
+        delimiter="\t",
+        parents={"sku_id": "product_grid"},
+    ),
+    Layout(
+        "card_transactions",
+        {
+            "transaction_id": LONG,
+            "customer_card_id": LONG,
+            "transaction_summ": AMOUNT,
+            "transaction_datetime": TIMESTAMP,
+            "transaction_store_id": LONG,
+        },
+        delimiter="\t",
+        key="transaction_id",
+        parents={"customer_card_id": "cards"},
+    ),
+    Layout(
+        "receipt_lines",
+        {
+            "transaction_id": LONG,
+            "sku_id": LONG,
+            "sku_amount": AMOUNT,
+            "sku_summ": AMOUNT,
+            "sku_summ_paid": AMOUNT,
+            "sku_discount": AMOUNT,
+        },
+        delimiter="\t",
+        parents={"transaction_id": "card_transactions", "sku_id": "product_grid"},
+    ),
+)
+
+SCHOOL_TABLES = _by_name(
+    Layout("peers", {"nickname": TEXT, "birthday": DATE}, delimiter=" ", key="nickname"),
+    Layout(
+        "tasks",
+        {"title": TEXT, "parent_task": TEXT, "max_xp": LONG},
+        delimiter=" ",
+        key="title",
+        loose_parents={"parent_task": "tasks"},
+        rules={"negative_max_xp": "max_xp >= 0"},
+    ),
+    Layout(
+        "checks",
+        {"check_id": LONG, "peer": TEXT, "task": TEXT, "check_date": DATE},
+        delimiter=" ",
+        key="check_id",
+        parents={"peer": "peers"},
+        loose_parents={"task": "tasks"},
+    ),
+    Layout(
+        "check_events",
+        {
+            "event_id": LONG,
+            "check_id": LONG,
+            "stage": TEXT,
+            "checking_peer": TEXT,
+            "status": STATUS,
+            "event_secs": CLOCK,
+            "xp_amount": LONG,
+        },
+        delimiter=" ",
+        key="event_id",
+        parents={"check_id": "checks", "checking_peer": "peers"},
+        rules={
+            "bad_stage": f"stage IS NOT NULL AND stage IN {(P2P, AUTOTEST, XP)}",
+            "bad_status": f"status IN {STATUSES}",
+            "negative_xp": "xp_amount >= 0",
+        },
+    ),
+    Layout(
+        "peer_links",
+        {"link_id": LONG, "kind": TEXT, "peer1": TEXT, "peer2": TEXT, "points_amount": LONG},
+        delimiter=" ",
+        key="link_id",
+        parents={"peer1": "peers", "peer2": "peers"},
+        rules={"bad_kind": f"kind IS NOT NULL AND kind IN {(FRIEND, RECOMMENDATION, POINTS)}"},
+    ),
+    Layout(
+        "time_tracking",
+        {
+            "record_id": LONG,
+            "peer": TEXT,
+            "visit_date": DATE,
+            "visit_secs": CLOCK,
+            "direction": INT,
+        },
+        delimiter=" ",
+        key="record_id",
+        parents={"peer": "peers"},
+        rules={"bad_direction": f"direction IN {(ENTRY, EXIT)}"},
+    ),
+)
+
+TABLES = RETAIL_TABLES | SCHOOL_TABLES
+
+# Requests to record an event. They are applied to the tables, not appended to one.
+REVIEW_CALLS = Layout(
+    "p2p_calls",
+    {
+        "checking_peer": TEXT,
+        "peer": TEXT,
+        "task": TEXT,
+        "status": STATUS,
+        "check_date": DATE,
+        "event_secs": CLOCK,
+    },
+    delimiter=" ",
+)
+AUTOTEST_CALLS = Layout(
+    "autotest_calls",
+    {"peer": TEXT, "task": TEXT, "status": STATUS, "event_secs": CLOCK},
+    delimiter=" ",
+)
+
+# The feeds that arrive day by day. Any other table can be loaded by naming it.
+RETAIL_FEEDS = ("cards", "store_prices", "card_transactions", "receipt_lines")
+SCHOOL_FEEDS = ("peers", "peer_links", "time_tracking")
+FEEDS = _by_name(
+    *(TABLES[name] for name in RETAIL_FEEDS + SCHOOL_FEEDS), REVIEW_CALLS, AUTOTEST_CALLS
+)
+
+# Lines of delimited files that wait to be loaded; line_id is their order of arrival.
+IMPORT_LINES = Layout(
+    "import_lines",
+    {"line_id": LONG, "file_name": TEXT, "feed": TEXT, "line_text": TEXT},
+    delimiter="\t",
+    key="line_id",
+)
+
+STORED = TABLES | _by_name(IMPORT_LINES)
+
+
+def table_layout(name: str) -> Layout:
+    if name not in TABLES:
+        raise ValueError(f"unknown table {name!r}; expected one of {', '.join(TABLES)}")
+    return TABLES[name]

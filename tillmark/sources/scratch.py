@@ -1,0 +1,51 @@
+"""Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
+
+from functools import cache
+from tempfile import TemporaryDirectory
+from threading import Lock
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+_LOCAL_ROOT_LOCK = Lock()
+
+
+@cache
+def _local_root() -> TemporaryDirectory:
+    """Made once per process, and removed when the process ends."""
+    return TemporaryDirectory(prefix="tillmark-", ignore_cleanup_errors=True)
+
+
+def _root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    with _LOCAL_ROOT_LOCK:
+        return f"file://{_local_root().name}"
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new folder, under one parent per Spark application."""
+    return f"{_root(spark)}/tillmark-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, now, and return them without their lineage.
+
+    They are kept as Parquet, so later steps prune columns, and Spark knows their real size when
+    it decides whether they are small enough to broadcast.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of one aggregate over the rows, taken while they are written."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]
