@@ -1,11 +1,13 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from tests.awkward import awkward_tables
 from tests.helpers import write_tables
-from tillmark import build_session
+from tillmark import Warehouse, build_session
+from tillmark.sources.files import Folder
 from tillmark.sources.schemas import STORED
 
 
@@ -76,3 +78,35 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in STORED})
+
+
+@pytest.fixture
+def warehouse_of(spark, tmp_path):
+    """Make a warehouse on top of the given tables; all others are empty."""
+
+    def make(**tables):
+        source = write_tables(tmp_path / "source", **{name: [] for name in STORED} | tables)
+        return Warehouse(spark, tmp_path / "warehouse", source)
+
+    return make
+
+
+@pytest.fixture
+def awkward_warehouse(spark, tmp_path, awkward_dir):
+    return Warehouse(spark, tmp_path / "warehouse", awkward_dir)
+
+
+@pytest.fixture
+def stopped_before_commit(monkeypatch):
+    """Within this context, a job writes its files and then dies instead of committing."""
+
+    @contextmanager
+    def stopping():
+        def stop(*_):
+            raise InterruptedError("stopped for the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Folder, "create_text", stop)
+            yield
+
+    return stopping

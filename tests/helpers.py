@@ -70,3 +70,14 @@ def assert_same(actual, expected):
                 for value in wanted
             )
     assert actual.num_rows == expected.num_rows
+
+
+def frame(spark, name, rows):
+    """A DataFrame in the declared layout of a table."""
+    return spark.createDataFrame(arrow_table(name, rows), STORED[name].ddl)
+
+
+def feed_lines(spark, *lines):
+    """Waiting lines, numbered from 1, from ``(feed, text)`` pairs."""
+    rows = [(at, "drop.txt", feed, text) for at, (feed, text) in enumerate(lines, start=1)]
+    return frame(spark, "import_lines", rows)

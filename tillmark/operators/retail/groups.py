@@ -271,6 +271,9 @@ class MarginMethod:
             raise ValueError("a margin needs zero or more days and at least one purchase")
 
 
+ALL_HISTORY = MarginMethod()
+
+
 def _margin_where(condition: Column) -> Column:
     paid, cost = (F.sum(F.when(condition, F.col(name))) for name in ("group_summ_paid", "group_cost"))
     return margin(paid, cost)

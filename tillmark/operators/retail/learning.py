@@ -120,7 +120,7 @@ def customer_clusters(
         F.struct(F.avg(log), F.when(F.min(log) < F.max(log), F.stddev_pop(log))) for log in logs
     )
     customers, *scales = measured.agg(F.count("*"), *spreads).first()
-    if customers == 0:
+    if not any(deviation for _, deviation in scales):
         return measured.select("customer_id", F.lit(0).alias("cluster_id"))
     standardised = [
         F.round((log - mean) / deviation, _FITTED_PLACES) if deviation else F.lit(0.0)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.retail import customers, groups, history, offers, products
-from tillmark.operators.retail.groups import MarginMethod
+from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.operators.skew import hot_keys
 from tillmark.reading import Reading
 from tillmark.session import concurrently
 from tillmark.sources.schemas import RETAIL_TABLES
 from tillmark.sources.scratch import materialize
-from tillmark.sources.warehouse import Replace, Upsert, Warehouse
+from tillmark.sources.warehouse import Change, Replace, Upsert, Warehouse
 
 HISTORY = "purchase_history"
 
@@ -97,7 +97,7 @@ class RetailAnalysis:
     def periods(self) -> DataFrame:
         return groups.periods(self.sales, self.as_of, self.reading)
 
-    def groups(self, margin: MarginMethod = MarginMethod()) -> DataFrame:
+    def groups(self, margin: MarginMethod = ALL_HISTORY) -> DataFrame:
         """The groups view, with its margin taken by the given method."""
         indexes = groups.group_indexes(self.facts)
         if self.reading == Reading.CODE:
@@ -121,7 +121,7 @@ class RetailAnalysis:
     def average_check_offers(self, target: CheckTarget, limits: RewardLimits) -> DataFrame:
         return offers.average_check_offers(self.target_totals(target), self.rewards(limits), target)
 
-    def visit_frequency_offers(self, campaign: Campaign, limits: RewardLimits) -> DataFrame:
+    def visit_offers(self, campaign: Campaign, limits: RewardLimits) -> DataFrame:
         return offers.visit_frequency_offers(self.activity, self.rewards(limits), campaign)
 
     def cross_sell_groups(self, limits: CrossSellLimits) -> DataFrame:
@@ -148,38 +148,65 @@ class OfferSettings:
     cross_sell: CrossSellLimits = CrossSellLimits()
 
 
+def _shared_analysis(warehouse: Warehouse, as_of: datetime, reading: Reading) -> RetailAnalysis:
+    """An analysis whose two independent chains of shared steps have run side by side."""
+    analysis = RetailAnalysis(warehouse, as_of, reading, shared=True)
+    concurrently(warehouse.spark, lambda step: getattr(analysis, step), ["profiles", "facts"])
+    return analysis
+
+
+def _views(analysis: RetailAnalysis, margin: MarginMethod) -> dict[str, Change]:
+    return {
+        "customers_view": Replace(analysis.profiles),
+        HISTORY: Replace(analysis.purchase_history()),
+        "periods_view": Replace(analysis.periods()),
+        "groups_view": Replace(analysis.groups(margin)),
+    }
+
+
+def publish_views(
+    warehouse: Warehouse,
+    as_of: datetime,
+    reading: Reading = Reading.CODE,
+    margin: MarginMethod = ALL_HISTORY,
+) -> None:
+    """Replace the four views in one commit, from one state of the inputs."""
+    analysis = _shared_analysis(warehouse, as_of, reading)
+    _commit_with_history(warehouse, _views(analysis, margin), as_of)
+
+
 def run_offers(
-    warehouse: Warehouse, as_of: datetime, settings: OfferSettings, reading: Reading = Reading.CODE
+    warehouse: Warehouse,
+    as_of: datetime,
+    settings: OfferSettings,
+    reading: Reading = Reading.CODE,
+    margin: MarginMethod = ALL_HISTORY,
 ) -> DataFrame:
     """Publish the four views, the three offer tables and the book of all offers; return the book.
 
     Everything is computed from one state of the inputs and replaced in one commit.
     """
-    spark = warehouse.spark
-    analysis = RetailAnalysis(warehouse, as_of, reading, shared=True)
-    profiles, _ = concurrently(spark, lambda step: getattr(analysis, step), ["profiles", "facts"])
-    pending = {
-        "average_check": analysis.average_check_offers(settings.target, settings.reward),
-        "visit_frequency": analysis.visit_frequency_offers(settings.campaign, settings.reward),
-        "cross_sell": analysis.cross_sell_offers(settings.cross_sell),
+    analysis = _shared_analysis(warehouse, as_of, reading)
+    makers = {
+        "average_check": lambda: analysis.average_check_offers(settings.target, settings.reward),
+        "visit_frequency": lambda: analysis.visit_offers(settings.campaign, settings.reward),
+        "cross_sell": lambda: analysis.cross_sell_offers(settings.cross_sell),
     }
-    by_kind = dict(zip(pending, concurrently(spark, materialize, pending.values()), strict=True))
+    by_kind = dict(
+        concurrently(warehouse.spark, lambda kind: (kind, materialize(makers[kind]())), makers)
+    )
     method = "by_period" if settings.target.method == "period" else "last_n"
-    outputs = {
-        "customers_view": profiles,
-        HISTORY: analysis.purchase_history(),
-        "periods_view": analysis.periods(),
-        "groups_view": analysis.groups(),
-        f"offer_average_check_{method}": by_kind["average_check"],
-        "offer_visit_frequency": by_kind["visit_frequency"],
-        "offer_cross_sell": by_kind["cross_sell"],
-        "offer_book": offers.offer_book(by_kind, profiles),
+    changes = _views(analysis, margin) | {
+        f"offer_average_check_{method}": Replace(by_kind["average_check"]),
+        "offer_visit_frequency": Replace(by_kind["visit_frequency"]),
+        "offer_cross_sell": Replace(by_kind["cross_sell"]),
+        "offer_book": Replace(offers.offer_book(by_kind, analysis.profiles)),
     }
-    _commit_with_history(warehouse, {name: Replace(rows) for name, rows in outputs.items()}, as_of)
+    _commit_with_history(warehouse, changes, as_of)
     return warehouse["offer_book"]
 
 
-def _commit_with_history(warehouse: Warehouse, changes: dict, as_of: datetime) -> None:
+def _commit_with_history(warehouse: Warehouse, changes: dict[str, Change], as_of: datetime) -> None:
     """Commit, and remember what the history has taken in so that it can be refreshed later."""
     warehouse.commit(changes, {f"{HISTORY}:as_of": as_of.isoformat()}, {HISTORY: RETAIL_TABLES})
 

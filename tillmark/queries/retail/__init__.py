@@ -185,7 +185,7 @@ def offer_average_check_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish offers to visit once more than usual during a 30-day campaign."""
-    made = _analysis(spark, data_dir).visit_frequency_offers(OFFERS.campaign, OFFERS.reward)
+    made = _analysis(spark, data_dir).visit_offers(OFFERS.campaign, OFFERS.reward)
     return trial_warehouse(spark, data_dir).publish("offer_visit_frequency", made)
 
 

@@ -244,7 +244,7 @@ class Warehouse:
 
     def _read(self, table: _Table) -> DataFrame:
         # The first part is scanned alone because it may be a partitioned folder.
-        rows = self._scan(table, table.parts[:1])
+        rows = self._scan(table, table.parts[:1]).select(*self._scan(table, ()).columns)
         if table.parts[1:]:
             rows = rows.unionByName(self._scan(table, table.parts[1:]))
         patches = [self._scan(table, [path]) for path in table.patches]
