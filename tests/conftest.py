@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import write_tables
+from tests.helpers import assert_scalable, write_tables
 from tillmark import Warehouse, build_session
 from tillmark.sources.files import Folder
 from tillmark.sources.schemas import STORED
@@ -60,6 +60,23 @@ def spread_out(configure):
     )
 
 
+@pytest.fixture
+def scalable_plans_only(spark, monkeypatch):
+    """Fail the test if anything it writes or fetches has a plan that cannot scale."""
+    frame_type = type(spark.range(0))
+
+    def checked(method):
+        def run(rows, *arguments):
+            assert_scalable(rows)
+            return method(rows, *arguments)
+
+        return run
+
+    monkeypatch.setattr(frame_type, "write", property(checked(frame_type.write.fget)))
+    monkeypatch.setattr(frame_type, "collect", checked(frame_type.collect))
+    monkeypatch.setattr(frame_type, "toArrow", checked(frame_type.toArrow))
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import re
 from decimal import Decimal
 from pathlib import Path
 
@@ -72,6 +73,17 @@ def assert_same(actual, expected):
     assert actual.num_rows == expected.num_rows
 
 
+def plan_of(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(rows):
+    """No cross join, no Python in the executors, and no window or sort within a single task."""
+    plan = plan_of(rows)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+    assert not re.search(r"(Sort|Window) .*\n.*Exchange SinglePartition", plan)
+
+
 def frame(spark, name, rows):
     """A DataFrame in the declared layout of a table."""
     return spark.createDataFrame(arrow_table(name, rows), STORED[name].ddl)

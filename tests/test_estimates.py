@@ -14,6 +14,8 @@ from tillmark.queries import retail
 from tillmark.queries.standard import CHURN_FORECAST_TIME, PREVIOUS_ANALYSIS_DATE
 from tillmark.queries.statements import statement
 
+pytestmark = pytest.mark.usefixtures("scalable_plans_only")
+
 BOTH = pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 
 

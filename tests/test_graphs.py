@@ -10,6 +10,8 @@ from tillmark.operators import graph
 from tillmark.operators.school import curriculum, social
 from tillmark.queries import school
 
+pytestmark = pytest.mark.usefixtures("scalable_plans_only")
+
 
 def stored_graph(data_dir, kind):
     nodes = [name for (name,) in rows_of(run_sql(data_dir, "SELECT nickname FROM peers"))]

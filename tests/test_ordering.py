@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
 from tillmark.operators import skew
-from tillmark.operators.cooccurrence import neighbour_scores, pair_counts
+from tillmark.operators.cooccurrence import item_sets, item_slots, neighbour_scores, pair_counts
 from tillmark.operators.ordering import (
     RANGE,
     append_with_ids,
@@ -88,8 +88,9 @@ def holdings(spark):
     dice, items = Random(5), [at * 1009 - 500 for at in range(150)]
     held = {owner: set(dice.sample(items[:140], dice.randint(1, 9))) for owner in range(60)}
     listed = [(owner, item) for owner, its in held.items() for item in its] * 2
-    catalogue = spark.createDataFrame([(item,) for item in [*items, None]], "item long")
-    return held, (spark.createDataFrame(listed, "owner long, item long"), "owner", "item", catalogue)
+    slots = item_slots(spark.createDataFrame([(it,) for it in [*items, None]], "item long"), "item")
+    sets = item_sets(spark.createDataFrame(listed, "owner long, item long"), "owner", slots)
+    return held, (sets, slots)
 
 
 def test_pair_counts_equal_listing_every_pair(holdings):

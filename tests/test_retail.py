@@ -9,6 +9,7 @@ from tests.helpers import assert_same, feed_lines, rows_of, run_sql
 from tillmark import Reading
 from tillmark.operators import skew
 from tillmark.operators.retail import customers
+from tillmark.operators.retail.facts import BusyCustomers
 from tillmark.operators.retail.groups import MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.plans.loading import load
@@ -104,16 +105,21 @@ def test_only_the_written_rule_counts_the_last_day_of_a_period(analysis_of, read
 
 
 @pytest.mark.usefixtures("spread_out")
-@pytest.mark.parametrize("hot_rows", [0, 100], ids=["all split", "house card split"])
+@pytest.mark.parametrize("everyone", [False, True], ids=["house card split", "all split"])
 @pytest.mark.parametrize(
     ("reading", "view"), [(Reading.CODE, "groups_view"), (Reading.SPEC, "groups_view_spec")]
 )
 def test_splitting_busy_customers_changes_nothing(
-    awkward_warehouse, awkward_dir, monkeypatch, hot_rows, reading, view
+    awkward_warehouse, awkward_dir, monkeypatch, everyone, reading, view
 ):
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_rows)
-    groups = RetailAnalysis(awkward_warehouse, ANALYSIS_DATE, reading).groups()
-    assert_same(groups, run_sql(awkward_dir, statement(view)))
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 0)
+    analysis = RetailAnalysis(awkward_warehouse, ANALYSIS_DATE, reading)
+    busy = BusyCustomers.find(analysis.cards, analysis.transactions, ANALYSIS_DATE)
+    assert busy.ids == [0] and len(busy.cuts) > 10
+    if everyone:
+        all_busy = BusyCustomers(list(range(60)), busy.cuts[::4])
+        monkeypatch.setattr(BusyCustomers, "find", lambda *_: all_busy)
+    assert_same(analysis.groups(), run_sql(awkward_dir, statement(view)))
 
 
 @pytest.mark.parametrize(

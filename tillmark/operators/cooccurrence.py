@@ -34,13 +34,15 @@ _WORDS = f"""
 """
 
 
-def _slots(catalogue: DataFrame, item: str) -> DataFrame:
+def item_slots(catalogue: DataFrame, item: str) -> DataFrame:
+    """The distinct values of ``item``, each with its ``slot``, counted from 1."""
     return with_position(catalogue.select(item).dropna().distinct(), [item], "slot")
 
 
-def _sets(rows: DataFrame, owner: str, item: str, slots: DataFrame) -> DataFrame:
+def item_sets(rows: DataFrame, owner: str, slots: DataFrame) -> DataFrame:
+    """Each ``owner`` with the ``slots`` of the items that its rows name."""
     held = F.array_prepend(F.sort_array(F.collect_set("slot")), F.lit(_EVERYONE).cast("long"))
-    return lookup(rows, slots, [item]).groupBy(owner).agg(held.alias("slots"))
+    return lookup(rows, slots, slots.columns[:1]).groupBy(owner).agg(held.alias("slots"))
 
 
 def _block_sum(term: str) -> Column:
@@ -69,14 +71,13 @@ def _slot_in_word(at: Column) -> Column:
     return F.col("word") * _WORD + at
 
 
-def pair_counts(rows: DataFrame, owner: str, item: str, catalogue: DataFrame) -> DataFrame:
+def pair_counts(sets: DataFrame, slots: DataFrame) -> DataFrame:
     """One row per ordered pair of different items that some owner holds together.
 
-    ``together`` counts the owners of both ``item`` and ``other``, ``owners`` and ``other_owners``
+    ``together`` counts the owners of both the item and ``other``, ``owners`` and ``other_owners``
     those of each, and ``all_owners`` those of anything in the catalogue.
     """
-    slots = _slots(catalogue, item)
-    blocks = _count_blocks(_sets(rows, owner, item, slots))
+    item, blocks = slots.columns[0], _count_blocks(sets)
     cells = blocks.select(
         "slot",
         "word",
@@ -92,14 +93,13 @@ def pair_counts(rows: DataFrame, owner: str, item: str, catalogue: DataFrame) ->
     )
 
 
-def neighbour_scores(rows: DataFrame, owner: str, item: str, catalogue: DataFrame) -> DataFrame:
+def neighbour_scores(sets: DataFrame, slots: DataFrame) -> DataFrame:
     """Score, for each owner, every item that only others hold.
 
     The score is the item's summed cosine similarity to the owner's items (Deshpande and Karypis,
     2004), plus its similarity to an item that everyone holds, which stands for its popularity.
     """
-    slots = _slots(catalogue, item)
-    sets = materialize(_sets(rows, owner, item, slots))
+    owner, item, sets = sets.columns[0], slots.columns[0], materialize(sets)
 
     def similarity(together: Column, at: Column) -> Column:
         norm = F.sqrt("owners") * F.sqrt(F.get("other_owners", at))

@@ -29,9 +29,9 @@ def among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest node of its ``component`` and that component's ``size``.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the member of
-    its neighbourhood with the lowest hash. The graph shrinks by a constant factor per pass however
-    long its chains are, and no pass holds more edges than the one before.
+    Local contraction (Lacki, Mirrokni and Wlodarczyk, 2018): every node merges into the node with
+    the lowest hash within two steps of it. A star vanishes in one pass and a chain shrinks by a
+    constant factor, and no pass holds more edges than the one before.
     """
     merges = []
     remaining = among(edges, nodes)
@@ -39,15 +39,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         remaining, edge_count = materialize_measuring(remaining, F.count("*"))
         if edge_count == 0:
             break
-        own, neighbour = (
-            F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-            for end in ("source", "target")
-        )
-        merge = materialize(
-            both_directions(remaining)
-            .groupBy(F.col("source").alias("node"))
-            .agg(F.min(F.least(own, neighbour))["node"].alias("root"))
-        )
+        merge = materialize(_lowest_within_two_steps(both_directions(remaining), seed))
         merges.append(merge)
         contracted = _relabelled(_relabelled(remaining, "source", merge), "target", merge)
         remaining = (
@@ -73,6 +65,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return lookup(roots, components, ["root"]).drop("root")
 
 
+def _lowest_within_two_steps(arcs: DataFrame, seed: int) -> DataFrame:
+    own, neighbour = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
+        for end in ("source", "target")
+    )
+    within_one = arcs.groupBy("target").agg(F.min(F.least(own, neighbour)).alias("lowest"))
+    return (
+        lookup(arcs, within_one, ["target"])
+        .groupBy(F.col("source").alias("node"))
+        .agg(F.min("lowest")["node"].alias("root"))
+    )
+
+
 def _relabelled(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by the root that it was merged into, if any."""
     moves = merge.select(F.col("node").alias(column), F.col("root").alias("_merged"))

@@ -4,13 +4,13 @@ The rows are sorted into ranges of about equal size. Each range is processed by
 what it needs from the ranges before it comes from a summary with one row per range.
 """
 
-import json
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmark.functions.literals import array_literal
 from tillmark.sources.scratch import materialize
 
 RANGE = "_range"
@@ -44,7 +44,7 @@ def _totals_before(ranged: DataFrame, values: Mapping[str, Column]) -> dict[str,
 
     def before(name: str) -> Column:
         totals = accumulate((summary[at][name] if at in summary else 0 for at in earlier), initial=0)
-        return F.get(F.from_json(F.lit(json.dumps(list(totals))), "array<bigint>"), RANGE)
+        return F.get(array_literal(totals, "bigint"), RANGE)
 
     return {name: before(name) for name in values}
 

@@ -1,22 +1,19 @@
 """How each customer buys each product group: rhythm, affinity, churn, discounts and margin."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.exact import Ratio, margin, quotient, whole
-from tillmark.functions.times import DAY_MICROS, epoch_micros, micros_between, timestamp
-from tillmark.operators.ordering import RANGE, in_ranges, with_previous, with_running_totals
+from tillmark.functions.exact import Ratio, margin, whole
+from tillmark.functions.times import DAY_MICROS, micros_between, timestamp
 from tillmark.operators.retail.customers import in_days, latest_first
+from tillmark.operators.retail.facts import PAIR, reported
 from tillmark.operators.retail.history import in_history
 from tillmark.operators.skew import lookup, top_per_group
 from tillmark.reading import Reading
 
-PAIR = ("customer_id", "group_id")
-
 
 def groups_bought(purchases: DataFrame, grouped_lines: DataFrame) -> DataFrame:
     """The groups that each customer bought at any time, priced or not, and the products in each."""
@@ -55,131 +52,7 @@ def periods(sales: DataFrame, as_of: datetime, reading: Reading = Reading.CODE)
             discounted.alias("discounted"),
         )
     )
-    return _reported(pairs, reading)
-
-
-def _reported(pairs: DataFrame, reading: Reading) -> DataFrame:
-    return (pairs.where("discounted") if reading == Reading.CODE else pairs).drop("discounted")
-
-
-def _events(sales: DataFrame, as_of: datetime, reading: Reading) -> DataFrame:
-    """Rows of ``group_sales`` as measures that ``_merged_events`` can combine in any order.
-
-    ``weight`` is what a row adds to the customer's overall buying. Rows outside the history have
-    no time and no weight; ``CODE`` keeps them only to count their discounted lines.
-    """
-    counts = in_history(as_of)
-    paid, gross, cost = F.col("group_summ_paid"), F.col("group_summ"), F.col("group_cost")
-    if reading == Reading.CODE:
-        has_weight, discounts, is_compared = counts, F.col("discounted_lines"), paid < gross
-    else:
-        sales = sales.where(counts)
-        purchase = Window.partitionBy("customer_id", "transaction_id").orderBy("group_id")
-        has_weight = F.row_number().over(purchase) == 1
-        discounts, is_compared = F.when(F.col("discounted"), 1).otherwise(0), F.lit(True)
-    net = margin(paid, cost)
-    measures = {
-        "at": epoch_micros(F.col("transaction_datetime")),
-        "purchases": F.lit(1),
-        "discounted": F.col("discounted"),
-        "min_discount": F.col("min_discount"),
-        "paid": paid,
-        "cost": cost,
-        "net": net,
-        "net_rows": F.isnotnull(net).cast("int"),
-        "compared_paid": F.when(is_compared, paid),
-        "compared_gross": F.when(is_compared, gross),
-    }
-    return sales.select(
-        *PAIR,
-        F.when(has_weight, 1).otherwise(0).alias("weight"),
-        discounts.alias("discounts"),
-        *(F.when(counts, value).alias(name) for name, value in measures.items()),
-    )
-
-
-def _merged_events() -> list[Column]:
-    counts = ("weight", "discounts", "purchases", "net_rows")
-    amounts = ("paid", "cost", "net", "compared_paid", "compared_gross")
-    return [
-        *(F.sum(name).alias(name) for name in counts + amounts),
-        F.bool_or("discounted").alias("discounted"),
-        F.min("min_discount").alias("min_discount"),
-    ]
-
-
-def _timeline(events: DataFrame) -> DataFrame:
-    """Place each event in its customer's timeline, with one task per customer."""
-    in_time = Window.partitionBy("customer_id").orderBy("at")
-    earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
-    of_group = Window.partitionBy(*PAIR).orderBy("at")
-    all_of_group = of_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    span = F.max("at").over(all_of_group) - F.min("at").over(all_of_group)
-    return (
-        events.withColumns(
-            {
-                "weight_through": F.sum("weight").over(in_time),
-                "weight_before": F.zeroifnull(F.sum("weight").over(earlier)),
-            }
-        )
-        .dropna(subset="group_id")
-        .withColumns(
-            {
-                "previous_at": F.lag("at").over(of_group),
-                "usual_gap": quotient(_cycle(span), F.sum("purchases").over(all_of_group)),
-            }
-        )
-    )
-
-
-def _split_timeline(events: DataFrame) -> DataFrame:
-    """``_timeline`` for customers too large for one task: their time is cut into ranges."""
-    order = ["customer_id", "at"]
-    ranged = in_ranges(events.groupBy(*PAIR, "at").agg(*_merged_events()), order)
-    usual_gaps = ranged.groupBy(*PAIR).agg(
-        quotient(_cycle(F.max("at") - F.min("at")), F.sum("purchases")).alias("usual_gap")
-    )
-    simultaneous = F.sum("weight").over(Window.partitionBy(RANGE, *order))
-    weighed = (
-        with_running_totals(ranged, order, {"weight_through": F.col("weight")})
-        .withColumn("weight_before", F.col("weight_through") - simultaneous)
-        .dropna(subset="group_id")
-    )
-    return lookup(with_previous(weighed, PAIR, "at", "previous_at"), usual_gaps, PAIR)
-
-
-def _facts(timeline: DataFrame, as_of: datetime) -> DataFrame:
-    gap = F.col("at") - F.col("previous_at")
-    long_gap = F.when(gap > F.col("usual_gap"), gap)
-    return timeline.groupBy(*PAIR).agg(
-        *_merged_events(),
-        (F.max("at") - F.min("at")).alias("span"),
-        (epoch_micros(timestamp(as_of)) - F.max("at")).alias("idle"),
-        (F.max("weight_through") - F.min_by("weight_before", "at")).alias("weight_in_span"),
-        F.count(long_gap).alias("long_gaps"),
-        F.zeroifnull(F.sum(long_gap)).alias("long_gap_time"),
-    )
-
-
-def group_facts(
-    sales: DataFrame,
-    as_of: datetime,
-    reading: Reading = Reading.CODE,
-    busy_customers: Sequence[int] = (),
-) -> DataFrame:
-    """The exact totals per customer and group from which every index below is derived.
-
-    Ordinary customers are shuffled once and finished within their task. ``busy_customers``, such
-    as the holder of a card that tills swipe for walk-in shoppers, are spread over all tasks. The
-    list affects only the balance of the work, never the result.
-    """
-    is_busy = F.col("customer_id").isin(list(busy_customers))
-    ordinary = sales.where(~is_busy).repartition("customer_id")
-    facts = _facts(_timeline(_events(ordinary, as_of, reading)), as_of)
-    if busy_customers:
-        busy = _split_timeline(_events(sales.where(is_busy), as_of, reading))
-        facts = facts.unionByName(_facts(busy, as_of))
-    return _reported(facts.drop("weight"), reading)
+    return reported(pairs, reading)
 
 
 def purchase_interval() -> Ratio:
@@ -293,7 +166,7 @@ def margin_in_period(
             F.bool_or("discounted").alias("discounted"),
         )
     )
-    return _reported(pairs, reading)
+    return reported(pairs, reading)
 
 
 def margin_in_last_purchases(sales: DataFrame, as_of: datetime, count: int) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.times import micros_between, timestamp
-from tillmark.operators.cooccurrence import neighbour_scores
+from tillmark.operators.cooccurrence import item_sets, item_slots, neighbour_scores
 from tillmark.operators.retail.customers import (
     customer_activity,
     customer_purchases,
@@ -145,6 +145,7 @@ def next_groups(
     """For each customer, the new groups most like those that they had bought by ``as_of``."""
     purchases = customer_purchases(cards, transactions.where(made_by(as_of)))
     bought = lookup(grouped_lines(lines, products), purchases, ["transaction_id"])
-    scores = neighbour_scores(bought, "customer_id", "group_id", products)
+    slots = item_slots(products, "group_id")
+    scores = neighbour_scores(item_sets(bought, "customer_id", slots), slots)
     best = top_per_group(scores, ["customer_id"], [F.desc("score"), "group_id"], count)
     return best.select("customer_id", "place", "group_id")

@@ -20,6 +20,7 @@ from tillmark.operators.retail.customers import (
     merged_activity,
     visit_interval,
 )
+from tillmark.operators.retail.facts import PAIR
 from tillmark.operators.retail.products import group_names
 from tillmark.operators.skew import lookup, top_per_group
 from tillmark.operators.stacking import stacked
@@ -165,7 +166,7 @@ def reward_candidates(facts: DataFrame) -> DataFrame:
     """Each customer's groups, densely ranked by affinity, with the mean margin per purchase."""
     by_affinity = Window.partitionBy("customer_id").orderBy(groups.affinity().sort_key().desc())
     return facts.select(
-        *groups.PAIR,
+        *PAIR,
         groups.affinity().value().alias("group_affinity_index"),
         groups.churn().value().alias("group_churn_rate"),
         groups.discount_share().value().alias("group_discount_share"),
@@ -201,7 +202,7 @@ def rewards(
         & is_affordable
     )
     chosen = top_per_group(eligible, ["customer_id"], order, 1).select(
-        *groups.PAIR, depth.cast("long").alias("offer_discount_depth")
+        *PAIR, depth.cast("long").alias("offer_discount_depth")
     )
     named = lookup(chosen, group_names(products), ["group_id"], "left")
     return named.select("customer_id", *_REWARD)
@@ -238,7 +239,7 @@ def cross_sell_groups(facts: DataFrame, activity: DataFrame, limits: CrossSellLi
     )
     return (
         top_per_group(steady, ["customer_id"], groups.favourite_first(), limits.groups)
-        .select(*groups.PAIR, F.col("place").alias("group_rank"), "min_discount")
+        .select(*PAIR, F.col("place").alias("group_rank"), "min_discount")
         .join(activity.select("customer_id", "customer_primary_store"), "customer_id")
     )
 
@@ -267,7 +268,7 @@ def cross_sell_offers(
         lookup(favourites, on_shelf, ["customer_primary_store", "group_id"])
         .where(margin_rate.times(limits.margin_share).at_least(depth))
         .select(
-            *groups.PAIR, "sku_id", "sku_name", depth.cast("long").alias("offer_discount_depth")
+            *PAIR, "sku_id", "sku_name", depth.cast("long").alias("offer_discount_depth")
         )
     )
 

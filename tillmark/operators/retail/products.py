@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.exact import MONEY_TOTAL
-from tillmark.operators.cooccurrence import pair_counts
+from tillmark.operators.cooccurrence import item_sets, item_slots, pair_counts
 from tillmark.operators.skew import lookup, top_per_group
 
 
@@ -22,10 +22,6 @@ def grouped_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lookup(lines.select("transaction_id", "sku_id"), _grouped(products), ["sku_id"])
 
 
-def _of_known_purchases(rows: DataFrame, transactions: DataFrame) -> DataFrame:
-    return lookup(rows, transactions, ["transaction_id"], "left_semi")
-
-
 def best_margin_skus(prices: DataFrame, products: DataFrame) -> DataFrame:
     """The price row with the largest unit margin in each store and group.
 
@@ -53,7 +49,7 @@ def sku_shares(lines: DataFrame, transactions: DataFrame, products: DataFrame) -
 
     One product stands for its group in each purchase, so both counts come from one aggregate.
     """
-    sold = _of_known_purchases(grouped_lines(lines, products).distinct(), transactions)
+    sold = grouped_lines(lines, products).distinct().join(transactions, "transaction_id", "semi")
     in_purchase = Window.partitionBy("transaction_id", "group_id").orderBy("sku_id")
     per_sku = (
         sold.withColumn("stands_for_group", F.row_number().over(in_purchase) == 1)
@@ -76,7 +72,7 @@ def approximate_sku_shares(
     the union of its products' sketches.
     """
     sketches = (
-        _of_known_purchases(grouped_lines(lines, products), transactions)
+        lookup(grouped_lines(lines, products), transactions, ["transaction_id"], "left_semi")
         .groupBy("sku_id", "group_id")
         .agg(F.hll_sketch_agg("transaction_id", precision).alias("sketch"))
     )
@@ -93,9 +89,11 @@ def approximate_sku_shares(
 
 def basket_rules(lines: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
     """Support, confidence and lift for each ordered pair of groups that share a purchase."""
-    sold = _of_known_purchases(grouped_lines(lines, products), transactions)
+    slots = item_slots(products, "group_id")
+    receipts = item_sets(grouped_lines(lines, products), "transaction_id", slots)
+    baskets = receipts.join(transactions, "transaction_id", "left_semi")
     confidence = F.col("together") / F.col("owners")
-    return pair_counts(sold, "transaction_id", "group_id", products).select(
+    return pair_counts(baskets, slots).select(
         "group_id",
         F.col("other").alias("other_group_id"),
         F.col("together").alias("basket_count"),

@@ -5,20 +5,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmark.functions.literals import array_literal
+
+# One task orders this many rows faster than they could be spread out and stitched together.
 HOT_KEY_ROWS = 20_000
-_MAX_HOT_KEYS = 10_000
+
+# Slices are dealt to tasks by hash, which evens out only when each task gets several.
+_SLICES_PER_TASK = 4
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be hot, to ``table``.
 
     Spark broadcasts the table if it measures it to be small. Otherwise adaptive execution splits
-    each hot partition over many tasks, but only when both sides come straight from the join's own
-    shuffle. An aggregate on the same keys would skip that shuffle and so prevent the split; giving
-    the table its keys as an expression makes Spark forget how it is partitioned.
+    each hot partition over many tasks, but only for a join that has its shuffle to itself: an
+    aggregate on the same keys, before or after it, shares that shuffle and so prevents the split.
+    Passing the keys through an expression hides their partitioning, and keeps the split possible.
     """
-    rekeyed = table.withColumns({key: F.greatest(key, key) for key in keys})
-    return rows.join(rekeyed, list(keys), how)
+    opaque_keys = {key: F.expr(f"greatest(`{key}`, `{key}`)") for key in keys}
+    return rows.join(table.withColumns(opaque_keys), list(keys), how).withColumns(opaque_keys)
 
 
 def with_membership(rows: DataFrame, column: str, members: DataFrame, flag: str) -> DataFrame:
@@ -44,18 +53,36 @@ def top_per_group(
         place = ranking().over(Window.partitionBy(*group).orderBy(*order))
         return candidates.withColumn("place", place).where(F.col("place") <= count)
 
-    settings = rows.sparkSession.conf
-    if count >= int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salts = int(settings.get("spark.sql.shuffle.partitions"))
-        rows = best(rows, *keys, F.pmod(F.xxhash64(*rows.columns), salts))
+    if count >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = best(rows, *keys, F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(rows)))
     return best(rows, *keys)
 
 
-def hot_keys(sizes: DataFrame, key: str, size: str) -> list:
-    """The values of ``key`` whose ``size``, in rows, is too large to be ordered by a single task.
+def hot_keys(sizes: DataFrame, key: str, size: str, total_rows: int) -> list:
+    """The values of ``key`` whose ``size`` is more than one task's fair share of all rows.
 
-    At most the 10,000 largest are named. Any other value then holds less than a ten-thousandth of
-    the rows, and is processed whole like the rest.
+    There are therefore fewer of them than shuffle partitions.
     """
-    large = sizes.select(key, size).where(F.col(size) > HOT_KEY_ROWS)
-    return [row[key] for row in large.orderBy(F.desc(size), key).take(_MAX_HOT_KEYS)]
+    limit = max(HOT_KEY_ROWS, total_rows // shuffle_partitions(sizes))
+    if total_rows <= limit:
+        return []
+    return [row[key] for row in sizes.where(F.col(size) > limit).select(key).collect()]
+
+
+def even_cuts(rows: DataFrame, value: Column) -> list[int]:
+    """Ascending values that cut the rows into slices of about equal size, a few for each task."""
+    slices = shuffle_partitions(rows) * _SLICES_PER_TASK
+    shares = array_literal([cut / slices for cut in range(1, slices)], "double")
+    cuts = rows.agg(F.percentile_approx(value, shares, 10 * slices)).first()[0]
+    return sorted(set(cuts or ()))
+
+
+def with_cuts_reached(rows: DataFrame, column: str, cuts: Sequence[int], name: str) -> DataFrame:
+    """Add how many of the ascending ``cuts`` are at most ``column``, by an unrolled binary search."""
+    listed, reached = array_literal(cuts, "bigint"), F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = reached + 2**bit
+        is_reached = F.try_element_at(listed, further) <= F.col(column)
+        rows = rows.withColumn(name, F.when(is_reached, further).otherwise(reached))
+    return rows

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.retail import customers, groups, history, offers, products
+from tillmark.operators.retail.facts import PAIR, BusyCustomers, group_facts
 from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
-from tillmark.operators.skew import hot_keys
 from tillmark.reading import Reading
 from tillmark.session import concurrently
 from tillmark.sources.schemas import RETAIL_TABLES
@@ -74,9 +74,8 @@ class RetailAnalysis:
     @cached_property
     def facts(self) -> DataFrame:
         """Exact totals per customer and product group."""
-        counts = customers.customer_activity(self.cards, self.transactions)
-        busy = hot_keys(counts, "customer_id", "transaction_count")
-        return self._kept(groups.group_facts(self.sales, self.as_of, self.reading, busy))
+        busy = BusyCustomers.find(self.cards, self.transactions, self.as_of)
+        return self._kept(group_facts(self.sales, self.as_of, self.reading, busy))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -107,10 +106,10 @@ class RetailAnalysis:
         elif margin.name == "transaction":
             column = "group_margin" if self.reading == Reading.CODE else "group_margin_spec"
             both = groups.margin_in_last_purchases(self.sales, self.as_of, margin.purchases)
-            margins = both.select(*groups.PAIR, F.col(column).alias("group_margin"))
+            margins = both.select(*PAIR, F.col(column).alias("group_margin"))
         else:
             return indexes
-        return indexes.drop("group_margin").join(margins, list(groups.PAIR), "left")
+        return indexes.drop("group_margin").join(margins, list(PAIR), "left")
 
     def rewards(self, limits: RewardLimits) -> DataFrame:
         return offers.rewards(self.facts, self._products, limits, self.reading)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.retail import customers, groups, history, learning, offers, products
+from tillmark.operators.retail.facts import PAIR
 from tillmark.plans.retail import RetailAnalysis, refresh_history, run_offers
 from tillmark.queries.standard import (
     ANALYSIS_DATE,
@@ -116,8 +117,8 @@ def group_margin_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin per customer and group over the customer's last 100 history rows, and transactions."""
     sales = RetailAnalysis(Warehouse(spark, data_dir), ANALYSIS_DATE, shared=True).sales
     margins = groups.margin_in_last_purchases(sales, ANALYSIS_DATE, MARGIN.purchases)
-    pairs = groups.periods(sales, ANALYSIS_DATE).select(*groups.PAIR)
-    return pairs.join(margins, list(groups.PAIR), "left")
+    pairs = groups.periods(sales, ANALYSIS_DATE).select(*PAIR)
+    return pairs.join(margins, list(PAIR), "left")
 
 
 def best_margin_sku(spark: SparkSession, data_dir: str) -> DataFrame:
