@@ -11,13 +11,15 @@ CUTOFF = datetime(2022, 8, 31, 12)
 
 TEXTS = [
     *("", " ", " padded ", "\\N", "\\", "\\\\n", "end\\", "\\B\\D", '"', '""', 'say "hi", ok', ","),
-    *("a\tb", "a\nb", "a\r\nb", "\r", "#hash", "\ufeffmark", "nul\x00", "Ёж", "\U0001f600", "x" * 9000),
+    *("a\tb", "a\nb", "a\r\nb", "\r", "#hash", "\ufeffmark", "nul\x00"),
+    *("Ёж", "\U0001f600", "x" * 9000),
 ]
 NAMES = ["Ada", "Ёлка", "Anna-maria", "Anna-Maria", "Van der", "ada", "Ada\n", "A", *TEXTS[:6]]
 EMAILS = ["a.b+c@post.example", "a@b", "a@b..example", "a@.example", "a@b.example.", "@b.example"]
 PHONES = ["+70001112233", "+7000111223", "80001112233", "+70001112233\n", "+7٠٠٠1112233"]
 
-NICKNAMES = ["ann", "Ann", "bob", "cy", "dee", "eve", "fay", "gil", "яна", "two words", "\ufeffz", ""]
+NICKNAMES = ["ann", "Ann", "bob", "cy", "dee", "eve", "fay", "gil"]
+NICKNAMES += ["яна", "two words", "\ufeffz", ""]
 TASKS = [
     ("K1_intro", None, 100),
     ("K2_text+", "K1_intro", 100),
@@ -33,7 +35,8 @@ TASKS = [
     ("_self", "_self", 100),
 ]
 BAD_FIELDS = [
-    *("", "\\N", "\\N", "\\n", "+1", "1.", ".5", "1,5", "1e3", "007", "-0", "٣", "1\n", "start", "3"),
+    *("", "\\N", "\\N", "\\n", "+1", "1.", ".5", "1,5", "1e3", "007", "-0"),
+    *("٣", "1\n", "start", "3"),
     *("9223372036854775808", "2147483648", "999999999999.9999995", "-0.0000005", "1.2345675"),
     *("2023-02-29", "2024-02-29", "2023-3-1", "24:00:00", "7:05:09", "07:5:09", "23:59:60"),
     *("31.04.2022 1:00:00", "2022.09-01 1:00:00", "2022-09-01T01:00:00", "2022-09-01 24:00:00"),
@@ -44,6 +47,9 @@ class _Dice(Random):
     def pick(self, values, nulls=0.03):
         return None if self.random() < nulls else self.choice(values)
 
+    def row(self, *columns):
+        return tuple(map(self.pick, columns))
+
     def ids(self, count):
         return self.sample(range(count * 2), count)
 
@@ -55,27 +61,25 @@ def _retail(dice):
     moments += [datetime(2020, 10, 10), datetime(2022, 9, 4)]
     card_ids, transaction_ids, skus = dice.ids(90), dice.ids(900), list(range(30))
     cards = [
-        (card, dice.pick(range(60)), *map(dice.pick, (NAMES, NAMES, EMAILS, PHONES)))
+        (card, dice.pick(range(60)), *dice.row(NAMES, NAMES, EMAILS, PHONES))
         for card in card_ids
     ]
     cards[0] = (card_ids[0], 0, "Ada", "Ada", "a@" + "b." * 20_000 + "example", None)
     swiped = card_ids + card_ids[:1] * 45 + [-1, -2]
     totals = [10, 10, 20, 30, -10, "0.1", "0.000001", "999999999999.999999"]
     transactions = [
-        (key, *map(dice.pick, (swiped, totals, moments, range(3)))) for key in transaction_ids
+        (key, *dice.row(swiped, totals, moments, range(3))) for key in transaction_ids
     ]
-    products = [(sku, *map(dice.pick, (TEXTS, range(-1, 8), TEXTS))) for sku in skus]
+    products = [(sku, *dice.row(TEXTS, range(-1, 8), TEXTS)) for sku in skus]
     products[1] = (1, "ungrouped", None, None)
-    prices = [
-        tuple(map(dice.pick, (range(3), [*skus, 99], [0, 10, 50, "33.333333"], [100, 100, 60, 0, -5])))
-        for _ in range(150)
-    ]
+    named_skus, costs, shelf_prices = [*skus, 99], [0, 10, 50, "33.333333"], [100, 100, 60, 0, -5]
+    prices = [dice.row(range(3), named_skus, costs, shelf_prices) for _ in range(150)]
     lines = []
     for _ in range(2200):
         gross = dice.pick([100] * 30 + [300, 300, 0, -100])
         discount = dice.pick([0] * 22 + ["0.4", "0.5", 5, "14.999999", 15, "15.000001", 30, -5])
         paid = dice.pick([Decimal(gross or 0) - Decimal(discount or 0)])
-        keys = map(dice.pick, ([*transaction_ids, -1, -2, -3], [*skus, 99], [1, 1, 2, "0.333333", -1]))
+        keys = dice.row([*transaction_ids, -1, -2, -3], named_skus, [1, 1, 2, "0.333333", -1])
         lines.append((*keys, gross, paid, discount))
     return {
         "cards": cards,
@@ -89,10 +93,11 @@ def _retail(dice):
 def _school(dice):
     names = [*NICKNAMES, "ann", "ann", "stranger"]
     titles = [title for title, _, _ in TASKS + TASKS[:4] * 3] + ["K9_unknown"]
-    days = [date(2023, 3, day) for day in (1, 2, 3, 4, 5, 6, 10, 10, 11, 11, 12)] + [date(2020, 2, 29)]
+    days = [date(2023, 3, day) for day in (1, 2, 3, 4, 5, 6, 10, 10, 11, 11, 12)]
+    days.append(date(2020, 2, 29))
     times = [0, 100, 700, 701, 5000, 43199, 43200, 62999, 63000, 86399, 90000, -61]
     birthdays = [date(2000, 2, 29), date(1999, 3, 1), date(2001, 3, 11), date(1990, 7, 7)]
-    checks = [(key, *map(dice.pick, (names, titles, days))) for key in dice.ids(260)]
+    checks = [(key, *dice.row(names, titles, days)) for key in dice.ids(260)]
     events = []
     for check in [key for key, *_ in checks] + [-1, None]:
         logs = dice.choice(
@@ -111,13 +116,13 @@ def _school(dice):
         "peers": [(name, dice.pick(birthdays, 0.1)) for name in [*NICKNAMES, "idle"]],
         "tasks": TASKS,
         "checks": checks,
-        "check_events": [(key, *event) for key, event in zip(dice.ids(len(events)), events, strict=True)],
+        "check_events": [(key, *events[at]) for at, key in enumerate(dice.ids(len(events)))],
         "peer_links": [
-            (key, dice.choice(kinds), *map(dice.pick, (names, names, [-2, 0, 1, 1, 3])))
+            (key, dice.choice(kinds), *dice.row(names, names, [-2, 0, 1, 1, 3]))
             for key in dice.ids(130)
         ],
         "time_tracking": [
-            (key, *map(dice.pick, (names, days, times, [1, 1, 1, 2, 2, 2, 3])))
+            (key, *dice.row(names, days, times, [1, 1, 1, 2, 2, 2, 3]))
             for key in dice.ids(600)
         ],
     }
@@ -133,11 +138,11 @@ def _waiting_lines(dice, tables):
     """Feeds made of stored rows under partly new keys, with one field in six lines corrupted."""
     new_keys = range(-12, 4)
     names, titles = ["ann", "Ann", "bob", "new", "stranger"], ["K1_intro", "K2_text+"]
-    statuses = ["Start", "Start", "Success", "Failure"]
+    statuses, kinds = ["Start", "Start", "Success", "Failure"], ["friend", "points", "foe"]
 
     def like(table, *heads):
         stored = dice.choice(tables[table])
-        return (*map(dice.pick, heads), *stored[len(heads) :])
+        return (*dice.row(*heads), *stored[len(heads) :])
 
     makers = {
         "cards": lambda: like("cards", new_keys),
@@ -145,12 +150,12 @@ def _waiting_lines(dice, tables):
         "card_transactions": lambda: like("card_transactions", range(-25, 4), range(-14, 20)),
         "receipt_lines": lambda: like("receipt_lines", range(-25, 30)),
         "peers": lambda: like("peers", ["ann", "new", "newer"]),
-        "peer_links": lambda: like("peer_links", new_keys, ["friend", "points", "foe"], names, names),
-        "time_tracking": lambda: map(dice.pick, (new_keys, names, ["2023-03-21"], ["9:00:01"], [1, 2])),
-        "p2p_calls": lambda: map(
-            dice.pick, (names[:4], names[:3], titles, statuses, ["2023-03-21"], ["10:00:00"])
+        "peer_links": lambda: like("peer_links", new_keys, kinds, names, names),
+        "time_tracking": lambda: dice.row(new_keys, names, ["2023-03-21"], ["9:00:01"], [1, 2]),
+        "p2p_calls": lambda: dice.row(
+            names[:4], names[:3], titles, statuses, ["2023-03-21"], ["10:00:00"]
         ),
-        "autotest_calls": lambda: map(dice.pick, (names, titles, statuses, ["0:00:07"])),
+        "autotest_calls": lambda: dice.row(names, titles, statuses, ["0:00:07"]),
         "notes": lambda: ["stray", "words"],
     }
     tabbed = ("cards", "store_prices", "card_transactions", "receipt_lines")

@@ -50,9 +50,13 @@ def run_sql(data_dir, statement):
         return connection.sql(statement).to_arrow_table()
 
 
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result):
     """The rows of a DataFrame or an Arrow table as tuples, sorted with nulls first."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_arrow(result)
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
     exact_first = sorted(range(table.num_columns), key=lambda at: table[at].type == pa.float64())
     return sorted(rows, key=lambda row: [(row[at] is not None, row[at]) for at in exact_first])
@@ -60,7 +64,7 @@ def rows_of(result):
 
 def assert_same(actual, expected):
     """Equal columns, types and rows in any order; doubles may differ in their last digits."""
-    actual, expected = (it if isinstance(it, pa.Table) else it.toArrow() for it in (actual, expected))
+    actual, expected = _as_arrow(actual), _as_arrow(expected)
     assert [(it.name, it.type) for it in actual.schema] == [
         (it.name, it.type) for it in expected.schema
     ]

@@ -73,7 +73,8 @@ def test_churn_outcomes_and_blindness_to_later_purchases(spark, request, tables)
     data_dir = request.getfixturevalue(tables)
     outcomes = f"""
         WITH purchases AS ({statement("held_purchases")}),
-        aged AS (SELECT *, epoch_us(TIMESTAMP '{CHURN_FORECAST_TIME}') - moment AS age FROM purchases)
+        aged AS (
+            SELECT *, epoch_us(TIMESTAMP '{CHURN_FORECAST_TIME}') - moment AS age FROM purchases)
         SELECT customer_id, min(age) FILTER (age >= 0) / 864e8 AS inactive_days,
                min(age) >= 0 AS churned
         FROM aged WHERE analysed GROUP BY customer_id HAVING max(age) >= 0"""

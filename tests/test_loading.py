@@ -6,10 +6,14 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward import TEXTS
 from tests.helpers import assert_same, feed_lines, rows_of
 from tillmark import Warehouse
 from tillmark.functions import fields
+from tillmark.plans.consolidation import consolidate
+from tillmark.plans.exports import current_export, export_delimited
 from tillmark.plans.loading import import_table, load, load_files, stage_feeds
+from tillmark.sources.delimited import Dialect
 from tillmark.sources.feeds import read_lines
 from tillmark.sources.schemas import FEEDS, RETAIL_FEEDS
 
@@ -27,7 +31,7 @@ FIELD_VALUES = {
         ["01.03.2022 0:07:09", "2022-03-01 00:07:09", "2022.03.01 0:07:09"], MOMENT
     )
     | dict.fromkeys(["31.04.2022 1:00:00", "2022-03-01", "2022-03-01T00:07:09"]),
-    "TEXT": {"": "", " a ": " a ", "\\n": "\\n", "\\N": None},
+    "TEXT": {"": "", " a ": " a ", "\\n": "\\n"},
     "STATUS": {"Start": "Start", "start": None, "": None},
 }
 
@@ -103,7 +107,8 @@ def test_files_fill_an_empty_warehouse(spark, tmp_path):
     (tmp_path / "checks.csv").write_text("1|ann|K1_a|2023-03-01\n2|bob|K1_a|2023-03-01\n")
     (tmp_path / "events.csv").write_text("1 1 p2p ann Start 0:01:00 \\N\n2 1 xp \\N \\N \\N -1\n")
     warehouse = Warehouse(spark, tmp_path / "warehouse")
-    load_files(warehouse, {name: f"{tmp_path}/{name}.csv" for name in ("checks", "peers")}, "|")
+    paths = {name: f"{tmp_path}/{name}.csv" for name in ("checks", "peers")}
+    load_files(warehouse, paths, Dialect("|"))
     verdicts = import_table(warehouse, "check_events", f"{tmp_path}/events.csv")
     assert [row[2] for row in rows_of(verdicts)] == ["accepted", "broken_rule"]
     assert rows_of(warehouse["peers"]) == [("ann", date(2000, 2, 29)), ("two words", None)]
@@ -114,3 +119,43 @@ def test_files_fill_an_empty_warehouse(spark, tmp_path):
 def test_an_unknown_table_is_refused(warehouse_of, tmp_path):
     with pytest.raises(ValueError, match="unknown table"):
         import_table(warehouse_of(), "notes", str(tmp_path))
+
+
+def test_an_export_loads_into_another_warehouse(spark, warehouse_of, tmp_path):
+    source = warehouse_of(peers=[(text, date(2000, 1, 1)) for text in TEXTS])
+    export_delimited(source, "peers", f"{tmp_path}/export")
+    copy = Warehouse(spark, tmp_path / "copy")
+    import_table(copy, "peers", current_export(spark, f"{tmp_path}/export", "peers"), escaped=True)
+    assert_same(copy["peers"], source["peers"])
+
+
+def test_normalised_tables_are_loaded_and_consolidated(spark, tmp_path):
+    lines = [
+        ("people", "7\tAda\tAsh\t\\N\t\\N"),
+        ("card_holders", "1\t7"),
+        ("card_holders", "2\t\\N"),
+        ("card_holders", "3\t8"),
+        ("sku_groups", "4\tTea"),
+        ("skus", "5\tGreen\t4"),
+        ("peers", "ann \\N"),
+        ("checks", "1 ann K1_a 2023-03-01"),
+        ("review_log", "1 1 ann Start 0:01:00"),
+        ("review_log", "2 1 ann Success 0:02:00"),
+        ("xp_log", "1 1 100"),
+        ("friends", "1 ann ann"),
+        ("transfers", "1 ann ann 3"),
+    ]
+    warehouse = Warehouse(spark, tmp_path)
+    load(warehouse, feed_lines(spark, *lines), list(dict(lines)))
+    assert consolidate(warehouse) == ["cards", "product_grid", "check_events", "peer_links"]
+    assert [row[:3] for row in rows_of(warehouse["cards"])] == [(1, 7, "Ada"), (2, None, None)]
+    assert rows_of(warehouse["product_grid"]) == [(5, "Green", 4, "Tea")]
+    assert rows_of(warehouse["check_events"]) == [
+        (3, 1, "p2p", "ann", "Start", 60, None),
+        (5, 1, "xp", None, None, None, 100),
+        (6, 1, "p2p", "ann", "Success", 120, None),
+    ]
+    assert rows_of(warehouse["peer_links"]) == [
+        (3, "friend", "ann", "ann", None),
+        (5, "points", "ann", "ann", 3),
+    ]

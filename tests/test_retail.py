@@ -49,7 +49,7 @@ def test_tiers_are_cut_exactly_and_ties_go_to_the_lower_id(analysis_of, count, h
 
 
 def test_churn_limits_are_inclusive_and_segment_numbers_can_be_replaced(analysis_of):
-    twice = [(customer, 1, idle + gap, 0) for customer, idle in enumerate([2, 5, 6]) for gap in (0, 2)]
+    twice = [(who, 1, idle + gap, 0) for who, idle in enumerate([2, 5, 6]) for gap in (0, 2)]
     analysis = analysis_of([*twice, (3, 1, 9, 0)])
     assert [row[6:9] for row in rows_of(analysis.profiles)] == [
         (2.0, "Low", 10),

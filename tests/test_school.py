@@ -19,7 +19,9 @@ def reports_of(warehouse_of):
 
     def make(checks=(), **tables):
         events = [
-            (at, "xp", None, None, None, log) if isinstance(log, int) else (at, log[0], "x", log[1], at)
+            (at, "xp", None, None, None, log)
+            if isinstance(log, int)
+            else (at, log[0], "bob", log[1], at)
             for at, (_, _, logs) in enumerate(checks)
             for log in [("p2p", "Start"), *logs]
         ]

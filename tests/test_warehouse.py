@@ -3,13 +3,15 @@
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.helpers import frame, rows_of
 from tillmark import Warehouse
+from tillmark.session import concurrently
 from tillmark.sources import warehouse as warehouse_module
-from tillmark.sources.scratch import scratch_folder
+from tillmark.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillmark.sources.warehouse import Append, ConflictError, Replace, Upsert
 
 
@@ -107,3 +109,14 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_a_scope_removes_only_the_intermediate_tables_made_within_it(spark):
+    def files_exist(rows):
+        return [Path(urlparse(file).path).exists() for file in rows.inputFiles()]
+
+    outside = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = concurrently(spark, materialize, [spark.range(3)])
+        assert all(files_exist(inside))
+    assert all(files_exist(outside)) and not any(files_exist(inside))

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators.retail.groups import MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.plans import exports, intake, loading
+from tillmark.plans.consolidation import consolidate
 from tillmark.plans.retail import OfferSettings, publish_views, refresh_history, run_offers
 from tillmark.plans.school import REPORTS, run_reports
 from tillmark.queries import QUERIES
 from tillmark.reading import Reading
 from tillmark.session import build_session
-from tillmark.sources.delimited import FORMATS
+from tillmark.sources.delimited import FORMATS, Dialect
 from tillmark.sources.feeds import read_lines
 from tillmark.sources.schemas import AUTOTEST_CALLS, REVIEW_CALLS, TABLES
+from tillmark.sources.scratch import scratch_scope
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import retail, school
 from tillmark.streaming.runner import read_stream
@@ -44,7 +46,13 @@ def _tally(rows: DataFrame, *columns: str) -> DataFrame:
 def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Append headerless delimited files to their tables, and quarantine the refused lines."""
     paths = dict(item.partition("=")[::2] for item in args.files)
-    return _tally(loading.load_files(warehouse, paths, args.delimiter), "feed", "verdict")
+    verdicts = loading.load_files(warehouse, paths, Dialect(args.delimiter, args.escaped))
+    return _tally(verdicts, "feed", "verdict")
+
+
+def _consolidate(warehouse: Warehouse, _: Arguments) -> None:
+    """Build cards, products, events and links from the normalised tables that were loaded."""
+    print("published:", ", ".join(consolidate(warehouse)) or "nothing")
 
 
 def _export(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -165,6 +173,9 @@ def _parser() -> argparse.ArgumentParser:
     option = command("load", _load)
     option("files", nargs="+", metavar="TABLE=PATH")
     option("--delimiter", help="by default a tab for retail tables and a space for school tables")
+    option("--escaped", action="store_true", help="the files use backslash escapes, as exports do")
+
+    command("consolidate", _consolidate)
 
     option = command("export", _export)
     option("table", choices=TABLES)
@@ -202,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
-    summary = args.run(Warehouse(spark, args.warehouse, args.source), args)
-    if summary is not None:
-        summary.show(len(REPORTS), truncate=60)
+    with scratch_scope(spark):
+        summary = args.run(Warehouse(spark, args.warehouse, args.source), args)
+        if summary is not None:
+            summary.show(len(REPORTS), truncate=60)

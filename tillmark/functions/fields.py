@@ -72,7 +72,7 @@ class Kind:
     def from_feed(self, text: Column) -> Column:
         """The value of untrusted text; null unless it is well-formed and fits the type."""
         if self.pattern is None:
-            return F.nullif(text, F.lit(NULL_TEXT))
+            return text
         return F.when(matches(text, self.pattern), self.from_text(text))
 
 

@@ -60,7 +60,7 @@ def _count_blocks(sets: DataFrame) -> DataFrame:
         .groupBy("slot", "word")
         .agg(_block_sum("copies * getbit(bits, {at})").alias("together"))
     )
-    own_totals = blocks.where("word = 0").select("slot", F.get("together", _EVERYONE).alias("owners"))
+    own_totals = blocks.where("word = 0").selectExpr("slot", f"together[{_EVERYONE}] AS owners")
     other_totals = blocks.where(F.col("slot") == _EVERYONE).select(
         "word", F.col("together").alias("other_owners")
     )

@@ -43,8 +43,8 @@ def _totals_before(ranged: DataFrame, values: Mapping[str, Column]) -> dict[str,
     earlier = range(max(summary, default=0))
 
     def before(name: str) -> Column:
-        totals = accumulate((summary[at][name] if at in summary else 0 for at in earlier), initial=0)
-        return F.get(array_literal(totals, "bigint"), RANGE)
+        totals = (summary[at][name] if at in summary else 0 for at in earlier)
+        return F.get(array_literal(accumulate(totals, initial=0), "bigint"), RANGE)
 
     return {name: before(name) for name in values}
 

@@ -95,9 +95,9 @@ def _broken_rules(table: str, rows: DataFrame, rules: Iterable[str], **more: Col
     layout = TABLES[table]
     faults = {name: ~F.expr(layout.rules[name]) for name in rules} | more
     return (
-        rows.select(F.col(layout.key).alias("key"), _each_fault(faults))
+        rows.select(F.lit(table).alias("table_name"), layout.key, _each_fault(faults))
         .dropna(subset="rule")
-        .select(F.lit(table).alias("table_name"), F.col("key").cast("string").alias("row_key"), "rule")
+        .select("table_name", F.col(layout.key).cast("string").alias("row_key"), "rule")
     )
 
 

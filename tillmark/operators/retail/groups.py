@@ -148,8 +148,8 @@ ALL_HISTORY = MarginMethod()
 
 
 def _margin_where(condition: Column) -> Column:
-    paid, cost = (F.sum(F.when(condition, F.col(name))) for name in ("group_summ_paid", "group_cost"))
-    return margin(paid, cost)
+    paid, cost = (F.when(condition, F.col(name)) for name in ("group_summ_paid", "group_cost"))
+    return margin(F.sum(paid), F.sum(cost))
 
 
 def margin_in_period(

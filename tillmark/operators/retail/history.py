@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.exact import COST_TOTAL, MONEY_TOTAL, margin
+from tillmark.functions.exact import COST_TOTAL, MONEY_TOTAL, margin, whole
 from tillmark.operators.retail.customers import made_by, segment_numbers
 from tillmark.operators.skew import lookup
 from tillmark.operators.stacking import stacked
@@ -29,21 +29,21 @@ def group_sales(
     """
     shelves = prices.groupBy(*SHELF).agg(
         F.count("*").alias("price_rows"),
-        # Any wider, and Spark would round its product with the quantity.
-        F.sum("sku_purchase_price").cast("decimal(19,6)").alias("unit_cost"),
+        # In millionths: a product this wide keeps only six places, and the quantity has six.
+        whole(F.sum("sku_purchase_price") * 1_000_000).alias("unit_cost"),
     )
     grouped = lookup(lines, products.select("sku_id", "group_id"), ["sku_id"])
     sold = lookup(grouped, purchases, ["transaction_id"])
-    copies = F.col("price_rows")
-    is_priced, is_discounted = copies.isNotNull(), F.col("sku_discount") > 0
+    cost = F.expr("CAST(sum(sku_amount * unit_cost) AS decimal(30,6)) * 0.000001")
+    is_priced, is_discounted = F.isnotnull("price_rows"), F.col("sku_discount") > 0
     discount = F.when(is_priced & is_discounted, F.try_divide("sku_discount", "sku_summ"))
     return (
         lookup(sold, shelves, SHELF, "left")
         .groupBy(*_PURCHASE, "group_id")
         .agg(
-            F.sum(F.col("sku_amount") * F.col("unit_cost")).cast(COST_TOTAL).alias("group_cost"),
-            F.sum(F.col("sku_summ") * copies).cast(MONEY_TOTAL).alias("group_summ"),
-            F.sum(F.col("sku_summ_paid") * copies).cast(MONEY_TOTAL).alias("group_summ_paid"),
+            cost.cast(COST_TOTAL).alias("group_cost"),
+            F.expr("sum(sku_summ * price_rows)").cast(MONEY_TOTAL).alias("group_summ"),
+            F.expr("sum(sku_summ_paid * price_rows)").cast(MONEY_TOTAL).alias("group_summ_paid"),
             F.min(discount).alias("min_discount"),
             F.bool_or(is_priced & is_discounted).alias("discounted"),
             F.count_if(is_discounted).alias("discounted_lines"),

@@ -126,7 +126,8 @@ def customer_clusters(
         F.round((log - mean) / deviation, _FITTED_PLACES) if deviation else F.lit(0.0)
         for log, (mean, deviation) in zip(logs, scales, strict=True)
     ]
-    points = measured.select("customer_id", array_to_vector(F.array(*standardised)).alias("features"))
+    features = array_to_vector(F.array(*standardised))
+    points = measured.select("customer_id", features.alias("features"))
     # The first centres are drawn per partition, so the layout must depend on the data alone.
     partitions = max(_MIN_PARTITIONS, customers // _CUSTOMERS_PER_PARTITION)
     laid_out = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")

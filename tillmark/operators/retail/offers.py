@@ -152,7 +152,8 @@ def _last_with_ties(cards: DataFrame, transactions: DataFrame, count: int) -> Da
     """Simultaneous purchases are summed first, so that no number of ties can flood a task."""
     instants = customer_activity(cards, transactions, "transaction_datetime")
     newest_first = F.desc("transaction_datetime")
-    so_far = F.sum("transaction_count").over(Window.partitionBy("customer_id").orderBy(newest_first))
+    backwards = Window.partitionBy("customer_id").orderBy(newest_first)
+    so_far = F.sum("transaction_count").over(backwards)
     return (
         top_per_group(instants, ["customer_id"], [newest_first], count)
         .withColumn("later_purchases", so_far - F.col("transaction_count"))

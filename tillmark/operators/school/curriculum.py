@@ -105,7 +105,7 @@ def passed_two_not_third(
 
 
 def most_tasks_peer(outcomes: DataFrame) -> DataFrame:
-    """The peer with the most passed checks (``CODE``) and the most distinct passed tasks (``SPEC``).
+    """The peer with the most passed checks (``CODE``), or distinct passed tasks (``SPEC``).
 
     A tie goes to the smallest nickname.
     """

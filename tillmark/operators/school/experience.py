@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.admission import verdict
+from tillmark.operators.admission import is_accepted, verdict
 from tillmark.operators.school.reviews import PASSED, has_outcome
 from tillmark.operators.skew import lookup
 from tillmark.sources.schemas import XP
@@ -34,6 +34,11 @@ def with_xp_verdict(claims: DataFrame, allowances: DataFrame) -> DataFrame:
     )
 
 
+def accepted_and_refused(decided: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The valid claims, and the others with their verdict."""
+    return decided.where(is_accepted()).drop("verdict"), decided.where(~is_accepted())
+
+
 def passed_tasks_xp(outcomes: DataFrame, claims: DataFrame) -> DataFrame:
     """Every claim of a passed check, with the task's title up to its first underscore."""
     return lookup(claims, outcomes.where(has_outcome(PASSED)), ["check_id"]).select(

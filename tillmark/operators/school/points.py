@@ -73,7 +73,8 @@ def balances(ledger: DataFrame, signed: bool = False) -> DataFrame:
     gives the same balances as long as no pair's own total is negative.
     """
     if signed:
-        ledger = ledger.select("peer1", "peer2", F.abs("points_amount")).toDF(*PAIR, "points_amount")
+        unsigned = ledger.select("peer1", "peer2", F.abs("points_amount"))
+        ledger = unsigned.toDF(*PAIR, "points_amount")
     return turnover(ledger).selectExpr("peer", "points_earned - points_paid AS points_change")
 
 
@@ -124,10 +125,10 @@ def ledger_changes(
         .otherwise("updated")
     )
     totals = materialize(totals.withColumn("action", action))
-    inserted = with_position(totals.where("link_id IS NULL"), ["first_event"], "link_id", last_link_id)
+    new_pairs = totals.where("link_id IS NULL")
     return (
         totals.dropna(subset="link_id")
-        .unionByName(inserted)
+        .unionByName(with_position(new_pairs, ["first_event"], "link_id", after=last_link_id))
         .select(*PAIR, "link_id", "points_amount", "action")
     )
 

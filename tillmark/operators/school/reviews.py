@@ -80,7 +80,7 @@ def review_outcomes(checks: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def success_rate(checks: DataFrame, events: DataFrame) -> DataFrame:
-    """Percent of successes and failures: of autotests (``CODE``) and of decided checks (``SPEC``)."""
+    """Percent of successes and failures among autotests (``CODE``) or whole checks (``SPEC``)."""
     states = stage_states(
         stage_events(events),
         F.count_if(is_event(AUTOTEST, SUCCESS)).alias("successes"),
@@ -123,9 +123,8 @@ def last_review_duration(events: DataFrame) -> DataFrame:
         .agg(F.min("event_secs"))
         .scalar()
     )
-    elapsed = F.col("elapsed")
-    return finish.withColumn("elapsed", F.col("event_secs").cast("long") - start_secs).select(
-        "check_id", F.when(elapsed < 0, elapsed + DAY_SECS).otherwise(elapsed).alias("duration_secs")
+    return finish.withColumn("elapsed", F.col("event_secs").cast("long") - start_secs).selectExpr(
+        "check_id", f"elapsed + if(elapsed < 0, {DAY_SECS}, 0) AS duration_secs"
     )
 
 

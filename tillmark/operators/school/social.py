@@ -126,7 +126,7 @@ def friend_circles(peers: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def reviewer_influence(peers: DataFrame, links: DataFrame, iterations: int = 20) -> DataFrame:
+def reviewer_influence(peers: DataFrame, links: DataFrame, iterations: int) -> DataFrame:
     """PageRank over recommendations: praise counts for more when it comes from the praised."""
     scores = page_rank(_nodes(peers), _edges(links, RECOMMENDATION), iterations)
     return scores.withColumnRenamed("node", "peer")

@@ -78,7 +78,7 @@ def even_cuts(rows: DataFrame, value: Column) -> list[int]:
 
 
 def with_cuts_reached(rows: DataFrame, column: str, cuts: Sequence[int], name: str) -> DataFrame:
-    """Add how many of the ascending ``cuts`` are at most ``column``, by an unrolled binary search."""
+    """Add how many of the ascending ``cuts`` are at most ``column``, by binary search."""
     listed, reached = array_literal(cuts, "bigint"), F.col(name)
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):

@@ -73,7 +73,9 @@ def export_table(warehouse: Warehouse, table: str, path: str, format_name: str)
     return export(warehouse, [table], path, {format_name: file_format(format_name)})
 
 
-def export_delimited(warehouse: Warehouse, table: str, path: str, delimiter: str = " ") -> DataFrame:
+def export_delimited(
+    warehouse: Warehouse, table: str, path: str, delimiter: str = " "
+) -> DataFrame:
     """Export one table as text with any one-character delimiter."""
     return export(warehouse, [table], path, {DELIMITED: EscapedText(delimiter)})
 

@@ -1,7 +1,5 @@
 """The school's write path: review and autotest calls, the points ledger and XP claims."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ class RefusedClaimsError(ValueError):
 def _ledger_update(
     warehouse: Warehouse, unstored_payments: DataFrame | None = None
 ) -> tuple[DataFrame, Change]:
-    """The ledger rows that links and review starts not yet counted change, and how to store them."""
+    """The ledger rows that uncounted transfers and review starts change, and how to store them."""
     unseen = warehouse.appended_since(LEDGER)
     ledger = warehouse[LEDGER] if unseen else None
     inputs = unseen or warehouse
@@ -132,14 +130,6 @@ def xp_allowances(warehouse: Warehouse) -> DataFrame:
     return experience.xp_allowances(outcomes, warehouse["tasks"])
 
 
-def sorted_claims(decided: DataFrame) -> Mapping[str, DataFrame]:
-    """Decided claims by the table that they belong in."""
-    return {
-        XP_TABLE: decided.where(is_accepted()).drop("verdict"),
-        XP_QUARANTINE: decided.where(~is_accepted()),
-    }
-
-
 def admit_xp(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Publish the valid XP claims as ``xp`` and the rest as ``xp_quarantine``; return all verdicts.
 
@@ -151,5 +141,6 @@ def admit_xp(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     )
     if strict and refused:
         raise RefusedClaimsError(f"{refused} XP claims were refused")
-    warehouse.commit({name: Replace(rows) for name, rows in sorted_claims(decided).items()})
+    valid, invalid = experience.accepted_and_refused(decided)
+    warehouse.commit({XP_TABLE: Replace(valid), XP_QUARANTINE: Replace(invalid)})
     return decided

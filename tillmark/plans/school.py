@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.school import attendance, curriculum, experience, points, reviews, social
+from tillmark.operators.school.scorecard import peer_scorecard
 from tillmark.operators.stacking import stacked
 from tillmark.reading import Reading
 from tillmark.session import concurrently
@@ -82,6 +83,9 @@ class SchoolReports:
     def task_depth(self, task: str | None = None) -> DataFrame:
         return curriculum.task_depth(self._tables["tasks"], task)
 
+    def task_prerequisite_gaps(self) -> DataFrame:
+        return curriculum.prerequisite_gaps(self.review_outcomes(), self._tables["tasks"])
+
     def points_signed(self) -> DataFrame:
         return points.signed_ledger(self._ledger())
 
@@ -94,6 +98,13 @@ class SchoolReports:
     def most_friends(self, count: int) -> DataFrame:
         return social.most_friends(self._tables["peers"], self._tables["peer_links"], count)
 
+    def friend_circles(self) -> DataFrame:
+        return social.friend_circles(self._tables["peers"], self._tables["peer_links"])
+
+    def reviewer_influence(self, iterations: int = 20) -> DataFrame:
+        peers, links = self._tables["peers"], self._tables["peer_links"]
+        return social.reviewer_influence(peers, links, iterations)
+
     def stayed_all_day(self) -> DataFrame:
         return attendance.stayed_all_day(self._tables["time_tracking"], self._today)
 
@@ -123,6 +134,10 @@ class SchoolReports:
     def campus_occupancy(self) -> DataFrame:
         return attendance.campus_occupancy(self._tables["time_tracking"])
 
+    def peer_scorecard(self) -> DataFrame:
+        names = ("peers", "checks", "check_events", "peer_links", "time_tracking")
+        return peer_scorecard(*(self._tables[name] for name in names))
+
 
 REPORTS = {name: report for name, report in vars(SchoolReports).items() if name[0] != "_"}
 
@@ -132,6 +147,7 @@ _BUILT_ON_OUTCOMES = {
     "block_completers",
     "passed_two_not_third",
     "most_tasks_peer",
+    "task_prerequisite_gaps",
 }
 
 

@@ -47,7 +47,8 @@ def customers_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting cards and purchases, then publish profiles for the next analysis date."""
     warehouse = trial_warehouse(spark, data_dir)
     load(warehouse, warehouse["import_lines"], ["cards", "card_transactions"])
-    return warehouse.publish("customers_view", RetailAnalysis(warehouse, NEXT_ANALYSIS_DATE).profiles)
+    profiles = RetailAnalysis(warehouse, NEXT_ANALYSIS_DATE).profiles
+    return warehouse.publish("customers_view", profiles)
 
 
 def purchase_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,8 @@ pieces AS (
     SELECT *, string_split(line_text, separator) AS texts
     FROM import_lines LEFT JOIN layouts USING (feed)),
 cells AS (
-    SELECT line_id, generate_subscripts(kinds, 1) AS place, unnest(kinds) AS kind, unnest(texts) AS t
+    SELECT line_id, generate_subscripts(kinds, 1) AS place, unnest(kinds) AS kind, unnest(texts)
+        AS t
     FROM pieces WHERE len(texts) = len(kinds)),
 cleaned AS (
     SELECT line_id, place, t, CASE
@@ -26,8 +27,10 @@ cleaned AS (
         WHEN kind = 'clock' AND regexp_full_match(t, '([01]?\d|2[0-3]):[0-5]\d:[0-5]\d')
             THEN epoch(try_cast(t AS TIME))::INT::TEXT
         WHEN regexp_matches(t, '^0000|0000 ') THEN NULL
-        WHEN kind = 'date' AND regexp_full_match(t, '\d{4}-\d\d-\d\d') THEN try_cast(t AS DATE)::TEXT
-        WHEN kind <> 'timestamp' OR NOT regexp_full_match(t, '.{10} \d\d?:[0-5]\d:[0-5]\d') THEN NULL
+        WHEN kind = 'date' AND regexp_full_match(t, '\d{4}-\d\d-\d\d')
+            THEN try_cast(t AS DATE)::TEXT
+        WHEN kind <> 'timestamp' OR NOT regexp_full_match(t, '.{10} \d\d?:[0-5]\d:[0-5]\d')
+            THEN NULL
         WHEN regexp_matches(t, '^\d\d\.\d\d\.\d{4}') THEN try_strptime(t, '%d.%m.%Y %H:%M:%S')::TEXT
         WHEN regexp_matches(t, '^\d{4}-\d\d-\d\d') THEN try_strptime(t, '%Y-%m-%d %H:%M:%S')::TEXT
         WHEN regexp_matches(t, '^\d{4}\.\d\d\.\d\d') THEN try_strptime(t, '%Y.%m.%d %H:%M:%S')::TEXT

@@ -2,7 +2,8 @@
 WITH all_lines AS (
     SELECT transaction_id, sku_id, sku_amount, sku_summ, sku_summ_paid FROM receipt_lines
     UNION ALL
-    SELECT f[1]::BIGINT, f[2]::BIGINT, f[3]::DECIMAL(18, 6), f[4]::DECIMAL(18, 6), f[5]::DECIMAL(18, 6)
+    SELECT f[1]::BIGINT, f[2]::BIGINT, f[3]::DECIMAL(18, 6),
+        f[4]::DECIMAL(18, 6), f[5]::DECIMAL(18, 6)
     FROM price_and_line_verdicts WHERE feed = 'receipt_lines' AND verdict = 'accepted'),
 all_prices AS (
     SELECT transaction_store_id, sku_id, sku_purchase_price FROM store_prices

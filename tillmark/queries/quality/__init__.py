@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators import quality
 from tillmark.operators.stacking import stacked
 from tillmark.sources.feeds import parse_feed, well_formed
-from tillmark.sources.schemas import FEEDS, TABLES
+from tillmark.sources.schemas import FEEDS, RETAIL_TABLES, SCHOOL_TABLES
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -23,7 +23,7 @@ def dq_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def dq_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Foreign key values that match no parent row, in both domains."""
     tables = Warehouse(spark, data_dir)
-    return quality.orphans({name: tables[name] for name in TABLES})
+    return quality.orphans({name: tables[name] for name in RETAIL_TABLES | SCHOOL_TABLES})
 
 
 def dq_value_rules(spark: SparkSession, data_dir: str) -> DataFrame:

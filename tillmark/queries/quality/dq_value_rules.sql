@@ -1,4 +1,5 @@
-SELECT 'tasks' AS table_name, title AS row_key, 'negative_max_xp' AS rule FROM tasks WHERE max_xp < 0
+SELECT 'tasks' AS table_name, title AS row_key, 'negative_max_xp' AS rule
+FROM tasks WHERE max_xp < 0
 UNION ALL SELECT 'tasks', title, 'several_roots' FROM tasks
 WHERE parent_task IS NULL AND (SELECT count(*) FROM tasks WHERE parent_task IS NULL) > 1
 UNION ALL SELECT 'check_events', event_id::TEXT, 'negative_xp' FROM check_events WHERE xp_amount < 0

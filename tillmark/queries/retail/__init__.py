@@ -20,7 +20,9 @@ from tillmark.sources.scratch import materialize
 from tillmark.sources.warehouse import Warehouse
 
 
-def _analysis(spark: SparkSession, data_dir: str, reading: Reading = Reading.CODE) -> RetailAnalysis:
+def _analysis(
+    spark: SparkSession, data_dir: str, reading: Reading = Reading.CODE
+) -> RetailAnalysis:
     return RetailAnalysis(Warehouse(spark, data_dir), ANALYSIS_DATE, reading)
 
 
@@ -178,6 +180,12 @@ def offer_average_check_by_period(spark: SparkSession, data_dir: str) -> DataFra
     return trial_warehouse(spark, data_dir).publish("offer_average_check_by_period", made)
 
 
+def offer_average_check_by_period_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offers to spend more than over a period, with target and reward by the written rules."""
+    analysis = _analysis(spark, data_dir, Reading.SPEC)
+    return analysis.average_check_offers(PERIOD_TARGET, OFFERS.reward)
+
+
 def offer_average_check_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish offers to spend 15% more than the average of the customer's last 100 purchases."""
     made = _analysis(spark, data_dir).average_check_offers(OFFERS.target, OFFERS.reward)
@@ -209,7 +217,8 @@ def retail_offer_run_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's learned probability of staying away for 90 days, and whether they did."""
     tables = Warehouse(spark, data_dir)
-    return learning.churn_forecast(tables["cards"], tables["card_transactions"], CHURN_FORECAST_TIME)
+    cards, transactions = tables["cards"], tables["card_transactions"]
+    return learning.churn_forecast(cards, transactions, CHURN_FORECAST_TIME)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

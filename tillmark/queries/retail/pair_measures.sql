@@ -14,7 +14,8 @@ totals AS (
     SELECT customer_id, group_id,
            sum(abs(n::HUGEINT * gap - cycle_length)) AS deviation,
            sum(group_summ_paid)::DECIMAL(36, 12) - sum(group_cost) AS margin,
-           sum(group_summ_paid - group_cost) AS net, count(group_summ_paid - group_cost) AS net_rows,
+           sum(group_summ_paid - group_cost) AS net, count(group_summ_paid - group_cost)
+               AS net_rows,
            sum(group_summ_paid)::DOUBLE / nullif(sum(group_summ), 0) AS paid_of_all,
            (sum(group_summ_paid) FILTER (group_summ_paid < group_summ))::DOUBLE
                / nullif(sum(group_summ) FILTER (group_summ_paid < group_summ), 0) AS paid_of_reduced

@@ -6,7 +6,8 @@ WITH totals AS (
 placed AS (
     SELECT *, count(*) OVER (PARTITION BY analysis) AS everyone,
            row_number() OVER (PARTITION BY analysis
-               ORDER BY spent * 100000000000000 // amounts DESC NULLS LAST, customer_id) AS by_spend,
+               ORDER BY spent * 100000000000000 // amounts DESC NULLS LAST, customer_id)
+                   AS by_spend,
            row_number() OVER (PARTITION BY analysis
                ORDER BY span * 100000000000000 // n, customer_id) AS by_frequency
     FROM totals),

@@ -1,19 +1,15 @@
 """Reports on checks, XP, points, friends and attendance."""
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.operators.school import curriculum, scorecard, social
-from tillmark.plans.school import REPORTS, SchoolReports, run_reports
+from tillmark.plans.school import SchoolReports, run_reports
 from tillmark.queries.standard import DAILY_REPORTS, TODAY, trial_warehouse
 from tillmark.reading import Reading
 from tillmark.sources.warehouse import Warehouse
 
 
-def _report(spark: SparkSession, data_dir: str, name: str, **parameters: Any) -> DataFrame:
-    reports = SchoolReports(Warehouse(spark, data_dir), TODAY)
-    return REPORTS[name](reports, **DAILY_REPORTS.get(name, {}), **parameters)
+def _reports(spark: SparkSession, data_dir: str) -> SchoolReports:
+    return SchoolReports(Warehouse(spark, data_dir), TODAY)
 
 
 def peer_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,169 +19,165 @@ def peer_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each check passed, failed or is pending, with the state of both stages."""
-    return _report(spark, data_dir, "review_outcomes")
+    return _reports(spark, data_dir).review_outcomes()
 
 
 def review_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of successful and unsuccessful autotests, and of whole checks."""
-    return _report(spark, data_dir, "review_success_rate")
+    return _reports(spark, data_dir).review_success_rate()
 
 
 def top_task_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most often checked task of each day, with ties."""
-    return _report(spark, data_dir, "top_task_per_day")
+    return _reports(spark, data_dir).top_task_per_day()
 
 
 def last_review_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the most recently finished review took."""
-    return _report(spark, data_dir, "last_review_duration")
+    return _reports(spark, data_dir).last_review_duration()
 
 
 def birthday_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of peers who passed, and who failed, a check on their birthday."""
-    return _report(spark, data_dir, "birthday_reviews")
+    return _reports(spark, data_dir).birthday_reviews()
 
 
 def lucky_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days that open with at least two good checks in a row."""
-    return _report(spark, data_dir, "lucky_days")
+    return _reports(spark, data_dir).lucky_days(**DAILY_REPORTS["lucky_days"])
 
 
 def lucky_days_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days with at least two good checks in a row at any time."""
-    return _report(spark, data_dir, "lucky_days", reading=Reading.SPEC)
+    return _reports(spark, data_dir).lucky_days(**DAILY_REPORTS["lucky_days"], reading=Reading.SPEC)
 
 
 def passed_tasks_xp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The XP claimed for each passed check, with the task's short name."""
-    return _report(spark, data_dir, "passed_tasks_xp")
+    return _reports(spark, data_dir).passed_tasks_xp()
 
 
 def total_xp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each peer's XP, counting the best result per task."""
-    return _report(spark, data_dir, "total_xp")
+    return _reports(spark, data_dir).total_xp()
 
 
 def max_xp_peer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer with the most XP."""
-    return _report(spark, data_dir, "max_xp_peer")
+    return _reports(spark, data_dir).max_xp_peer()
 
 
 def block_completers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pass of the closing task of block K."""
-    return _report(spark, data_dir, "block_completers")
+    return _reports(spark, data_dir).block_completers(**DAILY_REPORTS["block_completers"])
 
 
 def block_completers_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peers who passed every task of block K, and the day they completed it."""
-    return _report(spark, data_dir, "block_completers", reading=Reading.SPEC)
+    reports = _reports(spark, data_dir)
+    return reports.block_completers(**DAILY_REPORTS["block_completers"], reading=Reading.SPEC)
 
 
 def block_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of peers who started only block DB, only NET, both or neither."""
-    return _report(spark, data_dir, "block_overlap")
+    return _reports(spark, data_dir).block_overlap(**DAILY_REPORTS["block_overlap"])
 
 
 def passed_two_not_third(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peers who passed the second and third task of block K but not the fourth."""
-    return _report(spark, data_dir, "passed_two_not_third")
+    return _reports(spark, data_dir).passed_two_not_third(**DAILY_REPORTS["passed_two_not_third"])
 
 
 def most_tasks_peer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer with the most passed checks, and the one with the most distinct passed tasks."""
-    return _report(spark, data_dir, "most_tasks_peer")
+    return _reports(spark, data_dir).most_tasks_peer()
 
 
 def task_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tasks must be completed before each task."""
-    return _report(spark, data_dir, "task_depth")
+    return _reports(spark, data_dir).task_depth()
 
 
 def points_signed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger per pair, signed by who received more, and net of the reverse pair."""
-    return _report(spark, data_dir, "points_signed")
+    return _reports(spark, data_dir).points_signed()
 
 
 def points_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each peer's points earned by reviewing minus those paid for being reviewed."""
-    return _report(spark, data_dir, "points_balance")
+    return _reports(spark, data_dir).points_balance()
 
 
 def points_balance_from_signed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each peer's balance, worked out from the signed form of the ledger."""
-    return _report(spark, data_dir, "points_balance", from_signed=True)
+    return _reports(spark, data_dir).points_balance(from_signed=True)
 
 
 def recommended_reviewer(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each peer, whom their friends recommend most."""
-    return _report(spark, data_dir, "recommended_reviewer")
+    return _reports(spark, data_dir).recommended_reviewer()
 
 
 def most_friends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three peers with the most friends, by stored rows and mutually."""
-    return _report(spark, data_dir, "most_friends")
+    return _reports(spark, data_dir).most_friends(**DAILY_REPORTS["most_friends"])
 
 
 def stayed_all_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peers who came today and did not step out before leaving."""
-    return _report(spark, data_dir, "stayed_all_day")
+    return _reports(spark, data_dir).stayed_all_day()
 
 
 def longest_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer who spent the most time on campus today."""
-    return _report(spark, data_dir, "longest_presence")
+    return _reports(spark, data_dir).longest_presence()
 
 
 def last_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peer who entered last today."""
-    return _report(spark, data_dir, "last_arrival")
+    return _reports(spark, data_dir).last_arrival()
 
 
 def early_arrivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peers who entered before 17:30 at least three times."""
-    return _report(spark, data_dir, "early_arrivers")
+    return _reports(spark, data_dir).early_arrivers(**DAILY_REPORTS["early_arrivers"])
 
 
 def frequent_leavers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peers who left more than once in the last ten days, with and without going home."""
-    return _report(spark, data_dir, "frequent_leavers")
+    return _reports(spark, data_dir).frequent_leavers(**DAILY_REPORTS["frequent_leavers"])
 
 
 def long_absences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peers who were away for more than ten minutes in all during yesterday's visit."""
-    return _report(spark, data_dir, "long_absences")
+    return _reports(spark, data_dir).long_absences(**DAILY_REPORTS["long_absences"])
 
 
 def early_entries_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percent of entries made before noon, by the peers' month of birth."""
-    return _report(spark, data_dir, "early_entries_by_month")
+    return _reports(spark, data_dir).early_entries_by_month()
 
 
 def campus_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's visitors, their time on campus, and the peak number present."""
-    return _report(spark, data_dir, "campus_occupancy")
+    return _reports(spark, data_dir).campus_occupancy()
 
 
 def task_prerequisite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks that peers attempted before passing everything that leads up to them."""
-    tasks = Warehouse(spark, data_dir)["tasks"]
-    return curriculum.prerequisite_gaps(review_outcomes(spark, data_dir), tasks)
+    return _reports(spark, data_dir).task_prerequisite_gaps()
 
 
 def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of peers that chains of friendship connect."""
-    tables = Warehouse(spark, data_dir)
-    return social.friend_circles(tables["peers"], tables["peer_links"])
+    return _reports(spark, data_dir).friend_circles()
 
 
 def reviewer_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each peer's standing by recommendations, weighed by the standing of who gave them."""
-    tables = Warehouse(spark, data_dir)
-    return social.reviewer_influence(tables["peers"], tables["peer_links"])
+    return _reports(spark, data_dir).reviewer_influence()
 
 
 def peer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per peer: checks, XP and its rank, points, friends and days on campus."""
-    tables = Warehouse(spark, data_dir)
-    names = ("peers", "checks", "check_events", "peer_links", "time_tracking")
-    return scorecard.peer_scorecard(*(tables[name] for name in names))
+    return _reports(spark, data_dir).peer_scorecard()

@@ -1,7 +1,8 @@
 -- uses: review_outcomes
 WITH on_birthday AS (
     SELECT * FROM review_outcomes JOIN peers
-      ON nickname = peer AND month(birthday) = month(check_date) AND day(birthday) = day(check_date)),
+      ON nickname = peer AND month(birthday) = month(check_date)
+          AND day(birthday) = day(check_date)),
 counts(reading, good, bad) AS (
     SELECT 'code', count(DISTINCT peer) FILTER (status = 'Success'),
            count(DISTINCT peer) FILTER (status = 'Failure')

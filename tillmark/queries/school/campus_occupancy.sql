@@ -1,6 +1,7 @@
 -- uses: timed_swipes
 WITH stays AS (
-    SELECT * FROM timed_swipes WHERE direction = 1 AND next_direction = 2 AND next_secs > visit_secs),
+    SELECT * FROM timed_swipes
+    WHERE direction = 1 AND next_direction = 2 AND next_secs > visit_secs),
 crowds AS (
     SELECT *, (SELECT count(*) FROM stays o WHERE o.visit_date = s.visit_date
                   AND o.visit_secs <= s.visit_secs AND s.visit_secs < o.next_secs) AS present

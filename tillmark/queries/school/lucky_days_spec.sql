@@ -1,7 +1,8 @@
 -- uses: graded_checks
 WITH placed AS (
     SELECT check_date, good,
-           row_number() OVER (PARTITION BY check_date ORDER BY start_secs NULLS LAST, check_id) AS turn
+           row_number() OVER (PARTITION BY check_date ORDER BY start_secs NULLS LAST, check_id)
+               AS turn
     FROM graded_checks),
 runs AS (
     SELECT check_date, turn - max(CASE WHEN good THEN 0 ELSE turn END)

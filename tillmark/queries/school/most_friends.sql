@@ -4,7 +4,8 @@ WITH counts(reading, peer, friends_count) AS (
            (SELECT count(peer2) FROM peer_links WHERE kind = 'friend' AND peer1 = nickname)
     FROM peers
     UNION ALL
-    SELECT 'spec', nickname, (SELECT count(*) FROM friendships WHERE peer = nickname AND friend <> peer)
+    SELECT 'spec', nickname, (SELECT count(*)
+        FROM friendships WHERE peer = nickname AND friend <> peer)
     FROM peers)
 SELECT reading,
        (row_number() OVER (PARTITION BY reading ORDER BY friends_count DESC, peer))::INT AS place,

@@ -5,6 +5,8 @@ WITH passed_two AS (
     INTERSECT SELECT peer FROM review_outcomes WHERE task = 'K3_ledger' AND outcome = 'passed'),
 third AS (SELECT * FROM review_outcomes WHERE task = 'K4_grids' AND peer IS NOT NULL)
 SELECT 'code' AS reading, peer FROM passed_two
-WHERE peer IN (SELECT peer FROM third WHERE outcome = 'failed') OR peer NOT IN (SELECT peer FROM third)
+WHERE peer IN (SELECT peer FROM third WHERE outcome = 'failed') OR peer NOT IN (SELECT peer
+    FROM third)
 UNION ALL
-SELECT 'spec', peer FROM passed_two WHERE peer NOT IN (SELECT peer FROM third WHERE outcome = 'passed')
+SELECT 'spec', peer FROM passed_two WHERE peer NOT IN (SELECT peer
+    FROM third WHERE outcome = 'passed')

@@ -10,7 +10,8 @@ SELECT nickname AS peer, coalesce(passed, 0) AS passed_checks, coalesce(failed,
        coalesce(b.points_change, 0) AS points_change,
        (SELECT count(*) FROM friendships f WHERE f.peer = nickname AND friend <> nickname)
            AS friends_count,
-       (SELECT count(DISTINCT visit_date) FROM time_tracking t WHERE t.peer = nickname AND direction = 1)
+       (SELECT count(DISTINCT visit_date)
+           FROM time_tracking t WHERE t.peer = nickname AND direction = 1)
            AS campus_days
 FROM peers
 LEFT JOIN results r ON r.peer = nickname

@@ -16,7 +16,9 @@ NEXT_ANALYSIS_DATE = datetime(2022, 10, 1)
 CHURN_FORECAST_TIME = datetime(2022, 6, 2, 12)
 
 MARGIN = MarginMethod(days=200, purchases=100)
-PERIOD_TARGET = CheckTarget("period", 1.15, first_day=date(2020, 10, 10), last_day=date(2022, 10, 10))
+PERIOD_TARGET = CheckTarget(
+    "period", coefficient=1.15, first_day=date(2020, 10, 10), last_day=date(2022, 10, 10)
+)
 OFFERS = OfferSettings(
     Campaign(datetime(2022, 9, 1), datetime(2022, 10, 1), added_visits=1),
     CheckTarget("count", coefficient=1.15, count=100),

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.operators.admission import ACCEPTED
-from tillmark.plans.intake import XP_QUARANTINE, XP_TABLE
 from tillmark.queries.standard import trial_warehouse
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import retail, school
@@ -33,7 +32,8 @@ def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_xp_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every XP claim, accepted or refused as it arrived."""
     tables = _caught_up(spark, data_dir, "check_events", school.gate_xp)
-    return tables[XP_TABLE].withColumn("verdict", F.lit(ACCEPTED)).unionByName(tables[XP_QUARANTINE])
+    accepted = tables[school.LIVE_XP].withColumn("verdict", F.lit(ACCEPTED))
+    return accepted.unionByName(tables[school.LIVE_XP_QUARANTINE])
 
 
 def stream_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

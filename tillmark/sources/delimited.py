@@ -1,14 +1,13 @@
-"""Headerless UTF-8 files that hold any row of a table without loss."""
+"""Headerless UTF-8 files: plain feeds, and two formats that hold any row without loss."""
 
 import re
 from dataclasses import dataclass
-from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.fields import NULL_TEXT, TEXT
+from tillmark.functions.fields import NULL_TEXT, TEXT, Kind
 from tillmark.sources.schemas import Layout
 
 # Backslash escapes of the text format. A reader would drop a byte order mark at the start of a
@@ -23,52 +22,83 @@ _NUMERIC_MARKS = "+-.: "
 
 
 def _replaced(text: Column, replacements: dict[str, str]) -> Column:
-    return reduce(
-        lambda value, old: F.replace(value, F.lit(old), F.lit(replacements[old])), replacements, text
-    )
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
 
 
 @dataclass(frozen=True)
-class EscapedText:
+class PlainText:
+    """Lines that split at every delimiter, with ``\\N`` for null and nothing escaped."""
+
+    delimiter: str
+
+    def split(self, line: Column) -> Column:
+        return F.split(line, re.escape(self.delimiter))
+
+    def cell_text(self, cell: Column, kind: Kind) -> Column:
+        """The text that an element of ``split`` stands for."""
+        return F.nullif(cell, F.lit(NULL_TEXT))
+
+
+@dataclass(frozen=True)
+class EscapedText(PlainText):
     """One line per row, ``\\N`` for null, and a backslash before anything that would be ambiguous.
 
     No value spans lines, so files of any size are read in parallel.
     """
 
-    delimiter: str
-
     def __post_init__(self):
-        if len(self.delimiter) != 1 or self.delimiter.isalnum() or self.delimiter in "\\\r\n\ufeff":
+        mark = self.delimiter
+        if len(mark) != 1 or mark.isalnum() or mark in "\\\r\n\ufeff":
             raise ValueError(
-                f"cannot delimit with {self.delimiter!r}: it must be one character, "
+                f"cannot delimit with {mark!r}: it must be one character, "
                 "and not a letter, a digit, a backslash or a line break"
             )
 
-    def _may_need_escapes(self, sql_type: str) -> bool:
-        return sql_type == TEXT.sql_type or self.delimiter in _NUMERIC_MARKS
+    def _may_need_escapes(self, kind: Kind) -> bool:
+        return kind.sql_type == TEXT.sql_type or self.delimiter in _NUMERIC_MARKS
+
+    def split(self, line: Column) -> Column:
+        held = {r"\\": _HELD_BACKSLASH, "\\" + self.delimiter: _HELD_DELIMITER}
+        return super().split(_replaced(line, held))
+
+    def cell_text(self, cell: Column, kind: Kind) -> Column:
+        text = super().cell_text(cell, kind)
+        unescapes = {escape: character for character, escape in _ESCAPES.items()}
+        unescapes |= {_HELD_DELIMITER: self.delimiter, _HELD_BACKSLASH: "\\"}
+        return _replaced(text, unescapes) if self._may_need_escapes(kind) else text
 
     def write(self, rows: DataFrame, layout: Layout, path: str) -> None:
         escapes = {"\\": r"\\", self.delimiter: "\\" + self.delimiter, **_ESCAPES}
-        texts = []
+        cells = []
         for name, kind in layout.fields.items():
             text = kind.to_text(F.col(name))
-            if self._may_need_escapes(kind.sql_type):
+            if self._may_need_escapes(kind):
                 text = _replaced(text, escapes)
-            texts.append(F.coalesce(text, F.lit(NULL_TEXT)))
-        rows.select(F.concat_ws(self.delimiter, *texts)).write.text(path)
+            cells.append(F.coalesce(text, F.lit(NULL_TEXT)))
+        rows.select(F.concat_ws(self.delimiter, *cells)).write.text(path)
 
     def read(self, spark: SparkSession, layout: Layout, path: str) -> DataFrame:
-        held = {r"\\": _HELD_BACKSLASH, "\\" + self.delimiter: _HELD_DELIMITER}
-        unescapes = {escape: character for character, escape in _ESCAPES.items()}
-        unescapes |= {_HELD_DELIMITER: self.delimiter, _HELD_BACKSLASH: "\\"}
-        values = []
-        for at, (name, kind) in enumerate(layout.fields.items()):
-            text = F.nullif(F.get("texts", at), F.lit(NULL_TEXT))
-            if self._may_need_escapes(kind.sql_type):
-                text = _replaced(text, unescapes)
-            values.append(kind.from_text(text).alias(name))
-        texts = F.split(_replaced(F.col("value"), held), re.escape(self.delimiter))
-        return spark.read.text(path).select(texts.alias("texts")).select(*values)
+        values = (
+            kind.from_text(self.cell_text(F.get("cells", at), kind)).alias(name)
+            for at, (name, kind) in enumerate(layout.fields.items())
+        )
+        return spark.read.text(path).withColumn("cells", self.split(F.col("value"))).select(*values)
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How the files of a load differ from ordinary feeds: by a delimiter, or by escapes."""
+
+    delimiter: str | None = None
+    escaped: bool = False
+
+    def of(self, layout: Layout) -> PlainText:
+        return (EscapedText if self.escaped else PlainText)(self.delimiter or layout.delimiter)
+
+
+ORDINARY_FEED = Dialect()
 
 
 @dataclass(frozen=True)

@@ -1,9 +1,8 @@
 """Arriving delimited lines: reading them from files and parsing them into typed rows.
 
-A feed has no header, and nothing in it is quoted, escaped or trimmed. ``\\N`` stands for null.
+An ordinary feed has no header, and nothing in it is quoted, escaped or trimmed.
 """
 
-import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from tillmark.functions.fields import NULL_TEXT
 from tillmark.operators.ordering import in_ranges, row_in_partition, with_running_totals
 from tillmark.operators.skew import lookup
 from tillmark.operators.stacking import stacked
+from tillmark.sources.delimited import ORDINARY_FEED, Dialect
 from tillmark.sources.schemas import IMPORT_LINES, Layout
 from tillmark.sources.scratch import materialize
 
@@ -48,37 +48,31 @@ def lines_of(lines: DataFrame, *feeds: str) -> DataFrame:
     return lines.where(F.col("feed").isin(*feeds))
 
 
-def parse_feed(lines: DataFrame, layout: Layout, delimiter: str | None = None) -> DataFrame:
+def parse_feed(lines: DataFrame, layout: Layout, dialect: Dialect = ORDINARY_FEED) -> DataFrame:
     """The lines of one feed with their typed fields.
 
     A malformed line has a ``reason``, ``field_count`` or ``bad_value``, and null fields. For a
     bad value, ``field_no`` is the first bad field, counted from 1.
     """
-    separator = re.escape(delimiter or layout.delimiter)
-    texts = [F.get("texts", at) for at in range(len(layout.fields))]
-    fields = list(zip(layout.fields.items(), texts, strict=True))
-    values = [kind.from_feed(text).alias(name) for (name, kind), text in fields]
-    first_bad = F.coalesce(
-        *(
-            F.when(F.isnull(name) & (text != NULL_TEXT), number)
-            for number, ((name, _), text) in enumerate(fields, start=1)
-        )
-    )
-    has_all_fields = F.size("texts") == len(fields)
+    text_format, values, faults = dialect.of(layout), [], []
+    for at, (name, kind) in enumerate(layout.fields.items()):
+        cell = F.get("cells", at)
+        values.append(kind.from_feed(text_format.cell_text(cell, kind)).alias(name))
+        faults.append(F.when(F.isnull(name) & (cell != NULL_TEXT), at + 1))
+    has_all_fields = F.size("cells") == len(values)
     reason = F.when(~has_all_fields, "field_count").when(F.isnotnull("field_no"), "bad_value")
-    is_sound = F.isnull("reason")
     # Filters cannot be pushed below a generator, so each line is split and parsed only once.
     return (
         lines_of(lines, layout.name)
-        .select(*LINE_COLUMNS, F.explode(F.array(F.split("line_text", separator))).alias("texts"))
+        .withColumn("cells", F.explode(F.array(text_format.split(F.col("line_text")))))
         .select("*", F.inline(F.array(F.struct(*values))))
-        .withColumn("field_no", F.when(has_all_fields, first_bad))
+        .withColumn("field_no", F.when(has_all_fields, F.coalesce(*faults)))
         .withColumn("reason", reason)
-        .select(
+        .selectExpr(
             *LINE_COLUMNS,
             "reason",
             "field_no",
-            *(F.when(is_sound, F.col(name)).alias(name) for name in layout.fields),
+            *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in layout.fields),
         )
     )
 

@@ -1,5 +1,7 @@
 """Small-file operations on whichever Hadoop file system a path names."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from threading import Lock
 from uuid import uuid4
 
@@ -44,3 +46,15 @@ class Folder:
         with _RENAME_LOCK:
             if self.holds(name) or not self._fs.rename(draft, self._child(name)):
                 raise FileExistsError(f"{self.path}/{name} already exists")
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a uniquely named folder under ``parent``, and remove that folder alone afterwards."""
+    within = Folder(spark, parent)
+    made = within._child(f"scope-{uuid4().hex}")
+    within._fs.mkdirs(made)
+    try:
+        yield made.toString()
+    finally:
+        within._fs.delete(made, True)

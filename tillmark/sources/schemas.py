@@ -172,7 +172,75 @@ SCHOOL_TABLES = _by_name(
     ),
 )
 
-TABLES = RETAIL_TABLES | SCHOOL_TABLES
+# The narrower tables in which a transactional database keeps cards, products, events and links.
+# They are loaded like any other, and then consolidated into the tables above.
+NORMALISED_TABLES = _by_name(
+    Layout(
+        "people",
+        {
+            "customer_id": LONG,
+            "customer_name": TEXT,
+            "customer_surname": TEXT,
+            "customer_primary_email": TEXT,
+            "customer_primary_phone": TEXT,
+        },
+        delimiter="\t",
+        key="customer_id",
+    ),
+    Layout(
+        "card_holders",
+        {"customer_card_id": LONG, "customer_id": LONG},
+        delimiter="\t",
+        key="customer_card_id",
+        parents={"customer_id": "people"},
+    ),
+    Layout("sku_groups", {"group_id": LONG, "group_name": TEXT}, delimiter="\t", key="group_id"),
+    Layout(
+        "skus",
+        {"sku_id": LONG, "sku_name": TEXT, "group_id": LONG},
+        delimiter="\t",
+        key="sku_id",
+        parents={"group_id": "sku_groups"},
+    ),
+    Layout(
+        "review_log",
+        {"id": LONG, "check_id": LONG, "checking_peer": TEXT, "status": STATUS, "secs": CLOCK},
+        delimiter=" ",
+        key="id",
+        parents={"check_id": "checks", "checking_peer": "peers"},
+    ),
+    Layout(
+        "autotest_log",
+        {"id": LONG, "check_id": LONG, "status": STATUS, "secs": CLOCK},
+        delimiter=" ",
+        key="id",
+        parents={"check_id": "checks"},
+    ),
+    Layout(
+        "xp_log",
+        {"id": LONG, "check_id": LONG, "xp_amount": LONG},
+        delimiter=" ",
+        key="id",
+        parents={"check_id": "checks"},
+        rules={"negative_xp": "xp_amount >= 0"},
+    ),
+    *(
+        Layout(
+            name,
+            {"id": LONG, "peer1": TEXT, "peer2": TEXT, **amount},
+            delimiter=" ",
+            key="id",
+            parents={"peer1": "peers", "peer2": "peers"},
+        )
+        for name, amount in (
+            ("friends", {}),
+            ("recommendations", {}),
+            ("transfers", {"points_amount": LONG}),
+        )
+    ),
+)
+
+TABLES = RETAIL_TABLES | SCHOOL_TABLES | NORMALISED_TABLES
 
 # Requests to record an event. They are applied to the tables, not appended to one.
 REVIEW_CALLS = Layout(

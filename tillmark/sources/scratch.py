@@ -1,5 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 from threading import Lock
@@ -8,7 +11,10 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillmark.sources.files import temporary_folder
+
 _LOCAL_ROOT_LOCK = Lock()
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 @cache
@@ -28,9 +34,27 @@ def _root(spark: SparkSession) -> str:
         return f"file://{_local_root().name}"
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_root(spark)}/tillmark-{spark.sparkContext.applicationId}"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder, under one parent per Spark application."""
-    return f"{_root(spark)}/tillmark-{spark.sparkContext.applicationId}/{purpose}-{uuid4().hex}"
+    return f"{_SCOPE.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables made within the block when it ends.
+
+    DataFrames built in the block must not be used after it, unless they read published tables.
+    """
+    with temporary_folder(spark, _application_folder(spark)) as folder:
+        token = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -45,7 +69,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measuring(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
-    """``materialize``, and the value of one aggregate over the rows, taken while they are written."""
+    """``materialize``, and one aggregate of the rows, taken while they are written."""
     observation = Observation()
     stored = materialize(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]

@@ -56,11 +56,18 @@ class ConflictError(RuntimeError):
 
 @dataclass(frozen=True)
 class _Table:
+    """``parts`` hold the rows; ``patches`` hold later versions of some of them, by ``key``."""
+
+    columns: tuple[str, ...]
     ddl: str
-    parts: tuple[str, ...]
+    parts: tuple[str, ...] = ()
     patches: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
 
+    @classmethod
+    def declared(cls, name: str, *parts: str) -> _Table:
+        return cls(tuple(STORED[name].fields), STORED[name].ddl, parts)
+
     @property
     def folders(self) -> list[str]:
         return [*self.parts, *self.patches]
@@ -79,8 +86,8 @@ class _State:
     def parse(cls, text: str) -> _State:
         content = json.loads(text)
         tables = {
-            name: _Table(at["ddl"], tuple(at["parts"]), tuple(at["patches"]), tuple(at["key"]))
-            for name, at in content["tables"].items()
+            name: _Table(ddl=table.pop("ddl"), **{key: tuple(it) for key, it in table.items()})
+            for name, table in content["tables"].items()
         }
         return cls(**content | {"tables": tables})
 
@@ -131,7 +138,7 @@ class Warehouse:
 
     def or_empty(self, name: str) -> DataFrame:
         """A declared table, without rows if it does not exist yet, as before its first load."""
-        return self[name] if name in self else self._scan(_Table(STORED[name].ddl, ()), ())
+        return self[name] if name in self else self._scan(_Table.declared(name), ())
 
     def reopened(self) -> Warehouse:
         """This warehouse as it is now, with what other jobs have committed since it was opened."""
@@ -228,7 +235,7 @@ class Warehouse:
         if self._source:
             return self._source._find(name)
         if name in STORED and self.folder.holds(f"{name}.parquet"):
-            return _Table(STORED[name].ddl, (f"{self.folder.path}/{name}.parquet",))
+            return _Table.declared(name, f"{self.folder.path}/{name}.parquet")
         return None
 
     def _table(self, name: str) -> _Table:
@@ -243,8 +250,9 @@ class Warehouse:
         return rows if paths else rows.where(F.lit(False))
 
     def _read(self, table: _Table) -> DataFrame:
-        # The first part is scanned alone because it may be a partitioned folder.
-        rows = self._scan(table, table.parts[:1]).select(*self._scan(table, ()).columns)
+        # The first part is scanned alone because it may be a partitioned folder, whose partition
+        # columns Spark would list last.
+        rows = self._scan(table, table.parts[:1]).selectExpr(*(f"`{it}`" for it in table.columns))
         if table.parts[1:]:
             rows = rows.unionByName(self._scan(table, table.parts[1:]))
         patches = [self._scan(table, [path]) for path in table.patches]
@@ -253,7 +261,7 @@ class Warehouse:
     def _write(self, name: str, change: Change) -> _Table:
         stored, path, rows = self._find(name), self.new_folder(name), change.rows
         if stored is None or isinstance(change, Replace):
-            table = _Table(rows.schema.toNullable().toDDL(), (path,))
+            table = _Table(tuple(rows.columns), rows.schema.toNullable().toDDL(), (path,))
         elif isinstance(change, Append):
             if stored.patches:
                 raise ValueError(f"table {name!r} is kept by upserts and cannot be appended to")
@@ -262,7 +270,7 @@ class Warehouse:
             table = replace(stored, patches=(*stored.patches, path), key=tuple(change.key))
         else:
             rows = _patched(self[name], [rows], change.key)
-            table = _Table(stored.ddl, (path,))
+            table = replace(stored, parts=(path,), patches=())
         rows.write.parquet(path)
         return table
 

@@ -9,17 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.operators.school import attendance, experience, points, reviews
-from tillmark.plans.intake import sorted_claims, xp_allowances
+from tillmark.plans.intake import xp_allowances
 from tillmark.sources.scratch import materialize
 from tillmark.sources.warehouse import Append, Upsert, Warehouse
 from tillmark.streaming.runner import merged_into, start
 
 LIVE_LEDGER = "live_ledger"
+LIVE_XP, LIVE_XP_QUARANTINE = "live_xp", "live_xp_quarantine"
 LIVE_OUTCOMES = "live_outcomes"
 LIVE_PRESENCE = "live_presence"
 
 
-def keep_ledger(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def keep_ledger(
+    events: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Open ``live_ledger`` once from the stored transfers, then add a point per review start."""
     total = F.sum("points_amount").alias("points_amount")
     current = warehouse.reopened()
@@ -36,11 +39,12 @@ def keep_ledger(events: DataFrame, warehouse: Warehouse, every: str | None = Non
 
 
 def gate_xp(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each arriving claim to ``xp`` or to ``xp_quarantine``, going by the stored checks."""
+    """Append each claim to ``live_xp`` or ``live_xp_quarantine``, going by the stored checks."""
 
     def step(tables: Warehouse, claims: DataFrame) -> dict[str, Append]:
         decided = materialize(experience.with_xp_verdict(claims, xp_allowances(tables)))
-        return {name: Append(rows) for name, rows in sorted_claims(decided).items()}
+        valid, invalid = experience.accepted_and_refused(decided)
+        return {LIVE_XP: Append(valid), LIVE_XP_QUARANTINE: Append(invalid)}
 
     return start(experience.xp_claims(events), warehouse, "xp_gate", step, every)
 
