@@ -28,7 +28,6 @@ def test_the_plan_check_catches_what_it_should(spark):
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure, spread_out):
     configure(
         {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",

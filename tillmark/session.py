@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 # No result depends on these settings; a session built elsewhere works as well.
 SETTINGS = {
     "spark.ui.enabled": "false",
-    # Split a hot join key even where the split costs one more shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Adaptive execution describes the whole plan again after every stage; keep that short.
+    "spark.sql.ui.explainMode": "simple",
+    # The larger jobs generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # No event is ever too late, so streaming state only grows: keep it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
