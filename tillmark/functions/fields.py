@@ -42,11 +42,10 @@ def _clock_seconds(text: Column) -> Column:
 def _clock_text(seconds: Column) -> Column:
     """``HH:mm:ss``; a time outside the day gets a minus sign or more than 23 hours."""
     length = F.abs(seconds.cast("long"))
-    sign = F.when(seconds < 0, "-").otherwise("")
-    text = F.format_string(
-        "%s%02d:%02d:%02d", sign, quotient(length, 3600), quotient(length, 60) % 60, length % 60
-    )
-    return F.when(seconds.isNotNull(), text)
+    parts = (quotient(length, 3600), quotient(length, 60) % 60, length % 60)
+    padded = (F.concat(F.when(part < 10, "0").otherwise(""), part) for part in parts)
+    sign = F.when(seconds < 0, "-").when(seconds >= 0, "")
+    return F.concat(sign, F.concat_ws(":", *padded))
 
 
 def _unchanged(value: Column) -> Column:
@@ -55,12 +54,22 @@ def _unchanged(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Kind:
-    """A Spark type, the text that a feed may give for it, and the steps around the cast."""
+    """A Spark type and its text form.
+
+    ``marks`` are the characters other than digits that the text can hold, or None for any. A feed
+    must fit ``pattern``, and ``normalise`` turns what it may write into the one standard form.
+    ``encode`` and ``decode`` are the steps around the cast, where a cast alone will not do.
+    """
 
     sql_type: str
+    marks: str | None = None
     pattern: str | None = None
-    decode: Callable[[Column], Column] = _unchanged
+    normalise: Callable[[Column], Column] = _unchanged
     encode: Callable[[Column], Column] = _unchanged
+    decode: Callable[[Column], Column] = _unchanged
+
+    def can_hold(self, character: str) -> bool:
+        return self.marks is None or character in self.marks
 
     def to_text(self, value: Column) -> Column:
         return self.encode(value).cast("string")
@@ -73,18 +82,19 @@ class Kind:
         """The value of untrusted text; null unless it is well-formed and fits the type."""
         if self.pattern is None:
             return text
-        return F.when(matches(text, self.pattern), self.from_text(text))
+        return F.when(matches(text, self.pattern), self.from_text(self.normalise(text)))
 
 
 TEXT = Kind("string")
-STATUS = Kind("string", "|".join(STATUSES))
-INT = Kind("int", "-?[0-9]+")
-LONG = Kind("bigint", "-?[0-9]+")
-AMOUNT = Kind("decimal(18,6)", r"-?[0-9]+(\.[0-9]+)?")
-DATE = Kind("date", _ISO_DATE)
-CLOCK = Kind("int", _CLOCK, decode=_clock_seconds, encode=_clock_text)
+STATUS = Kind("string", pattern="|".join(STATUSES))
+INT = Kind("int", marks="-", pattern="-?[0-9]+")
+LONG = Kind("bigint", marks="-", pattern="-?[0-9]+")
+AMOUNT = Kind("decimal(18,6)", marks="-.", pattern=r"-?[0-9]+(\.[0-9]+)?")
+DATE = Kind("date", marks="+-", pattern=_ISO_DATE)
+CLOCK = Kind("int", marks="-:", pattern=_CLOCK, encode=_clock_text, decode=_clock_seconds)
 TIMESTAMP = Kind(
     "timestamp_ntz",
-    f"({_DAY_FIRST_DATE}|{_ISO_DATE}|{_YEAR_FIRST_DATE}) {_CLOCK}",
-    decode=_iso_timestamp,
+    marks="+- :.",
+    pattern=f"({_DAY_FIRST_DATE}|{_ISO_DATE}|{_YEAR_FIRST_DATE}) {_CLOCK}",
+    normalise=_iso_timestamp,
 )

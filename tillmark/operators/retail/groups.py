@@ -155,7 +155,10 @@ def _margin_where(condition: Column) -> Column:
 def margin_in_period(
     sales: DataFrame, as_of: datetime, days: int, reading: Reading = Reading.CODE
 ) -> DataFrame:
-    """Each pair's margin in the last ``days``, both ends included; null if it bought nothing."""
+    """Each pair's margin in the last ``days``, both ends included; null if it bought nothing.
+
+    ``sales`` may be per line or per purchase, since they are only added up.
+    """
     is_recent = F.col("transaction_datetime") >= timestamp(as_of - timedelta(days=days))
     pairs = (
         sales.where(in_history(as_of))

@@ -18,14 +18,14 @@ _PURCHASE = ("customer_id", "transaction_id", "transaction_datetime")
 _SUMS = ("group_cost", "group_summ", "group_summ_paid")
 
 
-def group_sales(
+def line_sales(
     purchases: DataFrame, lines: DataFrame, products: DataFrame, prices: DataFrame
 ) -> DataFrame:
-    """One row per purchase and product group: the single pass over the receipt lines.
+    """Each receipt line with its purchase and group, and what it adds to that group's amounts.
 
     A line counts once for each price that its store lists for the product. Prices are summed per
-    shelf first, so repeated prices scale a line's amounts and never multiply rows. Lines without
-    a price add only to ``discounted_lines``, and ``priced`` is false where all lines are such.
+    shelf first, so repeated prices scale a line's amounts and never multiply rows. A line without
+    a price is not ``priced``, and adds only to ``discounted_lines``.
     """
     shelves = prices.groupBy(*SHELF).agg(
         F.count("*").alias("price_rows"),
@@ -34,26 +34,39 @@ def group_sales(
     )
     grouped = lookup(lines, products.select("sku_id", "group_id"), ["sku_id"])
     sold = lookup(grouped, purchases, ["transaction_id"])
-    cost = F.expr("CAST(sum(sku_amount * unit_cost) AS decimal(30,6)) * 0.000001")
-    is_priced, is_discounted = F.isnotnull("price_rows"), F.col("sku_discount") > 0
-    discount = F.when(is_priced & is_discounted, F.try_divide("sku_discount", "sku_summ"))
     return (
         lookup(sold, shelves, SHELF, "left")
-        .groupBy(*_PURCHASE, "group_id")
-        .agg(
-            cost.cast(COST_TOTAL).alias("group_cost"),
-            F.expr("sum(sku_summ * price_rows)").cast(MONEY_TOTAL).alias("group_summ"),
-            F.expr("sum(sku_summ_paid * price_rows)").cast(MONEY_TOTAL).alias("group_summ_paid"),
-            F.min(discount).alias("min_discount"),
-            F.bool_or(is_priced & is_discounted).alias("discounted"),
-            F.count_if(is_discounted).alias("discounted_lines"),
-            F.bool_or(is_priced).alias("priced"),
+        .withColumn("priced", F.isnotnull("price_rows"))
+        .withColumn("discounted", F.expr("priced AND sku_discount > 0"))
+        .selectExpr(
+            *_PURCHASE,
+            "group_id",
+            "CAST(sku_amount * unit_cost AS decimal(30,6)) * 0.000001 AS group_cost",
+            "sku_summ * price_rows AS group_summ",
+            "sku_summ_paid * price_rows AS group_summ_paid",
+            "if(discounted, try_divide(sku_discount, sku_summ), NULL) AS min_discount",
+            "if(sku_discount > 0, 1, 0) AS discounted_lines",
+            "discounted",
+            "priced",
         )
     )
 
 
+def group_sales(lines: DataFrame) -> DataFrame:
+    """``line_sales`` summed to one row per purchase and product group, with the same columns."""
+    return lines.groupBy(*_PURCHASE, "group_id").agg(
+        F.sum("group_cost").cast(COST_TOTAL).alias("group_cost"),
+        F.sum("group_summ").cast(MONEY_TOTAL).alias("group_summ"),
+        F.sum("group_summ_paid").cast(MONEY_TOTAL).alias("group_summ_paid"),
+        F.min("min_discount").alias("min_discount"),
+        F.sum("discounted_lines").alias("discounted_lines"),
+        F.bool_or("discounted").alias("discounted"),
+        F.bool_or("priced").alias("priced"),
+    )
+
+
 def in_history(as_of: datetime) -> Column:
-    """Whether a row of ``group_sales`` belongs to the purchase history."""
+    """Whether a row of ``line_sales`` or ``group_sales`` belongs to the purchase history."""
     return F.col("priced") & made_by(as_of)
 
 

@@ -10,7 +10,7 @@ from tillmark.operators.school.reviews import review_outcomes
 from tillmark.plans.batches import Batch
 from tillmark.sources.feeds import lines_of, parse_feed, well_formed
 from tillmark.sources.schemas import AUTOTEST, AUTOTEST_CALLS, P2P, REVIEW_CALLS
-from tillmark.sources.scratch import materialize, materialize_measuring
+from tillmark.sources.scratch import in_own_scope, materialize, materialize_measuring
 from tillmark.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 
 LEDGER = "ledger"
@@ -63,6 +63,7 @@ def _payments_of(decided: DataFrame) -> DataFrame:
     return points.payments(calls.new_events(decided, P2P), calls.new_checks(decided))
 
 
+@in_own_scope
 def record_review_calls(warehouse: Warehouse, lines: DataFrame, pay: bool = False) -> DataFrame:
     """Apply the ``p2p_calls`` among ``lines`` in order; return each well-formed call's outcome.
 
@@ -101,6 +102,7 @@ def take_in_reviews(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return points.statement(warehouse[LEDGER], _payments_of(decided))
 
 
+@in_own_scope
 def record_autotest_calls(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Apply the ``autotest_calls`` among ``lines``; return each well-formed call's outcome.
 

@@ -14,7 +14,7 @@ from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLim
 from tillmark.reading import Reading
 from tillmark.session import concurrently
 from tillmark.sources.schemas import RETAIL_TABLES
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import in_own_scope, materialize
 from tillmark.sources.warehouse import Change, Replace, Upsert, Warehouse
 
 HISTORY = "purchase_history"
@@ -61,15 +61,16 @@ class RetailAnalysis:
             return self.store_activity
         return customers.customer_activity(self.cards, self._analysed)
 
-    def sales_of(self, transactions: DataFrame) -> DataFrame:
-        purchases = customers.customer_purchases(self.cards, transactions)
+    def line_sales(self, transactions: DataFrame | None = None) -> DataFrame:
+        """The priced receipt lines of all transactions, or of the given ones."""
+        purchases = customers.customer_purchases(self.cards, transactions or self.transactions)
         lines, prices = self._warehouse["receipt_lines"], self._warehouse["store_prices"]
-        return history.group_sales(purchases, lines, self._products, prices)
+        return history.line_sales(purchases, lines, self._products, prices)
 
     @cached_property
     def sales(self) -> DataFrame:
         """One row per purchase and product group."""
-        return self._kept(self.sales_of(self.transactions))
+        return self._kept(history.group_sales(self.line_sales()))
 
     @cached_property
     def facts(self) -> DataFrame:
@@ -163,6 +164,7 @@ def _views(analysis: RetailAnalysis, margin: MarginMethod) -> dict[str, Change]:
     }
 
 
+@in_own_scope
 def publish_views(
     warehouse: Warehouse,
     as_of: datetime,
@@ -174,6 +176,7 @@ def publish_views(
     _commit_with_history(warehouse, _views(analysis, margin), as_of)
 
 
+@in_own_scope
 def run_offers(
     warehouse: Warehouse,
     as_of: datetime,
@@ -229,7 +232,7 @@ def refresh_history(warehouse: Warehouse, as_of: datetime) -> DataFrame:
         )
     )
     stored = warehouse[HISTORY].join(touched, "transaction_id", "left_semi")
-    fresh = history.purchase_history(analysis.sales_of(touched), as_of)
+    fresh = history.purchase_history(history.group_sales(analysis.line_sales(touched)), as_of)
     changes = materialize(history.history_changes(stored, fresh))
     upsert = Upsert(changes.drop("action"), history.HISTORY_KEY)
     _commit_with_history(warehouse, {HISTORY: upsert}, as_of)

@@ -13,7 +13,7 @@ from tillmark.operators.school.scorecard import peer_scorecard
 from tillmark.operators.stacking import stacked
 from tillmark.reading import Reading
 from tillmark.session import concurrently
-from tillmark.sources.scratch import materialize
+from tillmark.sources.scratch import in_own_scope, materialize
 from tillmark.sources.warehouse import Replace, Warehouse
 
 
@@ -163,6 +163,7 @@ def _refuse_bad_requests(requests: Mapping[str, Mapping[str, Any]]) -> None:
             raise ValueError(f"report {name!r}: {error}") from None
 
 
+@in_own_scope
 def run_reports(
     warehouse: Warehouse, today: date, requests: Mapping[str, Mapping[str, Any]]
 ) -> DataFrame:

@@ -112,7 +112,8 @@ def groups_view_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_margin_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Margin per customer and group over the 200 days up to the analysis date."""
-    return groups.margin_in_period(_analysis(spark, data_dir).sales, ANALYSIS_DATE, MARGIN.days)
+    lines = _analysis(spark, data_dir).line_sales()
+    return groups.margin_in_period(lines, ANALYSIS_DATE, MARGIN.days)
 
 
 def group_margin_last_n(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.functions.fields import NULL_TEXT, TEXT, Kind
+from tillmark.functions.fields import NULL_TEXT, Kind
 from tillmark.sources.schemas import Layout
 
 # Backslash escapes of the text format. A reader would drop a byte order mark at the start of a
@@ -17,9 +17,6 @@ _ESCAPES = {"\n": r"\n", "\r": r"\r", "\t": r"\t", "\ufeff": r"\357\273\277"}
 # While a line is split, these hold the place of an escaped backslash and an escaped delimiter.
 _HELD_BACKSLASH, _HELD_DELIMITER = r"\B", r"\D"
 
-# Characters that numbers, dates and times are written with.
-_NUMERIC_MARKS = "+-.: "
-
 
 def _replaced(text: Column, replacements: dict[str, str]) -> Column:
     for old, new in replacements.items():
@@ -56,9 +53,6 @@ class EscapedText(PlainText):
                 "and not a letter, a digit, a backslash or a line break"
             )
 
-    def _may_need_escapes(self, kind: Kind) -> bool:
-        return kind.sql_type == TEXT.sql_type or self.delimiter in _NUMERIC_MARKS
-
     def split(self, line: Column) -> Column:
         held = {r"\\": _HELD_BACKSLASH, "\\" + self.delimiter: _HELD_DELIMITER}
         return super().split(_replaced(line, held))
@@ -67,14 +61,14 @@ class EscapedText(PlainText):
         text = super().cell_text(cell, kind)
         unescapes = {escape: character for character, escape in _ESCAPES.items()}
         unescapes |= {_HELD_DELIMITER: self.delimiter, _HELD_BACKSLASH: "\\"}
-        return _replaced(text, unescapes) if self._may_need_escapes(kind) else text
+        return _replaced(text, unescapes) if kind.can_hold(self.delimiter) else text
 
     def write(self, rows: DataFrame, layout: Layout, path: str) -> None:
         escapes = {"\\": r"\\", self.delimiter: "\\" + self.delimiter, **_ESCAPES}
         cells = []
         for name, kind in layout.fields.items():
             text = kind.to_text(F.col(name))
-            if self._may_need_escapes(kind):
+            if kind.can_hold(self.delimiter):
                 text = _replaced(text, escapes)
             cells.append(F.coalesce(text, F.lit(NULL_TEXT)))
         rows.select(F.concat_ws(self.delimiter, *cells)).write.text(path)
@@ -112,7 +106,7 @@ class QuotedCsv:
         texts = []
         for name, kind in layout.fields.items():
             text = kind.to_text(F.col(name))
-            if kind.sql_type == TEXT.sql_type:
+            if kind.can_hold(","):
                 quoted = F.concat(F.lit('"'), _replaced(text, {'"': '""'}), F.lit('"'))
                 needs_quotes = text.rlike(r'\A\z|\A | \z|[",\x00-\x1f\ufeff]')
                 text = F.when(needs_quotes, quoted).otherwise(text)

@@ -1,10 +1,11 @@
 """Small-file operations on whichever Hadoop file system a path names."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from threading import Lock
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 # A local file system renames over an existing file, so threads take turns to test and rename.
@@ -52,9 +53,11 @@ class Folder:
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a uniquely named folder under ``parent``, and remove that folder alone afterwards."""
     within = Folder(spark, parent)
-    made = within._child(f"scope-{uuid4().hex}")
+    made = within._child(f"tillmark-{uuid4().hex}")
     within._fs.mkdirs(made)
     try:
         yield made.toString()
     finally:
-        within._fs.delete(made, True)
+        # If the JVM is already gone, a leftover folder is better than a hidden first error.
+        with suppress(Py4JError, ConnectionError):
+            within._fs.delete(made, True)

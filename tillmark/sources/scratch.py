@@ -1,10 +1,11 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import atexit
+import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
-from functools import cache
-from tempfile import TemporaryDirectory
+from functools import wraps
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -13,34 +14,34 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillmark.sources.files import temporary_folder
 
-_LOCAL_ROOT_LOCK = Lock()
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
-
-@cache
-def _local_root() -> TemporaryDirectory:
-    """Made once per process, and removed when the process ends."""
-    return TemporaryDirectory(prefix="tillmark-", ignore_cleanup_errors=True)
+# Outside any scope, tables go to one folder per process, which is removed when the process ends.
+_process_folders: dict[str, str] = {}
+_process_lock = Lock()
+_process_exit = ExitStack()
+atexit.register(_process_exit.close)
 
 
 def _root(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if shared:
-        return shared.rstrip("/")
-    if not context.master.startswith("local"):
+    if not shared and not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    with _LOCAL_ROOT_LOCK:
-        return f"file://{_local_root().name}"
+    return shared or f"file://{tempfile.gettempdir()}"
 
 
-def _application_folder(spark: SparkSession) -> str:
-    return f"{_root(spark)}/tillmark-{spark.sparkContext.applicationId}"
+def _process_folder(spark: SparkSession) -> str:
+    root = _root(spark)
+    with _process_lock:
+        if root not in _process_folders:
+            _process_folders[root] = _process_exit.enter_context(temporary_folder(spark, root))
+        return _process_folders[root]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new folder, under one parent per Spark application."""
-    return f"{_SCOPE.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+    """The path of a new folder that lasts until the enclosing scope, or the process, ends."""
+    return f"{_SCOPE.get() or _process_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -49,7 +50,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     DataFrames built in the block must not be used after it, unless they read published tables.
     """
-    with temporary_folder(spark, _application_folder(spark)) as folder:
+    with temporary_folder(spark, _root(spark)) as folder:
         token = _SCOPE.set(folder)
         try:
             yield
@@ -57,6 +58,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _SCOPE.reset(token)
 
 
+def in_own_scope(job: Callable) -> Callable:
+    """Run a job in a ``scratch_scope``. It takes a warehouse and returns only published rows."""
+
+    @wraps(job)
+    def run(warehouse, *arguments, **options):
+        with scratch_scope(warehouse.spark):
+            return job(warehouse, *arguments, **options)
+
+    return run
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them without their lineage.
 
