@@ -7,8 +7,8 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.helpers import assert_scalable, write_tables
 from tillmark import Warehouse, build_session
-from tillmark.sources.files import Folder
-from tillmark.sources.schemas import STORED
+from tillmark.files import Folder
+from tillmark.schemas import STORED
 
 
 @pytest.fixture(scope="session")

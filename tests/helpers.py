@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tillmark.sources.schemas import STORED
+from tillmark.schemas import STORED
 
 ARROW_TYPES = {
     "string": pa.string(),

@@ -25,6 +25,7 @@ def run(spark, awkward_dir, tmp_path):
     ("line", "table", "stated_by"),
     [
         (f"views {AS_OF} --reading spec", "groups_view", "groups_view_spec"),
+        (f"offers {AS_OF} --only cross_sell", "offer_cross_sell", "offer_cross_sell"),
         (f"history {AS_OF}", "purchase_history", "purchase_history"),
         (
             f"offers {AS_OF} --campaign 2022-09-01 2022-10-01 --period 2020-10-10 2022-10-10",

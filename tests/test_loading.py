@@ -13,9 +13,9 @@ from tillmark.functions import fields
 from tillmark.plans.consolidation import consolidate
 from tillmark.plans.exports import current_export, export_delimited
 from tillmark.plans.loading import import_table, load, load_files, stage_feeds
+from tillmark.schemas import FEEDS, RETAIL_FEEDS
 from tillmark.sources.delimited import Dialect
 from tillmark.sources.feeds import read_lines
-from tillmark.sources.schemas import FEEDS, RETAIL_FEEDS
 
 MOMENT = datetime(2022, 3, 1, 0, 7, 9)
 FIELD_VALUES = {
@@ -159,3 +159,12 @@ def test_normalised_tables_are_loaded_and_consolidated(spark, tmp_path):
         (3, "friend", "ann", "ann", None),
         (5, "points", "ann", "ann", 3),
     ]
+
+
+def test_a_growing_folder_is_loaded_file_by_file_once(warehouse_of, tmp_path):
+    warehouse, inbox = warehouse_of(product_grid=[(1,)]), tmp_path / "inbox"
+    inbox.mkdir()
+    for name, store in [("monday", 1), ("monday", 1), ("friday", 1), ("monday", 2)]:
+        (inbox / name).write_text(f"{store}\t1\t5\t6\n")
+        import_table(warehouse, "store_prices", str(inbox))
+    assert [row[0] for row in rows_of(warehouse["store_prices"])] == [1, 1, 2]

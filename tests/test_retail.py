@@ -12,11 +12,12 @@ from tillmark.operators.retail import customers
 from tillmark.operators.retail.facts import BusyCustomers
 from tillmark.operators.retail.groups import MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
+from tillmark.plans.analysis import RetailAnalysis
 from tillmark.plans.loading import load
-from tillmark.plans.retail import RetailAnalysis, refresh_history, run_offers
+from tillmark.plans.retail import OfferSettings, refresh_history, run_offers
 from tillmark.queries.standard import ANALYSIS_DATE, NEXT_ANALYSIS_DATE, OFFERS
 from tillmark.queries.statements import statement
-from tillmark.sources.schemas import RETAIL_FEEDS
+from tillmark.schemas import RETAIL_FEEDS
 
 
 def ago(days):
@@ -185,6 +186,8 @@ def test_a_refreshed_history_equals_a_rebuilt_one(spark, awkward_warehouse, stop
         lambda: RewardLimits(margin_share=float("nan")),
         lambda: CrossSellLimits(groups=0),
         lambda: MarginMethod("period", days=-1),
+        lambda: OfferSettings().table_for("visit_frequency"),
+        lambda: OfferSettings().table_for("lottery"),
     ],
 )
 def test_bad_parameters_are_refused(make):

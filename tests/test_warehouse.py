@@ -9,10 +9,10 @@ import pytest
 
 from tests.helpers import frame, rows_of
 from tillmark import Warehouse
+from tillmark.scratch import materialize, scratch_folder, scratch_scope
 from tillmark.session import concurrently
 from tillmark.sources import warehouse as warehouse_module
-from tillmark.sources.scratch import materialize, scratch_folder, scratch_scope
-from tillmark.sources.warehouse import Append, ConflictError, Replace, Upsert
+from tillmark.sources.warehouse import Append, ConflictError, Log, Replace, Upsert
 
 
 def peers(spark, *names):
@@ -56,6 +56,13 @@ def test_writers_conflict_only_on_the_same_table(spark, warehouse_of):
     assert first.reopened()["numbers"].count() == 2
 
 
+def test_writers_share_a_log_without_conflict(spark, warehouse_of):
+    first = warehouse_of()
+    for number, writer in enumerate([first, first.reopened(), first]):
+        writer.commit({"log": Log(spark.range(number, number + 1))})
+    assert rows_of(first.reopened()["log"]) == [(0,), (1,), (2,)]
+
+
 def test_upserts_match_null_keys_and_are_folded_in(spark, warehouse_of, monkeypatch):
     monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
     warehouse, expected = warehouse_of(), {}
@@ -102,7 +109,8 @@ def test_a_missing_table_is_an_error(spark, tmp_path):
 
 
 def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
-    assert scratch_folder(spark, "step").startswith(spark.conf.get("spark.checkpoint.dir"))
+    folder = Path(urlparse(scratch_folder(spark, "step")).path)
+    assert folder.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():

@@ -11,16 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators.retail.groups import MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.plans import exports, intake, loading
+from tillmark.plans.batches import unseen_lines
 from tillmark.plans.consolidation import consolidate
-from tillmark.plans.retail import OfferSettings, publish_views, refresh_history, run_offers
+from tillmark.plans.retail import (
+    OFFER_KINDS,
+    VIEWS,
+    OfferSettings,
+    publish_offers,
+    publish_views,
+    refresh_history,
+    run_offers,
+)
 from tillmark.plans.school import REPORTS, run_reports
 from tillmark.queries import QUERIES
 from tillmark.reading import Reading
+from tillmark.schemas import AUTOTEST_CALLS, REVIEW_CALLS, TABLES
+from tillmark.scratch import scratch_scope
 from tillmark.session import build_session
 from tillmark.sources.delimited import FORMATS, Dialect
-from tillmark.sources.feeds import read_lines
-from tillmark.sources.schemas import AUTOTEST_CALLS, REVIEW_CALLS, TABLES
-from tillmark.sources.scratch import scratch_scope
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import retail, school
 from tillmark.streaming.runner import read_stream
@@ -72,20 +80,22 @@ def _margin(args: Arguments) -> MarginMethod:
 
 def _views(warehouse: Warehouse, args: Arguments) -> None:
     """Publish the four retail views for an analysis date."""
-    publish_views(warehouse, args.as_of, args.reading, _margin(args))
+    publish_views(warehouse, args.as_of, args.only, args.reading, _margin(args))
 
 
 def _offers(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Publish the retail views, the three kinds of personal offer and the offer book."""
     method = "period" if args.period else "count"
     settings = OfferSettings(
-        Campaign(*args.campaign, args.added_visits),
+        Campaign(*args.campaign, args.added_visits) if args.campaign else None,
         CheckTarget(method, args.coefficient, args.last_purchases, *(args.period or ())),
         RewardLimits(args.max_churn, args.max_discount_share, args.margin_share),
         CrossSellLimits(
             args.groups, args.max_churn, args.max_stability, args.max_sku_share, args.margin_share
         ),
     )
+    if args.only:
+        return publish_offers(warehouse, args.as_of, args.only, settings, args.reading)
     book = run_offers(warehouse, args.as_of, settings, args.reading, _margin(args))
     return _tally(book, "offer_kind")
 
@@ -104,14 +114,14 @@ def _reports(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _reviews(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Record files of review calls as checks and events, and pay for the reviews."""
-    lines = read_lines(warehouse.spark, {REVIEW_CALLS.name: args.path})
-    return _tally(intake.record_review_calls(warehouse, lines, pay=True), "verdict")
+    lines, files = unseen_lines(warehouse, {REVIEW_CALLS.name: args.path})
+    return _tally(intake.record_review_calls(warehouse, lines, pay=True, files=files), "verdict")
 
 
 def _autotests(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Record files of autotest calls as events."""
-    lines = read_lines(warehouse.spark, {AUTOTEST_CALLS.name: args.path})
-    return _tally(intake.record_autotest_calls(warehouse, lines), "verdict")
+    lines, files = unseen_lines(warehouse, {AUTOTEST_CALLS.name: args.path})
+    return _tally(intake.record_autotest_calls(warehouse, lines, files), "verdict")
 
 
 def _ledger(warehouse: Warehouse, _: Arguments) -> DataFrame:
@@ -146,7 +156,7 @@ def _add_view_options(option: Callable) -> None:
 
 def _add_offer_options(option: Callable) -> None:
     span = {"nargs": 2, "metavar": ("START", "END")}
-    option("--campaign", type=datetime.fromisoformat, required=True, **span)
+    option("--campaign", type=datetime.fromisoformat, help="needed for more visits", **span)
     option("--added-visits", type=int, default=Campaign.added_visits)
     option("--period", type=date.fromisoformat, help="average over it, not by count", **span)
     option("--last-purchases", type=int, default=CheckTarget.count)
@@ -183,9 +193,12 @@ def _parser() -> argparse.ArgumentParser:
     option("--format", choices=FORMATS)
     option("--delimiter", default=" ", help="used when no format is given")
 
-    _add_view_options(command("views", _views))
+    option = command("views", _views)
+    option("--only", nargs="+", choices=VIEWS, default=list(VIEWS))
+    _add_view_options(option)
 
     option = command("offers", _offers)
+    option("--only", choices=OFFER_KINDS, help="publish nothing but this kind of offer")
     _add_view_options(option)
     _add_offer_options(option)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.skew import with_membership
-from tillmark.sources.schemas import Layout
+from tillmark.schemas import Layout
 
 ACCEPTED = "accepted"
 MALFORMED = "malformed"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.ordering import with_position
 from tillmark.operators.skew import lookup
-from tillmark.sources.scratch import materialize
+from tillmark.scratch import materialize
 
 _WORD = 64
 

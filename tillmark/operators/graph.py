@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.skew import lookup
-from tillmark.sources.scratch import materialize, materialize_measuring
+from tillmark.scratch import materialize, materialize_measuring
 
 # The edges of one source are dealt into lanes of about this many, so that a hub spans tasks.
 _LANE_EDGES = 10_000

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import array_literal
-from tillmark.sources.scratch import materialize
+from tillmark.scratch import materialize
 
 RANGE = "_range"
 _ROW = "_row"

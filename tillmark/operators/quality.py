@@ -14,7 +14,7 @@ from tillmark.operators.school.calls import TRIPLE, open_reviews
 from tillmark.operators.school.reviews import is_event, stage_events
 from tillmark.operators.skew import lookup
 from tillmark.operators.stacking import stacked
-from tillmark.sources.schemas import AUTOTEST, ENTRY, EXIT, P2P, TABLES
+from tillmark.schemas import AUTOTEST, ENTRY, EXIT, P2P, TABLES
 
 # The shapes of a customer's details, by rule: the column, and the pattern that it must fit whole.
 _NAME = "[A-ZА-ЯЁ][a-zа-яё -]*"

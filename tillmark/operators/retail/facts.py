@@ -28,7 +28,7 @@ from tillmark.operators.skew import (
     with_cuts_reached,
 )
 from tillmark.reading import Reading
-from tillmark.sources.scratch import materialize
+from tillmark.scratch import materialize
 
 PAIR = ("customer_id", "group_id")
 

@@ -22,7 +22,7 @@ from tillmark.operators.retail.customers import (
 )
 from tillmark.operators.retail.products import grouped_lines
 from tillmark.operators.skew import lookup, top_per_group
-from tillmark.sources.scratch import materialize
+from tillmark.scratch import materialize
 
 # With fewer past cases of either outcome, churn is learned from inactivity alone.
 _CASES_FOR_ALL_FEATURES = 50

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.exact import percent
 from tillmark.reading import per_reading
-from tillmark.sources.schemas import ENTRY, EXIT
+from tillmark.schemas import ENTRY, EXIT
 
 PEER_DAY = ("peer", "visit_date")
 

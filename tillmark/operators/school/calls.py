@@ -8,8 +8,8 @@ from tillmark.operators.admission import is_accepted, verdict
 from tillmark.operators.ordering import in_ranges, with_previous, with_running_totals
 from tillmark.operators.school.reviews import is_event, stage_states
 from tillmark.operators.skew import lookup, top_per_group, with_membership
-from tillmark.sources.schemas import AUTOTEST_CALLS, P2P, REVIEW_CALLS, Layout
-from tillmark.sources.scratch import materialize
+from tillmark.schemas import AUTOTEST_CALLS, P2P, REVIEW_CALLS, Layout
+from tillmark.scratch import materialize
 
 # A peer has at most one open check of a task with the same checking peer.
 TRIPLE = ("peer", "task", "checking_peer")

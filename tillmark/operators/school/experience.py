@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.operators.admission import is_accepted, verdict
 from tillmark.operators.school.reviews import PASSED, has_outcome
 from tillmark.operators.skew import lookup
-from tillmark.sources.schemas import XP
+from tillmark.schemas import XP
 
 
 def xp_claims(events: DataFrame) -> DataFrame:

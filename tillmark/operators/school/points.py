@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillmark.functions.fields import START
 from tillmark.operators.ordering import with_position
 from tillmark.operators.school.reviews import is_event
-from tillmark.sources.schemas import P2P, POINTS
-from tillmark.sources.scratch import materialize
+from tillmark.schemas import P2P, POINTS
+from tillmark.scratch import materialize
 
 PAIR = ("checking_peer", "checked_peer")
 

@@ -13,8 +13,8 @@ from tillmark.functions.times import DAY_SECS
 from tillmark.operators.ordering import in_ranges, with_running_totals
 from tillmark.operators.skew import lookup, top_per_group
 from tillmark.reading import Reading, per_reading
-from tillmark.sources.schemas import AUTOTEST, P2P, XP
-from tillmark.sources.scratch import materialize
+from tillmark.schemas import AUTOTEST, P2P, XP
+from tillmark.scratch import materialize
 
 PASSED, FAILED, PENDING = "passed", "failed", "pending"
 

@@ -18,8 +18,8 @@ from tillmark.operators.school.reviews import (
 )
 from tillmark.operators.school.social import friend_counts
 from tillmark.operators.skew import lookup
-from tillmark.sources.schemas import ENTRY
-from tillmark.sources.scratch import materialize
+from tillmark.schemas import ENTRY
+from tillmark.scratch import materialize
 
 _CHECK_COUNTS = {f"{outcome}_checks": outcome for outcome in (PASSED, FAILED, PENDING)}
 

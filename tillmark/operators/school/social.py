@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillmark.operators.graph import both_directions, connected_components, page_rank
 from tillmark.operators.skew import lookup, top_per_group
 from tillmark.reading import per_reading
-from tillmark.sources.schemas import FRIEND, RECOMMENDATION
-from tillmark.sources.scratch import materialize
+from tillmark.schemas import FRIEND, RECOMMENDATION
+from tillmark.scratch import materialize
 
 
 def _edges(links: DataFrame, kind: str) -> DataFrame:

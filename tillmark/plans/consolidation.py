@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.skew import lookup
 from tillmark.operators.stacking import stacked
-from tillmark.sources.schemas import AUTOTEST, FRIEND, P2P, POINTS, RECOMMENDATION, TABLES, XP
+from tillmark.schemas import AUTOTEST, FRIEND, P2P, POINTS, RECOMMENDATION, TABLES, XP
 from tillmark.sources.warehouse import Replace, Warehouse
 
 

@@ -12,10 +12,10 @@ from tillmark.functions.checksum import checksum
 from tillmark.functions.exact import MONEY_TOTAL
 from tillmark.functions.fields import AMOUNT, CLOCK, STATUS, TEXT
 from tillmark.operators.stacking import stacked
+from tillmark.schemas import Layout, table_layout
+from tillmark.scratch import materialize_measuring
 from tillmark.session import concurrently
 from tillmark.sources.delimited import EscapedText, FileFormat, file_format
-from tillmark.sources.schemas import Layout, table_layout
-from tillmark.sources.scratch import materialize_measuring
 from tillmark.sources.warehouse import Warehouse
 
 DELIMITED = "txt"

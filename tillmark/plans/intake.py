@@ -8,9 +8,9 @@ from tillmark.operators.ordering import highest_id
 from tillmark.operators.school import calls, experience, points
 from tillmark.operators.school.reviews import review_outcomes
 from tillmark.plans.batches import Batch
+from tillmark.schemas import AUTOTEST, AUTOTEST_CALLS, P2P, REVIEW_CALLS
+from tillmark.scratch import in_own_scope, materialize, materialize_measuring
 from tillmark.sources.feeds import lines_of, parse_feed, well_formed
-from tillmark.sources.schemas import AUTOTEST, AUTOTEST_CALLS, P2P, REVIEW_CALLS
-from tillmark.sources.scratch import in_own_scope, materialize, materialize_measuring
 from tillmark.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
 
 LEDGER = "ledger"
@@ -64,13 +64,15 @@ def _payments_of(decided: DataFrame) -> DataFrame:
 
 
 @in_own_scope
-def record_review_calls(warehouse: Warehouse, lines: DataFrame, pay: bool = False) -> DataFrame:
+def record_review_calls(
+    warehouse: Warehouse, lines: DataFrame, pay: bool = False, files: DataFrame | None = None
+) -> DataFrame:
     """Apply the ``p2p_calls`` among ``lines`` in order; return each well-formed call's outcome.
 
     Accepted starts open checks, and all accepted calls become events. With ``pay``, the ledger is
     settled in the same commit. Refused and malformed calls are quarantined.
     """
-    batch = Batch(warehouse, "review calls", lines_of(lines, REVIEW_CALLS.name))
+    batch = Batch(warehouse, "review calls", lines_of(lines, REVIEW_CALLS.name), files)
     if not batch.is_applied:
         checks, events = warehouse["checks"], warehouse["check_events"]
         parsed = parse_feed(lines, REVIEW_CALLS)
@@ -103,12 +105,14 @@ def take_in_reviews(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 @in_own_scope
-def record_autotest_calls(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def record_autotest_calls(
+    warehouse: Warehouse, lines: DataFrame, files: DataFrame | None = None
+) -> DataFrame:
     """Apply the ``autotest_calls`` among ``lines``; return each well-formed call's outcome.
 
     A call becomes an event of the latest check of its peer and task whose review succeeded.
     """
-    batch = Batch(warehouse, "autotest calls", lines_of(lines, AUTOTEST_CALLS.name))
+    batch = Batch(warehouse, "autotest calls", lines_of(lines, AUTOTEST_CALLS.name), files)
     if not batch.is_applied:
         checks, events = warehouse["checks"], warehouse["check_events"]
         parsed = parse_feed(lines, AUTOTEST_CALLS)

@@ -1,179 +1,103 @@
 """The retail jobs: the four views, the personal offers, and keeping the history current."""
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.retail import customers, groups, history, offers, products
-from tillmark.operators.retail.facts import PAIR, BusyCustomers, group_facts
+from tillmark.operators.retail import history, offers
 from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
+from tillmark.plans.analysis import RetailAnalysis
 from tillmark.reading import Reading
+from tillmark.schemas import RETAIL_TABLES
+from tillmark.scratch import in_own_scope, materialize
 from tillmark.session import concurrently
-from tillmark.sources.schemas import RETAIL_TABLES
-from tillmark.sources.scratch import in_own_scope, materialize
 from tillmark.sources.warehouse import Change, Replace, Upsert, Warehouse
 
 HISTORY = "purchase_history"
-
-
-class RetailAnalysis:
-    """Views and offers for one state of the retail tables, one analysis date and one reading.
-
-    Set ``shared`` when drawing several results: the steps that they have in common, above all the
-    pass over the receipt lines, are then computed once and kept in the checkpoint folder.
-    """
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        as_of: datetime,
-        reading: Reading = Reading.CODE,
-        shared: bool = False,
-    ):
-        self.as_of, self.reading, self._shared = as_of, Reading(reading), shared
-        self.cards, self.transactions = warehouse["cards"], warehouse["card_transactions"]
-        self._warehouse = warehouse
-
-    def _kept(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows) if self._shared else rows
-
-    @property
-    def _products(self) -> DataFrame:
-        return self._warehouse["product_grid"]
-
-    @cached_property
-    def _analysed(self) -> DataFrame:
-        return self.transactions.where(customers.made_by(self.as_of))
-
-    @cached_property
-    def store_activity(self) -> DataFrame:
-        """Each customer's purchase totals up to the analysis date, and where they shop."""
-        return self._kept(customers.activity_with_stores(self.cards, self._analysed))
-
-    @cached_property
-    def activity(self) -> DataFrame:
-        """Each customer's purchase totals up to the analysis date."""
-        if self._shared:
-            return self.store_activity
-        return customers.customer_activity(self.cards, self._analysed)
-
-    def line_sales(self, transactions: DataFrame | None = None) -> DataFrame:
-        """The priced receipt lines of all transactions, or of the given ones."""
-        purchases = customers.customer_purchases(self.cards, transactions or self.transactions)
-        lines, prices = self._warehouse["receipt_lines"], self._warehouse["store_prices"]
-        return history.line_sales(purchases, lines, self._products, prices)
-
-    @cached_property
-    def sales(self) -> DataFrame:
-        """One row per purchase and product group."""
-        return self._kept(history.group_sales(self.line_sales()))
-
-    @cached_property
-    def facts(self) -> DataFrame:
-        """Exact totals per customer and product group."""
-        busy = BusyCustomers.find(self.cards, self.transactions, self.as_of)
-        return self._kept(group_facts(self.sales, self.as_of, self.reading, busy))
-
-    @cached_property
-    def profiles(self) -> DataFrame:
-        """The customers view: spend, frequency, churn, segment and primary store."""
-        activity = self.store_activity if self._shared else materialize(self.store_activity)
-        return customers.customer_profiles(activity, self.as_of)
-
-    @cached_property
-    def segments(self) -> DataFrame:
-        """The customers with their segments, without the work of finding their stores."""
-        if self._shared:
-            return self.profiles
-        return customers.with_segments(materialize(self.activity), self.as_of)
-
-    def purchase_history(self) -> DataFrame:
-        return history.purchase_history(self.sales, self.as_of)
-
-    def periods(self) -> DataFrame:
-        return groups.periods(self.sales, self.as_of, self.reading)
-
-    def groups(self, margin: MarginMethod = ALL_HISTORY) -> DataFrame:
-        """The groups view, with its margin taken by the given method."""
-        indexes = groups.group_indexes(self.facts)
-        if self.reading == Reading.CODE:
-            indexes = indexes.drop("group_purchase", "group_frequency")
-        if margin.name == "period":
-            margins = groups.margin_in_period(self.sales, self.as_of, margin.days, self.reading)
-        elif margin.name == "transaction":
-            column = "group_margin" if self.reading == Reading.CODE else "group_margin_spec"
-            both = groups.margin_in_last_purchases(self.sales, self.as_of, margin.purchases)
-            margins = both.select(*PAIR, F.col(column).alias("group_margin"))
-        else:
-            return indexes
-        return indexes.drop("group_margin").join(margins, list(PAIR), "left")
-
-    def rewards(self, limits: RewardLimits) -> DataFrame:
-        return offers.rewards(self.facts, self._products, limits, self.reading)
-
-    def target_totals(self, target: CheckTarget) -> DataFrame:
-        return offers.target_totals(self.cards, self.transactions, target, self.as_of, self.reading)
-
-    def average_check_offers(self, target: CheckTarget, limits: RewardLimits) -> DataFrame:
-        return offers.average_check_offers(self.target_totals(target), self.rewards(limits), target)
-
-    def visit_offers(self, campaign: Campaign, limits: RewardLimits) -> DataFrame:
-        return offers.visit_frequency_offers(self.activity, self.rewards(limits), campaign)
-
-    def cross_sell_groups(self, limits: CrossSellLimits) -> DataFrame:
-        return offers.cross_sell_groups(self.facts, self.store_activity, limits)
-
-    def cross_sell_offers(self, limits: CrossSellLimits) -> DataFrame:
-        lines, prices = self._warehouse["receipt_lines"], self._warehouse["store_prices"]
-        return offers.cross_sell_offers(
-            self.cross_sell_groups(limits),
-            products.best_margin_skus(prices, self._products),
-            products.sku_shares(lines, self.transactions, self._products),
-            self._products,
-            limits,
-        )
+OFFER_BOOK = "offer_book"
 
 
 @dataclass(frozen=True)
 class OfferSettings:
-    """The parameters of all three kinds of offer. Each part refuses bad values when it is made."""
+    """The parameters of the three kinds of offer. Each part refuses bad values when it is made.
+
+    Only offers for more visits need a ``campaign``.
+    """
 
-    campaign: Campaign
+    campaign: Campaign | None = None
     target: CheckTarget = CheckTarget()
     reward: RewardLimits = RewardLimits()
     cross_sell: CrossSellLimits = CrossSellLimits()
 
+    def table_for(self, kind: str) -> str:
+        """The table that holds a kind of offer; ``ValueError`` if these settings cannot make it."""
+        if kind not in OFFER_KINDS:
+            raise ValueError(f"unknown offer {kind!r}; expected one of {', '.join(OFFER_KINDS)}")
+        if kind == "visit_frequency" and self.campaign is None:
+            raise ValueError("offers for more visits need a campaign")
+        method = "_by_period" if self.target.method == "period" else "_last_n"
+        return f"offer_{kind}{method if kind == 'average_check' else ''}"
+
+
+VIEWS: dict[str, Callable[[RetailAnalysis, MarginMethod], DataFrame]] = {
+    "customers_view": lambda analysis, _: analysis.profiles,
+    HISTORY: lambda analysis, _: analysis.purchase_history(),
+    "periods_view": lambda analysis, _: analysis.periods(),
+    "groups_view": RetailAnalysis.groups,
+}
+OFFER_KINDS: dict[str, Callable[[RetailAnalysis, OfferSettings], DataFrame]] = {
+    "average_check": lambda analysis, by: analysis.average_check_offers(by.target, by.reward),
+    "visit_frequency": lambda analysis, by: analysis.visit_offers(by.campaign, by.reward),
+    "cross_sell": lambda analysis, by: analysis.cross_sell_offers(by.cross_sell),
+}
+
 
 def _shared_analysis(warehouse: Warehouse, as_of: datetime, reading: Reading) -> RetailAnalysis:
     """An analysis whose two independent chains of shared steps have run side by side."""
+    warehouse.pin(RETAIL_TABLES)
     analysis = RetailAnalysis(warehouse, as_of, reading, shared=True)
     concurrently(warehouse.spark, lambda step: getattr(analysis, step), ["profiles", "facts"])
     return analysis
 
 
-def _views(analysis: RetailAnalysis, margin: MarginMethod) -> dict[str, Change]:
-    return {
-        "customers_view": Replace(analysis.profiles),
-        HISTORY: Replace(analysis.purchase_history()),
-        "periods_view": Replace(analysis.periods()),
-        "groups_view": Replace(analysis.groups(margin)),
-    }
+def _commit(warehouse: Warehouse, changes: Mapping[str, Change], as_of: datetime) -> None:
+    """Commit; if the history changes, remember what it has taken in, for ``refresh_history``."""
+    notes = {f"{HISTORY}:as_of": as_of.isoformat()} if HISTORY in changes else {}
+    warehouse.commit(changes, notes, {HISTORY: RETAIL_TABLES})
 
 
 @in_own_scope
 def publish_views(
     warehouse: Warehouse,
     as_of: datetime,
+    names: Sequence[str] = tuple(VIEWS),
     reading: Reading = Reading.CODE,
     margin: MarginMethod = ALL_HISTORY,
 ) -> None:
-    """Replace the four views in one commit, from one state of the inputs."""
-    analysis = _shared_analysis(warehouse, as_of, reading)
-    _commit_with_history(warehouse, _views(analysis, margin), as_of)
+    """Replace the named views in one commit, from one state of the inputs."""
+    if not names or not set(names) <= set(VIEWS):
+        raise ValueError(f"expected some of {', '.join(VIEWS)}, not {names}")
+    begin = _shared_analysis if len(names) > 1 else RetailAnalysis
+    analysis = begin(warehouse, as_of, reading)
+    _commit(warehouse, {name: Replace(VIEWS[name](analysis, margin)) for name in names}, as_of)
+
+
+@in_own_scope
+def publish_offers(
+    warehouse: Warehouse,
+    as_of: datetime,
+    kind: str,
+    settings: OfferSettings,
+    reading: Reading = Reading.CODE,
+) -> DataFrame:
+    """Publish the table of one kind of offer, and return it."""
+    table = settings.table_for(kind)
+    analysis = RetailAnalysis(warehouse, as_of, reading)
+    return warehouse.publish(table, OFFER_KINDS[kind](analysis, settings))
 
 
 @in_own_scope
@@ -188,29 +112,18 @@ def run_offers(
 
     Everything is computed from one state of the inputs and replaced in one commit.
     """
+    tables = {kind: settings.table_for(kind) for kind in OFFER_KINDS}
     analysis = _shared_analysis(warehouse, as_of, reading)
-    makers = {
-        "average_check": lambda: analysis.average_check_offers(settings.target, settings.reward),
-        "visit_frequency": lambda: analysis.visit_offers(settings.campaign, settings.reward),
-        "cross_sell": lambda: analysis.cross_sell_offers(settings.cross_sell),
-    }
-    by_kind = dict(
-        concurrently(warehouse.spark, lambda kind: (kind, materialize(makers[kind]())), makers)
-    )
-    method = "by_period" if settings.target.method == "period" else "last_n"
-    changes = _views(analysis, margin) | {
-        f"offer_average_check_{method}": Replace(by_kind["average_check"]),
-        "offer_visit_frequency": Replace(by_kind["visit_frequency"]),
-        "offer_cross_sell": Replace(by_kind["cross_sell"]),
-        "offer_book": Replace(offers.offer_book(by_kind, analysis.profiles)),
-    }
-    _commit_with_history(warehouse, changes, as_of)
-    return warehouse["offer_book"]
 
+    def make(kind: str) -> tuple[str, DataFrame]:
+        return kind, materialize(OFFER_KINDS[kind](analysis, settings))
 
-def _commit_with_history(warehouse: Warehouse, changes: dict[str, Change], as_of: datetime) -> None:
-    """Commit, and remember what the history has taken in so that it can be refreshed later."""
-    warehouse.commit(changes, {f"{HISTORY}:as_of": as_of.isoformat()}, {HISTORY: RETAIL_TABLES})
+    by_kind = dict(concurrently(warehouse.spark, make, OFFER_KINDS))
+    outputs = {name: view(analysis, margin) for name, view in VIEWS.items()}
+    outputs |= {tables[kind]: rows for kind, rows in by_kind.items()}
+    outputs[OFFER_BOOK] = offers.offer_book(by_kind, analysis.profiles)
+    _commit(warehouse, {name: Replace(rows) for name, rows in outputs.items()}, as_of)
+    return warehouse[OFFER_BOOK]
 
 
 def refresh_history(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -224,7 +137,7 @@ def refresh_history(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     added = warehouse.appended_since(HISTORY)
     previous = datetime.fromisoformat(warehouse.notes[f"{HISTORY}:as_of"]) if added else None
     if previous is None or as_of < previous:
-        _commit_with_history(warehouse, {HISTORY: Replace(analysis.purchase_history())}, as_of)
+        _commit(warehouse, {HISTORY: Replace(analysis.purchase_history())}, as_of)
         return warehouse[HISTORY].withColumn("action", F.lit("inserted"))
     touched = materialize(
         history.touched_transactions(
@@ -235,5 +148,5 @@ def refresh_history(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     fresh = history.purchase_history(history.group_sales(analysis.line_sales(touched)), as_of)
     changes = materialize(history.history_changes(stored, fresh))
     upsert = Upsert(changes.drop("action"), history.HISTORY_KEY)
-    _commit_with_history(warehouse, {HISTORY: upsert}, as_of)
+    _commit(warehouse, {HISTORY: upsert}, as_of)
     return changes

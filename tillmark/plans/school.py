@@ -12,8 +12,8 @@ from tillmark.operators.school import attendance, curriculum, experience, points
 from tillmark.operators.school.scorecard import peer_scorecard
 from tillmark.operators.stacking import stacked
 from tillmark.reading import Reading
+from tillmark.scratch import in_own_scope, materialize
 from tillmark.session import concurrently
-from tillmark.sources.scratch import in_own_scope, materialize
 from tillmark.sources.warehouse import Replace, Warehouse
 
 

@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.plans import intake
 from tillmark.plans.exports import DELIMITED, export
 from tillmark.plans.loading import load, stage_feeds
-from tillmark.plans.retail import RetailAnalysis, refresh_history
+from tillmark.plans.retail import publish_views, refresh_history
 from tillmark.queries.standard import ANALYSIS_DATE, NEXT_ANALYSIS_DATE, trial_warehouse
+from tillmark.schemas import RETAIL_FEEDS, RETAIL_TABLES, SCHOOL_FEEDS, SCHOOL_TABLES
+from tillmark.scratch import scratch_folder
 from tillmark.sources.delimited import FORMATS, EscapedText
 from tillmark.sources.feeds import parse_feed
-from tillmark.sources.schemas import RETAIL_FEEDS, RETAIL_TABLES, SCHOOL_FEEDS, SCHOOL_TABLES
-from tillmark.sources.scratch import scratch_folder
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -47,8 +47,8 @@ def customers_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting cards and purchases, then publish profiles for the next analysis date."""
     warehouse = trial_warehouse(spark, data_dir)
     load(warehouse, warehouse["import_lines"], ["cards", "card_transactions"])
-    profiles = RetailAnalysis(warehouse, NEXT_ANALYSIS_DATE).profiles
-    return warehouse.publish("customers_view", profiles)
+    publish_views(warehouse, NEXT_ANALYSIS_DATE, ["customers_view"])
+    return warehouse["customers_view"]
 
 
 def purchase_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:

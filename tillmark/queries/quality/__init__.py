@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators import quality
 from tillmark.operators.stacking import stacked
+from tillmark.schemas import FEEDS, RETAIL_TABLES, SCHOOL_TABLES
 from tillmark.sources.feeds import parse_feed, well_formed
-from tillmark.sources.schemas import FEEDS, RETAIL_TABLES, SCHOOL_TABLES
 from tillmark.sources.warehouse import Warehouse
 
 

@@ -1,10 +1,13 @@
 """Retail views, offers and models."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.operators.retail import customers, groups, history, learning, offers, products
 from tillmark.operators.retail.facts import PAIR
-from tillmark.plans.retail import RetailAnalysis, refresh_history, run_offers
+from tillmark.plans.analysis import RetailAnalysis
+from tillmark.plans.retail import publish_offers, publish_views, run_offers
 from tillmark.queries.standard import (
     ANALYSIS_DATE,
     CHURN_FORECAST_TIME,
@@ -15,8 +18,8 @@ from tillmark.queries.standard import (
     trial_warehouse,
 )
 from tillmark.reading import Reading
+from tillmark.scratch import materialize
 from tillmark.session import concurrently
-from tillmark.sources.scratch import materialize
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -26,6 +29,12 @@ def _analysis(
     return RetailAnalysis(Warehouse(spark, data_dir), ANALYSIS_DATE, reading)
 
 
+def _published_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    warehouse = trial_warehouse(spark, data_dir)
+    publish_views(warehouse, ANALYSIS_DATE, [name], margin=MARGIN)
+    return warehouse[name]
+
+
 def _receipt_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     tables = Warehouse(spark, data_dir)
     return [tables["receipt_lines"], tables["card_transactions"], tables["product_grid"]]
@@ -43,8 +52,7 @@ def _targets(spark: SparkSession, data_dir: str, target: offers.CheckTarget) ->
 
 def customers_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every customer's spend, visit frequency, churn, segment and primary store."""
-    profiles = _analysis(spark, data_dir).profiles
-    return trial_warehouse(spark, data_dir).publish("customers_view", profiles)
+    return _published_view(spark, data_dir, "customers_view")
 
 
 def customer_primary_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +80,7 @@ def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cost, gross value and amount paid of each product group in each purchase."""
-    return refresh_history(trial_warehouse(spark, data_dir), ANALYSIS_DATE).drop("action")
+    return _published_view(spark, data_dir, "purchase_history")
 
 
 def segment_group_margin(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +98,7 @@ def customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def periods_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish when and how often each customer bought each group that they had a discount on."""
-    periods = _analysis(spark, data_dir).periods()
-    return trial_warehouse(spark, data_dir).publish("periods_view", periods)
+    return _published_view(spark, data_dir, "periods_view")
 
 
 def periods_view_spec(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +108,7 @@ def periods_view_spec(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def groups_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish affinity, churn, stability, discounts and margin per customer and group."""
-    indexes = _analysis(spark, data_dir).groups(MARGIN)
-    return trial_warehouse(spark, data_dir).publish("groups_view", indexes)
+    return _published_view(spark, data_dir, "groups_view")
 
 
 def groups_view_spec(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,8 +183,8 @@ def cross_sell_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_average_check_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish offers to spend 15% more than the customer's average over a period."""
-    made = _analysis(spark, data_dir).average_check_offers(PERIOD_TARGET, OFFERS.reward)
-    return trial_warehouse(spark, data_dir).publish("offer_average_check_by_period", made)
+    warehouse, settings = trial_warehouse(spark, data_dir), replace(OFFERS, target=PERIOD_TARGET)
+    return publish_offers(warehouse, ANALYSIS_DATE, "average_check", settings)
 
 
 def offer_average_check_by_period_spec(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,20 +195,18 @@ def offer_average_check_by_period_spec(spark: SparkSession, data_dir: str) -> Da
 
 def offer_average_check_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish offers to spend 15% more than the average of the customer's last 100 purchases."""
-    made = _analysis(spark, data_dir).average_check_offers(OFFERS.target, OFFERS.reward)
-    return trial_warehouse(spark, data_dir).publish("offer_average_check_last_n", made)
+    return publish_offers(trial_warehouse(spark, data_dir), ANALYSIS_DATE, "average_check", OFFERS)
 
 
 def offer_visit_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish offers to visit once more than usual during a 30-day campaign."""
-    made = _analysis(spark, data_dir).visit_offers(OFFERS.campaign, OFFERS.reward)
-    return trial_warehouse(spark, data_dir).publish("offer_visit_frequency", made)
+    warehouse = trial_warehouse(spark, data_dir)
+    return publish_offers(warehouse, ANALYSIS_DATE, "visit_frequency", OFFERS)
 
 
 def offer_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish offers for the highest-margin product of each customer's favourite groups."""
-    made = _analysis(spark, data_dir).cross_sell_offers(OFFERS.cross_sell)
-    return trial_warehouse(spark, data_dir).publish("offer_cross_sell", made)
+    return publish_offers(trial_warehouse(spark, data_dir), ANALYSIS_DATE, "cross_sell", OFFERS)
 
 
 def retail_offer_run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from tillmark.operators.retail.groups import MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.plans.retail import OfferSettings
-from tillmark.sources.scratch import scratch_folder
+from tillmark.scratch import scratch_folder
 from tillmark.sources.warehouse import Warehouse
 
 ANALYSIS_DATE = datetime(2022, 8, 31, 12)

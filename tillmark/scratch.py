@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillmark.sources.files import temporary_folder
+from tillmark.files import temporary_folder
 
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.fields import NULL_TEXT, Kind
-from tillmark.sources.schemas import Layout
+from tillmark.schemas import Layout
 
 # Backslash escapes of the text format. A reader would drop a byte order mark at the start of a
 # file, so that is written as the octal codes of its bytes.

@@ -12,9 +12,9 @@ from tillmark.functions.fields import NULL_TEXT
 from tillmark.operators.ordering import in_ranges, row_in_partition, with_running_totals
 from tillmark.operators.skew import lookup
 from tillmark.operators.stacking import stacked
+from tillmark.schemas import IMPORT_LINES, Layout
+from tillmark.scratch import materialize
 from tillmark.sources.delimited import ORDINARY_FEED, Dialect
-from tillmark.sources.schemas import IMPORT_LINES, Layout
-from tillmark.sources.scratch import materialize
 
 LINE_COLUMNS = tuple(IMPORT_LINES.fields)
 

@@ -16,10 +16,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillmark.files import Folder
 from tillmark.operators.stacking import stacked
+from tillmark.schemas import STORED
 from tillmark.session import concurrently
-from tillmark.sources.files import Folder
-from tillmark.sources.schemas import STORED
 
 # An upsert writes only the changed rows. After this many, the table is rewritten in one piece.
 MAX_PATCHES = 16
@@ -39,6 +39,10 @@ class Append:
     rows: DataFrame
 
 
+class Log(Append):
+    """An append that does not depend on the stored rows, so other jobs may append meanwhile."""
+
+
 @dataclass(frozen=True)
 class Upsert:
     """The rows, one per ``key``, take the place of stored rows with that key. Null matches null."""
@@ -91,10 +95,10 @@ class _State:
         }
         return cls(**content | {"tables": tables})
 
-    def differs(self, other: _State, tables: Iterable[str], notes: Iterable[str]) -> bool:
-        return any(self.tables.get(name) != other.tables.get(name) for name in tables) or any(
-            self.notes.get(name) != other.notes.get(name) for name in notes
-        )
+    def changed_since(self, older: _State) -> set[str]:
+        """The names of the tables and notes that differ from an older state."""
+        then = older.tables | older.notes
+        return {name for name, now in (self.tables | self.notes).items() if now != then.get(name)}
 
 
 class Warehouse:
@@ -109,7 +113,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, str(folder))
         self._state = self._newest_state()
-        self._opened: dict[_Table, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
         source = source or self._state.source
         is_elsewhere = source and Folder(spark, str(source)).path != self.folder.path
         self._source = Warehouse(spark, source) if is_elsewhere else None
@@ -128,14 +132,18 @@ class Warehouse:
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table's rows. Its files are listed once, so every use sees the same state."""
-        table = self._table(name)
-        if table not in self._opened:
-            self._opened[table] = self._read(table)
-        return self._opened[table]
+        if name not in self._opened:
+            self._opened.setdefault(name, self._read(self._table(name)))
+        return self._opened[name]
 
     def get(self, name: str) -> DataFrame | None:
         return self[name] if name in self else None
 
+    def pin(self, names: Iterable[str]) -> None:
+        """List the files of these tables now, so that none that arrive later is seen."""
+        for name in names:
+            self.get(name)
+
     def or_empty(self, name: str) -> DataFrame:
         """A declared table, without rows if it does not exist yet, as before its first load."""
         return self[name] if name in self else self._scan(_Table.declared(name), ())
@@ -196,38 +204,40 @@ class Warehouse:
                 notes[f"bookmark:{name}"] = {
                     source: (tables.get(source) or self._table(source)).folders for source in inputs
                 }
+        logs = {name for name, change in changes.items() if isinstance(change, Log)}
         base = self._state
-        while True:
-            state = _State(
-                base.version + 1,
-                self._source.folder.path if self._source else None,
-                base.tables | tables,
-                base.notes | notes,
-            )
-            try:
-                self.folder.create_text(_commit(state.version), json.dumps(asdict(state), indent=1))
-            except FileExistsError:
-                base = self._newest_state()
-                if base.version < state.version or base.differs(self._state, tables, notes):
-                    raise ConflictError(f"another job changed {self.folder.path}") from None
-            else:
-                self._state = state
-                self._opened = {
-                    table: rows
-                    for table, rows in self._opened.items()
-                    if table not in map(base.tables.get, changes)
-                }
-                return
+        while not self._try_commit(base, tables, notes):
+            newer = self._newest_state()
+            theirs = newer.changed_since(base)
+            if newer.version == base.version or theirs & ({*tables, *notes} - logs):
+                raise ConflictError(f"could not commit to {self.folder.path}; changed: {theirs}")
+            for name in theirs & logs:
+                parts = (*newer.tables[name].parts, tables[name].parts[-1])
+                tables[name] = replace(tables[name], parts=parts)
+            base = newer
+
+    def _try_commit(self, base: _State, tables: dict[str, _Table], notes: dict[str, Any]) -> bool:
+        """Write the manifest that follows ``base``, unless another job has written it first."""
+        source = self._source and self._source.folder.path
+        state = _State(base.version + 1, source, base.tables | tables, base.notes | notes)
+        try:
+            self.folder.create_text(_manifest(state.version), json.dumps(asdict(state), indent=1))
+        except FileExistsError:
+            return False
+        for name in state.changed_since(self._state):
+            self._opened.pop(name, None)
+        self._state = state
+        return True
 
     def _newest_state(self) -> _State:
         """Versions have no gaps, so a galloping search finds the last without a listing."""
         version, stride = 0, 1
         while stride:
-            if self.folder.holds(_commit(version + stride)):
+            if self.folder.holds(_manifest(version + stride)):
                 version, stride = version + stride, stride * 2
             else:
                 stride //= 2
-        return _State.parse(self.folder.read_text(_commit(version))) if version else _State()
+        return _State.parse(self.folder.read_text(_manifest(version))) if version else _State()
 
     def _find(self, name: str) -> _Table | None:
         if name in self._state.tables:
@@ -275,7 +285,7 @@ class Warehouse:
         return table
 
 
-def _commit(version: int) -> str:
+def _manifest(version: int) -> str:
     return f"_commits/{version:08d}.json"
 
 

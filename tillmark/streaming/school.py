@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.operators.school import attendance, experience, points, reviews
 from tillmark.plans.intake import xp_allowances
-from tillmark.sources.scratch import materialize
+from tillmark.scratch import materialize
 from tillmark.sources.warehouse import Append, Upsert, Warehouse
 from tillmark.streaming.runner import merged_into, start
 
