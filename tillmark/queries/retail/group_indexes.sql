@@ -1,6 +1,6 @@
 -- uses: pair_measures
 SELECT reading, customer_id, group_id,
-       n AS group_purchase, cycle_length / 864e8 / n AS group_frequency,
+       n AS group_purchase, cycle_length / (n * 864e8) AS group_frequency,
        affinity AS group_affinity_index,
        idle * n / cycle_length AS group_churn_rate,
        deviation / (cycle_length * (n - 1)) AS group_stability_index,

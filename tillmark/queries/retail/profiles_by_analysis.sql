@@ -19,9 +19,9 @@ levels AS (
            CASE WHEN span > 0 THEN (idle * n > 2 * span)::INT + (idle * n > 5 * span)::INT END AS c
     FROM placed)
 SELECT analysis, customer_id,
-       spent / amounts / 1e6 AS customer_average_check,
+       spent / (amounts * 1000000) AS customer_average_check,
        ['Low', 'Medium', 'High'][a + 1] AS customer_average_check_segment,
-       span / 864e8 / n AS customer_frequency,
+       span / (n * 864e8) AS customer_frequency,
        ['Rarely', 'Occasionally', 'Often'][f + 1] AS customer_frequency_segment,
        idle / 864e8 AS customer_inactive_period,
        idle * n / nullif(span, 0) AS customer_churn_rate,
