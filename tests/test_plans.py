@@ -46,7 +46,7 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, configure,
 
 def test_even_cuts_balance_lopsided_values(spark):
     values = spark.range(ROWS).selectExpr("id * id * id AS value")
-    cuts = even_cuts(values, F.col("value"))
+    cuts = even_cuts(values, F.col("value"), ROWS)
     sliced = with_cuts_reached(values, "value", cuts, "task")
     assert largest_task_share(sliced) < 1.5 / len(cuts)
     assert all(reached == bisect_right(cuts, value) for value, reached in rows_of(sliced))

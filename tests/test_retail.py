@@ -15,6 +15,7 @@ from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLim
 from tillmark.plans.analysis import RetailAnalysis
 from tillmark.plans.loading import load
 from tillmark.plans.retail import OfferSettings, refresh_history, run_offers
+from tillmark.queries import QUERIES
 from tillmark.queries.standard import ANALYSIS_DATE, NEXT_ANALYSIS_DATE, OFFERS
 from tillmark.queries.statements import statement
 from tillmark.schemas import RETAIL_FEEDS
@@ -123,6 +124,23 @@ def test_splitting_busy_customers_changes_nothing(
     assert_same(analysis.groups(), run_sql(awkward_dir, statement(view)))
 
 
+@pytest.mark.parametrize("name", ["reward_group", "offer_cross_sell", "retail_offer_run_spec"])
+def test_offers_with_the_house_card_split(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 0)
+    assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, statement(name)))
+
+
+def test_a_busy_customer_may_have_no_purchase_by_the_analysis_date(analysis_of, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+    analysis = analysis_of(
+        [(0, 1, 1, 0)] + [(1, 1, -1, 0)] * 9,
+        product_grid=[(1, None, 1)],
+        store_prices=[(0, 1, 1, 2)],
+        receipt_lines=[(purchase, 1, 1, 2, 1, 1) for purchase in range(10)],
+    )
+    assert [row[:2] for row in rows_of(analysis.groups())] == [(0, 1)]
+
+
 @pytest.mark.parametrize(
     ("method", "stated_by"),
     [

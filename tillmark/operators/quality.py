@@ -15,6 +15,7 @@ from tillmark.operators.school.reviews import is_event, stage_events
 from tillmark.operators.skew import lookup
 from tillmark.operators.stacking import stacked
 from tillmark.schemas import AUTOTEST, ENTRY, EXIT, P2P, TABLES
+from tillmark.scratch import materialize
 
 # The shapes of a customer's details, by rule: the column, and the pattern that it must fit whole.
 _NAME = "[A-ZА-ЯЁ][a-zа-яё -]*"
@@ -147,7 +148,7 @@ def review_protocol_faults(checks: DataFrame, events: DataFrame) -> DataFrame:
         .select("check_id", _each_fault({name: F.expr(sql) for name, sql in faults.items()}))
         .dropna(subset="rule")
     )
-    still_open = open_reviews(checks, events)
+    still_open = materialize(open_reviews(checks, events))
     clashes = still_open.groupBy(*TRIPLE).count().where("count > 1")
     open_twice = lookup(still_open, clashes, TRIPLE, "left_semi").select("check_id").distinct()
     return miscounted.unionByName(open_twice.withColumn("rule", F.lit("open_twice")))

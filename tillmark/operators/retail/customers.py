@@ -239,7 +239,7 @@ def customer_profiles(
     )
 
 
-def approximate_segments(activity: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approximate_segments(activity: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Spend and frequency labels cut by quantile sketches, which needs no sort.
 
     A cut is off by at most ``1 / accuracy`` of the customers, and equal values share a label.

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.exact import margin, quotient
+from tillmark.functions.literals import array_literal
 from tillmark.functions.times import DAY_MICROS, epoch_micros, timestamp
 from tillmark.operators.retail.customers import customer_activity, customer_purchases, made_by
 from tillmark.operators.retail.history import in_history
@@ -32,6 +33,11 @@ from tillmark.scratch import materialize
 
 PAIR = ("customer_id", "group_id")
 
+# Paid minus cost, over the rows in which both are known, and the number of such rows.
+NET_AMOUNTS = ("net", "net_rows")
+# The compared amounts are those of the purchases that the average discount is taken over.
+AMOUNTS = ("paid", "cost", "compared_paid", "compared_gross", *NET_AMOUNTS)
+
 # How the totals of two stretches of a timeline combine into the totals of both.
 _COMBINED_BY = {
     # Purchases of the group, and what they add to the customer's buying as a whole.
@@ -46,13 +52,7 @@ _COMBINED_BY = {
     "discounts": "sum",
     "discounted": "bool_or",
     "min_discount": "min",
-    # Money. Net is paid minus cost, over the net_rows in which both are known.
-    "paid": "sum",
-    "cost": "sum",
-    "net": "sum",
-    "net_rows": "sum",
-    "compared_paid": "sum",
-    "compared_gross": "sum",
+    **dict.fromkeys(AMOUNTS, "sum"),
 }
 
 
@@ -66,12 +66,13 @@ class BusyCustomers:
     @classmethod
     def find(cls, cards: DataFrame, transactions: DataFrame, as_of: datetime) -> BusyCustomers:
         sizes = customer_activity(cards, transactions)
-        ids = hot_keys(sizes, "customer_id", "transaction_count", transactions.count())
-        if not ids:
+        busy = hot_keys(sizes, "customer_id", "transaction_count", transactions.count())
+        if not busy:
             return cls([], [])
-        their_cards = cards.where(F.col("customer_id").isin(ids))
+        their_cards = cards.where(F.col("customer_id").isin(*busy))
         theirs = customer_purchases(their_cards, transactions.where(made_by(as_of)))
-        return cls(ids, even_cuts(theirs, epoch_micros(F.col("transaction_datetime"))))
+        moment = epoch_micros(F.col("transaction_datetime"))
+        return cls(sorted(busy), even_cuts(theirs, moment, sum(busy.values())))
 
 
 def reported(pairs: DataFrame, reading: Reading) -> DataFrame:
@@ -80,30 +81,35 @@ def reported(pairs: DataFrame, reading: Reading) -> DataFrame:
 
 
 def group_facts(
-    sales: DataFrame, as_of: datetime, reading: Reading, busy: BusyCustomers
+    sales: DataFrame,
+    as_of: datetime,
+    reading: Reading,
+    busy: BusyCustomers,
+    amounts: Sequence[str] = AMOUNTS,
 ) -> DataFrame:
     """One row of totals per customer and group. ``busy`` affects the balance, never the result.
 
     Besides the totals listed above, ``span`` runs from the first purchase to the last and ``idle``
     from the last to the analysis date. ``long_gaps`` and ``long_gap_time`` count and add up the
-    gaps between purchases that exceed the usual interval.
+    gaps between purchases that exceed the usual interval. Of the sums of money, which cost the
+    most to carry along, only the named ``amounts`` are worked out.
     """
     if reading == Reading.SPEC:
         sales = sales.where(in_history(as_of))
     at = F.when(in_history(as_of), epoch_micros(F.col("transaction_datetime")))
     timed = sales.withColumn("at", at)
+    piece = ["customer_id"]
     if busy.ids:
-        piece = ["customer_id", "slice", "salt"]
-        pieces = materialize(
-            _timeline(_sliced(timed, busy), piece, reading)
-            .groupBy(*piece, "group_id", F.expr("if(slice IS NULL, NULL, gap) AS inner_gap"))
-            .agg(*_combined(), *_long_gaps("1"))
-        )
+        timed, piece = _sliced(timed, busy), ["customer_id", "slice", "salt"]
+    timeline = _timeline(timed, piece, reading).drop(*set(AMOUNTS).difference(amounts))
+    totals = [*_combined(timeline), *_long_gaps("1")]
+    if busy.ids:
+        inner_gap = F.expr("if(slice IS NULL, NULL, gap) AS inner_gap")
+        pieces = materialize(timeline.groupBy(*piece, "group_id", inner_gap).agg(*totals))
         stitched = _stitched(pieces.where("slice IS NOT NULL"))
         pairs = pieces.where("slice IS NULL").select(*stitched.columns).union(stitched)
     else:
-        timeline = _timeline(timed, ["customer_id"], reading)
-        pairs = timeline.groupBy(*PAIR).agg(*_combined(), *_long_gaps("1"))
+        pairs = timeline.groupBy(*PAIR).agg(*totals)
     return (
         reported(pairs.dropna(subset="group_id"), reading)
         .withColumns(
@@ -117,8 +123,9 @@ def group_facts(
     )
 
 
-def _combined() -> list[Column]:
-    return [F.expr(f"{function}({name}) AS {name}") for name, function in _COMBINED_BY.items()]
+def _combined(totals: DataFrame) -> list[Column]:
+    present = [name for name in _COMBINED_BY if name in totals.columns]
+    return [F.expr(f"{_COMBINED_BY[name]}({name}) AS {name}") for name in present]
 
 
 def _long_gaps(times: str) -> list[Column]:
@@ -196,7 +203,8 @@ def _sliced(sales: DataFrame, busy: BusyCustomers) -> DataFrame:
     a time. It has no inner order, so however crowded it is, a ``salt`` can spread it further.
     """
     is_busy = F.col("customer_id").isin(busy.ids)
-    is_instant = F.isnull("at") | F.col("at").isin(busy.cuts)
+    last_cut = F.get(array_literal(busy.cuts, "bigint"), F.col("reached") - 1)
+    is_instant = F.isnull("at") | F.col("at").eqNullSafe(last_cut)
     salt = F.pmod(F.xxhash64("transaction_id"), shuffle_partitions(sales))
     return with_cuts_reached(sales, "at", busy.cuts, "reached").withColumns(
         {
@@ -211,7 +219,7 @@ def _stitched(pieces: DataFrame) -> DataFrame:
 
     No slice knows the usual gap, so each has counted its purchases per ``inner_gap`` instead.
     """
-    slices = pieces.groupBy(*PAIR, "slice").agg(*_combined())
+    slices = pieces.groupBy(*PAIR, "slice").agg(*_combined(pieces))
     placed = materialize(
         _in_sequence(slices, ["customer_id"], "slice").withColumns(
             {
@@ -229,5 +237,5 @@ def _stitched(pieces: DataFrame) -> DataFrame:
         placed.withColumn("times", F.lit(1))
         .unionByName(inner_gaps, allowMissingColumns=True)
         .groupBy(*PAIR)
-        .agg(*_combined(), *_long_gaps("times"))
+        .agg(*_combined(placed), *_long_gaps("times"))
     )

@@ -12,6 +12,7 @@ HOT_KEY_ROWS = 20_000
 
 # Slices are dealt to tasks by hash, which evens out only when each task gets several.
 _SLICES_PER_TASK = 4
+_PROBES_PER_SLICE = 100
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -58,22 +59,27 @@ def top_per_group(
     return best(rows, *keys)
 
 
-def hot_keys(sizes: DataFrame, key: str, size: str, total_rows: int) -> list:
-    """The values of ``key`` whose ``size`` is more than one task's fair share of all rows.
+def hot_keys(sizes: DataFrame, key: str, size: str, total_rows: int) -> dict:
+    """The values of ``key``, with their ``size``, that exceed one task's fair share of all rows.
 
     There are therefore fewer of them than shuffle partitions.
     """
     limit = max(HOT_KEY_ROWS, total_rows // shuffle_partitions(sizes))
     if total_rows <= limit:
-        return []
-    return [row[key] for row in sizes.where(F.col(size) > limit).select(key).collect()]
+        return {}
+    return dict(sizes.where(F.col(size) > limit).select(key, size).collect())
 
 
-def even_cuts(rows: DataFrame, value: Column) -> list[int]:
-    """Ascending values that cut the rows into slices of about equal size, a few for each task."""
+def even_cuts(rows: DataFrame, value: Column, row_count: int) -> list[int]:
+    """Ascending values that cut the rows into slices of about equal size, a few for each task.
+
+    Like the boundaries of a sort, the cuts only decide where rows go, so they are estimated from
+    a fixed number of probes per slice; a sketch of all rows would be too large to merge.
+    """
     slices = shuffle_partitions(rows) * _SLICES_PER_TASK
     shares = array_literal([cut / slices for cut in range(1, slices)], "double")
-    cuts = rows.agg(F.percentile_approx(value, shares, 10 * slices)).first()[0]
+    probes = rows.sample(min(1.0, slices * _PROBES_PER_SLICE / row_count), seed=0)
+    cuts = probes.agg(F.percentile_approx(value, shares, 10 * slices)).first()[0]
     return sorted(set(cuts or ()))
 
 

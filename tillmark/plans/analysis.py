@@ -1,5 +1,6 @@
 """How the retail operators build on each other, from the stored tables to views and offers."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.retail import customers, groups, history, offers, products
-from tillmark.operators.retail.facts import PAIR, BusyCustomers, group_facts
+from tillmark.operators.retail.facts import AMOUNTS, NET_AMOUNTS, PAIR, BusyCustomers, group_facts
 from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.reading import Reading
@@ -68,11 +69,17 @@ class RetailAnalysis:
         """One row per purchase and product group."""
         return self._kept(history.group_sales(self.line_sales()))
 
+    def _new_facts(self, amounts: Sequence[str]) -> DataFrame:
+        busy = BusyCustomers.find(self.cards, self.transactions, self.as_of)
+        return group_facts(self.sales, self.as_of, self.reading, busy, amounts)
+
+    def _facts_with(self, amounts: Sequence[str]) -> DataFrame:
+        return self.facts if self._shared else self._new_facts(amounts)
+
     @cached_property
     def facts(self) -> DataFrame:
         """Exact totals per customer and product group."""
-        busy = BusyCustomers.find(self.cards, self.transactions, self.as_of)
-        return self._kept(group_facts(self.sales, self.as_of, self.reading, busy))
+        return self._kept(self._new_facts(AMOUNTS))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -110,7 +117,7 @@ class RetailAnalysis:
         return indexes.drop("group_margin").join(margins, list(PAIR), "left")
 
     def rewards(self, limits: RewardLimits) -> DataFrame:
-        return offers.rewards(self.facts, self._products, limits, self.reading)
+        return offers.rewards(self._facts_with(NET_AMOUNTS), self._products, limits, self.reading)
 
     def target_totals(self, target: CheckTarget) -> DataFrame:
         return offers.target_totals(self.cards, self.transactions, target, self.as_of, self.reading)
@@ -122,7 +129,7 @@ class RetailAnalysis:
         return offers.visit_frequency_offers(self.activity, self.rewards(limits), campaign)
 
     def cross_sell_groups(self, limits: CrossSellLimits) -> DataFrame:
-        return offers.cross_sell_groups(self.facts, self.store_activity, limits)
+        return offers.cross_sell_groups(self._facts_with(amounts=()), self.store_activity, limits)
 
     def cross_sell_offers(self, limits: CrossSellLimits) -> DataFrame:
         lines, prices = self._warehouse["receipt_lines"], self._warehouse["store_prices"]

@@ -5,7 +5,7 @@ from functools import reduce
 from itertools import product
 from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.checksum import checksum
@@ -54,18 +54,20 @@ def export(
         layout, label = job
         name, rows = f"{layout.name}.{label}", warehouse[layout.name]
         folder = target.new_folder(name)
-        formats[label].write(rows, layout, folder)
+        written = Observation()
+        observed = rows.observe(written, checksum(list(layout.fields)).alias("checksum"))
+        formats[label].write(observed, layout, folder)
         figures, read_back = materialize_measuring(
             _figures(formats[label].read(spark, layout, folder), layout), F.max("checksum")
         )
-        if read_back != rows.agg(checksum(list(layout.fields))).first()[0]:
+        if read_back != written.get["checksum"]:
             raise LossyExportError(f"{folder} does not hold the rows of {layout.name}")
         labels = [F.lit(layout.name).alias("table_name"), F.lit(label).alias("file_format")]
         return name, folder, figures.select(*labels, "*").drop("checksum")
 
-    written = concurrently(spark, write_and_verify, exports)
-    target.commit({}, {f"export:{name}": folder for name, folder, _ in written})
-    return stacked(figures for _, _, figures in written)
+    verified = concurrently(spark, write_and_verify, exports)
+    target.commit({}, {f"export:{name}": folder for name, folder, _ in verified})
+    return stacked(figures for _, _, figures in verified)
 
 
 def export_table(warehouse: Warehouse, table: str, path: str, format_name: str) -> DataFrame:
