@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import assert_scalable, write_tables
+from tests.helpers import SPREAD_OUT, assert_scalable, write_tables
 from tillmark import Warehouse, build_session
 from tillmark.files import Folder
 from tillmark.schemas import STORED
@@ -50,19 +50,12 @@ def configure(spark):
 
 @pytest.fixture
 def spread_out(configure):
-    """Make small data behave like large: nothing is broadcast and no partitions are merged."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "5",
-        }
-    )
+    configure(SPREAD_OUT)
 
 
-@pytest.fixture
-def scalable_plans_only(spark, monkeypatch):
-    """Fail the test if anything it writes or fetches has a plan that cannot scale."""
+@pytest.fixture(scope="module")
+def scalable_plans_only(spark):
+    """Fail a test if anything it writes or fetches has a plan that cannot scale."""
     frame_type = type(spark.range(0))
 
     def checked(method):
@@ -72,9 +65,11 @@ def scalable_plans_only(spark, monkeypatch):
 
         return run
 
-    monkeypatch.setattr(frame_type, "write", property(checked(frame_type.write.fget)))
-    monkeypatch.setattr(frame_type, "collect", checked(frame_type.collect))
-    monkeypatch.setattr(frame_type, "toArrow", checked(frame_type.toArrow))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(frame_type, "write", property(checked(frame_type.write.fget)))
+        patch.setattr(frame_type, "collect", checked(frame_type.collect))
+        patch.setattr(frame_type, "toArrow", checked(frame_type.toArrow))
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -11,6 +11,13 @@ import pytest
 
 from tillmark.schemas import STORED
 
+# Settings under which small data behaves like large: no broadcasts and no merged partitions.
+SPREAD_OUT = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "5",
+}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

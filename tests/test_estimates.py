@@ -1,7 +1,8 @@
 """Approximate and learned results meet their error bounds and their held-out accuracy."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
+from random import Random
 
 import numpy as np
 import pytest
@@ -68,6 +69,18 @@ def test_churn_forecast_beats_simple_baselines(spark, sample_dir):
     assert ((probability - churned) ** 2).mean() < churned.var(ddof=0) / 2
 
 
+def test_churn_forecast_does_not_learn_from_noise(spark, tmp_path):
+    dice = Random(4)
+    moments = [CHURN_FORECAST_TIME + timedelta(days=dice.uniform(-600, 90)) for _ in range(2500)]
+    data_dir = write_tables(
+        tmp_path,
+        cards=[(card, card) for card in range(450)],
+        card_transactions=[(at, dice.randrange(450), 1, it) for at, it in enumerate(moments)],
+    )
+    forecast = retail.churn_forecast(spark, data_dir).toPandas()
+    assert forecast.sort_values("inactive_days").churn_probability.is_monotonic_increasing
+
+
 @BOTH
 def test_churn_outcomes_and_blindness_to_later_purchases(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

@@ -1,8 +1,13 @@
 """Learned counterparts of the fixed rules for churn, segments and cross-selling."""
 
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from functools import reduce
-from operator import add
+from operator import add, mul
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -23,9 +28,8 @@ from tillmark.operators.retail.customers import (
 from tillmark.operators.retail.products import grouped_lines
 from tillmark.operators.skew import lookup, top_per_group
 from tillmark.scratch import materialize
+from tillmark.session import concurrently
 
-# With fewer past cases of either outcome, churn is learned from inactivity alone.
-_CASES_FOR_ALL_FEATURES = 50
 _RIDGE_PENALTY = 2.0
 
 # Sums of doubles differ in their last bits from run to run; fitted numbers are cut short of them.
@@ -56,29 +60,56 @@ def _standing_at(periods: DataFrame, moment: datetime, period: int) -> DataFrame
     )
 
 
+@dataclass(frozen=True)
+class _Regression:
+    """A logistic regression of churn on the logarithms of some measures."""
+
+    features: Sequence[Column]
+    weights: Sequence[float]
+    intercept: float
+    information_criterion: float
+
+    @classmethod
+    def fit(cls, past: DataFrame, cases: int, measures: Sequence[Column | str]) -> _Regression:
+        features = [F.log1p(measure) for measure in measures]
+        examples = past.select(
+            array_to_vector(F.array(*features)).alias("features"),
+            F.col("churned").cast("double").alias("label"),
+        )
+        model = LogisticRegression(regParam=_RIDGE_PENALTY / cases).fit(examples)
+        weights = model.coefficients.toArray().round(_FITTED_PLACES).tolist()
+        intercept = round(model.intercept, _FITTED_PLACES)
+        deviance = 2 * cases * model.summary.objectiveHistory[-1]
+        return cls(features, weights, intercept, deviance + len(weights) * math.log(cases))
+
+    def probability(self) -> Column:
+        score = reduce(add, map(mul, self.features, self.weights), self.intercept)
+        return 1 / (1 + F.exp(-score))
+
+
 def _churn_probability(past: DataFrame, horizon_days: int) -> Column:
-    """Fit a logistic regression to past standings, and return it as an expression."""
+    """Learn churn from past standings, and return the model as an expression.
+
+    Measures beyond inactivity are used only if the Bayesian information criterion finds enough
+    evidence for them. If the past does not even show that inactivity matters, a rule of thumb
+    stands in.
+    """
     inactive = F.col("inactive_days")
     usual_interval = (F.col("known_days") - inactive + horizon_days / 3) / F.col("visits")
-    measures = [inactive, "known_days", "visits", "recent_visits", inactive / usual_interval]
+    further = ["known_days", "visits", "recent_visits", inactive / usual_interval]
     rule_of_thumb = inactive / (inactive + horizon_days)
 
     cases, churned = past.agg(F.count("*"), F.count_if("churned")).first()
-    rarer_outcome = min(churned, cases - churned)
-    if rarer_outcome == 0:
+    if churned in (0, cases):
         return rule_of_thumb
-    is_scarce = rarer_outcome < _CASES_FOR_ALL_FEATURES
-    features = [F.log1p(measure) for measure in (measures[:1] if is_scarce else measures)]
-    examples = past.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.col("churned").cast("double").alias("label"),
+    simple, full = concurrently(
+        past.sparkSession,
+        lambda measures: _Regression.fit(past, cases, measures),
+        [[inactive], [inactive, *further]],
     )
-    model = LogisticRegression(regParam=_RIDGE_PENALTY / cases).fit(examples)
-    weights = [round(float(weight), _FITTED_PLACES) for weight in model.coefficients]
-    if is_scarce and weights[0] <= 0:
-        return rule_of_thumb
-    terms = (feature * weight for feature, weight in zip(features, weights, strict=True))
-    return 1 / (1 + F.exp(-reduce(add, terms, round(model.intercept, _FITTED_PLACES))))
+    if full.information_criterion < simple.information_criterion:
+        return full.probability()
+    return simple.probability() if simple.weights[0] > 0 else rule_of_thumb
 
 
 def churn_forecast(

@@ -1,13 +1,13 @@
 -- uses: parsed_lines, loaded_cards
 -- Each line twice: loaded alone, and loaded together with the waiting cards.
 WITH faults AS (
-    SELECT l.*, with_cards, CASE
+    SELECT l.*, CASE
         WHEN reason IS NOT NULL THEN 'malformed'
         WHEN f[1] IS NULL THEN 'null_key'
-        WHEN f[2] IS NOT NULL AND NOT EXISTS (
-            FROM loaded_cards WHERE customer_card_id = f[2]::BIGINT AND (with_cards OR NOT arrived))
+        WHEN f[2] IS NOT NULL AND (c.customer_card_id IS NULL OR (c.arrived AND NOT with_cards))
             THEN 'orphan' END AS fault
-    FROM parsed_lines l, (VALUES (false), (true)) AS loads(with_cards)
+    FROM (SELECT *, unnest([false, true]) AS with_cards FROM parsed_lines) l
+    LEFT JOIN loaded_cards c ON c.customer_card_id = try_cast(f[2] AS BIGINT)
     WHERE feed = 'card_transactions')
 SELECT with_cards, feed, line_id, coalesce(fault, CASE
            WHEN f[1]::BIGINT IN (SELECT transaction_id FROM card_transactions)
