@@ -224,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command in ``argv`` and print a summary of what it did."""
     args = _parser().parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session()
     with scratch_scope(spark):

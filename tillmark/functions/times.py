@@ -26,6 +26,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 
 def epoch_micros(moment: Column) -> Column:
+    """The moment as a number, for differences and ordering."""
     return micros_between(timestamp(_EPOCH), moment)
 
 

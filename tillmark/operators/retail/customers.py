@@ -49,6 +49,7 @@ def made_by(as_of: datetime) -> Column:
 
 
 def latest_first() -> list[Column]:
+    """The order of purchases from the newest back; a higher id counts as later."""
     return [F.desc("transaction_datetime"), F.desc("transaction_id")]
 
 
@@ -128,10 +129,12 @@ def visit_interval() -> Ratio:
 
 
 def in_days(micros: Ratio | Column) -> Column:
+    """A duration in microseconds as fractional days."""
     return Ratio.of(micros).over(Ratio.of(DAY_MICROS)).value()
 
 
 def idle_micros(as_of: datetime) -> Column:
+    """The time from an activity row's last purchase to the analysis date."""
     return micros_between(F.col("last_purchase"), timestamp(as_of))
 
 

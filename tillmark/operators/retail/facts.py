@@ -65,6 +65,7 @@ class BusyCustomers:
 
     @classmethod
     def find(cls, cards: DataFrame, transactions: DataFrame, as_of: datetime) -> BusyCustomers:
+        """Find them from the transactions alone, before any receipt line is read."""
         sizes = customer_activity(cards, transactions)
         busy = hot_keys(sizes, "customer_id", "transaction_count", transactions.count())
         if not busy:

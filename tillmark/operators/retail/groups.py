@@ -101,6 +101,7 @@ def mean_margin() -> Ratio:
 
 
 def favourite_first() -> list[Column]:
+    """The order of a customer's groups by affinity; a tie goes to the lower id."""
     return [affinity().sort_key().desc(), F.col("group_id")]
 
 

@@ -96,9 +96,11 @@ class RetailAnalysis:
         return customers.with_segments(activity, self.as_of, self._segment_numbers)
 
     def purchase_history(self) -> DataFrame:
+        """The history view: cost, gross value and amount paid per purchase and group."""
         return history.purchase_history(self.sales, self.as_of)
 
     def periods(self) -> DataFrame:
+        """The periods view: when and how often each customer bought each group."""
         return groups.periods(self.sales, self.as_of, self.reading)
 
     def groups(self, margin: MarginMethod = ALL_HISTORY) -> DataFrame:
@@ -117,21 +119,27 @@ class RetailAnalysis:
         return indexes.drop("group_margin").join(margins, list(PAIR), "left")
 
     def rewards(self, limits: RewardLimits) -> DataFrame:
+        """The group and discount with which to reward each customer."""
         return offers.rewards(self._facts_with(NET_AMOUNTS), self._products, limits, self.reading)
 
     def target_totals(self, target: CheckTarget) -> DataFrame:
+        """Per customer, the totals of the purchases that the target averages."""
         return offers.target_totals(self.cards, self.transactions, target, self.as_of, self.reading)
 
     def average_check_offers(self, target: CheckTarget, limits: RewardLimits) -> DataFrame:
+        """Offers of a reward for a purchase above the customer's average."""
         return offers.average_check_offers(self.target_totals(target), self.rewards(limits), target)
 
     def visit_offers(self, campaign: Campaign, limits: RewardLimits) -> DataFrame:
+        """Offers of a reward for more visits than usual during a campaign."""
         return offers.visit_frequency_offers(self.activity, self.rewards(limits), campaign)
 
     def cross_sell_groups(self, limits: CrossSellLimits) -> DataFrame:
+        """The groups that each customer likes best among those bought steadily."""
         return offers.cross_sell_groups(self._facts_with(amounts=()), self.store_activity, limits)
 
     def cross_sell_offers(self, limits: CrossSellLimits) -> DataFrame:
+        """Offers of a discount on the highest-margin product of those groups."""
         lines, prices = self._warehouse["receipt_lines"], self._warehouse["store_prices"]
         return offers.cross_sell_offers(
             self.cross_sell_groups(limits),

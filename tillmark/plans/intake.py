@@ -132,6 +132,7 @@ def record_autotest_calls(
 
 
 def xp_allowances(warehouse: Warehouse) -> DataFrame:
+    """What the stored checks allow XP claims to be."""
     outcomes = review_outcomes(warehouse["checks"], warehouse["check_events"])
     return experience.xp_allowances(outcomes, warehouse["tasks"])
 

@@ -34,33 +34,42 @@ class SchoolReports:
         return points.ledger_entries(self._tables["peer_links"])
 
     def review_outcomes(self) -> DataFrame:
+        """Whether each check passed, failed or is pending."""
         return self._known_outcomes or reviews.review_outcomes(*self._checks_and_events())
 
     def review_success_rate(self) -> DataFrame:
+        """Percent of successes and failures, by both readings."""
         return reviews.success_rate(*self._checks_and_events())
 
     def top_task_per_day(self) -> DataFrame:
+        """The most often checked task of each day."""
         return reviews.top_task_per_day(self._tables["checks"])
 
     def last_review_duration(self) -> DataFrame:
+        """How long the most recently finished review took."""
         return reviews.last_review_duration(self._tables["check_events"])
 
     def birthday_reviews(self) -> DataFrame:
+        """Percent of peers who passed, and who failed, a check on their birthday."""
         return reviews.birthday_reviews(self._tables["peers"], *self._checks_and_events())
 
     def lucky_days(self, min_run: int, reading: Reading = Reading.CODE) -> DataFrame:
+        """Days with at least ``min_run`` good checks in a row."""
         tasks = self._tables["tasks"]
         return reviews.lucky_days(*self._checks_and_events(), tasks, min_run, Reading(reading))
 
     def passed_tasks_xp(self) -> DataFrame:
+        """The XP claimed for each passed check."""
         claims = experience.xp_claims(self._tables["check_events"])
         return experience.passed_tasks_xp(self.review_outcomes(), claims)
 
     def total_xp(self) -> DataFrame:
+        """Each peer's XP, counting the best result per task."""
         checks, events = self._checks_and_events()
         return experience.total_xp(checks, experience.xp_claims(events))
 
     def max_xp_peer(self) -> DataFrame:
+        """The peer with the most XP."""
         return experience.max_xp_peer(self.total_xp())
 
     def block_completers(self, block: str, reading: Reading = Reading.CODE) -> DataFrame:
@@ -70,71 +79,91 @@ class SchoolReports:
         return report(self.review_outcomes(), self._tables["tasks"], block)
 
     def block_overlap(self, block1: str, block2: str) -> DataFrame:
+        """Percent of peers who started only one of two blocks, both or neither."""
         peers, checks = self._tables["peers"], self._tables["checks"]
         return curriculum.block_overlap(peers, checks, block1, block2)
 
     def passed_two_not_third(self, first: str, second: str, third: str) -> DataFrame:
+        """Peers who passed the tasks with the first two titles but not the third."""
         peers, outcomes = self._tables["peers"], self.review_outcomes()
         return curriculum.passed_two_not_third(peers, outcomes, first, second, third)
 
     def most_tasks_peer(self) -> DataFrame:
+        """The peer who completed the most tasks."""
         return curriculum.most_tasks_peer(self.review_outcomes())
 
     def task_depth(self, task: str | None = None) -> DataFrame:
+        """How many tasks lead up to each task, or to the one named."""
         return curriculum.task_depth(self._tables["tasks"], task)
 
     def task_prerequisite_gaps(self) -> DataFrame:
+        """Tasks that peers attempted before passing all that leads up to them."""
         return curriculum.prerequisite_gaps(self.review_outcomes(), self._tables["tasks"])
 
     def points_signed(self) -> DataFrame:
+        """The stored transfers per pair, signed by who received more."""
         return points.signed_ledger(self._ledger())
 
     def points_balance(self, from_signed: bool = False) -> DataFrame:
+        """Points earned minus points paid, from the stored transfers or their signed form."""
         return points.balances(self.points_signed() if from_signed else self._ledger(), from_signed)
 
     def recommended_reviewer(self) -> DataFrame:
+        """Whom each peer's friends recommend most."""
         return social.recommended_reviewers(self._tables["peer_links"])
 
     def most_friends(self, count: int) -> DataFrame:
+        """The ``count`` peers with the most friends."""
         return social.most_friends(self._tables["peers"], self._tables["peer_links"], count)
 
     def friend_circles(self) -> DataFrame:
+        """The circles that chains of friendship form."""
         return social.friend_circles(self._tables["peers"], self._tables["peer_links"])
 
     def reviewer_influence(self, iterations: int = 20) -> DataFrame:
+        """Each peer's standing by recommendations, after that many passes of PageRank."""
         peers, links = self._tables["peers"], self._tables["peer_links"]
         return social.reviewer_influence(peers, links, iterations)
 
     def stayed_all_day(self) -> DataFrame:
+        """Peers who came today and did not step out."""
         return attendance.stayed_all_day(self._tables["time_tracking"], self._today)
 
     def longest_presence(self) -> DataFrame:
+        """The peer who spent the most time on campus today."""
         return attendance.longest_presence(self._tables["time_tracking"], self._today)
 
     def last_arrival(self) -> DataFrame:
+        """The peer who entered last today."""
         return attendance.last_arrival(self._tables["time_tracking"], self._today)
 
     def early_arrivers(self, before: time | str, min_entries: int) -> DataFrame:
+        """Peers with at least ``min_entries`` entries before a time of day."""
         clock = time.fromisoformat(str(before))
         secs = clock.hour * 3600 + clock.minute * 60 + clock.second
         return attendance.early_arrivers(self._tables["time_tracking"], secs, min_entries)
 
     def frequent_leavers(self, days: int, allowed_exits: int) -> DataFrame:
+        """Peers with more than ``allowed_exits`` exits in the ``days`` that end today."""
         swipes = self._tables["time_tracking"]
         return attendance.frequent_leavers(swipes, self._today, days, allowed_exits)
 
     def long_absences(self, minutes: int) -> DataFrame:
+        """Peers who were away for more than ``minutes`` during yesterday's visit."""
         yesterday = self._today - timedelta(days=1)
         return attendance.long_absences(self._tables["time_tracking"], yesterday, minutes)
 
     def early_entries_by_month(self) -> DataFrame:
+        """Percent of entries before noon, by the peers' month of birth."""
         swipes, peers = self._tables["time_tracking"], self._tables["peers"]
         return attendance.early_entries_by_month(swipes, peers)
 
     def campus_occupancy(self) -> DataFrame:
+        """Each day's visitors, their time inside and the peak crowd."""
         return attendance.campus_occupancy(self._tables["time_tracking"])
 
     def peer_scorecard(self) -> DataFrame:
+        """One profile per peer, across all of the school's tables."""
         names = ("peers", "checks", "check_events", "peer_links", "time_tracking")
         return peer_scorecard(*(self._tables[name] for name in names))
 

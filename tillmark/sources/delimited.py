@@ -118,6 +118,8 @@ class QuotedCsv:
             path,
             schema=", ".join(f"{name} string" for name in layout.fields),
             escape='"',
+            # Left unset, the parser gives this role to the NUL character and swallows it.
+            charToEscapeQuoteEscaping='"',
             multiLine=True,
             lineSep="\n",
             mode="FAILFAST",

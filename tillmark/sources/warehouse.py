@@ -137,6 +137,7 @@ class Warehouse:
         return self._opened[name]
 
     def get(self, name: str) -> DataFrame | None:
+        """The table's rows, or None if there is no such table."""
         return self[name] if name in self else None
 
     def pin(self, names: Iterable[str]) -> None:
@@ -153,6 +154,7 @@ class Warehouse:
         return Warehouse(self.spark, self.folder.path, self._source and self._source.folder.path)
 
     def names(self) -> list[str]:
+        """All tables that can be read here, the source's included."""
         inherited = self._source.names() if self._source else STORED
         return sorted(name for name in {*self._state.tables, *inherited} if name in self)
 
