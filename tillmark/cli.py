@@ -3,6 +3,7 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -226,8 +227,9 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv`` and print a summary of what it did."""
     args = _parser().parse_args(argv)
-    spark = SparkSession.getActiveSession() or build_session()
-    with scratch_scope(spark):
+    # A session that is already running belongs to the caller, and is left running.
+    running = SparkSession.getActiveSession()
+    with nullcontext(running) if running else build_session() as spark, scratch_scope(spark):
         summary = args.run(Warehouse(spark, args.warehouse, args.source), args)
         if summary is not None:
             summary.show(len(REPORTS), truncate=60)
