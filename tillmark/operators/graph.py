@@ -11,6 +11,7 @@ from tillmark.scratch import materialize, materialize_measuring
 
 # The edges of one source are dealt into lanes of about this many, so that a hub spans tasks.
 _LANE_EDGES = 10_000
+_LANE = ("node", "lane")
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -120,25 +121,36 @@ def page_rank(
         F.count("*"),
     )
 
+    # Partitioned once, the edges stay where they are and only scores move. A lost partition is
+    # rebuilt from the written table.
+    adjacency = adjacency.repartition(*_LANE).sortWithinPartitions(*_LANE).persist()
     state, even_share = blank, 1.0
-    for _ in range(iterations if node_count else 0):
-        per_lane = state.select(
-            "node", "received", F.explode(F.expr("sequence(0, lanes - 1)")).alias("lane")
-        )
-        carried = per_lane.join(adjacency, ["node", "lane"]).select(
-            F.explode("targets").alias("node"),
-            ((F.col("received") + even_share) * damping / F.col("degree")).alias("received"),
-        )
-        state, total = materialize_measuring(
-            blank.unionByName(carried, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.max("lanes").alias("lanes"), F.sum("received").alias("received")),
-            F.sum("received"),
-        )
-        even_share = 1 - total / node_count
+    try:
+        for _ in range(iterations if node_count else 0):
+            passed_on = state.withColumn("outflow", (F.col("received") + even_share) * damping)
+            state, total = materialize_measuring(
+                _received(passed_on, adjacency, blank), F.sum("received")
+            )
+            even_share = 1 - total / node_count
+    finally:
+        adjacency.unpersist()
     return state.select("node", (F.col("received") + even_share).alias("score"))
 
 
+def _received(passed_on: DataFrame, adjacency: DataFrame, blank: DataFrame) -> DataFrame:
+    """What each node receives when every node divides its ``outflow`` among its edges."""
+    carried = (
+        passed_on.selectExpr("node", "outflow", "explode(sequence(0, lanes - 1)) AS lane")
+        .join(adjacency, list(_LANE))
+        .selectExpr("explode(targets) AS node", "outflow / degree AS received")
+    )
+    return (
+        blank.unionByName(carried, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.max("lanes").alias("lanes"), F.sum("received").alias("received"))
+    )
+
+
 def _existing_parents(tree: DataFrame) -> DataFrame:
     """``tree`` with every parent that is not itself a node set to null."""
     known = tree.select(F.col("node").alias("parent"), F.col("node").alias("known"))
