@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tests.helpers import assert_same, feed_lines, rows_of
+from tillmark import Warehouse
 from tillmark.plans import intake
 from tillmark.plans.loading import load
 
@@ -86,6 +87,15 @@ def test_a_later_batch_continues_from_the_earlier(spark, school, calls):
     assert ledger(school) == [("ann", "ann", 11, 1), ("ann", "bob", 10, 2), ("bob", "ann", 8, 5)]
 
 
+def test_a_new_school_numbers_everything_from_one(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    load(warehouse, feed_lines(spark, ("peers", "ann \\N"), ("peers", "bob \\N")), ["peers"])
+    for task in ("K1", "K2"):
+        intake.take_in_reviews(warehouse, review_calls(spark, f"bob ann {task} Start"))
+    assert [row[:2] for row in rows_of(warehouse["check_events"])] == [(1, 1), (2, 2)]
+    assert ledger(warehouse) == [("bob", "ann", 1, 2)]
+
+
 def test_the_ledger_counts_each_start_and_transfer_once(spark, school):
     assert rows_of(intake.settle_ledger(school)) == [("bob", "ann", 8, 4, "updated")]
     assert intake.settle_ledger(school).isEmpty()

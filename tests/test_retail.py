@@ -50,6 +50,12 @@ def test_tiers_are_cut_exactly_and_ties_go_to_the_lower_id(analysis_of, count, h
     assert [row[2] for row in rows_of(profiles)] == list(expected.elements())
 
 
+def test_unknown_averages_rank_last_even_where_a_tier_ends_among_them(analysis_of):
+    profiles = analysis_of([(who, -5 if who == 7 else None, 1, 0) for who in range(20)]).profiles
+    labels = {row[0]: row[2] for row in rows_of(profiles) if row[2] != "Low"}
+    assert labels == {7: "High", 0: "High"} | dict.fromkeys(range(1, 6), "Medium")
+
+
 def test_churn_limits_are_inclusive_and_segment_numbers_can_be_replaced(analysis_of):
     twice = [(who, 1, idle + gap, 0) for who, idle in enumerate([2, 5, 6]) for gap in (0, 2)]
     analysis = analysis_of([*twice, (3, 1, 9, 0)])

@@ -30,11 +30,11 @@ def _ledger_update(
     """The ledger rows that uncounted transfers and review starts change, and how to store them."""
     unseen = warehouse.appended_since(LEDGER)
     ledger = warehouse[LEDGER] if unseen else None
-    inputs = unseen or warehouse
-    paid = points.payments(inputs["check_events"], warehouse["checks"])
+    inputs = unseen or {name: warehouse.or_empty(name) for name in _LEDGER_BOOKMARK[LEDGER]}
+    paid = points.payments(inputs["check_events"], warehouse.or_empty("checks"))
     if unstored_payments is not None:
         paid = paid.unionByName(unstored_payments)
-    link_ids = warehouse["peer_links"].select("link_id")
+    link_ids = warehouse.or_empty("peer_links").select("link_id")
     if ledger is not None:
         link_ids = link_ids.union(ledger.select("link_id"))
     changes = points.ledger_changes(
@@ -74,7 +74,7 @@ def record_review_calls(
     """
     batch = Batch(warehouse, "review calls", lines_of(lines, REVIEW_CALLS.name), files)
     if not batch.is_applied:
-        checks, events = warehouse["checks"], warehouse["check_events"]
+        checks, events = warehouse.or_empty("checks"), warehouse.or_empty("check_events")
         parsed = parse_feed(lines, REVIEW_CALLS)
         decided = materialize(
             calls.decide_review_calls(
@@ -114,7 +114,7 @@ def record_autotest_calls(
     """
     batch = Batch(warehouse, "autotest calls", lines_of(lines, AUTOTEST_CALLS.name), files)
     if not batch.is_applied:
-        checks, events = warehouse["checks"], warehouse["check_events"]
+        checks, events = warehouse.or_empty("checks"), warehouse.or_empty("check_events")
         parsed = parse_feed(lines, AUTOTEST_CALLS)
         decided = materialize(
             calls.decide_autotest_calls(

@@ -171,7 +171,7 @@ class Warehouse:
         """
         added = {}
         for name, seen in self.notes.get(f"bookmark:{derived}", {}).items():
-            table = self._table(name)
+            table = self._find(name) or _Table.declared(name)
             if table.patches or table.folders[: len(seen)] != seen:
                 return None
             added[name] = self._scan(table, table.folders[len(seen) :])
@@ -203,8 +203,9 @@ class Warehouse:
         for name in changes:
             inputs = (bookmarks or {}).get(name, ())
             if inputs or f"bookmark:{name}" in self.notes:
+                states = {source: tables.get(source) or self._find(source) for source in inputs}
                 notes[f"bookmark:{name}"] = {
-                    source: (tables.get(source) or self._table(source)).folders for source in inputs
+                    source: table.folders if table else [] for source, table in states.items()
                 }
         logs = {name for name, change in changes.items() if isinstance(change, Log)}
         base = self._state
