@@ -37,11 +37,14 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all; never replace one."""
         draft = self._child(f"{name}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _RENAME_LOCK:

@@ -85,6 +85,14 @@ def with_running_totals(
     )
 
 
+def with_total_before(
+    rows: DataFrame, order: Sequence[Column | str], value: str, name: str
+) -> DataFrame:
+    """Add the sum of the non-null whole ``value`` over all earlier rows. Tied rows take turns."""
+    through = with_running_totals(in_ranges(rows, order), [_ROW], {name: F.col(value)})
+    return through.withColumn(name, F.col(name) - F.col(value)).drop(RANGE, _ROW)
+
+
 def with_previous(ranged: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the last non-null ``column`` among the earlier rows with the same non-null keys.
 

@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tillmark.files import temporary_folder
+from tillmark.files import Folder, temporary_folder
 
 _SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -44,6 +44,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_SCOPE.get() or _process_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def lasting_file(spark: SparkSession, suffix: str, content: bytes) -> str:
+    """The path of a new shared file that lasts until the process ends, whatever the scope.
+
+    An executor that joins late fetches every file that was ever added to the Spark context.
+    """
+    folder, name = Folder(spark, _process_folder(spark)), f"{uuid4().hex}{suffix}"
+    folder.create_bytes(name, content)
+    return f"{folder.path}/{name}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made within the block when it ends.
