@@ -46,17 +46,16 @@ class NgramRatio:
     log_ratios: np.ndarray
 
     @classmethod
-    def fit(cls, target: DataFrame, raw: DataFrame, buckets=1 << 16, smoothing=8.0) -> Self:
+    def fit(cls, target: DataFrame, raw: DataFrame, buckets=1 << 16, smoothing=16.0) -> Self:
         """Count every n-gram of both tables, each of which needs only ``text``.
 
-        The target's counts are topped up with ``smoothing`` n-grams per bucket, spread as in the
-        raw corpus. So where the target says little the ratio stays near 1, and with an empty
-        target it is 1 everywhere.
+        The raw counts are scaled to the target's total, and ``smoothing`` is added to every bucket
+        of both. So where the target says little the ratio stays near 1, and with an empty target
+        it is 1 everywhere.
         """
-        raw_counts = bucket_counts(raw, buckets) + 1.0
-        raw_shares = raw_counts / raw_counts.sum()
-        target_counts, prior = bucket_counts(target, buckets), smoothing * buckets
-        return cls(np.log((target_counts / raw_shares + prior) / (target_counts.sum() + prior)))
+        target_counts, raw_counts = bucket_counts(target, buckets), bucket_counts(raw, buckets)
+        expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
+        return cls(np.log((target_counts + smoothing) / (expected + smoothing)))
 
     def weigh(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's number of n-grams, and the sum of their log-ratios."""

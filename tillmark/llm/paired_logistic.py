@@ -34,12 +34,12 @@ def fit_paired_logistic(
     examples: SparseRows,
     labels: np.ndarray,
     differences: SparseRows,
-    lasso: np.ndarray,
+    lasso: float,
     ridge: float,
     pairing: float,
     tolerance: float = 1e-3,
 ) -> tuple[np.ndarray, float]:
-    """Non-negative weights and an intercept, by coordinate descent until no step tops ``tolerance``.
+    """Non-negative weights and an intercept, by coordinate descent down to ``tolerance``.
 
     They minimise the summed log-loss, plus ``lasso`` times the weights, plus half of ``ridge``
     times their squares, plus half of ``pairing`` times the squared scores of ``differences``.
@@ -64,7 +64,7 @@ def fit_paired_logistic(
             chances = sigmoid(logits[rows])
             slope = values @ (chances - labels[rows]) + pairing * changes @ gaps[pairs]
             curvature = values**2 @ (chances * (1 - chances)) + pairing * changes @ changes
-            slope += lasso[at] + ridge * weights[at]
+            slope += lasso + ridge * weights[at]
             step = max(_damped_step(slope, curvature + ridge, values.max(initial=1)), -weights[at])
             weights[at] += step
             logits[rows] += step * values

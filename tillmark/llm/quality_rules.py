@@ -31,7 +31,7 @@ class QualityLimits:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.1
+    min_log_ratio: float = -0.25
 
 
 def _repeated_lines(text: np.ndarray) -> int:

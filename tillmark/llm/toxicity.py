@@ -68,11 +68,12 @@ def _design(texts: pa.Array, features: pd.Index) -> SparseRows:
         found = kind.with_values(columns).where(columns >= 0)
         cells.append(found.owners * len(features) + found.values)
     filled, counts = np.unique(np.concatenate(cells), return_counts=True)
-    return SparseRows(*np.divmod(filled, len(features)), np.log1p(counts), (len(texts), len(features)))
+    rows, columns = np.divmod(filled, len(features))
+    return SparseRows(rows, columns, np.log1p(counts), (len(texts), len(features)))
 
 
-def _telling_features(sample: DataFrame, limit: int) -> pa.Table:
-    """The features that toxic texts hold most surprisingly often, with that ``evidence`` in nats."""
+def _telling_features(sample: DataFrame, limit: int) -> pd.Index:
+    """The features that toxic texts hold most surprisingly often, by their likelihood ratio."""
 
     def count(batches):
         for chunk in in_chunks(batches, CHUNK_BYTES):
@@ -88,16 +89,15 @@ def _telling_features(sample: DataFrame, limit: int) -> pa.Table:
         F.zeroifnull(seen * F.log(F.try_divide(seen, texts * share)))
         for seen, share in ((toxic, rate), (texts - toxic, 1 - rate))
     )
-    return (
+    best = (
         map_batches(sample, count, "feature long, texts long, toxic long")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
         .where((toxic > 1) & (toxic > rate * texts))
-        .select("feature", evidence.alias("evidence"))
-        .orderBy(F.desc("evidence"), "feature")
+        .orderBy(evidence.desc(), "feature")
         .limit(limit)
-        .toArrow()
     )
+    return pd.Index(best.toArrow()["feature"].to_numpy())
 
 
 def _training_rows(sample: DataFrame, features: pd.Index, swapper: IdentitySwapper) -> pa.Table:
@@ -121,7 +121,8 @@ def _training_rows(sample: DataFrame, features: pd.Index, swapper: IdentitySwapp
                 if others := swapper.counterfactuals(text):
                     yield pa.nulls(len(others), pa.int32()), *listed(changes(text, others))
 
-    return map_batches(sample, describe, "label int, columns array<int>, values array<float>").toArrow()
+    schema = "label int, columns array<int>, values array<float>"
+    return map_batches(sample, describe, schema).toArrow()
 
 
 def _matrix(rows: pa.Table, width: int) -> SparseRows:
@@ -145,15 +146,14 @@ class ToxicityModel:
         """
         labelled = labelled_sample(docs, labels, "toxic", settings.max_rows)
         sample = materialize(labelled.select("label", valid_text().alias("text")).distinct())
-        telling = _telling_features(sample, settings.max_features)
-        features = pd.Index(telling["feature"].to_numpy())
+        features = _telling_features(sample, settings.max_features)
         rows = _training_rows(sample, features, settings.swapper)
         examples = rows.filter(rows["label"].is_valid())
         weights, intercept = fit_paired_logistic(
             _matrix(examples, len(features)),
             examples["label"].to_numpy(),
             _matrix(rows.filter(rows["label"].is_null()), len(features)),
-            _lasso(telling["evidence"].to_numpy(), settings),
+            settings.lasso,
             settings.ridge,
             settings.pairing,
         )
@@ -171,7 +171,3 @@ class ToxicityModel:
         """The rows that score below ``threshold``, with all their columns and without a shuffle."""
         scored = self.score(docs.select("text", F.struct("*").alias("row")), carry=["row"])
         return scored.where(F.col("score") < threshold).select("row.*")
-
-
-def _lasso(evidence, settings):
-    return np.full(len(evidence), settings.lasso)
