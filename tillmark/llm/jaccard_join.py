@@ -63,9 +63,10 @@ def _shuffles_released(spark: SparkSession) -> Iterator[None]:
 
 
 def _matches(seats: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-    stored, probing = (np.flatnonzero(seats[role].to_numpy()) for role in ("stored", "probing"))
-    trie = SetTrie(Ragged.of_lists(seats["tokens"]), seats["size"].to_numpy(), stored)
-    return trie.similar(probing, threshold)
+    stored, probing = (seats[role].to_numpy() for role in ("stored", "probing"))
+    tokens, sizes = Ragged.of_lists(seats["tokens"]), seats["size"].to_numpy()
+    trie = SetTrie(tokens, sizes, np.flatnonzero(stored))
+    return trie.similar(np.flatnonzero(~stored), threshold, among_stored=probing.all())
 
 
 def _lowest_connected(seats: pa.Table, threshold: Fraction) -> np.ndarray:

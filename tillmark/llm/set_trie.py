@@ -34,11 +34,15 @@ class SetTrie:
         self._paths = [rows[at] for at in self._leaves]
         self._partings = np.array([_common_prefix(*pair) for pair in pairwise(self._paths)], int)
 
-    def similar(self, probes: np.ndarray, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
-        """Stored sets, each with ``probes`` whose Jaccard similarity to it reaches ``threshold``.
+    def similar(
+        self, guests: np.ndarray, threshold: Fraction, among_stored: bool
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Stored sets, each with ``guests`` whose Jaccard similarity to it reaches ``threshold``.
 
-        A pair of sets that are both stored and probing is reported once; no set matches itself.
+        With ``among_stored``, the stored sets walk the tree too, and each similar pair of them is
+        reported once.
         """
+        probes = np.append(guests, self._leaves) if among_stored else guests
         together = max(1, _TABLE_BYTES // self._alphabet_size)
         for first in range(0, len(probes), together):
             yield from self._walk(probes[first : first + together], threshold)
