@@ -11,6 +11,7 @@ from tests.helpers import assert_same, rows_of, run_sql, write_tables
 from tillmark import Warehouse
 from tillmark.operators.retail import learning
 from tillmark.operators.retail.customers import CHECK_TIERS, FREQUENCY_TIERS, made_by
+from tillmark.plans.analysis import RetailAnalysis
 from tillmark.queries import retail
 from tillmark.queries.standard import CHURN_FORECAST_TIME, PREVIOUS_ANALYSIS_DATE
 from tillmark.queries.statements import statement
@@ -172,3 +173,14 @@ def test_models_cope_with_identical_customers(spark, tmp_path):
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_clusters_that_have_not_settled_are_refused(spark, sample_dir):
+    activity = RetailAnalysis(Warehouse(spark, sample_dir), CHURN_FORECAST_TIME).activity
+    with pytest.raises(learning.NotConvergedError):
+        learning.customer_clusters(activity, CHURN_FORECAST_TIME, max_iterations=1)
+
+
+def test_a_forecast_with_nothing_to_learn_from_says_so(spark, empty_dir):
+    with pytest.warns(learning.UnlearnedModelWarning, match="0 of 0"):
+        retail.churn_forecast(spark, empty_dir)

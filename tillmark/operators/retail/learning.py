@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -39,6 +40,14 @@ _CUSTOMERS_PER_PARTITION = 1_000_000
 _MIN_PARTITIONS = 8
 
 
+class UnlearnedModelWarning(UserWarning):
+    """The past gave nothing to learn from, so a fixed formula stands in for the model."""
+
+
+class NotConvergedError(RuntimeError):
+    """A fit was still changing when it reached its limit of iterations."""
+
+
 def _standing_at(periods: DataFrame, moment: datetime, period: int) -> DataFrame:
     """What was known of each customer at ``moment``, the end of ``period``, and what followed."""
     is_known = F.col("period") <= period
@@ -92,16 +101,19 @@ def _churn_probability(past: DataFrame, horizon_days: int) -> Column:
 
     Measures beyond inactivity are used only if the Bayesian information criterion finds enough
     evidence for them. If the past does not even show that inactivity matters, a rule of thumb
-    stands in.
+    stands in, with a warning.
     """
     inactive = F.col("inactive_days")
     usual_interval = (F.col("known_days") - inactive + horizon_days / 3) / F.col("visits")
     further = ["known_days", "visits", "recent_visits", inactive / usual_interval]
-    rule_of_thumb = inactive / (inactive + horizon_days)
+
+    def rule_of_thumb(reason: str) -> Column:
+        warnings.warn(f"churn is not learned: {reason}", UnlearnedModelWarning, stacklevel=4)
+        return inactive / (inactive + horizon_days)
 
     cases, churned = past.agg(F.count("*"), F.count_if("churned")).first()
     if churned in (0, cases):
-        return rule_of_thumb
+        return rule_of_thumb(f"{churned} of {cases} earlier customers churned")
     simple, full = concurrently(
         past.sparkSession,
         lambda measures: _Regression.fit(past, cases, measures),
@@ -109,7 +121,9 @@ def _churn_probability(past: DataFrame, horizon_days: int) -> Column:
     )
     if full.information_criterion < simple.information_criterion:
         return full.probability()
-    return simple.probability() if simple.weights[0] > 0 else rule_of_thumb
+    if simple.weights[0] <= 0:
+        return rule_of_thumb("inactive customers were not the likelier to churn")
+    return simple.probability()
 
 
 def churn_forecast(
@@ -135,11 +149,12 @@ def churn_forecast(
 
 
 def customer_clusters(
-    activity: DataFrame, as_of: datetime, clusters: int = 8, seed: int = 7
+    activity: DataFrame, as_of: datetime, clusters: int = 8, seed: int = 7, max_iterations=1000
 ) -> DataFrame:
     """Group customers by k-means on their standardised log spend, frequency and inactivity.
 
-    ``activity`` is read several times, so pass it materialized.
+    ``activity`` is read several times, so pass it materialized. The centres are moved until they
+    settle; if they have not within ``max_iterations``, ``NotConvergedError`` is raised.
     """
     measured = with_measures(activity)
     logs = [
@@ -162,8 +177,11 @@ def customer_clusters(
     # The first centres are drawn per partition, so the layout must depend on the data alone.
     partitions = max(_MIN_PARTITIONS, customers // _CUSTOMERS_PER_PARTITION)
     laid_out = points.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    model = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01, predictionCol="cluster_id")
-    return model.fit(laid_out).transform(points).select("customer_id", "cluster_id")
+    # The spare iteration tells a fit that settled at the limit from one that was cut off.
+    model = KMeans(k=clusters, seed=seed, maxIter=max_iterations + 1, tol=0.01).fit(laid_out)
+    if model.summary.numIter > max_iterations:
+        raise NotConvergedError(f"the clusters still moved after {max_iterations} iterations")
+    return model.transform(points).select("customer_id", F.col("prediction").alias("cluster_id"))
 
 
 def next_groups(
