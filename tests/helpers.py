@@ -1,8 +1,11 @@
 """Building small tables and comparing results."""
 
 import re
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -88,6 +91,27 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def rows_moved(spark):
+    """Count the rows that the jobs within the block ``read`` from files and ``shuffled``."""
+    context, moved = spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, shuffled=0)
+
+    def next_stage():
+        group = uuid4().hex
+        spark.sparkContext.setJobGroup(group, "marks a place among the stages")
+        spark.range(1).collect()
+        context.listenerBus().waitUntilEmpty()
+        tracker = spark.sparkContext.statusTracker()
+        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds)
+
+    first = next_stage()
+    yield moved
+    for number in range(first + 1, next_stage()):
+        stage = context.statusStore().lastStageAttempt(number)
+        moved.read += stage.inputRecords()
+        moved.shuffled += stage.shuffleWriteRecords()
+
+
 def assert_scalable(rows):
     """No cross join, no Python in the executors, and no window or sort within a single task."""
     plan = plan_of(rows)

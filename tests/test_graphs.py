@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from tests.helpers import frame, rows_of, run_sql
+from tests.helpers import frame, rows_moved, rows_of, run_sql
 from tillmark.operators import graph
 from tillmark.operators.school import curriculum, social
 from tillmark.queries import school
@@ -85,17 +85,36 @@ def test_depth_has_no_limit_and_is_null_in_and_below_cycles(spark):
     assert dict(rows_of(curriculum.task_depth(tasks))) == expected
 
 
-@pytest.mark.parametrize("seed", range(3))
+def recommended(spark, friends, advice):
+    links = [("friend", *link) for link in friends] + [("recommendation", *it) for it in advice]
+    stored = frame(spark, "peer_links", [(at, *link) for at, link in enumerate(links)])
+    return rows_of(social.recommended_reviewers(stored))
+
+
+@pytest.mark.parametrize("seed", range(3), ids=["one hub", "two hubs", "three hubs"])
 def test_recommended_reviewers_around_hubs(spark, seed):
     dice, names = Random(seed), [f"p{at}" for at in range(40)]
     busy = names + names[:2] * 8
     friends = [(dice.choice(busy), dice.choice(names)) for _ in range(70)]
     advice = [(dice.choice(busy), dice.choice(names[: 6 + 12 * seed])) for _ in range(90)]
-    links = [("friend", *link) for link in friends] + [("recommendation", *it) for it in advice]
+    for hub in names[: 1 + seed]:
+        friends += [(hub, name) for name in dice.sample(names, 30)]
+        advice += [(hub, name) for name in dice.sample(names, 30)]
     expected = []
     for peer in names:
         circle = {a for a, b in friends if b == peer} | {b for a, b in friends if a == peer}
         votes = Counter(whom for who, whom in advice if who in circle and whom != peer)
         expected += [(peer, whom, n) for whom, n in votes.items() if n == max(votes.values())]
-    stored = frame(spark, "peer_links", [(at, *link) for at, link in enumerate(links)])
-    assert rows_of(social.recommended_reviewers(stored)) == sorted(expected)
+    assert recommended(spark, friends, advice) == sorted(expected)
+
+
+def test_twice_the_friends_of_two_hubs_is_twice_the_work(spark):
+    def shuffled(count):
+        friends = [(hub, f"friend{at}") for hub in "ab" for at in range(count)]
+        advice = [(hub, f"reviewer{at % count}") for hub in "ab" for at in range(count + 1)]
+        with rows_moved(spark) as moved:
+            winners = recommended(spark, friends, advice)
+        assert [row[1:] for row in winners] == [("reviewer0", 4)] * count
+        return moved.shuffled
+
+    assert shuffled(2000) < 2.1 * shuffled(1000)

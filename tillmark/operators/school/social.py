@@ -1,13 +1,14 @@
 """Friendships and recommendations between peers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.graph import both_directions, connected_components, page_rank
 from tillmark.operators.skew import lookup, top_per_group
 from tillmark.reading import per_reading
 from tillmark.schemas import FRIEND, RECOMMENDATION
-from tillmark.scratch import materialize
+from tillmark.scratch import materialize, materialize_measuring
+from tillmark.session import concurrently
 
 
 def _edges(links: DataFrame, kind: str) -> DataFrame:
@@ -55,47 +56,51 @@ def most_friends(peers: DataFrame, links: DataFrame, count: int) -> DataFrame:
 def recommended_reviewers(links: DataFrame) -> DataFrame:
     """For each peer, whom their friends recommend most, with all ties and never the peer.
 
-    Pairing all friends of a hub with all of its recommendations would be quadratic. So the friend
-    with the longest list, the peer's *main* friend, is not expanded: that friend's votes are only
-    looked up for candidates whom the other friends name. Anyone else can win solely by being the
-    main friend's favourite, and those favourites are listed only where they do win.
+    Pairing all friends of a hub with all of its recommendations would be quadratic. So the hubs
+    among a peer's friends form a *panel*, whose lists are added up once for all peers who have that
+    panel. Its votes are only looked up for candidates whom the peer's other friends name. Anyone
+    else can win solely by being the panel's favourite, and is listed only where they do win.
     """
-    votes = materialize(
+    recommended = (
         _edges(links, RECOMMENDATION)
         .groupBy(F.col("source").alias("friend"), F.col("target").alias("candidate"))
         .agg(F.count("*").alias("votes"))
     )
-    friendships = both_directions(_edges(links, FRIEND)).toDF("peer", "friend").distinct()
-    advisers = materialize(lookup(friendships, _list_summaries(votes), ["friend"]))
-    top_votes = F.when(F.col("peer") == F.col("favourite"), F.col("second_votes")).otherwise(
-        F.col("first_votes")
+    befriended = both_directions(_edges(links, FRIEND)).toDF("peer", "friend").distinct()
+    (votes, vote_rows), (friendships, friend_rows) = concurrently(
+        links.sparkSession,
+        lambda rows: materialize_measuring(rows, F.count("*")),
+        [recommended, befriended],
     )
-    mains = top_per_group(advisers, ["peer"], [F.desc("list_length"), "friend"], 1).select(
-        "peer", F.col("friend").alias("main"), top_votes.alias("top_votes")
+    hubs = _hubs(friendships, votes, vote_rows + friend_rows)
+    panels = materialize(
+        lookup(friendships, hubs, ["friend"], "left_semi")
+        .groupBy("peer")
+        .agg(F.sort_array(F.collect_list("friend")).alias("members"))
+        .withColumn("panel", F.unhex(F.md5(F.to_json("members"))))
+    )
+    seats = panels.drop("peer").distinct().select("panel", F.explode("members").alias("friend"))
+    panel_votes = materialize(
+        lookup(votes, seats, ["friend"]).groupBy("panel", "candidate").agg(_total_votes())
     )
-    mains = materialize(mains)
 
-    others = lookup(advisers.select("peer", "friend"), mains, ["peer"]).where("friend != main")
+    others = lookup(friendships, seats.select("friend").distinct(), ["friend"], "left_anti")
     named = (
-        lookup(others, votes, ["friend"])
+        lookup(lookup(others, panels.drop("members"), ["peer"], "left"), votes, ["friend"])
         .where("candidate != peer")
-        .groupBy("peer", "main", "candidate")
-        .agg(F.sum("votes").alias("votes"))
+        .groupBy("peer", "panel", "candidate")
+        .agg(_total_votes())
     )
-    totals = lookup(named, votes.toDF("main", "candidate", "extra"), ["main", "candidate"], "left")
-    contenders = totals.select(
-        "peer", "main", "candidate", (F.col("votes") + F.zeroifnull("extra")).alias("votes")
-    ).unionByName(
-        # One row without a candidate stands for all the favourites of the main friend.
-        mains.withColumnRenamed("top_votes", "votes").dropna(),
-        allowMissingColumns=True,
+    extras = panel_votes.withColumnRenamed("votes", "extra")
+    contenders = (
+        lookup(named, extras, ["panel", "candidate"], "left")
+        .selectExpr("peer", "panel", "candidate", "votes + coalesce(extra, 0) AS votes")
+        # One row without a candidate stands for all the favourites of the panel.
+        .unionByName(_votes_of_favourites(panels, panel_votes), allowMissingColumns=True)
     )
     winners = materialize(top_per_group(contenders, ["peer"], [F.desc("votes")], 1, F.rank))
-
     favourites = lookup(
-        winners.where("candidate IS NULL").drop("candidate"),
-        votes.withColumnRenamed("friend", "main"),
-        ["main", "votes"],
+        winners.where("candidate IS NULL").drop("candidate"), panel_votes, ["panel", "votes"]
     )
     return (
         winners.unionByName(favourites)
@@ -104,18 +109,35 @@ def recommended_reviewers(links: DataFrame) -> DataFrame:
     )
 
 
-def _list_summaries(votes: DataFrame) -> DataFrame:
-    """Per friend: how many peers they recommend, their favourite, and their two highest votes."""
-    lengths = votes.groupBy("friend").agg(F.count("*").alias("list_length"))
-    return (
-        top_per_group(votes, ["friend"], [F.desc("votes"), "candidate"], 2)
-        .groupBy("friend")
+def _total_votes() -> Column:
+    return F.sum("votes").alias("votes")
+
+
+def _hubs(friendships: DataFrame, votes: DataFrame, link_count: int) -> DataFrame:
+    """Each ``friend`` whose friends times recommendations outnumber all links.
+
+    There are fewer of them than the square root of the number of links.
+    """
+    lists = votes.groupBy("friend").agg(F.count("*").alias("listed"))
+    paired = friendships.groupBy("friend").count().join(lists, "friend")
+    return paired.where(F.col("count") > link_count / F.col("listed")).select("friend")
+
+
+def _votes_of_favourites(panels: DataFrame, panel_votes: DataFrame) -> DataFrame:
+    """Per peer, the most ``votes`` that their panel gives to anyone but the peer."""
+    leaders = (
+        top_per_group(panel_votes, ["panel"], [F.desc("votes"), "candidate"], 2)
+        .groupBy("panel")
         .agg(
             F.min_by("candidate", "place").alias("favourite"),
             F.max("votes").alias("first_votes"),
             F.max(F.when(F.col("place") == 2, F.col("votes"))).alias("second_votes"),
         )
-        .join(lengths, "friend")
+    )
+    return (
+        lookup(panels, leaders, ["panel"])
+        .selectExpr("peer", "panel", "if(peer = favourite, second_votes, first_votes) AS votes")
+        .dropna()
     )
 
 
