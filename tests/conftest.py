@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import SPREAD_OUT, assert_scalable, write_tables
+from tests.helpers import SPREAD_OUT, assert_scalable, plan_of, write_tables
 from tillmark import Warehouse, build_session
 from tillmark.files import Folder
 from tillmark.schemas import STORED
@@ -72,8 +72,25 @@ def scalable_plans_only(spark):
         yield
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch, configure):
+    """The plans of everything that the test writes, intermediate tables included."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    frame_type, plans = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(recorded))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

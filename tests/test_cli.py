@@ -27,6 +27,7 @@ def run(spark, awkward_dir, tmp_path):
         (f"views {AS_OF} --reading spec", "groups_view", "groups_view_spec"),
         (f"offers {AS_OF} --only cross_sell", "offer_cross_sell", "offer_cross_sell"),
         (f"history {AS_OF}", "purchase_history", "purchase_history"),
+        (f"refresh {AS_OF}", "customers_view", "customers_view"),
         (
             f"offers {AS_OF} --campaign 2022-09-01 2022-10-01 --period 2020-10-10 2022-10-10",
             "offer_average_check_by_period",
@@ -56,4 +57,4 @@ def test_a_day_at_the_school(run, tmp_path, capsys):
     tables = run("reports review_outcomes --today 2023-03-21")
     assert tables["review_outcomes"].where("peer = 'zoe'").first()["outcome"] == "pending"
     assert tables["ledger"].where("checked_peer = 'zoe'").first()["points_amount"] == 1
-    assert f"{tmp_path}/export/peers.csv/" in capsys.readouterr().out
+    assert f"{tmp_path}/export/peers.csv\n" in capsys.readouterr().out

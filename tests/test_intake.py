@@ -8,6 +8,8 @@ from tests.helpers import assert_same, feed_lines, rows_of
 from tillmark import Warehouse
 from tillmark.plans import intake
 from tillmark.plans.loading import load
+from tillmark.plans.school import SchoolReports, run_school_day
+from tillmark.sources.feeds import read_lines
 
 DAY = date(2023, 3, 21)
 
@@ -131,3 +133,54 @@ def test_xp_waits_for_the_check_to_pass(school, calls):
     intake.record_review_calls(school, calls)
     intake.admit_xp(school, strict=True)
     assert rows_of(school["xp"]) == [(41, 5, 100)] and school["xp_quarantine"].isEmpty()
+
+
+@pytest.mark.parametrize("form", ["table", "file"])
+def test_calls_that_have_grown_open_and_pay_once(spark, school, tmp_path, form):
+    texts = ["ann bob K1 Start", "ann bob K1 Success", "ann bob K1 Failure", "ann bob K2 Start"]
+    for count in (3, 4):
+        lines = review_calls(spark, *texts[:count])
+        if form == "file":
+            (tmp_path / "calls").write_text("\n".join(row[3] for row in rows_of(lines)))
+            lines = read_lines(spark, {"p2p_calls": f"{tmp_path}/calls"})
+        balances = intake.take_in_reviews(school, lines)
+    assert [row[0] for row in rows_of(school["checks"])] == [5, 6, 7]
+    assert school["quarantine"].count() == 1
+    assert ledger(school) == [("ann", "bob", 10, 2), ("bob", "ann", 8, 4)]
+    reported = SchoolReports(school, DAY).points_balance()
+    assert rows_of(reported) == rows_of(balances.select("peer", "points_after"))
+
+
+def test_a_start_pays_when_its_check_comes_and_link_ids_stay_unique(spark, warehouse_of, tmp_path):
+    school = warehouse_of(peers=[("ann",), ("bob",)], check_events=[(1, 5, "p2p", "bob", "Start")])
+    assert intake.settle_ledger(school).isEmpty()
+    load(school, feed_lines(spark, ("checks", "5 ann K1 2023-03-01")), ["checks"])
+    assert rows_of(SchoolReports(school, DAY).points_balance()) == [("ann", -1), ("bob", 1)]
+    intake.settle_ledger(school)
+
+    links = feed_lines(spark, *(("peer_links", f"{key} points ann bob 7") for key in (1, 2)))
+    verdicts = [row[2] for row in rows_of(load(school, links, ["peer_links"]))]
+    intake.settle_ledger(school)
+    assert verdicts == ["duplicate_key", "accepted"]
+    assert ledger(school) == [("ann", "bob", 2, 7), ("bob", "ann", 1, 1)]
+
+    school.publish("checks", school["checks"])
+    rebuilt = intake.settle_ledger(school).drop("link_id", "action")
+    assert rows_of(rebuilt) == [("ann", "bob", 7), ("bob", "ann", 1)]
+
+
+def test_a_whole_day_reaches_the_scorecards_and_can_be_run_again_on_more(spark, school):
+    lines = [
+        ("p2p_calls", f"bob ann K1 Success {DAY} 10:00:00"),
+        ("p2p_calls", f"cy bob K1 Start {DAY} 10:00:00"),
+        ("autotest_calls", "ann K1 Start 11:00:00"),
+        ("time_tracking", f"1 cy {DAY} 9:00:00 1"),
+        ("peers", "cy \\N"),
+        ("autotest_calls", "ann K1 Success 11:05:00"),
+    ]
+    others = [("bob", 0, 0, 1, 0, 3, 1, 0), ("cy", 0, 0, 0, 0, 1, 0, 1)]
+    for count, anns in [(5, (0, 0, 1, 0)), (6, (1, 0, 0, 100))]:
+        run_school_day(school, feed_lines(spark, *lines[:count]), DAY, {"peer_scorecard": {}})
+        scorecards = rows_of(school["peer_scorecard"].drop("xp_rank"))
+        assert scorecards == [("ann", *anns, -4, 1, 0), *others]
+    assert school["check_events"].count() == 6

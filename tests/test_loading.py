@@ -11,7 +11,7 @@ from tests.helpers import assert_same, feed_lines, rows_of
 from tillmark import Warehouse
 from tillmark.functions import fields
 from tillmark.plans.consolidation import consolidate
-from tillmark.plans.exports import current_export, export_delimited
+from tillmark.plans.exports import export_delimited
 from tillmark.plans.loading import import_table, load, load_files, stage_feeds
 from tillmark.schemas import FEEDS, RETAIL_FEEDS
 from tillmark.sources.delimited import Dialect
@@ -87,8 +87,8 @@ def test_a_restart_appends_nothing_twice(shop, stopped_before_commit):
 
 def test_every_line_is_staged_or_quarantined_once(awkward_warehouse):
     lines = awkward_warehouse["import_lines"]
-    for _ in range(2):
-        stage_feeds(awkward_warehouse, lines)
+    for arrived in (lines.where("line_id < 900"), lines, lines):
+        stage_feeds(awkward_warehouse, arrived)
     tables = ["quarantine", *(f"staged_{feed}" for feed in FEEDS)]
     placed = [row for name in tables for row in rows_of(awkward_warehouse[name].select("line_id"))]
     assert sorted(placed) == rows_of(lines.select("line_id"))
@@ -98,8 +98,9 @@ def test_lines_are_numbered_across_files_and_splits(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
     for name, numbers in {"a": range(1, 4), "b": range(4, 900), "c": range(900, 905)}.items():
         (tmp_path / name).write_text("\r\n".join(map(str, numbers)))
-    lines = read_lines(spark, {"notes": str(tmp_path)}).select("line_id", "line_text")
-    assert rows_of(lines) == [(number, str(number)) for number in range(1, 905)]
+    lines = read_lines(spark, {"notes": str(tmp_path)}).select("line_id", "line_text", "line_no")
+    in_file = [*range(1, 4), *range(1, 897), *range(1, 6)]
+    assert rows_of(lines) == [(at, str(at), place) for at, place in enumerate(in_file, start=1)]
 
 
 def test_files_fill_an_empty_warehouse(spark, tmp_path):
@@ -125,7 +126,7 @@ def test_an_export_loads_into_another_warehouse(spark, warehouse_of, tmp_path):
     source = warehouse_of(peers=[(text, date(2000, 1, 1)) for text in TEXTS])
     export_delimited(source, "peers", f"{tmp_path}/export")
     copy = Warehouse(spark, tmp_path / "copy")
-    import_table(copy, "peers", current_export(spark, f"{tmp_path}/export", "peers"), escaped=True)
+    import_table(copy, "peers", f"{tmp_path}/export/peers.txt", escaped=True)
     assert_same(copy["peers"], source["peers"])
 
 
@@ -168,3 +169,21 @@ def test_a_growing_folder_is_loaded_file_by_file_once(warehouse_of, tmp_path):
         (inbox / name).write_text(f"{store}\t1\t5\t6\n")
         import_table(warehouse, "store_prices", str(inbox))
     assert [row[0] for row in rows_of(warehouse["store_prices"])] == [1, 1, 2]
+
+
+def test_lines_that_have_grown_are_applied_and_quarantined_once(shop):
+    warehouse, lines = shop
+    first = rows_of(load(warehouse, lines.where("line_id != 2"), RETAIL_FEEDS))
+    grown = rows_of(load(warehouse, lines, RETAIL_FEEDS))
+    assert grown == sorted([*first, (2, "receipt_lines", "accepted")])
+    assert rows_of(load(warehouse, lines, ["receipt_lines"])) == grown[:3]
+    assert (warehouse["receipt_lines"].count(), warehouse["quarantine"].count()) == (2, 7)
+
+
+def test_a_file_that_has_grown_loads_only_its_new_lines_even_equal_ones(warehouse_of, tmp_path):
+    warehouse, file = warehouse_of(product_grid=[(1,)]), tmp_path / "prices"
+    for lines in (["1\t1\t5\t6", "junk"], ["1\t1\t5\t6", "junk", "1\t1\t5\t6", "2\t1\t5\t6"]):
+        file.write_text("\n".join(lines))
+        assert import_table(warehouse, "store_prices", str(file)).count() == len(lines)
+    assert [row[0] for row in rows_of(warehouse["store_prices"])] == [1, 1, 2]
+    assert warehouse["quarantine"].count() == 1

@@ -12,11 +12,11 @@ from tillmark.operators import skew
 from tillmark.operators.cooccurrence import item_sets, item_slots, neighbour_scores, pair_counts
 from tillmark.operators.ordering import (
     RANGE,
-    append_with_ids,
     in_ranges,
     with_position,
     with_previous,
     with_running_totals,
+    with_total_before,
 )
 
 pytestmark = pytest.mark.usefixtures("spread_out")
@@ -40,12 +40,10 @@ def test_positions_continue_across_ranges(rows):
     ]
 
 
-def test_appended_ids_follow_the_highest_or_start_at_one(rows):
-    new = rows.where("key = 'rare'").selectExpr("key", "value", "id AS arrival")
-    grown = append_with_ids(rows, new, "id", ["arrival"])
-    assert rows_of(grown)[-2:] == [(10_000, "rare", 9), (10_001, "rare", None)]
-    first = append_with_ids(rows.limit(0), new, "id", ["arrival"])
-    assert rows_of(first) == [(1, "rare", 9), (2, "rare", None)]
+def test_tied_rows_take_turns_in_the_total_before_them(rows):
+    placed = with_total_before(rows.withColumn("size", F.lit(2)), ["key"], "size", "start")
+    expected = [(2 * at, key) for at, key in enumerate(sorted(row[1] for row in ROWS))]
+    assert rows_of(placed.select("start", "key")) == expected
 
 
 def test_a_hot_key_spans_several_ranges(rows):

@@ -1,6 +1,8 @@
 """The physical plans have the properties that the jobs rely on at scale."""
 
+import re
 from bisect import bisect_right
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
@@ -8,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_scalable, plan_of, rows_of
 from tillmark.operators.skew import even_cuts, lookup, with_cuts_reached
-from tillmark.queries import retail, school
+from tillmark.plans.school import SchoolReports
+from tillmark.queries import loading, retail, school
+from tillmark.schemas import FEEDS
 
 ROWS = 60_000
 
@@ -57,8 +61,30 @@ def test_recent_purchases_are_cut_before_the_shuffle(spark, sample_dir):
     assert "row_number(), 3, Partial" in plan
 
 
-def test_the_groups_view_reads_the_receipt_lines_once(spark, sample_dir):
-    assert plan_of(retail.groups_view_spec(spark, sample_dir)).count("/receipt_lines.parquet") == 1
+@pytest.mark.parametrize("query", [retail.groups_view, retail.offer_cross_sell])
+def test_the_receipt_lines_are_read_once_and_summed_within_the_timelines_shuffle(
+    spark, sample_dir, written_plans, spread_out, query
+):
+    query(spark, sample_dir)
+    plans = "".join(written_plans)
+    assert plans.count("/receipt_lines.parquet") == 1
+    assert not re.search(r"hashpartitioning\(customer_id#\w+, transaction_id", plans)
+
+
+def test_staging_reads_the_lines_once_and_parses_each_feed_once(spark, sample_dir, written_plans):
+    loading.import_quarantine(spark, sample_dir)
+    plans = "".join(written_plans)
+    assert plans.count("/import_lines.parquet") == 1
+    assert plans.count("explode(array(split(") == len(FEEDS)
+
+
+def test_a_report_on_one_day_opens_only_that_days_files(spark, warehouse_of, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    warehouse = warehouse_of(time_tracking=[(at, "ann", date(2023, 3, at), 0, 1) for at in (1, 2)])
+    warehouse.publish("time_tracking", warehouse["time_tracking"])
+    report = SchoolReports(warehouse, date(2023, 3, 2)).stayed_all_day()
+    assert re.search(r"PartitionFilters: \[[^]]*= 2023-03-02", plan_of(report))
+    assert rows_of(report) == [("ann", 1)]
 
 
 def test_dates_and_columns_reach_the_scan(spark, sample_dir, configure):

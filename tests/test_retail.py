@@ -2,20 +2,19 @@
 
 from collections import Counter
 from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import pytest
 
 from tests.helpers import assert_same, feed_lines, rows_of, run_sql
-from tillmark import Reading
-from tillmark.operators import skew
+from tillmark import Reading, Warehouse
 from tillmark.operators.retail import customers
 from tillmark.operators.retail.facts import BusyCustomers
 from tillmark.operators.retail.groups import MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.plans.analysis import RetailAnalysis
 from tillmark.plans.loading import load
-from tillmark.plans.retail import OfferSettings, refresh_history, run_offers
-from tillmark.queries import QUERIES
+from tillmark.plans.retail import OfferSettings, refresh_history, run_offers, settle_offers
 from tillmark.queries.standard import ANALYSIS_DATE, NEXT_ANALYSIS_DATE, OFFERS
 from tillmark.queries.statements import statement
 from tillmark.schemas import RETAIL_FEEDS
@@ -118,26 +117,21 @@ def test_only_the_written_rule_counts_the_last_day_of_a_period(analysis_of, read
     ("reading", "view"), [(Reading.CODE, "groups_view"), (Reading.SPEC, "groups_view_spec")]
 )
 def test_splitting_busy_customers_changes_nothing(
-    awkward_warehouse, awkward_dir, monkeypatch, everyone, reading, view
+    awkward_warehouse, awkward_dir, everyone, reading, view
 ):
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 0)
     analysis = RetailAnalysis(awkward_warehouse, ANALYSIS_DATE, reading)
-    busy = BusyCustomers.find(analysis.cards, analysis.transactions, ANALYSIS_DATE)
-    assert busy.ids == [0] and len(busy.cuts) > 10
+    assert analysis.busy.ids == [0] and len(analysis.busy.cuts) > 10
     if everyone:
-        all_busy = BusyCustomers(list(range(60)), busy.cuts[::4])
-        monkeypatch.setattr(BusyCustomers, "find", lambda *_: all_busy)
+        analysis.busy = BusyCustomers(list(range(60)), analysis.busy.cuts[::4])
     assert_same(analysis.groups(), run_sql(awkward_dir, statement(view)))
 
 
-@pytest.mark.parametrize("name", ["reward_group", "offer_cross_sell", "retail_offer_run_spec"])
-def test_offers_with_the_house_card_split(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 0)
-    assert_same(QUERIES[name](spark, awkward_dir), run_sql(awkward_dir, statement(name)))
+def test_the_house_card_of_the_sample_tables_is_sliced(spark, sample_dir):
+    busy = RetailAnalysis(Warehouse(spark, sample_dir), ANALYSIS_DATE).busy
+    assert len(busy.ids) == 1 and len(busy.cuts) > 10
 
 
-def test_a_busy_customer_may_have_no_purchase_by_the_analysis_date(analysis_of, monkeypatch):
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 5)
+def test_a_busy_customer_may_have_no_purchase_by_the_analysis_date(analysis_of):
     analysis = analysis_of(
         [(0, 1, 1, 0)] + [(1, 1, -1, 0)] * 9,
         product_grid=[(1, None, 1)],
@@ -177,6 +171,30 @@ def test_the_offer_run_publishes_every_table_or_none(
         assert_same(published[name], run_sql(awkward_dir, statement(stated_by)))
 
 
+def test_offers_are_settled_by_the_first_purchase_that_meets_them(spark, warehouse_of):
+    start, end, second = datetime(2022, 9, 1), datetime(2022, 10, 1), timedelta(seconds=1)
+    purchases = [(99, start - second), (19, start), (20, end), (99, end), (99, end + second)]
+    warehouse = warehouse_of(
+        cards=[(0, 7), (1, 7)],
+        card_transactions=[(at, at % 2, *purchase) for at, purchase in enumerate(purchases)],
+        product_grid=[(1, None, 1), (2, None, 1), (3, None, 2)],
+        receipt_lines=[(1, 2, -1, -4), (2, 1, 1, "0.1"), (2, 2, 1, 10), (2, 3, 1, 5), (3, 1, -1, -8)],
+    )
+    book = spark.sql(
+        """FROM VALUES (7, 'average_check', 1, NULL, 20, NULL), (7, 'cross_sell', 1, 2, NULL, NULL),
+                       (7, 'visit_frequency', 1, NULL, NULL, 3), (8, 'average_check', 1, NULL, 0, NULL)
+           AS book(customer_id, offer_kind, group_id, sku_id, required_check_measure,
+                   required_transactions_count)
+           SELECT *, 5 AS offer_discount_depth"""
+    )
+    assert rows_of(settle_offers(warehouse, book, Campaign(start, end))) == [
+        (7, "average_check", 1, 5, 3, 2, Decimal("10.1"), Decimal("0.51")),
+        (7, "cross_sell", 1, 5, 3, 2, 10, Decimal("0.5")),
+        (7, "visit_frequency", 1, 5, 3, 3, -8, 0),
+        (8, "average_check", 1, 5, 0, None, 0, 0),
+    ]
+
+
 def test_a_refreshed_history_equals_a_rebuilt_one(spark, awkward_warehouse, stopped_before_commit):
     warehouse = awkward_warehouse
 

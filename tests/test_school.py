@@ -69,6 +69,12 @@ def test_the_signed_ledger_gives_the_same_balances(reports_of):
         assert rows_of(reports.points_balance(from_signed)) == [("ann", -1), ("bob", 1), ("cy", 0)]
 
 
+def test_negative_totals_keep_their_sign_in_the_balances(reports_of):
+    transfers = [("ann", "bob", -2), ("cy", "bob", -1), ("bob", "cy", -4)]
+    reports = reports_of(peer_links=[(at, "points", *it) for at, it in enumerate(transfers)])
+    assert rows_of(reports.points_balance(from_signed=True)) == [("ann", -2), ("bob", -1), ("cy", 3)]
+
+
 def test_absences_and_stays_run_between_neighbouring_swipes(reports_of):
     yesterday = date(2023, 3, 10)
     swipes = [(0, 1), (100, 2), (200, 2), (500, 1), (500, 2), (900, 1), (950, 2)]

@@ -11,8 +11,9 @@ from tests.helpers import frame, rows_of
 from tillmark import Warehouse
 from tillmark.scratch import materialize, scratch_folder, scratch_scope
 from tillmark.session import concurrently
-from tillmark.sources import warehouse as warehouse_module
-from tillmark.sources.warehouse import Append, ConflictError, Log, Replace, Upsert
+from tillmark.sources import tables
+from tillmark.sources.tables import Append, Log, Replace, Upsert
+from tillmark.sources.warehouse import ConflictError
 
 
 def peers(spark, *names):
@@ -23,6 +24,10 @@ def nicknames(warehouse):
     return [name for name, _ in rows_of(warehouse["peers"])]
 
 
+def folders_of(rows):
+    return {Path(file).parent for file in rows.inputFiles()}
+
+
 def test_append_builds_on_the_source_without_changing_it(spark, warehouse_of, tmp_path):
     warehouse = warehouse_of(peers=[("ann",)])
     warehouse.commit({"peers": Append(peers(spark, "bob"))})
@@ -64,7 +69,7 @@ def test_writers_share_a_log_without_conflict(spark, warehouse_of):
 
 
 def test_upserts_match_null_keys_and_are_folded_in(spark, warehouse_of, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
     warehouse, expected = warehouse_of(), {}
     for step, keys in enumerate([[1, None], [None, 2], [2, 3], [1], [None]]):
         rows = spark.createDataFrame([(key, step) for key in keys], "key int, step int")
@@ -72,7 +77,31 @@ def test_upserts_match_null_keys_and_are_folded_in(spark, warehouse_of, monkeypa
         expected |= dict.fromkeys(keys, step)
         stored = rows_of(warehouse.reopened()["latest"])
         assert dict(stored) == expected and len(stored) == len(expected)
-    assert len({Path(file).parent for file in warehouse["latest"].inputFiles()}) == 2
+    assert len(folders_of(warehouse["latest"])) == 3
+
+
+def test_small_upserts_leave_a_large_table_where_it_is(spark, warehouse_of, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    warehouse, rows = warehouse_of(), spark.range(50_000).selectExpr("id", "hash(id) AS value")
+    (base,) = folders_of(warehouse.publish("large", rows))
+    for key in range(5):
+        change = spark.range(key, key + 1).selectExpr("id", "0 AS value")
+        warehouse.commit({"large": Upsert(change, ["id"], removed=spark.range(key + 1, key + 2))})
+    assert base in folders_of(warehouse["large"]) and len(folders_of(warehouse["large"])) == 3
+    assert rows_of(warehouse["large"].where("id <= 5")) == [(key, 0) for key in range(5)]
+
+
+def test_the_manifest_stays_bounded_and_bookmarks_outlast_merging(
+    spark, warehouse_of, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    warehouse = warehouse_of()
+    for name in "abcdefg":
+        copy = {"copy": Replace(spark.range(1))} if name == "b" else {}
+        warehouse.commit({"peers": Append(peers(spark, name)), **copy}, None, {"copy": ["peers"]})
+    sizes = [path.stat().st_size for path in sorted(tmp_path.glob("warehouse/_commits/*.json"))]
+    assert len(set(sizes[2:])) == 1 and nicknames(warehouse) == list("abcdefg")
+    assert nicknames(warehouse.appended_since("copy")) == list("cdefg")
 
 
 def test_bookmarks_yield_appended_rows_until_an_input_is_replaced(spark, warehouse_of):

@@ -12,24 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators.retail.groups import MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.plans import exports, intake, loading
-from tillmark.plans.batches import unseen_lines
 from tillmark.plans.consolidation import consolidate
+from tillmark.plans.first_run import set_up_retail
 from tillmark.plans.retail import (
+    OFFER_BOOK,
     OFFER_KINDS,
     VIEWS,
     OfferSettings,
     publish_offers,
     publish_views,
     refresh_history,
+    refresh_views,
     run_offers,
+    settle_offers,
 )
-from tillmark.plans.school import REPORTS, run_reports
+from tillmark.plans.school import REPORTS, run_reports, run_school_day
 from tillmark.queries import QUERIES
 from tillmark.reading import Reading
 from tillmark.schemas import AUTOTEST_CALLS, REVIEW_CALLS, TABLES
 from tillmark.scratch import scratch_scope
 from tillmark.session import build_session
 from tillmark.sources.delimited import FORMATS, Dialect
+from tillmark.sources.feeds import read_lines
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import retail, school
 from tillmark.streaming.runner import read_stream
@@ -41,6 +45,7 @@ STREAMS = {
     "outcomes": (school.keep_outcomes, "check_events"),
     "presence": (school.keep_presence, "time_tracking"),
     "transactions": (retail.import_transactions, "import_lines"),
+    "views": (retail.keep_views, "import_lines"),
     "activity": (retail.keep_activity, "card_transactions"),
 }
 
@@ -52,13 +57,22 @@ def _tally(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy(*columns).count().orderBy(*columns)
 
 
+def _paths(args: Arguments) -> dict[str, str]:
+    return dict(item.partition("=")[::2] for item in args.files)
+
+
 def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Append headerless delimited files to their tables, and quarantine the refused lines."""
-    paths = dict(item.partition("=")[::2] for item in args.files)
-    verdicts = loading.load_files(warehouse, paths, Dialect(args.delimiter, args.escaped))
+    verdicts = loading.load_files(warehouse, _paths(args), Dialect(args.delimiter, args.escaped))
     return _tally(verdicts, "feed", "verdict")
 
 
+def _setup(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Load the nine files of a retail database, and publish the four views from them."""
+    set_up_retail(warehouse, args.folder, args.escaped)
+    return _tally(warehouse[loading.LOAD_LOG], "verdict")
+
+
 def _consolidate(warehouse: Warehouse, _: Arguments) -> None:
     """Build cards, products, events and links from the normalised tables that were loaded."""
     print("published:", ", ".join(consolidate(warehouse)) or "nothing")
@@ -70,8 +84,7 @@ def _export(warehouse: Warehouse, args: Arguments) -> DataFrame:
         figures = exports.export_table(warehouse, args.table, args.path, args.format)
     else:
         figures = exports.export_delimited(warehouse, args.table, args.path, args.delimiter)
-    label = args.format or exports.DELIMITED
-    print(exports.current_export(warehouse.spark, args.path, args.table, label))
+    print(exports.export_folder(args.path, args.table, args.format or exports.DELIMITED))
     return figures
 
 
@@ -101,28 +114,48 @@ def _offers(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return _tally(book, "offer_kind")
 
 
+def _settle(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Find the purchases that met the offers of the offer book, and the rewards owed."""
+    settled = settle_offers(warehouse, warehouse[OFFER_BOOK], Campaign(args.start, args.end))
+    return settled.groupBy("offer_kind").sum("reward_amount")
+
+
+def _refresh(warehouse: Warehouse, args: Arguments) -> None:
+    """Bring the four retail views up to date for the customers that new rows concern."""
+    refresh_views(warehouse, args.as_of)
+
+
 def _history(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Bring the stored purchase history up to date with what has been loaded."""
     return _tally(refresh_history(warehouse, args.as_of), "action")
 
 
+def _requests(args: Arguments) -> dict[str, dict]:
+    named = (item.partition("=") for item in args.reports)
+    return {name: json.loads(parameters or "{}") for name, _, parameters in named}
+
+
 def _reports(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Publish school reports, each as its own table."""
-    named = (item.partition("=") for item in args.reports)
-    requests = {name: json.loads(parameters or "{}") for name, _, parameters in named}
-    return run_reports(warehouse, args.today, requests)
+    return run_reports(warehouse, args.today, _requests(args))
+
+
+def _day(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Take in the school's feeds and calls, judge XP, settle the ledger and publish reports."""
+    lines = read_lines(warehouse.spark, _paths(args))
+    return run_school_day(warehouse, lines, args.today, _requests(args))
 
 
 def _reviews(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Record files of review calls as checks and events, and pay for the reviews."""
-    lines, files = unseen_lines(warehouse, {REVIEW_CALLS.name: args.path})
-    return _tally(intake.record_review_calls(warehouse, lines, pay=True, files=files), "verdict")
+    lines = read_lines(warehouse.spark, {REVIEW_CALLS.name: args.path})
+    return _tally(intake.record_review_calls(warehouse, lines, pay=True), "verdict")
 
 
 def _autotests(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Record files of autotest calls as events."""
-    lines, files = unseen_lines(warehouse, {AUTOTEST_CALLS.name: args.path})
-    return _tally(intake.record_autotest_calls(warehouse, lines, files), "verdict")
+    lines = read_lines(warehouse.spark, {AUTOTEST_CALLS.name: args.path})
+    return _tally(intake.record_autotest_calls(warehouse, lines), "verdict")
 
 
 def _ledger(warehouse: Warehouse, _: Arguments) -> DataFrame:
@@ -147,8 +180,17 @@ def _query(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return warehouse.publish(f"query_{args.name}", QUERIES[args.name](warehouse.spark, tables))
 
 
+def _add_date_option(option: Callable) -> None:
+    option("--as-of", type=datetime.fromisoformat, help="by default the stored analysis date")
+
+
+def _add_report_options(option: Callable) -> None:
+    option("reports", nargs="+", metavar="REPORT[=JSON]", help=", ".join(REPORTS))
+    option("--today", type=date.fromisoformat, required=True)
+
+
 def _add_view_options(option: Callable) -> None:
-    option("--as-of", type=datetime.fromisoformat, required=True, help="the analysis date")
+    _add_date_option(option)
     option("--reading", type=Reading, choices=list(Reading), default=Reading.CODE)
     option("--margin", default="all", help="period, transaction, or anything else for all history")
     option("--margin-days", type=int, default=MarginMethod.days)
@@ -186,6 +228,10 @@ def _parser() -> argparse.ArgumentParser:
     option("--delimiter", help="by default a tab for retail tables and a space for school tables")
     option("--escaped", action="store_true", help="the files use backslash escapes, as exports do")
 
+    option = command("setup", _setup)
+    option("folder")
+    option("--escaped", action="store_true", help="the files use backslash escapes, as exports do")
+
     command("consolidate", _consolidate)
 
     option = command("export", _export)
@@ -203,12 +249,17 @@ def _parser() -> argparse.ArgumentParser:
     _add_view_options(option)
     _add_offer_options(option)
 
-    option = command("history", _history)
-    option("--as-of", type=datetime.fromisoformat, required=True, help="the analysis date")
+    option = command("settle", _settle)
+    option("start", type=datetime.fromisoformat, help="when the campaign began")
+    option("end", type=datetime.fromisoformat, help="when it ended, inclusive")
 
-    option = command("reports", _reports)
-    option("reports", nargs="+", metavar="REPORT[=JSON]", help=", ".join(REPORTS))
-    option("--today", type=date.fromisoformat, required=True)
+    _add_date_option(command("history", _history))
+    _add_date_option(command("refresh", _refresh))
+    _add_report_options(command("reports", _reports))
+
+    option = command("day", _day)
+    _add_report_options(option)
+    option("--feed", dest="files", action="append", required=True, metavar="FEED=PATH")
 
     command("reviews", _reviews)("path")
     command("autotests", _autotests)("path")

@@ -29,6 +29,19 @@ class Folder:
     def holds_file(self, name: str) -> bool:
         return self._fs.isFile(self._child(name))
 
+    def is_empty(self) -> bool:
+        return not self._fs.listStatusIterator(self._as_path(self.path)).hasNext()
+
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._fs.getContentSummary(self._as_path(self.path)).getLength()
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that nothing has yet. Names may be whole paths."""
+        self._fs.mkdirs(self._child(target).getParent())
+        if self.holds(target) or not self._fs.rename(self._child(source), self._child(target)):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:

@@ -59,6 +59,7 @@ class Kind:
     ``marks`` are the characters other than digits that the text can hold, or None for any. A feed
     must fit ``pattern``, and ``normalise`` turns what it may write into the one standard form.
     ``encode`` and ``decode`` are the steps around the cast, where a cast alone will not do.
+    ``exported`` fits the values that a table can hold, and an export write, but no feed may have.
     """
 
     sql_type: str
@@ -67,6 +68,7 @@ class Kind:
     normalise: Callable[[Column], Column] = _unchanged
     encode: Callable[[Column], Column] = _unchanged
     decode: Callable[[Column], Column] = _unchanged
+    exported: str | None = None
 
     def can_hold(self, character: str) -> bool:
         return self.marks is None or character in self.marks
@@ -78,11 +80,12 @@ class Kind:
         """The inverse of ``to_text``, for any value that a table can hold."""
         return self.decode(text).try_cast(self.sql_type)
 
-    def from_feed(self, text: Column) -> Column:
+    def from_feed(self, text: Column, is_export: bool = False) -> Column:
         """The value of untrusted text; null unless it is well-formed and fits the type."""
         if self.pattern is None:
             return text
-        return F.when(matches(text, self.pattern), self.from_text(self.normalise(text)))
+        pattern = f"{self.pattern}|{self.exported}" if is_export and self.exported else self.pattern
+        return F.when(matches(text, pattern), self.from_text(self.normalise(text)))
 
 
 TEXT = Kind("string")
@@ -91,10 +94,18 @@ INT = Kind("int", marks="-", pattern="-?[0-9]+")
 LONG = Kind("bigint", marks="-", pattern="-?[0-9]+")
 AMOUNT = Kind("decimal(18,6)", marks="-.", pattern=r"-?[0-9]+(\.[0-9]+)?")
 DATE = Kind("date", marks="+-", pattern=_ISO_DATE)
-CLOCK = Kind("int", marks="-:", pattern=_CLOCK, encode=_clock_text, decode=_clock_seconds)
+CLOCK = Kind(
+    "int",
+    marks="-:",
+    pattern=_CLOCK,
+    encode=_clock_text,
+    decode=_clock_seconds,
+    exported="-?[0-9]{2,6}:[0-5][0-9]:[0-5][0-9]",
+)
 TIMESTAMP = Kind(
     "timestamp_ntz",
     marks="+- :.",
     pattern=f"({_DAY_FIRST_DATE}|{_ISO_DATE}|{_YEAR_FIRST_DATE}) {_CLOCK}",
     normalise=_iso_timestamp,
+    exported=rf"{_ISO_DATE} {_CLOCK}\.[0-9]{{1,6}}",
 )

@@ -12,6 +12,7 @@ from tillmark.schemas import Layout
 
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
+ORPHAN = "orphan"
 DUPLICATE_KEY = "duplicate_key"
 
 

@@ -63,14 +63,6 @@ def highest_id(table: DataFrame, column: str) -> int:
     return table.agg(F.max(column)).first()[0] or 0
 
 
-def append_with_ids(
-    table: DataFrame, rows: DataFrame, column: str, order: Sequence[Column | str]
-) -> DataFrame:
-    """``table`` and ``rows``, whose ids in ``column`` continue the table's without gaps."""
-    numbered = with_position(rows, order, column, after=highest_id(table, column))
-    return table.union(numbered.select(*table.columns))
-
-
 def with_running_totals(
     ranged: DataFrame, order: Sequence[Column | str], values: Mapping[str, Column]
 ) -> DataFrame:

@@ -1,0 +1,30 @@
+"""Reading only those rows of a large table that a small batch refers to."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillmark.operators.skew import lookup
+
+# A scan is told up to this many keys one by one, and otherwise the range that holds them all.
+_LISTED_KEYS = 256
+
+
+class Probe:
+    """The non-null values of one column of a batch, which is read several times."""
+
+    def __init__(self, batch: DataFrame, column: str):
+        self.column, self._keys = column, batch.select(column).dropna()
+        found = [key for (key,) in self._keys.take(_LISTED_KEYS + 1)]
+        self._listed = found if len(found) <= _LISTED_KEYS else None
+        if self._listed is None:
+            self._range = self._keys.agg(F.min(column), F.max(column)).first()
+
+    def may_match(self) -> Column:
+        """A filter that Parquet statistics can answer, and that every matching row passes."""
+        key = F.col(self.column)
+        return key.between(*self._range) if self._listed is None else key.isin(self._listed)
+
+    def matches(self, rows: DataFrame) -> DataFrame:
+        """Exactly those ``rows`` whose column of the same name has one of the values."""
+        near = rows.where(self.may_match())
+        return lookup(near, self._keys.distinct(), [self.column], "left_semi").select(*rows.columns)

@@ -1,5 +1,6 @@
 """Customer profiles: spend, visit frequency, churn, segment and primary store."""
 
+import json
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import product
@@ -31,6 +32,7 @@ SEGMENT_NUMBERS: SegmentNumbers = {
         product(reversed(CHECK_TIERS), reversed(FREQUENCY_TIERS), CHURN_TIERS), start=1
     )
 }
+LABELS = ("customer_average_check_segment", "customer_frequency_segment", "customer_churn_segment")
 NO_SEGMENT = 0
 NOT_YET_A_CUSTOMER = -1
 
@@ -84,29 +86,48 @@ def customer_activity(cards: DataFrame, transactions: DataFrame, *keys: str) ->
     return per_card.groupBy("customer_id", *keys).agg(*merged_activity())
 
 
-def activity_with_stores(cards: DataFrame, transactions: DataFrame) -> DataFrame:
-    """``customer_activity`` with the most visited store, its share and the primary store.
+def visit_totals(cards: DataFrame, transactions: DataFrame, as_of: datetime) -> DataFrame:
+    """Purchase totals per customer and store, apart for those ``analysed`` and all the others."""
+    marked = transactions.withColumn("analysed", made_by(as_of))
+    return customer_activity(cards, marked, "analysed", "transaction_store_id")
 
-    Equally visited stores are told apart by the latest visit, then by the larger id. The primary
-    store is the only one named by the last three purchases, or else the most visited one.
+
+def overall_activity(visits: DataFrame) -> DataFrame:
+    """Rows of ``visit_totals`` added up per customer."""
+    return visits.groupBy("customer_id").agg(*merged_activity())
+
+
+def last_purchases(
+    cards: DataFrame, transactions: DataFrame, count: int, with_ties: bool = False
+) -> DataFrame:
+    """Each customer's last ``count`` purchases; ``with_ties``, and all made at the same instants.
+
+    Each card's purchases are cut first, in the tasks that read them.
+    """
+    order, ranking = (latest_first()[:1], F.rank) if with_ties else (latest_first(), F.row_number)
+    per_card = top_per_group(transactions, ["customer_card_id"], order, count, ranking)
+    held = customer_purchases(cards, per_card)
+    return top_per_group(held, ["customer_id"], order, count, ranking)
+
+
+def activity_with_stores(visits: DataFrame, cards: DataFrame, transactions: DataFrame) -> DataFrame:
+    """``overall_activity`` with the most visited store, its share and the primary store.
+
+    ``visits`` are the totals of ``transactions``. Equally visited stores are told apart by the
+    latest visit, then by the larger id. The primary store is the only one named by the last three
+    purchases, or else the most visited one.
     """
     store = F.col("transaction_store_id")
     busiest = F.max(F.struct("transaction_count", "last_purchase", store))
     activity = (
-        customer_activity(cards, transactions, "transaction_store_id")
-        .groupBy("customer_id")
+        visits.groupBy("customer_id")
         .agg(
             *merged_activity(),
             busiest["transaction_store_id"].alias("top_store"),
             (F.max("transaction_count") / F.sum("transaction_count")).alias("top_store_share"),
         )
     )
-    recent_per_card = top_per_group(
-        transactions, ["customer_card_id"], latest_first(), _RECENT_VISITS
-    )
-    recent = top_per_group(
-        customer_purchases(cards, recent_per_card), ["customer_id"], latest_first(), _RECENT_VISITS
-    )
+    recent = last_purchases(cards, transactions, _RECENT_VISITS)
     habits = recent.groupBy("customer_id").agg(
         F.when(F.min(store) == F.max(store), F.min(store)).alias("recent_store")
     )
@@ -212,16 +233,18 @@ def with_segments(
             "customer_churn_segment": F.when(churn.denominator != 0, churn_tier),
         }
     )
-    number_of = F.str_to_map(
-        F.lit(",".join(f"{'/'.join(labels)}:{number}" for labels, number in numbers.items()))
-    )
-    labels = F.concat_ws(
-        "/",
-        "customer_average_check_segment",
-        "customer_frequency_segment",
-        "customer_churn_segment",
-    )
-    return labelled.withColumn("customer_segment", F.try_element_at(number_of, labels).cast("int"))
+    listed = json.dumps({"/".join(labels): number for labels, number in numbers.items()})
+    number_of, labels = F.from_json(F.lit(listed), "map<string, int>"), F.concat_ws("/", *LABELS)
+    return labelled.withColumn("customer_segment", F.try_element_at(number_of, labels))
+
+
+def numbers_from(segments: DataFrame) -> SegmentNumbers:
+    """The numbers that a table gives to the 27 combinations of labels; of several, the lowest."""
+    tiers = CHECK_TIERS, FREQUENCY_TIERS, CHURN_TIERS
+    for name, labels in zip(LABELS, tiers, strict=True):
+        segments = segments.where(F.col(name).isin(*labels))
+    lowest = segments.groupBy(*LABELS).agg(F.min("customer_segment"))
+    return {tuple(labels): number for *labels, number in lowest.collect()}
 
 
 def customer_profiles(

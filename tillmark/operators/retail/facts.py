@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tillmark.functions.exact import margin, quotient
 from tillmark.functions.literals import array_literal
 from tillmark.functions.times import DAY_MICROS, epoch_micros, timestamp
-from tillmark.operators.retail.customers import customer_activity, customer_purchases, made_by
-from tillmark.operators.retail.history import in_history
+from tillmark.operators.retail.customers import customer_purchases
+from tillmark.operators.retail.history import group_sales, in_history
 from tillmark.operators.skew import (
     even_cuts,
     hot_keys,
@@ -64,14 +64,14 @@ class BusyCustomers:
     cuts: Sequence[int]
 
     @classmethod
-    def find(cls, cards: DataFrame, transactions: DataFrame, as_of: datetime) -> BusyCustomers:
-        """Find them from the transactions alone, before any receipt line is read."""
-        sizes = customer_activity(cards, transactions)
-        busy = hot_keys(sizes, "customer_id", "transaction_count", transactions.count())
+    def find(
+        cls, activity: DataFrame, purchase_count: int, cards: DataFrame, analysed: DataFrame
+    ) -> BusyCustomers:
+        """Find them from the customers' purchase totals, before any receipt line is read."""
+        busy = hot_keys(activity, "customer_id", "transaction_count", purchase_count)
         if not busy:
             return cls([], [])
-        their_cards = cards.where(F.col("customer_id").isin(*busy))
-        theirs = customer_purchases(their_cards, transactions.where(made_by(as_of)))
+        theirs = customer_purchases(cards.where(F.col("customer_id").isin(*busy)), analysed)
         moment = epoch_micros(F.col("transaction_datetime"))
         return cls(sorted(busy), even_cuts(theirs, moment, sum(busy.values())))
 
@@ -87,6 +87,7 @@ def group_facts(
     reading: Reading,
     busy: BusyCustomers,
     amounts: Sequence[str] = AMOUNTS,
+    per_line: bool = False,
 ) -> DataFrame:
     """One row of totals per customer and group. ``busy`` affects the balance, never the result.
 
@@ -94,6 +95,9 @@ def group_facts(
     from the last to the analysis date. ``long_gaps`` and ``long_gap_time`` count and add up the
     gaps between purchases that exceed the usual interval. Of the sums of money, which cost the
     most to carry along, only the named ``amounts`` are worked out.
+
+    ``sales`` are ``group_sales`` or, ``per_line``, ``line_sales``. Lines are summed after the
+    shuffle that the timelines need anyway.
     """
     if reading == Reading.SPEC:
         sales = sales.where(in_history(as_of))
@@ -102,6 +106,9 @@ def group_facts(
     piece = ["customer_id"]
     if busy.ids:
         timed, piece = _sliced(timed, busy), ["customer_id", "slice", "salt"]
+    timed = timed.repartition(*piece)
+    if per_line:
+        timed = group_sales(timed, "at", *piece[1:])
     timeline = _timeline(timed, piece, reading).drop(*set(AMOUNTS).difference(amounts))
     totals = [*_combined(timeline), *_long_gaps("1")]
     if busy.ids:
@@ -175,7 +182,6 @@ def _timeline(sales: DataFrame, piece: Sequence[str], reading: Reading) -> DataF
     amounts = "if(at IS NULL, NULL, array(group_summ_paid, group_summ, group_cost)) AS amounts"
     purchases = (
         sales.selectExpr("*", amounts)
-        .repartition(*piece)
         .withColumn("weight", has_weight.cast("int"))
         .selectExpr("*", "int(at IS NOT NULL) AS purchases", "at AS first_at", "at AS last_at")
     )

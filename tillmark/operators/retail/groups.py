@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.functions.exact import Ratio, margin, whole
+from tillmark.functions.exact import COST_TOTAL, Ratio, margin, whole
 from tillmark.functions.times import DAY_MICROS, micros_between, timestamp
 from tillmark.operators.retail.customers import in_days, latest_first
 from tillmark.operators.retail.facts import PAIR, reported
@@ -193,3 +193,21 @@ def margin_in_last_purchases(sales: DataFrame, as_of: datetime, count: int) -> D
             _margin_where(F.lit(True)).alias("group_margin_spec"),
         )
     )
+
+
+def customer_summaries(
+    profiles: DataFrame, history: DataFrame, periods_view: DataFrame, groups_view: DataFrame
+) -> DataFrame:
+    """One line per customer across the four views, with the group of the highest affinity."""
+    index = F.col("group_affinity_index")
+    favourite = F.min(F.struct(F.isnull(index), -index, "group_id"))["group_id"]
+    margins = groups_view.groupBy("customer_id").agg(
+        F.sum("group_margin").cast(COST_TOTAL).alias("margin"), favourite.alias("top_group_id")
+    )
+    summaries = profiles.select(
+        "customer_id", "customer_average_check", "customer_segment", "customer_primary_store"
+    )
+    for name, view in {"history_rows": history, "group_count": periods_view}.items():
+        counts = view.groupBy("customer_id").agg(F.count("*").alias(name))
+        summaries = summaries.join(counts, "customer_id", "left").fillna({name: 0})
+    return summaries.join(margins, "customer_id", "left")

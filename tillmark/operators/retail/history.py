@@ -18,10 +18,14 @@ _PURCHASE = ("customer_id", "transaction_id", "transaction_datetime")
 _SUMS = ("group_cost", "group_summ", "group_summ_paid")
 
 
-def line_sales(
-    purchases: DataFrame, lines: DataFrame, products: DataFrame, prices: DataFrame
-) -> DataFrame:
-    """Each receipt line with its purchase and group, and what it adds to that group's amounts.
+def sold_lines(purchases: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each receipt line of a known product and purchase, with that purchase and its group."""
+    grouped = lookup(lines, products.select("sku_id", "group_id"), ["sku_id"])
+    return lookup(grouped, purchases, ["transaction_id"])
+
+
+def line_sales(sold: DataFrame, prices: DataFrame) -> DataFrame:
+    """What each of ``sold_lines`` adds to the amounts of its purchase and group.
 
     A line counts once for each price that its store lists for the product. Prices are summed per
     shelf first, so repeated prices scale a line's amounts and never multiply rows. A line without
@@ -32,8 +36,6 @@ def line_sales(
         # In millionths: a product this wide keeps only six places, and the quantity has six.
         whole(F.sum("sku_purchase_price") * 1_000_000).alias("unit_cost"),
     )
-    grouped = lookup(lines, products.select("sku_id", "group_id"), ["sku_id"])
-    sold = lookup(grouped, purchases, ["transaction_id"])
     return (
         lookup(sold, shelves, SHELF, "left")
         .withColumn("priced", F.isnotnull("price_rows"))
@@ -52,9 +54,12 @@ def line_sales(
     )
 
 
-def group_sales(lines: DataFrame) -> DataFrame:
-    """``line_sales`` summed to one row per purchase and product group, with the same columns."""
-    return lines.groupBy(*_PURCHASE, "group_id").agg(
+def group_sales(lines: DataFrame, *carried: str) -> DataFrame:
+    """``line_sales`` summed to one row per purchase and product group, with the same columns.
+
+    ``carried`` are further columns that are the same for all lines of a purchase.
+    """
+    return lines.groupBy(*_PURCHASE, "group_id", *carried).agg(
         F.sum("group_cost").cast(COST_TOTAL).alias("group_cost"),
         F.sum("group_summ").cast(MONEY_TOTAL).alias("group_summ"),
         F.sum("group_summ_paid").cast(MONEY_TOTAL).alias("group_summ_paid"),
@@ -79,12 +84,13 @@ def touched_transactions(
     transactions: DataFrame,
     lines: DataFrame,
     added: Mapping[str, DataFrame],
-    previous_as_of: datetime,
+    previous_as_of: datetime | None = None,
 ) -> DataFrame:
-    """The transactions whose history can have changed since it was built at ``previous_as_of``.
+    """The transactions whose history can have changed since it was built.
 
     ``added`` holds the rows appended to each retail table since. A late price reaches back to
-    every sale from its shelf, a late card or product to every purchase that named it.
+    every sale from its shelf, a late card or product to every purchase that named it. If the
+    analysis date has moved on from ``previous_as_of``, all later purchases count too.
     """
     located = lookup(
         lookup(lines, added["store_prices"].select("sku_id").distinct(), ["sku_id"], "left_semi"),
@@ -94,11 +100,12 @@ def touched_transactions(
     causes = [
         added["card_transactions"],
         added["receipt_lines"],
-        transactions.where(~made_by(previous_as_of)),
         lookup(transactions, added["cards"], ["customer_card_id"], "left_semi"),
         lookup(lines, added["product_grid"], ["sku_id"], "left_semi"),
         lookup(located, added["store_prices"].select(*SHELF).distinct(), SHELF, "left_semi"),
     ]
+    if previous_as_of:
+        causes.append(transactions.where(~made_by(previous_as_of)))
     ids = stacked(cause.select("transaction_id") for cause in causes)
     return transactions.join(ids.distinct(), "transaction_id", "left_semi")
 

@@ -14,10 +14,8 @@ from tillmark.operators.retail import groups
 from tillmark.operators.retail.customers import (
     average_check,
     customer_activity,
-    customer_purchases,
-    latest_first,
+    last_purchases,
     made_by,
-    merged_activity,
     visit_interval,
 )
 from tillmark.operators.retail.facts import PAIR
@@ -125,8 +123,11 @@ def target_totals(
     moment = F.col("transaction_datetime")
     dated = transactions.where(moment.isNotNull() if reading == Reading.CODE else made_by(as_of))
     if target.method == "count":
-        last_purchases = _last_with_ties if reading == Reading.CODE else _last_exactly
-        return last_purchases(cards, dated, target.count)
+        recent = last_purchases(cards, dated, target.count, with_ties=reading == Reading.CODE)
+        return recent.groupBy("customer_id").agg(
+            F.count("transaction_summ").alias("amount_count"),
+            F.sum("transaction_summ").alias("amount_total"),
+        )
     if reading == Reading.CODE:
         newest_day = dated.agg(F.max(moment).cast("date").cast("timestamp_ntz")).scalar()
         not_after = (moment <= timestamp(target.last_day)) & (moment <= newest_day)
@@ -136,33 +137,6 @@ def target_totals(
     return customer_activity(cards, in_period)
 
 
-def _last_exactly(cards: DataFrame, transactions: DataFrame, count: int) -> DataFrame:
-    purchases = customer_purchases(cards, transactions)
-    return (
-        top_per_group(purchases, ["customer_id"], latest_first(), count)
-        .groupBy("customer_id")
-        .agg(
-            F.count("transaction_summ").alias("amount_count"),
-            F.sum("transaction_summ").alias("amount_total"),
-        )
-    )
-
-
-def _last_with_ties(cards: DataFrame, transactions: DataFrame, count: int) -> DataFrame:
-    """Simultaneous purchases are summed first, so that no number of ties can flood a task."""
-    instants = customer_activity(cards, transactions, "transaction_datetime")
-    newest_first = F.desc("transaction_datetime")
-    backwards = Window.partitionBy("customer_id").orderBy(newest_first)
-    so_far = F.sum("transaction_count").over(backwards)
-    return (
-        top_per_group(instants, ["customer_id"], [newest_first], count)
-        .withColumn("later_purchases", so_far - F.col("transaction_count"))
-        .where(F.col("later_purchases") < count)
-        .groupBy("customer_id")
-        .agg(*merged_activity())
-    )
-
-
 def reward_candidates(facts: DataFrame) -> DataFrame:
     """Each customer's groups, densely ranked by affinity, with the mean margin per purchase."""
     by_affinity = Window.partitionBy("customer_id").orderBy(groups.affinity().sort_key().desc())

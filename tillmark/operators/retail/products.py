@@ -45,18 +45,26 @@ def _with_share(counts: DataFrame) -> DataFrame:
 
 
 def sku_shares(lines: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:
-    """For each product sold, the share of its group's purchases that contain it.
+    """For each product sold, the share of its group's purchases that contain it."""
+    known = lookup(grouped_lines(lines, products), transactions, ["transaction_id"], "left_semi")
+    return shares_among(known)
 
-    One product stands for its group in each purchase, so both counts come from one aggregate.
+
+def shares_among(sold: DataFrame) -> DataFrame:
+    """``sku_shares`` from lines that already have their group and belong to known purchases.
+
+    One product stands for its group in each purchase, so both counts come from one aggregate. What
+    is gathered for a purchase is bounded by the products of one group.
     """
-    sold = grouped_lines(lines, products).distinct().join(transactions, "transaction_id", "semi")
-    in_purchase = Window.partitionBy("transaction_id", "group_id").orderBy("sku_id")
     per_sku = (
-        sold.withColumn("stands_for_group", F.row_number().over(in_purchase) == 1)
+        sold.dropna(subset="group_id")
+        .groupBy("transaction_id", "group_id")
+        .agg(F.collect_set("sku_id").alias("skus"))
+        .select("group_id", F.posexplode("skus").alias("place", "sku_id"))
         .groupBy("sku_id", "group_id")
         .agg(
             F.count("*").alias("sku_transactions"),
-            F.count_if("stands_for_group").alias("group_transactions"),
+            F.count_if(F.col("place") == 0).alias("group_transactions"),
         )
     )
     per_group = F.sum("group_transactions").over(Window.partitionBy("group_id"))

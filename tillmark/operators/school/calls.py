@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.fields import FAILURE, START, SUCCESS
+from tillmark.functions.fields import FAILURE, START, STATUSES, SUCCESS
 from tillmark.operators.admission import is_accepted, verdict
 from tillmark.operators.ordering import in_ranges, with_previous, with_running_totals
 from tillmark.operators.school.reviews import is_event, stage_states
@@ -23,12 +23,17 @@ def _with_completeness(calls: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def checks_named_by(calls: DataFrame, checks: DataFrame) -> DataFrame:
+    """The checks of those peers and tasks that the calls are about; no other can matter to them."""
+    return lookup(checks, calls.select("peer", "task").distinct(), ["peer", "task"], "left_semi")
+
+
 def open_reviews(checks: DataFrame, events: DataFrame) -> DataFrame:
-    """Each check whose review has begun and not finished, once per peer who began it."""
-    starts = events.where(is_event(P2P, START)).select("check_id", "checking_peer")
-    finished = events.where(is_event(P2P, SUCCESS, FAILURE)).select("check_id").distinct()
-    unfinished = lookup(starts, finished, ["check_id"], "left_anti").distinct()
-    return lookup(unfinished, checks, ["check_id"]).select("check_id", *TRIPLE).dropna()
+    """Each start of a review that has not finished, with its check and triple."""
+    logged = lookup(events.where(is_event(P2P, *STATUSES)), checks, ["check_id"])
+    starts = logged.where(F.col("status") == START).select("check_id", *TRIPLE).dropna()
+    finished = logged.where(F.col("status") != START).select("check_id").distinct()
+    return lookup(starts, finished, ["check_id"], "left_anti")
 
 
 def decide_review_calls(
@@ -83,7 +88,7 @@ def decide_review_calls(
 
 def latest_passed_reviews(checks: DataFrame, events: DataFrame) -> DataFrame:
     """Per peer and task, the latest check whose review succeeded and did not also fail."""
-    finishes = events.where(is_event(P2P, SUCCESS, FAILURE))
+    finishes = lookup(events.where(is_event(P2P, SUCCESS, FAILURE)), checks, ["check_id"], "semi")
     succeeded = stage_states(finishes).where(F.col("p2p_state") == SUCCESS)
     latest_first = [F.desc("check_date"), F.desc("end_secs"), F.desc("check_id")]
     latest = top_per_group(checks.join(succeeded, "check_id"), ["peer", "task"], latest_first, 1)

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.exact import percent
@@ -10,6 +10,7 @@ from tillmark.operators.graph import ancestor_chains, depths
 from tillmark.operators.school.reviews import FAILED, PASSED, has_outcome
 from tillmark.operators.skew import lookup
 from tillmark.reading import per_reading
+from tillmark.scratch import materialize
 
 
 def _in_block(title: str, block: str, then: str = "[0-9]+_") -> Column:
@@ -165,3 +166,64 @@ def prerequisite_gaps(outcomes: DataFrame, tasks: DataFrame) -> DataFrame:
             F.get("missing", 0).alias("nearest_missing"),
         )
     )
+
+
+def _progress(outcomes: DataFrame, peers: DataFrame) -> DataFrame:
+    """Per known peer and task with a dated check: the ``attempts`` and ``days`` to a first pass."""
+    turn = F.struct("check_date", "check_id")
+    dated = outcomes.dropna(subset=["task", "check_date"])
+    checks = materialize(
+        lookup(dated, _nicknames(peers), ["peer"], "left_semi").select(
+            "peer", "task", turn.alias("turn"), has_outcome(PASSED).alias("passed")
+        )
+    )
+    passes = checks.where("passed").groupBy("peer", "task").agg(F.min("turn").alias("first_pass"))
+    days = F.datediff(F.min("first_pass.check_date"), F.min("turn.check_date"))
+    return (
+        lookup(checks, passes, ["peer", "task"], "left")
+        .groupBy("peer", "task")
+        .agg(F.expr("sum(int(turn <= first_pass)) AS attempts"), days.alias("days"))
+    )
+
+
+def task_funnel(outcomes: DataFrame, peers: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Per task: the peers who could start it but have not, who tried it, and who passed it.
+
+    A peer can start a task once they have passed its parent, if it has one. For those who passed,
+    ``mean_attempts`` is the checks that it took, and ``p90_days`` the days within which nine in ten
+    went from their first check to their first pass.
+    """
+    progress = materialize(_progress(outcomes, peers))
+    passers = progress.dropna(subset="days")
+    curriculum = tasks.select(F.col("title").alias("task"), "parent_task")
+
+    # The percentile is read off a count per number of days, so a task's passers never meet.
+    of_task, count = Window.partitionBy("task"), F.col("count")
+    is_enough = 10 * F.sum(count).over(of_task.orderBy("days")) >= 9 * F.sum(count).over(of_task)
+    slowest = (
+        passers.groupBy("task", "days")
+        .count()
+        .select("task", F.when(is_enough, F.col("days")).alias("days"))
+        .groupBy("task")
+        .agg(F.min("days").alias("p90_days"))
+    )
+    entitled = passers.select("peer", F.col("task").alias("parent_task"), F.lit(1).alias("may"))
+    tried = (
+        lookup(lookup(progress, curriculum, ["task"]), entitled, ["peer", "parent_task"], "left")
+        .groupBy("task")
+        .agg(
+            F.count("*").alias("tried_peers"),
+            F.count("days").alias("passed_peers"),
+            F.avg("attempts").alias("mean_attempts"),
+            F.expr("count_if(may = 1 OR parent_task IS NULL) AS tried_when_able"),
+        )
+    )
+    able = F.when(F.isnull("parent_task"), peers.count()).otherwise(count)
+    return (
+        curriculum.join(entitled.groupBy("parent_task").count(), "parent_task", "left")
+        .join(tried, "task", "left")
+        .join(slowest, "task", "left")
+        .fillna(0, ["count", "tried_when_able", "tried_peers", "passed_peers"])
+        .withColumn("ready_peers", able - F.col("tried_when_able"))
+        .select("task", "ready_peers", "tried_peers", "passed_peers", "mean_attempts", "p90_days")
+    )

@@ -13,15 +13,10 @@ def xp_claims(events: DataFrame) -> DataFrame:
     return events.where(F.col("stage") == XP).select("event_id", "check_id", "xp_amount")
 
 
-def xp_allowances(outcomes: DataFrame, tasks: DataFrame) -> DataFrame:
-    """Per check, all that a claim is tested against: whether it passed, and its task's maximum."""
-    return lookup(outcomes, tasks.withColumnRenamed("title", "task"), ["task"], "left").select(
-        "check_id", has_outcome(PASSED).alias("passed"), "max_xp"
-    )
-
-
-def with_xp_verdict(claims: DataFrame, allowances: DataFrame) -> DataFrame:
+def with_xp_verdict(claims: DataFrame, outcomes: DataFrame, tasks: DataFrame) -> DataFrame:
     """Accept each claim or name its first fault. A null amount or maximum breaks no limit."""
+    limited = lookup(outcomes, tasks.withColumnRenamed("title", "task"), ["task"], "left")
+    allowances = limited.select("check_id", has_outcome(PASSED).alias("passed"), "max_xp")
     amount = F.col("xp_amount")
     decision = verdict(
         unknown_check=F.isnull("passed"),

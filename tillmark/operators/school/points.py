@@ -66,33 +66,35 @@ def turnover(ledger: DataFrame) -> DataFrame:
     )
 
 
-def balances(ledger: DataFrame, signed: bool = False) -> DataFrame:
-    """Each peer's points earned minus points paid.
-
-    With ``signed``, the input is the output of ``signed_ledger``. Its signs are dropped, which
-    gives the same balances as long as no pair's own total is negative.
-    """
-    if signed:
-        unsigned = ledger.select("peer1", "peer2", F.abs("points_amount"))
-        ledger = unsigned.toDF(*PAIR, "points_amount")
+def balances(ledger: DataFrame) -> DataFrame:
+    """Each peer's points earned minus points paid."""
     return turnover(ledger).selectExpr("peer", "points_earned - points_paid AS points_change")
 
 
-def payments(events: DataFrame, checks: DataFrame) -> DataFrame:
-    """The points that review starts move: a ledger entry per check and checking peer.
+def net_transfers(signed: DataFrame) -> DataFrame:
+    """A ledger with the same balances as ``signed_ledger``: one net amount for every two peers."""
+    net = F.col("points_net")
+    to_lower = F.max(F.when(F.col("peer1") <= F.col("peer2"), net).otherwise(-net))
+    both = signed.groupBy(F.least("peer1", "peer2"), F.greatest("peer1", "peer2"))
+    return both.agg(to_lower).toDF(*PAIR, "points_amount")
 
-    Starts of unknown checks, or with a peer missing on either side, move nothing.
-    """
-    payers = checks.select("check_id", F.col("peer").alias("checked_peer")).dropna()
+
+def review_starts(events: DataFrame) -> DataFrame:
+    """Per check and named checking peer: the number of starts, and the first of them."""
     return (
-        events.where(is_event(P2P, START) & F.isnotnull("checking_peer"))
+        events.where(is_event(P2P, START))
+        .dropna(subset=["check_id", "checking_peer"])
         .groupBy("check_id", "checking_peer")
         .agg(F.count("*").alias("points_amount"), F.min("event_id").alias("first_event"))
-        .join(payers, "check_id")
-        .select(*PAIR, "points_amount", "first_event")
     )
 
 
+def payments(starts: DataFrame, checks: DataFrame) -> DataFrame:
+    """The ledger entries that ``review_starts`` make; none for an unknown check or checked peer."""
+    payers = checks.select("check_id", F.col("peer").alias("checked_peer")).dropna()
+    return starts.join(payers, "check_id").select(*PAIR, "points_amount", "first_event")
+
+
 def ledger_changes(
     ledger: DataFrame | None, entries: DataFrame, paid: DataFrame, last_link_id: int
 ) -> DataFrame:

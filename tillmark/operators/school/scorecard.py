@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.ordering import in_ranges, with_running_totals
-from tillmark.operators.school.points import balances, ledger_entries
+from tillmark.operators.school.points import balances
 from tillmark.operators.school.reviews import (
     FAILED,
     PASSED,
@@ -48,7 +48,12 @@ def _xp_ranks(cards: DataFrame) -> DataFrame:
 
 
 def peer_scorecard(
-    peers: DataFrame, checks: DataFrame, events: DataFrame, links: DataFrame, swipes: DataFrame
+    peers: DataFrame,
+    checks: DataFrame,
+    events: DataFrame,
+    ledger: DataFrame,
+    links: DataFrame,
+    swipes: DataFrame,
 ) -> DataFrame:
     """Every peer's figures, 0 where they have nothing, and their rank by XP."""
     campus_days = (
@@ -58,7 +63,7 @@ def peer_scorecard(
     )
     figures = [
         _results(checks, events),
-        balances(ledger_entries(links)),
+        balances(ledger),
         friend_counts(links).select("peer", "friends_count"),
         campus_days,
     ]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.literals import array_literal
 
-# One task orders this many rows faster than they could be spread out and stitched together.
-HOT_KEY_ROWS = 20_000
+# However few the tasks, a key with more than this share of the rows is hot.
+_HOT_SHARE = 1 / 20
 
 # Slices are dealt to tasks by hash, which evens out only when each task gets several.
 _SLICES_PER_TASK = 4
@@ -62,11 +62,10 @@ def top_per_group(
 def hot_keys(sizes: DataFrame, key: str, size: str, total_rows: int) -> dict:
     """The values of ``key``, with their ``size``, that exceed one task's fair share of all rows.
 
-    There are therefore fewer of them than shuffle partitions.
+    Only the share counts, so a key is treated alike at every scale. There are fewer such keys than
+    shuffle partitions, or than twenty.
     """
-    limit = max(HOT_KEY_ROWS, total_rows // shuffle_partitions(sizes))
-    if total_rows <= limit:
-        return {}
+    limit = total_rows * min(_HOT_SHARE, 1 / shuffle_partitions(sizes))
     return dict(sizes.where(F.col(size) > limit).select(key, size).collect())
 
 

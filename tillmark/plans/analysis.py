@@ -1,24 +1,38 @@
 """How the retail operators build on each other, from the stored tables to views and offers."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.fields import AMOUNT
 from tillmark.operators.retail import customers, groups, history, offers, products
 from tillmark.operators.retail.facts import AMOUNTS, NET_AMOUNTS, PAIR, BusyCustomers, group_facts
 from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
+from tillmark.operators.skew import lookup
 from tillmark.reading import Reading
-from tillmark.scratch import materialize
+from tillmark.scratch import materialize, materialize_measuring
+from tillmark.session import concurrently
 from tillmark.sources.warehouse import Warehouse
 
 
+def analysis_date(warehouse: Warehouse, as_of: datetime | None = None) -> datetime:
+    """``as_of`` if it is given, and otherwise the latest date in the table ``analysis_date``."""
+    as_of = as_of or warehouse.or_empty("analysis_date").agg(F.max("analysis_date")).first()[0]
+    if as_of is None:
+        raise ValueError("give an analysis date, or load one into the table analysis_date")
+    return as_of
+
+
 class RetailAnalysis:
     """Views and offers for one state of the retail tables, one analysis date and one reading.
 
+    Without ``as_of`` or ``segment_numbers``, those stored in the warehouse apply; if no numbers are
+    stored, the standard ones. ``narrowed`` holds subsets to use in place of stored tables.
+
     Set ``shared`` when drawing several results: the steps that they have in common, above all the
     pass over the receipt lines, are then computed once and kept in the checkpoint folder.
     """
@@ -26,30 +40,66 @@ class RetailAnalysis:
     def __init__(
         self,
         warehouse: Warehouse,
-        as_of: datetime,
+        as_of: datetime | None = None,
         reading: Reading = Reading.CODE,
         shared: bool = False,
-        segment_numbers: customers.SegmentNumbers = customers.SEGMENT_NUMBERS,
+        segment_numbers: customers.SegmentNumbers | None = None,
+        narrowed: Mapping[str, DataFrame] | None = None,
     ):
-        self.as_of, self.reading, self._shared = as_of, Reading(reading), shared
-        self.cards, self.transactions = warehouse["cards"], warehouse["card_transactions"]
-        self._warehouse, self._segment_numbers = warehouse, segment_numbers
+        self.as_of, self.reading = analysis_date(warehouse, as_of), Reading(reading)
+        self.cards, self.transactions = (
+            (narrowed or {}).get(name) or warehouse[name] for name in ("cards", "card_transactions")
+        )
+        self._warehouse, self._shared, self._given_numbers = warehouse, shared, segment_numbers
 
     def _kept(self, rows: DataFrame) -> DataFrame:
         return materialize(rows) if self._shared else rows
 
+    def compute(self, *steps: str) -> None:
+        """Run the named steps side by side, now. None of them may need another."""
+        concurrently(self._warehouse.spark, lambda step: getattr(self, step), steps)
+
     @property
     def _products(self) -> DataFrame:
         return self._warehouse["product_grid"]
 
+    @cached_property
+    def segment_numbers(self) -> customers.SegmentNumbers:
+        if self._given_numbers is not None:
+            return self._given_numbers
+        stored = self._warehouse.get("segments")
+        return (stored and customers.numbers_from(stored)) or customers.SEGMENT_NUMBERS
+
     @cached_property
     def _analysed(self) -> DataFrame:
         return self.transactions.where(customers.made_by(self.as_of))
 
+    @cached_property
+    def visits(self) -> tuple[DataFrame, int]:
+        """``visit_totals``, computed once for all that needs them, and the number of purchases."""
+        totals = customers.visit_totals(self.cards, self.transactions, self.as_of)
+        return materialize_measuring(totals, F.zeroifnull(F.sum("transaction_count")))
+
+    @property
+    def _analysed_visits(self) -> DataFrame:
+        return self.visits[0].where("analysed")
+
+    @cached_property
+    def busy(self) -> BusyCustomers:
+        """The customers whose timelines are cut into slices."""
+        visits, purchases = self.visits
+        activity = customers.overall_activity(visits)
+        return BusyCustomers.find(activity, purchases, self.cards, self._analysed)
+
+    def _with_stores(self, visits: DataFrame) -> DataFrame:
+        return customers.activity_with_stores(visits, self.cards, self._analysed)
+
     @cached_property
     def store_activity(self) -> DataFrame:
         """Each customer's purchase totals up to the analysis date, and where they shop."""
-        return self._kept(customers.activity_with_stores(self.cards, self._analysed))
+        if self._shared:
+            return materialize(self._with_stores(self._analysed_visits))
+        return self._with_stores(customers.visit_totals(self.cards, self._analysed, self.as_of))
 
     @cached_property
     def activity(self) -> DataFrame:
@@ -58,20 +108,31 @@ class RetailAnalysis:
             return self.store_activity
         return customers.customer_activity(self.cards, self._analysed)
 
+    def _sold(self, purchases: DataFrame) -> DataFrame:
+        return history.sold_lines(purchases, self._warehouse["receipt_lines"], self._products)
+
     def line_sales(self, transactions: DataFrame | None = None) -> DataFrame:
         """The priced receipt lines of all transactions, or of the given ones."""
         purchases = customers.customer_purchases(self.cards, transactions or self.transactions)
-        lines, prices = self._warehouse["receipt_lines"], self._warehouse["store_prices"]
-        return history.line_sales(purchases, lines, self._products, prices)
+        return history.line_sales(self._sold(purchases), self._warehouse["store_prices"])
+
+    @cached_property
+    def sold_to_anyone(self) -> DataFrame:
+        """The lines of all purchases, with a holder or without, with only the discounts kept."""
+        holders = self.cards.select("customer_card_id", "customer_id")
+        sold = self._sold(lookup(self.transactions, holders, ["customer_card_id"], "left"))
+        blanks = dict.fromkeys(["sku_amount", "sku_summ_paid"], F.lit(None).cast(AMOUNT.sql_type))
+        narrow = sold.drop("customer_card_id", "transaction_summ", *blanks)
+        return materialize(narrow).withColumns(blanks)
 
     @cached_property
     def sales(self) -> DataFrame:
         """One row per purchase and product group."""
         return self._kept(history.group_sales(self.line_sales()))
 
-    def _new_facts(self, amounts: Sequence[str]) -> DataFrame:
-        busy = BusyCustomers.find(self.cards, self.transactions, self.as_of)
-        return group_facts(self.sales, self.as_of, self.reading, busy, amounts)
+    def _new_facts(self, amounts: Sequence[str], lines: DataFrame | None = None) -> DataFrame:
+        sales = self.sales if self._shared else lines or self.line_sales()
+        return group_facts(sales, self.as_of, self.reading, self.busy, amounts, not self._shared)
 
     def _facts_with(self, amounts: Sequence[str]) -> DataFrame:
         return self.facts if self._shared else self._new_facts(amounts)
@@ -85,7 +146,7 @@ class RetailAnalysis:
     def profiles(self) -> DataFrame:
         """The customers view: spend, frequency, churn, segment and primary store."""
         activity = self.store_activity if self._shared else materialize(self.store_activity)
-        return customers.customer_profiles(activity, self.as_of, self._segment_numbers)
+        return customers.customer_profiles(activity, self.as_of, self.segment_numbers)
 
     @cached_property
     def segments(self) -> DataFrame:
@@ -93,7 +154,7 @@ class RetailAnalysis:
         if self._shared:
             return self.profiles
         activity = materialize(self.activity)
-        return customers.with_segments(activity, self.as_of, self._segment_numbers)
+        return customers.with_segments(activity, self.as_of, self.segment_numbers)
 
     def purchase_history(self) -> DataFrame:
         """The history view: cost, gross value and amount paid per purchase and group."""
@@ -132,19 +193,28 @@ class RetailAnalysis:
 
     def visit_offers(self, campaign: Campaign, limits: RewardLimits) -> DataFrame:
         """Offers of a reward for more visits than usual during a campaign."""
-        return offers.visit_frequency_offers(self.activity, self.rewards(limits), campaign)
+        activity = customers.overall_activity(self._analysed_visits)
+        return offers.visit_frequency_offers(activity, self.rewards(limits), campaign)
 
-    def cross_sell_groups(self, limits: CrossSellLimits) -> DataFrame:
+    def cross_sell_groups(
+        self, limits: CrossSellLimits, facts: DataFrame | None = None
+    ) -> DataFrame:
         """The groups that each customer likes best among those bought steadily."""
-        return offers.cross_sell_groups(self._facts_with(amounts=()), self.store_activity, limits)
+        stores = self.store_activity if self._shared else self._with_stores(self._analysed_visits)
+        return offers.cross_sell_groups(facts or self._facts_with(amounts=()), stores, limits)
 
     def cross_sell_offers(self, limits: CrossSellLimits) -> DataFrame:
-        """Offers of a discount on the highest-margin product of those groups."""
+        """Offers of a discount on the highest-margin product of those groups.
+
+        Alone, it joins lines to purchases once, for the customers' habits and the products' shares.
+        """
         lines, prices = self._warehouse["receipt_lines"], self._warehouse["store_prices"]
-        return offers.cross_sell_offers(
-            self.cross_sell_groups(limits),
-            products.best_margin_skus(prices, self._products),
-            products.sku_shares(lines, self.transactions, self._products),
-            self._products,
-            limits,
-        )
+        if self._shared:
+            facts, shares = self.facts, products.sku_shares(lines, self.transactions, self._products)
+        else:
+            self.compute("sold_to_anyone", "busy")
+            held = history.line_sales(self.sold_to_anyone.dropna(subset="customer_id"), prices)
+            facts, shares = self._new_facts((), held), products.shares_among(self.sold_to_anyone)
+        best = products.best_margin_skus(prices, self._products)
+        favourites = self.cross_sell_groups(limits, facts)
+        return offers.cross_sell_offers(favourites, best, shares, self._products, limits)

@@ -1,6 +1,6 @@
 """Moving in from a transactional database, whose tables are narrower than the ones analysed."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillmark.operators.skew import lookup
 from tillmark.operators.stacking import stacked
 from tillmark.schemas import AUTOTEST, FRIEND, P2P, POINTS, RECOMMENDATION, TABLES, XP
-from tillmark.sources.warehouse import Replace, Warehouse
+from tillmark.sources.tables import Append, Change, Replace
+from tillmark.sources.warehouse import Warehouse
 
 
 def _interleaved(by_label: Mapping[str, DataFrame], label: str, key: str) -> DataFrame:
@@ -46,16 +47,22 @@ _RECIPES: dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
 }
 
 
-def consolidate(warehouse: Warehouse) -> list[str]:
-    """Rebuild each table of which a normalised part has been loaded; return their names.
+def consolidate(
+    warehouse: Warehouse, names: Iterable[str] = tuple(_RECIPES), keep_stored: bool = False
+) -> list[str]:
+    """Rebuild each named table of which a normalised part has been loaded; return their names.
 
-    The parts are taken as the whole truth: rows that reached such a table in any other way are
-    not carried over.
+    The parts are taken as the whole truth, and rows that reached a table in any other way are not
+    carried over. With ``keep_stored``, all rows stay and only those with new keys are added.
     """
-    changes = {
-        name: Replace(build(*map(warehouse.or_empty, parts)).select(*TABLES[name].fields))
-        for name, (build, parts) in _RECIPES.items()
-        if any(part in warehouse for part in parts)
-    }
-    warehouse.commit(changes)
-    return list(changes)
+
+    def change(name: str) -> Change:
+        (build, parts), layout = _RECIPES[name], TABLES[name]
+        rows = build(*map(warehouse.or_empty, parts)).select(*layout.fields)
+        if keep_stored:
+            return Append(rows.join(warehouse.or_empty(name), layout.key, "left_anti"))
+        return Replace(rows)
+
+    loaded = [name for name in names if any(part in warehouse for part in _RECIPES[name][1])]
+    warehouse.commit({name: change(name) for name in loaded})
+    return loaded

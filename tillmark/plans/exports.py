@@ -1,13 +1,16 @@
 """Exporting tables as delimited files, and proving that the files read back without loss."""
 
 from collections.abc import Iterable, Mapping
+from contextlib import ExitStack
 from functools import reduce
 from itertools import product
 from operator import add
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tillmark.files import Folder, temporary_folder
 from tillmark.functions.checksum import checksum
 from tillmark.functions.exact import MONEY_TOTAL
 from tillmark.functions.fields import AMOUNT, CLOCK, STATUS, TEXT
@@ -19,6 +22,8 @@ from tillmark.sources.delimited import EscapedText, FileFormat, file_format
 from tillmark.sources.warehouse import Warehouse
 
 DELIMITED = "txt"
+# An empty file that marks a folder as an export, and the folder that takes replaced exports.
+_MARKER, _REPLACED = "_EXPORT", "_replaced"
 
 
 class LossyExportError(RuntimeError):
@@ -39,21 +44,44 @@ def _figures(rows: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def export_folder(path: str, table: str, label: str = DELIMITED) -> str:
+    """The folder that holds the files of a table's export, and nothing else."""
+    return f"{path}/{table}.{label}"
+
+
+def _swap_in(target: Folder, staged: Mapping[str, str]) -> None:
+    """Give each staged folder its final path. If that fails, every folder gets its old one back."""
+    retired = f"{_REPLACED}/{uuid4().hex}"
+    with ExitStack() as undo:
+        for final, new in staged.items():
+            old = f"{retired}/{final.rpartition('/')[2]}"
+            for move in [(final, old), (new, final)] if target.holds(final) else [(new, final)]:
+                target.move(*move)
+                undo.callback(target.move, *reversed(move))
+        undo.pop_all()
+
+
 def export(
     warehouse: Warehouse, tables: Iterable[str], path: str, formats: Mapping[str, FileFormat]
 ) -> DataFrame:
-    """Write each table in each format under ``path/<table>.<format>/``; describe what reads back.
+    """Write each table in each format to ``path/<table>.<format>/``; describe what reads back.
 
     Each export is read back and compared with its table by checksum. Only when all agree do they
-    take the place of the earlier exports, so a failed run leaves the last good one current.
+    take the place of the earlier exports, which are kept under ``path/_replaced/``; a failed run
+    leaves those where they are. A folder that holds anything but an export is refused.
     """
-    spark, target = warehouse.spark, Warehouse(warehouse.spark, path)
-    exports = list(product([table_layout(table) for table in tables], formats))
-
-    def write_and_verify(job: tuple[Layout, str]) -> tuple[str, str, DataFrame]:
-        layout, label = job
-        name, rows = f"{layout.name}.{label}", warehouse[layout.name]
-        folder = target.new_folder(name)
+    spark, target = warehouse.spark, Folder(warehouse.spark, str(path))
+    exports = {
+        export_folder(target.path, layout.name, label): (layout, label)
+        for layout, label in product(map(table_layout, tables), formats)
+    }
+    for final in filter(target.holds, exports):
+        if not target.holds(f"{final}/{_MARKER}") and not Folder(spark, final).is_empty():
+            raise FileExistsError(f"{final} exists and is not an export")
+
+    def write_and_verify(final: str) -> DataFrame:
+        (layout, label), folder = exports[final], staged[final]
+        rows = warehouse[layout.name]
         written = Observation()
         observed = rows.observe(written, checksum(list(layout.fields)).alias("checksum"))
         formats[label].write(observed, layout, folder)
@@ -61,13 +89,16 @@ def export(
             _figures(formats[label].read(spark, layout, folder), layout), F.max("checksum")
         )
         if read_back != written.get["checksum"]:
-            raise LossyExportError(f"{folder} does not hold the rows of {layout.name}")
+            raise LossyExportError(f"the {label} files do not hold the rows of {layout.name}")
+        Folder(spark, folder).create_bytes(_MARKER, b"")
         labels = [F.lit(layout.name).alias("table_name"), F.lit(label).alias("file_format")]
-        return name, folder, figures.select(*labels, "*").drop("checksum")
+        return figures.select(*labels, "*").drop("checksum")
 
-    verified = concurrently(spark, write_and_verify, exports)
-    target.commit({}, {f"export:{name}": folder for name, folder, _ in verified})
-    return stacked(figures for _, _, figures in verified)
+    with temporary_folder(spark, f"{target.path}/_staging") as staging:
+        staged = {final: f"{staging}/{at}" for at, final in enumerate(exports)}
+        verified = concurrently(spark, write_and_verify, exports)
+        _swap_in(target, staged)
+    return stacked(verified)
 
 
 def export_table(warehouse: Warehouse, table: str, path: str, format_name: str) -> DataFrame:
@@ -80,8 +111,3 @@ def export_delimited(
 ) -> DataFrame:
     """Export one table as text with any one-character delimiter."""
     return export(warehouse, [table], path, {DELIMITED: EscapedText(delimiter)})
-
-
-def current_export(spark: SparkSession, path: str, table: str, label: str = DELIMITED) -> str:
-    """The folder that holds the newest verified export of a table."""
-    return Warehouse(spark, path).notes[f"export:{table}.{label}"]

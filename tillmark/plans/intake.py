@@ -1,5 +1,8 @@
 """The school's write path: review and autotest calls, the points ledger and XP claims."""
 
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,95 +10,139 @@ from tillmark.operators.admission import MALFORMED, is_accepted
 from tillmark.operators.ordering import highest_id
 from tillmark.operators.school import calls, experience, points
 from tillmark.operators.school.reviews import review_outcomes
+from tillmark.operators.stacking import stacked
 from tillmark.plans.batches import Batch
-from tillmark.schemas import AUTOTEST, AUTOTEST_CALLS, P2P, REVIEW_CALLS
+from tillmark.plans.loading import stored_keys
+from tillmark.schemas import AUTOTEST, AUTOTEST_CALLS, LEDGER, P2P, REVIEW_CALLS, Layout
 from tillmark.scratch import in_own_scope, materialize, materialize_measuring
+from tillmark.session import concurrently
 from tillmark.sources.feeds import lines_of, parse_feed, well_formed
-from tillmark.sources.warehouse import Append, Change, Replace, Upsert, Warehouse
+from tillmark.sources.tables import Append, Change, Replace, Upsert
+from tillmark.sources.warehouse import Warehouse
 
-LEDGER = "ledger"
 XP_TABLE, XP_QUARANTINE = "xp", "xp_quarantine"
 REVIEW_CALL_LOG, AUTOTEST_CALL_LOG = "review_call_log", "autotest_call_log"
+# Review starts whose check is not known yet. They are tried again at every settlement.
+UNPAID_STARTS = "unpaid_starts"
+# What the streaming jobs keep in place of the ledger and the two XP tables.
+LIVE_LEDGER, LIVE_XP, LIVE_XP_QUARANTINE = "live_ledger", "live_xp", "live_xp_quarantine"
 
-_LEDGER_BOOKMARK = {LEDGER: ("peer_links", "check_events")}
+_LEDGER_BOOKMARK = {LEDGER: ("peer_links", "check_events", "checks")}
 
 
 class RefusedClaimsError(ValueError):
     """Strict validation met XP claims that it had to refuse."""
 
 
-def _ledger_update(
+@dataclass(frozen=True)
+class _Unsettled:
+    """The stored ``ledger``, or None if it must be built anew, and what it has not counted."""
+
+    ledger: DataFrame | None
+    transfers: DataFrame
+    starts: DataFrame
+
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> Self:
+        unseen = warehouse.appended_since(LEDGER)
+        inputs = unseen or {name: warehouse.or_empty(name) for name in _LEDGER_BOOKMARK[LEDGER]}
+        transfers = points.ledger_entries(inputs["peer_links"])
+        starts = points.review_starts(inputs["check_events"])
+        if unseen is None:
+            return cls(None, transfers, starts)
+        return cls(warehouse[LEDGER], transfers, starts.unionByName(warehouse[UNPAID_STARTS]))
+
+
+def _settlement(
     warehouse: Warehouse, unstored_payments: DataFrame | None = None
-) -> tuple[DataFrame, Change]:
-    """The ledger rows that uncounted transfers and review starts change, and how to store them."""
-    unseen = warehouse.appended_since(LEDGER)
-    ledger = warehouse[LEDGER] if unseen else None
-    inputs = unseen or {name: warehouse.or_empty(name) for name in _LEDGER_BOOKMARK[LEDGER]}
-    paid = points.payments(inputs["check_events"], warehouse.or_empty("checks"))
+) -> tuple[DataFrame, dict[str, Change]]:
+    """The ledger rows that uncounted transfers and review starts change, and what to store."""
+    due, checks = _Unsettled.of(warehouse), warehouse.or_empty("checks")
+    paid = points.payments(due.starts, checks)
     if unstored_payments is not None:
         paid = paid.unionByName(unstored_payments)
-    link_ids = warehouse.or_empty("peer_links").select("link_id")
-    if ledger is not None:
-        link_ids = link_ids.union(ledger.select("link_id"))
-    changes = points.ledger_changes(
-        ledger, points.ledger_entries(inputs["peer_links"]), paid, highest_id(link_ids, "link_id")
-    )
-    rows = changes.drop("action")
-    return changes, Replace(rows) if ledger is None else Upsert(rows, points.PAIR)
+    is_new = due.ledger is None
+    link_ids = warehouse.or_empty("peer_links") if is_new else stored_keys(warehouse, "peer_links")
+    changes = points.ledger_changes(due.ledger, due.transfers, paid, highest_id(link_ids, "link_id"))
+    return changes, {
+        LEDGER: (Replace if is_new else Upsert)(changes.drop("action"), points.PAIR),
+        UNPAID_STARTS: Replace(due.starts.join(checks, "check_id", "left_anti")),
+    }
 
 
 def settle_ledger(warehouse: Warehouse) -> DataFrame:
     """Merge stored transfers and review starts into the table ``ledger``; return the rows written.
 
-    The ledger remembers what it has counted, so each start pays once however often this runs.
+    The ledger remembers what it has counted, so each start pays once however often this runs. A
+    start that comes before its check pays at the first run after the check has come.
     """
-    changes, update = _ledger_update(warehouse)
-    warehouse.commit({LEDGER: update}, bookmarks=_LEDGER_BOOKMARK)
+    changes, update = _settlement(warehouse)
+    warehouse.commit(update, bookmarks=_LEDGER_BOOKMARK)
     return changes
 
 
+def current_ledger(warehouse: Warehouse) -> DataFrame:
+    """The transfers that reports go by; a pair may have several.
+
+    Once the ledger has been settled, that is the ledger and whatever has come since. Until then it
+    is the one that a stream keeps, if there is one, and otherwise the stored transfers alone.
+    """
+    if LEDGER in warehouse:
+        due = _Unsettled.of(warehouse)
+        parts = [due.ledger, due.transfers, points.payments(due.starts, warehouse.or_empty("checks"))]
+        return stacked(it.select(*points.PAIR, "points_amount") for it in parts if it is not None)
+    return warehouse.get(LIVE_LEDGER) or points.ledger_entries(warehouse["peer_links"])
+
+
 def _with_verdicts(parsed: DataFrame, decided: DataFrame) -> DataFrame:
-    verdicts = decided.select("line_id", "verdict")
+    verdicts = decided.select("line_id", "verdict", "check_id", "event_id")
     return parsed.join(verdicts, "line_id", "left").fillna({"verdict": MALFORMED})
 
 
+def _logged_details(layout: Layout) -> list[str]:
+    return ["check_id", "event_id", *layout.fields]
+
+
 def _payments_of(decided: DataFrame) -> DataFrame:
-    return points.payments(calls.new_events(decided, P2P), calls.new_checks(decided))
+    starts = points.review_starts(calls.new_events(decided, P2P))
+    return points.payments(starts, calls.new_checks(decided))
 
 
 @in_own_scope
-def record_review_calls(
-    warehouse: Warehouse, lines: DataFrame, pay: bool = False, files: DataFrame | None = None
-) -> DataFrame:
-    """Apply the ``p2p_calls`` among ``lines`` in order; return each well-formed call's outcome.
+def record_review_calls(warehouse: Warehouse, lines: DataFrame, pay: bool = False) -> DataFrame:
+    """Apply the new ``p2p_calls`` among ``lines`` in order; return all well-formed calls' outcomes.
 
     Accepted starts open checks, and all accepted calls become events. With ``pay``, the ledger is
     settled in the same commit. Refused and malformed calls are quarantined.
     """
-    batch = Batch(warehouse, "review calls", lines_of(lines, REVIEW_CALLS.name), files)
+    batch = Batch(warehouse, REVIEW_CALL_LOG, lines_of(lines, REVIEW_CALLS.name))
     if not batch.is_applied:
         checks, events = warehouse.or_empty("checks"), warehouse.or_empty("check_events")
-        parsed = parse_feed(lines, REVIEW_CALLS)
+        parsed, *last_ids = concurrently(
+            warehouse.spark,
+            lambda step: step(),
+            [
+                lambda: materialize(parse_feed(batch.fresh, REVIEW_CALLS)),
+                lambda: highest_id(checks, "check_id"),
+                lambda: highest_id(events, "event_id"),
+            ],
+        )
+        sound = well_formed(parsed, REVIEW_CALLS)
+        still_open = calls.open_reviews(calls.checks_named_by(sound, checks), events)
         decided = materialize(
-            calls.decide_review_calls(
-                well_formed(parsed, REVIEW_CALLS),
-                warehouse["peers"],
-                calls.open_reviews(checks, events),
-                highest_id(checks, "check_id"),
-                highest_id(events, "event_id"),
-            )
+            calls.decide_review_calls(sound, warehouse["peers"], still_open, *last_ids)
         )
         changes = {
             "checks": Append(calls.new_checks(decided)),
             "check_events": Append(calls.new_events(decided, P2P)),
-            REVIEW_CALL_LOG: batch.logged(decided),
         }
         if pay:
-            _, changes[LEDGER] = _ledger_update(warehouse, _payments_of(decided))
-        batch.apply(changes, _with_verdicts(parsed, decided), _LEDGER_BOOKMARK)
+            changes |= _settlement(warehouse, _payments_of(decided))[1]
+        details = _logged_details(REVIEW_CALLS)
+        batch.apply(changes, _with_verdicts(parsed, decided), details, _LEDGER_BOOKMARK)
     elif pay:
         settle_ledger(warehouse)
-    return batch.rows_in(REVIEW_CALL_LOG)
+    return batch.outcomes().where(F.col("verdict") != MALFORMED)
 
 
 def take_in_reviews(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -105,36 +152,23 @@ def take_in_reviews(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 @in_own_scope
-def record_autotest_calls(
-    warehouse: Warehouse, lines: DataFrame, files: DataFrame | None = None
-) -> DataFrame:
-    """Apply the ``autotest_calls`` among ``lines``; return each well-formed call's outcome.
+def record_autotest_calls(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Apply the new ``autotest_calls`` among ``lines``; return all well-formed calls' outcomes.
 
     A call becomes an event of the latest check of its peer and task whose review succeeded.
     """
-    batch = Batch(warehouse, "autotest calls", lines_of(lines, AUTOTEST_CALLS.name), files)
+    batch = Batch(warehouse, AUTOTEST_CALL_LOG, lines_of(lines, AUTOTEST_CALLS.name))
     if not batch.is_applied:
         checks, events = warehouse.or_empty("checks"), warehouse.or_empty("check_events")
-        parsed = parse_feed(lines, AUTOTEST_CALLS)
+        parsed = materialize(parse_feed(batch.fresh, AUTOTEST_CALLS))
+        sound = well_formed(parsed, AUTOTEST_CALLS)
+        passed = calls.latest_passed_reviews(calls.checks_named_by(sound, checks), events)
         decided = materialize(
-            calls.decide_autotest_calls(
-                well_formed(parsed, AUTOTEST_CALLS),
-                calls.latest_passed_reviews(checks, events),
-                highest_id(events, "event_id"),
-            )
+            calls.decide_autotest_calls(sound, passed, highest_id(events, "event_id"))
         )
-        changes = {
-            "check_events": Append(calls.new_events(decided, AUTOTEST)),
-            AUTOTEST_CALL_LOG: batch.logged(decided),
-        }
-        batch.apply(changes, _with_verdicts(parsed, decided))
-    return batch.rows_in(AUTOTEST_CALL_LOG)
-
-
-def xp_allowances(warehouse: Warehouse) -> DataFrame:
-    """What the stored checks allow XP claims to be."""
-    outcomes = review_outcomes(warehouse["checks"], warehouse["check_events"])
-    return experience.xp_allowances(outcomes, warehouse["tasks"])
+        changes = {"check_events": Append(calls.new_events(decided, AUTOTEST))}
+        batch.apply(changes, _with_verdicts(parsed, decided), _logged_details(AUTOTEST_CALLS))
+    return batch.outcomes().where(F.col("verdict") != MALFORMED)
 
 
 def admit_xp(warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -142,12 +176,27 @@ def admit_xp(warehouse: Warehouse, strict: bool = False) -> DataFrame:
 
     With ``strict``, a single refusal raises ``RefusedClaimsError`` and nothing is published.
     """
-    claims = experience.xp_claims(warehouse["check_events"])
-    decided, refused = materialize_measuring(
-        experience.with_xp_verdict(claims, xp_allowances(warehouse)), F.count_if(~is_accepted())
-    )
+    events = warehouse["check_events"]
+    outcomes = review_outcomes(warehouse["checks"], events)
+    judged = experience.with_xp_verdict(experience.xp_claims(events), outcomes, warehouse["tasks"])
+    decided, refused = materialize_measuring(judged, F.count_if(~is_accepted()))
     if strict and refused:
         raise RefusedClaimsError(f"{refused} XP claims were refused")
     valid, invalid = experience.accepted_and_refused(decided)
     warehouse.commit({XP_TABLE: Replace(valid), XP_QUARANTINE: Replace(invalid)})
     return decided
+
+
+def counted_claims(warehouse: Warehouse) -> DataFrame | None:
+    """The XP claims that reports go by, or None while none has been judged and all stored count.
+
+    They are those that the last validation accepted or, if there was none, the stored ones that the
+    stream has not refused; and with them those that the stream has accepted.
+    """
+    claims = warehouse.get(XP_TABLE)
+    if LIVE_XP not in warehouse:
+        return claims
+    if claims is None:
+        stored = experience.xp_claims(warehouse["check_events"])
+        claims = stored.join(warehouse[LIVE_XP_QUARANTINE], "event_id", "left_anti")
+    return claims.join(warehouse[LIVE_XP], "event_id", "left_anti").unionByName(warehouse[LIVE_XP])

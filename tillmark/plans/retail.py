@@ -1,4 +1,7 @@
-"""The retail jobs: the four views, the personal offers, and keeping the history current."""
+"""The retail jobs: the four views, the personal offers, and keeping the views current.
+
+Where ``as_of`` is None, a job goes by the analysis date that is stored in the warehouse.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -7,18 +10,24 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.retail import history, offers
+from tillmark.operators.retail import customers, history, offers
+from tillmark.operators.retail.facts import PAIR
 from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
-from tillmark.plans.analysis import RetailAnalysis
+from tillmark.operators.retail.settlement import settlement
+from tillmark.operators.skew import lookup
+from tillmark.plans.analysis import RetailAnalysis, analysis_date
 from tillmark.reading import Reading
 from tillmark.schemas import RETAIL_TABLES
 from tillmark.scratch import in_own_scope, materialize
 from tillmark.session import concurrently
-from tillmark.sources.warehouse import Change, Replace, Upsert, Warehouse
+from tillmark.sources.tables import Change, Replace, Upsert
+from tillmark.sources.warehouse import Warehouse
 
 HISTORY = "purchase_history"
-OFFER_BOOK = "offer_book"
+OFFER_BOOK, SETTLEMENT = "offer_book", "offer_settlement"
+# The totals per customer from which ``refresh_views`` ranks the customers again.
+CUSTOMER_TOTALS = "customer_totals"
 
 
 @dataclass(frozen=True)
@@ -56,24 +65,29 @@ OFFER_KINDS: dict[str, Callable[[RetailAnalysis, OfferSettings], DataFrame]] = {
 }
 
 
-def _shared_analysis(warehouse: Warehouse, as_of: datetime, reading: Reading) -> RetailAnalysis:
+def _shared_analysis(
+    warehouse: Warehouse, as_of: datetime | None, reading: Reading
+) -> RetailAnalysis:
     """An analysis whose two independent chains of shared steps have run side by side."""
     warehouse.pin(RETAIL_TABLES)
     analysis = RetailAnalysis(warehouse, as_of, reading, shared=True)
-    concurrently(warehouse.spark, lambda step: getattr(analysis, step), ["profiles", "facts"])
+    analysis.compute("busy", "sales")
+    analysis.compute("profiles", "facts")
     return analysis
 
 
-def _commit(warehouse: Warehouse, changes: Mapping[str, Change], as_of: datetime) -> None:
-    """Commit; if the history changes, remember what it has taken in, for ``refresh_history``."""
-    notes = {f"{HISTORY}:as_of": as_of.isoformat()} if HISTORY in changes else {}
-    warehouse.commit(changes, notes, {HISTORY: RETAIL_TABLES})
+def _commit(
+    warehouse: Warehouse, changes: Mapping[str, Change], as_of: datetime, followed=(HISTORY,)
+) -> None:
+    """Commit, and remember what the ``followed`` tables have taken in, for the next refresh."""
+    notes = {f"{name}:as_of": as_of.isoformat() for name in followed if name in changes}
+    warehouse.commit(changes, notes, dict.fromkeys(followed, [*RETAIL_TABLES, "segments"]))
 
 
 @in_own_scope
 def publish_views(
     warehouse: Warehouse,
-    as_of: datetime,
+    as_of: datetime | None = None,
     names: Sequence[str] = tuple(VIEWS),
     reading: Reading = Reading.CODE,
     margin: MarginMethod = ALL_HISTORY,
@@ -83,13 +97,14 @@ def publish_views(
         raise ValueError(f"expected some of {', '.join(VIEWS)}, not {names}")
     begin = _shared_analysis if len(names) > 1 else RetailAnalysis
     analysis = begin(warehouse, as_of, reading)
-    _commit(warehouse, {name: Replace(VIEWS[name](analysis, margin)) for name in names}, as_of)
+    views = {name: Replace(VIEWS[name](analysis, margin)) for name in names}
+    _commit(warehouse, views, analysis.as_of)
 
 
 @in_own_scope
 def publish_offers(
     warehouse: Warehouse,
-    as_of: datetime,
+    as_of: datetime | None,
     kind: str,
     settings: OfferSettings,
     reading: Reading = Reading.CODE,
@@ -103,7 +118,7 @@ def publish_offers(
 @in_own_scope
 def run_offers(
     warehouse: Warehouse,
-    as_of: datetime,
+    as_of: datetime | None,
     settings: OfferSettings,
     reading: Reading = Reading.CODE,
     margin: MarginMethod = ALL_HISTORY,
@@ -122,11 +137,19 @@ def run_offers(
     outputs = {name: view(analysis, margin) for name, view in VIEWS.items()}
     outputs |= {tables[kind]: rows for kind, rows in by_kind.items()}
     outputs[OFFER_BOOK] = offers.offer_book(by_kind, analysis.profiles)
-    _commit(warehouse, {name: Replace(rows) for name, rows in outputs.items()}, as_of)
+    _commit(warehouse, {name: Replace(rows) for name, rows in outputs.items()}, analysis.as_of)
     return warehouse[OFFER_BOOK]
 
 
-def refresh_history(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+@in_own_scope
+def settle_offers(warehouse: Warehouse, book: DataFrame, campaign: Campaign) -> DataFrame:
+    """Publish what each offer of ``book`` earned its customer in the campaign, and return it."""
+    purchases = customers.customer_purchases(warehouse["cards"], warehouse["card_transactions"])
+    lines, products = warehouse["receipt_lines"], warehouse["product_grid"]
+    return warehouse.publish(SETTLEMENT, settlement(book, purchases, lines, products, campaign))
+
+
+def refresh_history(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
     """Bring the stored purchase history up to date; return the rows written, with their ``action``.
 
     Only purchases touched by rows loaded since the last refresh, or by a later analysis date, are
@@ -134,7 +157,7 @@ def refresh_history(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     time, when the date moves back, or when an input was changed other than by a load.
     """
     analysis = RetailAnalysis(warehouse, as_of)
-    added = warehouse.appended_since(HISTORY)
+    as_of, added = analysis.as_of, warehouse.appended_since(HISTORY)
     previous = datetime.fromisoformat(warehouse.notes[f"{HISTORY}:as_of"]) if added else None
     if previous is None or as_of < previous:
         _commit(warehouse, {HISTORY: Replace(analysis.purchase_history())}, as_of)
@@ -150,3 +173,53 @@ def refresh_history(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     upsert = Upsert(changes.drop("action"), history.HISTORY_KEY)
     _commit(warehouse, {HISTORY: upsert}, as_of)
     return changes
+
+
+def _tables_of_touched_customers(
+    warehouse: Warehouse, added: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """All cards and purchases of the customers whom the ``added`` rows concern."""
+    cards, transactions = warehouse["cards"], warehouse["card_transactions"]
+    touched = history.touched_transactions(transactions, warehouse["receipt_lines"], added)
+    concerned = customers.customer_purchases(cards, touched).select("customer_id").distinct()
+    their_cards = materialize(lookup(cards, concerned, ["customer_id"], "left_semi"))
+    theirs = materialize(lookup(transactions, their_cards, ["customer_card_id"], "left_semi"))
+    return {"cards": their_cards, "card_transactions": theirs}
+
+
+@in_own_scope
+def refresh_views(warehouse: Warehouse, as_of: datetime | None = None) -> None:
+    """Bring the four views up to date in one commit, by the ``CODE`` reading and all history.
+
+    Only the customers whom the rows loaded since the last refresh concern are recomputed; the
+    segments, which rank all customers, are cut again from stored totals. Everything is rebuilt the
+    first time, for another date, or when an input or a view was changed in any other way.
+    """
+    keys = {
+        CUSTOMER_TOTALS: ["customer_id"],
+        HISTORY: history.HISTORY_KEY,
+        "periods_view": PAIR,
+        "groups_view": PAIR,
+    }
+    as_of = analysis_date(warehouse, as_of)
+    in_part = all(
+        warehouse.notes.get(f"{name}:as_of") == as_of.isoformat() and warehouse.appended_since(name)
+        for name in keys
+    )
+    added = warehouse.appended_since(CUSTOMER_TOTALS)
+    if in_part and all(rows.isEmpty() for rows in added.values()):
+        return
+    narrowed = _tables_of_touched_customers(warehouse, added) if in_part else None
+    analysis = RetailAnalysis(warehouse, as_of, shared=True, narrowed=narrowed)
+    analysis.compute("busy", "sales")
+    analysis.compute("store_activity", "facts")
+
+    totals = analysis.store_activity
+    fresh = [totals, analysis.purchase_history(), analysis.periods(), analysis.groups()]
+    change = Upsert if in_part else Replace
+    changes = {name: change(rows, keys[name]) for name, rows in zip(keys, fresh, strict=True)}
+    if in_part:
+        untouched = warehouse[CUSTOMER_TOTALS].join(totals, "customer_id", "left_anti")
+        totals = materialize(untouched.unionByName(totals))
+    profiles = customers.customer_profiles(totals, as_of, analysis.segment_numbers)
+    _commit(warehouse, {**changes, "customers_view": Replace(profiles)}, as_of, followed=keys)

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 from tillmark.operators.school import attendance, curriculum, experience, points, reviews, social
 from tillmark.operators.school.scorecard import peer_scorecard
 from tillmark.operators.stacking import stacked
+from tillmark.plans import intake
+from tillmark.plans.loading import load
 from tillmark.reading import Reading
+from tillmark.schemas import SCHOOL_FEEDS, XP
 from tillmark.scratch import in_own_scope, materialize
 from tillmark.session import concurrently
-from tillmark.sources.warehouse import Replace, Warehouse
+from tillmark.sources.tables import Replace
+from tillmark.sources.warehouse import Warehouse
 
 
 class SchoolReports:
@@ -22,16 +26,22 @@ class SchoolReports:
 
     ``today`` stands in for the clock, so a report can be made again for any day. ``outcomes`` may
     hold ``review_outcomes`` computed beforehand, to be shared by the reports that need them.
+
+    Points are those of ``intake.current_ledger``, and XP those of ``intake.counted_claims``.
     """
 
     def __init__(self, warehouse: Warehouse, today: date, outcomes: DataFrame | None = None):
         self._tables, self._today, self._known_outcomes = warehouse, today, outcomes
 
     def _checks_and_events(self) -> tuple[DataFrame, DataFrame]:
-        return self._tables["checks"], self._tables["check_events"]
+        events, claims = self._tables["check_events"], intake.counted_claims(self._tables)
+        if claims is not None:
+            logs = [events.where(F.col("stage") != XP), claims.withColumn("stage", F.lit(XP))]
+            events = stacked(logs, fill_missing=True)
+        return self._tables["checks"], events
 
     def _ledger(self) -> DataFrame:
-        return points.ledger_entries(self._tables["peer_links"])
+        return intake.current_ledger(self._tables)
 
     def review_outcomes(self) -> DataFrame:
         """Whether each check passed, failed or is pending."""
@@ -100,13 +110,19 @@ class SchoolReports:
         """Tasks that peers attempted before passing all that leads up to them."""
         return curriculum.prerequisite_gaps(self.review_outcomes(), self._tables["tasks"])
 
+    def task_funnel(self) -> DataFrame:
+        """How many peers could start, tried and passed each task, and what passing took."""
+        peers, tasks = self._tables["peers"], self._tables["tasks"]
+        return curriculum.task_funnel(self.review_outcomes(), peers, tasks)
+
     def points_signed(self) -> DataFrame:
-        """The stored transfers per pair, signed by who received more."""
+        """The transfers per pair, signed by who received more."""
         return points.signed_ledger(self._ledger())
 
     def points_balance(self, from_signed: bool = False) -> DataFrame:
-        """Points earned minus points paid, from the stored transfers or their signed form."""
-        return points.balances(self.points_signed() if from_signed else self._ledger(), from_signed)
+        """Points earned minus points paid, from the transfers or from their signed form."""
+        ledger = points.net_transfers(self.points_signed()) if from_signed else self._ledger()
+        return points.balances(ledger)
 
     def recommended_reviewer(self) -> DataFrame:
         """Whom each peer's friends recommend most."""
@@ -164,8 +180,8 @@ class SchoolReports:
 
     def peer_scorecard(self) -> DataFrame:
         """One profile per peer, across all of the school's tables."""
-        names = ("peers", "checks", "check_events", "peer_links", "time_tracking")
-        return peer_scorecard(*(self._tables[name] for name in names))
+        peers, links, swipes = (self._tables[it] for it in ("peers", "peer_links", "time_tracking"))
+        return peer_scorecard(peers, *self._checks_and_events(), self._ledger(), links, swipes)
 
 
 REPORTS = {name: report for name, report in vars(SchoolReports).items() if name[0] != "_"}
@@ -177,6 +193,7 @@ _BUILT_ON_OUTCOMES = {
     "passed_two_not_third",
     "most_tasks_peer",
     "task_prerequisite_gaps",
+    "task_funnel",
 }
 
 
@@ -213,3 +230,22 @@ def run_reports(
         warehouse[name].agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
         for name in requests
     )
+
+
+@in_own_scope
+def run_school_day(
+    warehouse: Warehouse, lines: DataFrame, today: date, requests: Mapping[str, Mapping[str, Any]]
+) -> DataFrame:
+    """Take in all of the school's arriving lines, then ``run_reports`` on the outcome.
+
+    Peers, links and swipes are loaded, review and autotest calls recorded, all XP claims judged and
+    the ledger settled, in that order. Each step commits on its own and passes over what it has done
+    before, so the job can be run again after a stop, or on lines that have grown.
+    """
+    _refuse_bad_requests(requests)
+    load(warehouse, lines, SCHOOL_FEEDS)
+    intake.record_review_calls(warehouse, lines)
+    intake.record_autotest_calls(warehouse, lines)
+    intake.admit_xp(warehouse)
+    intake.settle_ledger(warehouse)
+    return run_reports(warehouse, today, requests)

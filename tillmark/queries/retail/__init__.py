@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.operators.retail import customers, groups, history, learning, offers, products
 from tillmark.operators.retail.facts import PAIR
 from tillmark.plans.analysis import RetailAnalysis
-from tillmark.plans.retail import publish_offers, publish_views, run_offers
+from tillmark.plans.retail import publish_offers, publish_views, run_offers, settle_offers
 from tillmark.queries.standard import (
     ANALYSIS_DATE,
     CHURN_FORECAST_TIME,
@@ -219,6 +219,12 @@ def retail_offer_run_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_offers(trial_warehouse(spark, data_dir), ANALYSIS_DATE, OFFERS, Reading.SPEC)
 
 
+def offer_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the purchase that met each offer's condition in the campaign, and its reward."""
+    warehouse = trial_warehouse(spark, data_dir)
+    return settle_offers(warehouse, run_offers(warehouse, ANALYSIS_DATE, OFFERS), OFFERS.campaign)
+
+
 def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's learned probability of staying away for 90 days, and whether they did."""
     tables = Warehouse(spark, data_dir)

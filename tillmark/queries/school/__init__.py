@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.plans.school import SchoolReports, run_reports
+from tillmark.plans.school import SchoolReports, run_reports, run_school_day
 from tillmark.queries.standard import DAILY_REPORTS, TODAY, trial_warehouse
 from tillmark.reading import Reading
 from tillmark.sources.warehouse import Warehouse
@@ -17,6 +17,13 @@ def peer_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports(trial_warehouse(spark, data_dir), TODAY, DAILY_REPORTS)
 
 
+def school_intake_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in all waiting school lines, publish the daily reports, and return the scorecards."""
+    warehouse, requests = trial_warehouse(spark, data_dir), DAILY_REPORTS | {"peer_scorecard": {}}
+    run_school_day(warehouse, warehouse["import_lines"], TODAY, requests)
+    return warehouse["peer_scorecard"]
+
+
 def review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each check passed, failed or is pending, with the state of both stages."""
     return _reports(spark, data_dir).review_outcomes()
@@ -168,6 +175,11 @@ def task_prerequisite_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports(spark, data_dir).task_prerequisite_gaps()
 
 
+def task_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task, who could start, tried and passed it, and the attempts and days that it took."""
+    return _reports(spark, data_dir).task_funnel()
+
+
 def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of peers that chains of friendship connect."""
     return _reports(spark, data_dir).friend_circles()

@@ -1,5 +1,2 @@
--- uses: points_signed
-WITH moves AS (
-    SELECT unnest([peer1, peer2]) AS peer, unnest([1, -1]) * abs(points_amount) AS amount
-    FROM points_signed)
-SELECT peer, sum(amount)::BIGINT AS points_change FROM moves GROUP BY peer
+-- uses: points_balance
+SELECT * FROM points_balance

@@ -1,15 +1,20 @@
 """The streaming jobs, run over a stored table until they have caught up with it."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.operators.admission import ACCEPTED
-from tillmark.queries.standard import trial_warehouse
+from tillmark.operators.retail.groups import customer_summaries
+from tillmark.plans.retail import VIEWS
+from tillmark.queries.standard import NEXT_ANALYSIS_DATE, trial_warehouse
+from tillmark.schemas import TABLES
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming import retail, school
+from tillmark.streaming.arrivals import holders_table
 from tillmark.streaming.runner import read_stream
 
 
@@ -49,7 +54,15 @@ def stream_campus_presence(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_import_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New purchases, loaded once per id from a stream of file lines."""
     tables = _caught_up(spark, data_dir, "import_lines", retail.import_transactions)
-    return tables[retail.LIVE_TRANSACTIONS]
+    layout = TABLES["card_transactions"]
+    return tables[holders_table(layout.name)].select(*layout.fields, "line_id")
+
+
+def stream_retail_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer across the four views, kept current from a stream of all retail feeds."""
+    job = partial(retail.keep_views, as_of=NEXT_ANALYSIS_DATE)
+    tables = _caught_up(spark, data_dir, "import_lines", job)
+    return customer_summaries(*(tables[name] for name in VIEWS))
 
 
 def stream_customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ P2P, AUTOTEST, XP = "p2p", "autotest", "xp"
 FRIEND, RECOMMENDATION, POINTS = "friend", "recommendation", "points"
 ENTRY, EXIT = 1, 2
 
+# The settled points of each pair of peers. Its pairs are numbered among the links.
+LEDGER = "ledger"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -28,7 +31,10 @@ class Layout:
 
     ``parents`` maps a column to the table whose key it must match. ``loose_parents`` are audited
     in the same way, but a load does not enforce them. ``rules`` maps the name of a fault to the
-    SQL condition that sound rows meet; as in SQL, a null passes.
+    SQL condition that sound rows meet; as in SQL, a null passes. ``shares_keys_with`` names a
+    derived table whose keys no new row may take.
+
+    Stored files are split by ``partitioned_by``, or else sorted by ``sorted_by`` or the key.
     """
 
     name: str
@@ -38,6 +44,13 @@ class Layout:
     parents: Mapping[str, str] = field(default_factory=dict)
     loose_parents: Mapping[str, str] = field(default_factory=dict)
     rules: Mapping[str, str] = field(default_factory=dict)
+    shares_keys_with: str | None = None
+    partitioned_by: str | None = None
+    sorted_by: str | None = None
+
+    @property
+    def looked_up_by(self) -> str | None:
+        return self.sorted_by or self.key
 
     @property
     def ddl(self) -> str:
@@ -107,6 +120,22 @@ RETAIL_TABLES = _by_name(
         },
         delimiter="\t",
         parents={"transaction_id": "card_transactions", "sku_id": "product_grid"},
+        sorted_by="transaction_id",
+    ),
+)
+
+# What the retail views go by unless they are told otherwise.
+RETAIL_SETTINGS = _by_name(
+    Layout("analysis_date", {"analysis_date": TIMESTAMP}, delimiter="\t"),
+    Layout(
+        "segments",
+        {
+            "customer_segment": INT,
+            "customer_average_check_segment": TEXT,
+            "customer_frequency_segment": TEXT,
+            "customer_churn_segment": TEXT,
+        },
+        delimiter="\t",
     ),
 )
 
@@ -147,6 +176,7 @@ SCHOOL_TABLES = _by_name(
             "bad_status": f"status IN {STATUSES}",
             "negative_xp": "xp_amount >= 0",
         },
+        sorted_by="check_id",
     ),
     Layout(
         "peer_links",
@@ -155,6 +185,7 @@ SCHOOL_TABLES = _by_name(
         key="link_id",
         parents={"peer1": "peers", "peer2": "peers"},
         rules={"bad_kind": f"kind IS NOT NULL AND kind IN {(FRIEND, RECOMMENDATION, POINTS)}"},
+        shares_keys_with=LEDGER,
     ),
     Layout(
         "time_tracking",
@@ -169,6 +200,7 @@ SCHOOL_TABLES = _by_name(
         key="record_id",
         parents={"peer": "peers"},
         rules={"bad_direction": f"direction IN {(ENTRY, EXIT)}"},
+        partitioned_by="visit_date",
     ),
 )
 
@@ -240,7 +272,7 @@ NORMALISED_TABLES = _by_name(
     ),
 )
 
-TABLES = RETAIL_TABLES | SCHOOL_TABLES | NORMALISED_TABLES
+TABLES = RETAIL_TABLES | RETAIL_SETTINGS | SCHOOL_TABLES | NORMALISED_TABLES
 
 # Requests to record an event. They are applied to the tables, not appended to one.
 REVIEW_CALLS = Layout(

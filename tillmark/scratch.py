@@ -79,14 +79,15 @@ def in_own_scope(job: Callable) -> Callable:
     return run
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them without their lineage.
 
     They are kept as Parquet, so later steps prune columns, and Spark knows their real size when
-    it decides whether they are small enough to broadcast.
+    it decides whether they are small enough to broadcast. With ``split_by``, each of that column's
+    few values gets its own files, and a step that wants one value reads no other.
     """
     path = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=split_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

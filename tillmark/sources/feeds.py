@@ -5,7 +5,7 @@ An ordinary feed has no header, and nothing in it is quoted, escaped or trimmed.
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.fields import NULL_TEXT
@@ -25,7 +25,8 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """The lines of each feed's file, folder or glob, numbered by file name and position.
 
     Large files are read in parallel splits. A line's number is the count of lines in the splits
-    before its own plus its place there, so the text itself is never sorted.
+    before its own plus its place there, so the text itself is never sorted. ``line_id`` counts
+    through all files, and ``line_no`` within the line's own.
     """
     feeds = [
         spark.read.text(path).select(
@@ -40,8 +41,13 @@ def read_lines(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     lines = materialize(stacked(feeds))
     splits = lines.groupBy(*_SPLIT).agg(F.count("*").alias("size"), F.max("row").alias("last_row"))
     ends = with_running_totals(in_ranges(splits, _SPLIT), _SPLIT, {"last_id": F.col("size")})
-    line_id = F.col("last_id") - F.col("last_row") + F.col("row")
-    return lookup(lines, ends, _SPLIT).withColumn("line_id", line_id).select(*LINE_COLUMNS)
+    within_file = Window.partitionBy("feed", "file_name").orderBy("split_start")
+    ends = ends.withColumn("last_no", F.sum("size").over(within_file))
+    return lookup(lines, ends, _SPLIT).selectExpr(
+        "last_id - last_row + row AS line_id",
+        *LINE_COLUMNS[1:],
+        "last_no - last_row + row AS line_no",
+    )
 
 
 def lines_of(lines: DataFrame, *feeds: str) -> DataFrame:
@@ -57,7 +63,8 @@ def parse_feed(lines: DataFrame, layout: Layout, dialect: Dialect = ORDINARY_FEE
     text_format, values, faults = dialect.of(layout), [], []
     for at, (name, kind) in enumerate(layout.fields.items()):
         cell = F.get("cells", at)
-        values.append(kind.from_feed(text_format.cell_text(cell, kind)).alias(name))
+        text = text_format.cell_text(cell, kind)
+        values.append(kind.from_feed(text, is_export=dialect.escaped).alias(name))
         faults.append(F.when(F.isnull(name) & (cell != NULL_TEXT), at + 1))
     has_all_fields = F.size("cells") == len(values)
     reason = F.when(~has_all_fields, "field_count").when(F.isnotnull("field_no"), "bad_value")
@@ -69,7 +76,7 @@ def parse_feed(lines: DataFrame, layout: Layout, dialect: Dialect = ORDINARY_FEE
         .withColumn("field_no", F.when(has_all_fields, F.coalesce(*faults)))
         .withColumn("reason", reason)
         .selectExpr(
-            *LINE_COLUMNS,
+            *(name for name in lines.columns if name in (*LINE_COLUMNS, "line_key")),
             "reason",
             "field_no",
             *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in layout.fields),
@@ -80,17 +87,3 @@ def parse_feed(lines: DataFrame, layout: Layout, dialect: Dialect = ORDINARY_FEE
 def well_formed(parsed: DataFrame, layout: Layout) -> DataFrame:
     """The typed rows of the sound lines, with their ``line_id``."""
     return parsed.where("reason IS NULL").select("line_id", *layout.fields)
-
-
-def malformed_lines(lines: DataFrame, layouts: Mapping[str, Layout]) -> DataFrame:
-    """The lines that do not fit their feed's layout, or whose feed is unknown, with the reason."""
-    strays = lines.where(~F.col("feed").isin(*layouts)).select(
-        *LINE_COLUMNS,
-        F.lit("unknown_feed").alias("reason"),
-        F.lit(None).cast("int").alias("field_no"),
-    )
-    faulty = (
-        parse_feed(lines, layout).where("reason IS NOT NULL").select(*strays.columns)
-        for layout in layouts.values()
-    )
-    return stacked([strays, *faulty])

@@ -8,91 +8,37 @@ stops early has changed nothing. No file is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.files import Folder
-from tillmark.operators.stacking import stacked
+from tillmark.operators.probing import Probe
 from tillmark.schemas import STORED
 from tillmark.session import concurrently
-
-# An upsert writes only the changed rows. After this many, the table is rewritten in one piece.
-MAX_PATCHES = 16
-
-
-@dataclass(frozen=True)
-class Replace:
-    """The table becomes these rows."""
-
-    rows: DataFrame
-
-
-@dataclass(frozen=True)
-class Append:
-    """The rows are added; stored files are neither read nor copied."""
-
-    rows: DataFrame
-
-
-class Log(Append):
-    """An append that does not depend on the stored rows, so other jobs may append meanwhile."""
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """The rows, one per ``key``, take the place of stored rows with that key. Null matches null."""
-
-    rows: DataFrame
-    key: Sequence[str]
-
-
-Change = Replace | Append | Upsert
+from tillmark.sources.tables import Change, Log, Replace, Table
 
 
 class ConflictError(RuntimeError):
     """Another job changed the same table first. Nothing was committed; run the job again."""
 
 
-@dataclass(frozen=True)
-class _Table:
-    """``parts`` hold the rows; ``patches`` hold later versions of some of them, by ``key``."""
-
-    columns: tuple[str, ...]
-    ddl: str
-    parts: tuple[str, ...] = ()
-    patches: tuple[str, ...] = ()
-    key: tuple[str, ...] = ()
-
-    @classmethod
-    def declared(cls, name: str, *parts: str) -> _Table:
-        return cls(tuple(STORED[name].fields), STORED[name].ddl, parts)
-
-    @property
-    def folders(self) -> list[str]:
-        return [*self.parts, *self.patches]
-
-
 @dataclass(frozen=True)
 class _State:
     """The content of one manifest."""
 
     version: int = 0
     source: str | None = None
-    tables: dict[str, _Table] = field(default_factory=dict)
+    tables: dict[str, Table] = field(default_factory=dict)
     notes: dict[str, Any] = field(default_factory=dict)
 
     @classmethod
     def parse(cls, text: str) -> _State:
         content = json.loads(text)
-        tables = {
-            name: _Table(ddl=table.pop("ddl"), **{key: tuple(it) for key, it in table.items()})
-            for name, table in content["tables"].items()
-        }
+        tables = {name: Table(**table) for name, table in content["tables"].items()}
         return cls(**content | {"tables": tables})
 
     def changed_since(self, older: _State) -> set[str]:
@@ -124,7 +70,7 @@ class Warehouse:
 
     @property
     def notes(self) -> Mapping[str, Any]:
-        """What jobs have recorded with their commits, such as the batches they applied."""
+        """What jobs have recorded with their commits, such as how far a stream has come."""
         return self._state.notes
 
     def __contains__(self, name: str) -> bool:
@@ -133,13 +79,19 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         """The table's rows. Its files are listed once, so every use sees the same state."""
         if name not in self._opened:
-            self._opened.setdefault(name, self._read(self._table(name)))
+            self._opened.setdefault(name, self._table(name).read(self.spark))
         return self._opened[name]
 
     def get(self, name: str) -> DataFrame | None:
         """The table's rows, or None if there is no such table."""
         return self[name] if name in self else None
 
+    def matching(self, name: str, probe: Probe) -> DataFrame:
+        """The rows that have one of the probe's values, from only the pages that can hold them."""
+        table = self._find(name) or Table.declared(name)
+        on_key = probe.may_match() if probe.column in table.key else None
+        return probe.matches(table.read(self.spark, on_key))
+
     def pin(self, names: Iterable[str]) -> None:
         """List the files of these tables now, so that none that arrive later is seen."""
         for name in names:
@@ -147,7 +99,7 @@ class Warehouse:
 
     def or_empty(self, name: str) -> DataFrame:
         """A declared table, without rows if it does not exist yet, as before its first load."""
-        return self[name] if name in self else self._scan(_Table.declared(name), ())
+        return self[name] if name in self else Table.declared(name).read(self.spark)
 
     def reopened(self) -> Warehouse:
         """This warehouse as it is now, with what other jobs have committed since it was opened."""
@@ -170,17 +122,13 @@ class Warehouse:
         something other than an append.
         """
         added = {}
-        for name, seen in self.notes.get(f"bookmark:{derived}", {}).items():
-            table = self._find(name) or _Table.declared(name)
-            if table.patches or table.folders[: len(seen)] != seen:
+        for name, (edition, change) in self.notes.get(f"bookmark:{derived}", {}).items():
+            table = self._find(name) or Table.declared(name)
+            if table.edition != edition:
                 return None
-            added[name] = self._scan(table, table.folders[len(seen) :])
+            added[name] = table.appended_after(self.spark, change)
         return added or None
 
-    def new_folder(self, name: str) -> str:
-        """Where to write files that the next commit will publish under ``name``."""
-        return f"{self.folder.path}/{name}/v{self.version + 1:08d}-{uuid4().hex[:12]}"
-
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table ``name`` for every job that opens this warehouse; return it."""
         self.commit({name: Replace(rows)})
@@ -205,7 +153,8 @@ class Warehouse:
             if inputs or f"bookmark:{name}" in self.notes:
                 states = {source: tables.get(source) or self._find(source) for source in inputs}
                 notes[f"bookmark:{name}"] = {
-                    source: table.folders if table else [] for source, table in states.items()
+                    source: [table.edition, table.changes] if table else [None, 0]
+                    for source, table in states.items()
                 }
         logs = {name for name, change in changes.items() if isinstance(change, Log)}
         base = self._state
@@ -215,11 +164,10 @@ class Warehouse:
             if newer.version == base.version or theirs & ({*tables, *notes} - logs):
                 raise ConflictError(f"could not commit to {self.folder.path}; changed: {theirs}")
             for name in theirs & logs:
-                parts = (*newer.tables[name].parts, tables[name].parts[-1])
-                tables[name] = replace(tables[name], parts=parts)
+                tables[name] = newer.tables[name].with_layer(tables[name].layers[-1])
             base = newer
 
-    def _try_commit(self, base: _State, tables: dict[str, _Table], notes: dict[str, Any]) -> bool:
+    def _try_commit(self, base: _State, tables: dict[str, Table], notes: dict[str, Any]) -> bool:
         """Write the manifest that follows ``base``, unless another job has written it first."""
         source = self._source and self._source.folder.path
         state = _State(base.version + 1, source, base.tables | tables, base.notes | notes)
@@ -242,68 +190,30 @@ class Warehouse:
                 stride //= 2
         return _State.parse(self.folder.read_text(_manifest(version))) if version else _State()
 
-    def _find(self, name: str) -> _Table | None:
+    def _find(self, name: str) -> Table | None:
         if name in self._state.tables:
             return self._state.tables[name]
         if self._source:
             return self._source._find(name)
         if name in STORED and self.folder.holds(f"{name}.parquet"):
-            return _Table.declared(name, f"{self.folder.path}/{name}.parquet")
+            return Table.declared(name, f"{self.folder.path}/{name}.parquet")
         return None
 
-    def _table(self, name: str) -> _Table:
+    def _table(self, name: str) -> Table:
         table = self._find(name)
         if table is None:
             raise KeyError(f"no table {name!r} in {self.folder.path}")
         return table
 
-    def _scan(self, table: _Table, paths: Sequence[str]) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(*paths)
-        # Marked as empty, a scan without files lets the optimizer drop whatever is joined to it.
-        return rows if paths else rows.where(F.lit(False))
-
-    def _read(self, table: _Table) -> DataFrame:
-        # The first part is scanned alone because it may be a partitioned folder, whose partition
-        # columns Spark would list last.
-        rows = self._scan(table, table.parts[:1]).selectExpr(*(f"`{it}`" for it in table.columns))
-        if table.parts[1:]:
-            rows = rows.unionByName(self._scan(table, table.parts[1:]))
-        patches = [self._scan(table, [path]) for path in table.patches]
-        return _patched(rows, patches, table.key) if patches else rows
-
-    def _write(self, name: str, change: Change) -> _Table:
-        stored, path, rows = self._find(name), self.new_folder(name), change.rows
+    def _write(self, name: str, change: Change) -> Table:
+        def new_folder() -> str:
+            return f"{self.folder.path}/{name}/v{self.version + 1:08d}-{uuid4().hex[:12]}"
+
+        stored = self._find(name)
         if stored is None or isinstance(change, Replace):
-            table = _Table(tuple(rows.columns), rows.schema.toNullable().toDDL(), (path,))
-        elif isinstance(change, Append):
-            if stored.patches:
-                raise ValueError(f"table {name!r} is kept by upserts and cannot be appended to")
-            table = replace(stored, parts=(*stored.parts, path))
-        elif len(stored.patches) < MAX_PATCHES:
-            table = replace(stored, patches=(*stored.patches, path), key=tuple(change.key))
-        else:
-            rows = _patched(self[name], [rows], change.key)
-            table = replace(stored, parts=(path,), patches=())
-        rows.write.parquet(path)
-        return table
+            return Table.made_by(name, change, new_folder)
+        return stored.after(change, new_folder)
 
 
 def _manifest(version: int) -> str:
     return f"_commits/{version:08d}.json"
-
-
-def _patched(rows: DataFrame, patches: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """``rows`` with the patches laid over them, later ones on top."""
-    newest = patches[0]
-    if len(patches) > 1:
-        layers = [patch.withColumn("_layer", F.lit(layer)) for layer, patch in enumerate(patches)]
-        top_first = Window.partitionBy(*key).orderBy(F.desc("_layer"))
-        newest = (
-            stacked(layers)
-            .withColumn("_layer", F.row_number().over(top_first))
-            .where("_layer = 1")
-            .drop("_layer")
-        )
-    same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"patch.{name}")) for name in key]
-    untouched = rows.alias("stored").join(newest.alias("patch"), same_key, "left_anti")
-    return untouched.unionByName(newest)

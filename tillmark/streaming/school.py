@@ -1,21 +1,22 @@
 """School tables kept current as events arrive.
 
 None of these has a watermark: an event counts however late it comes, so the results depend neither
-on the order of arrival nor on how it is cut into batches.
+on the order of arrival nor on how it is cut into batches. A batch reads only those parts of the
+stored tables that can hold its keys.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmark.operators.probing import Probe
 from tillmark.operators.school import attendance, experience, points, reviews
-from tillmark.plans.intake import xp_allowances
+from tillmark.plans.intake import LIVE_LEDGER, LIVE_XP, LIVE_XP_QUARANTINE
 from tillmark.scratch import materialize
-from tillmark.sources.warehouse import Append, Upsert, Warehouse
+from tillmark.sources.tables import Append, Replace, Upsert
+from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.runner import merged_into, start
 
-LIVE_LEDGER = "live_ledger"
-LIVE_XP, LIVE_XP_QUARANTINE = "live_xp", "live_xp_quarantine"
 LIVE_OUTCOMES = "live_outcomes"
 LIVE_PRESENCE = "live_presence"
 
@@ -25,15 +26,17 @@ def keep_ledger(
 ) -> StreamingQuery:
     """Open ``live_ledger`` once from the stored transfers, then add a point per review start."""
     total = F.sum("points_amount").alias("points_amount")
+    # A batch's pairs are looked up by who pays, because one reviewer may be in very many pairs.
+    key = points.PAIR[::-1]
     current = warehouse.reopened()
     if LIVE_LEDGER not in current:
         entries = points.ledger_entries(current["peer_links"])
-        current.publish(LIVE_LEDGER, entries.groupBy(*points.PAIR).agg(total))
+        current.commit({LIVE_LEDGER: Replace(entries.groupBy(*points.PAIR).agg(total), key)})
 
     def step(tables: Warehouse, batch: DataFrame) -> dict[str, Upsert]:
-        paid = points.payments(batch, tables["checks"]).groupBy(*points.PAIR).agg(total)
-        changed = merged_into(tables[LIVE_LEDGER], paid, points.PAIR, [total])
-        return {LIVE_LEDGER: Upsert(changed, points.PAIR)}
+        checks = tables.matching("checks", Probe(batch, "check_id"))
+        paid = points.payments(points.review_starts(batch), checks).groupBy(*key).agg(total)
+        return {LIVE_LEDGER: Upsert(merged_into(tables, LIVE_LEDGER, paid, key, [total]), key)}
 
     return start(events, warehouse, LIVE_LEDGER, step, every)
 
@@ -42,7 +45,11 @@ def gate_xp(events: DataFrame, warehouse: Warehouse, every: str | None = None) -
     """Append each claim to ``live_xp`` or ``live_xp_quarantine``, going by the stored checks."""
 
     def step(tables: Warehouse, claims: DataFrame) -> dict[str, Append]:
-        decided = materialize(experience.with_xp_verdict(claims, xp_allowances(tables)))
+        claimed = Probe(claims, "check_id")
+        outcomes = reviews.review_outcomes(
+            tables.matching("checks", claimed), tables.matching("check_events", claimed)
+        )
+        decided = materialize(experience.with_xp_verdict(claims, outcomes, tables["tasks"]))
         valid, invalid = experience.accepted_and_refused(decided)
         return {LIVE_XP: Append(valid), LIVE_XP_QUARANTINE: Append(invalid)}
 
@@ -55,7 +62,9 @@ def keep_outcomes(
     """Keep each stored check's stage states and outcome in ``live_outcomes``."""
 
     def step(tables: Warehouse, states: DataFrame) -> dict[str, Upsert]:
-        changed = reviews.with_outcome(tables["checks"].join(materialize(states), "check_id"))
+        states = materialize(states)
+        checks = tables.matching("checks", Probe(states, "check_id"))
+        changed = reviews.with_outcome(checks.join(states, "check_id"))
         return {LIVE_OUTCOMES: Upsert(changed, ["check_id"])}
 
     states = reviews.stage_states(reviews.stage_events(events))
