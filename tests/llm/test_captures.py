@@ -47,7 +47,7 @@ def test_records_join_in_either_direction_and_across_archives(spark, tmp_path, s
     (tmp_path / "first.warc").write_bytes(b"".join(first))
     (tmp_path / "second one.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     captures = assemble_captures(materialize(read_records(spark, tmp_path)))
-    parts = (F.col(f"{part}.record_id").alias(part) for part in ("response", "requests", "metadata"))
+    parts = (F.col(f"{it}.record_id").alias(it) for it in ("response", "requests", "metadata"))
     assert values(captures, *parts) == [
         ("<alone>", [], []),
         ("<got1>", ["<ask1>"], ["<note1a>", "<note1b>"]),
@@ -75,8 +75,8 @@ def test_damage_is_reported_after_the_sound_records(spark, tmp_path):
 
 
 def test_pages_round_trip_and_large_copies_revisit_the_highest_id(spark, tmp_path, spread_out):
-    large, small = "é" * 500, "x" * 999
-    payloads = [large, large, large, small, small, None, "a\r\n\r\nWARC/1.1\r\n\0", LONG_TEXT, large]
+    large, small, record_like = "é" * 500, "x" * 999, "a\r\n\r\nWARC/1.1\r\n\0"
+    payloads = [large, large, large, small, small, None, record_like, LONG_TEXT, large]
     urls = [f"http://site.example/{at}" for at in range(7)] + ["a b\r\nWARC-Type: fake", None]
     pages = pages_of(spark, [*range(8), None], urls, payloads)
     archive_pages(pages.union(pages.where("page_id IN (0, 2)")), tmp_path, MOMENT, file_bytes=1500)

@@ -75,7 +75,7 @@ def test_every_source_gets_its_target_to_the_word(mix, blocks):
 def test_blocks_are_full_and_shards_are_multinomial_draws(blocks):
     assert sum(len(words) != 8 for *_, words in blocks) <= 2 * 3
     shards = Counter(shard for shard, *_ in blocks)
-    assert [block[:2] for block in blocks] == [(it, at) for it in shards for at in range(shards[it])]
+    assert [row[:2] for row in blocks] == [(it, at) for it in shards for at in range(shards[it])]
     assert max(shards.values()) == 100
     from_web = [sum(block[::2] == (shard, "web") for block in blocks) for shard in range(5)]
     assert len(set(from_web)) > 1 and all(50 < count < 85 for count in from_web)

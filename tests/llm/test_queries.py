@@ -63,7 +63,8 @@ def test_token_files_hold_the_librarys_ids(spark, sample_dir):
 
 
 def test_bpe_digests_are_those_of_the_librarys_ids_and_of_the_texts(spark, sample_dir):
-    ids, texts = library_ids(sample_dir, queries.BYTE_TOKENIZER), table(sample_dir, "documents").text
+    ids = library_ids(sample_dir, queries.BYTE_TOKENIZER)
+    texts = table(sample_dir, "documents").text
     assert [row[1:] for row in values(queries.bpe_round_trip(spark, sample_dir), "*")] == [
         (len(row), sha256(packed(row)).hexdigest(), sha256(text.encode()).hexdigest())
         for row, text in zip(ids, texts.fillna(""), strict=True)

@@ -54,8 +54,8 @@ def test_the_fit_meets_the_conditions_of_the_minimum():
     random = np.random.default_rng(0)
     dense, pairs = random.poisson(0.3, (300, 6)), random.integers(-1, 2, (4, 6))
     labels = (random.random(300) < sigmoid(dense @ [3, 2, 0, 0, -2, 1] - 2)).astype(int)
-    examples, differences = (SparseRows(*it.nonzero(), it[it != 0], it.shape) for it in (dense, pairs))
-    weights, intercept = fit_paired_logistic(examples, labels, differences, 1, 0.5, 2, 1e-8)
+    examples, gaps = (SparseRows(*it.nonzero(), it[it != 0], it.shape) for it in (dense, pairs))
+    weights, intercept = fit_paired_logistic(examples, labels, gaps, 1, 0.5, 2, 1e-8)
     errors = sigmoid(dense @ weights + intercept) - labels
     slopes = dense.T @ errors + 1 + 0.5 * weights + 2 * pairs.T @ pairs @ weights
     assert 0 < np.count_nonzero(weights) < 6 and (slopes[weights == 0] > 0).all()

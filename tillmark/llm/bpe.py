@@ -21,7 +21,7 @@ from tillmark.llm.byte_pieces import split_pieces
 from tillmark.llm.documents import column
 from tillmark.llm.merges import SHORT_PIECE_BYTES, MergeRules
 from tillmark.llm.ragged import Ragged, bounded_runs
-from tillmark.llm.tasks import CHUNK_BYTES, map_batches, map_texts, most_frequent, term_counts
+from tillmark.llm.tasks import map_batches, map_texts, most_frequent, term_counts
 from tillmark.llm.transducer import Transducer, compile_transducer
 from tillmark.scratch import lasting_file, materialize
 
@@ -35,6 +35,12 @@ def _pieces(texts: pa.Array, specials: Sequence[bytes]) -> tuple[pa.Array, np.nd
     return adjoining.as_binary(), pieces.offsets
 
 
+def _unpacked(ids: pa.Array) -> Ragged:
+    if pa.types.is_list(ids.type):
+        return Ragged.of_lists(ids.cast(pa.list_(pa.int32())))
+    return Ragged.of_bytes(ids, "<u4")
+
+
 def encode_texts(texts: pa.Array, rules: MergeRules, lexicon: Transducer) -> Ragged:
     """The ids of each text. ``lexicon`` must know the special tokens of ``rules``."""
     pieces, offsets = _pieces(texts, list(rules.specials))
@@ -97,17 +103,13 @@ class BpeCodec:
         Null is empty, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
         """
         rows = encoded.select(*(column(it) for it in encoded.columns if it.lower() != "text"))
-        packed = rows.schema["ids"].dataType == BinaryType()
+        schema = StructType([*rows.schema, StructField("text", StringType())])
 
         def spell(batches):
             for batch in batches:
-                listed = batch["ids"] if packed else batch["ids"].cast(pa.list_(pa.int32()))
-                values, offsets = Ragged.of_bytes(listed, "<u4") if packed else Ragged.of_lists(listed)
-                for first, stop in bounded_runs(offsets, _DECODED_IDS):
-                    bounds = offsets[first : stop + 1]
-                    ids = Ragged(values[bounds[0] : bounds[-1]], bounds - bounds[0])
-                    spelled = self.rules.spell(ids).rows()
-                    texts = [row.tobytes().decode(errors="replace") for row in spelled]
-                    yield *batch[first:stop].columns, pa.array(texts, pa.string())
-
-        return map_batches(rows, spell, StructType([*rows.schema, StructField("text", StringType())]))
+                for first, stop in bounded_runs(_unpacked(batch["ids"]).offsets, _DECODED_IDS):
+                    chunk = batch[first:stop]
+                    spelled = self.rules.spell(_unpacked(chunk["ids"])).rows()
+                    yield *chunk.columns, [it.tobytes().decode(errors="replace") for it in spelled]
+
+        return map_batches(rows, spell, schema)

@@ -79,7 +79,8 @@ def split_pieces(texts: pa.Array, specials: Sequence[bytes] = ()) -> Words:
     apostrophes = np.flatnonzero(starts & (data == ord("'")))
     for ending in _CONTRACTIONS:
         following = apostrophes[:, None] + np.arange(1, len(ending) + 1)
-        matching = following[((data[following] == list(ending)) & ~is_border[following]).all(axis=1)]
+        fits = (data[following] == list(ending)) & ~is_border[following]
+        matching = following[fits.all(axis=1)]
         starts[matching[:, 0]], starts[matching[:, -1] + 1] = False, True
 
     for start, stop in spans:

@@ -47,7 +47,7 @@ def archive_pages(
     ``pages`` have ``page_id``, ``url`` and ``html``, whose UTF-8 is the payload; null is empty. Of
     equal payloads of at least ``min_revisit_bytes``, the one with the largest id is stored and the
     others revisit it. The metadata holds the id, unless it is null. A null URL is ``about:blank``.
-    The repeats of a row are the same records, with the same ids. ``options`` go to ``write_records``.
+    A repeated row gives the same records again. ``options`` go to ``write_records``.
     """
     url = reduce(
         lambda text, it: F.replace(text, F.lit(it), F.lit(quote(it))),
@@ -56,7 +56,8 @@ def archive_pages(
     )
     name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
     described = (
-        pages.select(F.col("page_id").cast("long"), url.alias("url"), text_or_empty("html").alias("html"))
+        pages.select(F.col("page_id").cast("long"), url, text_or_empty("html"))
+        .toDF("page_id", "url", "html")
         .withColumn("digest", F.sha1("html"))
         .withColumn("page", F.struct("page_id", name.alias("name"), "url"))
         .select("page", "page.name", "digest", "html")
@@ -69,17 +70,18 @@ def archive_pages(
 def _capture_records(date: Column) -> Column:
     url, is_revisit = F.col("page.url"), F.isnotnull("original")
     content_id = _record_id("page", "content")
+    content_type = F.when(is_revisit, "revisit").otherwise("response")
 
     def record(kind: Column, record_id: Column, fields: dict, block: Column) -> Column:
         common = {"WARC-Record-ID": record_id, "WARC-Date": date, "WARC-Target-URI": url}
         return record_bytes({"WARC-Type": kind, **common, **fields}, block)
 
-    def companion(kind: str, content_type: str, block: Column) -> Column:
-        fields = {"WARC-Concurrent-To": content_id, "Content-Type": F.lit(content_type)}
+    def companion(kind: str, media_type: str, block: Column) -> Column:
+        fields = {"WARC-Concurrent-To": content_id, "Content-Type": F.lit(media_type)}
         return record(F.lit(kind), _record_id("page", kind), fields, block)
 
     host, target = (F.regexp_extract(url, r"^\w+://([^/?#]*)/?([^#]*)", part) for part in (1, 2))
-    request = F.concat(F.lit("GET /"), target, F.lit(" HTTP/1.1\r\nHost: "), host, F.lit("\r\n\r\n"))
+    request = F.format_string("GET /%s HTTP/1.1\r\nHost: %s\r\n\r\n", target, host)
     response = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
         F.octet_length("html").cast("string"),
@@ -97,16 +99,15 @@ def _capture_records(date: Column) -> Column:
     metadata = named_fields({PAGE_ID_FIELD: F.col("page.page_id").cast("string")})
     return F.array(
         companion("request", "application/http; msgtype=request", request),
-        record(F.when(is_revisit, "revisit").otherwise("response"), content_id, content_fields, response),
+        record(content_type, content_id, content_fields, response),
         companion("metadata", "application/warc-fields", metadata),
     )
 
 
 def _capture_ids(records: DataFrame) -> DataFrame:
     """For each ``record_id``, the nearest content record within two concurrent-to steps."""
-    ties = both_directions(
-        records.select(F.col("record_id").alias("source"), F.explode("concurrent_to").alias("target"))
-    )
+    named = records.select("record_id", F.explode("concurrent_to")).toDF("source", "target")
+    ties = both_directions(named)
     contents = records.where(F.col("record_type").isin(*_CONTENT_TYPES))
     direct = materialize(
         lookup(ties, contents.select(F.col("record_id").alias("target")), ["target"], "left_semi")

@@ -135,14 +135,13 @@ class JaccardJoin:
         """
         above, below = self._settings.threshold.as_integer_ratio()
         least_overlap = f"(size * {above} + {below - 1}) div {below}"
+        reach = F.expr(f"(length - at) * {above + below} div {above} - size")
         prefixes = self._sets.selectExpr(
             "set_id",
             "size",
             f"bigint(weight - {_SET_WEIGHT}) AS length",
             f"posexplode(slice(tokens, 1, int(size(tokens) - {least_overlap} + 1))) AS (at, token)",
-        ).selectExpr(
-            "token", "set_id", "size", f"(length - at) * {above + below} div {above} - size AS reach"
-        )
+        ).select("token", "set_id", "size", reach.alias("reach"))
         tokens = (
             prefixes.groupBy("token")
             .agg(
@@ -151,8 +150,9 @@ class JaccardJoin:
                 F.count("*").alias("sets"),
             )
             .where("sets > 1")
+            .drop("sets")
         )
-        return lookup(prefixes, tokens, ["token"]).where("reach >= smallest").drop("smallest", "sets")
+        return lookup(prefixes, tokens, ["token"]).where("reach >= smallest").drop("smallest")
 
     def _parts(self, sets: DataFrame, group: str) -> DataFrame:
         """Into how many ``parts`` the sets of each ``group`` must be dealt to fit in tiles."""
@@ -192,8 +192,8 @@ class JaccardJoin:
         own_shift = F.pmod(F.xxhash64("set_id", "tile"), "parts")
         every_shift = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         guests = _seats(lookup(visits, shifts, ["tile"]), own_shift, stored=False, probing=True)
-        residents = _seats(self._homes.join(shifts, "tile"), every_shift, stored=True, probing=False)
-        return guests.union(residents)
+        residents = self._homes.join(shifts, "tile")
+        return guests.union(_seats(residents, every_shift, stored=True, probing=False))
 
     def _meet(self, seats: DataFrame, outcome) -> DataFrame:
         """Hold every meeting, and return each seated ``set_id`` with its ``outcome`` there."""
@@ -233,9 +233,8 @@ class JaccardJoin:
             )
             .where("labels > 1")
         )
-        ranked = materialize(
-            lookup(labelled, contested, ["token"]).withColumn("rank", F.nullif("label", "commonest"))
-        )
+        rank = F.nullif("label", "commonest")
+        ranked = materialize(lookup(labelled, contested, ["token"]).withColumn("rank", rank))
         further = self._meet(self._visits(ranked), _lowest_connected)
         return found.union(further).toDF("source", "target").where("source != target")
 
@@ -246,7 +245,7 @@ class JaccardJoin:
         null last. ``kept`` marks the row with that id, and ``key`` tells rows apart.
         """
         with _shuffles_released(self._rows.sparkSession):
-            nodes = self._sets.select(F.col("set_id").alias("node"), "fingerprint", "first_key", "copies")
+            nodes = self._sets.selectExpr("set_id AS node", "fingerprint", "first_key", "copies")
             members = nodes.join(
                 connected_components(nodes.select("node"), self._spanning_links()), "node"
             )
@@ -269,9 +268,8 @@ class JaccardJoin:
 
         Unlike ``components``, this has to try every two tiles of a crowd of near copies.
         """
-        ranked = (
-            self._prefixes.drop("anchor").join(self._homes, "set_id").withColumn("rank", F.col("tile"))
-        )
+        placed = self._homes.withColumn("rank", F.col("tile"))
+        ranked = self._prefixes.drop("anchor").join(placed, "set_id")
         at_home = _seats(self._homes, F.lit(-1), stored=True, probing=True)
         linked = (
             self._meet(at_home.union(self._visits(ranked)), _rows_linked)

@@ -251,7 +251,7 @@ class SourceMix:
         return taken.join(distinct_rows(self._docs), "key")
 
     def blocks(self) -> DataFrame:
-        """The mix as it is trained on: ``shard``, ``slot``, ``source`` and the block's ``words``."""
+        """The mix as it is trained on: ``shard``, ``slot``, ``source`` and ``words``."""
         parts = self._rows_with_spans("shard", "slot").select(
             "source", "start", F.inline(F.arrays_zip("spans", _cut(_WORD).alias("words")))
         )

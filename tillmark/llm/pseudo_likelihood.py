@@ -173,7 +173,8 @@ class MaskedWordModel:
         contexts, slots, log_shares = self.vocabulary.examples(texts)
         for first in range(0, len(slots), 2 * self.settings.batch_words):
             batch = slice(first, first + 2 * self.settings.batch_words)
-            log_shares.values[batch] += self.network.log_probabilities(contexts[:, batch], slots[batch])
+            of_slots = self.network.log_probabilities(contexts[:, batch], slots[batch])
+            log_shares.values[batch] += of_slots
         return log_shares
 
     def score(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:

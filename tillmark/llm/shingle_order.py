@@ -30,7 +30,9 @@ _ROW_BYTES = 64
 _STEPS_PER_DOUBLING = 3
 
 
-def ordered_shingles(docs: DataFrame, words: int, threshold: Fraction, lane_bytes: int) -> DataFrame:
+def ordered_shingles(
+    docs: DataFrame, words: int, threshold: Fraction, lane_bytes: int
+) -> DataFrame:
     """For each row: its ``key``, its shingle set's ``fingerprint`` and ``size``, and ``tokens``.
 
     ``tokens`` are the shingles that may also occur in another row, ascending: a frequency step in

@@ -4,7 +4,8 @@ WITH payloads AS (
     FROM pages
 ), originals AS (
     SELECT *, CASE WHEN payload_bytes >= 1000
-                   THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+                   THEN nullif(max(page_id) OVER (PARTITION BY payload_digest), page_id)
+              END AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest,

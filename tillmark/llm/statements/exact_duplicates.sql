@@ -4,7 +4,8 @@ WITH digests AS (
     FROM documents
 )
 SELECT doc_id,
-       first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id) AS keep_id,
+       first_value(doc_id) OVER (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id)
+           AS keep_id,
        count(*) OVER (PARTITION BY text_sha256) AS group_size,
        doc_id = keep_id AS kept, text_sha256
 FROM digests

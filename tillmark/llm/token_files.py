@@ -161,4 +161,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     yield doc_ids, file["start"] + starts, ids.lengths, ids.as_binary(), names
 
     dealt = files.select("file", "start").repartition(shuffle_partitions(files))
-    return map_batches(dealt, read, "doc_id long, start long, n_tokens long, ids binary, file string")
+    schema = "doc_id long, start long, n_tokens long, ids binary, file string"
+    return map_batches(dealt, read, schema)

@@ -48,9 +48,8 @@ def compile_transducer(entries: Mapping[bytes, Sequence[int]]) -> bytes:
         return states[signature]
 
     start = state_for(sorted(entries), 0, 0)
-    wide = [len(keys), len(outputs), start], keys, offsets
-    sections = [np.asarray(it, "<i8") for it in wide] + [np.asarray(it, "<u4") for it in (targets, outputs)]
-    return b"".join(section.tobytes() for section in sections)
+    wide = np.array([len(keys), len(outputs), start, *keys, *offsets], "<i8")
+    return wide.tobytes() + np.asarray(targets + outputs, "<u4").tobytes()
 
 
 class Transducer:
@@ -59,7 +58,8 @@ class Transducer:
     def __init__(self, path: str):
         stored = np.memmap(path, np.uint8, "r").view(np.ndarray)
         arcs, _, self._start = stored[:24].view("<i8").tolist()
-        keys, offsets, targets, outputs = np.split(stored[24:], np.cumsum([8 * arcs, 8 * arcs + 8, 4 * arcs]))
+        section_ends = np.cumsum([8 * arcs, 8 * (arcs + 1), 4 * arcs])
+        keys, offsets, targets, outputs = np.split(stored[24:], section_ends)
         self._keys, self._targets = keys.view("<i8"), targets.view("<u4")
         self._outputs = Ragged(outputs.view("<u4"), offsets.view("<i8"))
 
@@ -83,7 +83,8 @@ class Transducer:
             takers.append(walking[found])
             known[walking[found & ends]] = True
             going = found & ~ends
-            walking, states, depth = walking[going], self._targets[arcs[going]].astype(int), depth + 1
+            walking, states = walking[going], self._targets[arcs[going]].astype(int)
+            depth += 1
 
         arcs, owners = np.concatenate(taken), np.concatenate(takers)
         counts = known[owners] & (self._outputs.offsets[arcs] < self._outputs.offsets[arcs + 1])

@@ -147,7 +147,8 @@ def _archive_paths(spark: SparkSession, path: str) -> DataFrame:
 
 def field_values(header: Column | str, name: str) -> Column:
     """The values of all ``name: value`` lines of a header, whatever the name's letter case."""
-    return F.regexp_extract_all(header, F.lit(rf"(?:\A|\n)(?i:{name}):[ \t]*([^\r\n]*)"), 1)
+    line = rf"\n(?i:{name}):[ \t]*((?:[^\r\n]*\S)?)"
+    return F.regexp_extract_all(F.concat(F.lit("\n"), header), F.lit(line), 1)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -167,7 +168,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         return F.make_valid_utf8(F.col(name).cast("string"))
 
     def field(name: str) -> Column:
-        return F.rtrim(F.get(field_values("header", name), 0))
+        return F.get(field_values("header", name), 0)
 
     # A header line may be continued on indented lines.
     unfolded = framed.withColumn("header", F.regexp_replace(as_text("header"), r"\r?\n[ \t]+", " "))
@@ -176,7 +177,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.lower(field("WARC-Type")).alias("record_type"),
         field("WARC-Target-URI").alias("target_uri"),
         F.try_to_timestamp(field("WARC-Date")).alias("date"),
-        F.transform(field_values("header", "WARC-Concurrent-To"), lambda it: F.rtrim(it)).alias("concurrent_to"),
+        field_values("header", "WARC-Concurrent-To").alias("concurrent_to"),
         field("WARC-Refers-To").alias("refers_to"),
         "header",
         as_text("http").alias("http_header"),
