@@ -174,15 +174,17 @@ def test_the_offer_run_publishes_every_table_or_none(
 def test_offers_are_settled_by_the_first_purchase_that_meets_them(spark, warehouse_of):
     start, end, second = datetime(2022, 9, 1), datetime(2022, 10, 1), timedelta(seconds=1)
     purchases = [(99, start - second), (19, start), (20, end), (99, end), (99, end + second)]
+    refunds = [(1, 2, -1, -4), (3, 1, -1, -8)]
     warehouse = warehouse_of(
         cards=[(0, 7), (1, 7)],
         card_transactions=[(at, at % 2, *purchase) for at, purchase in enumerate(purchases)],
         product_grid=[(1, None, 1), (2, None, 1), (3, None, 2)],
-        receipt_lines=[(1, 2, -1, -4), (2, 1, 1, "0.1"), (2, 2, 1, 10), (2, 3, 1, 5), (3, 1, -1, -8)],
+        receipt_lines=[(2, 1, 1, "0.1"), (2, 2, 1, 10), (2, 3, 1, 5), *refunds],
     )
     book = spark.sql(
         """FROM VALUES (7, 'average_check', 1, NULL, 20, NULL), (7, 'cross_sell', 1, 2, NULL, NULL),
-                       (7, 'visit_frequency', 1, NULL, NULL, 3), (8, 'average_check', 1, NULL, 0, NULL)
+                       (7, 'visit_frequency', 1, NULL, NULL, 3),
+                       (8, 'average_check', 1, NULL, 0, NULL)
            AS book(customer_id, offer_kind, group_id, sku_id, required_check_measure,
                    required_transactions_count)
            SELECT *, 5 AS offer_discount_depth"""

@@ -72,7 +72,8 @@ def test_the_signed_ledger_gives_the_same_balances(reports_of):
 def test_negative_totals_keep_their_sign_in_the_balances(reports_of):
     transfers = [("ann", "bob", -2), ("cy", "bob", -1), ("bob", "cy", -4)]
     reports = reports_of(peer_links=[(at, "points", *it) for at, it in enumerate(transfers)])
-    assert rows_of(reports.points_balance(from_signed=True)) == [("ann", -2), ("bob", -1), ("cy", 3)]
+    balances = reports.points_balance(from_signed=True)
+    assert rows_of(balances) == [("ann", -2), ("bob", -1), ("cy", 3)]
 
 
 def test_absences_and_stays_run_between_neighbouring_swipes(reports_of):

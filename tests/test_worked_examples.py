@@ -85,9 +85,14 @@ SHOP_RESULTS = {
     "periods_view_spec": sorted(
         [*PERIODS, (1, 3, ago(56), ago(56), 1, 1.0, 0.0), (3, 3, ago(301), ago(200), 102, 1.0, 0.0)]
     ),
-    "customer_groups": [(1, 1, 1), (1, 2, 1), (1, 3, 1), (1, 4, 1), (2, 1, 1), (3, 2, 1), (3, 3, 1)],
+    "customer_groups": [*((1, at, 1) for at in (1, 2, 3, 4)), (2, 1, 1), (3, 2, 1), (3, 3, 1)],
     "group_margin_period": [(1, 1, 305), (1, 2, 113), (2, 1, 153), (3, 2, 60)],
-    "group_margin_last_n": [(1, 1, 305, 305), (1, 2, 113, 113), (2, 1, 153, 153), (3, 2, 3000, 6000)],
+    "group_margin_last_n": [
+        (1, 1, 305, 305),
+        (1, 2, 113, 113),
+        (2, 1, 153, 153),
+        (3, 2, 3000, 6000),
+    ],
     "segment_migration": [(-1, 0, 1), (-1, 2, 1), (3, 12, 1)],
     "segment_group_margin": [
         (0, 1, 1, 2, 333, 153),
@@ -143,7 +148,8 @@ CHECKS = [
 # Each swipe: its peer, day, second and direction.
 SWIPES = [
     *(("ann", 11, 43_199, 1), ("ann", 11, 44_199, 2), ("cy", 11, 63_000, 1)),
-    *(("bob", 11, 43_200, 1), ("bob", 11, 43_700, 2), ("bob", 11, 63_000, 1), ("bob", 11, 63_500, 2)),
+    *(("bob", 11, 43_200, 1), ("bob", 11, 43_700, 2)),
+    *(("bob", 11, 63_000, 1), ("bob", 11, 63_500, 2)),
     *(("ann", 2, 62_999, 1), ("ann", 2, 62_999, 1), ("ann", 2, 70_000, 2)),
     *(("ann", 1, 100, 2), ("ann", 12, 100, 2)),
 ]
@@ -241,10 +247,10 @@ FAULTY = {
         for at, (day, direction) in enumerate([(1, 1), (1, 2), (1, 3), (2, 1), (2, 1), (2, 2)])
     ],
     "import_lines": [
-        (at, "drop.txt", *line)
-        for at, line in enumerate(
-            [("cards", "001\t1\t\t\t\t"), ("cards", "2"), ("peers", "\\N \\N"), ("peers", "Ann \\N")]
-        )
+        (1, "drop.txt", "cards", "001\t1\t\t\t\t"),
+        (2, "drop.txt", "cards", "2"),
+        (3, "drop.txt", "peers", "\\N \\N"),
+        (4, "drop.txt", "peers", "Ann \\N"),
     ],
 }
 FAULTY_RESULTS = {
@@ -288,8 +294,8 @@ def results(spark, tmp_path_factory):
     """The rows of every query, computed side by side because each leaves most cores idle."""
     folders = {}
     for tables, names in [(SHOP, SHOP_RESULTS), (SCHOOL, SCHOOL_RESULTS), (FAULTY, FAULTY_RESULTS)]:
-        folder = write_tables(tmp_path_factory.mktemp("worked"), **dict.fromkeys(STORED, ()) | tables)
-        folders |= dict.fromkeys(names, folder)
+        filled = dict.fromkeys(STORED, ()) | tables
+        folders |= dict.fromkeys(names, write_tables(tmp_path_factory.mktemp("worked"), **filled))
 
     def run(name):
         return name, rows_of(QUERIES[name](spark, folders[name]))

@@ -51,7 +51,7 @@ def settlement(
     its product if it names one; it is rounded to two places and never negative. Visits are numbered
     by one sort over all customers, so the busiest spreads over tasks like anyone else.
     """
-    during = F.col("transaction_datetime").between(timestamp(campaign.start), timestamp(campaign.end))
+    during = F.col("transaction_datetime").between(*map(timestamp, (campaign.start, campaign.end)))
     numbered = with_position(purchases.where(during), ["customer_id", *_IN_TIME], "position")
     visits = numbered.groupBy("customer_id").agg(
         F.count("*").alias("campaign_visits"), (F.min("position") - 1).alias("positions_before")

@@ -210,7 +210,8 @@ class RetailAnalysis:
         """
         lines, prices = self._warehouse["receipt_lines"], self._warehouse["store_prices"]
         if self._shared:
-            facts, shares = self.facts, products.sku_shares(lines, self.transactions, self._products)
+            facts = self.facts
+            shares = products.sku_shares(lines, self.transactions, self._products)
         else:
             self.compute("sold_to_anyone", "busy")
             held = history.line_sales(self.sold_to_anyone.dropna(subset="customer_id"), prices)

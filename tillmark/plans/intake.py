@@ -63,7 +63,8 @@ def _settlement(
         paid = paid.unionByName(unstored_payments)
     is_new = due.ledger is None
     link_ids = warehouse.or_empty("peer_links") if is_new else stored_keys(warehouse, "peer_links")
-    changes = points.ledger_changes(due.ledger, due.transfers, paid, highest_id(link_ids, "link_id"))
+    last_link_id = highest_id(link_ids, "link_id")
+    changes = points.ledger_changes(due.ledger, due.transfers, paid, last_link_id)
     return changes, {
         LEDGER: (Replace if is_new else Upsert)(changes.drop("action"), points.PAIR),
         UNPAID_STARTS: Replace(due.starts.join(checks, "check_id", "left_anti")),
@@ -89,7 +90,8 @@ def current_ledger(warehouse: Warehouse) -> DataFrame:
     """
     if LEDGER in warehouse:
         due = _Unsettled.of(warehouse)
-        parts = [due.ledger, due.transfers, points.payments(due.starts, warehouse.or_empty("checks"))]
+        paid = points.payments(due.starts, warehouse.or_empty("checks"))
+        parts = [due.ledger, due.transfers, paid]
         return stacked(it.select(*points.PAIR, "points_amount") for it in parts if it is not None)
     return warehouse.get(LIVE_LEDGER) or points.ledger_entries(warehouse["peer_links"])
 

@@ -9,8 +9,8 @@ met AS (
                transaction_summ >= required_check_measure OR turn = required_transactions_count
                OR bought.sku_id IS NOT NULL) AS reward_transaction_id
     FROM retail_offer_run o LEFT JOIN visits v ON v.customer_id = o.customer_id
-    LEFT JOIN (SELECT DISTINCT transaction_id, sku_id FROM receipt_lines WHERE sku_amount > 0) bought
-      ON bought.transaction_id = v.transaction_id AND bought.sku_id = o.sku_id
+    LEFT JOIN (SELECT DISTINCT transaction_id, sku_id FROM receipt_lines WHERE sku_amount > 0)
+      AS bought ON bought.transaction_id = v.transaction_id AND bought.sku_id = o.sku_id
     GROUP BY ALL),
 based AS (
     SELECT *, (SELECT coalesce(sum(sku_summ), 0)

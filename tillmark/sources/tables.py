@@ -165,7 +165,8 @@ class Table:
             if change.removed is not None:
                 gone = change.removed.select(*change.key, F.lit(True).alias(_REMOVED))
                 rows = rows.unionByName(gone, allowMissingColumns=True)
-        return table.with_layer(table._store(rows.withColumn(_CHANGE, F.lit(self.changes + 1)), path))
+        numbered = rows.withColumn(_CHANGE, F.lit(self.changes + 1))
+        return table.with_layer(table._store(numbered, path))
 
     @classmethod
     def made_by(cls, name: str, change: Change, new_folder: Callable[[], str]) -> Table:
