@@ -122,7 +122,7 @@ def _capture_ids(records: DataFrame) -> DataFrame:
     )
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, row_records: int = 1000) -> DataFrame:
     """One row per capture: ``capture_id``, its ``response``, its ``requests`` and its ``metadata``.
 
     ``records`` come from ``read_records``, and are nested with whatever columns they then have.
@@ -132,6 +132,9 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     one that it names as concurrent, or that names it, or that a record tied to it joins, in any
     archive; of several, the smallest id. Without any it is a capture of its own, whose ``response``
     is null. A record id counts once, and records of other types belong to no capture.
+
+    A row nests about ``row_records`` records at most. Its ``part`` is 0; should a capture have
+    more, they continue in rows of higher parts, which have no ``response``.
     """
     place = F.concat_ws("#", "archive", "position")
     named = records.withColumn("record_id", F.coalesce("record_id", place))
@@ -146,16 +149,20 @@ def assemble_captures(records: DataFrame) -> DataFrame:
         record = F.col("record")
         return F.sort_array(F.collect_list(F.when(record["record_type"] == kind, record)))
 
+    owners = _capture_ids(named)
+    crowded = owners.groupBy("capture_id").count().where(F.col("count") > row_records)
+    part = F.zeroifnull(F.pmod(F.xxhash64("record_id"), F.ceil(F.col("count") / row_records)))
     companions = (
         once_each("request", "metadata")
-        .join(_capture_ids(named), "record_id", "left")
-        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"))
+        .join(lookup(owners, materialize(crowded), ["capture_id"], "left"), "record_id", "left")
+        .groupBy(F.coalesce("capture_id", "record_id").alias("capture_id"), part.alias("part"))
         .agg(all_of("request").alias("requests"), all_of("metadata").alias("metadata"))
     )
     return (
         once_each(*_CONTENT_TYPES)
         .toDF("capture_id", "response")
-        .join(companions, "capture_id", "full")
+        .withColumn("part", F.lit(0))
+        .join(companions, ["capture_id", "part"], "full")
         .withColumns({name: F.coalesce(name, F.array()) for name in ("requests", "metadata")})
     )
 
@@ -166,7 +173,8 @@ def with_originals(captures: DataFrame, **wanted: Column) -> DataFrame:
     It is null for other captures, and where the capture referred to is not among ``captures``.
     """
     values = F.struct(*(value.alias(name) for name, value in wanted.items()))
-    originals = captures.select(F.col("capture_id").alias("_referred"), values.alias("original"))
+    firsts = captures.where("part = 0")
+    originals = firsts.select(F.col("capture_id").alias("_referred"), values.alias("original"))
     # Captures that refer to nothing look themselves up, which spreads them evenly over the tasks.
     referring = captures.withColumn("_referred", F.coalesce("response.refers_to", "capture_id"))
     return (

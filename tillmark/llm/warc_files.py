@@ -4,6 +4,7 @@ Tasks only frame, compress and decompress records. Their headers are built and t
 column expressions.
 """
 
+import gzip
 import io
 import re
 import zlib
@@ -104,19 +105,15 @@ def _read_exactly(stream: io.BufferedIOBase, count: int) -> bytes:
 
 
 def _archive_rows(path: str) -> Iterator[tuple]:
-    with open_file(path) as source:
-        is_compressed = source.read(2) == _GZIP_MAGIC
-        source.seek(0)
-        plain = pa.CompressedInputStream(source, "gzip") if is_compressed else source
+    with io.BufferedReader(open_file(path), CHUNK_BYTES) as source:
+        plain = gzip.open(source) if source.peek(2).startswith(_GZIP_MAGIC) else source
         position = 0
         try:
-            for frame in _frames(io.BufferedReader(plain)):
+            for frame in _frames(plain):
                 yield path, position, None, *frame
                 position += 1
-        except (ValueError, OSError) as damage:
-            # A failure of the storage is not damage: the task must fail, and be tried again.
-            if isinstance(damage, OSError) and not re.search("zlib|compressed", str(damage)):
-                raise
+        # A failure of the storage is not among these: the task must fail, and be tried again.
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as damage:
             yield path, position, str(damage), b"", None, b""
 
 
