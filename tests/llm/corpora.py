@@ -52,7 +52,8 @@ def unruly_documents(spark):
     """``unruly_rows`` with null sources, clashing columns and a column that cannot be compared."""
     ids, texts = zip(*unruly_rows(), strict=True)
     sources = [("a", "b", None)[len(text or "") % 3] for text in texts]
-    extras = [*(F.lit("extra").alias(name) for name in CLASHING), F.expr("map('a', 1) AS tags")]
+    extras = [F.lit("extra").alias(name) for name in CLASHING]
+    extras.append(F.expr("map('seen', timestamp_seconds(0)) AS tags"))
     return documents(spark, texts, ids, source=sources).select("*", *extras)
 
 

@@ -47,8 +47,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     The bound is what allows the ids to be broadcast, so that no text is shuffled. Null labels are
     left out, and an id with several labels takes the highest.
     """
+    known = labels.dropna(subset=["doc_id", label])
+    # Thinning the ids first keeps what the final choice has to sort near the bound.
+    thinning = max(known.count() // (2 * max_rows), 1)
     chosen = (
-        labels.dropna(subset=["doc_id", label])
+        known.where(F.xxhash64("doc_id") <= 2**64 // thinning - 2**63 - 1)
         .groupBy("doc_id")
         .agg(F.max(F.col(label).cast("int")).alias("label"))
         .orderBy(F.xxhash64("doc_id"), "doc_id")

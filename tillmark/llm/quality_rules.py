@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.llm.documents import column
 from tillmark.llm.ngram_ratio import NgramRatio
 from tillmark.llm.ragged import Ragged
 from tillmark.llm.tasks import map_texts
@@ -88,6 +89,7 @@ def apply_quality_rules(
 
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < limits.min_words) | (100 * repeated > limits.max_repeat_percent * words)
-    return map_texts(docs, measure, _MEASURES, carry).withColumns(
+    judged = map_texts(docs, measure, _MEASURES, carry).withColumns(
         {"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= limits.min_log_ratio)}
     )
+    return judged.select(*map(column, judged.drop("log_ratio").columns), "log_ratio")

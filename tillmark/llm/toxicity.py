@@ -121,8 +121,9 @@ def _training_rows(sample: DataFrame, features: pd.Index, swapper: IdentitySwapp
                 if others := swapper.counterfactuals(text):
                     yield pa.nulls(len(others), pa.int32()), *listed(changes(text, others))
 
-    schema = "label int, columns array<int>, values array<float>"
-    return map_batches(sample, describe, schema).toArrow()
+    rows = map_batches(sample, describe, "label int, columns array<int>, values array<float>")
+    # In an order of their own, the rows add up to the same model on every run.
+    return rows.withColumn("order", F.xxhash64(*rows.columns)).toArrow().sort_by("order")
 
 
 def _matrix(rows: pa.Table, width: int) -> SparseRows:
