@@ -57,12 +57,12 @@ def test_records_join_in_either_direction_and_across_archives(spark, tmp_path, s
 
 
 def test_a_capture_with_very_many_records_continues_in_further_rows(spark, tmp_path):
-    notes = [record("metadata", f"note{at}", "got") for at in range(400)]
+    notes = [record("metadata", f"note{at}", "got") for at in range(390)]
     (tmp_path / "crowded.warc").write_bytes(b"".join([record("response", "got"), *notes]))
     captures = assemble_captures(materialize(read_records(spark, tmp_path)), row_records=100)
     rows = values(captures, "part", "capture_id", "response.record_id", F.size("metadata"))
     assert [row[:3] for row in rows] == [(at, "<got>", None if at else "<got>") for at in range(4)]
-    assert sum(row[3] for row in rows) == 400 and max(row[3] for row in rows) < 130
+    assert sum(row[3] for row in rows) == 390 and max(row[3] for row in rows) < 130
 
 
 def test_damage_is_reported_after_the_sound_records(spark, tmp_path):

@@ -64,7 +64,9 @@ def map_batches(
         for columns in work(batches):
             yield pa.record_batch(list(columns), layout)
 
-    return rows.mapInArrow(run, schema)
+    # mapInArrow looks its input columns up by name, which fails for names that need quoting.
+    names = (name if name.isidentifier() else f"_{at}" for at, name in enumerate(rows.columns))
+    return rows.toDF(*names).mapInArrow(run, schema)
 
 
 def map_texts(
