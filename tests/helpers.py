@@ -52,11 +52,9 @@ def write_tables(folder, **tables):
 def run_sql(data_dir, statement):
     """The Arrow result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in STORED:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 

@@ -2,13 +2,17 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same, feed_lines, rows_of
+from tests.helpers import assert_same, feed_lines, rows_of, run_sql
 from tillmark import Warehouse
 from tillmark.plans import intake
 from tillmark.plans.loading import load
 from tillmark.plans.school import SchoolReports, run_school_day
+from tillmark.queries.standard import DAILY_REPORTS, TODAY
+from tillmark.queries.statements import statement
+from tillmark.schemas import SCHOOL_TABLES
 from tillmark.sources.feeds import read_lines
 
 DAY = date(2023, 3, 21)
@@ -184,3 +188,23 @@ def test_a_whole_day_reaches_the_scorecards_and_can_be_run_again_on_more(spark,
         scorecards = rows_of(school["peer_scorecard"].drop("xp_rank"))
         assert scorecards == [("ann", *anns, -4, 1, 0), *others]
     assert school["check_events"].count() == 6
+
+
+def test_reports_after_a_day_equal_their_statements_on_the_settled_tables(
+    awkward_warehouse, tmp_path
+):
+    warehouse, requests = awkward_warehouse, DAILY_REPORTS | {"peer_scorecard": {}}
+    run_school_day(warehouse, warehouse["import_lines"], TODAY, requests)
+    for name in SCHOOL_TABLES:
+        pq.write_table(warehouse[name].toArrow(), tmp_path / f"{name}.parquet")
+    settled = {
+        "check_events": f"""FROM check_events WHERE event_id NOT IN (
+            SELECT event_id FROM ({statement("xp_validate")}) WHERE verdict <> 'accepted')""",
+        "peer_links": f"""FROM peer_links WHERE kind <> 'points' UNION ALL
+            SELECT link_id, 'points', checking_peer, checked_peer, points_amount
+            FROM ({statement("ledger_upsert")})""",
+    }
+    for name, rows in settled.items():
+        pq.write_table(run_sql(tmp_path, rows), tmp_path / f"{name}.parquet")
+    for name in requests:
+        assert_same(warehouse[name], run_sql(tmp_path, statement(name)))
