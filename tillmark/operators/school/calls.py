@@ -29,11 +29,11 @@ def checks_named_by(calls: DataFrame, checks: DataFrame) -> DataFrame:
 
 
 def open_reviews(checks: DataFrame, events: DataFrame) -> DataFrame:
-    """Each start of a review that has not finished, with its check and triple."""
+    """Each check whose review has begun and not finished, once per peer who began it."""
     logged = lookup(events.where(is_event(P2P, *STATUSES)), checks, ["check_id"])
     starts = logged.where(F.col("status") == START).select("check_id", *TRIPLE).dropna()
     finished = logged.where(F.col("status") != START).select("check_id").distinct()
-    return lookup(starts, finished, ["check_id"], "left_anti")
+    return lookup(starts, finished, ["check_id"], "left_anti").distinct()
 
 
 def decide_review_calls(
