@@ -33,12 +33,15 @@ class SchoolReports:
     def __init__(self, warehouse: Warehouse, today: date, outcomes: DataFrame | None = None):
         self._tables, self._today, self._known_outcomes = warehouse, today, outcomes
 
-    def _checks_and_events(self) -> tuple[DataFrame, DataFrame]:
+    def _events(self) -> DataFrame:
         events, claims = self._tables["check_events"], intake.counted_claims(self._tables)
-        if claims is not None:
-            logs = [events.where(F.col("stage") != XP), claims.withColumn("stage", F.lit(XP))]
-            events = stacked(logs, fill_missing=True)
-        return self._tables["checks"], events
+        if claims is None:
+            return events
+        logs = [events.where(F.col("stage") != XP), claims.withColumn("stage", F.lit(XP))]
+        return stacked(logs, fill_missing=True)
+
+    def _checks_and_events(self) -> tuple[DataFrame, DataFrame]:
+        return self._tables["checks"], self._events()
 
     def _ledger(self) -> DataFrame:
         return intake.current_ledger(self._tables)
@@ -57,7 +60,7 @@ class SchoolReports:
 
     def last_review_duration(self) -> DataFrame:
         """How long the most recently finished review took."""
-        return reviews.last_review_duration(self._tables["check_events"])
+        return reviews.last_review_duration(self._events())
 
     def birthday_reviews(self) -> DataFrame:
         """Percent of peers who passed, and who failed, a check on their birthday."""
@@ -70,7 +73,7 @@ class SchoolReports:
 
     def passed_tasks_xp(self) -> DataFrame:
         """The XP claimed for each passed check."""
-        claims = experience.xp_claims(self._tables["check_events"])
+        claims = experience.xp_claims(self._events())
         return experience.passed_tasks_xp(self.review_outcomes(), claims)
 
     def total_xp(self) -> DataFrame:
