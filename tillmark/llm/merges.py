@@ -2,6 +2,7 @@
 
 import heapq
 import json
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -100,6 +101,10 @@ class MergeRules:
             changed = np.append(offsets[:-1] + within, offsets[:-1] + within - 1)
             ranks[changed] = self._ranks(symbols[changed], symbols.take(changed + 1, mode="wrap"))
 
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
     def _merge_long(self, piece: np.ndarray) -> np.ndarray:
         """Merge one piece with a heap of its pairs, in time near linear in its length."""
         gone = -1
@@ -107,8 +112,7 @@ class MergeRules:
         following, preceding = list(range(1, len(piece) + 2)), list(range(-1, len(piece)))
 
         def rank_at(place: int) -> int | None:
-            pair = symbols[place] << 32 | symbols[following[place]]
-            return self._pairs.get_loc(pair) if pair in self._pairs else None
+            return self._rank_of.get(symbols[place] << 32 | symbols[following[place]])
 
         ranks = self._ranks(piece[:-1], piece[1:]).tolist()
         heap = sorted((rank, at) for at, rank in enumerate(ranks) if rank < len(self._pairs))

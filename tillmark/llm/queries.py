@@ -153,3 +153,20 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        exact_duplicates,
+        near_duplicate_components,
+        toxicity_scores,
+        quality_sample,
+        quality_verdicts,
+        pseudo_likelihoods,
+        source_mix,
+        bpe_round_trip,
+        token_file_index,
+        archived_pages,
+    )
+}
