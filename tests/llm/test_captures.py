@@ -46,7 +46,7 @@ def test_records_join_in_either_direction_and_across_archives(spark, tmp_path, s
     ]
     (tmp_path / "first.warc").write_bytes(b"".join(first))
     (tmp_path / "second one.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
-    captures = assemble_captures(materialize(read_records(spark, tmp_path)))
+    captures = assemble_captures(read_records(spark, tmp_path))
     parts = (F.col(f"{it}.record_id").alias(it) for it in ("response", "requests", "metadata"))
     assert values(captures, *parts) == [
         ("<alone>", [], []),
@@ -59,7 +59,7 @@ def test_records_join_in_either_direction_and_across_archives(spark, tmp_path, s
 def test_a_capture_with_very_many_records_continues_in_further_rows(spark, tmp_path):
     notes = [record("metadata", f"note{at}", "got") for at in range(390)]
     (tmp_path / "crowded.warc").write_bytes(b"".join([record("response", "got"), *notes]))
-    captures = assemble_captures(materialize(read_records(spark, tmp_path)), row_records=100)
+    captures = assemble_captures(read_records(spark, tmp_path), row_records=100)
     rows = values(captures, "part", "capture_id", "response.record_id", F.size("metadata"))
     assert [row[:3] for row in rows] == [(at, "<got>", None if at else "<got>") for at in range(4)]
     assert sum(row[3] for row in rows) == 390 and max(row[3] for row in rows) < 130
@@ -90,7 +90,7 @@ def test_pages_round_trip_and_large_copies_revisit_the_highest_id(spark, tmp_pat
     pages = pages_of(spark, [*range(8), None], urls, payloads)
     archive_pages(pages.union(pages.where("page_id IN (0, 2)")), tmp_path, MOMENT, file_bytes=1500)
 
-    captures = materialize(assemble_captures(materialize(read_records(spark, tmp_path))))
+    captures = materialize(assemble_captures(read_records(spark, tmp_path)))
     resolved = with_originals(captures, url=F.col("response.target_uri"))
     found = values(
         resolved,

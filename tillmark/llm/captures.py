@@ -126,7 +126,7 @@ def assemble_captures(records: DataFrame, row_records: int = 1000) -> DataFrame:
     """One row per capture: ``capture_id``, its ``response``, its ``requests`` and its ``metadata``.
 
     ``records`` come from ``read_records``, and are nested with whatever columns they then have.
-    They are read more than once, so store them first, and drop the payloads if they are not needed.
+    They are stored once before they are joined, so drop the payloads if they are not needed.
 
     ``response`` is a response, revisit or resource record. A request or metadata record joins the
     one that it names as concurrent, or that names it, or that a record tied to it joins, in any
@@ -137,7 +137,7 @@ def assemble_captures(records: DataFrame, row_records: int = 1000) -> DataFrame:
     more, they continue in rows of higher parts, which have no ``response``.
     """
     place = F.concat_ws("#", "archive", "position")
-    named = records.withColumn("record_id", F.coalesce("record_id", place))
+    named = materialize(records.withColumn("record_id", F.coalesce("record_id", place)))
 
     def once_each(*types: str) -> DataFrame:
         chosen = named.where(F.col("record_type").isin(*types))

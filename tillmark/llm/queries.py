@@ -130,9 +130,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
             ),
         }
     )
-    records = materialize(summaries.drop("header", "http_header", "date"))
+    captures = materialize(assemble_captures(summaries.drop("header", "http_header", "date")))
     page_id, stored = F.get("metadata.page_id", 0), F.col("response.payload")
-    captures = materialize(assemble_captures(records))
     payload = F.coalesce("original.payload", stored)
     return with_originals(captures, page_id=page_id, payload=stored).select(
         page_id.alias("page_id"),
