@@ -13,6 +13,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import cached_property
 from itertools import accumulate, cycle
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.literals import array_literal
 from tillmark.llm.documents import distinct_rows, row_key, text_or_empty
 from tillmark.operators.ordering import with_total_before
-from tillmark.operators.skew import lookup, with_cuts_reached
+from tillmark.operators.skew import lookup, shuffle_partitions, with_cuts_reached
 from tillmark.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -180,11 +181,12 @@ class SourceMix:
         return (
             _with_start(counts.union(closing), ["shard"])
             .where(F.col("start") < stop)
-            .repartition("shard", "lane")
+            .repartition(shuffle_partitions(counts), "shard", "lane")
             .withColumn("draw", F.explode(F.sequence("start", stop - 1)))
             .selectExpr(f"shard + (draw - start) div {shard_blocks} AS shard", "lane", "draw")
         )
 
+    @cached_property
     def slots(self) -> DataFrame:
         """The ``block`` that fills each ``slot`` of each ``shard``, its ``epoch`` and ``length``.
 
@@ -196,8 +198,10 @@ class SourceMix:
         block = permuted(index, full_blocks, F.xxhash64(seed, "lane", epoch))
         wanted = F.least(size, _of_source(map(round, self._targets)) - epoch * size)
         turn = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "lane", "draw"), "lane", "draw")
-        return (
+        # Spark would size the slots by the few counts that they come from, and broadcast them.
+        return materialize(
             self._draws()
+            .repartition(shuffle_partitions(self._docs), "shard")
             .withColumn("blocks", _of_source(-(-size // length) for size in self._sizes))
             .withColumns({"epoch": F.expr("draw div blocks"), "index": F.expr("draw % blocks")})
             .select(
@@ -219,7 +223,7 @@ class SourceMix:
         return (
             self._stream.where("size > 0")
             .withColumn("block", F.explode(blocks))
-            .join(self.slots(), ["lane", "block"])
+            .join(self.slots, ["lane", "block"])
             .withColumns({"first_word": first - start, "n_words": stop - first})
             .where("n_words > 0")
         )
