@@ -80,9 +80,12 @@ class DigestIndex:
         rows = materialize(
             docs.select(row_key(docs), text_digest(text).alias(_DIGEST), F.length(text).alias("n"))
         )
-        groups = rows.groupBy(_DIGEST).agg(
-            F.min(F.struct(-F.col("n"), "key"))["key"].alias("keeper"),
-            F.count("*").alias("group_size"),
+        # Stored first, or Spark would join before it aggregates and send all copies to one task.
+        groups = materialize(
+            rows.groupBy(_DIGEST).agg(
+                F.min(F.struct(-F.col("n"), "key"))["key"].alias("keeper"),
+                F.count("*").alias("group_size"),
+            )
         )
         with self.as_table() as name:
             unseen = self.unseen(groups.drop("group_size"), name)
