@@ -1,6 +1,7 @@
 """Encoding texts with the tokenizers library, asking it about each distinct word only once."""
 
 import os
+from collections.abc import Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -14,6 +15,8 @@ from tillmark.llm.words import split_words
 # An executor process remembers at most this many words, and keeps the commoner half when full.
 _REMEMBERED_WORDS = 1 << 20
 _REMEMBERED_BYTES = 1 << 25
+# New words are asked about in lines, each followed by a mark that texts hardly ever hold.
+_LINE_WORDS, _DIVIDER = 32, "\x01"
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -36,36 +39,40 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._limit = remembered_words
         self._words = pa.array([], pa.binary())
-        self._ids, self._uses = self._ask(self._words), np.empty(0, np.int64)
+        self._ids, self._uses = self._ask([]), np.empty(0, np.int64)
+        self._divider_ids = self._ask([_DIVIDER]).values
         self.works_by_word = self._drops_white_space()
 
-    def _ask(self, texts: pa.Array) -> Ragged:
-        strings = texts.cast(pa.string()).fill_null("")
-        ids = (
-            encoding.ids
-            for first in range(0, len(strings), 1024)
-            for encoding in self._tokenizer.encode_batch_fast(
-                strings[first : first + 1024].to_pylist(), add_special_tokens=False
-            )
-        )
-        return Ragged.of_lists(pa.array(ids, pa.large_list(pa.uint32())))
+    def _ask(self, texts: Sequence[str]) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return Ragged.of_lists(pa.array([it.ids for it in encodings], pa.large_list(pa.uint32())))
+
+    def _ask_together(self, words: pa.Array) -> Ragged:
+        """The ids of each word. Asking about a line of words costs far less than one by one."""
+        listed = words.cast(pa.string()).to_pylist()
+        lines = (listed[at : at + _LINE_WORDS] for at in range(0, len(listed), _LINE_WORDS))
+        ids = self._ask([f" {_DIVIDER} ".join([*line, ""]) for line in lines]).values
+        dividers = np.flatnonzero(np.isin(ids, self._divider_ids))
+        if len(self._divider_ids) != 1 or len(dividers) != len(listed):
+            return self._ask(listed)
+        return Ragged(np.delete(ids, dividers), np.append(0, dividers - np.arange(len(listed))))
 
     def _drops_white_space(self) -> bool:
         added = self._tokenizer.get_added_tokens_decoder().values()
         if any(token.content.split() != [token.content] for token in added):
             return False
         trial = " in to  it 's\t1\n2 .\r\n.\vA\fb "
-        whole, by_word = (self._ask(pa.array(it)).values for it in ([trial], trial.split()))
+        whole, by_word = (self._ask(it).values for it in ([trial], trial.split()))
         return np.array_equal(whole, by_word)
 
     def encode(self, texts: pa.Array) -> Ragged:
         if not self.works_by_word:
-            return self._ask(texts)
+            return self._ask(texts.fill_null("").to_pylist())
         words, known = split_words(texts), len(self._words)
         # The remembered words come first, so they keep their numbers and new words follow them.
         coded = pa.concat_arrays([self._words, words.as_binary()]).dictionary_encode()
         self._words, numbers = coded.dictionary, coded.indices.to_numpy()[known:]
-        self._ids = self._ids.followed_by(self._ask(self._words[known:]))
+        self._ids = self._ids.followed_by(self._ask_together(self._words[known:]))
         self._uses = np.pad(self._uses, (0, len(self._words) - known))
         self._uses += np.bincount(numbers, minlength=len(self._uses))
         encoded = self._ids.take(numbers).joined(words.offsets)
