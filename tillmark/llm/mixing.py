@@ -27,7 +27,7 @@ from tillmark.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_GAP = _WORD + r"[\x20\x09-\x0D]*"
-_SHUFFLE_ROUNDS = 48
+_SHUFFLE_TURNS = 48
 
 Weights = Mapping[str | None, float]
 
@@ -83,7 +83,7 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
         swaps = F.xxhash64(key, turn, F.greatest(place, partner)) < 0
         return F.when(swaps, partner).otherwise(place)
 
-    turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_ROUNDS))
+    turns = F.sequence(F.lit(1), F.lit(_SHUFFLE_TURNS))
     return F.aggregate(turns, index.cast("long"), swap_or_not)
 
 
