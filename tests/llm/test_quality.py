@@ -91,7 +91,7 @@ def test_unruly_rows_are_all_judged_and_results_replace_clashing_columns(unruly,
     assert values(judged, "doc_id", *COUNTS) == expected
     sampled = importance_sample(unruly, model, 5, carry=unruly.columns)
     assert Counter(values(sampled, "kept")) == {(True,): 5, (False,): len(expected) - 5}
-    assert set(unruly.columns) < set(sampled.columns) & set(judged.columns)
+    assert set(unruly.columns) == set(sampled.columns) & set(judged.columns)
 
 
 def test_an_empty_corpus(no_documents):
