@@ -51,6 +51,10 @@ def encode_texts(texts: pa.Array, rules: MergeRules, lexicon: Transducer) -> Rag
     return ids.take(rows[coded.indices.to_numpy()]).joined(offsets)
 
 
+def decode_ids(ids: Ragged, rules: MergeRules) -> list[str]:
+    return [row.tobytes().decode(errors="replace") for row in rules.spell(ids).rows()]
+
+
 def compile_lexicon(words: pa.Array, rules: MergeRules) -> bytes:
     """A stored transducer for ``words`` and the special tokens."""
     ids = (tuple(row.tolist()) for row in rules.merge(words).rows())
@@ -85,17 +89,22 @@ class BpeCodec:
         return cls(rules, posixpath.basename(path))
 
     def encode(
-        self, docs: DataFrame, carry: Sequence[str] = ("doc_id",), packed: bool = False
+        self, docs: DataFrame, carry: Sequence[str] = ("doc_id",), packed=False, decoded=False
     ) -> DataFrame:
-        """Each row's ``n_tokens`` and ``ids``: an array, or ``packed`` as little-endian u32."""
+        """Each row's ``n_tokens`` and ``ids``: an array, or ``packed`` as little-endian u32.
+
+        With ``decoded``, the ids are also decoded into ``text``. That takes one Python process per
+        task, where a following ``decode`` would take a second.
+        """
 
         def measure(texts):
             ids = encode_texts(texts, self.rules, Transducer(SparkFiles.get(self.lexicon_name)))
             signed = ids.with_values(ids.values.view(np.int32))
-            return ids.lengths, ids.as_binary() if packed else signed.as_lists()
+            columns = [ids.lengths, ids.as_binary() if packed else signed.as_lists()]
+            return [*columns, decode_ids(ids, self.rules)] if decoded else columns
 
         schema = f"n_tokens long, ids {'binary' if packed else 'array<int>'}"
-        return map_texts(docs, measure, schema, carry)
+        return map_texts(docs, measure, f"{schema}, text string" if decoded else schema, carry)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Add, or replace, the ``text`` that each row's ``ids`` spell, in either form.
@@ -109,7 +118,6 @@ class BpeCodec:
             for batch in batches:
                 for first, stop in bounded_runs(_unpacked(batch["ids"]).offsets, _DECODED_IDS):
                     chunk = batch[first:stop]
-                    spelled = self.rules.spell(_unpacked(chunk["ids"])).rows()
-                    yield *chunk.columns, [it.tobytes().decode(errors="replace") for it in spelled]
+                    yield *chunk.columns, decode_ids(_unpacked(chunk["ids"]), self.rules)
 
         return map_batches(rows, spell, schema)

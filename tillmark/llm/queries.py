@@ -146,7 +146,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's byte-level BPE ids and of the text that they decode to."""
     docs = _texts(spark, data_dir)
     codec = BpeCodec.for_corpus(docs, read_tokenizer(BYTE_TOKENIZER))
-    return codec.decode(codec.encode(docs, packed=True)).select(
+    return codec.encode(docs, packed=True, decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
