@@ -44,7 +44,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     codec = BpeCodec.for_corpus(docs, read_tokenizer(BYTE_TOKENIZER))
     checksum = F.xxhash64(text_or_empty())
     rows = docs.select("doc_id", "text", checksum.alias("expected"))
-    decoded = codec.decode(codec.encode(rows, carry=["doc_id", "expected"]))
+    decoded = codec.encode(rows, carry=["doc_id", "expected"], decoded=True)
     return decoded.select(
         "doc_id", "n_tokens", "ids", (checksum == F.col("expected")).alias("round_trip")
     )
