@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from tests.llm.corpora import documents, in_order, prose, unruly_rows, values, words_of
+from tillmark.llm import shingle_order
 from tillmark.llm.jaccard_join import JaccardJoin, JoinSettings, drop_near_copies
 from tillmark.llm.ragged import Ragged, offsets_of
 from tillmark.llm.set_trie import SetTrie
@@ -114,6 +115,27 @@ def test_a_crowd_of_near_copies_meets_in_bounded_tiles_without_all_pairs(spark,
     assert max(meetings) < 70 and sum(meetings) < 1100
 
 
+def test_a_row_repeated_beyond_a_lane_enters_it_twice_and_comes_back_whole(spark, monkeypatch):
+    dice, dealt, in_lanes = Random(2), [], shingle_order._ordered_in_lanes
+
+    def counted(rows, *settings):
+        dealt.append(rows.count())
+        return in_lanes(rows, *settings)
+
+    monkeypatch.setattr(shingle_order, "_ordered_in_lanes", counted)
+    copied, lonely = (" ".join(prose(dice, 60)) for _ in range(2))
+    rows = [(1, f"{copied} more"), *[(2, copied)] * 300, *[(3, None)] * 5, *[(None, lonely)] * 200]
+    ids, texts = zip(*rows, strict=True)
+    components = JaccardJoin(documents(spark, texts, ids), JoinSettings(**SMALL_TASKS)).components()
+    assert dealt == [7]
+    assert values(components, "doc_id", "n_shingles", "component_id", "component_size") == [
+        (1, 57, 1, 301),
+        *[(2, 56, 1, 301)] * 300,
+        *[(3, 0, 3, 1)] * 5,
+        *[(None, 56, None, 200)] * 200,
+    ]
+
+
 def test_survivors_keep_their_columns_and_texts_without_words_stay(unruly):
     survivors = drop_near_copies(unruly)
     dropped = {(4, "ONE"), (6, "two\n\nwords "), (None, "one")}

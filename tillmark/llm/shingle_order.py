@@ -23,6 +23,7 @@ from tillmark.llm.documents import row_key, text_or_empty
 from tillmark.llm.ragged import Ragged
 from tillmark.llm.tasks import ship_library
 from tillmark.llm.words import shingle_sets, split_words
+from tillmark.operators.skew import lookup, top_per_group
 
 # What a row weighs besides its text, so that a lane of empty texts is bounded too.
 _ROW_BYTES = 64
@@ -38,16 +39,33 @@ def ordered_shingles(
     ``tokens`` are the shingles that may also occur in another row, ascending: a frequency step in
     the top byte and a hash below it. They are null if they are too few to reach ``threshold`` with
     any row, as they are for most rows.
+
+    Rows that are equal in every column share a lane. If the repeats of one would overfill it, two
+    of each go in their place, which marks their shingles as shared, and all get that result.
     """
-    ship_library(docs.sparkSession)
-    text = text_or_empty()
-    total_bytes = docs.agg(F.sum(F.octet_length(text).cast("long") + _ROW_BYTES)).first()[0] or 0
+    rows = docs.select(row_key(docs), text_or_empty().alias("text"))
+    total_bytes, repeated_bytes = _weighed(rows)
     lanes = total_bytes // lane_bytes + 1
+    if repeated_bytes <= lane_bytes:
+        return _ordered_in_lanes(rows, lanes, words, threshold)
+    delegates = top_per_group(rows, ["key"], ["key"], 2).drop("place")
+    ordered = _ordered_in_lanes(delegates, lanes, words, threshold).dropDuplicates(["key"])
+    return lookup(rows.select("key"), ordered, ["key"])
+
+
+def _weighed(rows: DataFrame) -> tuple[int, int]:
+    """The bytes of all rows, and the most bytes that the repeats of a single row add."""
+    size = F.octet_length("text").cast("long") + _ROW_BYTES
+    per_key = rows.groupBy("key").agg(F.sum(size).alias("together"), F.max(size).alias("alone"))
+    figures = F.sum("together"), F.max(F.col("together") - F.col("alone"))
+    return tuple(per_key.agg(*map(F.zeroifnull, figures)).first())
+
 
+def _ordered_in_lanes(rows: DataFrame, lanes: int, words: int, threshold: Fraction) -> DataFrame:
+    ship_library(rows.sparkSession)
     # Both uses of the lanes read the same shuffle.
     by_lane = (
-        docs.select(row_key(docs), text.alias("text"))
-        .withColumn("lane", F.pmod(F.xxhash64("key"), F.lit(lanes)))
+        rows.withColumn("lane", F.pmod(F.xxhash64("key"), F.lit(lanes)))
         .repartition("lane")
         .groupBy("lane")
     )
@@ -64,7 +82,7 @@ def ordered_shingles(
         .applyInArrow(_answer, "bucket long, asker long, steps binary")
     )
     described = StructType.fromDDL("fingerprint binary, size long, tokens array<long>")
-    schema = StructType([*docs.select(row_key(docs)).schema, *described])
+    schema = StructType([rows.schema["key"], *described])
     return by_lane.cogroup(answers.groupBy("asker")).applyInArrow(order, schema)
 
 
