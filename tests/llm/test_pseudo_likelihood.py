@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import documents, in_order, unruly_rows, values, words_of
+from tests.llm.corpora import documents, in_order, prose, unruly_rows, values, words_of
 from tillmark.llm.pseudo_likelihood import MaskedWordModel, ModelSettings
 from tillmark.llm.window_network import NetworkShape, WindowNetwork
 
@@ -82,3 +82,28 @@ def test_models_of_odd_and_of_no_documents_still_score(unruly, no_documents):
         totals = values(model.score(unruly), "pseudo_log_likelihood")
         assert all(-math.inf < total <= 0 for (total,) in totals)
     assert model.score(no_documents).isEmpty()
+
+
+def test_scores_do_not_depend_on_how_many_counts_are_held_in_memory(spark, unruly, spread_out):
+    dice = Random(4)
+    texts = [" ".join(prose(dice, 200, 2000)) for _ in range(30)]
+    docs = documents(spark, texts, [None, 7, 7] * 10)
+    scored = docs.union(docs).union(unruly.select("doc_id", "text"))
+
+    def scores(vocabulary):
+        settings = ModelSettings(embedded=128, vocabulary=vocabulary, folds=1)
+        rows = MaskedWordModel.fit(docs, settings).score(scored)
+        return values(rows, "doc_id", "n_tokens", "pseudo_log_likelihood")
+
+    assert scores(200) == [(*row, pytest.approx(total, rel=1e-8)) for *row, total in scores(5000)]
+
+
+def test_a_rare_word_is_as_much_likelier_as_it_is_more_frequent(spark):
+    common = " ".join(f"w{number}" for number in range(128))
+    docs = documents(spark, [common] * 6 + ["rare1 " * 5 + "rare2"])
+    model = MaskedWordModel.fit(docs, ModelSettings(embedded=128, vocabulary=128, folds=1))
+    texts = ["rare1", "rare2"]
+    scored = dict(values(model.score(documents(spark, texts)), "doc_id", "pseudo_log_likelihood"))
+    assert scored[0] - scored[1] == pytest.approx(math.log(5))
+    by_word = model.word_log_probabilities(pa.array(texts)).values
+    assert by_word == pytest.approx([scored[0], scored[1]])

@@ -3,7 +3,8 @@
 A word's probability is that of its *slot*, which a window network predicts from the neighbours,
 times the word's share of that slot in the corpus. The commonest words have a slot of their own;
 the others share one with the words that are spelled alike. Every word of the corpus is counted,
-trained on and scored.
+trained on and scored by its own count: tasks hold the counts of the frequent words, and those of
+all others are joined to the documents.
 
 Training is local descent with averaging: each task improves a copy of the network on its own
 documents, and the changes are averaged on the executors. The corpus is cut into a few folds, and
@@ -24,6 +25,7 @@ from tillmark.llm.ragged import Ragged
 from tillmark.llm.tasks import map_texts, most_frequent, summed_vector, term_counts
 from tillmark.llm.window_network import NetworkShape, WindowNetwork
 from tillmark.llm.words import PUNCTUATION_DROPPED, split_words, translated
+from tillmark.operators.skew import lookup
 from tillmark.scratch import materialize
 
 # A word's spelling class says whether it is capitalised, whether it ends in punctuation, and how
@@ -31,11 +33,16 @@ from tillmark.scratch import materialize
 _SPELLINGS = 128
 # Changes to the network are summed as whole multiples of this.
 _RESOLUTION = 2.0**-16
+# The logs of joined counts are summed as whole multiples of this, which add up alike in any order.
+_LOG_RESOLUTION = 2.0**-26
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``vocabulary`` words keep their own count, and ``embedded`` of them their own embedding."""
+    """``embedded`` words have their own embedding.
+
+    Tasks hold the counts of ``vocabulary`` words, which spares those a join and changes no score.
+    """
 
     radius: int = 2
     hidden: int = 16
@@ -54,11 +61,16 @@ class ModelSettings:
 
 
 class Examples(NamedTuple):
-    """For each word: its neighbours' symbols, its slot, and the log of its share of the slot."""
+    """For each word: its neighbours' symbols, its slot, and the log of its share of the slot.
+
+    For a word that ``is_unlisted``, the share is that of one occurrence.
+    """
 
     contexts: np.ndarray
     slots: np.ndarray
     log_shares: Ragged
+    keys: Ragged
+    is_unlisted: np.ndarray
 
 
 def _word_keys(texts: pa.Array) -> Ragged:
@@ -72,9 +84,10 @@ def _word_keys(texts: pa.Array) -> Ragged:
 
 
 class Vocabulary:
-    """Corpus counts: of the commonest words one by one, and of the rest by spelling class.
+    """The count of every word: the commonest are listed in memory, and the rest stay in Spark.
 
-    A word outside the vocabulary counts as an average one of its class.
+    ``recurring`` has each unlisted ``term`` whose ``count`` is above one. Any other unlisted word
+    counts once, even one that the corpus does not hold.
     """
 
     def __init__(self, docs: DataFrame, settings: ModelSettings):
@@ -82,16 +95,21 @@ class Vocabulary:
         counts = materialize(
             term_counts(docs, lambda texts: pa.array(_word_keys(texts).values), "long")
         )
-        listed = most_frequent(counts, settings.vocabulary)
+        own_slots = settings.fan**2 - _SPELLINGS
+        listed = most_frequent(counts, max(settings.vocabulary, settings.embedded, own_slots))
         keys, listed_counts = listed["term"].to_numpy(), listed["count"].to_numpy()
         spellings = keys % _SPELLINGS
 
+        self.recurring = counts.where("count > 1")
+        if len(keys):
+            count, lowest = F.col("count"), int(listed_counts[-1])
+            lost_tie = (count == lowest) & (F.col("term") > int(keys[-1]))
+            self.recurring = self.recurring.where((count < lowest) | lost_tie)
+
         # Each class has room for one more word than the corpus holds, so none is impossible.
-        other_words = 1.0 - np.bincount(spellings, minlength=_SPELLINGS)
         other_counts = 1.0 - np.bincount(spellings, listed_counts, _SPELLINGS)
         per_class = counts.groupBy(F.pmod("term", F.lit(_SPELLINGS)))
-        for spelling, words, total in per_class.agg(F.count("*"), F.sum("count")).collect():
-            other_words[spelling] += words
+        for spelling, total in per_class.agg(F.sum("count")).collect():
             other_counts[spelling] += total
 
         # An entry is a listed word or, after those, the other words of a class.
@@ -103,12 +121,25 @@ class Vocabulary:
 
         self._keys = pd.Index(keys)
         self._symbols = numbered(settings.embedded)
-        self._slots = numbered(settings.fan**2 - _SPELLINGS).astype(np.uint16)
+        self._slots = numbered(own_slots).astype(np.uint16)
         totals = np.append(listed_counts, other_counts)
         self.slot_counts = np.bincount(self._slots, totals, settings.fan**2)
-        each = np.append(listed_counts, other_counts / other_words)
+        each = np.append(listed_counts, np.ones(_SPELLINGS))
         self._log_shares = np.log(each / self.slot_counts[self._slots])
 
+    def __getstate__(self) -> dict:
+        """Tasks get only what is held in memory."""
+        return {name: value for name, value in vars(self).items() if name != "recurring"}
+
+    def unlisted_counts(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each of these unlisted words, fetched from Spark."""
+        if not len(keys):
+            return np.ones(0)
+        wanted = self.recurring.sparkSession.createDataFrame(pa.table({"term": np.unique(keys)}))
+        found = self.recurring.join(wanted, "term", "left_semi").toArrow()
+        places = pd.Index(found["term"].to_numpy()).get_indexer(keys)
+        return np.append(found["count"].to_numpy(), 1)[places]
+
     @property
     def edge_symbol(self) -> int:
         """What stands before a text's first word and after its last; the highest symbol."""
@@ -117,12 +148,14 @@ class Vocabulary:
     def examples(self, texts: pa.Array) -> Examples:
         keys, radius = _word_keys(texts), self._settings.radius
         entries = self._keys.get_indexer(keys.values)
-        entries = np.where(entries >= 0, entries, len(self._keys) + keys.values % _SPELLINGS)
+        is_unlisted = entries < 0
+        entries = np.where(is_unlisted, len(self._keys) + keys.values % _SPELLINGS, entries)
         places = np.arange(len(entries)) + radius * (keys.owners + 1)
         padded = np.full(len(entries) + radius * (keys.row_count + 1), self.edge_symbol)
         padded[places] = self._symbols[entries]
         contexts = np.stack([padded[places + step] for step in range(-radius, radius + 1) if step])
-        return Examples(contexts, self._slots[entries], keys.with_values(self._log_shares[entries]))
+        log_shares = keys.with_values(self._log_shares[entries])
+        return Examples(contexts, self._slots[entries], log_shares, keys, is_unlisted)
 
 
 @dataclass(frozen=True)
@@ -157,7 +190,7 @@ class MaskedWordModel:
         network = WindowNetwork(self.network.shape, self.network.parameters)
         squares, steps = np.ones_like(network.parameters), 0
         for texts in chunks:
-            contexts, slots, _ = self.vocabulary.examples(texts)
+            contexts, slots, *_ = self.vocabulary.examples(texts)
             stride = -(-len(slots) // self.settings.batch_words)
             # Every batch takes its words from all over the chunk.
             for first in range(stride):
@@ -168,15 +201,25 @@ class MaskedWordModel:
         change = np.rint((network.parameters - self.network.parameters) / _RESOLUTION)
         return np.append(change.astype(np.int64), 1) * steps
 
-    def word_log_probabilities(self, texts: pa.Array) -> Ragged:
-        """For each text, the log-probability of each of its words given the words around it."""
-        contexts, slots, log_shares = self.vocabulary.examples(texts)
+    def _predicted(self, examples: Examples) -> Ragged:
+        """Each word's log share, plus the log-probability of its slot."""
+        contexts, slots, log_shares, *_ = examples
         for first in range(0, len(slots), 2 * self.settings.batch_words):
             batch = slice(first, first + 2 * self.settings.batch_words)
             of_slots = self.network.log_probabilities(contexts[:, batch], slots[batch])
             log_shares.values[batch] += of_slots
         return log_shares
 
+    def word_log_probabilities(self, texts: pa.Array) -> Ragged:
+        """For each text, the log-probability of each of its words given the words around it.
+
+        This asks Spark for the counts of unlisted words, so it cannot be called within a task.
+        """
+        examples = self.vocabulary.examples(texts)
+        words, unlisted = self._predicted(examples), examples.keys.values[examples.is_unlisted]
+        words.values[examples.is_unlisted] += np.log(self.vocabulary.unlisted_counts(unlisted))
+        return words
+
     def score(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per row: ``n_tokens``, ``pseudo_log_likelihood`` in nats and ``pseudo_perplexity``.
 
@@ -184,9 +227,32 @@ class MaskedWordModel:
         """
 
         def measure(texts):
-            words = self.word_log_probabilities(texts)
-            return words.lengths, words.sums()
-
-        scored = map_texts(docs, measure, "n_tokens long, pseudo_log_likelihood double", carry)
+            examples = self.vocabulary.examples(texts)
+            words = self._predicted(examples)
+            terms, repeats = examples.keys.where(examples.is_unlisted).counted()
+            repeats = terms.with_values(repeats)
+            return words.lengths, words.sums(), terms.as_lists(), repeats.as_lists()
+
+        totals = "n_tokens long, pseudo_log_likelihood double"
+        schema = f"{totals}, _terms array<long>, _repeats array<long>"
+        # Ids may be null or repeated, so rows get numbers of their own, which storing them fixes.
+        measured = materialize(
+            map_texts(docs, measure, schema, carry).withColumn(
+                "_number", F.monotonically_increasing_id()
+            )
+        )
+        unlisted = measured.select("_number", F.inline(F.arrays_zip("_terms", "_repeats")))
+        log_count = F.rint(F.log("count") / _LOG_RESOLUTION).cast("long")
+        gains = (
+            lookup(unlisted.toDF("_number", "term", "repeats"), self.vocabulary.recurring, ["term"])
+            .groupBy("_number")
+            .agg((F.sum(F.col("repeats") * log_count) * _LOG_RESOLUTION).alias("_gain"))
+        )
+        likelihood = F.col("pseudo_log_likelihood") + F.zeroifnull("_gain")
+        scored = (
+            measured.join(gains, "_number", "left")
+            .withColumn("pseudo_log_likelihood", likelihood)
+            .drop("_number", "_terms", "_repeats", "_gain")
+        )
         per_word = F.try_divide("pseudo_log_likelihood", "n_tokens")
         return scored.withColumn("pseudo_perplexity", F.exp(-per_word))
