@@ -56,6 +56,23 @@ def test_records_join_in_either_direction_and_across_archives(spark, tmp_path, s
     ]
 
 
+def test_records_join_the_nearest_response_over_any_number_of_links(spark, tmp_path, spread_out):
+    chain = ["got1", *(f"note{at}" for at in range(1, 8)), "got2"]
+    records = [record("response", "got1"), record("response", "got2", "note7")]
+    records += [record("metadata", chain[at], chain[at - 1]) for at in range(1, 8)]
+    records += [record("request", "far", "note4")]
+    records += [record("request", "ring1", "ring2"), record("request", "ring2", "ring1")]
+    (tmp_path / "chain.warc").write_bytes(b"".join(records))
+    captures = assemble_captures(read_records(spark, tmp_path))
+    parts = (F.col(f"{it}.record_id").alias(it) for it in ("response", "requests", "metadata"))
+    assert values(captures, *parts) == [
+        ("<got1>", ["<far>"], ["<note1>", "<note2>", "<note3>", "<note4>"]),
+        ("<got2>", [], ["<note5>", "<note6>", "<note7>"]),
+        (None, ["<ring1>"], []),
+        (None, ["<ring2>"], []),
+    ]
+
+
 def test_a_capture_with_very_many_records_continues_in_further_rows(spark, tmp_path):
     notes = [record("metadata", f"note{at}", "got") for at in range(390)]
     (tmp_path / "crowded.warc").write_bytes(b"".join([record("response", "got"), *notes]))

@@ -11,7 +11,8 @@ from tillmark.llm.documents import text_or_empty
 from tillmark.llm.warc_files import named_fields, record_bytes, write_records
 from tillmark.operators.graph import both_directions
 from tillmark.operators.skew import lookup, top_per_group
-from tillmark.scratch import materialize
+from tillmark.operators.stacking import stacked
+from tillmark.scratch import materialize, materialize_measuring
 
 PAGE_ID_FIELD = "page-id"
 # The record types that hold, or stand for, what was fetched.
@@ -105,21 +106,34 @@ def _capture_records(date: Column) -> Column:
 
 
 def _capture_ids(records: DataFrame) -> DataFrame:
-    """For each ``record_id``, the nearest content record within two concurrent-to steps."""
+    """For each other ``record_id``, the content record that is fewest concurrent-to steps away.
+
+    Each pass goes one step further, over the ties of only the records that are still unassigned.
+    """
     named = records.select("record_id", F.explode("concurrent_to")).toDF("source", "target")
+    contents = records.where(F.col("record_type").isin(*_CONTENT_TYPES)).select("record_id")
     ties = both_directions(named)
-    contents = records.where(F.col("record_type").isin(*_CONTENT_TYPES))
-    direct = materialize(
-        lookup(ties, contents.select(F.col("record_id").alias("target")), ["target"], "left_semi")
+    ties = materialize(lookup(ties, contents.toDF("source"), ["source"], "left_anti"))
+    reached = materialize(
+        lookup(ties, contents.toDF("target"), ["target"], "left_semi")
         .groupBy("source")
-        .agg(F.min("target").alias("direct"))
-    )
-    indirect = lookup(ties, direct.toDF("target", "indirect"), ["target"]).drop("target")
-    return (
-        direct.unionByName(indirect, allowMissingColumns=True)
-        .groupBy(F.col("source").alias("record_id"))
-        .agg(F.coalesce(F.min("direct"), F.min("indirect")).alias("capture_id"))
+        .agg(F.min("target").alias("capture_id"))
     )
+    assigned = [reached]
+    while True:
+        unassigned = lookup(ties, reached.select("source"), ["source"], "left_anti")
+        ties, tie_count = materialize_measuring(unassigned, F.count("*"))
+        if tie_count == 0:
+            break
+        reached = materialize(
+            lookup(ties, reached.toDF("target", "capture_id"), ["target"])
+            .groupBy("source")
+            .agg(F.min("capture_id").alias("capture_id"))
+        )
+        if reached.isEmpty():
+            break
+        assigned.append(reached)
+    return stacked(assigned).toDF("record_id", "capture_id")
 
 
 def assemble_captures(records: DataFrame, row_records: int = 1000) -> DataFrame:
@@ -130,8 +144,9 @@ def assemble_captures(records: DataFrame, row_records: int = 1000) -> DataFrame:
 
     ``response`` is a response, revisit or resource record. A request or metadata record joins the
     one that it names as concurrent, or that names it, or that a record tied to it joins, in any
-    archive; of several, the smallest id. Without any it is a capture of its own, whose ``response``
-    is null. A record id counts once, and records of other types belong to no capture.
+    archive and over any number of links; of several, the nearest and then the smallest id. Without
+    any it is a capture of its own, whose ``response`` is null. A record id counts once, and records
+    of other types belong to no capture.
 
     A row nests about ``row_records`` records at most. Its ``part`` is 0; should a capture have
     more, they continue in rows of higher parts, which have no ``response``.
