@@ -34,17 +34,35 @@ def blocks(mix):
     return values(mix.blocks(), "shard", "slot", "source", "words")
 
 
-def test_the_excess_of_a_small_source_is_shared_again_until_none_is_above():
-    assert capped_targets([10, 100, 1000], [1, 1, 1], Fraction(510), 2) == [20, 200, 290]
-    assert capped_targets([10, 0, 5], [3, 1, 0], Fraction(100), 2) == [20, 0, 0]
+def test_the_excess_of_a_small_source_is_shared_again_until_none_is_above(spark):
+    def targets(sizes, weights, total):
+        rows = [(at, size, float(weights[at])) for at, size in enumerate(sizes)]
+        sources = spark.createDataFrame(rows, "lane long, source_size long, weight double")
+        return [it for _, it in values(capped_targets(sources, total, 2), "lane", "target")]
+
+    assert targets([10, 100, 1000], [1, 1, 1], Fraction(510)) == [20, 200, 290]
+    assert targets([10, 0, 5], [3, 1, 0], Fraction(100)) == [20, 0, 0]
+    assert targets([10, 99, 99], [1e9, 1e-30, 3e-30], Fraction(100)) == pytest.approx([20, 20, 60])
 
 
 def test_weights_go_by_code_point_with_null_last(spark):
     docs = documents(spark, [""] * 5, source=[None, "a", "\U0001f600", "Ａ", "B"])
-    weights = weights_in_turn(docs, [3, 1, 2])
+    weights = dict(values(weights_in_turn(docs, [3, 1, 2]), "source", "weight"))
     assert weights == {"B": 3, "a": 1, "Ａ": 2, "\U0001f600": 3, None: 1}
-    with pytest.raises(ValueError, match="more than 4 sources"):
-        weights_in_turn(docs, [1], max_sources=4)
+
+
+def test_every_document_may_have_a_source_of_its_own(spark, spread_out):
+    docs = spark.range(100_002).selectExpr(
+        "id AS doc_id", "'a b c d' AS text", "format_string('s%06d', id) AS source"
+    )
+    mix = SourceMix(docs, weights_in_turn(docs, [3, 1, 2]))
+    kinds = mix.usage().groupBy(F.expr("doc_id % 3 AS turn"), "target", "taken").count()
+    assert values(kinds, "turn", "target", "taken", "count") == [
+        (0, 8, 8, 33_334),
+        (1, 10 / 3, 3, 33_334),
+        (2, 20 / 3, 7, 33_334),
+    ]
+    assert mix.slots.agg(F.max("slot")).first()[0] < MixSettings().shard_blocks
 
 
 @pytest.mark.parametrize("size", [1, 2, 97])

@@ -6,30 +6,33 @@
 4. Slots and blocks meet in a join on the block's index.
 
 Nothing is grouped or ordered by source alone, so one huge source spreads like any other. Only
-sizes and offsets are shuffled until the texts themselves are asked for.
+sizes and offsets are shuffled until the texts themselves are asked for. What is known of each
+source lies in a table, so there may be as many sources as documents.
 """
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
-from itertools import accumulate, cycle
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import array_literal
 from tillmark.llm.documents import distinct_rows, row_key, text_or_empty
-from tillmark.operators.ordering import with_total_before
-from tillmark.operators.skew import lookup, shuffle_partitions, with_cuts_reached
+from tillmark.operators.ordering import with_position, with_total_before
+from tillmark.operators.skew import lookup, shuffle_partitions
 from tillmark.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_GAP = _WORD + r"[\x20\x09-\x0D]*"
 _SHUFFLE_TURNS = 48
+# The lane that all sources without a weight share.
+_UNWEIGHTED = -1
 
-Weights = Mapping[str | None, float]
+# By source, or as a table with a row for each ``source``: its own ``lane`` from 0, and ``weight``.
+Weights = Mapping[str | None, float] | DataFrame
 
 
 @dataclass(frozen=True)
@@ -47,28 +50,53 @@ class MixSettings:
             raise ValueError(f"not a possible mix: {self}")
 
 
-def weights_in_turn(docs: DataFrame, pattern: Sequence[float], max_sources=100_000) -> Weights:
+def weights_in_turn(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """Deal the repeating ``pattern`` to the sources, ordered by code point with null last.
 
-    Weights are a setting held in memory, so more than ``max_sources`` sources are refused.
+    Each ``source`` gets its place in that order as its ``lane``, and a ``weight``.
     """
-    found = docs.select(F.col("source").cast("string")).distinct().take(max_sources + 1)
-    if len(found) > max_sources:
-        raise ValueError(f"more than {max_sources} sources: group them before weighing them")
-    names = sorted((name for (name,) in found), key=lambda name: (name is None, name))
-    return dict(zip(names, cycle(pattern)))
+    names = docs.select(F.col("source").cast("string")).distinct()
+    turn = F.try_mod("lane", F.lit(len(pattern))).cast("int")
+    ranked = with_position(names, [F.asc_nulls_last("source")], "lane", after=-1)
+    return ranked.withColumn("weight", F.get(array_literal(map(float, pattern), "double"), turn))
 
 
-def capped_targets(
-    sizes: Sequence[int], weights: Sequence[float], total: Fraction, max_epochs: int
-) -> list[Fraction]:
-    """Share ``total`` by weight; what exceeds ``max_epochs`` times a size goes to the others."""
-    shares = {at: Fraction(weight) for at, weight in enumerate(weights) if weight > 0}
-    targets, unshared = [Fraction(0)] * len(sizes), sum(shares.values())
-    for at in sorted(shares, key=lambda at: sizes[at] / shares[at]):
-        targets[at] = min(Fraction(max_epochs * sizes[at]), total * shares[at] / unshared)
-        total, unshared = total - targets[at], unshared - shares[at]
-    return targets
+def _weight_table(spark: SparkSession, weights: Weights) -> DataFrame:
+    if isinstance(weights, DataFrame):
+        return weights
+    entries = [
+        {"source": source, "lane": lane, "weight": float(weight)}
+        for lane, (source, weight) in enumerate(weights.items())
+    ]
+    layout = "array<struct<source: string, lane: bigint, weight: double>>"
+    return spark.range(1).select(F.inline(F.from_json(F.lit(json.dumps(entries)), layout)))
+
+
+def capped_targets(sources: DataFrame, total: Fraction, max_epochs: int) -> DataFrame:
+    """Add ``target``: ``total`` shared by ``weight``, up to ``max_epochs`` times ``source_size``.
+
+    What the full sources leave is shared again among the others, until no further one fills up.
+    """
+    cap, weight = max_epochs * F.col("source_size"), F.col("weight")
+    # Weights are summed as whole multiples of a power of two, which is exact in any order.
+    power = F.greatest(F.floor(F.log2(weight)) - 54, F.lit(-1074))
+    multiple = (weight / F.pow(F.lit(2), power)).cast("long").cast("decimal(20)")
+    share, full_before = F.lit(0.0), -1
+    while True:
+        groups = (
+            sources.where(weight > 0)
+            .groupBy((cap <= share).alias("is_full"), power.alias("power"))
+            .agg(F.sum(cap).alias("words"), F.sum(multiple).alias("multiple"))
+            .collect()
+        )
+        full = sum(it.words for it in groups if it.is_full)
+        unshared = sum(
+            int(it.multiple) * Fraction(2) ** it.power for it in groups if not it.is_full
+        )
+        if full <= full_before or not unshared:
+            target = F.when(weight > 0, F.least(cap.cast("double"), share))
+            return sources.withColumn("target", F.zeroifnull(target))
+        share, full_before = float(total - full) * weight / float(unshared), full
 
 
 def permuted(index: Column, size: Column, key: Column) -> Column:
@@ -87,17 +115,28 @@ def permuted(index: Column, size: Column, key: Column) -> Column:
     return F.aggregate(turns, index.cast("long"), swap_or_not)
 
 
-def _of_source(values: Iterable[int | float], kind: str = "bigint") -> Column:
-    """The one of ``values`` that belongs to the row's source, whose number is ``lane``."""
-    return F.get(array_literal(values, kind), "lane")
+def _source_name() -> Column:
+    """``name``: a join key for ``source`` that is never null, and tells null from empty."""
+    return F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("")).alias("name")
+
+
+def _counted_out(rows: DataFrame, run: int, name: str) -> DataFrame:
+    """A row for each number from ``start`` to before ``stop``, dealt to tasks ``run`` at a time."""
+    last = F.col("stop") - 1
+    return (
+        rows.where("start < stop")
+        .withColumn("first", F.explode(F.sequence("start", last, F.lit(run))))
+        .repartition(shuffle_partitions(rows), "lane", "first")
+        .withColumn(name, F.explode(F.sequence("first", F.least(F.col("first") + run - 1, last))))
+    )
 
 
 def _with_start(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``start``, the sum of ``size`` over the earlier rows of the same source."""
     placed = with_total_before(rows, ["lane", *order], "size", "start")
-    origins = placed.groupBy("lane").agg(F.min("start").alias("origin"))
+    origins = materialize(placed.groupBy("lane").agg(F.min("start").alias("origin")))
     return (
-        placed.join(F.broadcast(origins), "lane")
+        lookup(placed, origins, ["lane"])
         .withColumn("start", F.col("start") - F.col("origin"))
         .drop("origin")
     )
@@ -119,42 +158,50 @@ class SourceMix:
     Null is a source like any other, and one that ``weights`` does not name is left out. Each source
     contributes its target rounded to whole words, and no word is taken again before all of its
     source were. Documents without words are never taken; a repeated row counts each time. The mix
-    depends only on the rows and the settings. Everything held in memory or broadcast has one entry
-    for each weight.
+    depends only on the rows and the settings.
     """
 
     def __init__(self, docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()):
-        if any(weight < 0 for weight in weights.values()):
+        weights = _weight_table(docs.sparkSession, weights)
+        if not weights.where("weight < 0").isEmpty():
             raise ValueError("weights must not be negative")
         self._docs, self._settings = docs, settings
 
-        # Sources are numbered as in ``weights``; those that it leaves out share the next number.
-        names = F.from_json(F.lit(json.dumps(list(weights))), "array<string>")
-        lanes = docs.sparkSession.range(1).select(F.posexplode(names).alias("lane", "name"))
-        size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long")
+        size = F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long").alias("size")
+        named = docs.select(row_key(docs), F.col("source").cast("string"), size, _source_name())
         sized = materialize(
-            docs.select(row_key(docs), F.col("source").cast("string"), size.alias("size"))
-            .join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("name")), "left")
-            .fillna({"lane": len(weights)})
+            lookup(named, weights.select(_source_name(), "lane"), ["name"], "left")
+            .fillna({"lane": _UNWEIGHTED})
             .drop("name")
         )
-        found = dict(sized.groupBy("lane").agg(F.sum("size")).collect())
-        self._sizes = [found.get(lane, 0) for lane in range(len(weights) + 1)]
-        total = Fraction(str(settings.budget)) * sum(self._sizes)
-        self._targets = capped_targets(
-            self._sizes, [*weights.values(), 0], total, settings.max_epochs
+        sources = materialize(
+            sized.groupBy("lane")
+            .agg(F.sum("size").alias("source_size"))
+            .join(weights.select("lane", "weight"), "lane", "left")
         )
+        total = Fraction(str(settings.budget)) * (sources.agg(F.sum("source_size")).first()[0] or 0)
+        self._sources = self._with_quota(capped_targets(sources, total, settings.max_epochs))
         self._stream = _with_start(sized, ["key"])
 
-    def _quotas(self) -> list[int]:
-        """How many blocks each source needs for its target. An epoch may end in a short block."""
+    def _with_quota(self, sources: DataFrame) -> DataFrame:
+        """Add the target in whole ``words``, an epoch's ``blocks``, and the ``quota`` of blocks.
+
+        An epoch may end in a short block.
+        """
         length = self._settings.block_words
 
-        def quota(size: int, target: Fraction) -> int:
-            epochs, rest = divmod(round(target), size or 1)
-            return epochs * -(-size // length) + -(-rest // length)
+        def blocks(words: str) -> Column:
+            return F.expr(f"({words} + {length - 1}) div {length}")
 
-        return list(map(quota, self._sizes, self._targets))
+        epochs = F.expr("words div greatest(source_size, 1)")
+        quota = epochs * F.col("blocks") + blocks("words % greatest(source_size, 1)")
+        return sources.withColumns(
+            {"words": F.rint("target").cast("long"), "blocks": blocks("source_size")}
+        ).withColumn("quota", quota)
+
+    def _with_source(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add these columns of the row's source, whose number is ``lane``."""
+        return lookup(rows, self._sources.select("lane", *columns), ["lane"])
 
     def _draws(self) -> DataFrame:
         """Each source's numbered ``draw``, and the ``shard`` that makes it.
@@ -162,28 +209,38 @@ class SourceMix:
         Chance alone would miss the targets, and could exceed ``max_epochs``. So a source whose
         quota is met yields no more, and closing shards take what the others still owe.
         """
-        spark, quotas = self._docs.sparkSession, self._quotas()
         shard_blocks, seed = self._settings.shard_blocks, F.lit(self._settings.seed)
-        tickets = spark.range(sum(quotas)).select(
+        quotas = self._sources.select("lane", "quota")
+        slot_count = quotas.agg(F.sum("quota")).first()[0] or 0
+        tickets = self._docs.sparkSession.range(slot_count).select(
             F.expr(f"id div {shard_blocks}").alias("shard"),
-            F.pmod(F.xxhash64(seed, "id"), F.lit(sum(quotas))).alias("ticket"),
+            F.pmod(F.xxhash64(seed, "id"), F.lit(slot_count)).alias("ticket"),
         )
+        held = with_total_before(quotas, ["lane"], "quota", "start")
+        held = held.withColumn("stop", F.expr("start + quota"))
+        # Spark would size the holders by the few sources that they come from, and broadcast them.
+        holders = _counted_out(held, shard_blocks, "ticket").hint("merge")
         counts = materialize(
-            with_cuts_reached(tickets, "ticket", list(accumulate(quotas)), "lane")
-            .groupBy("shard", "lane")
-            .agg(F.count("*").alias("size"))
+            tickets.join(holders, "ticket").groupBy("shard", "lane").agg(F.count("*").alias("size"))
         )
-        first_closing = -(-sum(quotas) // shard_blocks)
-        closing = spark.range(first_closing, first_closing + 1).select(
-            "id", F.posexplode(array_literal(quotas, "bigint"))
+        drawn = self._with_source(_with_start(counts, ["shard"]), "quota").selectExpr(
+            "lane",
+            "start",
+            "least(start + size, quota) AS stop",
+            f"shard * {shard_blocks} AS place",
         )
-        stop = F.least(F.col("start") + F.col("size"), _of_source(quotas))
-        return (
-            _with_start(counts.union(closing), ["shard"])
-            .where(F.col("start") < stop)
-            .repartition(shuffle_partitions(counts), "shard", "lane")
-            .withColumn("draw", F.explode(F.sequence("start", stop - 1)))
-            .selectExpr(f"shard + (draw - start) div {shard_blocks} AS shard", "lane", "draw")
+        owing = (
+            quotas.join(counts.groupBy("lane").agg(F.sum("size").alias("start")), "lane", "left")
+            .fillna({"start": 0})
+            .withColumn("owed", F.expr("quota - start"))
+            .where("owed > 0")
+        )
+        first_closing = -(-slot_count // shard_blocks)
+        closing = with_total_before(owing, ["lane"], "owed", "place").selectExpr(
+            "lane", "start", "quota AS stop", f"place + {first_closing * shard_blocks} AS place"
+        )
+        return _counted_out(drawn.union(closing), shard_blocks, "draw").selectExpr(
+            f"(place + draw - start) div {shard_blocks} AS shard", "lane", "draw"
         )
 
     @cached_property
@@ -193,16 +250,17 @@ class SourceMix:
         A block is short only where a source's words or its target end.
         """
         length, seed = self._settings.block_words, F.lit(self._settings.seed)
-        size, epoch, index = _of_source(self._sizes), F.col("epoch"), F.col("index")
-        full_blocks = _of_source(size // length for size in self._sizes)
-        block = permuted(index, full_blocks, F.xxhash64(seed, "lane", epoch))
-        wanted = F.least(size, _of_source(map(round, self._targets)) - epoch * size)
-        turn = Window.partitionBy("shard").orderBy(F.xxhash64(seed, "lane", "draw"), "lane", "draw")
-        # Spark would size the slots by the few counts that they come from, and broadcast them.
+        size, epoch, index = F.col("source_size"), F.col("epoch"), F.col("index")
+        full_blocks = F.expr(f"source_size div {length}")
+        lane = (F.col("lane") % 2**31).cast("int")
+        block = permuted(index, full_blocks, F.xxhash64(seed, lane, epoch))
+        wanted = F.least(size, F.col("words") - epoch * size)
+        turn = Window.partitionBy("shard").orderBy(F.xxhash64(seed, lane, "draw"), "lane", "draw")
+        # Spark would size the draws by the few counts that they come from, and broadcast them.
+        draws = materialize(self._draws())
         return materialize(
-            self._draws()
+            self._with_source(draws, "source_size", "words", "blocks")
             .repartition(shuffle_partitions(self._docs), "shard")
-            .withColumn("blocks", _of_source(-(-size // length) for size in self._sizes))
             .withColumns({"epoch": F.expr("draw div blocks"), "index": F.expr("draw % blocks")})
             .select(
                 "shard",
@@ -235,13 +293,9 @@ class SourceMix:
         """
         place = ["lane", "start", "size"]
         taken = self.spans().groupBy("key", *place).agg(F.sum("n_words").alias("taken"))
-        return lookup(self._stream, taken, ["key", *place], "left").select(
-            "key.doc_id",
-            "size",
-            _of_source(self._sizes).alias("source_size"),
-            _of_source(map(float, self._targets), "double").alias("target"),
-            F.zeroifnull("taken").alias("taken"),
-            "source",
+        rows = lookup(self._stream, taken, ["key", *place], "left").fillna({"taken": 0})
+        return self._with_source(rows, "source_size", "target").select(
+            "key.doc_id", "size", "source_size", "target", "taken", "source"
         )
 
     def _rows_with_spans(self, *details: Column | str) -> DataFrame:
