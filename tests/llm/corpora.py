@@ -8,6 +8,8 @@ from hypothesis import strategies
 from pyspark.sql import functions as F
 
 LONG_TEXT = " ".join(f"w{number % 9973}x{number % 7}" for number in range(60_000))
+# Longer than any chunk, lane or batch that a task works on.
+HUGE_TEXT = "\n".join([LONG_TEXT] * 10)
 ODD_TEXTS = [
     *(None, "", " \t\r\n\v\f", "one", "ONE", "two words", "two\n\nwords ", "nul\0byte"),
     *("no break", "Ёж и ёж", "é é İ ΟΔΟΣ", "\U0001f600\U0001f600 日本語", "x" * 5000),

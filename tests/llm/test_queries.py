@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tests.helpers import assert_same
 from tests.llm.corpora import values
+from tests.llm.test_fill_in_middle import sliced
 from tillmark.llm import queries
 from tillmark.llm.word_encoder import read_tokenizer
 
@@ -35,9 +36,10 @@ def labelled(result, data_dir):
     return result.toArrow().to_pandas().merge(table(data_dir, "labels"))
 
 
-def assert_equals_its_statement(spark, data_dir, query, source):
+def assert_equals_its_statement(spark, data_dir, query, *sources):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{data_dir}/{source}.parquet").create_view(source)
+        for source in sources:
+            connection.read_parquet(f"{data_dir}/{source}.parquet").create_view(source)
         expected = connection.sql(queries.statement(query.__name__)).to_arrow_table()
     assert_same(query(spark, str(data_dir)), expected)
 
@@ -47,6 +49,11 @@ def test_duplicates_equal_their_statements(spark, sample_dir, query):
     assert_equals_its_statement(spark, sample_dir, query, "documents")
 
 
+def test_filter_interactions_equal_their_statement(spark, sample_dir):
+    query = queries.filter_interactions
+    assert_equals_its_statement(spark, sample_dir, query, "documents", "labels")
+
+
 def test_archived_pages_equal_their_statement(spark, sample_dir, tmp_path):
     pages = table(sample_dir, "pages")
     copies = [pages[::step].assign(page_id=pages.page_id * step - 10_000 * step) for step in (2, 3)]
@@ -71,6 +78,29 @@ def test_bpe_digests_are_those_of_the_librarys_ids_and_of_the_texts(spark, sampl
     ]
 
 
+def test_infilling_digests_are_those_of_plain_slicing_and_of_the_texts(spark, sample_dir):
+    docs = table(sample_dir, "documents").fillna({"text": ""})
+    expected = []
+    for key, text in zip(docs.doc_id, docs.text, strict=True):
+        *measures, output = sliced(key, text)
+        digests = (sha256(it.encode()).hexdigest() for it in (output, text))
+        expected.append((key, *measures, *digests))
+    assert values(queries.infilling_round_trip(spark, sample_dir), "*") == expected
+
+
+def test_packed_pieces_hold_the_librarys_ids_with_little_padding(spark, sample_dir):
+    encoded = library_ids(sample_dir, queries.BYTE_TOKENIZER)
+    keys = table(sample_dir, "documents").doc_id
+    ids = {key: [*row, queries.PACKED_END_ID] for key, row in zip(keys, encoded, strict=True)}
+    reached, pieces = dict.fromkeys(ids, 0), values(queries.packed_pieces(spark, sample_dir), "*")
+    for key, start, length, checksum, doc_tokens, _, offset in pieces:
+        assert (start, doc_tokens) == (reached[key], len(ids[key])) and offset + length <= 2048
+        assert checksum == zlib.crc32(packed(ids[key][start : start + length]))
+        reached[key] += length
+    assert reached == {key: len(row) for key, row in ids.items()}
+    assert sum(reached.values()) > 0.97 * 2048 * len({piece[5] for piece in pieces})
+
+
 def test_the_mix_meets_its_targets(spark, sample_dir):
     usage = queries.source_mix(spark, sample_dir).toArrow().to_pandas()
     sources = usage.groupby("source", dropna=False).agg({"taken": "sum", "target": "max"})

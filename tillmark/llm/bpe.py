@@ -88,6 +88,10 @@ class BpeCodec:
         spark.sparkContext.addFile(path)
         return cls(rules, posixpath.basename(path))
 
+    def ids_of(self, texts: pa.Array) -> Ragged:
+        """The ids of each of a task's texts."""
+        return encode_texts(texts, self.rules, Transducer(SparkFiles.get(self.lexicon_name)))
+
     def encode(
         self, docs: DataFrame, carry: Sequence[str] = ("doc_id",), packed=False, decoded=False
     ) -> DataFrame:
@@ -98,7 +102,7 @@ class BpeCodec:
         """
 
         def measure(texts):
-            ids = encode_texts(texts, self.rules, Transducer(SparkFiles.get(self.lexicon_name)))
+            ids = self.ids_of(texts)
             signed = ids.with_values(ids.values.view(np.int32))
             columns = [ids.lengths, ids.as_binary() if packed else signed.as_lists()]
             return [*columns, decode_ids(ids, self.rules)] if decoded else columns

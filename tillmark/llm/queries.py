@@ -16,6 +16,9 @@ from tillmark.llm.bpe import BpeCodec
 from tillmark.llm.captures import PAGE_ID_FIELD, archive_pages, assemble_captures, with_originals
 from tillmark.llm.documents import labelled_sample, read_table
 from tillmark.llm.exact_dedup import DigestIndex
+from tillmark.llm.fill_in_middle import fill_in_middle
+from tillmark.llm.filter_audit import FilterAudit
+from tillmark.llm.harmonic_packing import HarmonicPacker
 from tillmark.llm.importance import importance_sample
 from tillmark.llm.jaccard_join import JaccardJoin
 from tillmark.llm.mixing import SourceMix, weights_in_turn
@@ -30,7 +33,8 @@ from tillmark.scratch import materialize, scratch_folder
 SOURCE_WEIGHTS = (3, 1, 2)
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
-END_ID = 2
+# The id that follows each document in token files, and in packed sequences.
+END_ID, PACKED_END_ID = 2, 1
 # The model of trusted text is fitted on at most this many documents that are labelled as good.
 TRUSTED_ROWS = 200_000
 # The pages do not say when they were fetched.
@@ -154,6 +158,32 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each source, at each step of all 120 orders."""
+    losses = {"good_lost": F.col("quality") == 1, "toxic_lost": F.col("toxic") == 1}
+    audit = FilterAudit(read_table(spark, data_dir, "documents"))
+    return audit.report(read_table(spark, data_dir, "labels"), losses)
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fill-in-the-middle form, and digests of its output and its restored text."""
+    texts = "output", "restored"
+    digests = {f"{name}_sha256": F.sha2(name, 256) for name in texts}
+    return fill_in_middle(_texts(spark, data_dir), restored=True).withColumns(digests).drop(*texts)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2,048 tokens, and its checksum."""
+    docs = _texts(spark, data_dir)
+    codec = BpeCodec.for_corpus(docs, read_tokenizer(BYTE_TOKENIZER))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return (
+        HarmonicPacker(codec.ids_of, PACKED_END_ID)
+        .pieces(docs)
+        .select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    )
+
+
 QUERIES = {
     query.__name__: query
     for query in (
@@ -167,5 +197,8 @@ QUERIES = {
         bpe_round_trip,
         token_file_index,
         archived_pages,
+        filter_interactions,
+        infilling_round_trip,
+        packed_pieces,
     )
 }
