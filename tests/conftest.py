@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import SPREAD_OUT, assert_scalable, plan_of, write_tables
+from tests.helpers import SPREAD_OUT, Inbox, assert_scalable, plan_of, write_tables
 from tillmark import Warehouse, build_session
 from tillmark.files import Folder
 from tillmark.schemas import STORED
@@ -17,15 +17,23 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.tillmark.buckets": "3",
             "spark.driver.memory": "4g",
             # On tables this small, the optimising compiler costs more than it ever saves.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
                 " -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+                " -Djdk.lang.Process.launchMechanism=VFORK"
             ),
+            # Without its native library, Hadoop starts a process for every file that it creates.
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             # Sessions share one class loader, and with it the code that Spark has generated.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # Nobody looks back at tens of thousands of jobs, and keeping them costs time.
+            "spark.sql.ui.retainedExecutions": "20",
+            "spark.ui.retainedJobs": "50",
+            "spark.ui.retainedStages": "50",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving, to show that no result depends on the zone.
@@ -118,10 +126,11 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def warehouse_of(spark, tmp_path):
-    """Make a warehouse on top of the given tables; all others are empty."""
+    """Make a warehouse on top of the given tables; all others are empty, or absent if optional."""
+    empty = {name: [] for name in STORED if name != "segments"}
 
     def make(**tables):
-        source = write_tables(tmp_path / "source", **{name: [] for name in STORED} | tables)
+        source = write_tables(tmp_path / "source", **empty | tables)
         return Warehouse(spark, tmp_path / "warehouse", source)
 
     return make
@@ -132,6 +141,12 @@ def awkward_warehouse(spark, tmp_path, awkward_dir):
     return Warehouse(spark, tmp_path / "warehouse", awkward_dir)
 
 
+@pytest.fixture
+def inbox(spark, tmp_path):
+    """Make a folder through which rows of the given table arrive."""
+    return lambda table, name="inbox": Inbox(spark, tmp_path / name, table)
+
+
 @pytest.fixture
 def stopped_before_commit(monkeypatch):
     """Within this context, a job writes its files and then dies instead of committing."""

@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
-from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tillmark.schemas import STORED
+from tillmark.streaming.runner import read_stream
 
 # Settings under which small data behaves like large: no broadcasts and no merged partitions.
 SPREAD_OUT = {
@@ -91,23 +91,27 @@ def plan_of(rows):
 
 @contextmanager
 def rows_moved(spark):
-    """Count the rows that the jobs within the block ``read`` from files and ``shuffled``."""
-    context, moved = spark.sparkContext._jsc.sc(), SimpleNamespace(read=0, shuffled=0)
-
-    def next_stage():
-        group = uuid4().hex
-        spark.sparkContext.setJobGroup(group, "marks a place among the stages")
-        spark.range(1).collect()
+    """Count the rows that the block's jobs ``read`` from files, ``shuffled`` and ``wrote``.
+
+    The block gets a status store of its own, because the session's evicts stages in a long run.
+    """
+    jvm, context, moved = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
+    keeping_all = context.getConf().set("spark.ui.retainedStages", str(2**31 - 1))
+    stores = getattr(getattr(jvm.org.apache.spark.status, "AppStatusStore$"), "MODULE$")
+    store = stores.createLiveStore(keeping_all, jvm.scala.Option.empty())
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(store.listener().get())
+    try:
+        yield moved
         context.listenerBus().waitUntilEmpty()
-        tracker = spark.sparkContext.statusTracker()
-        return max(tracker.getJobInfo(max(tracker.getJobIdsForGroup(group))).stageIds)
-
-    first = next_stage()
-    yield moved
-    for number in range(first + 1, next_stage()):
-        stage = context.statusStore().lastStageAttempt(number)
-        moved.read += stage.inputRecords()
-        moved.shuffled += stage.shuffleWriteRecords()
+    finally:
+        context.removeSparkListener(store.listener().get())
+    no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+    listed = store.stageList(None, False, False, no_quantiles, jvm.java.util.ArrayList())
+    stages = [listed.apply(at) for at in range(listed.size())]
+    moved.read = sum(stage.inputRecords() for stage in stages)
+    moved.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
+    moved.wrote = sum(stage.outputRecords() for stage in stages)
 
 
 def assert_scalable(rows):
@@ -126,3 +130,22 @@ def feed_lines(spark, *lines):
     """Waiting lines, numbered from 1, from ``(feed, text)`` pairs."""
     rows = [(at, "drop.txt", feed, text) for at, (feed, text) in enumerate(lines, start=1)]
     return frame(spark, "import_lines", rows)
+
+
+class Inbox:
+    """A folder that a streaming job reads, one file per batch."""
+
+    def __init__(self, spark, folder, table):
+        self._spark, self._folder, self._table = spark, Path(folder), table
+        self._folder.mkdir()
+
+    def put(self, rows):
+        number = len(list(self._folder.iterdir()))
+        pq.write_table(arrow_table(self._table, rows), self._folder / f"{number}.parquet")
+        return self
+
+    def run(self, job, warehouse, **options):
+        """Let the job catch up, and return the tables as it leaves them."""
+        stream = read_stream(self._spark, self._table, self._folder, files_per_batch=1)
+        job(stream, warehouse, **options).awaitTermination()
+        return warehouse.reopened()

@@ -35,6 +35,12 @@ def run(spark, awkward_dir, tmp_path):
         ),
         ("""reports 'long_absences={"minutes": 10}' --today 2023-03-11""", *["long_absences"] * 2),
         ("stream presence SOURCE/time_tracking.parquet", "live_presence", "stream_campus_presence"),
+        ("sql 'SELECT * FROM most_friends(3)' --into top", "top", "most_friends"),
+        (
+            "stream sessions SOURCE/time_tracking.parquet --seconds 28800",
+            "live_sessions",
+            "stream_campus_sessions",
+        ),
         ("query dq_value_rules", "query_dq_value_rules", "dq_value_rules"),
     ],
 )

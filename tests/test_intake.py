@@ -8,12 +8,14 @@ import pytest
 from tests.helpers import assert_same, feed_lines, rows_of, run_sql
 from tillmark import Warehouse
 from tillmark.plans import intake
+from tillmark.plans.ledger import LEDGER, settle_ledger
 from tillmark.plans.loading import load
 from tillmark.plans.school import SchoolReports, run_school_day
 from tillmark.queries.standard import DAILY_REPORTS, TODAY
 from tillmark.queries.statements import statement
-from tillmark.schemas import SCHOOL_TABLES
+from tillmark.schemas import SCHOOL_FEEDS, SCHOOL_TABLES
 from tillmark.sources.feeds import read_lines
+from tillmark.streaming.school import gate_xp, keep_ledger
 
 DAY = date(2023, 3, 21)
 
@@ -23,7 +25,7 @@ def review_calls(spark, *calls):
 
 
 def ledger(warehouse):
-    return rows_of(warehouse.reopened()[intake.LEDGER])
+    return rows_of(warehouse.reopened()[LEDGER])
 
 
 @pytest.fixture
@@ -77,7 +79,7 @@ def test_three_tables_change_together_and_once(school, calls, stopped_before_com
         intake.take_in_reviews(school, calls)
     untouched = school.reopened()
     assert (untouched["checks"].count(), untouched["check_events"].count()) == (1, 2)
-    assert intake.LEDGER not in untouched
+    assert LEDGER not in untouched
     for _ in range(2):
         balances = intake.take_in_reviews(school.reopened(), calls)
         assert rows_of(balances) == [("ann", -4, 1, 1, -4), ("bob", 4, 1, 1, 4)]
@@ -103,8 +105,8 @@ def test_a_new_school_numbers_everything_from_one(spark, tmp_path):
 
 
 def test_the_ledger_counts_each_start_and_transfer_once(spark, school):
-    assert rows_of(intake.settle_ledger(school)) == [("bob", "ann", 8, 4, "updated")]
-    assert intake.settle_ledger(school).isEmpty()
+    assert rows_of(settle_ledger(school)) == [("bob", "ann", 8, 4, "updated")]
+    assert settle_ledger(school).isEmpty()
     arrived = feed_lines(
         spark,
         ("check_events", "40 5 p2p bob Start 0:01:00 \\N"),
@@ -112,7 +114,7 @@ def test_the_ledger_counts_each_start_and_transfer_once(spark, school):
         ("peer_links", "20 points bob ann 10"),
     )
     load(school, arrived, ["check_events", "peer_links"])
-    intake.settle_ledger(school)
+    settle_ledger(school)
     assert ledger(school) == [("bob", "ann", 8, 15)]
 
 
@@ -157,20 +159,68 @@ def test_calls_that_have_grown_open_and_pay_once(spark, school, tmp_path, form):
 
 def test_a_start_pays_when_its_check_comes_and_link_ids_stay_unique(spark, warehouse_of, tmp_path):
     school = warehouse_of(peers=[("ann",), ("bob",)], check_events=[(1, 5, "p2p", "bob", "Start")])
-    assert intake.settle_ledger(school).isEmpty()
+    assert settle_ledger(school).isEmpty()
     load(school, feed_lines(spark, ("checks", "5 ann K1 2023-03-01")), ["checks"])
     assert rows_of(SchoolReports(school, DAY).points_balance()) == [("ann", -1), ("bob", 1)]
-    intake.settle_ledger(school)
+    settle_ledger(school)
 
     links = feed_lines(spark, *(("peer_links", f"{key} points ann bob 7") for key in (1, 2)))
     verdicts = [row[2] for row in rows_of(load(school, links, ["peer_links"]))]
-    intake.settle_ledger(school)
-    assert verdicts == ["duplicate_key", "accepted"]
-    assert ledger(school) == [("ann", "bob", 2, 7), ("bob", "ann", 1, 1)]
+    settle_ledger(school)
+    assert verdicts == ["accepted", "accepted"]
+    assert ledger(school) == [("ann", "bob", 1, 14), ("bob", "ann", 3, 1)]
 
     school.publish("checks", school["checks"])
-    rebuilt = intake.settle_ledger(school).drop("link_id", "action")
-    assert rows_of(rebuilt) == [("ann", "bob", 7), ("bob", "ann", 1)]
+    rebuilt = settle_ledger(school).drop("link_id", "action")
+    assert rows_of(rebuilt) == [("ann", "bob", 14), ("bob", "ann", 1)]
+
+
+def test_grown_input_accepts_the_links_and_gives_the_ledger_of_one_run(spark, sample_dir, tmp_path):
+    at_once, in_halves = (Warehouse(spark, tmp_path / name, sample_dir) for name in "ab")
+    lines = at_once["import_lines"]
+    links = rows_of(lines.where("feed = 'peer_links'"))
+    first_half = lines.where(f"feed = 'peers' OR line_id < {links[len(links) // 2][0]}")
+    for school, arrived in [(at_once, lines), (in_halves, first_half), (in_halves, lines)]:
+        verdicts = load(school, arrived, SCHOOL_FEEDS[:2])
+        settle_ledger(school)
+    assert verdicts.where("feed = 'peer_links' AND verdict = 'accepted'").count() > len(links) / 2
+    assert_same(in_halves["peer_links"], at_once["peer_links"])
+    assert ledger(in_halves) == ledger(at_once)
+
+
+@pytest.mark.parametrize("first", ["batch", "stream"])
+def test_batch_and_stream_pay_each_start_once_into_one_ledger(spark, school, inbox, first):
+    stored, new = (40, 5, "p2p", "bob", "Start"), (50, 5, "p2p", "bob", "Start")
+    if first == "batch":
+        settle_ledger(school)
+    events = inbox("check_events")
+    for arrived in ([new, new], [stored, new]):
+        tables = events.put(arrived).run(keep_ledger, school)
+        assert rows_of(SchoolReports(tables).points_balance()) == [("ann", -5), ("bob", 5)]
+    loaded_too = feed_lines(spark, ("check_events", "50 5 p2p bob Start \\N \\N"))
+    load(tables, loaded_too, ["check_events"])
+    settle_ledger(tables)
+    assert ledger(tables) == [("bob", "ann", 8, 5)]
+
+
+def test_a_streamed_claim_counts_until_a_validation_refuses_it(spark, school, inbox):
+    def earned(tables):
+        return rows_of(SchoolReports(tables).total_xp())
+
+    intake.record_review_calls(school, review_calls(spark, "bob ann K1 Success"))
+    claims = [(41, 5, "xp", None, None, None, 100), (77, 5, "xp", None, None, None, 90)]
+    arriving = inbox("check_events")
+    tables = arriving.put(claims).run(gate_xp, school)
+    assert earned(tables) == [("ann", 100)]
+
+    autotest = [("autotest_calls", f"ann K1 {status} 1:00:00") for status in ("Start", "Success")]
+    run_school_day(tables, feed_lines(spark, autotest[0]), DAY, {"peer_scorecard": {}})
+    assert earned(tables) == [] and rows_of(tables["peer_scorecard"].select("xp")) == [(0,), (0,)]
+    assert [row[0] for row in rows_of(tables["xp_quarantine"])] == [41, 77]
+
+    intake.record_autotest_calls(tables, feed_lines(spark, *autotest))
+    tables = arriving.put(claims[1:]).run(gate_xp, school)
+    assert earned(tables) == [("ann", 90)] and tables["xp_quarantine"].count() == 1
 
 
 def test_a_whole_day_reaches_the_scorecards_and_can_be_run_again_on_more(spark, school):

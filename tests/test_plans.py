@@ -8,11 +8,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_scalable, plan_of, rows_of
+from tests.helpers import assert_same, assert_scalable, plan_of, rows_of, run_sql
+from tillmark.operators.retail.baskets import daily_store_sales
 from tillmark.operators.skew import even_cuts, lookup, with_cuts_reached
+from tillmark.plans.analysis import RetailAnalysis
 from tillmark.plans.school import SchoolReports
 from tillmark.queries import loading, retail, school
+from tillmark.queries.standard import ANALYSIS_DATE
+from tillmark.queries.statements import statement
 from tillmark.schemas import FEEDS
+from tillmark.sources.tables import Append
 
 ROWS = 60_000
 
@@ -71,6 +76,34 @@ def test_the_receipt_lines_are_read_once_and_summed_within_the_timelines_shuffle
     assert not re.search(r"hashpartitioning\(customer_id#\w+, transaction_id", plans)
 
 
+def test_the_whole_offer_run_reads_the_receipt_lines_once(spark, awkward_dir, written_plans):
+    retail.retail_offer_run(spark, awkward_dir)
+    assert "".join(written_plans).count("/receipt_lines.parquet") == 1
+
+
+def test_purchases_and_lines_in_matching_buckets_join_without_an_exchange(
+    awkward_warehouse, awkward_dir, configure
+):
+    warehouse, names = awkward_warehouse, ("card_transactions", "receipt_lines")
+    assert not warehouse.in_matching_buckets(*names)
+    for name in names:
+        first, later = (warehouse[name].where(f"pmod(hash(*), 2) = {half}") for half in (0, 1))
+        warehouse.publish(name, first)
+        warehouse.commit({name: Append(later)})
+
+    history = RetailAnalysis(warehouse, ANALYSIS_DATE).purchase_history()
+    assert "Exchange hashpartitioning(transaction_id" not in plan_of(history)
+    assert_same(history, run_sql(awkward_dir, statement("purchase_history")))
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(daily_store_sales(*(warehouse[name] for name in names)))
+    join = plan[plan.index("SortMergeJoin [transaction_id") :]
+    assert join.count("Bucketed: true") == 2 and "Exchange" not in join
+    plan = plan_of(RetailAnalysis(warehouse, ANALYSIS_DATE).purchase_history())
+    up_to_the_lines = plan[plan.index("SortMergeJoin [transaction_id") :].partition("FileScan")[0]
+    assert "Exchange" not in up_to_the_lines and "sku_summ" in up_to_the_lines
+
+
 def test_staging_reads_the_lines_once_and_parses_each_feed_once(spark, sample_dir, written_plans):
     loading.import_quarantine(spark, sample_dir)
     plans = "".join(written_plans)

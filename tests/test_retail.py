@@ -14,7 +14,8 @@ from tillmark.operators.retail.groups import MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.plans.analysis import RetailAnalysis
 from tillmark.plans.loading import load
-from tillmark.plans.retail import OfferSettings, refresh_history, run_offers, settle_offers
+from tillmark.plans.refresh import refresh_history
+from tillmark.plans.retail import OfferSettings, run_offers, settle_offers
 from tillmark.queries.standard import ANALYSIS_DATE, NEXT_ANALYSIS_DATE, OFFERS
 from tillmark.queries.statements import statement
 from tillmark.schemas import RETAIL_FEEDS
@@ -55,6 +56,13 @@ def test_unknown_averages_rank_last_even_where_a_tier_ends_among_them(analysis_o
     assert labels == {7: "High", 0: "High"} | dict.fromkeys(range(1, 6), "Medium")
 
 
+def test_a_stored_lookup_without_a_usable_row_numbers_no_segment(analysis_of):
+    analysis = analysis_of([(7, 1, 1, 0), (7, 1, 3, 0)], segments=[(5, "no", "such", "labels")])
+    assert rows_of(analysis.profiles.select("customer_churn_segment", "customer_segment")) == [
+        ("Low", None)
+    ]
+
+
 def test_churn_limits_are_inclusive_and_segment_numbers_can_be_replaced(analysis_of):
     twice = [(who, 1, idle + gap, 0) for who, idle in enumerate([2, 5, 6]) for gap in (0, 2)]
     analysis = analysis_of([*twice, (3, 1, 9, 0)])

@@ -1,18 +1,19 @@
 """Commits are all-or-nothing, and stored files are never touched."""
 
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, plan_of, rows_moved, rows_of
 from tillmark import Warehouse
 from tillmark.scratch import materialize, scratch_folder, scratch_scope
 from tillmark.session import concurrently
-from tillmark.sources import tables
-from tillmark.sources.tables import Append, Log, Replace, Upsert
+from tillmark.sources.tables import BUCKETS_SETTING, Append, Replace, Upsert
 from tillmark.sources.warehouse import ConflictError
 
 
@@ -61,53 +62,88 @@ def test_writers_conflict_only_on_the_same_table(spark, warehouse_of):
     assert first.reopened()["numbers"].count() == 2
 
 
-def test_writers_share_a_log_without_conflict(spark, warehouse_of):
+def test_writers_share_a_table_of_parts_without_conflict(spark, warehouse_of):
     first = warehouse_of()
-    for number, writer in enumerate([first, first.reopened(), first]):
-        writer.commit({"log": Log(spark.range(number, number + 1))})
+    for number, (job, writer) in enumerate([("a", first), ("b", first.reopened()), ("a", first)]):
+        writer.commit({f"log/{job}": Append(spark.range(number, number + 1))})
+    first.rewrite(["log"])
     assert rows_of(first.reopened()["log"]) == [(0,), (1,), (2,)]
 
 
-def test_upserts_match_null_keys_and_are_folded_in(spark, warehouse_of, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+def test_upserts_match_null_keys_and_leave_one_folder_per_bucket(spark, warehouse_of):
     warehouse, expected = warehouse_of(), {}
-    for step, keys in enumerate([[1, None], [None, 2], [2, 3], [1], [None]]):
-        rows = spark.createDataFrame([(key, step) for key in keys], "key int, step int")
-        warehouse.commit({"latest": Upsert(rows, ["key"])})
-        expected |= dict.fromkeys(keys, step)
+    for step, keys in enumerate([[1, None], [None, 2], [2, 3], [1], [None], []]):
+        rows = frame(spark, "peer_links", [(key, str(step)) for key in keys])["link_id", "kind"]
+        warehouse.commit({"latest": Upsert(rows, ["link_id"])})
+        expected |= dict.fromkeys(keys, str(step))
         stored = rows_of(warehouse.reopened()["latest"])
         assert dict(stored) == expected and len(stored) == len(expected)
-    assert len(folders_of(warehouse["latest"])) == 3
+    buckets = [folder.name for folder in folders_of(warehouse["latest"])]
+    assert len(buckets) == len(set(buckets))
+    assert not re.search("Join|Window|Exchange|Union", plan_of(warehouse["latest"]))
 
 
-def test_small_upserts_leave_a_large_table_where_it_is(spark, warehouse_of, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
-    warehouse, rows = warehouse_of(), spark.range(50_000).selectExpr("id", "hash(id) AS value")
-    (base,) = folders_of(warehouse.publish("large", rows))
-    for key in range(5):
+def test_a_plain_table_gets_buckets_with_its_first_upsert(spark, warehouse_of):
+    warehouse = warehouse_of()
+    warehouse.publish("large", spark.range(50_000).selectExpr("id", "hash(id) AS value"))
+    for key in range(3):
         change = spark.range(key, key + 1).selectExpr("id", "0 AS value")
         warehouse.commit({"large": Upsert(change, ["id"], removed=spark.range(key + 1, key + 2))})
-    assert base in folders_of(warehouse["large"]) and len(folders_of(warehouse["large"])) == 3
-    assert rows_of(warehouse["large"].where("id <= 5")) == [(key, 0) for key in range(5)]
-
-
-def test_the_manifest_stays_bounded_and_bookmarks_outlast_merging(
-    spark, warehouse_of, monkeypatch, tmp_path
-):
-    monkeypatch.setattr(tables, "MAX_LAYERS", 2)
+    assert rows_of(warehouse["large"].where("id <= 3")) == [(key, 0) for key in range(3)]
+    assert warehouse["large"].count() == 49_999
+
+
+@pytest.fixture(scope="module")
+def numbers_dir(spark, tmp_path_factory):
+    """A warehouse with 200,000 numbers in 20 buckets."""
+    session = spark.newSession()
+    session.conf.set(BUCKETS_SETTING, 20)
+    warehouse = Warehouse(session, tmp_path_factory.mktemp("numbers"))
+    numbers = session.range(200_000).selectExpr("id", "0 AS v")
+    warehouse.commit({"numbers": Replace(numbers, ["id"])})
+    return warehouse.folder.path
+
+
+@pytest.mark.parametrize("size", [1, 257, 5000])
+def test_a_batch_reads_and_rewrites_only_the_buckets_it_touches(spark, numbers_dir, tmp_path, size):
+    warehouse = Warehouse(spark, tmp_path, numbers_dir)
+    warehouse.commit({"numbers": Append(spark.range(200_000, 200_100).selectExpr("id", "0 AS v"))})
+    in_two_buckets = spark.range(210_000).where("pmod(hash(id), 20) IN (3, 11)")
+    batch = materialize(in_two_buckets.orderBy(F.xxhash64("id")).limit(size))
+    keys, expected = {key for (key,) in rows_of(batch)}, dict.fromkeys(range(200_100), 0)
+    touched = {f"_bucket={it}" for (it,) in rows_of(batch.selectExpr("pmod(hash(id), 20)"))}
+    their_rows, before = 10_500 * len(touched), folders_of(warehouse["numbers"])
+
+    with rows_moved(spark) as moved:
+        found = rows_of(warehouse.matching("numbers", batch))
+    assert found == [(key, 0) for key in sorted(keys & expected.keys())]
+    assert moved.read < their_rows + 2 * size
+
+    with rows_moved(spark) as moved:
+        warehouse.commit({"numbers": Upsert(batch.selectExpr("id", "1 AS v"), ["id"])})
+    assert moved.read < their_rows + 3 * size and moved.wrote < their_rows + 2 * size
+    assert rows_of(warehouse["numbers"]) == sorted((expected | dict.fromkeys(keys, 1)).items())
+    untouched = {folder for folder in before if folder.name not in touched}
+    assert before & folders_of(warehouse["numbers"]) == untouched
+
+
+def test_rewriting_folds_the_batches_and_keeps_what_a_table_follows(spark, warehouse_of, configure):
     warehouse = warehouse_of()
-    for name in "abcdefg":
-        copy = {"copy": Replace(spark.range(1))} if name == "b" else {}
-        warehouse.commit({"peers": Append(peers(spark, name)), **copy}, None, {"copy": ["peers"]})
-    sizes = [path.stat().st_size for path in sorted(tmp_path.glob("warehouse/_commits/*.json"))]
-    assert len(set(sizes[2:])) == 1 and nicknames(warehouse) == list("abcdefg")
-    assert nicknames(warehouse.appended_since("copy")) == list("cdefg")
+    for name in "abcde":
+        copy = {"copy": Replace(spark.range(1), follows=["peers"], note=7)} if name == "b" else {}
+        warehouse.commit({"peers": Append(peers(spark, name)), **copy})
+    warehouse.rewrite(["copy"])
+    assert nicknames(warehouse.appended_since("copy")) == list("cde")
+    configure({BUCKETS_SETTING: 1})
+    warehouse.rewrite(["peers"])
+    assert len(folders_of(warehouse["peers"])) == 1 and nicknames(warehouse) == list("abcde")
+    assert warehouse.appended_since("copy") is None and warehouse.note_on("copy") == 7
 
 
 def test_bookmarks_yield_appended_rows_until_an_input_is_replaced(spark, warehouse_of):
     warehouse = warehouse_of(peers=[("ann",)])
     assert warehouse.appended_since("copy") is None
-    warehouse.commit({"copy": Replace(warehouse["peers"])}, bookmarks={"copy": ["peers"]})
+    warehouse.commit({"copy": Replace(warehouse["peers"], follows=["peers"])})
     assert warehouse.appended_since("copy")["peers"].isEmpty()
     warehouse.commit({"peers": Append(peers(spark, "bob"))})
     assert nicknames(warehouse.reopened().appended_since("copy")) == ["bob"]
@@ -115,6 +151,14 @@ def test_bookmarks_yield_appended_rows_until_an_input_is_replaced(spark, warehou
     assert warehouse.appended_since("copy") is None
 
 
+def test_a_folder_may_have_an_awkward_name(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "it's 100%, a=b")
+    for key in (1, 2):
+        rows = frame(spark, "card_transactions", [(key,)])
+        warehouse.commit({"card_transactions": Append(rows), "peers": Append(peers(spark, "a"))})
+    assert warehouse["card_transactions"].count() == warehouse["peers"].count() == 2
+
+
 def test_a_partitioned_table_is_pruned_and_can_be_appended_to(spark, tmp_path):
     swipes = frame(spark, "time_tracking", [(day, "ann", date(2023, 3, day)) for day in (1, 2)])
     swipes.write.partitionBy("visit_date").parquet(f"{tmp_path}/time_tracking.parquet")

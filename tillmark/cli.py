@@ -9,24 +9,28 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.functions.exact import LIMIT
 from tillmark.operators.retail.groups import MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
+from tillmark.operators.retail.scenarios import LIMITS
 from tillmark.plans import exports, intake, loading
 from tillmark.plans.consolidation import consolidate
 from tillmark.plans.first_run import set_up_retail
+from tillmark.plans.ledger import settle_ledger
+from tillmark.plans.refresh import refresh_history, refresh_views
 from tillmark.plans.retail import (
     OFFER_BOOK,
     OFFER_KINDS,
     VIEWS,
     OfferSettings,
+    plan_campaign,
     publish_offers,
     publish_views,
-    refresh_history,
-    refresh_views,
     run_offers,
     settle_offers,
 )
 from tillmark.plans.school import REPORTS, run_reports, run_school_day
+from tillmark.plans.school_history import ROW_SETS, load_history_files
 from tillmark.queries import QUERIES
 from tillmark.reading import Reading
 from tillmark.schemas import AUTOTEST_CALLS, REVIEW_CALLS, TABLES
@@ -35,15 +39,19 @@ from tillmark.session import build_session
 from tillmark.sources.delimited import FORMATS, Dialect
 from tillmark.sources.feeds import read_lines
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming import retail, school
+from tillmark.sql import register_functions
+from tillmark.streaming import calls, durations, retail, school, sessions
 from tillmark.streaming.runner import read_stream
 
 # Each streaming job, and the table whose rows it reads.
 STREAMS = {
     "ledger": (school.keep_ledger, "check_events"),
+    "calls": (calls.record_calls, "import_lines"),
     "xp-gate": (school.gate_xp, "check_events"),
     "outcomes": (school.keep_outcomes, "check_events"),
     "presence": (school.keep_presence, "time_tracking"),
+    "durations": (durations.keep_durations, "check_events"),
+    "sessions": (sessions.keep_sessions, "time_tracking"),
     "transactions": (retail.import_transactions, "import_lines"),
     "views": (retail.keep_views, "import_lines"),
     "activity": (retail.keep_activity, "card_transactions"),
@@ -73,6 +81,17 @@ def _setup(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return _tally(warehouse[loading.LOAD_LOG], "verdict")
 
 
+def _school_setup(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Load a school's whole history from files, under all of its rules, and open its ledger."""
+    verdicts = load_history_files(warehouse, _paths(args), Dialect(args.delimiter, args.escaped))
+    return _tally(verdicts, "row_set", "verdict")
+
+
+def _rewrite(warehouse: Warehouse, args: Arguments) -> None:
+    """Write tables anew as one batch each, in as many buckets as are now configured."""
+    warehouse.rewrite(args.tables)
+
+
 def _consolidate(warehouse: Warehouse, _: Arguments) -> None:
     """Build cards, products, events and links from the normalised tables that were loaded."""
     print("published:", ", ".join(consolidate(warehouse)) or "nothing")
@@ -114,6 +133,13 @@ def _offers(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return _tally(book, "offer_kind")
 
 
+def _scenarios(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Compare the rewards under each line of a CSV file of limits with those under a baseline."""
+    schema = ", ".join(f"{name} {LIMIT}" for name in LIMITS)
+    scenarios = warehouse.spark.read.csv(args.path, schema, mode="FAILFAST")
+    return plan_campaign(warehouse, scenarios, RewardLimits(*args.baseline), args.as_of)
+
+
 def _settle(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Find the purchases that met the offers of the offer book, and the rewards owed."""
     settled = settle_offers(warehouse, warehouse[OFFER_BOOK], Campaign(args.start, args.end))
@@ -160,7 +186,7 @@ def _autotests(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 def _ledger(warehouse: Warehouse, _: Arguments) -> DataFrame:
     """Add the transfers and review starts that the points ledger has not counted yet."""
-    return _tally(intake.settle_ledger(warehouse), "action")
+    return _tally(settle_ledger(warehouse), "action")
 
 
 def _xp(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -171,7 +197,18 @@ def _xp(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _stream(warehouse: Warehouse, args: Arguments) -> None:
     """Keep a table current from the Parquet files that arrive in a folder."""
     job, table = STREAMS[args.job]
-    job(read_stream(warehouse.spark, table, args.path), warehouse, args.every).awaitTermination()
+    limit = [] if args.seconds is None else [args.seconds]
+    if limit and args.job not in ("durations", "sessions"):
+        raise ValueError("only the durations and sessions jobs take --seconds")
+    stream = read_stream(warehouse.spark, table, args.path)
+    job(stream, warehouse, args.every, *limit).awaitTermination()
+
+
+def _sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Run a SQL statement that may use the tables, and call the reports, views and offers."""
+    register_functions(warehouse, args.as_of, args.today)
+    result = warehouse.spark.sql(args.statement)
+    return warehouse.publish(args.into, result) if args.into else result
 
 
 def _query(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -232,7 +269,13 @@ def _parser() -> argparse.ArgumentParser:
     option("folder")
     option("--escaped", action="store_true", help="the files use backslash escapes, as exports do")
 
+    option = command("school-setup", _school_setup)
+    option("files", nargs="+", metavar="SET=PATH", help=", ".join(ROW_SETS))
+    option("--delimiter", help="by default a space")
+    option("--escaped", action="store_true", help="the files use backslash escapes, as exports do")
+
     command("consolidate", _consolidate)
+    command("rewrite", _rewrite)("tables", nargs="+")
 
     option = command("export", _export)
     option("table", choices=TABLES)
@@ -249,6 +292,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_view_options(option)
     _add_offer_options(option)
 
+    option = command("scenarios", _scenarios)
+    option("path", help=f"without a header, each line {','.join(LIMITS)}")
+    option("--baseline", type=Decimal, nargs=3, metavar=LIMITS, default=())
+    _add_date_option(option)
+
     option = command("settle", _settle)
     option("start", type=datetime.fromisoformat, help="when the campaign began")
     option("end", type=datetime.fromisoformat, help="when it ended, inclusive")
@@ -270,6 +318,13 @@ def _parser() -> argparse.ArgumentParser:
     option("job", choices=STREAMS)
     option("path")
     option("--every", help='such as "1 minute"; without it, the job ends when it has caught up')
+    option("--seconds", type=int, help="when a review is overdue, or the pause that ends a session")
+
+    option = command("sql", _sql)
+    option("statement")
+    option("--into", metavar="TABLE", help="publish the result under this name")
+    option("--today", type=date.fromisoformat, help="the default day of the attendance reports")
+    _add_date_option(option)
 
     command("query", _query)("name", choices=QUERIES, metavar="NAME", help=", ".join(QUERIES))
     return parser

@@ -32,9 +32,12 @@ class Folder:
     def is_empty(self) -> bool:
         return not self._fs.listStatusIterator(self._as_path(self.path)).hasNext()
 
-    def size(self) -> int:
-        """The bytes in all files under the folder."""
-        return self._fs.getContentSummary(self._as_path(self.path)).getLength()
+    def partition_values(self, column: str) -> Iterator[str]:
+        """The values in the names of the subfolders ``<column>=<value>``."""
+        for status in self._fs.listStatus(self._as_path(self.path)):
+            name, _, value = status.getPath().getName().partition("=")
+            if name == column:
+                yield value
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder a name that nothing has yet. Names may be whole paths."""

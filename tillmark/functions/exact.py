@@ -17,6 +17,7 @@ Number = int | float | Decimal | Fraction
 
 MONEY_TOTAL = "decimal(28,6)"
 COST_TOTAL = "decimal(30,12)"
+LIMIT = "decimal(18,6)"
 DISCOUNT_STEP = 5
 
 
@@ -108,6 +109,15 @@ class Ratio:
         half = F.when(self.numerator < 0, -denominator).otherwise(denominator)
         return quotient(whole(self.numerator) * 2 + half, denominator * 2)
 
+    def rounded_down(self) -> Column:
+        """A ratio that is not negative, to six places: below a ``LIMIT`` just if it is."""
+        return quotient(whole(self.numerator) * 10**6, self.denominator) * Decimal("0.000001")
+
+    def rounded_up(self) -> Column:
+        """A ratio that is not negative, to six places: at most a ``LIMIT`` just if it is."""
+        scaled = whole(self.numerator) * 10**6 + self.denominator - 1
+        return quotient(scaled, self.denominator) * Decimal("0.000001")
+
     def at_most(self, limit: Column | Number) -> Column:
         return self._excess(limit) <= 0
 

@@ -32,3 +32,12 @@ def epoch_micros(moment: Column) -> Column:
 
 def duration_micros(duration: timedelta) -> int:
     return duration // timedelta(microseconds=1)
+
+
+def epoch_secs(day: Column, secs: Column) -> Column:
+    """The second that lies ``secs`` after a day's midnight, as a number."""
+    return F.unix_date(day).cast("long") * DAY_SECS + secs
+
+
+def from_epoch_secs(secs: Column) -> Column:
+    return timestamp(_EPOCH) + F.make_dt_interval(secs=secs)

@@ -50,12 +50,12 @@ def screen(parsed: DataFrame, layout: Layout, keys: Mapping[str, DataFrame]) ->
     return marked.select(*parsed.columns, decision.alias("verdict"))
 
 
-def refuse_repeated_keys(screened: DataFrame, key: str) -> DataFrame:
+def refuse_repeated_keys(screened: DataFrame, *key: str) -> DataFrame:
     """Of the accepted lines that share a key, refuse all but the one that arrived first.
 
     The winners are joined back by line, not by key, so a much repeated key burdens no task.
     """
-    firsts = screened.where(is_accepted()).groupBy(key).agg(F.min("line_id").alias("line_id"))
+    firsts = screened.where(is_accepted()).groupBy(*key).agg(F.min("line_id").alias("line_id"))
     is_repeat = is_accepted() & ~F.col("_first")
     return (
         with_membership(screened, "line_id", firsts.select("line_id"), "_first")

@@ -4,7 +4,7 @@ The rows are sorted into ranges of about equal size. Each range is processed by
 what it needs from the ranges before it comes from a summary with one row per range.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -106,3 +106,26 @@ def with_previous(ranged: DataFrame, keys: Sequence[str], column: str, name: str
         .withColumn(name, F.coalesce(name, "_carried"))
         .drop("_carried")
     )
+
+
+def with_running(
+    ranged: DataFrame, keys: Sequence[str], combine: Callable, value: Column, name: str
+) -> DataFrame:
+    """Add ``combine``, a sum, minimum or maximum, of ``value`` over the same keys' rows so far.
+
+    ``ranged`` comes from ``in_ranges``. What a key brings into a range goes ahead of its rows there
+    as one more row, so no task holds more of a key than one range does.
+    """
+    earlier_ranges = Window.partitionBy(*keys).orderBy(RANGE)
+    earlier_ranges = earlier_ranges.rowsBetween(Window.unboundedPreceding, -1)
+    valued = ranged.withColumn(name, value)
+    carried = (
+        valued.groupBy(RANGE, *keys)
+        .agg(combine(name).alias(name))
+        .withColumns({name: combine(name).over(earlier_ranges), _ROW: F.lit(-1)})
+    )
+    return (
+        valued.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, combine(name).over(Window.partitionBy(RANGE, *keys).orderBy(_ROW)))
+        .where(F.col(_ROW) >= 0)
+    )

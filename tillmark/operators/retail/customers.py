@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.exact import MONEY_TOTAL, Ratio
@@ -37,6 +37,8 @@ NO_SEGMENT = 0
 NOT_YET_A_CUSTOMER = -1
 
 _RECENT_VISITS = 3
+# A band of a ranking spans a thousandth of its values, and a block of ties 2**16 customer ids.
+_BANDS_PER_FOLD, _BLOCK_BITS = 1000, 16
 
 
 def customer_purchases(cards: DataFrame, transactions: DataFrame) -> DataFrame:
@@ -60,13 +62,17 @@ def card_activity(transactions: DataFrame, *keys: str) -> DataFrame:
 
     Summing per card before looking up the holder shrinks the busiest card to a few rows.
     """
-    return transactions.groupBy("customer_card_id", *keys).agg(
+    return transactions.groupBy("customer_card_id", *keys).agg(*_purchase_totals())
+
+
+def _purchase_totals() -> list[Column]:
+    return [
         F.count("*").alias("transaction_count"),
         F.count("transaction_summ").alias("amount_count"),
         F.sum("transaction_summ").alias("amount_total"),
         F.min("transaction_datetime").alias("first_purchase"),
         F.max("transaction_datetime").alias("last_purchase"),
-    )
+    ]
 
 
 def merged_activity() -> list[Column]:
@@ -117,6 +123,17 @@ def activity_with_stores(visits: DataFrame, cards: DataFrame, transactions: Data
     latest visit, then by the larger id. The primary store is the only one named by the last three
     purchases, or else the most visited one.
     """
+    return _with_stores(visits, last_purchases(cards, transactions, _RECENT_VISITS))
+
+
+def activity_of(purchases: DataFrame) -> DataFrame:
+    """``activity_with_stores`` from purchases that already have their customer."""
+    visits = purchases.groupBy("customer_id", "transaction_store_id").agg(*_purchase_totals())
+    recent = top_per_group(purchases, ["customer_id"], latest_first(), _RECENT_VISITS)
+    return _with_stores(visits, recent)
+
+
+def _with_stores(visits: DataFrame, recent: DataFrame) -> DataFrame:
     store = F.col("transaction_store_id")
     busiest = F.max(F.struct("transaction_count", "last_purchase", store))
     activity = (
@@ -127,7 +144,6 @@ def activity_with_stores(visits: DataFrame, cards: DataFrame, transactions: Data
             (F.max("transaction_count") / F.sum("transaction_count")).alias("top_store_share"),
         )
     )
-    recent = last_purchases(cards, transactions, _RECENT_VISITS)
     habits = recent.groupBy("customer_id").agg(
         F.when(F.min(store) == F.max(store), F.min(store)).alias("recent_store")
     )
@@ -208,17 +224,56 @@ def _within_tiers(activity: DataFrame, standings: Sequence[Column]) -> list[list
     return [[is_within(at, size) for size in tier_sizes] for at in range(len(standings))]
 
 
+def _within_tiers_lazily(activity: DataFrame, standings: Sequence[Column]) -> list[list[Column]]:
+    """``_within_tiers`` as a subquery, for plans that may run nothing beforehand.
+
+    A histogram over narrow bands of the measure shows in which band each tier ends, and only those
+    bands are ordered. A crowd of ties there, such as all one-time buyers, is counted in blocks.
+    """
+    size = F.col("standing.measure.whole")
+    band = F.signum(size) * F.floor(F.log1p(F.abs(size)) * _BANDS_PER_FOLD)
+    listed = activity.select(F.posexplode(F.array(*standings)).alias("list", "standing"))
+    listed = listed.withColumn("band", F.coalesce(band, F.lit(float("inf"))))
+    of_list = Window.partitionBy("list")
+    last_bands = (
+        listed.groupBy("list", "band")
+        .count()
+        .withColumn("through", F.sum("count").over(of_list.orderBy("band")))
+        .withColumn("everyone", F.sum("count").over(of_list))
+        .withColumn("share", F.explode(F.lit(list(TIER_PERCENTS))))
+        .withColumn("place", F.expr("everyone * share div 100 - through + count"))
+        .where("place BETWEEN 1 AND count")
+    )
+    block = F.shiftright("standing.customer_id", _BLOCK_BITS).alias("block")
+    in_band = Window.partitionBy("list", "share").orderBy("measure", "block")
+    ends = (
+        listed.join(F.broadcast(last_bands), ["list", "band"])
+        .groupBy("list", "share", "place", F.col("standing.measure").alias("measure"), block)
+        .agg(F.sort_array(F.collect_list("standing")).alias("ties"))
+        .withColumn("beyond", F.sum(F.size("ties")).over(in_band) - F.col("place"))
+        .where("beyond BETWEEN 0 AND size(ties) - 1")
+        .selectExpr("struct(list * 100 + share, ties[int(size(ties) - beyond - 1)]) AS last_one")
+        .agg(F.map_from_entries(F.collect_list("last_one")))
+        .scalar()
+    )
+    return [
+        [standing <= F.try_element_at(ends, F.lit(at * 100 + share)) for share in TIER_PERCENTS]
+        for at, standing in enumerate(standings)
+    ]
+
+
 def with_segments(
-    activity: DataFrame, as_of: datetime, numbers: SegmentNumbers = SEGMENT_NUMBERS
+    activity: DataFrame, as_of: datetime, numbers: SegmentNumbers = SEGMENT_NUMBERS, lazily=False
 ) -> DataFrame:
     """Add spend, frequency and churn, a label for each, and the number of their combination.
 
     The top tenth of customers by spend is High and the next quarter Medium; likewise by
     frequency. Ties go to the lower id. Churn is the time since the last purchase in units of the
-    usual interval. ``activity`` is read several times, so pass it materialized.
+    usual interval. ``activity`` is read several times, so pass it materialized. With
+    ``lazily``, the result is the same, and nothing runs until it is asked for.
     """
     spend_descending = Ratio(-average_check().numerator, F.col("amount_count"))
-    by_spend, by_frequency = _within_tiers(
+    by_spend, by_frequency = (_within_tiers_lazily if lazily else _within_tiers)(
         activity, [_standing(spend_descending), _standing(visit_interval())]
     )
     idle = idle_micros(as_of)
@@ -248,10 +303,10 @@ def numbers_from(segments: DataFrame) -> SegmentNumbers:
 
 
 def customer_profiles(
-    activity: DataFrame, as_of: datetime, numbers: SegmentNumbers = SEGMENT_NUMBERS
+    activity: DataFrame, as_of: datetime, numbers: SegmentNumbers = SEGMENT_NUMBERS, lazily=False
 ) -> DataFrame:
     """One profile per row of ``activity_with_stores``."""
-    return with_segments(activity, as_of, numbers).select(
+    return with_segments(activity, as_of, numbers, lazily).select(
         "customer_id",
         "customer_average_check",
         "customer_average_check_segment",

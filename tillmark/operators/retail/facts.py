@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillmark.functions.exact import margin, quotient
@@ -37,6 +37,8 @@ PAIR = ("customer_id", "group_id")
 NET_AMOUNTS = ("net", "net_rows")
 # The compared amounts are those of the purchases that the average discount is taken over.
 AMOUNTS = ("paid", "cost", "compared_paid", "compared_gross", *NET_AMOUNTS)
+# The gross value and the number of rows that have one; worked out only where they are asked for.
+GROSS_AMOUNTS = ("gross", "gross_rows")
 
 # How the totals of two stretches of a timeline combine into the totals of both.
 _COMBINED_BY = {
@@ -52,7 +54,7 @@ _COMBINED_BY = {
     "discounts": "sum",
     "discounted": "bool_or",
     "min_discount": "min",
-    **dict.fromkeys(AMOUNTS, "sum"),
+    **dict.fromkeys(AMOUNTS + GROSS_AMOUNTS, "sum"),
 }
 
 
@@ -99,17 +101,10 @@ def group_facts(
     ``sales`` are ``group_sales`` or, ``per_line``, ``line_sales``. Lines are summed after the
     shuffle that the timelines need anyway.
     """
-    if reading == Reading.SPEC:
-        sales = sales.where(in_history(as_of))
-    at = F.when(in_history(as_of), epoch_micros(F.col("transaction_datetime")))
-    timed = sales.withColumn("at", at)
-    piece = ["customer_id"]
+    timed, piece = _timed(sales, as_of, reading), ["customer_id"]
     if busy.ids:
         timed, piece = _sliced(timed, busy), ["customer_id", "slice", "salt"]
-    timed = timed.repartition(*piece)
-    if per_line:
-        timed = group_sales(timed, "at", *piece[1:])
-    timeline = _timeline(timed, piece, reading).drop(*set(AMOUNTS).difference(amounts))
+    timeline = _laid_out(timed, piece, reading, amounts, per_line)
     totals = [*_combined(timeline), *_long_gaps("1")]
     if busy.ids:
         inner_gap = F.expr("if(slice IS NULL, NULL, gap) AS inner_gap")
@@ -118,6 +113,64 @@ def group_facts(
         pairs = pieces.where("slice IS NULL").select(*stitched.columns).union(stitched)
     else:
         pairs = timeline.groupBy(*PAIR).agg(*totals)
+    return _finished(pairs, as_of, reading)
+
+
+def group_facts_by_day(
+    sales: DataFrame, as_of: datetime, reading: Reading = Reading.CODE, per_line: bool = False
+) -> DataFrame:
+    """``group_facts`` as one lazy plan, which need not know beforehand who is busy.
+
+    Every timeline is cut into days, and a second shuffle stitches their totals together. What one
+    task then holds of a customer is bounded by the calendar, however many purchases there were.
+    """
+    salt = F.pmod(F.xxhash64("transaction_id"), shuffle_partitions(sales))
+    timed = _timed(sales, as_of, reading).withColumns(
+        {"day": quotient(F.col("at"), DAY_MICROS), "salt": F.when(F.isnull("at"), salt)}
+    )
+    piece = ["customer_id", "day", "salt"]
+    timeline = _laid_out(timed, piece, reading, AMOUNTS, per_line)
+    days = timeline.groupBy(*piece, "group_id", "gap").agg(*_combined(timeline))
+
+    before = Window.unboundedPreceding, -1
+    of_customer, of_group = (Window.partitionBy(*it).orderBy("day") for it in (PAIR[:1], PAIR))
+    whole_group = of_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    earlier = F.zeroifnull(F.sum("weight").over(of_customer.rangeBetween(*before)))
+    previous = F.max("last_at").over(of_group.rangeBetween(*before))
+    placed = days.withColumns(
+        {
+            "weight_before": earlier + F.col("weight_before"),
+            "weight_through": earlier + F.col("weight_through"),
+            "gap": F.coalesce("gap", F.col("first_at") - previous),
+            "usual_gap": _usual_gap(whole_group),
+        }
+    )
+    pairs = placed.groupBy(*PAIR).agg(*_combined(placed), *_long_gaps("purchases"))
+    return _finished(pairs, as_of, reading)
+
+
+def _timed(sales: DataFrame, as_of: datetime, reading: Reading) -> DataFrame:
+    if reading == Reading.SPEC:
+        sales = sales.where(in_history(as_of))
+    at = F.when(in_history(as_of), epoch_micros(F.col("transaction_datetime")))
+    return sales.withColumn("at", at)
+
+
+def _laid_out(
+    timed: DataFrame, piece: Sequence[str], reading: Reading, amounts: Sequence[str], per_line: bool
+) -> DataFrame:
+    timed = timed.repartition(*piece)
+    if per_line:
+        timed = group_sales(timed, "at", *piece[1:])
+    return _timeline(timed, piece, reading).drop(*{*AMOUNTS, *GROSS_AMOUNTS}.difference(amounts))
+
+
+def _usual_gap(whole_group: WindowSpec) -> Column:
+    span = F.max("last_at").over(whole_group) - F.min("first_at").over(whole_group)
+    return quotient(span + DAY_MICROS, F.sum("purchases").over(whole_group))
+
+
+def _finished(pairs: DataFrame, as_of: datetime, reading: Reading) -> DataFrame:
     return (
         reported(pairs.dropna(subset="group_id"), reading)
         .withColumns(
@@ -154,7 +207,6 @@ def _in_sequence(totals: DataFrame, keys: Sequence[str], order: str) -> DataFram
     earlier = in_time.rangeBetween(Window.unboundedPreceding, -1)
     of_group = Window.partitionBy(*keys, "group_id").orderBy(order)
     whole_group = of_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    span = F.max("last_at").over(whole_group) - F.min("first_at").over(whole_group)
     return totals.select(
         "*",
         F.zeroifnull(F.sum("weight").over(earlier)).alias("earlier"),
@@ -162,7 +214,7 @@ def _in_sequence(totals: DataFrame, keys: Sequence[str], order: str) -> DataFram
     ).withColumns(
         {
             "gap": F.col("first_at") - F.lag("last_at").over(of_group),
-            "usual_gap": quotient(span + DAY_MICROS, F.sum("purchases").over(whole_group)),
+            "usual_gap": _usual_gap(whole_group),
         }
     )
 
@@ -192,6 +244,7 @@ def _timeline(sales: DataFrame, piece: Sequence[str], reading: Reading) -> DataF
         "discounted": "discounted AND at IS NOT NULL",
         "min_discount": "if(at IS NULL, NULL, min_discount)",
         "net_rows": "int(net IS NOT NULL)",
+        "gross_rows": "int(gross IS NOT NULL)",
         "compared_paid": f"if({is_compared}, paid, NULL)",
         "compared_gross": f"if({is_compared}, gross, NULL)",
     }

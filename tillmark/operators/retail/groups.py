@@ -128,6 +128,12 @@ def group_indexes(facts: DataFrame) -> DataFrame:
     )
 
 
+def groups_view(facts: DataFrame, reading: Reading = Reading.CODE) -> DataFrame:
+    """``group_indexes``; only ``SPEC`` repeats there what the periods view says."""
+    repeated = ("group_purchase", "group_frequency") if reading == Reading.CODE else ()
+    return group_indexes(facts).drop(*repeated)
+
+
 @dataclass(frozen=True)
 class MarginMethod:
     """Which purchases a group's margin is taken over.

@@ -18,10 +18,16 @@ _PURCHASE = ("customer_id", "transaction_id", "transaction_datetime")
 _SUMS = ("group_cost", "group_summ", "group_summ_paid")
 
 
-def sold_lines(purchases: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each receipt line of a known product and purchase, with that purchase and its group."""
-    grouped = lookup(lines, products.select("sku_id", "group_id"), ["sku_id"])
-    return lookup(grouped, purchases, ["transaction_id"])
+def sold_lines(
+    purchases: DataFrame, lines: DataFrame, products: DataFrame, in_buckets: bool = False
+) -> DataFrame:
+    """Each receipt line of a known product and purchase, with that purchase and its group.
+
+    ``in_buckets`` says that both lie in matching buckets, so that the lines need not move.
+    """
+    key = ["transaction_id"]
+    joined = lines.join(purchases, key) if in_buckets else lookup(lines, purchases, key)
+    return lookup(joined, products.select("sku_id", "group_id"), ["sku_id"])
 
 
 def line_sales(sold: DataFrame, prices: DataFrame) -> DataFrame:
@@ -80,13 +86,13 @@ def purchase_history(sales: DataFrame, as_of: datetime) -> DataFrame:
     return sales.where(in_history(as_of)).select(*_PURCHASE, "group_id", *_SUMS)
 
 
-def touched_transactions(
+def touched_ids(
     transactions: DataFrame,
     lines: DataFrame,
     added: Mapping[str, DataFrame],
     previous_as_of: datetime | None = None,
 ) -> DataFrame:
-    """The transactions whose history can have changed since it was built.
+    """The ids of the transactions whose history can have changed since it was built.
 
     ``added`` holds the rows appended to each retail table since. A late price reaches back to
     every sale from its shelf, a late card or product to every purchase that named it. If the
@@ -106,8 +112,7 @@ def touched_transactions(
     ]
     if previous_as_of:
         causes.append(transactions.where(~made_by(previous_as_of)))
-    ids = stacked(cause.select("transaction_id") for cause in causes)
-    return transactions.join(ids.distinct(), "transaction_id", "left_semi")
+    return stacked(cause.select("transaction_id") for cause in causes).distinct()
 
 
 def history_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import astuple, dataclass
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.exact import DISCOUNT_STEP, Number, Ratio, fraction, step_down, step_up
@@ -107,6 +107,12 @@ class Campaign:
             raise ValueError("the campaign starts after its end")
 
 
+def newest_day(transactions: DataFrame) -> Column:
+    """The midnight that begins the day of the newest transaction."""
+    day = F.max("transaction_datetime").cast("date")
+    return transactions.agg(day.cast("timestamp_ntz")).scalar()
+
+
 def target_totals(
     cards: DataFrame,
     transactions: DataFrame,
@@ -129,8 +135,7 @@ def target_totals(
             F.sum("transaction_summ").alias("amount_total"),
         )
     if reading == Reading.CODE:
-        newest_day = dated.agg(F.max(moment).cast("date").cast("timestamp_ntz")).scalar()
-        not_after = (moment <= timestamp(target.last_day)) & (moment <= newest_day)
+        not_after = (moment <= timestamp(target.last_day)) & (moment <= newest_day(dated))
     else:
         not_after = moment < timestamp(target.last_day + timedelta(days=1))
     in_period = dated.where((moment >= timestamp(target.first_day)) & not_after)
@@ -151,6 +156,24 @@ def reward_candidates(facts: DataFrame) -> DataFrame:
     )
 
 
+def reward_options(facts: DataFrame) -> DataFrame:
+    """The groups that some limits would make a ``CODE`` reward, and what the limits are held to.
+
+    Limits of up to six decimal places allow a group if ``churn`` is at most the first, and
+    ``discount_share`` and ``step`` are below the other two.
+    """
+    discount = F.col("min_discount")
+    depth = F.greatest(step_down(discount), F.lit(DISCOUNT_STEP))
+    return facts.where((F.col("net") > 0) & (discount >= _SMALLEST_DISCOUNT)).withColumns(
+        {
+            "churn": groups.churn().rounded_up(),
+            "discount_share": groups.discount_share().times(100).rounded_down(),
+            "step": step_down(discount),
+            "offer_discount_depth": depth.try_cast("long"),
+        }
+    )
+
+
 def rewards(
     facts: DataFrame, products: DataFrame, limits: RewardLimits, reading: Reading = Reading.CODE
 ) -> DataFrame:

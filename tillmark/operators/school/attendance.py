@@ -139,15 +139,16 @@ def frequent_leavers(swipes: DataFrame, today: date, days: int, allowed_exits: i
     )
 
 
+def daily_absence(swipes: DataFrame) -> DataFrame:
+    """Per peer and day with a re-entry: the time between exits and re-entries."""
+    away = _intervals(swipes, opened_by=EXIT, closed_by=ENTRY)
+    return away.groupBy(*PEER_DAY).agg(F.sum("length").alias("absence_secs"))
+
+
 def long_absences(swipes: DataFrame, day: date, minutes: int) -> DataFrame:
     """Peers whose time between exits and re-entries on the day adds up to more than ``minutes``."""
-    return (
-        _intervals(_on(swipes, day), opened_by=EXIT, closed_by=ENTRY)
-        .groupBy(*PEER_DAY)
-        .agg(F.sum("length").alias("absence_secs"))
-        .where(F.col("absence_secs") > minutes * 60)
-        .drop("visit_date")
-    )
+    absences = daily_absence(_on(swipes, day)).drop("visit_date")
+    return absences.where(F.col("absence_secs") > minutes * 60)
 
 
 def early_entries_by_month(swipes: DataFrame, peers: DataFrame) -> DataFrame:

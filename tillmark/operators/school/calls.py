@@ -1,13 +1,22 @@
 """Batches of requests to record review and autotest events, decided as if applied one by one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.fields import FAILURE, START, STATUSES, SUCCESS
 from tillmark.operators.admission import is_accepted, verdict
-from tillmark.operators.ordering import in_ranges, with_previous, with_running_totals
+from tillmark.operators.ordering import (
+    in_ranges,
+    with_position,
+    with_previous,
+    with_running,
+    with_running_totals,
+)
 from tillmark.operators.school.reviews import is_event, stage_states
 from tillmark.operators.skew import lookup, top_per_group, with_membership
+from tillmark.operators.stacking import stacked
 from tillmark.schemas import AUTOTEST_CALLS, P2P, REVIEW_CALLS, Layout
 from tillmark.scratch import materialize
 
@@ -36,6 +45,27 @@ def open_reviews(checks: DataFrame, events: DataFrame) -> DataFrame:
     return lookup(starts, finished, ["check_id"], "left_anti").distinct()
 
 
+def open_to_calls(checks: DataFrame, events: DataFrame, accepted: DataFrame | None) -> DataFrame:
+    """``open_reviews`` as the ``accepted`` review calls of earlier batches have left them.
+
+    As within one batch, a finish leaves its own triple with no open check, even an older one, and
+    closes nothing for another checking peer. Events from before a check was opened are not its own.
+    """
+    if accepted is None:
+        return open_reviews(checks, events)
+    is_start = F.col("status") == START
+    opened = accepted.where(is_start).select("check_id", F.col("event_id").alias("opening_event"))
+    counted = lookup(
+        events.join(accepted.where(~is_start), "event_id", "anti"), opened, ["check_id"], "left"
+    ).where("opening_event IS NULL OR event_id >= opening_event")
+    closed = accepted.where(~is_start).groupBy(*TRIPLE).agg(F.max("check_id").alias("closed"))
+    return (
+        lookup(open_reviews(checks, counted), closed, TRIPLE, "left")
+        .where("closed IS NULL OR check_id > closed")
+        .drop("closed")
+    )
+
+
 def decide_review_calls(
     calls: DataFrame,
     peers: DataFrame,
@@ -113,6 +143,76 @@ def decide_autotest_calls(
     )
 
 
+def _passes(checks: DataFrame, events: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each success of a review: its ``standing``, and the lines from and until which it counts.
+
+    It counts from the line that brought it or its check, if either is new, until its check's first
+    failure. Of the successes that count, the one with the highest standing is the latest.
+    """
+    called = reviews.where(is_accepted())
+    finishes = stacked(
+        [events.where(is_event(P2P, SUCCESS, FAILURE)), called.where(F.col("status") != START)],
+        fill_missing=True,
+    ).select("check_id", "status", "event_secs", "line_id")
+    failures = (
+        finishes.where(F.col("status") == FAILURE)
+        .groupBy("check_id")
+        .agg(F.min("line_id").alias("until"), F.bool_or(F.isnull("line_id")).alias("had_failed"))
+    )
+    opened = called.where(F.col("status") == START).withColumnRenamed("line_id", "opened_at")
+    known = stacked([checks, opened.select(*checks.columns, "opened_at")], fill_missing=True)
+    unfailed = known.join(failures, "check_id", "left").where("had_failed IS NOT TRUE")
+    return lookup(finishes.where(F.col("status") == SUCCESS), unfailed, ["check_id"]).select(
+        "peer",
+        "task",
+        F.greatest("line_id", "opened_at").alias("line_id"),
+        "until",
+        F.struct("check_date", "event_secs", "check_id").alias("standing"),
+    )
+
+
+def decide_autotests_in_turn(
+    calls: DataFrame, checks: DataFrame, events: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """Give each call a ``verdict`` and ``check_id``, by stored rows and the earlier ``reviews``.
+
+    The latest success is a running maximum over the lines. Only the few successes that a second
+    reviewer's failure takes back are matched to the calls in between by a join.
+    """
+    key, passes = ["peer", "task"], materialize(_passes(checks, events, reviews))
+    taken_back = passes.dropna(subset="until").withColumnRenamed("line_id", "since")
+    meanwhile = (
+        lookup(calls, taken_back, key)
+        .where("(since IS NULL OR since < line_id) AND line_id < until")
+        .groupBy("line_id")
+        .agg(F.max("standing").alias("meanwhile"))
+    )
+    lasting = passes.where("until IS NULL")
+    turns = stacked([_with_completeness(calls, AUTOTEST_CALLS), lasting], fill_missing=True)
+    latest = F.greatest("lasting", "meanwhile")["check_id"]
+    decision = verdict(incomplete=F.col("incomplete"), no_passed_review=F.isnull(latest))
+    return (
+        with_running(in_ranges(turns, [*_ARRIVAL, *key]), key, F.max, F.col("standing"), "lasting")
+        .dropna(subset="incomplete")
+        .join(meanwhile, "line_id", "left")
+        .withColumn("verdict", decision)
+        .withColumn("check_id", F.when(is_accepted(), latest))
+        .select("line_id", "verdict", "check_id", *AUTOTEST_CALLS.fields)
+    )
+
+
+def with_event_ids(feeds: Sequence[DataFrame], last_event_id: int) -> list[DataFrame]:
+    """Each feed's decided calls, with ids that count through all accepted ones in line order."""
+    labelled = (rows.withColumn("feed", F.lit(at)) for at, rows in enumerate(feeds))
+    calls = materialize(stacked(labelled, fill_missing=True).drop("event_id"))
+    numbered = with_position(calls.where(is_accepted()), _ARRIVAL, "event_id", last_event_id)
+    calls = stacked([numbered, calls.where(~is_accepted())], fill_missing=True)
+    return [
+        calls.where(F.col("feed") == at).select(*rows.drop("event_id").columns, "event_id")
+        for at, rows in enumerate(feeds)
+    ]
+
+
 def new_checks(decided: DataFrame) -> DataFrame:
     """The rows that accepted review calls add to the checks."""
     opened = decided.where(is_accepted() & (F.col("status") == START))

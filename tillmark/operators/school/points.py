@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.fields import START
-from tillmark.operators.ordering import with_position
+from tillmark.operators.admission import is_accepted
+from tillmark.operators.ordering import in_ranges, with_position, with_running
 from tillmark.operators.school.reviews import is_event
+from tillmark.operators.skew import lookup
 from tillmark.schemas import P2P, POINTS
-from tillmark.scratch import materialize
+from tillmark.scratch import materialize_measuring
 
 PAIR = ("checking_peer", "checked_peer")
+START_KEY = ["check_id", "event_id", "checking_peer"]
 
 
 def ledger_entries(links: DataFrame) -> DataFrame:
@@ -80,31 +83,24 @@ def net_transfers(signed: DataFrame) -> DataFrame:
 
 
 def review_starts(events: DataFrame) -> DataFrame:
-    """Per check and named checking peer: the number of starts, and the first of them."""
-    return (
-        events.where(is_event(P2P, START))
-        .dropna(subset=["check_id", "checking_peer"])
-        .groupBy("check_id", "checking_peer")
-        .agg(F.count("*").alias("points_amount"), F.min("event_id").alias("first_event"))
-    )
+    """The starts of reviews that name their check and their checking peer."""
+    return events.where(is_event(P2P, START)).select(*START_KEY).dropna()
 
 
 def payments(starts: DataFrame, checks: DataFrame) -> DataFrame:
     """The ledger entries that ``review_starts`` make; none for an unknown check or checked peer."""
     payers = checks.select("check_id", F.col("peer").alias("checked_peer")).dropna()
-    return starts.join(payers, "check_id").select(*PAIR, "points_amount", "first_event")
+    return (
+        starts.groupBy("check_id", "checking_peer")
+        .agg(F.count("*").alias("points_amount"), F.min("event_id").alias("first_event"))
+        .join(payers, "check_id")
+        .select(*PAIR, "points_amount", "first_event")
+    )
 
 
-def ledger_changes(
-    ledger: DataFrame | None, entries: DataFrame, paid: DataFrame, last_link_id: int
-) -> DataFrame:
-    """The ledger rows, with new totals, of the pairs named by new ``entries`` or by ``paid``.
-
-    A pair keeps its lowest link id. Pairs without one are ``inserted``, and numbered after
-    ``last_link_id`` in the order of their first payment. The others are ``updated`` if they were
-    paid, and ``unchanged`` if they only carry stored entries over.
-    """
-    totals = (
+def pair_totals(entries: DataFrame, paid: DataFrame) -> DataFrame:
+    """Per pair: the points of ``entries`` and ``payments``, its lowest link and its first start."""
+    return (
         entries.unionByName(paid, allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(
@@ -113,6 +109,17 @@ def ledger_changes(
             F.min("first_event").alias("first_event"),
         )
     )
+
+
+def ledger_changes(
+    ledger: DataFrame | None, totals: DataFrame, last_link_id: int
+) -> tuple[DataFrame, int]:
+    """The ledger rows that adding ``pair_totals`` leaves, and the last link id then in use.
+
+    A pair keeps its lowest link id. Pairs without one are ``inserted``, and numbered after
+    ``last_link_id`` in the order of their first payment. The others are ``updated`` if they were
+    paid, and ``unchanged`` if they only carry stored entries over.
+    """
     if ledger is not None:
         known = ledger.withColumnsRenamed({"link_id": "known_link", "points_amount": "so_far"})
         totals = totals.join(known, list(PAIR), "left").withColumns(
@@ -126,12 +133,29 @@ def ledger_changes(
         .when(F.isnull("first_event"), "unchanged")
         .otherwise("updated")
     )
-    totals = materialize(totals.withColumn("action", action))
-    new_pairs = totals.where("link_id IS NULL")
+    totals, inserted = materialize_measuring(
+        totals.withColumn("action", action), F.count_if(F.isnull("link_id"))
+    )
+    rows = totals.dropna(subset="link_id")
+    if inserted:
+        new_pairs = totals.where("link_id IS NULL")
+        rows = rows.unionByName(with_position(new_pairs, ["first_event"], "link_id", last_link_id))
+    return rows.select(*PAIR, "link_id", "points_amount", "action"), last_link_id + inserted
+
+
+def with_totals_after(decided: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Give each accepted start among review calls its pair's ``points_amount`` just after it.
+
+    ``ledger`` has the totals after all of them.
+    """
+    pays, pair = is_accepted() & F.col("status").eqNullSafe(START), ["checking_peer", "peer"]
+    newest_first = in_ranges(decided.where(pays), [F.desc("line_id")])
+    starts = with_running(newest_first, pair, F.sum, F.lit(1), "from_here_on")
+    totals = ledger.selectExpr("checking_peer", "checked_peer AS peer", "points_amount AS total")
     return (
-        totals.dropna(subset="link_id")
-        .unionByName(with_position(new_pairs, ["first_event"], "link_id", after=last_link_id))
-        .select(*PAIR, "link_id", "points_amount", "action")
+        lookup(starts, totals, pair)
+        .selectExpr(*decided.columns, "total - from_here_on + 1 AS points_amount")
+        .unionByName(decided.where(~pays), allowMissingColumns=True)
     )
 
 

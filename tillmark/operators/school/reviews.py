@@ -182,10 +182,19 @@ def lucky_days(
     count nor break a run. ``CODE`` takes the run that opens the day, by finishing time; ``SPEC``
     the day's longest run, by starting time. No day is ever ordered within one task.
     """
+    graded = materialize(graded_checks(checks, events, tasks, reading))
+    runs = opening_runs(graded) if reading == Reading.CODE else _longest_runs(graded)
+    return runs.where(F.col("run_length") >= min_run)
+
+
+def graded_checks(
+    checks: DataFrame, events: DataFrame, tasks: DataFrame, reading: Reading = Reading.CODE
+) -> DataFrame:
+    """Each decided check's day, its ``turn`` within the day, and whether it was ``good``."""
     decided = with_outcome(stage_states(events, best_xp())).where(~has_outcome(PENDING))
     earned_enough = Ratio(F.col("xp"), F.greatest("max_xp", F.lit(0))).at_least(_GOOD_XP_SHARE)
     secs = F.col("end_secs" if reading == Reading.CODE else "start_secs")
-    graded = materialize(
+    return (
         lookup(checks.join(decided, "check_id"), tasks.withColumnRenamed("title", "task"), ["task"])
         .dropna(subset="check_date")
         .select(
@@ -194,11 +203,10 @@ def lucky_days(
             (has_outcome(PASSED) & earned_enough).eqNullSafe(True).alias("good"),
         )
     )
-    runs = _opening_runs(graded) if reading == Reading.CODE else _longest_runs(graded)
-    return runs.where(F.col("run_length") >= min_run)
 
 
-def _opening_runs(graded: DataFrame) -> DataFrame:
+def opening_runs(graded: DataFrame) -> DataFrame:
+    """The number of good checks with which each day opens, if it opens with one."""
     first_bad = graded.where("NOT good").groupBy("check_date").agg(F.min("turn").alias("first_bad"))
     return (
         lookup(graded.where("good"), first_bad, ["check_date"], "left")

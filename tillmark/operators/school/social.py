@@ -7,7 +7,7 @@ from tillmark.operators.graph import both_directions, connected_components, page
 from tillmark.operators.skew import lookup, top_per_group
 from tillmark.reading import per_reading
 from tillmark.schemas import FRIEND, RECOMMENDATION
-from tillmark.scratch import materialize, materialize_measuring
+from tillmark.scratch import materialize
 from tillmark.session import concurrently
 
 
@@ -36,9 +36,9 @@ def friend_counts(links: DataFrame) -> DataFrame:
     )
 
 
-def most_friends(peers: DataFrame, links: DataFrame, count: int) -> DataFrame:
-    """The peers with the most friends: by stored rows (``CODE``) and mutually (``SPEC``)."""
-    counted = (
+def friends_per_reading(peers: DataFrame, links: DataFrame) -> DataFrame:
+    """Every peer's number of friends: by stored rows (``CODE``) and mutually (``SPEC``)."""
+    return (
         peers.select(F.col("nickname").alias("peer"))
         .join(friend_counts(links), "peer", "left")
         .fillna(0)
@@ -49,17 +49,24 @@ def most_friends(peers: DataFrame, links: DataFrame, count: int) -> DataFrame:
             ),
         )
     )
+
+
+def most_friends(peers: DataFrame, links: DataFrame, count: int) -> DataFrame:
+    """The ``count`` peers with the most friends by each reading; ties go by nickname."""
+    counted = friends_per_reading(peers, links)
     leaders = top_per_group(counted, ["reading"], [F.desc("friends_count"), "peer"], count)
     return leaders.select("reading", "place", "peer", "friends_count")
 
 
-def recommended_reviewers(links: DataFrame) -> DataFrame:
+def recommended_reviewers(links: DataFrame, lazily: bool = False) -> DataFrame:
     """For each peer, whom their friends recommend most, with all ties and never the peer.
 
     Pairing all friends of a hub with all of its recommendations would be quadratic. So the hubs
     among a peer's friends form a *panel*, whose lists are added up once for all peers who have that
     panel. Its votes are only looked up for candidates whom the peer's other friends name. Anyone
     else can win solely by being the panel's favourite, and is listed only where they do win.
+
+    With ``lazily``, no step is stored, and those that are needed twice are planned twice.
     """
     recommended = (
         _edges(links, RECOMMENDATION)
@@ -67,20 +74,17 @@ def recommended_reviewers(links: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("votes"))
     )
     befriended = both_directions(_edges(links, FRIEND)).toDF("peer", "friend").distinct()
-    (votes, vote_rows), (friendships, friend_rows) = concurrently(
-        links.sparkSession,
-        lambda rows: materialize_measuring(rows, F.count("*")),
-        [recommended, befriended],
-    )
-    hubs = _hubs(friendships, votes, vote_rows + friend_rows)
-    panels = materialize(
+    keep = (lambda rows: rows) if lazily else materialize
+    votes, friendships = concurrently(links.sparkSession, keep, [recommended, befriended])
+    hubs = _hubs(friendships, votes, links.where(F.col("kind").isin(FRIEND, RECOMMENDATION)))
+    panels = keep(
         lookup(friendships, hubs, ["friend"], "left_semi")
         .groupBy("peer")
         .agg(F.sort_array(F.collect_list("friend")).alias("members"))
         .withColumn("panel", F.unhex(F.md5(F.to_json("members"))))
     )
     seats = panels.drop("peer").distinct().select("panel", F.explode("members").alias("friend"))
-    panel_votes = materialize(
+    panel_votes = keep(
         lookup(votes, seats, ["friend"]).groupBy("panel", "candidate").agg(_total_votes())
     )
 
@@ -98,7 +102,7 @@ def recommended_reviewers(links: DataFrame) -> DataFrame:
         # One row without a candidate stands for all the favourites of the panel.
         .unionByName(_votes_of_favourites(panels, panel_votes), allowMissingColumns=True)
     )
-    winners = materialize(top_per_group(contenders, ["peer"], [F.desc("votes")], 1, F.rank))
+    winners = keep(top_per_group(contenders, ["peer"], [F.desc("votes")], 1, F.rank))
     favourites = lookup(
         winners.where("candidate IS NULL").drop("candidate"), panel_votes, ["panel", "votes"]
     )
@@ -113,12 +117,13 @@ def _total_votes() -> Column:
     return F.sum("votes").alias("votes")
 
 
-def _hubs(friendships: DataFrame, votes: DataFrame, link_count: int) -> DataFrame:
+def _hubs(friendships: DataFrame, votes: DataFrame, links: DataFrame) -> DataFrame:
     """Each ``friend`` whose friends times recommendations outnumber all links.
 
     There are fewer of them than the square root of the number of links.
     """
     lists = votes.groupBy("friend").agg(F.count("*").alias("listed"))
+    link_count = links.agg(F.count("*")).scalar()
     paired = friendships.groupBy("friend").count().join(lists, "friend")
     return paired.where(F.col("count") > link_count / F.col("listed")).select("friend")
 

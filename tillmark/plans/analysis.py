@@ -1,6 +1,6 @@
 """How the retail operators build on each other, from the stored tables to views and offers."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import cached_property
 
@@ -8,20 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.fields import AMOUNT
-from tillmark.operators.retail import customers, groups, history, offers, products
-from tillmark.operators.retail.facts import AMOUNTS, NET_AMOUNTS, PAIR, BusyCustomers, group_facts
+from tillmark.operators.retail import baskets, customers, groups, history, offers, products
+from tillmark.operators.retail.facts import (
+    AMOUNTS,
+    GROSS_AMOUNTS,
+    NET_AMOUNTS,
+    PAIR,
+    BusyCustomers,
+    group_facts,
+)
 from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
+from tillmark.operators.retail.scenarios import compare_scenarios
 from tillmark.operators.skew import lookup
 from tillmark.reading import Reading
 from tillmark.scratch import materialize, materialize_measuring
-from tillmark.session import concurrently
+from tillmark.session import concurrently, side_by_side
 from tillmark.sources.warehouse import Warehouse
 
 
+def stored_analysis_date(warehouse: Warehouse) -> datetime | None:
+    """The latest date in the table ``analysis_date``, if there is one."""
+    stored = warehouse.get("analysis_date")
+    return stored and stored.agg(F.max("analysis_date")).first()[0]
+
+
 def analysis_date(warehouse: Warehouse, as_of: datetime | None = None) -> datetime:
-    """``as_of`` if it is given, and otherwise the latest date in the table ``analysis_date``."""
-    as_of = as_of or warehouse.or_empty("analysis_date").agg(F.max("analysis_date")).first()[0]
+    """``as_of`` if it is given, and otherwise the stored analysis date."""
+    as_of = as_of or stored_analysis_date(warehouse)
     if as_of is None:
         raise ValueError("give an analysis date, or load one into the table analysis_date")
     return as_of
@@ -30,8 +44,8 @@ def analysis_date(warehouse: Warehouse, as_of: datetime | None = None) -> dateti
 class RetailAnalysis:
     """Views and offers for one state of the retail tables, one analysis date and one reading.
 
-    Without ``as_of`` or ``segment_numbers``, those stored in the warehouse apply; if no numbers are
-    stored, the standard ones. ``narrowed`` holds subsets to use in place of stored tables.
+    Without ``as_of`` or ``segment_numbers``, those stored in the warehouse apply. The standard
+    numbers apply only if there is no table ``segments`` at all.
 
     Set ``shared`` when drawing several results: the steps that they have in common, above all the
     pass over the receipt lines, are then computed once and kept in the checkpoint folder.
@@ -44,12 +58,9 @@ class RetailAnalysis:
         reading: Reading = Reading.CODE,
         shared: bool = False,
         segment_numbers: customers.SegmentNumbers | None = None,
-        narrowed: Mapping[str, DataFrame] | None = None,
     ):
         self.as_of, self.reading = analysis_date(warehouse, as_of), Reading(reading)
-        self.cards, self.transactions = (
-            (narrowed or {}).get(name) or warehouse[name] for name in ("cards", "card_transactions")
-        )
+        self.cards, self.transactions = warehouse["cards"], warehouse["card_transactions"]
         self._warehouse, self._shared, self._given_numbers = warehouse, shared, segment_numbers
 
     def _kept(self, rows: DataFrame) -> DataFrame:
@@ -68,7 +79,7 @@ class RetailAnalysis:
         if self._given_numbers is not None:
             return self._given_numbers
         stored = self._warehouse.get("segments")
-        return (stored and customers.numbers_from(stored)) or customers.SEGMENT_NUMBERS
+        return customers.SEGMENT_NUMBERS if stored is None else customers.numbers_from(stored)
 
     @cached_property
     def _analysed(self) -> DataFrame:
@@ -109,22 +120,30 @@ class RetailAnalysis:
         return customers.customer_activity(self.cards, self._analysed)
 
     def _sold(self, purchases: DataFrame) -> DataFrame:
-        return history.sold_lines(purchases, self._warehouse["receipt_lines"], self._products)
-
-    def line_sales(self, transactions: DataFrame | None = None) -> DataFrame:
-        """The priced receipt lines of all transactions, or of the given ones."""
-        purchases = customers.customer_purchases(self.cards, transactions or self.transactions)
-        return history.line_sales(self._sold(purchases), self._warehouse["store_prices"])
+        lines = self._warehouse["receipt_lines"]
+        in_buckets = self._warehouse.in_matching_buckets("card_transactions", "receipt_lines")
+        return history.sold_lines(purchases, lines, self._products, in_buckets)
+
+    def line_sales(self) -> DataFrame:
+        """The priced receipt lines of all customers; from ``sold_to_anyone`` if that is at hand."""
+        if "sold_to_anyone" in vars(self):
+            sold = self.sold_to_anyone.dropna(subset="customer_id")
+        else:
+            sold = self._sold(customers.customer_purchases(self.cards, self.transactions))
+        return history.line_sales(sold, self._warehouse["store_prices"])
 
-    @cached_property
-    def sold_to_anyone(self) -> DataFrame:
-        """The lines of all purchases, with a holder or without, with only the discounts kept."""
+    def _sold_to_anyone(self, *blanked: str) -> DataFrame:
         holders = self.cards.select("customer_card_id", "customer_id")
         sold = self._sold(lookup(self.transactions, holders, ["customer_card_id"], "left"))
-        blanks = dict.fromkeys(["sku_amount", "sku_summ_paid"], F.lit(None).cast(AMOUNT.sql_type))
+        blanks = dict.fromkeys(blanked, F.lit(None).cast(AMOUNT.sql_type))
         narrow = sold.drop("customer_card_id", "transaction_summ", *blanks)
         return materialize(narrow).withColumns(blanks)
 
+    @cached_property
+    def sold_to_anyone(self) -> DataFrame:
+        """The lines of all purchases, with a holder or without, each with its purchase."""
+        return self._sold_to_anyone()
+
     @cached_property
     def sales(self) -> DataFrame:
         """One row per purchase and product group."""
@@ -166,9 +185,7 @@ class RetailAnalysis:
 
     def groups(self, margin: MarginMethod = ALL_HISTORY) -> DataFrame:
         """The groups view, with its margin taken by the given method."""
-        indexes = groups.group_indexes(self.facts)
-        if self.reading == Reading.CODE:
-            indexes = indexes.drop("group_purchase", "group_frequency")
+        indexes = groups.groups_view(self.facts, self.reading)
         if margin.name == "period":
             margins = groups.margin_in_period(self.sales, self.as_of, margin.days, self.reading)
         elif margin.name == "transaction":
@@ -183,6 +200,14 @@ class RetailAnalysis:
         """The group and discount with which to reward each customer."""
         return offers.rewards(self._facts_with(NET_AMOUNTS), self._products, limits, self.reading)
 
+    def scenarios(self, scenarios: DataFrame, baseline: RewardLimits) -> DataFrame:
+        """The reach, depth and cost of the ``CODE`` rewards under each row of limits."""
+        return compare_scenarios(self._new_facts(NET_AMOUNTS + GROSS_AMOUNTS), scenarios, baseline)
+
+    def basket_gaps(self) -> DataFrame:
+        """For each purchase, the groups that its customer was buying at the time but left out."""
+        return baskets.basket_gaps(self.purchase_history(), self._new_facts(amounts=()))
+
     def target_totals(self, target: CheckTarget) -> DataFrame:
         """Per customer, the totals of the purchases that the target averages."""
         return offers.target_totals(self.cards, self.transactions, target, self.as_of, self.reading)
@@ -206,16 +231,20 @@ class RetailAnalysis:
     def cross_sell_offers(self, limits: CrossSellLimits) -> DataFrame:
         """Offers of a discount on the highest-margin product of those groups.
 
-        Alone, it joins lines to purchases once, for the customers' habits and the products' shares.
+        It joins lines to purchases once, for the customers' habits and the products' shares.
         """
-        lines, prices = self._warehouse["receipt_lines"], self._warehouse["store_prices"]
+        prices = self._warehouse["store_prices"]
         if self._shared:
-            facts = self.facts
-            shares = products.sku_shares(lines, self.transactions, self._products)
+            sold, facts = self.sold_to_anyone, self.facts
         else:
-            self.compute("sold_to_anyone", "busy")
-            held = history.line_sales(self.sold_to_anyone.dropna(subset="customer_id"), prices)
-            facts, shares = self._new_facts((), held), products.shares_among(self.sold_to_anyone)
+            sold, _ = side_by_side(
+                self._warehouse.spark,
+                lambda: self._sold_to_anyone("sku_amount", "sku_summ_paid"),
+                lambda: self.busy,
+            )
+            held = history.line_sales(sold.dropna(subset="customer_id"), prices)
+            facts = self._new_facts((), held)
+        shares = products.shares_among(sold)
         best = products.best_margin_skus(prices, self._products)
         favourites = self.cross_sell_groups(limits, facts)
         return offers.cross_sell_offers(favourites, best, shares, self._products, limits)

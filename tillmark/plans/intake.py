@@ -1,7 +1,4 @@
-"""The school's write path: review and autotest calls, the points ledger and XP claims."""
-
-from dataclasses import dataclass
-from typing import Self
+"""The school's write path: review and autotest calls, and XP claims."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,104 +7,37 @@ from tillmark.operators.admission import MALFORMED, is_accepted
 from tillmark.operators.ordering import highest_id
 from tillmark.operators.school import calls, experience, points
 from tillmark.operators.school.reviews import review_outcomes
-from tillmark.operators.stacking import stacked
 from tillmark.plans.batches import Batch
-from tillmark.plans.loading import stored_keys
-from tillmark.schemas import AUTOTEST, AUTOTEST_CALLS, LEDGER, P2P, REVIEW_CALLS, Layout
+from tillmark.plans.ledger import LEDGER, Settlement, payments_for, settle_ledger
+from tillmark.schemas import AUTOTEST, AUTOTEST_CALLS, P2P, REVIEW_CALLS, XP, Layout
 from tillmark.scratch import in_own_scope, materialize, materialize_measuring
-from tillmark.session import concurrently
+from tillmark.session import side_by_side
 from tillmark.sources.feeds import lines_of, parse_feed, well_formed
-from tillmark.sources.tables import Append, Change, Replace, Upsert
+from tillmark.sources.tables import Append, Change, Replace
 from tillmark.sources.warehouse import Warehouse
 
 XP_TABLE, XP_QUARANTINE = "xp", "xp_quarantine"
 REVIEW_CALL_LOG, AUTOTEST_CALL_LOG = "review_call_log", "autotest_call_log"
-# Review starts whose check is not known yet. They are tried again at every settlement.
-UNPAID_STARTS = "unpaid_starts"
-# What the streaming jobs keep in place of the ledger and the two XP tables.
-LIVE_LEDGER, LIVE_XP, LIVE_XP_QUARANTINE = "live_ledger", "live_xp", "live_xp_quarantine"
-
-_LEDGER_BOOKMARK = {LEDGER: ("peer_links", "check_events", "checks")}
+CLAIM_KEY = ["event_id"]
 
 
 class RefusedClaimsError(ValueError):
     """Strict validation met XP claims that it had to refuse."""
 
 
-@dataclass(frozen=True)
-class _Unsettled:
-    """The stored ``ledger``, or None if it must be built anew, and what it has not counted."""
-
-    ledger: DataFrame | None
-    transfers: DataFrame
-    starts: DataFrame
-
-    @classmethod
-    def of(cls, warehouse: Warehouse) -> Self:
-        unseen = warehouse.appended_since(LEDGER)
-        inputs = unseen or {name: warehouse.or_empty(name) for name in _LEDGER_BOOKMARK[LEDGER]}
-        transfers = points.ledger_entries(inputs["peer_links"])
-        starts = points.review_starts(inputs["check_events"])
-        if unseen is None:
-            return cls(None, transfers, starts)
-        return cls(warehouse[LEDGER], transfers, starts.unionByName(warehouse[UNPAID_STARTS]))
-
-
-def _settlement(
-    warehouse: Warehouse, unstored_payments: DataFrame | None = None
-) -> tuple[DataFrame, dict[str, Change]]:
-    """The ledger rows that uncounted transfers and review starts change, and what to store."""
-    due, checks = _Unsettled.of(warehouse), warehouse.or_empty("checks")
-    paid = points.payments(due.starts, checks)
-    if unstored_payments is not None:
-        paid = paid.unionByName(unstored_payments)
-    is_new = due.ledger is None
-    link_ids = warehouse.or_empty("peer_links") if is_new else stored_keys(warehouse, "peer_links")
-    last_link_id = highest_id(link_ids, "link_id")
-    changes = points.ledger_changes(due.ledger, due.transfers, paid, last_link_id)
-    return changes, {
-        LEDGER: (Replace if is_new else Upsert)(changes.drop("action"), points.PAIR),
-        UNPAID_STARTS: Replace(due.starts.join(checks, "check_id", "left_anti")),
-    }
-
-
-def settle_ledger(warehouse: Warehouse) -> DataFrame:
-    """Merge stored transfers and review starts into the table ``ledger``; return the rows written.
-
-    The ledger remembers what it has counted, so each start pays once however often this runs. A
-    start that comes before its check pays at the first run after the check has come.
-    """
-    changes, update = _settlement(warehouse)
-    warehouse.commit(update, bookmarks=_LEDGER_BOOKMARK)
-    return changes
-
-
-def current_ledger(warehouse: Warehouse) -> DataFrame:
-    """The transfers that reports go by; a pair may have several.
-
-    Once the ledger has been settled, that is the ledger and whatever has come since. Until then it
-    is the one that a stream keeps, if there is one, and otherwise the stored transfers alone.
-    """
-    if LEDGER in warehouse:
-        due = _Unsettled.of(warehouse)
-        paid = points.payments(due.starts, warehouse.or_empty("checks"))
-        parts = [due.ledger, due.transfers, paid]
-        return stacked(it.select(*points.PAIR, "points_amount") for it in parts if it is not None)
-    return warehouse.get(LIVE_LEDGER) or points.ledger_entries(warehouse["peer_links"])
-
+def logged_calls(
+    batch: Batch, layout: Layout, parsed: DataFrame, decided: DataFrame
+) -> dict[str, Change]:
+    """The changes that log what became of each of a batch's calls, and quarantine the refused."""
+    details = ["check_id", "event_id", "points_amount"]
+    if "points_amount" not in decided.columns:
+        decided = decided.withColumn("points_amount", F.lit(None).cast("long"))
+    verdicts = parsed.join(decided.select("line_id", "verdict", *details), "line_id", "left")
+    return batch.records(verdicts.fillna({"verdict": MALFORMED}), [*details, *layout.fields])
 
-def _with_verdicts(parsed: DataFrame, decided: DataFrame) -> DataFrame:
-    verdicts = decided.select("line_id", "verdict", "check_id", "event_id")
-    return parsed.join(verdicts, "line_id", "left").fillna({"verdict": MALFORMED})
 
-
-def _logged_details(layout: Layout) -> list[str]:
-    return ["check_id", "event_id", *layout.fields]
-
-
-def _payments_of(decided: DataFrame) -> DataFrame:
-    starts = points.review_starts(calls.new_events(decided, P2P))
-    return points.payments(starts, calls.new_checks(decided))
+def _sound_outcomes(batch: Batch) -> DataFrame:
+    return batch.outcomes().where(F.col("verdict") != MALFORMED).drop("points_amount")
 
 
 @in_own_scope
@@ -120,17 +50,15 @@ def record_review_calls(warehouse: Warehouse, lines: DataFrame, pay: bool = Fals
     batch = Batch(warehouse, REVIEW_CALL_LOG, lines_of(lines, REVIEW_CALLS.name))
     if not batch.is_applied:
         checks, events = warehouse.or_empty("checks"), warehouse.or_empty("check_events")
-        parsed, *last_ids = concurrently(
+        parsed, *last_ids = side_by_side(
             warehouse.spark,
-            lambda step: step(),
-            [
-                lambda: materialize(parse_feed(batch.fresh, REVIEW_CALLS)),
-                lambda: highest_id(checks, "check_id"),
-                lambda: highest_id(events, "event_id"),
-            ],
+            lambda: materialize(parse_feed(batch.fresh, REVIEW_CALLS)),
+            lambda: highest_id(checks, "check_id"),
+            lambda: highest_id(events, "event_id"),
         )
-        sound = well_formed(parsed, REVIEW_CALLS)
-        still_open = calls.open_reviews(calls.checks_named_by(sound, checks), events)
+        sound, log = well_formed(parsed, REVIEW_CALLS), warehouse.get(REVIEW_CALL_LOG)
+        earlier = log and calls.checks_named_by(sound, log.where(is_accepted()))
+        still_open = calls.open_to_calls(calls.checks_named_by(sound, checks), events, earlier)
         decided = materialize(
             calls.decide_review_calls(sound, warehouse["peers"], still_open, *last_ids)
         )
@@ -139,18 +67,17 @@ def record_review_calls(warehouse: Warehouse, lines: DataFrame, pay: bool = Fals
             "check_events": Append(calls.new_events(decided, P2P)),
         }
         if pay:
-            changes |= _settlement(warehouse, _payments_of(decided))[1]
-        details = _logged_details(REVIEW_CALLS)
-        batch.apply(changes, _with_verdicts(parsed, decided), details, _LEDGER_BOOKMARK)
+            changes |= Settlement(warehouse, recorded=decided).changes()
+        warehouse.commit(changes | logged_calls(batch, REVIEW_CALLS, parsed, decided))
     elif pay:
         settle_ledger(warehouse)
-    return batch.outcomes().where(F.col("verdict") != MALFORMED)
+    return _sound_outcomes(batch)
 
 
 def take_in_reviews(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Record review calls and pay for them; return every peer's balance before and after."""
     decided = record_review_calls(warehouse, lines, pay=True)
-    return points.statement(warehouse[LEDGER], _payments_of(decided))
+    return points.statement(warehouse[LEDGER], payments_for(decided))
 
 
 @in_own_scope
@@ -169,36 +96,52 @@ def record_autotest_calls(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
             calls.decide_autotest_calls(sound, passed, highest_id(events, "event_id"))
         )
         changes = {"check_events": Append(calls.new_events(decided, AUTOTEST))}
-        batch.apply(changes, _with_verdicts(parsed, decided), _logged_details(AUTOTEST_CALLS))
-    return batch.outcomes().where(F.col("verdict") != MALFORMED)
+        warehouse.commit(changes | logged_calls(batch, AUTOTEST_CALLS, parsed, decided))
+    return _sound_outcomes(batch)
+
+
+def _unjudged_claims(warehouse: Warehouse) -> DataFrame:
+    claims = experience.xp_claims(warehouse["check_events"])
+    for judged in filter(None, map(warehouse.get, (XP_TABLE, XP_QUARANTINE))):
+        claims = claims.join(judged, CLAIM_KEY, "left_anti")
+    return claims
 
 
 def admit_xp(warehouse: Warehouse, strict: bool = False) -> DataFrame:
     """Publish the valid XP claims as ``xp`` and the rest as ``xp_quarantine``; return all verdicts.
 
-    With ``strict``, a single refusal raises ``RefusedClaimsError`` and nothing is published.
+    Every claim, stored or streamed, is judged anew by its check's present outcome. With ``strict``,
+    a single refusal raises ``RefusedClaimsError`` and nothing is published.
     """
-    events = warehouse["check_events"]
-    outcomes = review_outcomes(warehouse["checks"], events)
-    judged = experience.with_xp_verdict(experience.xp_claims(events), outcomes, warehouse["tasks"])
+    claims = _unjudged_claims(warehouse)
+    for earlier in filter(None, map(warehouse.get, (XP_TABLE, XP_QUARANTINE))):
+        claims = claims.unionByName(earlier.drop("verdict"))
+    outcomes = review_outcomes(warehouse["checks"], warehouse["check_events"])
+    judged = experience.with_xp_verdict(claims, outcomes, warehouse["tasks"])
     decided, refused = materialize_measuring(judged, F.count_if(~is_accepted()))
     if strict and refused:
         raise RefusedClaimsError(f"{refused} XP claims were refused")
-    valid, invalid = experience.accepted_and_refused(decided)
-    warehouse.commit({XP_TABLE: Replace(valid), XP_QUARANTINE: Replace(invalid)})
+    parts = zip((XP_TABLE, XP_QUARANTINE), experience.accepted_and_refused(decided), strict=True)
+    warehouse.commit({name: Replace(rows, CLAIM_KEY, note="validated") for name, rows in parts})
     return decided
 
 
 def counted_claims(warehouse: Warehouse) -> DataFrame | None:
     """The XP claims that reports go by, or None while none has been judged and all stored count.
 
-    They are those that the last validation accepted or, if there was none, the stored ones that the
-    stream has not refused; and with them those that the stream has accepted.
+    They are those whose latest verdict, by a validation or by the stream, accepted them. Until the
+    first validation, stored claims that the stream has not judged count as well.
     """
-    claims = warehouse.get(XP_TABLE)
-    if LIVE_XP not in warehouse:
-        return claims
+    accepted = warehouse.get(XP_TABLE)
+    if accepted is None or warehouse.note_on(XP_TABLE):
+        return accepted
+    return accepted.unionByName(_unjudged_claims(warehouse))
+
+
+def counted_events(warehouse: Warehouse) -> DataFrame:
+    """The stored events, with the ``counted_claims`` in place of the stored claims."""
+    events, claims = warehouse["check_events"], counted_claims(warehouse)
     if claims is None:
-        stored = experience.xp_claims(warehouse["check_events"])
-        claims = stored.join(warehouse[LIVE_XP_QUARANTINE], "event_id", "left_anti")
-    return claims.join(warehouse[LIVE_XP], "event_id", "left_anti").unionByName(warehouse[LIVE_XP])
+        return events
+    logs = events.where(F.col("stage") != XP)
+    return logs.unionByName(claims.withColumn("stage", F.lit(XP)), allowMissingColumns=True)

@@ -1,33 +1,28 @@
-"""The retail jobs: the four views, the personal offers, and keeping the views current.
+"""The retail jobs: the four views, the personal offers, and the planning of a campaign.
 
 Where ``as_of`` is None, a job goes by the analysis date that is stored in the warehouse.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillmark.operators.retail import customers, history, offers
-from tillmark.operators.retail.facts import PAIR
+from tillmark.operators.retail import customers, offers
 from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.operators.retail.settlement import settlement
-from tillmark.operators.skew import lookup
-from tillmark.plans.analysis import RetailAnalysis, analysis_date
+from tillmark.plans.analysis import RetailAnalysis
 from tillmark.reading import Reading
 from tillmark.schemas import RETAIL_TABLES
 from tillmark.scratch import in_own_scope, materialize
 from tillmark.session import concurrently
-from tillmark.sources.tables import Change, Replace, Upsert
+from tillmark.sources.tables import Change, Replace
 from tillmark.sources.warehouse import Warehouse
 
 HISTORY = "purchase_history"
-OFFER_BOOK, SETTLEMENT = "offer_book", "offer_settlement"
-# The totals per customer from which ``refresh_views`` ranks the customers again.
-CUSTOMER_TOTALS = "customer_totals"
+OFFER_BOOK, SETTLEMENT, SCENARIOS = "offer_book", "offer_settlement", "offer_scenarios"
 
 
 @dataclass(frozen=True)
@@ -66,22 +61,24 @@ OFFER_KINDS: dict[str, Callable[[RetailAnalysis, OfferSettings], DataFrame]] = {
 
 
 def _shared_analysis(
-    warehouse: Warehouse, as_of: datetime | None, reading: Reading
+    warehouse: Warehouse, as_of: datetime | None, reading: Reading, lines: str = "sales"
 ) -> RetailAnalysis:
     """An analysis whose two independent chains of shared steps have run side by side."""
     warehouse.pin(RETAIL_TABLES)
     analysis = RetailAnalysis(warehouse, as_of, reading, shared=True)
-    analysis.compute("busy", "sales")
+    analysis.compute("busy", lines)
     analysis.compute("profiles", "facts")
     return analysis
 
 
-def _commit(
-    warehouse: Warehouse, changes: Mapping[str, Change], as_of: datetime, followed=(HISTORY,)
-) -> None:
-    """Commit, and remember what the ``followed`` tables have taken in, for the next refresh."""
-    notes = {f"{name}:as_of": as_of.isoformat() for name in followed if name in changes}
-    warehouse.commit(changes, notes, dict.fromkeys(followed, [*RETAIL_TABLES, "segments"]))
+def as_followed(change: Change, as_of: datetime) -> Change:
+    """The change, with what a later refresh must know: its date, and that it has all the inputs."""
+    return replace(change, follows=[*RETAIL_TABLES, "segments"], note=as_of.isoformat())
+
+
+def _commit(warehouse: Warehouse, changes: Mapping[str, Change], as_of: datetime) -> None:
+    followed = {HISTORY: as_followed(changes[HISTORY], as_of)} if HISTORY in changes else {}
+    warehouse.commit({**changes, **followed})
 
 
 @in_own_scope
@@ -128,7 +125,7 @@ def run_offers(
     Everything is computed from one state of the inputs and replaced in one commit.
     """
     tables = {kind: settings.table_for(kind) for kind in OFFER_KINDS}
-    analysis = _shared_analysis(warehouse, as_of, reading)
+    analysis = _shared_analysis(warehouse, as_of, reading, lines="sold_to_anyone")
 
     def make(kind: str) -> tuple[str, DataFrame]:
         return kind, materialize(OFFER_KINDS[kind](analysis, settings))
@@ -149,77 +146,14 @@ def settle_offers(warehouse: Warehouse, book: DataFrame, campaign: Campaign) ->
     return warehouse.publish(SETTLEMENT, settlement(book, purchases, lines, products, campaign))
 
 
-def refresh_history(warehouse: Warehouse, as_of: datetime | None = None) -> DataFrame:
-    """Bring the stored purchase history up to date; return the rows written, with their ``action``.
-
-    Only purchases touched by rows loaded since the last refresh, or by a later analysis date, are
-    recomputed, and only rows that differ are written. The history is built from scratch the first
-    time, when the date moves back, or when an input was changed other than by a load.
-    """
-    analysis = RetailAnalysis(warehouse, as_of)
-    as_of, added = analysis.as_of, warehouse.appended_since(HISTORY)
-    previous = datetime.fromisoformat(warehouse.notes[f"{HISTORY}:as_of"]) if added else None
-    if previous is None or as_of < previous:
-        _commit(warehouse, {HISTORY: Replace(analysis.purchase_history())}, as_of)
-        return warehouse[HISTORY].withColumn("action", F.lit("inserted"))
-    touched = materialize(
-        history.touched_transactions(
-            analysis.transactions, warehouse["receipt_lines"], added, previous
-        )
-    )
-    stored = warehouse[HISTORY].join(touched, "transaction_id", "left_semi")
-    fresh = history.purchase_history(history.group_sales(analysis.line_sales(touched)), as_of)
-    changes = materialize(history.history_changes(stored, fresh))
-    upsert = Upsert(changes.drop("action"), history.HISTORY_KEY)
-    _commit(warehouse, {HISTORY: upsert}, as_of)
-    return changes
-
-
-def _tables_of_touched_customers(
-    warehouse: Warehouse, added: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
-    """All cards and purchases of the customers whom the ``added`` rows concern."""
-    cards, transactions = warehouse["cards"], warehouse["card_transactions"]
-    touched = history.touched_transactions(transactions, warehouse["receipt_lines"], added)
-    concerned = customers.customer_purchases(cards, touched).select("customer_id").distinct()
-    their_cards = materialize(lookup(cards, concerned, ["customer_id"], "left_semi"))
-    theirs = materialize(lookup(transactions, their_cards, ["customer_card_id"], "left_semi"))
-    return {"cards": their_cards, "card_transactions": theirs}
-
-
 @in_own_scope
-def refresh_views(warehouse: Warehouse, as_of: datetime | None = None) -> None:
-    """Bring the four views up to date in one commit, by the ``CODE`` reading and all history.
-
-    Only the customers whom the rows loaded since the last refresh concern are recomputed; the
-    segments, which rank all customers, are cut again from stored totals. Everything is rebuilt the
-    first time, for another date, or when an input or a view was changed in any other way.
-    """
-    keys = {
-        CUSTOMER_TOTALS: ["customer_id"],
-        HISTORY: history.HISTORY_KEY,
-        "periods_view": PAIR,
-        "groups_view": PAIR,
-    }
-    as_of = analysis_date(warehouse, as_of)
-    in_part = all(
-        warehouse.notes.get(f"{name}:as_of") == as_of.isoformat() and warehouse.appended_since(name)
-        for name in keys
-    )
-    added = warehouse.appended_since(CUSTOMER_TOTALS)
-    if in_part and all(rows.isEmpty() for rows in added.values()):
-        return
-    narrowed = _tables_of_touched_customers(warehouse, added) if in_part else None
-    analysis = RetailAnalysis(warehouse, as_of, shared=True, narrowed=narrowed)
-    analysis.compute("busy", "sales")
-    analysis.compute("store_activity", "facts")
-
-    totals = analysis.store_activity
-    fresh = [totals, analysis.purchase_history(), analysis.periods(), analysis.groups()]
-    change = Upsert if in_part else Replace
-    changes = {name: change(rows, keys[name]) for name, rows in zip(keys, fresh, strict=True)}
-    if in_part:
-        untouched = warehouse[CUSTOMER_TOTALS].join(totals, "customer_id", "left_anti")
-        totals = materialize(untouched.unionByName(totals))
-    profiles = customers.customer_profiles(totals, as_of, analysis.segment_numbers)
-    _commit(warehouse, {**changes, "customers_view": Replace(profiles)}, as_of, followed=keys)
+def plan_campaign(
+    warehouse: Warehouse,
+    scenarios: DataFrame,
+    baseline: RewardLimits = RewardLimits(),
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Publish how each row of reward limits in ``scenarios`` compares with ``baseline``."""
+    warehouse.pin(RETAIL_TABLES)
+    compared = RetailAnalysis(warehouse, as_of).scenarios(scenarios, baseline)
+    return warehouse.publish(SCENARIOS, compared)

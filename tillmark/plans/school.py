@@ -1,22 +1,26 @@
 """The school's reports, one at a time or as a whole set."""
 
 import inspect
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, time, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.school import attendance, curriculum, experience, points, reviews, social
+from tillmark.operators.school.routes import task_routes
 from tillmark.operators.school.scorecard import peer_scorecard
+from tillmark.operators.school.sessions import USUAL_GAP_SECS, campus_sessions, timed_swipes
 from tillmark.operators.stacking import stacked
 from tillmark.plans import intake
+from tillmark.plans.ledger import current_ledger, settle_ledger
 from tillmark.plans.loading import load
 from tillmark.reading import Reading
-from tillmark.schemas import SCHOOL_FEEDS, XP
+from tillmark.schemas import SCHOOL_FEEDS
 from tillmark.scratch import in_own_scope, materialize
 from tillmark.session import concurrently
+from tillmark.sources.ordered import read_in_order
 from tillmark.sources.tables import Replace
 from tillmark.sources.warehouse import Warehouse
 
@@ -27,24 +31,22 @@ class SchoolReports:
     ``today`` stands in for the clock, so a report can be made again for any day. ``outcomes`` may
     hold ``review_outcomes`` computed beforehand, to be shared by the reports that need them.
 
-    Points are those of ``intake.current_ledger``, and XP those of ``intake.counted_claims``.
+    Points are those of ``current_ledger``, and XP those of ``intake.counted_claims``.
     """
 
-    def __init__(self, warehouse: Warehouse, today: date, outcomes: DataFrame | None = None):
+    def __init__(
+        self, warehouse: Warehouse, today: date | None = None, outcomes: DataFrame | None = None
+    ):
         self._tables, self._today, self._known_outcomes = warehouse, today, outcomes
 
     def _events(self) -> DataFrame:
-        events, claims = self._tables["check_events"], intake.counted_claims(self._tables)
-        if claims is None:
-            return events
-        logs = [events.where(F.col("stage") != XP), claims.withColumn("stage", F.lit(XP))]
-        return stacked(logs, fill_missing=True)
+        return intake.counted_events(self._tables)
 
     def _checks_and_events(self) -> tuple[DataFrame, DataFrame]:
         return self._tables["checks"], self._events()
 
     def _ledger(self) -> DataFrame:
-        return intake.current_ledger(self._tables)
+        return current_ledger(self._tables)
 
     def review_outcomes(self) -> DataFrame:
         """Whether each check passed, failed or is pending."""
@@ -118,6 +120,11 @@ class SchoolReports:
         peers, tasks = self._tables["peers"], self._tables["tasks"]
         return curriculum.task_funnel(self.review_outcomes(), peers, tasks)
 
+    def task_routes(self, goals: Sequence[str] | None = None) -> DataFrame:
+        """Each peer's remaining route to each of ``goals``, or to the end of every branch."""
+        peers, tasks = self._tables["peers"], self._tables["tasks"]
+        return task_routes(self.review_outcomes(), peers, tasks, goals)
+
     def points_signed(self) -> DataFrame:
         """The transfers per pair, signed by who received more."""
         return points.signed_ledger(self._ledger())
@@ -181,6 +188,10 @@ class SchoolReports:
         """Each day's visitors, their time inside and the peak crowd."""
         return attendance.campus_occupancy(self._tables["time_tracking"])
 
+    def campus_sessions(self, gap_secs: int = USUAL_GAP_SECS) -> DataFrame:
+        """Each peer's sessions on campus, with the breaks and the time away during each."""
+        return campus_sessions(timed_swipes(self._tables["time_tracking"]), gap_secs)
+
     def peer_scorecard(self) -> DataFrame:
         """One profile per peer, across all of the school's tables."""
         peers, links, swipes = (self._tables[it] for it in ("peers", "peer_links", "time_tracking"))
@@ -197,9 +208,30 @@ _BUILT_ON_OUTCOMES = {
     "most_tasks_peer",
     "task_prerequisite_gaps",
     "task_funnel",
+    "task_routes",
+}
+
+# The reports that are published sorted, and by what. A minus means descending, with nulls last. Of
+# the columns of block_completers, each reading has some.
+ORDERS = {
+    "points_balance": ("points_change", "peer"),
+    "top_task_per_day": ("check_date", "task"),
+    "block_completers": ("-check_date", "check_id", "-completed_on", "peer"),
+    "most_friends": ("reading", "place"),
+    "total_xp": ("-xp", "peer"),
 }
 
 
+def _order(name: str, rows: DataFrame) -> list[Column]:
+    keys = (key for key in ORDERS[name] if key.lstrip("-") in rows.columns)
+    return [F.desc(key[1:]) if key.startswith("-") else F.asc(key) for key in keys]
+
+
+def read_report(warehouse: Warehouse, name: str) -> DataFrame:
+    """A published report of ``ORDERS`` with each row's place in its files, which is verified."""
+    return read_in_order(warehouse[name], _order(name, warehouse[name]))
+
+
 def _refuse_bad_requests(requests: Mapping[str, Mapping[str, Any]]) -> None:
     if not requests:
         raise ValueError("name at least one report")
@@ -218,7 +250,8 @@ def run_reports(
 ) -> DataFrame:
     """Publish each requested report as its own table, in one commit; return their row counts.
 
-    ``requests`` maps the name of a report to its parameters.
+    ``requests`` maps the name of a report to its parameters. The files of a report in ``ORDERS``,
+    read in the order of their names, give its rows in that order.
     """
     _refuse_bad_requests(requests)
     reports = SchoolReports(warehouse, today)
@@ -226,7 +259,8 @@ def run_reports(
         reports = SchoolReports(warehouse, today, materialize(reports.review_outcomes()))
 
     def build(name: str) -> tuple[str, Replace]:
-        return name, Replace(REPORTS[name](reports, **requests[name]))
+        rows = REPORTS[name](reports, **requests[name])
+        return name, Replace(rows.orderBy(*_order(name, rows)) if name in ORDERS else rows)
 
     warehouse.commit(dict(concurrently(warehouse.spark, build, requests)))
     return stacked(
@@ -250,5 +284,5 @@ def run_school_day(
     intake.record_review_calls(warehouse, lines)
     intake.record_autotest_calls(warehouse, lines)
     intake.admit_xp(warehouse)
-    intake.settle_ledger(warehouse)
+    settle_ledger(warehouse)
     return run_reports(warehouse, today, requests)

@@ -10,13 +10,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.queries import loading, quality, retail, school, streams
+from tillmark.queries import calling, loading, quality, retail, school, streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: query
-    for module in (retail, school, loading, quality, streams)
+    for module in (retail, school, loading, quality, streams, calling)
     for name, query in vars(module).items()
     if inspect.isfunction(query) and query.__module__ == module.__name__ and name[0] != "_"
 }

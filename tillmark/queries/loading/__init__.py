@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.plans import intake
 from tillmark.plans.exports import DELIMITED, export
+from tillmark.plans.ledger import settle_ledger
 from tillmark.plans.loading import load, stage_feeds
-from tillmark.plans.retail import publish_views, refresh_history
+from tillmark.plans.refresh import refresh_history
+from tillmark.plans.retail import publish_views
+from tillmark.plans.school_history import load_history
 from tillmark.queries.standard import ANALYSIS_DATE, NEXT_ANALYSIS_DATE, trial_warehouse
 from tillmark.schemas import RETAIL_FEEDS, RETAIL_TABLES, SCHOOL_FEEDS, SCHOOL_TABLES
 from tillmark.scratch import scratch_folder
@@ -43,6 +46,12 @@ def peer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(warehouse, warehouse["import_lines"], SCHOOL_FEEDS)
 
 
+def school_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up an empty school from the stored history under all rules; return each row's verdict."""
+    school = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return load_history(school, Warehouse(spark, data_dir))
+
+
 def customers_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the waiting cards and purchases, then publish profiles for the next analysis date."""
     warehouse = trial_warehouse(spark, data_dir)
@@ -88,7 +97,7 @@ def ingest_autotest_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a point per review start into the stored transfers; return the merged ledger."""
-    return intake.settle_ledger(trial_warehouse(spark, data_dir))
+    return settle_ledger(trial_warehouse(spark, data_dir))
 
 
 def review_intake(spark: SparkSession, data_dir: str) -> DataFrame:

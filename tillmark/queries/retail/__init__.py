@@ -3,11 +3,26 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tillmark.operators.retail import customers, groups, history, learning, offers, products
+from pyspark.sql import functions as F
+
+from tillmark.operators.retail import (
+    baskets,
+    customers,
+    groups,
+    history,
+    learning,
+    offers,
+    products,
+)
 from tillmark.operators.retail.facts import PAIR
 from tillmark.plans.analysis import RetailAnalysis
-from tillmark.plans.retail import publish_offers, publish_views, run_offers, settle_offers
+from tillmark.plans.retail import (
+    plan_campaign,
+    publish_offers,
+    publish_views,
+    run_offers,
+    settle_offers,
+)
 from tillmark.queries.standard import (
     ANALYSIS_DATE,
     CHURN_FORECAST_TIME,
@@ -15,6 +30,7 @@ from tillmark.queries.standard import (
     OFFERS,
     PERIOD_TARGET,
     PREVIOUS_ANALYSIS_DATE,
+    SCENARIO_LIMITS,
     trial_warehouse,
 )
 from tillmark.reading import Reading
@@ -130,6 +146,20 @@ def group_margin_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.join(margins, list(PAIR), "left")
 
 
+def basket_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each purchase, the groups that its customer was buying at the time but left out."""
+    analysis = RetailAnalysis(Warehouse(spark, data_dir), ANALYSIS_DATE, shared=True)
+    analysis.compute("busy", "sales")
+    return analysis.basket_gaps()
+
+
+def daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put purchases and lines in matching buckets, and total them per store and day from there."""
+    warehouse, names = trial_warehouse(spark, data_dir), ["card_transactions", "receipt_lines"]
+    warehouse.put_in_buckets(names)
+    return baskets.daily_store_sales(*(warehouse[name] for name in names))
+
+
 def best_margin_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product with the largest unit margin in each store and group."""
     tables = Warehouse(spark, data_dir)
@@ -219,6 +249,14 @@ def retail_offer_run_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_offers(trial_warehouse(spark, data_dir), ANALYSIS_DATE, OFFERS, Reading.SPEC)
 
 
+def offer_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the reach, depth and cost of the rewards under 60 settings of their limits."""
+    scenarios = spark.range(1).drop("id")
+    for name, values in SCENARIO_LIMITS.items():
+        scenarios = scenarios.withColumn(name, F.explode(F.lit(values)))
+    return plan_campaign(trial_warehouse(spark, data_dir), scenarios, OFFERS.reward, ANALYSIS_DATE)
+
+
 def offer_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the purchase that met each offer's condition in the campaign, and its reward."""
     warehouse = trial_warehouse(spark, data_dir)

@@ -1,10 +1,13 @@
 """Reports on checks, XP, points, friends and attendance."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmark.plans.school import SchoolReports, run_reports, run_school_day
+from tillmark.operators.stacking import stacked
+from tillmark.plans.school import SchoolReports, read_report, run_reports, run_school_day
 from tillmark.queries.standard import DAILY_REPORTS, TODAY, trial_warehouse
 from tillmark.reading import Reading
+from tillmark.session import concurrently
 from tillmark.sources.warehouse import Warehouse
 
 
@@ -17,6 +20,27 @@ def peer_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports(trial_warehouse(spark, data_dir), TODAY, DAILY_REPORTS)
 
 
+def ordered_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five sorted reports, and return each row with its place as it is read back."""
+    amounts = {
+        "points_balance": "points_change",
+        "top_task_per_day": "check_count",
+        "block_completers": "bigint(NULL)",
+        "most_friends": "friends_count",
+        "total_xp": "xp",
+    }
+    warehouse = trial_warehouse(spark, data_dir)
+    run_reports(warehouse, TODAY, {name: DAILY_REPORTS[name] for name in amounts})
+
+    def read_back(name: str) -> DataFrame:
+        labels = {"report": F.lit(name), "amount": F.expr(amounts[name])}
+        return read_report(warehouse, name).withColumns(labels)
+
+    return stacked(concurrently(spark, read_back, amounts), fill_missing=True).select(
+        "report", "row_no", "peer", "task", "check_date", "check_id", "amount"
+    )
+
+
 def school_intake_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in all waiting school lines, publish the daily reports, and return the scorecards."""
     warehouse, requests = trial_warehouse(spark, data_dir), DAILY_REPORTS | {"peer_scorecard": {}}
@@ -105,6 +129,11 @@ def task_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports(spark, data_dir).task_depth()
 
 
+def task_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each peer's remaining route to the end of every branch, with the next task and its XP."""
+    return _reports(spark, data_dir).task_routes()
+
+
 def points_signed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger per pair, signed by who received more, and net of the reverse pair."""
     return _reports(spark, data_dir).points_signed()

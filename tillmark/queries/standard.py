@@ -25,6 +25,12 @@ OFFERS = OfferSettings(
     RewardLimits(max_churn=3, max_discount_share=70, margin_share=30),
     CrossSellLimits(groups=5, max_churn=3, max_stability=0.5, max_sku_share=100, margin_share=30),
 )
+# The values of the reward limits that are compared, in every combination.
+SCENARIO_LIMITS = {
+    "churn_limit": [1, 2, 3, 5, 10],
+    "share_limit": [30, 50, 70, 100],
+    "margin_share": [10, 20, 30],
+}
 
 TODAY = date(2023, 3, 11)
 DAILY_REPORTS = {

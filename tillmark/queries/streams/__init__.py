@@ -9,11 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.operators.admission import ACCEPTED
 from tillmark.operators.retail.groups import customer_summaries
+from tillmark.plans.intake import XP_QUARANTINE, XP_TABLE
+from tillmark.plans.ledger import LEDGER
 from tillmark.plans.retail import VIEWS
 from tillmark.queries.standard import NEXT_ANALYSIS_DATE, trial_warehouse
 from tillmark.schemas import TABLES
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming import retail, school
+from tillmark.streaming import calls, durations, retail, school, sessions
 from tillmark.streaming.arrivals import holders_table
 from tillmark.streaming.runner import read_stream
 
@@ -31,14 +33,19 @@ def _caught_up(
 
 def stream_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points ledger, kept current from a stream of review events."""
-    return _caught_up(spark, data_dir, "check_events", school.keep_ledger)[school.LIVE_LEDGER]
+    return _caught_up(spark, data_dir, "check_events", school.keep_ledger)[LEDGER].drop("link_id")
+
+
+def stream_school_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each streamed review and autotest call, what it paid, and its check's fate."""
+    return calls.call_outcomes(_caught_up(spark, data_dir, "import_lines", calls.record_calls))
 
 
 def stream_xp_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every XP claim, accepted or refused as it arrived."""
     tables = _caught_up(spark, data_dir, "check_events", school.gate_xp)
-    accepted = tables[school.LIVE_XP].withColumn("verdict", F.lit(ACCEPTED))
-    return accepted.unionByName(tables[school.LIVE_XP_QUARANTINE])
+    accepted = tables[XP_TABLE].withColumn("verdict", F.lit(ACCEPTED))
+    return accepted.unionByName(tables[XP_QUARANTINE])
 
 
 def stream_review_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +58,18 @@ def stream_campus_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(spark, data_dir, "time_tracking", school.keep_presence)[school.LIVE_PRESENCE]
 
 
+def stream_review_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each review took, or whether it is over an hour overdue, from a stream of events."""
+    tables = _caught_up(spark, data_dir, "check_events", durations.keep_durations)
+    return tables[durations.DURATIONS].select(*durations.REPORTED)
+
+
+def stream_campus_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each peer's sessions on campus, which a pause of over eight hours ends, from a stream."""
+    tables = _caught_up(spark, data_dir, "time_tracking", sessions.keep_sessions)
+    return tables[sessions.LIVE_SESSIONS]
+
+
 def stream_import_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New purchases, loaded once per id from a stream of file lines."""
     tables = _caught_up(spark, data_dir, "import_lines", retail.import_transactions)

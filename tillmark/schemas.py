@@ -1,6 +1,6 @@
 """The declared layout of every table and feed. Nothing is ever inferred from the data."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from tillmark.functions.fields import (
@@ -21,9 +21,6 @@ P2P, AUTOTEST, XP = "p2p", "autotest", "xp"
 FRIEND, RECOMMENDATION, POINTS = "friend", "recommendation", "points"
 ENTRY, EXIT = 1, 2
 
-# The settled points of each pair of peers. Its pairs are numbered among the links.
-LEDGER = "ledger"
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -31,10 +28,10 @@ class Layout:
 
     ``parents`` maps a column to the table whose key it must match. ``loose_parents`` are audited
     in the same way, but a load does not enforce them. ``rules`` maps the name of a fault to the
-    SQL condition that sound rows meet; as in SQL, a null passes. ``shares_keys_with`` names a
-    derived table whose keys no new row may take.
+    SQL condition that sound rows meet; as in SQL, a null passes.
 
-    Stored files are split by ``partitioned_by``, or else sorted by ``sorted_by`` or the key.
+    A warehouse splits the files by ``partitioned_by``, or into buckets by ``bucket_by``. It tells
+    Spark's planner of the buckets of ``clustered`` tables, which then join without a shuffle.
     """
 
     name: str
@@ -44,13 +41,9 @@ class Layout:
     parents: Mapping[str, str] = field(default_factory=dict)
     loose_parents: Mapping[str, str] = field(default_factory=dict)
     rules: Mapping[str, str] = field(default_factory=dict)
-    shares_keys_with: str | None = None
     partitioned_by: str | None = None
-    sorted_by: str | None = None
-
-    @property
-    def looked_up_by(self) -> str | None:
-        return self.sorted_by or self.key
+    bucket_by: Sequence[str] = ()
+    clustered: bool = False
 
     @property
     def ddl(self) -> str:
@@ -77,6 +70,7 @@ RETAIL_TABLES = _by_name(
         },
         delimiter="\t",
         key="customer_card_id",
+        bucket_by=["customer_card_id"],
     ),
     Layout(
         "product_grid",
@@ -94,6 +88,7 @@ RETAIL_TABLES = _by_name(
         },
         delimiter="\t",
         parents={"sku_id": "product_grid"},
+        bucket_by=["sku_id"],
     ),
     Layout(
         "card_transactions",
@@ -107,6 +102,8 @@ RETAIL_TABLES = _by_name(
         delimiter="\t",
         key="transaction_id",
         parents={"customer_card_id": "cards"},
+        bucket_by=["transaction_id"],
+        clustered=True,
     ),
     Layout(
         "receipt_lines",
@@ -120,7 +117,8 @@ RETAIL_TABLES = _by_name(
         },
         delimiter="\t",
         parents={"transaction_id": "card_transactions", "sku_id": "product_grid"},
-        sorted_by="transaction_id",
+        bucket_by=["transaction_id"],
+        clustered=True,
     ),
 )
 
@@ -140,7 +138,13 @@ RETAIL_SETTINGS = _by_name(
 )
 
 SCHOOL_TABLES = _by_name(
-    Layout("peers", {"nickname": TEXT, "birthday": DATE}, delimiter=" ", key="nickname"),
+    Layout(
+        "peers",
+        {"nickname": TEXT, "birthday": DATE},
+        delimiter=" ",
+        key="nickname",
+        bucket_by=["nickname"],
+    ),
     Layout(
         "tasks",
         {"title": TEXT, "parent_task": TEXT, "max_xp": LONG},
@@ -156,6 +160,7 @@ SCHOOL_TABLES = _by_name(
         key="check_id",
         parents={"peer": "peers"},
         loose_parents={"task": "tasks"},
+        bucket_by=["check_id"],
     ),
     Layout(
         "check_events",
@@ -176,7 +181,7 @@ SCHOOL_TABLES = _by_name(
             "bad_status": f"status IN {STATUSES}",
             "negative_xp": "xp_amount >= 0",
         },
-        sorted_by="check_id",
+        bucket_by=["check_id"],
     ),
     Layout(
         "peer_links",
@@ -185,7 +190,6 @@ SCHOOL_TABLES = _by_name(
         key="link_id",
         parents={"peer1": "peers", "peer2": "peers"},
         rules={"bad_kind": f"kind IS NOT NULL AND kind IN {(FRIEND, RECOMMENDATION, POINTS)}"},
-        shares_keys_with=LEDGER,
     ),
     Layout(
         "time_tracking",

@@ -42,3 +42,8 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list
             for item in items
         ]
         return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """The results of calling all ``steps`` concurrently."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -1,179 +1,221 @@
-"""How a table lies in Parquet folders: a base, and a few layers of later changes.
+"""Tables as partitioned Parquet, and the ways in which a job can change one.
 
-Every row of a layer carries the number of the change that wrote it. So layers can be merged
-freely, and it is still known which row is the newest and which rows a job has not seen.
+Every write makes one new partition, ``_batch=<id>``. A table that is looked up or updated by key
+is partitioned further, into ``_bucket=<hash of the key>``. An update rewrites the buckets that it
+touches, by an anti-join and a union, and the others keep their files. A lookup reads the buckets
+that it touches, by dynamic partition pruning. Reading a whole table is a plain scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field, replace
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import KW_ONLY, dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.files import Folder
 from tillmark.operators.stacking import stacked
-from tillmark.schemas import STORED
+from tillmark.schemas import STORED, Layout
+from tillmark.scratch import materialize_measuring
+from tillmark.sources.clustered import read_clustered, write_clustered
 
-# No table has more layers than this, which bounds both its manifest entry and its scan.
-MAX_LAYERS = 16
+# The session setting that says how many buckets a newly written table gets.
+BUCKETS_SETTING = "spark.tillmark.buckets"
+_FEWEST_BUCKETS = 16
 
-_CHANGE, _REMOVED = "_change", "_removed"
+BATCH, _BUCKET = "_batch", "_bucket"
+
+# Folders of batches, each whole (None) or with those of its buckets that still count.
+Folders = dict[str, list[int] | None]
 
 
 @dataclass(frozen=True)
-class Replace:
-    """The table becomes these rows. If they will be looked up or upserted, name their ``key``."""
+class Change:
+    """New ``rows`` for a table. A table that is written anew gets its buckets by ``key``.
+
+    ``follows`` names the inputs that the table has now taken in completely, their changes in the
+    same commit included. ``note`` is a small value that is kept with the table.
+    """
 
     rows: DataFrame
     key: Sequence[str] = ()
+    _: KW_ONLY
+    follows: Sequence[str] = ()
+    note: Any = None
 
 
-@dataclass(frozen=True)
-class Append:
-    """The rows are added. If the table has a key, theirs must be new."""
+class Replace(Change):
+    """The table becomes these rows."""
 
-    rows: DataFrame
 
+class Rewrite(Replace):
+    """The table's own rows, written anew as one batch."""
 
-class Log(Append):
-    """An append that does not depend on the stored rows, so other jobs may append meanwhile."""
+
+class Append(Change):
+    """The rows are added, and no stored file is touched."""
 
 
 @dataclass(frozen=True)
-class Upsert:
-    """The rows, one per ``key``, take the place of stored rows with that key. Null matches null.
+class Upsert(Change):
+    """The rows take the place of the stored rows with their ``key``. Null matches null.
 
-    Stored rows with one of the other keys in ``removed`` go.
+    Stored rows with the key of a ``removed`` row go too. The buckets go by ``bucket_by`` if that
+    is given, and it must then have one value for each key.
     """
 
-    rows: DataFrame
-    key: Sequence[str]
     removed: DataFrame | None = None
+    bucket_by: Sequence[str] = ()
 
 
-Change = Replace | Append | Upsert
+def bucket_count(spark: SparkSession) -> int:
+    """The configured number of buckets, or else one for each core."""
+    chosen = spark.conf.get(BUCKETS_SETTING, None)
+    return int(chosen or max(spark.sparkContext.defaultParallelism, _FEWEST_BUCKETS))
 
 
 @dataclass(frozen=True)
 class Table:
     """One state of a table.
 
-    ``changes`` counts the layers ever written. ``edition`` differs whenever stored rows were
-    changed, and stays the same while rows are only appended.
+    ``edition`` differs whenever stored rows were changed, and stays while rows are only appended.
+    ``follows`` has the edition and the number of folders of each input that it has taken in.
     """
 
     name: str
-    columns: list[str]
-    ddl: str
-    base: str | None = None
-    layers: list[str] = field(default_factory=list)
-    key: list[str] = field(default_factory=list)
-    changes: int = 0
+    types: dict[str, str]
+    folders: Folders = field(default_factory=dict)
+    bucket_by: list[str] = field(default_factory=list)
+    buckets: int = 0
     edition: str | None = None
+    follows: dict[str, list] = field(default_factory=dict)
+    note: Any = None
 
     @classmethod
-    def declared(cls, name: str, base: str | None = None) -> Table:
-        return cls(name, list(STORED[name].fields), STORED[name].ddl, base, edition=base)
-
-    @property
-    def _day_column(self) -> str | None:
-        return STORED[self.name].partitioned_by if self.name in STORED else None
+    def declared(cls, name: str, folder: str | None = None) -> Table:
+        types = {column: kind.sql_type for column, kind in STORED[name].fields.items()}
+        return cls(name, types, {folder: None} if folder else {}, edition=folder)
 
     @property
-    def _order(self) -> list[str]:
-        """What files are sorted by, so that their statistics let a lookup skip most pages."""
-        declared = STORED[self.name].looked_up_by if self.name in STORED else None
-        return [declared] if declared else self.key
-
-    def _scan(self, spark: SparkSession, paths: Sequence[str], ddl: str) -> DataFrame:
-        reader = spark.read.schema(ddl)
-        if not paths:
+    def layout(self) -> Layout:
+        return STORED.get(self.name) or Layout(self.name, {}, delimiter="")
+
+    def _bucket(self) -> Column:
+        key = (F.col(name).cast(self.types[name]) for name in self.bucket_by)
+        return F.pmod(F.hash(*key), F.lit(self.buckets))
+
+    def visible(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.types))
+
+    def scan(self, spark: SparkSession) -> DataFrame:
+        """The rows with their partition columns, which ``visible`` takes off."""
+        ddl = ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
+        ddl += f", {BATCH} string, {_BUCKET} int"
+        by_root = defaultdict(list)
+        for folder, buckets in self.folders.items():
+            root, _, name = folder.rpartition("/")
+            by_root[root] += [f"{name}/{_BUCKET}={it}" for it in buckets] if buckets else [name]
+
+        def read(root: str, names: Sequence[str]) -> DataFrame:
+            if self.buckets and self.layout.clustered:
+                return read_clustered(spark, root, names, ddl, self.bucket_by, self.buckets)
+            options = {"basePath": root} if names[0].startswith(BATCH) else {}
+            return spark.read.load([f"{root}/{it}" for it in names], "parquet", ddl, **options)
+
+        if not by_root:
             # Marked as empty, it lets the optimizer drop whatever is joined to it.
-            return reader.parquet().where(F.lit(False))
-        # Spark takes partitioned folders only one at a time.
-        return stacked(map(reader.parquet, paths)) if self._day_column else reader.parquet(*paths)
-
-    def _scan_layers(self, spark: SparkSession, layers: Sequence[str]) -> DataFrame:
-        return self._scan(spark, layers, f"{self.ddl}, {_CHANGE} int, {_REMOVED} boolean")
-
-    def _newest(self, spark: SparkSession, layers: Sequence[str], keys: Column) -> DataFrame:
-        """The rows of these layers, without those that a later one among them overrides."""
-        rows = self._scan_layers(spark, layers).where(keys)
-        if not self.key or len(layers) < 2:
-            return rows
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc(_CHANGE)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*(f"`{name}`" for name in self.columns))
-
-    def read(self, spark: SparkSession, keys: Column | None = None) -> DataFrame:
-        """The table's rows; with ``keys``, a condition on the key, only those that meet it."""
-        keys = F.lit(True) if keys is None else keys
-        rows = self._visible(self._scan(spark, [self.base] if self.base else [], self.ddl))
-        if not self.layers:
-            return rows.where(keys)
-        newer = self._newest(spark, self.layers, keys)
-        if self.key:
-            same = [F.col(f"stored.{it}").eqNullSafe(F.col(f"newer.{it}")) for it in self.key]
-            rows = rows.alias("stored").join(newer.alias("newer"), same, "left_anti")
-        return rows.where(keys).union(self._visible(newer.where(F.isnull(_REMOVED))))
-
-    def appended_after(self, spark: SparkSession, change: int) -> DataFrame:
-        layers = self.layers[max(len(self.layers) - (self.changes - change), 0) :]
-        return self._visible(self._scan_layers(spark, layers).where(F.col(_CHANGE) > change))
-
-    def _store(self, rows: DataFrame, path: str) -> str:
-        if self._day_column:
-            by_day = rows.hint("rebalance", self._day_column)
-            by_day.write.partitionBy(self._day_column).parquet(path)
-        else:
-            (rows.sortWithinPartitions(*self._order) if self._order else rows).write.parquet(path)
-        return path
-
-    def _compacted(self, spark: SparkSession, path: str) -> Table:
-        """Merge the newest layers, back to the oldest that is no larger than all after it.
-
-        The base joins in only when upserts add up to its size. A row is thus rewritten about once
-        for each doubling of the table, and what is large and untouched stays where it is.
-        """
-        folders = [self.base, *self.layers] if self.key and self.base else self.layers
-        sizes = [Folder(spark, folder).size() for folder in folders]
-        outgrown = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
-        merged = folders[next(outgrown, -2) :]
-        whole = self.base in merged
-        rows = self.read(spark) if whole else self._newest(spark, merged, F.lit(True))
-        spread = rows.repartitionByRange(*self._order) if self._order else rows.hint("rebalance")
-        self._store(spread, path)
-        if whole:
-            return replace(self, base=path, layers=[], edition=path)
-        return replace(self, layers=[*self.layers[: -len(merged)], path])
-
-    def with_layer(self, path: str) -> Table:
-        return replace(self, layers=[*self.layers, path], changes=self.changes + 1)
-
-    def after(self, change: Append | Upsert, new_folder: Callable[[], str]) -> Table:
-        """Write the change as a layer, and return the table that has it."""
-        rows, table = change.rows, self
-        if len(self.layers) >= MAX_LAYERS:
-            table = self._compacted(rows.sparkSession, new_folder())
-        path = new_folder()
+            return spark.read.schema(ddl).parquet().where(F.lit(False))
+        return stacked(read(*item) for item in by_root.items())
+
+    def near(self, scanned: DataFrame, keys: DataFrame) -> DataFrame:
+        """The ``scanned`` rows of the buckets that ``keys`` fall in; all, if they do not tell."""
+        if self.buckets and set(self.bucket_by) <= set(keys.columns):
+            # Spark prunes partitions only by a side that is broadcast and has a filter.
+            touched = keys.select(self._bucket().alias(_BUCKET)).where(f"{_BUCKET} >= 0").distinct()
+            scanned = scanned.join(F.broadcast(touched), _BUCKET, "left_semi")
+        return self.visible(scanned)
+
+    def rows_in(self, spark: SparkSession, folders: Folders) -> DataFrame:
+        return self.visible(replace(self, folders=folders).scan(spark))
+
+    def after(self, change: Change, folder: str) -> Table:
+        """Write the change to the new ``folder``, and return the table that has it."""
         if isinstance(change, Upsert):
-            table = replace(table, key=list(change.key), edition=path)
-            if change.removed is not None:
-                gone = change.removed.select(*change.key, F.lit(True).alias(_REMOVED))
-                rows = rows.unionByName(gone, allowMissingColumns=True)
-        numbered = rows.withColumn(_CHANGE, F.lit(self.changes + 1))
-        return table.with_layer(table._store(numbered, path))
-
-    @classmethod
-    def made_by(cls, name: str, change: Change, new_folder: Callable[[], str]) -> Table:
-        """Write the change, and return a table that has nothing else."""
-        table = cls(name, change.rows.columns, change.rows.schema.toNullable().toDDL())
-        if isinstance(change, Append):
-            return table.after(change, new_folder)
-        table = replace(table, key=list(change.key))
-        path = table._store(change.rows, new_folder())
-        return replace(table, base=path, edition=path)
+            return self._upserted(change, folder)
+        if isinstance(change, Append) and self.folders:
+            return replace(self, folders=self.folders | self._store(change.rows, folder))
+        edition = self.edition if isinstance(change, Append) else folder
+        return self._made_of(change.rows, change.key, folder, edition)
+
+    def _made_of(
+        self, rows: DataFrame, key: Sequence[str], folder: str, edition: str | None
+    ) -> Table:
+        types = {column.name: column.dataType.simpleString() for column in rows.schema}
+        bucket_by = list(key or self.layout.bucket_by)
+        buckets = bucket_count(rows.sparkSession) if bucket_by else 0
+        table = replace(self, types=types, bucket_by=bucket_by, buckets=buckets, edition=edition)
+        return replace(table, folders=table._store(rows, folder))
+
+    def _store(self, rows: DataFrame, folder: str, *in_place: DataFrame) -> dict[str, None]:
+        """Write one batch. Rebalancing gives a small partition one file, and splits a hot one.
+
+        Rows that come from the large files of buckets are written ``in_place``, without a shuffle.
+        """
+        rows, day = self.visible(rows), self.layout.partitioned_by
+        if not self.buckets:
+            (rows.hint("rebalance", day) if day else rows).write.parquet(folder, partitionBy=day)
+            return {folder: None}
+        moving, *staying = (it.withColumn(_BUCKET, self._bucket()) for it in (rows, *in_place))
+        dealt = stacked([moving.hint("rebalance", _BUCKET), *staying])
+        if self.layout.clustered:
+            write_clustered(dealt, folder, _BUCKET, self.bucket_by, self.buckets)
+        else:
+            ordered = dealt.sortWithinPartitions(_BUCKET, *self.bucket_by)
+            ordered.write.parquet(folder, partitionBy=_BUCKET)
+        is_filled = any(Folder(rows.sparkSession, folder).partition_values(_BUCKET))
+        return {folder: None} if is_filled else {}
+
+    def _split(self, spark: SparkSession, touched: set[int]) -> tuple[Folders, Folders]:
+        """The folders of the ``touched`` buckets, and those of all the others."""
+        stale, kept = {}, {}
+        for batch, listed in self.folders.items():
+            held = set(listed or map(int, Folder(spark, batch).partition_values(_BUCKET)))
+            for folders, buckets in ((stale, held & touched), (kept, held - touched)):
+                if buckets:
+                    folders[batch] = listed if buckets == held else sorted(buckets)
+        return stale, kept
+
+    def _upserted(self, change: Upsert, folder: str) -> Table:
+        spark, bucket_by = change.rows.sparkSession, list(change.bucket_by or change.key)
+        if not self.folders:
+            return self._made_of(change.rows, bucket_by, folder, folder)
+        named = [self.visible(change.rows)]
+        if change.removed is not None:
+            named.append(change.removed.select(*{*change.key, *bucket_by}))
+        if bucket_by != self.bucket_by:
+            others = _without(self.rows_in(spark, self.folders), change.key, named)
+            return self._made_of(others.unionByName(named[0]), bucket_by, folder, folder)
+
+        measured = (materialize_measuring(rows, F.collect_set(self._bucket())) for rows in named)
+        named, touched = zip(*measured, strict=True)
+        if not any(touched):
+            return self
+        stale, kept = self._split(spark, set().union(*touched))
+        stored = replace(self, folders=stale).scan(spark)
+        # The rows of files too small to be worth opening join the new rows, so files stay few.
+        is_small = F.col("_metadata.file_size") < spark._jconf.filesOpenCostInBytes()
+        small, large = (
+            _without(self.visible(stored.where(it)), change.key, named)
+            for it in (is_small, ~is_small)
+        )
+        written = self._store(small.unionByName(named[0]), folder, large)
+        return replace(self, folders=kept | written, edition=folder)
+
+
+def _without(stored: DataFrame, key: Sequence[str], named: Sequence[DataFrame]) -> DataFrame:
+    keys = stacked(rows.select(*key) for rows in named)
+    same = [F.col(f"stored.{it}").eqNullSafe(F.col(f"named.{it}")) for it in key]
+    return stored.alias("stored").join(keys.alias("named"), same, "left_anti")

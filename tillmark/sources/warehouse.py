@@ -1,6 +1,6 @@
 """Named Parquet tables that jobs change together or not at all.
 
-A job writes its rows to new folders and then commits one small manifest that lists the folders
+A job writes its rows to new folders and then commits one small manifest that points to the folders
 of every table. Readers follow the newest manifest, so they never see half a job, and a job that
 stops early has changed nothing. No file is ever overwritten or deleted.
 """
@@ -8,18 +8,21 @@ stops early has changed nothing. No file is ever overwritten or deleted.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Iterable, Mapping
+from copy import copy
+from dataclasses import asdict, dataclass, field, replace
+from itertools import islice
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.files import Folder
-from tillmark.operators.probing import Probe
+from tillmark.operators.skew import lookup
 from tillmark.schemas import STORED
 from tillmark.session import concurrently
-from tillmark.sources.tables import Change, Log, Replace, Table
+from tillmark.sources.tables import BATCH, Append, Change, Replace, Rewrite, Table
 
 
 class ConflictError(RuntimeError):
@@ -47,19 +50,27 @@ class _State:
         return {name for name, now in (self.tables | self.notes).items() if now != then.get(name)}
 
 
+Watcher = Callable[["Warehouse", set[str]], None]
+
+# For each session, the folder whose tables its views show, and what keeps those views current.
+_watchers: WeakKeyDictionary[SparkSession, tuple[str, Watcher]] = WeakKeyDictionary()
+
+
 class Warehouse:
     """The tables under ``folder``, as they were when it was opened or last committed to.
 
     A table that no job has written here is read from the warehouse at ``source``, or, without
     one, from ``folder/<name>.parquet`` with its declared schema. So a plain folder of Parquet
     tables is a warehouse, and a job can be tried on top of it without touching it.
+
+    Jobs that add to one table side by side each write a part of it, named ``<table>/<job>``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, str(folder))
         self._state = self._newest_state()
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[str, tuple[Table, DataFrame]] = {}
         source = source or self._state.source
         is_elsewhere = source and Folder(spark, str(source)).path != self.folder.path
         self._source = Warehouse(spark, source) if is_elsewhere else None
@@ -73,112 +84,159 @@ class Warehouse:
         """What jobs have recorded with their commits, such as how far a stream has come."""
         return self._state.notes
 
+    def note_on(self, name: str) -> Any:
+        """The note that was written with a table, if there is one."""
+        table = self._find(name)
+        return table and table.note
+
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None
 
     def __getitem__(self, name: str) -> DataFrame:
         """The table's rows. Its files are listed once, so every use sees the same state."""
-        if name not in self._opened:
-            self._opened.setdefault(name, self._table(name).read(self.spark))
-        return self._opened[name]
+        table, scanned = self._open(name)
+        return table.visible(scanned)
 
     def get(self, name: str) -> DataFrame | None:
         """The table's rows, or None if there is no such table."""
         return self[name] if name in self else None
 
-    def matching(self, name: str, probe: Probe) -> DataFrame:
-        """The rows that have one of the probe's values, from only the pages that can hold them."""
-        table = self._find(name) or Table.declared(name)
-        on_key = probe.may_match() if probe.column in table.key else None
-        return probe.matches(table.read(self.spark, on_key))
+    def or_empty(self, name: str) -> DataFrame:
+        """A declared table, without rows if it does not exist yet, as before its first load."""
+        return self[name] if name in self else Table.declared(name).rows_in(self.spark, {})
+
+    def near(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows of only those buckets that can hold one of ``keys``, to be joined to them."""
+        if name not in self:
+            return self.or_empty(name)
+        table, scanned = self._open(name)
+        return table.near(scanned, keys)
+
+    def matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows that equal a row of ``keys`` in all its columns. ``keys`` is read twice."""
+        keys = keys.dropna()
+        rows = self.near(name, keys)
+        return lookup(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
+    def in_matching_buckets(self, *names: str) -> bool:
+        """Whether these tables can be joined on the key of their buckets without a shuffle."""
+        counts = {it and it.layout.clustered and it.buckets for it in map(self._find, names)}
+        return len(counts) == 1 and all(counts)
 
     def pin(self, names: Iterable[str]) -> None:
         """List the files of these tables now, so that none that arrive later is seen."""
         for name in names:
             self.get(name)
 
-    def or_empty(self, name: str) -> DataFrame:
-        """A declared table, without rows if it does not exist yet, as before its first load."""
-        return self[name] if name in self else Table.declared(name).read(self.spark)
-
     def reopened(self) -> Warehouse:
         """This warehouse as it is now, with what other jobs have committed since it was opened."""
         return Warehouse(self.spark, self.folder.path, self._source and self._source.folder.path)
 
+    def completed(self, names: Iterable[str]) -> Warehouse:
+        """This state for reading, with an empty table for each of ``names`` that it lacks."""
+        whole, lacking = copy(self), {it: Table.declared(it) for it in names if it not in self}
+        whole._state = replace(self._state, tables=lacking | self._state.tables)
+        whole._opened = dict(self._opened)
+        return whole
+
     def names(self) -> list[str]:
         """All tables that can be read here, the source's included."""
-        inherited = self._source.names() if self._source else STORED
-        return sorted(name for name in {*self._state.tables, *inherited} if name in self)
+        written = {name.partition("/")[0] for name in self._written()}
+        return sorted(name for name in {*written, *STORED} if name in self)
 
-    def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
-        for name in self.names():
-            self[name].createOrReplaceTempView(name)
+    def register_views(self, then: Watcher | None = None) -> None:
+        """Make every table available to ``spark.sql`` under its name.
 
-    def appended_since(self, derived: str) -> dict[str, DataFrame] | None:
-        """The rows appended to each input of the table ``derived`` since that was last committed.
+        The views follow every later commit that this session makes to the folder. ``then`` is
+        called now and after each of those, with the warehouse and the names of the changed tables.
+        """
+
+        def show(tables: Warehouse, names: set[str]) -> None:
+            for name in names:
+                tables[name].createOrReplaceTempView(name)
+            if then:
+                then(tables, names)
+
+        show(self, set(self.names()))
+        _watchers[self.spark] = self.folder.path, show
+
+    def grown_since(self, derived: str) -> set[str] | None:
+        """The inputs of the table ``derived`` that have got more rows since it took them in.
 
-        None means that it must be rebuilt: it has no bookmark, or an input was changed by
+        None means that it must be rebuilt: it follows nothing, or an input was changed by
         something other than an append.
         """
+        then = self._find(derived).follows if derived in self else {}
+        now = {name: _bookmark(self._find(name)) for name in then}
+        if not then or any(now[name][0] != edition for name, (edition, _) in then.items()):
+            return None
+        return {name for name in then if now[name] != then[name]}
+
+    def appended_since(self, derived: str) -> dict[str, DataFrame] | None:
+        """Each input's batches that ``derived`` has not taken in; None as in ``grown_since``."""
+        if self.grown_since(derived) is None:
+            return None
         added = {}
-        for name, (edition, change) in self.notes.get(f"bookmark:{derived}", {}).items():
-            table = self._find(name) or Table.declared(name)
-            if table.edition != edition:
-                return None
-            added[name] = table.appended_after(self.spark, change)
-        return added or None
+        for name, (_, seen) in self._find(derived).follows.items():
+            if table := self._find(name) or (name in STORED and Table.declared(name)):
+                unseen = dict(islice(table.folders.items(), seen, None))
+                added[name] = table.rows_in(self.spark, unseen)
+        return added
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table ``name`` for every job that opens this warehouse; return it."""
         self.commit({name: Replace(rows)})
         return self[name]
 
-    def commit(
-        self,
-        changes: Mapping[str, Change],
-        notes: Mapping[str, Any] | None = None,
-        bookmarks: Mapping[str, Iterable[str]] | None = None,
-    ) -> None:
+    def rewrite(self, names: Iterable[str]) -> None:
+        """Write each table anew as one batch, with the number of buckets that is now configured."""
+        parts = [part for name in names for part in self._parts(name) or [name]]
+        self.commit({name: Rewrite(self[name], self._find(name).bucket_by) for name in parts})
+
+    def put_in_buckets(self, names: Iterable[str]) -> None:
+        """Rewrite those of the tables that should have buckets and are still plain files."""
+        tables = filter(None, map(self._find, names))
+        if plain := [it.name for it in tables if it.layout.bucket_by and not it.buckets]:
+            self.rewrite(plain)
+
+    def commit(self, changes: Mapping[str, Change], notes: Mapping[str, Any] | None = None) -> None:
         """Apply all ``changes`` and record ``notes`` in one step.
 
-        ``bookmarks`` maps a changed table to the inputs that it has now taken in completely, these
-        changes included; see ``appended_since``. Jobs that change different tables may commit side
-        by side. If another job has changed one of these, ``ConflictError`` is raised instead.
+        Jobs that change different tables may commit side by side. If another job has changed one
+        of these, ``ConflictError`` is raised instead.
         """
         written = concurrently(self.spark, lambda item: self._write(*item), changes.items())
         tables, notes = dict(zip(changes, written, strict=True)), dict(notes or {})
-        for name in changes:
-            inputs = (bookmarks or {}).get(name, ())
-            if inputs or f"bookmark:{name}" in self.notes:
-                states = {source: tables.get(source) or self._find(source) for source in inputs}
-                notes[f"bookmark:{name}"] = {
-                    source: [table.edition, table.changes] if table else [None, 0]
-                    for source, table in states.items()
-                }
-        logs = {name for name, change in changes.items() if isinstance(change, Log)}
-        base = self._state
-        while not self._try_commit(base, tables, notes):
-            newer = self._newest_state()
-            theirs = newer.changed_since(base)
-            if newer.version == base.version or theirs & ({*tables, *notes} - logs):
+        for name, change in changes.items():
+            table = tables[name]
+            if not isinstance(change, Append | Rewrite):
+                table = replace(table, follows={}, note=None)
+            follows = {it: _bookmark(tables.get(it) or self._find(it)) for it in change.follows}
+            note = table.note if change.note is None else change.note
+            tables[name] = replace(table, follows=follows or table.follows, note=note)
+
+        base, source = self._state, self._source and self._source.folder.path
+        while True:
+            state = _State(base.version + 1, source, base.tables | tables, base.notes | notes)
+            try:
+                self.folder.create_text(_manifest(state.version), json.dumps(asdict(state)))
+                break
+            except FileExistsError:
+                newer = self._newest_state()
+            theirs = newer.changed_since(base) & {*tables, *notes}
+            if theirs or newer.version == base.version:
                 raise ConflictError(f"could not commit to {self.folder.path}; changed: {theirs}")
-            for name in theirs & logs:
-                tables[name] = newer.tables[name].with_layer(tables[name].layers[-1])
             base = newer
+        self._adopt(state)
 
-    def _try_commit(self, base: _State, tables: dict[str, Table], notes: dict[str, Any]) -> bool:
-        """Write the manifest that follows ``base``, unless another job has written it first."""
-        source = self._source and self._source.folder.path
-        state = _State(base.version + 1, source, base.tables | tables, base.notes | notes)
-        try:
-            self.folder.create_text(_manifest(state.version), json.dumps(asdict(state), indent=1))
-        except FileExistsError:
-            return False
-        for name in state.changed_since(self._state):
-            self._opened.pop(name, None)
+    def _adopt(self, state: _State) -> None:
+        parts = state.changed_since(self._state) & state.tables.keys()
+        changed = {name.partition("/")[0] for name in parts}
+        self._opened = {name: self._opened[name] for name in self._opened.keys() - changed - parts}
         self._state = state
-        return True
+        watched, show = _watchers.get(self.spark, (None, None))
+        if watched == self.folder.path:
+            show(self, changed)
 
     def _newest_state(self) -> _State:
         """Versions have no gaps, so a galloping search finds the last without a listing."""
@@ -190,29 +248,39 @@ class Warehouse:
                 stride //= 2
         return _State.parse(self.folder.read_text(_manifest(version))) if version else _State()
 
+    def _written(self) -> dict[str, Table]:
+        return (self._source._written() if self._source else {}) | self._state.tables
+
+    def _parts(self, name: str) -> dict[str, Table]:
+        return {part: it for part, it in self._written().items() if part.startswith(f"{name}/")}
+
     def _find(self, name: str) -> Table | None:
-        if name in self._state.tables:
-            return self._state.tables[name]
+        if table := self._written().get(name):
+            return table
+        if parts := list(self._parts(name).values()):
+            return replace(parts[0], folders={it: None for part in parts for it in part.folders})
         if self._source:
             return self._source._find(name)
         if name in STORED and self.folder.holds(f"{name}.parquet"):
             return Table.declared(name, f"{self.folder.path}/{name}.parquet")
         return None
 
-    def _table(self, name: str) -> Table:
-        table = self._find(name)
-        if table is None:
-            raise KeyError(f"no table {name!r} in {self.folder.path}")
-        return table
+    def _open(self, name: str) -> tuple[Table, DataFrame]:
+        if name not in self._opened:
+            table = self._find(name)
+            if table is None:
+                raise KeyError(f"no table {name!r} in {self.folder.path}")
+            self._opened.setdefault(name, (table, table.scan(self.spark)))
+        return self._opened[name]
 
     def _write(self, name: str, change: Change) -> Table:
-        def new_folder() -> str:
-            return f"{self.folder.path}/{name}/v{self.version + 1:08d}-{uuid4().hex[:12]}"
+        batch = f"{BATCH}=v{self.version + 1:08d}-{uuid4().hex[:12]}"
+        stored = self._find(name) or Table(name, {})
+        return stored.after(change, f"{self.folder.path}/{name}/{batch}")
+
 
-        stored = self._find(name)
-        if stored is None or isinstance(change, Replace):
-            return Table.made_by(name, change, new_folder)
-        return stored.after(change, new_folder)
+def _bookmark(table: Table | None) -> list:
+    return [table.edition, len(table.folders)] if table else [None, 0]
 
 
 def _manifest(version: int) -> str:

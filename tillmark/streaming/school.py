@@ -1,21 +1,20 @@
 """School tables kept current as events arrive.
 
 None of these has a watermark: an event counts however late it comes, so the results depend neither
-on the order of arrival nor on how it is cut into batches. A batch reads only those parts of the
-stored tables that can hold its keys.
+on the order of arrival nor on how it is cut into batches. A batch reads and rewrites only the
+buckets of the stored tables that its keys fall in.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.operators.probing import Probe
-from tillmark.operators.school import attendance, experience, points, reviews
-from tillmark.plans.intake import LIVE_LEDGER, LIVE_XP, LIVE_XP_QUARANTINE
+from tillmark.operators.school import attendance, experience, reviews
+from tillmark.plans.intake import CLAIM_KEY, XP_QUARANTINE, XP_TABLE
+from tillmark.plans.ledger import LEDGER, Settlement
 from tillmark.scratch import materialize
-from tillmark.sources.tables import Append, Replace, Upsert
+from tillmark.sources.tables import Append, Change, Upsert
 from tillmark.sources.warehouse import Warehouse
-from tillmark.streaming.runner import merged_into, start
+from tillmark.streaming.runner import start
 
 LIVE_OUTCOMES = "live_outcomes"
 LIVE_PRESENCE = "live_presence"
@@ -24,36 +23,36 @@ LIVE_PRESENCE = "live_presence"
 def keep_ledger(
     events: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Open ``live_ledger`` once from the stored transfers, then add a point per review start."""
-    total = F.sum("points_amount").alias("points_amount")
-    # A batch's pairs are looked up by who pays, because one reviewer may be in very many pairs.
-    key = points.PAIR[::-1]
-    current = warehouse.reopened()
-    if LIVE_LEDGER not in current:
-        entries = points.ledger_entries(current["peer_links"])
-        current.commit({LIVE_LEDGER: Replace(entries.groupBy(*points.PAIR).agg(total), key)})
+    """Pay a point into ``ledger`` for each arriving review start that it has not counted."""
 
-    def step(tables: Warehouse, batch: DataFrame) -> dict[str, Upsert]:
-        checks = tables.matching("checks", Probe(batch, "check_id"))
-        paid = points.payments(points.review_starts(batch), checks).groupBy(*key).agg(total)
-        return {LIVE_LEDGER: Upsert(merged_into(tables, LIVE_LEDGER, paid, key, [total]), key)}
+    def step(tables: Warehouse, batch: DataFrame) -> dict[str, Change]:
+        return Settlement(tables, streamed=batch).changes()
 
-    return start(events, warehouse, LIVE_LEDGER, step, every)
+    return start(events, warehouse, LEDGER, step, every, ["checks"])
 
 
 def gate_xp(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each claim to ``live_xp`` or ``live_xp_quarantine``, going by the stored checks."""
+    """Add each claim to ``xp`` or ``xp_quarantine``, going by the stored checks and events.
 
-    def step(tables: Warehouse, claims: DataFrame) -> dict[str, Append]:
-        claimed = Probe(claims, "check_id")
-        outcomes = reviews.review_outcomes(
-            tables.matching("checks", claimed), tables.matching("check_events", claimed)
-        )
+    A claim that has been judged before gets its new verdict in place of the old.
+    """
+    judged_by, verdict_tables = ["checks", "check_events"], (XP_TABLE, XP_QUARANTINE)
+
+    def step(tables: Warehouse, batch: DataFrame) -> dict[str, Change]:
+        claims = materialize(batch.distinct())
+        stored = (tables.matching(name, claims.select("check_id")) for name in judged_by)
+        outcomes = reviews.review_outcomes(*stored)
         decided = materialize(experience.with_xp_verdict(claims, outcomes, tables["tasks"]))
-        valid, invalid = experience.accepted_and_refused(decided)
-        return {LIVE_XP: Append(valid), LIVE_XP_QUARANTINE: Append(invalid)}
+        parts = dict(zip(verdict_tables, experience.accepted_and_refused(decided), strict=True))
+        ids = claims.select(*CLAIM_KEY)
+        if all(name not in tables or tables.matching(name, ids).isEmpty() for name in parts):
+            return {name: Append(rows, CLAIM_KEY) for name, rows in parts.items()}
+        return {
+            name: Upsert(rows, CLAIM_KEY, removed=ids, note=tables.note_on(name))
+            for name, rows in parts.items()
+        }
 
-    return start(experience.xp_claims(events), warehouse, "xp_gate", step, every)
+    return start(experience.xp_claims(events), warehouse, "xp_gate", step, every, judged_by)
 
 
 def keep_outcomes(
@@ -63,12 +62,12 @@ def keep_outcomes(
 
     def step(tables: Warehouse, states: DataFrame) -> dict[str, Upsert]:
         states = materialize(states)
-        checks = tables.matching("checks", Probe(states, "check_id"))
+        checks = tables.matching("checks", states.select("check_id"))
         changed = reviews.with_outcome(checks.join(states, "check_id"))
         return {LIVE_OUTCOMES: Upsert(changed, ["check_id"])}
 
     states = reviews.stage_states(reviews.stage_events(events))
-    return start(states, warehouse, LIVE_OUTCOMES, step, every)
+    return start(states, warehouse, LIVE_OUTCOMES, step, every, ["checks"])
 
 
 def keep_presence(
