@@ -1,6 +1,8 @@
 """The masked-word model is a proper distribution, and learns from both sides of a word."""
 
 import math
+import string
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -76,6 +78,60 @@ def test_every_word_is_scored_and_no_text_sees_its_neighbours(unruly, model):
     assert set(values(scored.where("n_tokens = 0"), "pseudo_perplexity")) == {(None,)}
 
 
+def test_scores_equal_a_word_by_word_forward_pass(spark):
+    # Every word has a count of its own, so the ranks do not hang on ties.
+    dice, names = Random(1), [f"{'wXq'[at % 3]}{at}{'.' * (at % 5 == 0)}" for at in range(150)]
+    counts = Counter({word: 150 - rank for rank, word in enumerate(names)})
+    words = dice.sample(list(counts.elements()), counts.total())
+    texts = [" ".join(words[at : at + 100]) for at in range(0, len(words), 100)]
+    settings = ModelSettings(embedded=135, vocabulary=140, batch_words=512)
+    model = MaskedWordModel.fit(documents(spark, texts), settings)
+
+    def spelling(word):
+        begins = (7 * ord(word[0]) + ord(word[1])) % 32
+        return 64 * word[0].isupper() + 32 * (word[-1] in string.punctuation) + begins
+
+    def numbered(word, own):
+        return 128 + names.index(word) if word in names[:own] else spelling(word)
+
+    def log_softmax(number, hidden, choice):
+        logits = model.network.weights[number] @ hidden + model.network.biases[number, :, 0]
+        return logits[choice] - math.log(sum(map(math.exp, logits)))
+
+    def likelihood(text):
+        total, edge = 0.0, 128 + 135
+        symbols = [edge, edge, *(numbered(word, 135) for word in text.split()), edge, edge]
+        for at, word in enumerate(text.split()):
+            around = enumerate(symbols[at : at + 2] + symbols[at + 3 : at + 5])
+            hidden = np.tanh(sum(model.network.embeddings[n * (edge + 1) + it] for n, it in around))
+            group, member = divmod(numbered(word, 128), 16)
+            total += log_softmax(16, hidden, group) + log_softmax(group, hidden, member)
+            if word not in names[:128]:
+                alike = sum(counts[it] for it in names[128:] if spelling(it) == spelling(word))
+                total += math.log(max(counts[word], 1) / (alike + 1))
+        return total
+
+    asked = [*texts[:5], " ".join([*names[120:], "unheard", "Of!"])]
+    scored = values(model.score(documents(spark, asked)), "doc_id", "pseudo_log_likelihood")
+    assert [total for _, total in scored] == pytest.approx(list(map(likelihood, asked)), rel=1e-4)
+
+
+def test_the_split_of_the_input_changes_no_weight_and_no_score(spark):
+    dice, settings = Random(2), ModelSettings(shard_words=3000, folds=2, batch_words=256)
+    docs = documents(spark, [paired_text(dice) for _ in range(300)])
+    few, many = (MaskedWordModel.fit(docs.repartition(count), settings) for count in (4, 48))
+    assert np.array_equal(few.network.parameters, many.network.parameters)
+    scores = values(few.score(docs.repartition(4)), "*"), values(many.score(docs), "*")
+    assert np.allclose(*scores, rtol=1e-6)
+
+
+def test_carried_columns_may_have_the_working_names(spark, model):
+    names = "_number", "_gain", "_terms", "_0", "a.b", "n_tokens"
+    docs = documents(spark, ["some words"], **{name: [name] for name in names})
+    scored = model.score(docs, carry=docs.columns).first()
+    assert scored[:8] == (0, "some words", *names[:-1], 2)
+
+
 def test_models_of_odd_and_of_no_documents_still_score(unruly, no_documents):
     for corpus in (unruly, no_documents):
         model = MaskedWordModel.fit(corpus, ModelSettings(vocabulary=50, folds=1))

@@ -14,26 +14,25 @@ dropped. Shingles are compared by 56-bit hashes.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.documents import rows_with_keys
 from tillmark.llm.ragged import Ragged
 from tillmark.llm.set_trie import SetTrie
 from tillmark.llm.shingle_order import ordered_shingles
+from tillmark.llm.tasks import shuffles_released
 from tillmark.operators.graph import connected_components
 from tillmark.operators.skew import lookup
 from tillmark.scratch import materialize
 
 # A set weighs this much more than its tokens, which bounds the number of sets in a tile.
 _SET_WEIGHT = 256
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -51,17 +50,6 @@ class JoinSettings:
             raise ValueError(f"not a possible join: {self}")
 
 
-@contextmanager
-def _shuffles_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each step's shuffle as soon as the step's result is written."""
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-
-
 def _matches(seats: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray]]:
     stored, probing = (seats[role].to_numpy() for role in ("stored", "probing"))
     tokens, sizes = Ragged.of_lists(seats["tokens"]), seats["size"].to_numpy()
@@ -104,7 +92,7 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, settings: JoinSettings = JoinSettings()):
         self._settings = settings
-        with _shuffles_released(docs.sparkSession):
+        with shuffles_released(docs.sparkSession):
             self._rows = materialize(
                 ordered_shingles(
                     docs, settings.shingle_words, settings.threshold, settings.lane_bytes
@@ -244,7 +232,7 @@ class JaccardJoin:
         A component is all rows that chains of links connect, and is named after its smallest id,
         null last. ``kept`` marks the row with that id, and ``key`` tells rows apart.
         """
-        with _shuffles_released(self._rows.sparkSession):
+        with shuffles_released(self._rows.sparkSession):
             nodes = self._sets.selectExpr("set_id AS node", "fingerprint", "first_key", "copies")
             members = nodes.join(
                 connected_components(nodes.select("node"), self._spanning_links()), "node"

@@ -6,9 +6,10 @@ the others share one with the words that are spelled alike. Every word of the co
 trained on and scored by its own count: tasks hold the counts of the frequent words, and those of
 all others are joined to the documents.
 
-Training is local descent with averaging: each task improves a copy of the network on its own
-documents, and the changes are averaged on the executors. The corpus is cut into a few folds, and
-each fold starts from the average that the one before reached.
+Training is local descent with averaging. Documents are dealt into shards, and ordered there, by
+their hash. Each shard improves a copy of the network, and the changes are averaged on the
+executors. The shards take turns in a few folds, and each fold starts from the average that the one
+before reached. So the model depends on the documents, and not on how the input is split.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.llm.documents import column
 from tillmark.llm.ragged import Ragged
-from tillmark.llm.tasks import map_texts, most_frequent, summed_vector, term_counts
+from tillmark.llm.tasks import map_texts, most_frequent, summed_over_shards, term_counts
 from tillmark.llm.window_network import NetworkShape, WindowNetwork
 from tillmark.llm.words import PUNCTUATION_DROPPED, split_words, translated
 from tillmark.operators.skew import lookup
@@ -35,11 +37,12 @@ _SPELLINGS = 128
 _RESOLUTION = 2.0**-16
 # The logs of joined counts are summed as whole multiples of this, which add up alike in any order.
 _LOG_RESOLUTION = 2.0**-26
+_SCORES = ("n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """``embedded`` words have their own embedding.
+    """``embedded`` words have their own embedding, and a training shard about ``shard_words``.
 
     Tasks hold the counts of ``vocabulary`` words, which spares those a join and changes no score.
     """
@@ -49,7 +52,8 @@ class ModelSettings:
     fan: int = 16
     embedded: int = 1024
     vocabulary: int = 1 << 17
-    folds: int = 3
+    shard_words: int = 1 << 19
+    folds: int = 6
     epochs: int = 1
     batch_words: int = 4096
     learning_rate: float = 0.15
@@ -173,20 +177,23 @@ class MaskedWordModel:
         )
         network = WindowNetwork.untrained(shape, vocabulary.slot_counts, settings.seed)
         model = cls(vocabulary, network, settings)
+        shards = int(vocabulary.slot_counts.sum()) // settings.shard_words + 1
         for epoch in range(settings.epochs):
-            fold_of_row = F.pmod(F.xxhash64("doc_id", F.lit(epoch)), F.lit(settings.folds))
-            for fold in range(settings.folds):
-                model = model._trained_on(docs.where(fold_of_row == fold))
+            turn = F.xxhash64("doc_id", "text", F.lit(epoch))
+            dealt = docs.select(F.pmod(turn, F.lit(shards)), turn, "text")
+            dealt = dealt.toDF("shard", "turn", "text")
+            for fold in range(min(settings.folds, shards)):
+                model = model._trained_on(dealt.where(F.col("shard") % settings.folds == fold))
         return model
 
-    def _trained_on(self, docs: DataFrame) -> Self:
+    def _trained_on(self, shards: DataFrame) -> Self:
         start = self.network.parameters
-        summed = summed_vector(docs, self._local_change, len(start) + 1)
+        summed = summed_over_shards(shards, self._local_change, len(start) + 1)
         moved = start + summed[:-1] * _RESOLUTION / max(summed[-1], 1)
         return type(self)(self.vocabulary, WindowNetwork(self.network.shape, moved), self.settings)
 
     def _local_change(self, chunks: Iterator[pa.Array]) -> np.ndarray:
-        """What AdaGrad changes in one task, times its number of steps; then that number."""
+        """What AdaGrad changes in one shard, times its number of steps; then that number."""
         network = WindowNetwork(self.network.shape, self.network.parameters)
         squares, steps = np.ones_like(network.parameters), 0
         for texts in chunks:
@@ -223,7 +230,8 @@ class MaskedWordModel:
     def score(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Per row: ``n_tokens``, ``pseudo_log_likelihood`` in nats and ``pseudo_perplexity``.
 
-        A text without words has likelihood 0 and a null perplexity.
+        A text without words has likelihood 0 and a null perplexity. A result takes the place of a
+        carried column of its name.
         """
 
         def measure(texts):
@@ -235,12 +243,11 @@ class MaskedWordModel:
 
         totals = "n_tokens long, pseudo_log_likelihood double"
         schema = f"{totals}, _terms array<long>, _repeats array<long>"
+        carried = {f"_{at}": name for at, name in enumerate(carry) if name.lower() not in _SCORES}
+        rows = docs.select(*(column(name).alias(it) for it, name in carried.items()), "text")
         # Ids may be null or repeated, so rows get numbers of their own, which storing them fixes.
-        measured = materialize(
-            map_texts(docs, measure, schema, carry).withColumn(
-                "_number", F.monotonically_increasing_id()
-            )
-        )
+        measured = map_texts(rows, measure, schema, rows.columns[:-1])
+        measured = materialize(measured.withColumn("_number", F.monotonically_increasing_id()))
         unlisted = measured.select("_number", F.inline(F.arrays_zip("_terms", "_repeats")))
         log_count = F.rint(F.log("count") / _LOG_RESOLUTION).cast("long")
         gains = (
@@ -249,10 +256,6 @@ class MaskedWordModel:
             .agg((F.sum(F.col("repeats") * log_count) * _LOG_RESOLUTION).alias("_gain"))
         )
         likelihood = F.col("pseudo_log_likelihood") + F.zeroifnull("_gain")
-        scored = (
-            measured.join(gains, "_number", "left")
-            .withColumn("pseudo_log_likelihood", likelihood)
-            .drop("_number", "_terms", "_repeats", "_gain")
-        )
-        per_word = F.try_divide("pseudo_log_likelihood", "n_tokens")
-        return scored.withColumn("pseudo_perplexity", F.exp(-per_word))
+        scores = F.col("n_tokens"), likelihood, F.exp(-F.try_divide(likelihood, "n_tokens"))
+        scored = measured.join(gains, "_number", "left").select(*carried, *scores)
+        return scored.toDF(*carried.values(), *_SCORES)

@@ -3,6 +3,9 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 from weakref import WeakSet
 
@@ -16,11 +19,13 @@ from pyspark.sql.types import StructType
 
 from tillmark.llm.documents import column, text_or_empty
 from tillmark.llm.ragged import Ragged, bounded_runs, offsets_of
+from tillmark.operators.skew import shuffle_partitions
 from tillmark.scratch import lasting_file
 
 # A task holds working arrays for about this much text at a time, or for one longer text.
 CHUNK_BYTES = 1 << 21
 _VECTOR_SLICE = 1 << 10
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _contexts_with_library = WeakSet()
 
@@ -37,6 +42,17 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(spark.sparkContext)
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each step's shuffle as soon as the step's result is written."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
 def valid_text() -> Column:
     """``text``, empty for null and with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(text_or_empty())
@@ -101,14 +117,52 @@ def summed_vector(
     add up alike in any order, so a rerun gives the same sum.
     """
 
+    def of_task(batches):
+        return summarise(chunk.columns[-1] for chunk in in_chunks(batches, CHUNK_BYTES))
+
+    return _summed(docs.select(valid_text()), of_task, size)
+
+
+def summed_over_shards(
+    docs: DataFrame, summarise: Callable[[Iterator[pa.Array]], np.ndarray], size: int
+) -> np.ndarray:
+    """``summed_vector`` with one summary for each ``shard``, of its texts in order of ``turn``.
+
+    A shard comes in the same chunks whichever task it goes to, and whatever else that task gets.
+    """
+
+    def of_task(batches):
+        chunks = in_chunks(batches, CHUNK_BYTES)
+        rows = (row for chunk in chunks for row in zip(*chunk.to_pydict().values(), strict=True))
+        shards = (_gathered(map(itemgetter(1), own)) for _, own in groupby(rows, itemgetter(0)))
+        return sum(map(summarise, shards), np.zeros(size, np.int64))
+
+    # Adaptive execution would merge the partitions by their bytes, which understate their work.
+    dealt = docs.repartition(shuffle_partitions(docs), "shard")
+    ordered = dealt.sortWithinPartitions("shard", "turn")
+    return _summed(ordered.select("shard", valid_text()), of_task, size)
+
+
+def _gathered(texts: Iterable[str]) -> Iterator[pa.Array]:
+    chunk, size = [], 0
+    for text in texts:
+        if size >= CHUNK_BYTES:
+            yield pa.array(chunk)
+            chunk, size = [], 0
+        chunk.append(text)
+        size += len(text) + 1
+    yield pa.array(chunk)
+
+
+def _summed(rows: DataFrame, of_task: Callable[[Iterator], np.ndarray], size: int) -> np.ndarray:
     def work(batches):
-        vector = summarise(chunk.columns[-1] for chunk in in_chunks(batches, CHUNK_BYTES))
+        vector = of_task(batches)
         if vector.any():
             firsts = np.arange(0, size, _VECTOR_SLICE)
             yield firsts, Ragged(vector, np.append(firsts, size)).as_lists()
 
     sums = (
-        map_batches(docs.select(valid_text()), work, "first long, slice array<long>")
+        map_batches(rows, work, "first long, slice array<long>")
         .repartition("first")
         .select("first", F.posexplode("slice"))
         .groupBy("first", "pos")
