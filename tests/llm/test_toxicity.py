@@ -1,16 +1,20 @@
 """The classifier finds insults, and not the groups they aim at. All sentences are made up."""
 
+from collections import Counter
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import LONG_TEXT, documents, in_order, prose, unruly_rows, values
+from tillmark.llm import toxicity
 from tillmark.llm.documents import labelled_sample
 from tillmark.llm.identities import IdentitySwapper
 from tillmark.llm.paired_logistic import SparseRows, fit_paired_logistic, sigmoid
 from tillmark.llm.toxicity import THRESHOLD, ToxicityModel, TrainingSettings
+from tillmark.llm.words import hash_spans
 
 NEUTRAL_MENTIONS = ["my gay neighbour bakes bread", "the Muslim students sang"]
 
@@ -62,6 +66,53 @@ def test_the_fit_meets_the_conditions_of_the_minimum():
     assert slopes[weights > 0] == pytest.approx(0, abs=1e-5)
 
 
+def plain_features(text):
+    words = text.split()
+    return Counter(words + [it[:size] for it in words for size in range(4, 9) if len(it) > size])
+
+
+def test_the_working_set_ends_at_the_dense_fit_over_all_features(spark, monkeypatch):
+    dice, insults = Random(7), ["nitwit", "blockhead", "blockheads", "oaf", "lout", "dunce"]
+    labels = np.array([int(at % 3 == 0) for at in range(150)])
+    texts = [
+        " ".join(prose(dice, 12, 90) + [dice.choice(["gay", "deaf"]), dice.choice(insults)] * rude)
+        for rude in [*labels[:-9], *1 - labels[-9:]]
+    ]
+    swaps = [(text, it) for text in texts for it in IdentitySwapper().counterfactuals(text)]
+    names = sorted(plain_features(" ".join(texts + [it for _, it in swaps])))
+
+    def row(text):
+        counts = plain_features(text)
+        return np.log1p([counts[name] for name in names])
+
+    dense, moves = np.array(list(map(row, texts))), np.array([row(b) - row(a) for a, b in swaps])
+    weights, intercept, penalty = np.zeros(len(names)), 0.0, moves.T @ moves
+    for _ in range(30_000):
+        errors = sigmoid(dense @ weights + intercept) - labels
+        slopes = dense.T @ errors + 1 + 0.2 * weights + penalty @ weights
+        weights = np.maximum(weights - 0.005 * slopes, 0)
+        intercept -= 0.005 * (errors.sum() + sigmoid(intercept) - 0.1)
+
+    monkeypatch.setattr(toxicity, "_GROWTH", 8)
+    settings = TrainingSettings(pairing=1, lasso=1, ridge=0.2, tolerance=1e-5)
+    model = ToxicityModel.fit(documents(spark, texts), labels_of(spark, labels), settings)
+    lengths, spelled = np.array(list(map(len, names))), "".join(names).encode()
+    hashes = hash_spans(np.frombuffer(spelled, np.uint8), lengths.cumsum() - lengths, lengths)
+    places = model.features.get_indexer(hashes.view(np.int64))
+    assert np.append(model.weights, 0)[places] == pytest.approx(weights, abs=2e-3)
+    assert model.intercept == pytest.approx(intercept, abs=2e-3) and len(model.weights) > 16
+
+
+def test_hundreds_of_unevenly_frequent_insults_are_all_learned(spark):
+    dice = Random(9)
+    insults = ["".join(dice.choices(ascii_lowercase, k=10)) for _ in range(400)]
+    said = [[it] for at, it in enumerate(insults) for _ in range((8, 12)[at % 2])] + [[]] * 8000
+    texts = [" ".join(prose(dice, 10) + words) for words in said]
+    model = ToxicityModel.fit(documents(spark, texts), labels_of(spark, map(len, said)))
+    found = scores(spark, model, [" ".join([*prose(dice, 10), it]) for it in ["kind", *insults]])
+    assert found[0] < THRESHOLD < min(found[1:])
+
+
 def test_pairing_clears_neutral_mentions_that_a_plain_fit_flags(spark, biased, model):
     plain = ToxicityModel.fit(*biased, TrainingSettings(pairing=0))
     assert min(scores(spark, plain, NEUTRAL_MENTIONS)) > THRESHOLD

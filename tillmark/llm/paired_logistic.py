@@ -30,6 +30,12 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
+def base_logit(positives: int, examples: int) -> float:
+    """The best intercept while all weights are zero."""
+    rate = (positives + 0.1) / (examples + 1)
+    return float(np.log(rate / (1 - rate)))
+
+
 def fit_paired_logistic(
     examples: SparseRows,
     labels: np.ndarray,
@@ -44,8 +50,7 @@ def fit_paired_logistic(
     They minimise the summed log-loss, plus ``lasso`` times the weights, plus half of ``ridge``
     times their squares, plus half of ``pairing`` times the squared scores of ``differences``.
     """
-    weights, rate = np.zeros(examples.shape[1]), (labels.sum() + 0.1) / (len(labels) + 1)
-    intercept = np.log(rate / (1 - rate))
+    weights, intercept = np.zeros(examples.shape[1]), base_logit(labels.sum(), len(labels))
     logits, gaps = np.full(len(labels), intercept), np.zeros(differences.shape[0])
     columns = list(zip(examples.by_column(), differences.by_column(), strict=True))
 

@@ -6,9 +6,13 @@ change in its score is penalised (counterfactual logit pairing: Garg et al., 201
 
 The features are lower-cased words and their first few bytes, which stand in for stems. Weights
 are sparse and never negative, so no amount of harmless text around an insult hides it.
+
+The lasso chooses among all features of the labelled sample, through a working set. The weights of
+that set are fitted, Spark works out the slope of the loss along every other feature, and the
+features that would lower it join the set. When none would, the fit is that over all features.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
@@ -21,30 +25,42 @@ from pyspark.sql import functions as F
 
 from tillmark.llm.documents import labelled_sample
 from tillmark.llm.identities import IdentitySwapper
-from tillmark.llm.paired_logistic import SparseRows, fit_paired_logistic, sigmoid
+from tillmark.llm.paired_logistic import SparseRows, base_logit, fit_paired_logistic, sigmoid
 from tillmark.llm.ragged import Ragged
-from tillmark.llm.tasks import CHUNK_BYTES, in_chunks, map_batches, map_texts, valid_text
+from tillmark.llm.tasks import (
+    CHUNK_BYTES,
+    in_chunks,
+    map_batches,
+    map_texts,
+    shuffles_released,
+    valid_text,
+)
 from tillmark.llm.words import PUNCTUATION_DROPPED, hash_spans, split_words
 from tillmark.scratch import materialize
 
 THRESHOLD = 0.3
 _STEM_BYTES = range(4, 9)
+# The working set grows by this many features at a time, or by its own size if that is more.
+_GROWTH = 1024
+# Slopes are summed as whole multiples of this, which add up alike in any order.
+_RESOLUTION = 2.0**-24
 # No-break spaces, guillemets, inverted marks, and the dashes, quotes and ellipsis of typeset text.
 _TYPESET_PUNCTUATION = r"[\x{A0}\x{A1}\x{AB}\x{BB}\x{BF}\x{2000}-\x{2027}]"
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The classifier is fitted on at most ``max_rows`` labelled texts and ``max_features``.
+    """The classifier is fitted on at most ``max_rows`` labelled texts, with all their features.
 
-    Those two bound what the fit holds in memory. ``pairing`` weighs the counterfactual penalty.
+    ``pairing`` weighs the counterfactual penalty. ``tolerance`` is how far from zero a step or a
+    slope may be at the end of the fit.
     """
 
     max_rows: int = 20_000
-    max_features: int = 1024
     pairing: float = 1.0
     lasso: float = 1.0
     ridge: float = 0.2
+    tolerance: float = 1e-3
     swapper: IdentitySwapper = field(default_factory=IdentitySwapper)
 
 
@@ -60,43 +76,66 @@ def _features(texts: pa.Array) -> list[Ragged]:
     return [kind.with_values(kind.values.view(np.int64)) for kind in kinds]
 
 
-def _design(texts: pa.Array, features: pd.Index) -> SparseRows:
-    """For each text, the logarithm of one more than its count of each of ``features``."""
-    cells = []
-    for kind in _features(texts):
+def _design(texts: pa.Array, features: pd.Index | None = None) -> tuple[pd.Index, SparseRows]:
+    """``features``, by default all that occur, and the log of one more than each text's counts."""
+    kinds, cells = _features(texts), []
+    if features is None:
+        features = pd.Index(pd.unique(np.concatenate([kind.values for kind in kinds])))
+    for kind in kinds:
         columns = features.get_indexer(kind.values)
         found = kind.with_values(columns).where(columns >= 0)
         cells.append(found.owners * len(features) + found.values)
     filled, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = np.divmod(filled, len(features))
-    return SparseRows(rows, columns, np.log1p(counts), (len(texts), len(features)))
-
-
-def _telling_features(sample: DataFrame, limit: int) -> pd.Index:
-    """The features that toxic texts hold most surprisingly often, by their likelihood ratio."""
-
-    def count(batches):
+    return features, SparseRows(rows, columns, np.log1p(counts), (len(texts), len(features)))
+
+
+def _swaps(
+    texts: pa.Array, swapper: IdentitySwapper, features: pd.Index | None = None
+) -> Iterator[tuple[pd.Index, SparseRows]]:
+    """For each text that names a group, how each of its counterfactuals changes its ``_design``."""
+    for text in texts.to_pylist():
+        if others := swapper.counterfactuals(text):
+            found, versions = _design(pa.array([text, *others]), features)
+            dense = np.zeros(versions.shape)
+            dense[versions.rows, versions.columns] = versions.values
+            moved = dense[1:] - dense[0]
+            yield found, SparseRows(*moved.nonzero(), moved[moved.nonzero()], moved.shape)
+
+
+def _promising_features(
+    sample: DataFrame, model: "ToxicityModel", settings: TrainingSettings
+) -> pd.Index:
+    """Features outside the model along which the loss falls, the greatest expected fall first."""
+
+    def derivatives(features: pd.Index, rows: SparseRows, labels: np.ndarray | None) -> list:
+        places = model.features.get_indexer(features)
+        scores = rows.times(np.append(model.weights, 0)[places])
+        if labels is None:
+            first, second = settings.pairing * scores, np.full(len(scores), settings.pairing)
+        else:
+            chances = sigmoid(model.intercept + scores)
+            first, second = chances - labels, chances * (1 - chances)
+        terms = rows.values * first[rows.rows], rows.values**2 * second[rows.rows]
+        sums = (np.bincount(rows.columns, np.rint(it / _RESOLUTION), len(features)) for it in terms)
+        return [np.asarray(column, np.int64)[places < 0] for column in (features, *sums)]
+
+    def work(batches):
         for chunk in in_chunks(batches, CHUNK_BYTES):
-            labels, kinds = chunk["label"].to_numpy(), _features(chunk["text"])
-            values, owners = zip(*((kind.values, kind.owners) for kind in kinds), strict=True)
-            held, _ = Ragged.of_owned(np.hstack(values), np.hstack(owners), len(labels)).counted()
-            codes, features = pd.factorize(held.values)
-            yield features, np.bincount(codes), np.bincount(codes, labels[held.owners])
-
-    rate = sample.agg(F.avg("label")).first()[0] or 0.0
-    texts, toxic = F.col("texts"), F.col("toxic")
-    evidence = sum(
-        F.zeroifnull(seen * F.log(F.try_divide(seen, texts * share)))
-        for seen, share in ((toxic, rate), (texts - toxic, 1 - rate))
-    )
-    best = (
-        map_batches(sample, count, "feature long, texts long, toxic long")
-        .groupBy("feature")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where((toxic > 1) & (toxic > rate * texts))
-        .orderBy(evidence.desc(), "feature")
-        .limit(limit)
-    )
+            yield derivatives(*_design(chunk["text"]), chunk["label"].to_numpy())
+            for swapped in _swaps(chunk["text"], settings.swapper):
+                yield derivatives(*swapped, labels=None)
+
+    slope = F.sum("slope") * _RESOLUTION + settings.lasso
+    fall = F.try_divide(slope * slope, F.sum("curvature") * _RESOLUTION + settings.ridge)
+    with shuffles_released(sample.sparkSession):
+        falling = materialize(
+            map_batches(sample, work, "feature long, slope long, curvature long")
+            .groupBy("feature")
+            .agg(slope.alias("slope"), fall.alias("fall"))
+            .where(F.col("slope") < -settings.tolerance)
+        )
+    best = falling.orderBy(F.desc("fall"), "feature").limit(max(_GROWTH, len(model.features)))
     return pd.Index(best.toArrow()["feature"].to_numpy())
 
 
@@ -107,19 +146,11 @@ def _training_rows(sample: DataFrame, features: pd.Index, swapper: IdentitySwapp
         parts = matrix.columns, matrix.values
         return [Ragged.of_owned(part, matrix.rows, matrix.shape[0]).as_lists() for part in parts]
 
-    def changes(text: str, others: list[str]) -> SparseRows:
-        versions = _design(pa.array([text, *others]), features)
-        dense = np.zeros(versions.shape)
-        dense[versions.rows, versions.columns] = versions.values
-        moved = dense[1:] - dense[0]
-        return SparseRows(*moved.nonzero(), moved[moved.nonzero()], moved.shape)
-
     def describe(batches):
         for chunk in in_chunks(batches, CHUNK_BYTES):
-            yield chunk["label"], *listed(_design(chunk["text"], features))
-            for text in chunk["text"].to_pylist():
-                if others := swapper.counterfactuals(text):
-                    yield pa.nulls(len(others), pa.int32()), *listed(changes(text, others))
+            yield chunk["label"], *listed(_design(chunk["text"], features)[1])
+            for _, changes in _swaps(chunk["text"], swapper, features):
+                yield pa.nulls(changes.shape[0], pa.int32()), *listed(changes)
 
     rows = map_batches(sample, describe, "label int, columns array<int>, values array<float>")
     # In an order of their own, the rows add up to the same model on every run.
@@ -147,24 +178,34 @@ class ToxicityModel:
         """
         labelled = labelled_sample(docs, labels, "toxic", settings.max_rows)
         sample = materialize(labelled.select("label", valid_text().alias("text")).distinct())
-        features = _telling_features(sample, settings.max_features)
+        toxic, texts = sample.agg(F.count_if(F.col("label") > 0), F.count("*")).first()
+        model = cls(pd.Index([], np.int64), np.zeros(0), base_logit(toxic, texts))
+        while len(more := _promising_features(sample, model, settings)):
+            model = cls._fitted_on(sample, model.features.append(more), settings)
+        is_used = model.weights > 0
+        return cls(model.features[is_used], model.weights[is_used], model.intercept)
+
+    @classmethod
+    def _fitted_on(cls, sample: DataFrame, features: pd.Index, settings: TrainingSettings) -> Self:
         rows = _training_rows(sample, features, settings.swapper)
         examples = rows.filter(rows["label"].is_valid())
-        weights, intercept = fit_paired_logistic(
+        fitted = fit_paired_logistic(
             _matrix(examples, len(features)),
             examples["label"].to_numpy(),
             _matrix(rows.filter(rows["label"].is_null()), len(features)),
             settings.lasso,
             settings.ridge,
             settings.pairing,
+            settings.tolerance,
         )
-        return cls(features[weights > 0], weights[weights > 0], intercept)
+        return cls(features, *fitted)
 
     def score(self, docs: DataFrame, carry: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Each row's ``score``, from 0 to 1, of its text alone. An empty text scores lowest."""
 
         def measure(texts):
-            return [sigmoid(self.intercept + _design(texts, self.features).times(self.weights))]
+            _, rows = _design(texts, self.features)
+            return [sigmoid(self.intercept + rows.times(self.weights))]
 
         return map_texts(docs, measure, "score double", carry)
 
