@@ -1,9 +1,11 @@
 """Small corpora. Every text, insult and address in these tests is made up for them."""
 
 import re
+import struct
 from random import Random
 
 import pyarrow as pa
+import xxhash
 from hypothesis import strategies
 from pyspark.sql import functions as F
 
@@ -36,6 +38,15 @@ def prose(dice: Random, length: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{dice.randrange(vocabulary)}" for _ in range(length)]
 
 
+def spark_hash(kinds, *values):
+    """Spark's ``xxhash64`` of ints (``i``), longs (``q``) and strings (``s``)."""
+    state = 42
+    for kind, value in zip(kinds, values, strict=True):
+        packed = value.encode() if kind == "s" else struct.pack(f"<{kind}", value)
+        state = xxhash.xxh64_intdigest(packed, state)
+    return state - (state >> 63 << 64)
+
+
 def documents(spark, texts, ids=None, **columns):
     """A table of ``texts`` in three partitions, numbered from 0 unless ``ids`` are given."""
     ids = pa.array(range(len(texts)) if ids is None else ids, pa.int64())

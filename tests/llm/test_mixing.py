@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import plan_of
-from tests.llm.corpora import documents, unruly_rows, values, words_of
+from tests.llm.corpora import documents, spark_hash, unruly_rows, values, words_of
 from tillmark.llm.mixing import MixSettings, SourceMix, capped_targets, permuted, weights_in_turn
 
 DICE = Random(8)
@@ -45,6 +45,33 @@ def test_the_excess_of_a_small_source_is_shared_again_until_none_is_above(spark)
     assert targets([10, 99, 99], [1e9, 1e-30, 3e-30], Fraction(100)) == pytest.approx([20, 20, 60])
 
 
+def plain_mix(source, target):
+    """A source's blocks: its shuffled full ones, then its short one, epoch by epoch."""
+    words = [it for at, text in enumerate(TEXTS) if SOURCES[at] == source for it in text.split()]
+    blocks, full = [words[at : at + 8] for at in range(0, len(words), 8)], len(words) // 8
+    for epoch in range(2):
+        key = spark_hash("iiq", 0, list(WEIGHTS).index(source), epoch)
+        for place in range(len(blocks)):
+            for turn in range(1, 49) if place < full else ():
+                partner = (spark_hash("qi", key, turn) - place) % full
+                place = partner if spark_hash("qiq", key, turn, max(place, partner)) < 0 else place
+            if taken := blocks[place][:target]:
+                target -= len(taken)
+                yield taken
+
+
+def test_the_blocks_equal_those_of_a_mix_in_plain_python(blocks):
+    sizes = Counter(own for text, own in zip(TEXTS, SOURCES, strict=True) for _ in text.split())
+    low, high = 0, sizes.total()
+    for _ in range(80):
+        middle = (low + high) / 2
+        targets = {name: min(weight * middle, 2 * sizes[name]) for name, weight in WEIGHTS.items()}
+        low, high = (middle, high) if sum(targets.values()) < 0.9 * sizes.total() else (low, middle)
+    for source, target in targets.items():
+        mixed = sorted(words for _, _, own, words in blocks if own == source)
+        assert mixed == sorted(plain_mix(source, round(target)))
+
+
 def test_weights_go_by_code_point_with_null_last(spark):
     docs = documents(spark, [""] * 5, source=[None, "a", "\U0001f600", "Ａ", "B"])
     weights = dict(values(weights_in_turn(docs, [3, 1, 2]), "source", "weight"))

@@ -1,7 +1,10 @@
 """Likelihood ratios tell prose from clutter, both as a sample and as a rule."""
 
 import math
+import re
+import string
 from collections import Counter
+from itertools import pairwise
 from random import Random
 
 import numpy as np
@@ -10,10 +13,10 @@ import pytest
 from hypothesis import given, settings, strategies
 from pyspark.sql import functions as F
 
-from tests.llm.corpora import documents, in_order, prose, unruly_rows, values, words_of
+from tests.llm.corpora import documents, in_order, prose, spark_hash, unruly_rows, values, words_of
 from tillmark.llm.importance import gumbel_noise, importance_sample
 from tillmark.llm.ngram_ratio import NgramRatio
-from tillmark.llm.quality_rules import apply_quality_rules, text_counts
+from tillmark.llm.quality_rules import QualityLimits, apply_quality_rules, text_counts
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 DICE = Random(6)
@@ -56,6 +59,39 @@ def test_the_ratio_of_a_worked_example(spark):
     assert log_weights == pytest.approx([3 * math.log(2 / 1.5), math.log(1 / 2), 0, 0])
 
 
+def test_the_sample_and_the_verdicts_equal_counting_in_plain_python(spark):
+    def features(text):
+        marks = re.escape(string.punctuation)
+        words = re.findall(rf"[{marks}]+|[^{marks}\s]+", text)
+        return [*words, *pairwise(words)]
+
+    dice = Random(1)
+    texts = [
+        "".join(word + dice.choices([" ", "|"], [9, at % 4 * 5])[0] for word in prose(dice, 55, 9))
+        for at in range(40)
+    ]
+    target, raw = (Counter(it for text in texts[::by] for it in features(text)) for by in (4, 1))
+    scale = target.total() / raw.total()
+    ratios = [
+        [math.log((target[it] + 16) / (raw[it] * scale + 16)) for it in features(text)]
+        for text in texts
+    ]
+    uniform = [spark_hash("iqs", 0, *row) % 2**64 / 2**64 for row in enumerate(texts)]
+    ranked = sorted(range(40), key=lambda at: math.log(-math.log(uniform[at])) - sum(ratios[at]))
+
+    docs = documents(spark, texts)
+    model = NgramRatio.fit(docs.where("doc_id % 4 = 0"), docs)
+    assert values(importance_sample(docs, model, 15), "draw", "doc_id", "log_weight", "kept") == [
+        (draw, at, pytest.approx(sum(ratios[at])), draw <= 15) for draw, at in enumerate(ranked, 1)
+    ]
+    judged = apply_quality_rules(docs, model, QualityLimits(min_words=1, min_log_ratio=-0.5))
+    verdicts = values(judged, "doc_id", "log_ratio", "kept")
+    assert verdicts == [
+        (at, pytest.approx(np.mean(own)), np.mean(own) >= -0.5) for at, own in enumerate(ratios)
+    ]
+    assert 10 <= sum(kept for *_, kept in verdicts) < 40
+
+
 def test_the_highest_noisy_priority_wins_in_proportion_to_its_weight(spark):
     draws = spark.range(30_000).select("id", F.explode(F.lit([1, 3, 6])).alias("weight"))
     priority = F.log("weight") + gumbel_noise("id", "weight")
