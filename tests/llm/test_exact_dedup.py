@@ -7,6 +7,7 @@ import pytest
 from tests.helpers import plan_of
 from tests.llm.corpora import documents, in_order, unruly_rows, values
 from tillmark.llm.exact_dedup import DigestIndex, drop_exact_copies
+from tillmark.scratch import materialize
 
 VERDICT = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -56,3 +57,11 @@ def test_survivors_keep_their_columns_and_a_repeated_row_stays_once(unruly, inde
 
 def test_an_empty_delivery(no_documents, index):
     assert index.admit(no_documents).isEmpty()
+
+
+@pytest.mark.parametrize("ids", [[1, 2, 3], [1, 1, 3]], ids=["distinct rows", "a repeated row"])
+def test_applying_the_verdicts_shuffles_the_texts_once(spark, index, spread_out, ids):
+    survivors = drop_exact_copies(materialize(documents(spark, ["a", "a", "b"], ids)), index)
+    above_the_texts = plan_of(survivors).partition("FileScan parquet [doc_id")[0]
+    assert above_the_texts.count("Exchange") == 1
+    assert values(survivors, "doc_id", "text") == [(1, "a"), (3, "b")]

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.skew import top_per_group
+from tillmark.scratch import materialize_measuring
+
+FLAT_KEY = ["key_unnamed", "key_id", "key_checksum"]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,15 +33,34 @@ def row_key(docs: DataFrame) -> Column:
     ).alias("key")
 
 
+def with_flat_key(rows: DataFrame) -> DataFrame:
+    """Put ``FLAT_KEY`` in place of ``key``, to join on.
+
+    A struct changes its type when it is stored, and the cast would make a join shuffle again.
+    """
+    fields = F.col("key.unnamed"), F.zeroifnull("key.doc_id"), F.col("key.checksum")
+    return rows.withColumns(dict(zip(FLAT_KEY, fields, strict=True))).drop("key")
+
+
+def _packed_rows(docs: DataFrame) -> DataFrame:
+    return with_flat_key(docs.select(row_key(docs), F.struct("*").alias("row")))
+
+
 def distinct_rows(docs: DataFrame) -> DataFrame:
-    """Each ``key`` once, with all its columns packed into the struct ``row``."""
-    packed = docs.select(row_key(docs), F.struct("*").alias("row"))
-    return top_per_group(packed, ["key"], ["key"], 1).drop("place")
+    """Each ``FLAT_KEY`` once, with all its columns packed into the struct ``row``."""
+    return top_per_group(_packed_rows(docs), FLAT_KEY, FLAT_KEY, 1).drop("place")
 
 
 def rows_with_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``keys`` names, with all their columns; a repeated row once."""
-    return distinct_rows(docs).join(keys.select("key"), "key", "left_semi").select("row.*")
+    """The rows of ``docs`` that ``keys`` names, with all their columns; a repeated row once.
+
+    ``keys`` lists a row as often as ``docs`` has it, so it shows whether any is repeated. The texts
+    are shuffled once at most, and not at all if the keys are few enough to be broadcast.
+    """
+    counted = with_flat_key(keys.select("key")).groupBy(*FLAT_KEY).count()
+    wanted, repeated = materialize_measuring(counted, F.count_if(F.col("count") > 1))
+    rows = distinct_rows(docs) if repeated else _packed_rows(docs)
+    return rows.join(wanted, FLAT_KEY, "left_semi").select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:

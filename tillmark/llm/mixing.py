@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.literals import array_literal
-from tillmark.llm.documents import distinct_rows, row_key, text_or_empty
+from tillmark.llm.documents import FLAT_KEY, distinct_rows, row_key, text_or_empty, with_flat_key
 from tillmark.operators.ordering import with_position, with_total_before
 from tillmark.operators.skew import lookup, shuffle_partitions
 from tillmark.scratch import materialize
@@ -306,7 +306,7 @@ class SourceMix:
             .groupBy("key", "source", "start", "size", "epoch")
             .agg(F.sort_array(F.collect_list(span)).alias("spans"), F.sum("n_words").alias("taken"))
         )
-        return taken.join(distinct_rows(self._docs), "key")
+        return with_flat_key(taken).join(distinct_rows(self._docs), FLAT_KEY)
 
     def blocks(self) -> DataFrame:
         """The mix as it is trained on: ``shard``, ``slot``, ``source`` and ``words``."""
