@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.helpers import SPREAD_OUT, Inbox, assert_scalable, plan_of, write_tables
+from tests.helpers import NO_ROWS, SPREAD_OUT, Inbox, assert_scalable, plan_of, write_tables
 from tillmark import Warehouse, build_session
 from tillmark.files import Folder
 from tillmark.schemas import STORED
@@ -126,11 +126,10 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def warehouse_of(spark, tmp_path):
-    """Make a warehouse on top of the given tables; all others are empty, or absent if optional."""
-    empty = {name: [] for name in STORED if name != "segments"}
+    """Make a warehouse on top of the given tables; all others are empty."""
 
     def make(**tables):
-        source = write_tables(tmp_path / "source", **empty | tables)
+        source = write_tables(tmp_path / "source", **NO_ROWS | tables)
         return Warehouse(spark, tmp_path / "warehouse", source)
 
     return make

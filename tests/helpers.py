@@ -21,6 +21,9 @@ SPREAD_OUT = {
     "spark.sql.shuffle.partitions": "5",
 }
 
+# Every table without rows. An empty lookup of segments would number none, so there is no lookup.
+NO_ROWS = {name: [] for name in STORED if name != "segments"}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

@@ -8,10 +8,9 @@ from decimal import Decimal
 
 import pytest
 
-from tests.helpers import rows_of, write_tables
+from tests.helpers import NO_ROWS, rows_of, write_tables
 from tillmark.queries import QUERIES
 from tillmark.queries.standard import ANALYSIS_DATE
-from tillmark.schemas import STORED
 from tillmark.session import concurrently
 
 
@@ -294,7 +293,7 @@ def results(spark, tmp_path_factory):
     """The rows of every query, computed side by side because each leaves most cores idle."""
     folders = {}
     for tables, names in [(SHOP, SHOP_RESULTS), (SCHOOL, SCHOOL_RESULTS), (FAULTY, FAULTY_RESULTS)]:
-        filled = dict.fromkeys(STORED, ()) | tables
+        filled = NO_ROWS | tables
         folders |= dict.fromkeys(names, write_tables(tmp_path_factory.mktemp("worked"), **filled))
 
     def run(name):

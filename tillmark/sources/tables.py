@@ -110,8 +110,8 @@ class Table:
     def visible(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"`{name}`" for name in self.types))
 
-    def scan(self, spark: SparkSession) -> DataFrame:
-        """The rows with their partition columns, which ``visible`` takes off."""
+    def scan(self, spark: SparkSession, files: str = "true") -> DataFrame:
+        """The rows with their partition columns, from the files that meet a condition."""
         ddl = ", ".join(f"`{name}` {kind}" for name, kind in self.types.items())
         ddl += f", {BATCH} string, {_BUCKET} int"
         by_root = defaultdict(list)
@@ -128,7 +128,7 @@ class Table:
         if not by_root:
             # Marked as empty, it lets the optimizer drop whatever is joined to it.
             return spark.read.schema(ddl).parquet().where(F.lit(False))
-        return stacked(read(*item) for item in by_root.items())
+        return stacked(read(*item).where(files) for item in by_root.items())
 
     def near(self, scanned: DataFrame, keys: DataFrame) -> DataFrame:
         """The ``scanned`` rows of the buckets that ``keys`` fall in; all, if they do not tell."""
@@ -138,8 +138,8 @@ class Table:
             scanned = scanned.join(F.broadcast(touched), _BUCKET, "left_semi")
         return self.visible(scanned)
 
-    def rows_in(self, spark: SparkSession, folders: Folders) -> DataFrame:
-        return self.visible(replace(self, folders=folders).scan(spark))
+    def rows_in(self, spark: SparkSession, folders: Folders, files: str = "true") -> DataFrame:
+        return self.visible(replace(self, folders=folders).scan(spark, files))
 
     def after(self, change: Change, folder: str) -> Table:
         """Write the change to the new ``folder``, and return the table that has it."""
@@ -204,12 +204,11 @@ class Table:
         if not any(touched):
             return self
         stale, kept = self._split(spark, set().union(*touched))
-        stored = replace(self, folders=stale).scan(spark)
         # The rows of files too small to be worth opening join the new rows, so files stay few.
-        is_small = F.col("_metadata.file_size") < spark._jconf.filesOpenCostInBytes()
+        is_small = f"_metadata.file_size < {spark._jconf.filesOpenCostInBytes()}"
         small, large = (
-            _without(self.visible(stored.where(it)), change.key, named)
-            for it in (is_small, ~is_small)
+            _without(self.rows_in(spark, stale, files), change.key, named)
+            for files in (is_small, f"NOT {is_small}")
         )
         written = self._store(small.unionByName(named[0]), folder, large)
         return replace(self, folders=kept | written, edition=folder)

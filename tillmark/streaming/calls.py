@@ -91,7 +91,7 @@ def _call_changes(tables: Warehouse, lines: DataFrame) -> dict[str, Change]:
 
     batches, parsed = zip(*concurrently(tables.spark, parse, _LOGS.items()), strict=True)
     if all(batch.is_applied for batch in batches):
-        return {}
+        return Settlement(tables).changes()
     reviews, autotests = map(well_formed, parsed, _LOGS.values())
     state = _CallState(tables)
     checks, earlier_calls = state.of(reviews.select(*_KEY).union(autotests.select(*_KEY)))
