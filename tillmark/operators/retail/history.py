@@ -25,9 +25,10 @@ def sold_lines(
 
     ``in_buckets`` says that both lie in matching buckets, so that the lines need not move.
     """
-    key = ["transaction_id"]
-    joined = lines.join(purchases, key) if in_buckets else lookup(lines, purchases, key)
-    return lookup(joined, products.select("sku_id", "group_id"), ["sku_id"])
+    groups = products.select("sku_id", "group_id")
+    if in_buckets:
+        return lookup(lines.join(purchases, "transaction_id"), groups, ["sku_id"])
+    return lookup(lookup(lines, groups, ["sku_id"]), purchases, ["transaction_id"])
 
 
 def line_sales(sold: DataFrame, prices: DataFrame) -> DataFrame:
