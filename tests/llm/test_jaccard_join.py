@@ -9,10 +9,11 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from tests.llm.corpora import documents, in_order, prose, unruly_rows, values, words_of
-from tillmark.llm import shingle_order
+from tillmark.llm import jaccard_join, shingle_order
 from tillmark.llm.jaccard_join import JaccardJoin, JoinSettings, drop_near_copies
 from tillmark.llm.ragged import Ragged, offsets_of
 from tillmark.llm.set_trie import SetTrie
+from tillmark.llm.trie_routes import route
 
 SMALL_TASKS = {"lane_bytes": 20_000, "tile_tokens": 2_000}
 
@@ -59,6 +60,28 @@ def tangled_corpus():
     return [dice.choice([str, str.upper])(" ".join(words)) for words in texts] + ["É", "é", None]
 
 
+def filled_forms(count, choices=10):
+    """The words of texts made from one template of 60 words with six fields."""
+    dice = Random(7)
+    return [
+        [f"field{at}is{dice.randrange(choices)}" if at % 10 == 4 else f"w{at}" for at in range(60)]
+        for _ in range(count)
+    ]
+
+
+@pytest.fixture
+def meetings(monkeypatch):
+    """The number of sets at each meeting that the test's joins hold."""
+    sizes, meet = [], JaccardJoin._meet
+
+    def counted(join, seats, outcome):
+        sizes.extend(size for (size,) in values(seats.groupBy("tile", "shift").count(), "count"))
+        return meet(join, seats, outcome)
+
+    monkeypatch.setattr(JaccardJoin, "_meet", counted)
+    return sizes
+
+
 @settings(max_examples=300)
 @given(
     strategies.lists(
@@ -101,20 +124,73 @@ def test_components_and_link_counts_equal_brute_force(spark, spread_out, options
     assert values(join.link_counts(), "doc_id", "n_links") == list(enumerate(degrees))
 
 
-def test_a_crowd_of_near_copies_meets_in_bounded_tiles_without_all_pairs(spark, monkeypatch):
-    base, meetings, meet = " ".join(prose(Random(1), 60)), [], JaccardJoin._meet
-
-    def counted(join, seats, outcome):
-        meetings.extend(size for (size,) in values(seats.groupBy("tile", "shift").count(), "count"))
-        return meet(join, seats, outcome)
-
-    monkeypatch.setattr(JaccardJoin, "_meet", counted)
+def test_a_crowd_of_near_copies_meets_in_bounded_tiles_without_all_pairs(spark, meetings):
+    base = " ".join(prose(Random(1), 60))
     crowd = documents(spark, [f"{base} copy{number}" for number in range(1000)])
     components = JaccardJoin(crowd, JoinSettings(tile_tokens=10_000)).components()
     assert set(values(components, "component_id", "component_size")) == {(0, 1000)}
     assert max(meetings) < 70 and sum(meetings) < 1100
 
 
+def test_twice_the_templated_texts_take_about_twice_the_copies(spark, meetings):
+    copies = []
+    for count in (4000, 8000):
+        forms, alike = filled_forms(count), {}
+        # Two of these texts link exactly if they differ in at most one field.
+        links = [
+            (alike.setdefault((*words[:field], None, *words[field + 1 :]), at), at)
+            for at, words in enumerate(forms)
+            for field in range(4, 60, 10)
+        ]
+        labels = smallest_reachable(count, [link for link in links if link[0] != link[1]])
+        components = JaccardJoin(documents(spark, list(map(" ".join, forms)))).components()
+        assert values(components, "doc_id", "component_id") == list(enumerate(labels))
+        assert max(meetings) < 1000 and sum(meetings) < 4 * count
+        copies.append(sum(meetings))
+        meetings.clear()
+    assert copies[1] < 2.5 * copies[0]
+
+
+def test_routed_sets_keep_their_links_with_those_left_out(spark, monkeypatch):
+    dice, shares = Random(5), []
+
+    def counted(crowd, *arguments):
+        routes = route(crowd, *arguments)
+        shares.append(routes.routed.count() / crowd.count())
+        return routes
+
+    monkeypatch.setattr(jaccard_join, "route", counted)
+    forms = [words[: dice.randrange(54, 61)] for words in filled_forms(700, choices=5)]
+    texts = [" ".join(edited(dice, words, dice.random() < 0.2)) for words in forms]
+    links = links_among([shingles(text, 5) for text in texts], Fraction(3, 4))
+    components = JaccardJoin(documents(spark, texts), JoinSettings(tile_tokens=9000)).components()
+    labels = smallest_reachable(len(texts), links)
+    assert values(components, "doc_id", "component_id") == list(enumerate(labels))
+    assert 0 < shares[0] < 1
+
+
+def test_similar_routed_sets_share_a_bounded_node(spark):
+    dice, threshold = Random(6), Fraction(3, 4)
+    sets = [set(dice.sample(range(11), dice.randrange(1, 6))) for _ in range(200)]
+    crowd = spark.createDataFrame(
+        [(at, len(it), 1, at // 2, 1, 1 + at % 6, sorted(it)) for at, it in enumerate(sets)],
+        "set_id long, size long, weight long, label long, smallest long, budget long,"
+        " tokens array<long>",
+    )
+    routes = route(crowd.drop("tokens"), crowd.select("set_id", "tokens"), threshold, capacity=12)
+    paths = {at: set() for (at,) in values(routes.routed, "set_id")}
+    for at, path in values(routes.seats, "set_id", "path"):
+        paths[at].add(path)
+    owed = [
+        (one, other)
+        for one, other in links_among(sets, threshold)
+        if one in paths and other in paths and one // 2 != other // 2
+    ]
+    assert len(owed) > 50 and all(paths[one] & paths[other] for one, other in owed)
+    assert len(paths) < len(sets) and all(len(own) <= 1 + at % 6 for at, own in paths.items())
+    assert max(values(routes.seats.groupBy("path").count(), "count")) <= (12,)
+
+
 def test_a_row_repeated_beyond_a_lane_enters_it_twice_and_comes_back_whole(spark, monkeypatch):
     dice, dealt, in_lanes = Random(2), [], shingle_order._ordered_in_lanes
 

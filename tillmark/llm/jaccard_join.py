@@ -8,6 +8,8 @@
 4. A set then visits the other tiles in which it shares a prefix token. When only components are
    wanted, it skips those whose sets it is already connected with, so a crowd of near copies of any
    size costs one walk per tile.
+5. Sets that would still visit many tiles, as templated texts do, meet each other in the nodes of
+   longer paths instead (``trie_routes``), if that takes fewer copies.
 
 No task holds more than two tiles' worth of sets, pairs are never written out, and no candidate is
 dropped. Shingles are compared by 56-bit hashes.
@@ -27,12 +29,15 @@ from tillmark.llm.ragged import Ragged
 from tillmark.llm.set_trie import SetTrie
 from tillmark.llm.shingle_order import ordered_shingles
 from tillmark.llm.tasks import shuffles_released
+from tillmark.llm.trie_routes import route
 from tillmark.operators.graph import connected_components
 from tillmark.operators.skew import lookup
-from tillmark.scratch import materialize
+from tillmark.scratch import materialize, materialize_measuring
 
 # A set weighs this much more than its tokens, which bounds the number of sets in a tile.
 _SET_WEIGHT = 256
+# Longer paths are tried for a set once a token's holders would each visit this many tiles.
+_MANY_VISITS = 4
 
 
 @dataclass(frozen=True)
@@ -82,6 +87,30 @@ def _seats(sets: DataFrame, shift: Column, stored: bool, probing: bool) -> DataF
     return sets.select("tile", shift.alias("shift"), "set_id", *roles)
 
 
+def _frequent_visitors(ranked: DataFrame) -> DataFrame:
+    """The sets worth routing, with the visits per holder of their costliest token as ``budget``."""
+    tokens = ranked.groupBy("token").agg(
+        (F.count("rank") / F.count("*") * F.count_distinct("tile")).alias("visits"),
+        F.min("size").alias("smallest"),
+    )
+    return (
+        lookup(ranked, tokens, ["token"])
+        .groupBy("set_id", "size", "weight", "label")
+        .agg(F.max("visits").alias("budget"), F.min("smallest").alias("smallest"))
+        .where(F.col("budget") >= _MANY_VISITS)
+    )
+
+
+def _staying_home(ranked: DataFrame, routed: DataFrame) -> DataFrame:
+    """``ranked`` with no rank for routed sets, where they outnumber a token's commonest label."""
+    marked = ranked.join(routed.withColumn("routed", F.lit(True)), "set_id", "left")
+    tokens = marked.groupBy("token").agg(
+        (F.count("routed") > F.count_if(F.isnull("rank"))).alias("mostly_routed")
+    )
+    rank = F.when(~F.col("mostly_routed"), F.col("rank")).when(F.isnull("routed"), F.col("label"))
+    return lookup(marked, tokens, ["token"]).withColumn("rank", rank).select(*ranked.columns)
+
+
 class JaccardJoin:
     """The links between the rows of ``docs``.
 
@@ -183,6 +212,18 @@ class JaccardJoin:
         residents = self._homes.join(shifts, "tile")
         return guests.union(_seats(residents, every_shift, stored=True, probing=False))
 
+    def _further_seats(self, ranked: DataFrame) -> DataFrame:
+        """Seats at which all similar sets with different labels meet, some more than once."""
+        crowd, crowd_size = materialize_measuring(_frequent_visitors(ranked), F.count("*"))
+        if not crowd_size:
+            return self._visits(ranked)
+        routed, seats = route(
+            crowd, self._sets, self._settings.threshold, self._settings.tile_tokens
+        )
+        nodes = seats.withColumnRenamed("path", "tile")
+        visits = self._visits(materialize(_staying_home(ranked, routed)))
+        return _seats(nodes, F.lit(-1), stored=True, probing=True).union(visits)
+
     def _meet(self, seats: DataFrame, outcome) -> DataFrame:
         """Hold every meeting, and return each seated ``set_id`` with its ``outcome`` there."""
         threshold = self._settings.threshold
@@ -223,7 +264,7 @@ class JaccardJoin:
         )
         rank = F.nullif("label", "commonest")
         ranked = materialize(lookup(labelled, contested, ["token"]).withColumn("rank", rank))
-        further = self._meet(self._visits(ranked), _lowest_connected)
+        further = self._meet(self._further_seats(ranked), _lowest_connected)
         return found.union(further).toDF("source", "target").where("source != target")
 
     def components(self) -> DataFrame:
