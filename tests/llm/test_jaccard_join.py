@@ -191,6 +191,25 @@ def test_similar_routed_sets_share_a_bounded_node(spark):
     assert max(values(routes.seats.groupBy("path").count(), "count")) <= (12,)
 
 
+def test_relays_give_the_same_order_with_fewer_questions(spark, monkeypatch):
+    asked, answered = [], shingle_order._answered
+
+    def counted(questions):
+        asked.append(questions.count())
+        return answered(questions)
+
+    def order():
+        ordered = shingle_order.ordered_shingles(docs, 5, Fraction(3, 4), lane_bytes=2000)
+        return values(ordered, "key.doc_id", "size", "tokens")
+
+    monkeypatch.setattr(shingle_order, "_answered", counted)
+    docs = documents(spark, tangled_corpus())
+    relayed = order()
+    monkeypatch.setattr(shingle_order, "_QUESTION_BYTES", 0)
+    assert relayed == order() and any(tokens for *_, tokens in relayed)
+    assert 4 * asked[0] < asked[1]
+
+
 def test_a_row_repeated_beyond_a_lane_enters_it_twice_and_comes_back_whole(spark, monkeypatch):
     dice, dealt, in_lanes = Random(2), [], shingle_order._ordered_in_lanes
 

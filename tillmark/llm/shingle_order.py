@@ -5,10 +5,15 @@ are dealt into *lanes* of bounded size. A lane counts its own shingles and asks
 hash space about them; a bucket adds up what the lanes counted and answers each with one byte per
 shingle. A shingle that every document holds thus costs one entry per lane, and what is shuffled
 is packed arrays of about four bytes per shingle instead of a row for each.
+
+There are as many buckets as lanes, so in a large corpus a lane would have next to nothing for each.
+Its questions then go through *relays*, each of which combines those of a group of lanes about one
+region of the hash space. Of n lanes, each sends the square root of n arrays; the order is the same.
 """
 
 from fractions import Fraction
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -29,6 +34,11 @@ from tillmark.operators.skew import lookup, top_per_group
 _ROW_BYTES = 64
 # A frequency is kept as its logarithm, in so many steps per doubling; 127 steps fit in a token.
 _STEPS_PER_DOUBLING = 3
+# Relays pay for their shuffle once a question would cover less text than this, about ten shingles.
+_QUESTION_BYTES = 64
+
+_QUESTIONS = "bucket long, asker long, tags binary, counts binary"
+_ANSWERS = "bucket long, asker long, steps binary"
 
 
 def ordered_shingles(
@@ -47,10 +57,10 @@ def ordered_shingles(
     total_bytes, repeated_bytes = _weighed(rows)
     lanes = total_bytes // lane_bytes + 1
     if repeated_bytes <= lane_bytes:
-        return _ordered_in_lanes(rows, lanes, words, threshold)
+        return _ordered_in_lanes(rows, lanes, lane_bytes, words, threshold)
     delegates = top_per_group(rows, ["key"], ["key"], 2).drop("place")
-    ordered = _ordered_in_lanes(delegates, lanes, words, threshold).dropDuplicates(["key"])
-    return lookup(rows.select("key"), ordered, ["key"])
+    ordered = _ordered_in_lanes(delegates, lanes, lane_bytes, words, threshold)
+    return lookup(rows.select("key"), ordered.dropDuplicates(["key"]), ["key"])
 
 
 def _weighed(rows: DataFrame) -> tuple[int, int]:
@@ -61,7 +71,9 @@ def _weighed(rows: DataFrame) -> tuple[int, int]:
     return tuple(per_key.agg(*map(F.zeroifnull, figures)).first())
 
 
-def _ordered_in_lanes(rows: DataFrame, lanes: int, words: int, threshold: Fraction) -> DataFrame:
+def _ordered_in_lanes(
+    rows: DataFrame, lanes: int, lane_bytes: int, words: int, threshold: Fraction
+) -> DataFrame:
     ship_library(rows.sparkSession)
     # Both uses of the lanes read the same shuffle.
     by_lane = (
@@ -69,23 +81,56 @@ def _ordered_in_lanes(rows: DataFrame, lanes: int, words: int, threshold: Fracti
         .repartition("lane")
         .groupBy("lane")
     )
+    is_relayed = lanes * _QUESTION_BYTES > lane_bytes
+    regions, tag_type = (isqrt(lanes), "<u8") if is_relayed else (lanes, "<u4")
 
     def ask(lane):
-        return _ask(lane, words, buckets=lanes)
+        return _ask(*_distinct(_sets(lane, words)), lane["lane"][0], regions, tag_type)
 
     def order(lane, answers):
         return _order(lane, answers, words, threshold)
 
-    answers = (
-        by_lane.applyInArrow(ask, "bucket long, asker long, tags binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answer, "bucket long, asker long, steps binary")
-    )
+    questions = by_lane.applyInArrow(ask, _QUESTIONS)
+    answers = _relayed(questions, regions, lanes) if is_relayed else _answered(questions)
     described = StructType.fromDDL("fingerprint binary, size long, tokens array<long>")
     schema = StructType([rows.schema["key"], *described])
     return by_lane.cogroup(answers.groupBy("asker")).applyInArrow(order, schema)
 
 
+def _answered(questions: DataFrame) -> DataFrame:
+    return questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
+
+
+def _relayed(questions: DataFrame, regions: int, buckets: int) -> DataFrame:
+    """The answers to ``questions`` whose bucket is a region, and whose tags are whole hashes."""
+    relay = F.expr(f"asker div {regions} * {regions} + bucket")
+    by_relay = questions.withColumn("relay", relay).repartition("relay").groupBy("relay")
+
+    def pass_on(asked):
+        shingles, places = np.unique(_hashes(asked).values, return_inverse=True)
+        counts = np.bincount(places, Ragged.of_bytes(asked["counts"], "<u4").values)
+        return _ask(shingles, counts, asked["relay"][0], buckets, "<u4")
+
+    answers = _answered(by_relay.applyInArrow(pass_on, _QUESTIONS))
+    return by_relay.cogroup(answers.groupBy("asker")).applyInArrow(_pass_back, _ANSWERS)
+
+
+def _hashes(asked: pa.Table) -> Ragged:
+    return Ragged.of_bytes(asked["tags"], "<u8")
+
+
+def _pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+    hashes = _hashes(asked)
+    _, places = np.unique(hashes.values, return_inverse=True)
+    steps = hashes.with_values(_steps(answers)[places])
+    return asked.select(["bucket", "asker"]).append_column("steps", steps.as_binary())
+
+
+def _steps(answers: pa.Table) -> np.ndarray:
+    """The frequency step of each shingle that one asker asked about, in the order of hashes."""
+    return Ragged.of_bytes(answers.sort_by("bucket")["steps"]).values
+
+
 def _sets(lane: pa.Table, words: int) -> Ragged:
     return shingle_sets(split_words(pc.ascii_lower(lane["text"])).hashes(), words)
 
@@ -95,20 +140,21 @@ def _distinct(sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(sets.values, return_counts=True)
 
 
-def _ask(lane: pa.Table, words: int, buckets: int) -> pa.Table:
-    """The high half of a hash picks its bucket, and the low half stands for it there.
+def _ask(
+    shingles: np.ndarray, counts: np.ndarray, asker: pa.Scalar, buckets: int, tag_type: str
+) -> pa.Table:
+    """The high half of a hash picks its bucket, and a tag of its low bytes stands for it there.
 
     Shingles that agree in both are counted together. That only moves them later in the order, for
     all documents alike.
     """
-    shingles, counts = _distinct(_sets(lane, words))
     asked, firsts = np.unique(((shingles >> 32) * buckets) >> 32, return_index=True)
     per_bucket = partial(Ragged, offsets=np.append(firsts, len(shingles)))
     return pa.table(
         {
             "bucket": asked.astype(np.int64),
-            "asker": pa.repeat(lane["lane"][0], len(asked)),
-            "tags": per_bucket(shingles.astype("<u4")).as_binary(),
+            "asker": pa.repeat(asker, len(asked)),
+            "tags": per_bucket(shingles.astype(tag_type)).as_binary(),
             "counts": per_bucket(counts.astype("<u4")).as_binary(),
         }
     )
@@ -123,8 +169,7 @@ def _answer(questions: pa.Table) -> pa.Table:
 
 
 def _order(lane: pa.Table, answers: pa.Table, words: int, threshold: Fraction) -> pa.Table:
-    sets = _sets(lane, words)
-    steps = Ragged.of_bytes(answers.sort_by("bucket")["steps"]).values
+    sets, steps = _sets(lane, words), _steps(answers)
     shared, steps = _distinct(sets)[0][steps > 0], steps[steps > 0].astype(np.uint64)
     places = pd.Index(shared).get_indexer(sets.values)
     held = sets.with_values(places).where(places >= 0)
