@@ -12,9 +12,9 @@ from tests.helpers import assert_same, assert_scalable, plan_of, rows_of, run_sq
 from tillmark.operators.retail.baskets import daily_store_sales
 from tillmark.operators.skew import even_cuts, lookup, with_cuts_reached
 from tillmark.plans.analysis import RetailAnalysis
-from tillmark.plans.school import SchoolReports
+from tillmark.plans.school import SchoolReports, run_reports
 from tillmark.queries import loading, retail, school
-from tillmark.queries.standard import ANALYSIS_DATE
+from tillmark.queries.standard import ANALYSIS_DATE, TODAY
 from tillmark.queries.statements import statement
 from tillmark.schemas import FEEDS
 from tillmark.sources.tables import Append
@@ -111,6 +111,17 @@ def test_staging_reads_the_lines_once_and_parses_each_feed_once(spark, sample_di
     assert plans.count("explode(array(split(") == len(FEEDS)
 
 
+def test_a_run_of_reports_derives_xp_and_the_ledger_once(
+    awkward_warehouse, awkward_dir, written_plans
+):
+    names = "total_xp", "max_xp_peer", "points_signed", "points_balance"
+    run_reports(awkward_warehouse, TODAY, dict.fromkeys(names, {}))
+    plans = "".join(written_plans)
+    assert plans.count("/check_events.parquet") == plans.count("/peer_links.parquet") == 1
+    for name in names:
+        assert_same(awkward_warehouse[name], run_sql(awkward_dir, statement(name)))
+
+
 def test_a_report_on_one_day_opens_only_that_days_files(spark, warehouse_of, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     warehouse = warehouse_of(time_tracking=[(at, "ann", date(2023, 3, at), 0, 1) for at in (1, 2)])

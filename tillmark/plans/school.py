@@ -28,16 +28,22 @@ from tillmark.sources.warehouse import Warehouse
 class SchoolReports:
     """Every public method is one report over one state of the school's tables.
 
-    ``today`` stands in for the clock, so a report can be made again for any day. ``outcomes`` may
-    hold ``review_outcomes`` computed beforehand, to be shared by the reports that need them.
+    ``today`` stands in for the clock, so a report can be made again for any day. ``outcomes``,
+    ``xp_totals`` and ``ledger`` may be computed beforehand, for several reports to share.
 
     Points are those of ``current_ledger``, and XP those of ``intake.counted_claims``.
     """
 
     def __init__(
-        self, warehouse: Warehouse, today: date | None = None, outcomes: DataFrame | None = None
+        self,
+        warehouse: Warehouse,
+        today: date | None = None,
+        outcomes: DataFrame | None = None,
+        xp_totals: DataFrame | None = None,
+        ledger: DataFrame | None = None,
     ):
-        self._tables, self._today, self._known_outcomes = warehouse, today, outcomes
+        self._tables, self._today = warehouse, today
+        self._known_outcomes, self._known_totals, self._known_ledger = outcomes, xp_totals, ledger
 
     def _events(self) -> DataFrame:
         return intake.counted_events(self._tables)
@@ -46,7 +52,7 @@ class SchoolReports:
         return self._tables["checks"], self._events()
 
     def _ledger(self) -> DataFrame:
-        return current_ledger(self._tables)
+        return self._known_ledger or current_ledger(self._tables)
 
     def review_outcomes(self) -> DataFrame:
         """Whether each check passed, failed or is pending."""
@@ -81,7 +87,7 @@ class SchoolReports:
     def total_xp(self) -> DataFrame:
         """Each peer's XP, counting the best result per task."""
         checks, events = self._checks_and_events()
-        return experience.total_xp(checks, experience.xp_claims(events))
+        return self._known_totals or experience.total_xp(checks, experience.xp_claims(events))
 
     def max_xp_peer(self) -> DataFrame:
         """The peer with the most XP."""
@@ -210,6 +216,12 @@ _BUILT_ON_OUTCOMES = {
     "task_funnel",
     "task_routes",
 }
+# What a run computes once if more than one of these reports needs it.
+_SHARED = {
+    "outcomes": (SchoolReports.review_outcomes, _BUILT_ON_OUTCOMES),
+    "xp_totals": (SchoolReports.total_xp, {"total_xp", "max_xp_peer"}),
+    "ledger": (SchoolReports._ledger, {"points_signed", "points_balance", "peer_scorecard"}),
+}
 
 # The reports that are published sorted, and by what. A minus means descending, with nulls last. Of
 # the columns of block_completers, each reading has some.
@@ -244,6 +256,13 @@ def _refuse_bad_requests(requests: Mapping[str, Mapping[str, Any]]) -> None:
             raise ValueError(f"report {name!r}: {error}") from None
 
 
+def _shared_parts(warehouse: Warehouse, requested: set[str]) -> dict[str, DataFrame]:
+    reports = SchoolReports(warehouse)
+    parts = {name: part for name, (part, users) in _SHARED.items() if len(users & requested) > 1}
+    stored = concurrently(warehouse.spark, lambda part: materialize(part(reports)), parts.values())
+    return dict(zip(parts, stored, strict=True))
+
+
 @in_own_scope
 def run_reports(
     warehouse: Warehouse, today: date, requests: Mapping[str, Mapping[str, Any]]
@@ -254,9 +273,7 @@ def run_reports(
     read in the order of their names, give its rows in that order.
     """
     _refuse_bad_requests(requests)
-    reports = SchoolReports(warehouse, today)
-    if len(_BUILT_ON_OUTCOMES & set(requests)) > 1:
-        reports = SchoolReports(warehouse, today, materialize(reports.review_outcomes()))
+    reports = SchoolReports(warehouse, today, **_shared_parts(warehouse, set(requests)))
 
     def build(name: str) -> tuple[str, Replace]:
         rows = REPORTS[name](reports, **requests[name])
