@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies
 
+from tests.helpers import plan_of
 from tests.llm.corpora import documents, in_order, prose, unruly_rows, values, words_of
 from tillmark.llm import jaccard_join, shingle_order
 from tillmark.llm.jaccard_join import JaccardJoin, JoinSettings, drop_near_copies
@@ -210,6 +211,16 @@ def test_relays_give_the_same_order_with_fewer_questions(spark, monkeypatch):
     assert 4 * asked[0] < asked[1]
 
 
+def test_tasks_get_even_shares_of_the_lanes_from_one_shuffle_of_the_texts(spark):
+    docs = documents(spark, [" ".join(words) for words in filled_forms(2000)])
+    ordered = shingle_order.ordered_shingles(docs, 5, Fraction(3, 4), lane_bytes=20_000)
+    placed = ordered.selectExpr("spark_partition_id() AS task", "*")
+    rows_per_task = np.bincount([row.task for row in placed.collect()])
+    assert len(rows_per_task) == 8 and rows_per_task.max() < 1.3 * rows_per_task.mean()
+    plan = plan_of(placed).partition("== Initial Plan ==")[0]
+    assert "hashpartitioning" not in plan and "ReusedExchange" in plan
+
+
 def test_a_row_repeated_beyond_a_lane_enters_it_twice_and_comes_back_whole(spark, monkeypatch):
     dice, dealt, in_lanes = Random(2), [], shingle_order._ordered_in_lanes
 

@@ -20,7 +20,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ from tillmark.llm.documents import row_key, text_or_empty
 from tillmark.llm.ragged import Ragged
 from tillmark.llm.tasks import ship_library
 from tillmark.llm.words import shingle_sets, split_words
-from tillmark.operators.skew import lookup, top_per_group
+from tillmark.operators.skew import lookup, shuffle_partitions, top_per_group
 
 # What a row weighs besides its text, so that a lane of empty texts is bounded too.
 _ROW_BYTES = 64
@@ -37,8 +37,8 @@ _STEPS_PER_DOUBLING = 3
 # Relays pay for their shuffle once a question would cover less text than this, about ten shingles.
 _QUESTION_BYTES = 64
 
-_QUESTIONS = "bucket long, asker long, tags binary, counts binary"
-_ANSWERS = "bucket long, asker long, steps binary"
+_QUESTIONS = "bucket int, asker int, tags binary, counts binary"
+_ANSWERS = "bucket int, asker int, steps binary"
 
 
 def ordered_shingles(
@@ -76,11 +76,8 @@ def _ordered_in_lanes(
 ) -> DataFrame:
     ship_library(rows.sparkSession)
     # Both uses of the lanes read the same shuffle.
-    by_lane = (
-        rows.withColumn("lane", F.pmod(F.xxhash64("key"), F.lit(lanes)))
-        .repartition("lane")
-        .groupBy("lane")
-    )
+    own_lane = F.pmod(F.xxhash64("key"), F.lit(lanes)).cast("int")
+    by_lane = _in_turn(rows.withColumn("lane", own_lane), "lane")
     is_relayed = lanes * _QUESTION_BYTES > lane_bytes
     regions, tag_type = (isqrt(lanes), "<u8") if is_relayed else (lanes, "<u4")
 
@@ -94,17 +91,22 @@ def _ordered_in_lanes(
     answers = _relayed(questions, regions, lanes) if is_relayed else _answered(questions)
     described = StructType.fromDDL("fingerprint binary, size long, tokens array<long>")
     schema = StructType([rows.schema["key"], *described])
-    return by_lane.cogroup(answers.groupBy("asker")).applyInArrow(order, schema)
+    return by_lane.cogroup(_in_turn(answers, "asker")).applyInArrow(order, schema)
+
+
+def _in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Groups dealt to the tasks by their ``number``. By hash, some would get twice their share."""
+    return rows.repartitionById(shuffle_partitions(rows), number).groupBy(number)
 
 
 def _answered(questions: DataFrame) -> DataFrame:
-    return questions.groupBy("bucket").applyInArrow(_answer, _ANSWERS)
+    return _in_turn(questions, "bucket").applyInArrow(_answer, _ANSWERS)
 
 
 def _relayed(questions: DataFrame, regions: int, buckets: int) -> DataFrame:
     """The answers to ``questions`` whose bucket is a region, and whose tags are whole hashes."""
-    relay = F.expr(f"asker div {regions} * {regions} + bucket")
-    by_relay = questions.withColumn("relay", relay).repartition("relay").groupBy("relay")
+    relay = F.expr(f"int(asker div {regions} * {regions} + bucket)")
+    by_relay = _in_turn(questions.withColumn("relay", relay), "relay")
 
     def pass_on(asked):
         shingles, places = np.unique(_hashes(asked).values, return_inverse=True)
@@ -112,7 +114,7 @@ def _relayed(questions: DataFrame, regions: int, buckets: int) -> DataFrame:
         return _ask(shingles, counts, asked["relay"][0], buckets, "<u4")
 
     answers = _answered(by_relay.applyInArrow(pass_on, _QUESTIONS))
-    return by_relay.cogroup(answers.groupBy("asker")).applyInArrow(_pass_back, _ANSWERS)
+    return by_relay.cogroup(_in_turn(answers, "asker")).applyInArrow(_pass_back, _ANSWERS)
 
 
 def _hashes(asked: pa.Table) -> Ragged:
@@ -152,7 +154,7 @@ def _ask(
     per_bucket = partial(Ragged, offsets=np.append(firsts, len(shingles)))
     return pa.table(
         {
-            "bucket": asked.astype(np.int64),
+            "bucket": asked.astype(np.int32),
             "asker": pa.repeat(asker, len(asked)),
             "tags": per_bucket(shingles.astype(tag_type)).as_binary(),
             "counts": per_bucket(counts.astype("<u4")).as_binary(),
