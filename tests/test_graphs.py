@@ -78,6 +78,32 @@ def test_page_rank(spark, links):
     assert dict(rows_of(scores)) == pytest.approx(ranks(list(range(45)), links, 3), rel=1e-10)
 
 
+@pytest.mark.parametrize("iterations", [0, 6])
+def test_page_rank_across_writes_leaves_nothing_cached(spark, spread_out, iterations):
+    dice, nodes = Random(1), list(range(45))
+    links = [(dice.choice([0, 1, dice.choice(nodes)]), dice.choice(nodes)) for _ in range(120)]
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    scores = graph.page_rank(*frames(spark, nodes, links), iterations, lane_edges=6)
+    assert dict(rows_of(scores)) == pytest.approx(ranks(nodes, links, iterations), rel=1e-10)
+    assert set(cached()) <= before
+
+
+def test_a_pass_of_page_rank_moves_only_the_sums_along_edges(spark, spread_out):
+    nodes = spark.range(20_000).toDF("node")
+    ring = spark.range(500).selectExpr("id AS source", "(id + 1) % 500 AS target")
+
+    def work(iterations):
+        with rows_moved(spark) as moved:
+            graph.page_rank(nodes, ring, iterations)
+        return moved
+
+    four, eight = work(4), work(8)
+    # Four shuffles of sums, and one that takes the written sums back to their edges.
+    assert eight.shuffled - four.shuffled < 5.1 * 500
+    assert eight.wrote - four.wrote == 500
+
+
 def test_depth_has_no_limit_and_is_null_in_and_below_cycles(spark):
     chain = [(f"T{at}", f"T{at - 1}") for at in range(300)]
     tasks = frame(spark, "tasks", [*chain, ("a", "b"), ("b", "a"), ("c", "a"), ("d", "d")])

@@ -1,17 +1,21 @@
-"""Iterative graph algorithms. Every pass is written to shared storage, which cuts its lineage."""
+"""Iterative graph algorithms. Their lineage is cut by writing passes to shared storage."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.operators.skew import lookup
+from tillmark.operators.skew import lookup, shuffle_partitions
 from tillmark.scratch import materialize, materialize_measuring
 
 # The edges of one source are dealt into lanes of about this many, so that a hub spans tasks.
 _LANE_EDGES = 10_000
 _LANE = ("node", "lane")
+# Scores are written after this many passes, so a lost executor costs no more than these.
+_PASSES_PER_WRITE = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -99,56 +103,62 @@ def page_rank(
     """Each ``node`` with its ``score`` after exactly ``iterations`` passes; scores average 1.
 
     A node without outgoing edges spreads its score over all nodes. Since the total never changes,
-    that even share is whatever the edges did not carry, which each pass reports as it is written.
+    that even share is whatever the edges did not carry. The edges are partitioned once, and a pass
+    shuffles only its sums per target, which arrive where that target's own edges lie. Between
+    writes the sums are cached with their lineage, from which a lost partition is rebuilt.
     """
     links = materialize(among(edges.distinct(), nodes))
-    degrees = links.groupBy("source").agg(
-        F.count("*").alias("degree"), F.ceil(F.count("*") / lane_edges).alias("lanes")
-    )
-    adjacency = materialize(
+    degrees = links.groupBy("source").agg(F.count("*").alias("degree"))
+    lane = F.pmod(F.xxhash64("target"), F.ceil(F.col("degree") / lane_edges))
+    adjacency, hub_lanes = materialize_measuring(
         lookup(links, degrees, ["source"])
-        .groupBy(
-            F.col("source").alias("node"),
-            F.pmod(F.xxhash64("target"), "lanes").alias("lane"),
-            "degree",
-        )
-        .agg(F.collect_list("target").alias("targets"))
-    )
-    blank, node_count = materialize_measuring(
-        nodes.join(degrees.withColumnRenamed("source", "node"), "node", "left").select(
-            "node", "lanes", F.lit(0.0).alias("received")
-        ),
-        F.count("*"),
+        .groupBy(F.col("source").alias("node"), lane.alias("lane"), "degree")
+        .agg(F.collect_list("target").alias("targets")),
+        F.count_if(F.col("lane") > 0),
     )
-
-    # Partitioned once, the edges stay where they are and only scores move. A lost partition is
-    # rebuilt from the written table.
-    adjacency = adjacency.repartition(*_LANE).sortWithinPartitions(*_LANE).persist()
-    state, even_share = blank, 1.0
+    node_count, even_share = nodes.count(), 1.0
+    received = adjacency.select("node", F.lit(0.0).alias("received")).limit(0)
+    with ExitStack() as for_all_passes, ExitStack() as until_written:
+        first_targets = adjacency.withColumn("targets", F.expr("if(lane = 0, targets, NULL)"))
+        home = for_all_passes.enter_context(_cached(_placed(first_targets, "node")))
+        further = _placed(adjacency.where("lane > 0").drop("degree"), *_LANE)
+        away = for_all_passes.enter_context(_cached(further)) if hub_lanes else None
+        for left in reversed(range(iterations if node_count else 0)):
+            outflow = (F.zeroifnull("received") + even_share) * damping
+            sums = _received(home.join(received, "node", "left"), outflow, away)
+            if left % _PASSES_PER_WRITE:
+                received = until_written.enter_context(_cached(sums))
+                (total,) = received.agg(F.sum("received")).first()
+            else:
+                received, total = materialize_measuring(sums, F.sum("received"))
+                until_written.close()
+            even_share = 1 - (total or 0) / node_count
+    score = F.zeroifnull("received") + even_share
+    return nodes.join(received, "node", "left").select("node", score.alias("score"))
+
+
+def _placed(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows), *key).sortWithinPartitions(*key)
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
     try:
-        for _ in range(iterations if node_count else 0):
-            passed_on = state.withColumn("outflow", (F.col("received") + even_share) * damping)
-            state, total = materialize_measuring(
-                _received(passed_on, adjacency, blank), F.sum("received")
-            )
-            even_share = 1 - total / node_count
+        yield rows.persist()
     finally:
-        adjacency.unpersist()
-    return state.select("node", (F.col("received") + even_share).alias("score"))
+        rows.unpersist()
 
 
-def _received(passed_on: DataFrame, adjacency: DataFrame, blank: DataFrame) -> DataFrame:
-    """What each node receives when every node divides its ``outflow`` among its edges."""
-    carried = (
-        passed_on.selectExpr("node", "outflow", "explode(sequence(0, lanes - 1)) AS lane")
-        .join(adjacency, list(_LANE))
-        .selectExpr("explode(targets) AS node", "outflow / degree AS received")
-    )
-    return (
-        blank.unionByName(carried, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("lanes").alias("lanes"), F.sum("received").alias("received"))
-    )
+def _received(lanes: DataFrame, outflow: Column, away: DataFrame | None) -> DataFrame:
+    """What each node receives when every node divides its ``outflow`` among its edges.
+
+    A node's first lane has its targets at hand. Those of a hub's further lanes are in ``away``.
+    """
+    shares = lanes.select(*_LANE, (outflow / F.col("degree")).alias("share"), "targets")
+    if away is not None:
+        shares = shares.unionByName(shares.where("lane > 0").drop("targets").join(away, [*_LANE]))
+    carried = shares.select(F.explode("targets").alias("node"), "share")
+    return carried.groupBy("node").agg(F.sum("share").alias("received"))
 
 
 def _existing_parents(tree: DataFrame) -> DataFrame:
