@@ -1,6 +1,5 @@
 """The purchase history: what each product group cost and brought in, purchase by purchase."""
 
-from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 from tillmark.functions.exact import COST_TOTAL, MONEY_TOTAL, margin, whole
 from tillmark.operators.retail.customers import made_by, segment_numbers
 from tillmark.operators.skew import lookup
-from tillmark.operators.stacking import stacked
 
 HISTORY_KEY = ("transaction_id", "group_id")
 SHELF = ("transaction_store_id", "sku_id")
@@ -87,35 +85,6 @@ def purchase_history(sales: DataFrame, as_of: datetime) -> DataFrame:
     return sales.where(in_history(as_of)).select(*_PURCHASE, "group_id", *_SUMS)
 
 
-def touched_ids(
-    transactions: DataFrame,
-    lines: DataFrame,
-    added: Mapping[str, DataFrame],
-    previous_as_of: datetime | None = None,
-) -> DataFrame:
-    """The ids of the transactions whose history can have changed since it was built.
-
-    ``added`` holds the rows appended to each retail table since. A late price reaches back to
-    every sale from its shelf, a late card or product to every purchase that named it. If the
-    analysis date has moved on from ``previous_as_of``, all later purchases count too.
-    """
-    located = lookup(
-        lookup(lines, added["store_prices"].select("sku_id").distinct(), ["sku_id"], "left_semi"),
-        transactions,
-        ["transaction_id"],
-    )
-    causes = [
-        added["card_transactions"],
-        added["receipt_lines"],
-        lookup(transactions, added["cards"], ["customer_card_id"], "left_semi"),
-        lookup(lines, added["product_grid"], ["sku_id"], "left_semi"),
-        lookup(located, added["store_prices"].select(*SHELF).distinct(), SHELF, "left_semi"),
-    ]
-    if previous_as_of:
-        causes.append(transactions.where(~made_by(previous_as_of)))
-    return stacked(cause.select("transaction_id") for cause in causes).distinct()
-
-
 def history_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The ``fresh`` history rows that are new (``inserted``) or have other sums (``updated``)."""
     same_row = [F.col(f"fresh.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in HISTORY_KEY]
