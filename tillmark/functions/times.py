@@ -39,5 +39,10 @@ def epoch_secs(day: Column, secs: Column) -> Column:
     return F.unix_date(day).cast("long") * DAY_SECS + secs
 
 
+def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of ``epoch_micros``."""
+    return F.timestamp_add("MICROSECOND", micros, timestamp(_EPOCH))
+
+
 def from_epoch_secs(secs: Column) -> Column:
     return timestamp(_EPOCH) + F.make_dt_interval(secs=secs)

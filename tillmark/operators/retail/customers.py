@@ -12,6 +12,7 @@ from tillmark.functions.exact import MONEY_TOTAL, Ratio
 from tillmark.functions.times import DAY_MICROS, micros_between, timestamp
 from tillmark.operators.ordering import with_position
 from tillmark.operators.skew import lookup, top_per_group
+from tillmark.operators.stacking import stacked
 
 # Segment labels from the first tier to the last, and the percentages of all customers, counted
 # from the top, at which the first two tiers end.
@@ -123,17 +124,25 @@ def activity_with_stores(visits: DataFrame, cards: DataFrame, transactions: Data
     latest visit, then by the larger id. The primary store is the only one named by the last three
     purchases, or else the most visited one.
     """
-    return _with_stores(visits, last_purchases(cards, transactions, _RECENT_VISITS))
+    return activity_of(visits, last_purchases(cards, transactions, _RECENT_VISITS))
 
 
-def activity_of(purchases: DataFrame) -> DataFrame:
-    """``activity_with_stores`` from purchases that already have their customer."""
-    visits = purchases.groupBy("customer_id", "transaction_store_id").agg(*_purchase_totals())
-    recent = top_per_group(purchases, ["customer_id"], latest_first(), _RECENT_VISITS)
-    return _with_stores(visits, recent)
+def visits_with(visits: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Totals per customer and store, after more ``purchases`` that already have their customer."""
+    key = "customer_id", "transaction_store_id"
+    added = purchases.groupBy(*key).agg(*_purchase_totals())
+    return visits.unionByName(added).groupBy(*key).agg(*merged_activity())
 
 
-def _with_stores(visits: DataFrame, recent: DataFrame) -> DataFrame:
+def recent_visits(*purchases: DataFrame) -> DataFrame:
+    """Of all these ``purchases``, the last few of each customer, which decide the primary store."""
+    columns = "customer_id", "transaction_id", "transaction_datetime", "transaction_store_id"
+    visits = stacked(rows.select(*columns) for rows in purchases)
+    return top_per_group(visits, ["customer_id"], latest_first(), _RECENT_VISITS).drop("place")
+
+
+def activity_of(visits: DataFrame, recent: DataFrame) -> DataFrame:
+    """``activity_with_stores`` from the totals per customer and store and the ``recent_visits``."""
     store = F.col("transaction_store_id")
     busiest = F.max(F.struct("transaction_count", "last_purchase", store))
     activity = (

@@ -32,6 +32,8 @@ from tillmark.reading import Reading
 from tillmark.scratch import materialize
 
 PAIR = ("customer_id", "group_id")
+# The day of the purchases without a date; no timestamp falls on it.
+_NO_DAY = -(2**31)
 
 # Paid minus cost, over the rows in which both are known, and the number of such rows.
 NET_AMOUNTS = ("net", "net_rows")
@@ -124,14 +126,34 @@ def group_facts_by_day(
     Every timeline is cut into days, and a second shuffle stitches their totals together. What one
     task then holds of a customer is bounded by the calendar, however many purchases there were.
     """
-    salt = F.pmod(F.xxhash64("transaction_id"), shuffle_partitions(sales))
-    timed = _timed(sales, as_of, reading).withColumns(
-        {"day": quotient(F.col("at"), DAY_MICROS), "salt": F.when(F.isnull("at"), salt)}
-    )
+    return facts_of_days(day_totals(with_day(sales), as_of, reading, per_line), as_of, reading)
+
+
+def with_day(sales: DataFrame) -> DataFrame:
+    """Add the number of each purchase's ``day``, which is never null."""
+    day = quotient(epoch_micros(F.col("transaction_datetime")), DAY_MICROS)
+    return sales.withColumn("day", F.coalesce(day, F.lit(_NO_DAY)))
+
+
+def day_totals(
+    sales: DataFrame, as_of: datetime, reading: Reading = Reading.CODE, per_line: bool = False
+) -> DataFrame:
+    """Totals per customer, ``day``, group and ``gap`` since the group's last purchase on that day.
+
+    Those of a customer's day depend on no other day, so they can be stored and replaced alone.
+    """
+    spread = F.pmod(F.xxhash64("transaction_id"), shuffle_partitions(sales))
+    salt = F.when(F.col("day") == _NO_DAY, spread).when(F.isnull("at"), 0)
+    timed = _timed(sales, as_of, reading).withColumn("salt", salt)
     piece = ["customer_id", "day", "salt"]
     timeline = _laid_out(timed, piece, reading, AMOUNTS, per_line)
-    days = timeline.groupBy(*piece, "group_id", "gap").agg(*_combined(timeline))
+    return timeline.groupBy(*piece, "group_id", "gap").agg(*_combined(timeline)).drop("salt")
+
 
+def facts_of_days(days: DataFrame, as_of: datetime, reading: Reading = Reading.CODE) -> DataFrame:
+    """``group_facts`` of the customers whose ``day_totals`` are all given."""
+    # Totals from outside the history have no place on the timeline.
+    days = days.withColumn("day", F.when(F.isnotnull("first_at"), F.col("day")))
     before = Window.unboundedPreceding, -1
     of_customer, of_group = (Window.partitionBy(*it).orderBy("day") for it in (PAIR[:1], PAIR))
     whole_group = of_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

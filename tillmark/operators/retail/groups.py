@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.exact import COST_TOTAL, Ratio, margin, whole
-from tillmark.functions.times import DAY_MICROS, micros_between, timestamp
+from tillmark.functions.times import DAY_MICROS, from_epoch_micros, micros_between, timestamp
 from tillmark.operators.retail.customers import in_days, latest_first
 from tillmark.operators.retail.facts import PAIR, reported
 from tillmark.operators.retail.history import in_history
@@ -55,6 +55,18 @@ def periods(sales: DataFrame, as_of: datetime, reading: Reading = Reading.CODE)
     return reported(pairs, reading)
 
 
+def periods_of(facts: DataFrame) -> DataFrame:
+    """``periods`` by the ``CODE`` reading, from its ``group_facts`` in place of the sales."""
+    return facts.select(
+        *PAIR,
+        from_epoch_micros(F.col("first_at")).alias("first_group_purchase_date"),
+        from_epoch_micros(F.col("last_at")).alias("last_group_purchase_date"),
+        F.col("purchases").alias("group_purchase"),
+        in_days(purchase_interval()).alias("group_frequency"),
+        F.col("min_discount").cast("double").alias("group_min_discount"),
+    )
+
+
 def purchase_interval() -> Ratio:
     """Microseconds per purchase of the group."""
     return Ratio(_cycle(F.col("span")), F.col("purchases"))

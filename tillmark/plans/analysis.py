@@ -92,7 +92,8 @@ class RetailAnalysis:
         return materialize_measuring(totals, F.zeroifnull(F.sum("transaction_count")))
 
     @property
-    def _analysed_visits(self) -> DataFrame:
+    def analysed_visits(self) -> DataFrame:
+        """Purchase totals per customer and store, up to the analysis date."""
         return self.visits[0].where("analysed")
 
     @cached_property
@@ -109,7 +110,7 @@ class RetailAnalysis:
     def store_activity(self) -> DataFrame:
         """Each customer's purchase totals up to the analysis date, and where they shop."""
         if self._shared:
-            return materialize(self._with_stores(self._analysed_visits))
+            return materialize(self._with_stores(self.analysed_visits))
         return self._with_stores(customers.visit_totals(self.cards, self._analysed, self.as_of))
 
     @cached_property
@@ -218,14 +219,14 @@ class RetailAnalysis:
 
     def visit_offers(self, campaign: Campaign, limits: RewardLimits) -> DataFrame:
         """Offers of a reward for more visits than usual during a campaign."""
-        activity = customers.overall_activity(self._analysed_visits)
+        activity = customers.overall_activity(self.analysed_visits)
         return offers.visit_frequency_offers(activity, self.rewards(limits), campaign)
 
     def cross_sell_groups(
         self, limits: CrossSellLimits, facts: DataFrame | None = None
     ) -> DataFrame:
         """The groups that each customer likes best among those bought steadily."""
-        stores = self.store_activity if self._shared else self._with_stores(self._analysed_visits)
+        stores = self.store_activity if self._shared else self._with_stores(self.analysed_visits)
         return offers.cross_sell_groups(facts or self._facts_with(amounts=()), stores, limits)
 
     def cross_sell_offers(self, limits: CrossSellLimits) -> DataFrame:
