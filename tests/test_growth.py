@@ -5,8 +5,9 @@ from itertools import accumulate
 
 import pytest
 
-from tests.helpers import rows_moved, rows_of
+from tests.helpers import feed_lines, rows_moved, rows_of
 from tillmark.operators.sieve import sifted
+from tillmark.plans.loading import load
 from tillmark.plans.refresh import CUSTOMER_DAYS, refresh_views
 from tillmark.sources.tables import Replace, Upsert
 
@@ -54,3 +55,12 @@ def test_a_day_with_uneven_gaps_is_one_row_of_totals(warehouse_of):
     usual = (sum(range(400)) + 86_400) / 400
     stability = sum(abs(gap - usual) / usual for gap in range(1, 400)) / 399
     assert warehouse["groups_view"].first()["group_stability_index"] == pytest.approx(stability)
+
+
+def test_the_lines_of_a_new_file_are_not_joined_to_the_log(spark, warehouse_of, written_plans):
+    warehouse, prices = warehouse_of(), feed_lines(spark, ("store_prices", "1\t1\t2\t3"))
+    load(warehouse, feed_lines(spark, ("product_grid", "1\tTea\t1\tDrinks")), ["product_grid"])
+    load(warehouse, prices, ["store_prices"])
+    assert "hashpartitioning(line_key" not in "".join(written_plans)
+    load(warehouse, prices, ["store_prices"])
+    assert rows_of(warehouse["store_prices"]) == [(1, 1, 2, 3)]
