@@ -5,11 +5,13 @@ from itertools import accumulate
 
 import pytest
 
-from tests.helpers import feed_lines, rows_moved, rows_of
+from tests.helpers import SPREAD_OUT, feed_lines, rows_moved, rows_of, write_tables
+from tillmark import Warehouse
 from tillmark.operators.sieve import sifted
 from tillmark.plans.loading import load
 from tillmark.plans.refresh import CUSTOMER_DAYS, refresh_views
 from tillmark.sources.tables import Replace, Upsert
+from tillmark.sql import register_functions
 
 pytestmark = pytest.mark.usefixtures("spread_out", "scalable_plans_only")
 
@@ -64,3 +66,18 @@ def test_the_lines_of_a_new_file_are_not_joined_to_the_log(spark, warehouse_of,
     assert "hashpartitioning(line_key" not in "".join(written_plans)
     load(warehouse, prices, ["store_prices"])
     assert rows_of(warehouse["store_prices"]) == [(1, 1, 2, 3)]
+
+
+def test_the_calls_of_one_statement_share_the_shuffles_of_the_lines(spark, tmp_path):
+    session, tables = spark.newSession(), shop([MAY] * 100, customers=50)
+    for key, value in SPREAD_OUT.items():
+        session.conf.set(key, value)
+    tables["receipt_lines"] *= 100
+    register_functions(Warehouse(session, write_tables(tmp_path, **tables)), JUNE)
+    calls = "groups_view()", "reward_candidates()", "group_margin_last_n(5)"
+    text = " UNION ALL ".join(f"SELECT customer_id, group_margin FROM {it}" for it in calls)
+    with rows_moved(spark) as moved:
+        margins = rows_of(session.sql(text))
+    assert margins == [(customer, it) for customer in range(50) for it in (300, 600, 600)]
+    # A line goes to its product, its purchase, its price and its customer.
+    assert moved.shuffled < 5 * len(tables["receipt_lines"])

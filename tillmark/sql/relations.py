@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.exact import Ratio, step_up
 from tillmark.functions.times import timestamp
 from tillmark.operators.retail import customers, groups, offers, products
-from tillmark.operators.retail.facts import PAIR, group_facts_by_day
+from tillmark.operators.retail.facts import PAIR, group_facts_by_day, sales_by_day
 from tillmark.operators.retail.history import in_history
 from tillmark.operators.school import attendance, reviews, social
 from tillmark.operators.skew import lookup
@@ -60,9 +60,20 @@ def of_school(tables: Warehouse) -> tuple[Relations, Relations]:
     }
 
 
+def _shared(rows: DataFrame) -> DataFrame:
+    """The same rows, with one plan whatever a call wants of them.
+
+    Neither filters nor the choice of columns pass a generator. So the calls of one statement have
+    equal shuffles below it, and Spark runs each of those once.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def of_retail(tables: Warehouse, as_of: datetime) -> tuple[Relations, Relations]:
     analysis, catalogue = RetailAnalysis(tables, as_of), tables["product_grid"]
-    facts = group_facts_by_day(analysis.line_sales(), as_of, per_line=True)
+    bought = customers.customer_activity(analysis.cards, analysis.transactions)
+    daily = sales_by_day(analysis.line_sales(), bought)
+    sales, facts = _shared(daily).drop("day", "salt"), _shared(group_facts_by_day(daily, as_of))
     activity, interval = analysis.store_activity, customers.visit_interval()
     best = products.best_margin_skus(tables["store_prices"], catalogue)
     shares = products.sku_shares(tables["receipt_lines"], analysis.transactions, catalogue)
@@ -83,7 +94,7 @@ def of_retail(tables: Warehouse, as_of: datetime) -> tuple[Relations, Relations]
     )
     dated = analysis.transactions.dropna(subset="transaction_datetime")
     return whole, {
-        "history": analysis.sales.where(in_history(as_of)).withColumn("as_of", timestamp(as_of)),
+        "history": sales.where(in_history(as_of)).withColumn("as_of", timestamp(as_of)),
         "groups": groups.groups_view(facts),
         "reward_options": lookup(
             offers.reward_options(facts), products.group_names(catalogue), ["group_id"], "left"

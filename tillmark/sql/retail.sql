@@ -28,7 +28,7 @@ parts AS (
            group_summ_paid AS paid, group_cost AS cost
     FROM recent
     UNION ALL
-    SELECT customer_id, group_id, true, NULL, NULL, NULL FROM retail_periods_view
+    SELECT customer_id, group_id, true, NULL, NULL, NULL FROM retail_groups
 )
 SELECT customer_id, group_id, (row_paid - row_cost)::DECIMAL(30, 12) AS group_margin,
        (paid - cost)::DECIMAL(30, 12) AS group_margin_spec
