@@ -9,7 +9,7 @@ from tests.helpers import SPREAD_OUT, feed_lines, rows_moved, rows_of, write_tab
 from tillmark import Warehouse
 from tillmark.operators.sieve import sifted
 from tillmark.plans.loading import load
-from tillmark.plans.refresh import CUSTOMER_DAYS, refresh_views
+from tillmark.plans.refresh import CUSTOMER_DAYS, refresh_history, refresh_views
 from tillmark.sources.tables import Replace, Upsert
 from tillmark.sql import register_functions
 
@@ -81,3 +81,13 @@ def test_the_calls_of_one_statement_share_the_shuffles_of_the_lines(spark, tmp_p
     assert margins == [(customer, it) for customer in range(50) for it in (300, 600, 600)]
     # A line goes to its product, its purchase, its price and its customer.
     assert moved.shuffled < 5 * len(tables["receipt_lines"])
+
+
+def test_a_new_history_reaches_its_buckets_in_the_shuffle_that_sums_it(warehouse_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    warehouse = warehouse_of(**shop([MAY] * 5000, customers=50))
+    with rows_moved(warehouse.spark) as moved:
+        history = refresh_history(warehouse, JUNE)
+    assert (history.count(), len(history.inputFiles())) == (5000, 3)
+    # A line goes to the history and to the list of its shelf.
+    assert moved.shuffled < 2.5 * 5000
