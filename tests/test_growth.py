@@ -1,15 +1,19 @@
 """What the jobs shuffle and write, and what one task holds, as their tables grow."""
 
+import re
 from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
 
-from tests.helpers import SPREAD_OUT, feed_lines, rows_moved, rows_of, write_tables
+from tests.helpers import SPREAD_OUT, assert_same, feed_lines, rows_moved, rows_of, run_sql
 from tillmark import Warehouse
 from tillmark.operators.sieve import sifted
+from tillmark.operators.sizing import TASK_BYTES_SETTING
 from tillmark.plans.loading import load
 from tillmark.plans.refresh import CUSTOMER_DAYS, refresh_history, refresh_views
+from tillmark.queries import QUERIES
+from tillmark.queries.statements import statement
 from tillmark.sources.tables import Replace, Upsert
 from tillmark.sql import register_functions
 
@@ -68,12 +72,14 @@ def test_the_lines_of_a_new_file_are_not_joined_to_the_log(spark, warehouse_of,
     assert rows_of(warehouse["store_prices"]) == [(1, 1, 2, 3)]
 
 
-def test_the_calls_of_one_statement_share_the_shuffles_of_the_lines(spark, tmp_path):
+def test_the_calls_of_one_statement_share_the_shuffles_of_the_lines(spark, warehouse_of):
     session, tables = spark.newSession(), shop([MAY] * 100, customers=50)
     for key, value in SPREAD_OUT.items():
         session.conf.set(key, value)
     tables["receipt_lines"] *= 100
-    register_functions(Warehouse(session, write_tables(tmp_path, **tables)), JUNE)
+    warehouse = warehouse_of(**tables)
+    warehouse.commit({})
+    register_functions(Warehouse(session, warehouse.folder.path), JUNE)
     calls = "groups_view()", "reward_candidates()", "group_margin_last_n(5)"
     text = " UNION ALL ".join(f"SELECT customer_id, group_margin FROM {it}" for it in calls)
     with rows_moved(spark) as moved:
@@ -91,3 +97,21 @@ def test_a_new_history_reaches_its_buckets_in_the_shuffle_that_sums_it(warehouse
     assert (history.count(), len(history.inputFiles())) == (5000, 3)
     # A line goes to the history and to the list of its shelf.
     assert moved.shuffled < 2.5 * 5000
+
+
+# The leading key of the shuffle after which each query sorts or gathers the most rows.
+HEAVY_SHUFFLES = {
+    "cross_sell_groups": r"customer_id#\w+, slice",
+}
+
+
+@pytest.mark.parametrize("name", HEAVY_SHUFFLES)
+def test_more_input_than_the_partitions_hold_gets_more_tasks(
+    spark, awkward_dir, configure, written_plans, name, tmp_path
+):
+    configure({TASK_BYTES_SETTING: "600"})
+    QUERIES[name](spark, awkward_dir).write.parquet(str(tmp_path / name))
+    shuffle = rf"hashpartitioning\({HEAVY_SHUFFLES[name]}#[^)]*, (\d+)\), REPARTITION_BY_NUM"
+    tasks = re.findall(shuffle, "".join(written_plans))
+    assert tasks and min(map(int, tasks)) > int(SPREAD_OUT["spark.sql.shuffle.partitions"])
+    assert_same(spark.read.parquet(str(tmp_path / name)), run_sql(awkward_dir, statement(name)))

@@ -72,15 +72,23 @@ class BusyCustomers:
 
     @classmethod
     def find(
-        cls, activity: DataFrame, purchase_count: int, cards: DataFrame, analysed: DataFrame
+        cls,
+        activity: DataFrame,
+        purchase_count: int,
+        cards: DataFrame,
+        analysed: DataFrame,
+        tasks: int = 0,
     ) -> BusyCustomers:
-        """Find them from the customers' purchase totals, before any receipt line is read."""
-        busy = hot_keys(activity, "customer_id", "transaction_count", purchase_count)
+        """Find them from the customers' purchase totals, before any receipt line is read.
+
+        ``tasks`` will share the timelines of all customers.
+        """
+        busy = hot_keys(activity, "customer_id", "transaction_count", purchase_count, tasks)
         if not busy:
             return cls([], [])
         theirs = customer_purchases(cards.where(F.col("customer_id").isin(*busy)), analysed)
-        moment = epoch_micros(F.col("transaction_datetime"))
-        return cls(sorted(busy), even_cuts(theirs, moment, sum(busy.values())))
+        moment, count = epoch_micros(F.col("transaction_datetime")), sum(busy.values())
+        return cls(sorted(busy), even_cuts(theirs, moment, count, tasks * count // purchase_count))
 
 
 def reported(pairs: DataFrame, reading: Reading) -> DataFrame:
@@ -218,7 +226,7 @@ def _timed(sales: DataFrame, as_of: datetime, reading: Reading) -> DataFrame:
 def _laid_out(
     timed: DataFrame, piece: Sequence[str], reading: Reading, amounts: Sequence[str], per_line: bool
 ) -> DataFrame:
-    timed = timed.repartition(*piece)
+    timed = dealt(timed, piece, tasks_for(timed))
     if per_line:
         timed = group_sales(timed, "at", *piece[1:])
     return _timeline(timed, piece, reading).drop(*{*AMOUNTS, *GROSS_AMOUNTS}.difference(amounts))
@@ -324,7 +332,7 @@ def _sliced(sales: DataFrame, busy: BusyCustomers) -> DataFrame:
     is_busy = F.col("customer_id").isin(busy.ids)
     last_cut = F.get(array_literal(busy.cuts, "bigint"), F.col("reached") - 1)
     is_instant = F.isnull("at") | F.col("at").eqNullSafe(last_cut)
-    salt = F.pmod(F.xxhash64("transaction_id"), shuffle_partitions(sales))
+    salt = F.pmod(F.xxhash64("transaction_id"), max(tasks_for(sales), shuffle_partitions(sales)))
     return with_cuts_reached(sales, "at", busy.cuts, "reached").withColumns(
         {
             "slice": F.when(is_busy, F.col("reached") * 2 - is_instant.cast("int")),

@@ -64,23 +64,23 @@ def fair_share(rows: DataFrame, tasks: int = 0) -> float:
     return min(_HOT_SHARE, 1 / max(tasks, shuffle_partitions(rows)))
 
 
-def hot_keys(sizes: DataFrame, key: str, size: str, total_rows: int) -> dict:
+def hot_keys(sizes: DataFrame, key: str, size: str, total_rows: int, tasks: int = 0) -> dict:
     """The values of ``key``, with their ``size``, that exceed one task's fair share of all rows.
 
     Only the share counts, so a key is treated alike at every scale. There are fewer such keys than
-    shuffle partitions, or than twenty.
+    ``tasks``, than shuffle partitions, or than twenty, whichever is most.
     """
-    limit = total_rows * fair_share(sizes)
+    limit = total_rows * fair_share(sizes, tasks)
     return dict(sizes.where(F.col(size) > limit).select(key, size).collect())
 
 
-def even_cuts(rows: DataFrame, value: Column, row_count: int) -> list[int]:
+def even_cuts(rows: DataFrame, value: Column, row_count: int, tasks: int = 0) -> list[int]:
     """Ascending values that cut the rows into slices of about equal size, a few for each task.
 
     Like the boundaries of a sort, the cuts only decide where rows go, so they are estimated from
     a fixed number of probes per slice; a sketch of all rows would be too large to merge.
     """
-    slices = shuffle_partitions(rows) * _SLICES_PER_TASK
+    slices = max(tasks, shuffle_partitions(rows)) * _SLICES_PER_TASK
     shares = array_literal([cut / slices for cut in range(1, slices)], "double")
     probes = rows.sample(min(1.0, slices * _PROBES_PER_SLICE / row_count), seed=0)
     cuts = probes.agg(F.percentile_approx(value, shares, 10 * slices)).first()[0]

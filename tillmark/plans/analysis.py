@@ -20,6 +20,7 @@ from tillmark.operators.retail.facts import (
 from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.operators.retail.scenarios import compare_scenarios
+from tillmark.operators.sizing import tasks_for
 from tillmark.operators.skew import lookup
 from tillmark.reading import Reading
 from tillmark.scratch import materialize, materialize_measuring
@@ -101,7 +102,8 @@ class RetailAnalysis:
         """The customers whose timelines are cut into slices."""
         visits, purchases = self.visits
         activity = customers.overall_activity(visits)
-        return BusyCustomers.find(activity, purchases, self.cards, self._analysed)
+        tasks = tasks_for(self.transactions) + tasks_for(self._warehouse["receipt_lines"])
+        return BusyCustomers.find(activity, purchases, self.cards, self._analysed, tasks)
 
     def _with_stores(self, visits: DataFrame) -> DataFrame:
         return customers.activity_with_stores(visits, self.cards, self._analysed)
