@@ -102,6 +102,7 @@ def test_a_new_history_reaches_its_buckets_in_the_shuffle_that_sums_it(warehouse
 # The leading key of the shuffle after which each query sorts or gathers the most rows.
 HEAVY_SHUFFLES = {
     "cross_sell_groups": r"customer_id#\w+, slice",
+    "offer_cross_sell": r"customer_id#\w+, slice",
 }
 
 
