@@ -103,6 +103,7 @@ def test_a_new_history_reaches_its_buckets_in_the_shuffle_that_sums_it(warehouse
 HEAVY_SHUFFLES = {
     "cross_sell_groups": r"customer_id#\w+, slice",
     "offer_cross_sell": r"customer_id#\w+, slice",
+    "groups_view": r"customer_id#\w+, slice",
 }
 
 
