@@ -104,6 +104,7 @@ HEAVY_SHUFFLES = {
     "cross_sell_groups": r"customer_id#\w+, slice",
     "offer_cross_sell": r"customer_id#\w+, slice",
     "groups_view": r"customer_id#\w+, slice",
+    "reward_candidates": r"customer_id#\w+, slice",
 }
 
 
