@@ -8,12 +8,16 @@ import pytest
 
 from tests.helpers import SPREAD_OUT, assert_same, feed_lines, rows_moved, rows_of, run_sql
 from tillmark import Warehouse
+from tillmark.operators.retail.facts import BusyCustomers
 from tillmark.operators.sieve import sifted
 from tillmark.operators.sizing import TASK_BYTES_SETTING
+from tillmark.plans.analysis import RetailAnalysis
 from tillmark.plans.loading import load
 from tillmark.plans.refresh import CUSTOMER_DAYS, refresh_history, refresh_views
 from tillmark.queries import QUERIES
+from tillmark.queries.standard import ANALYSIS_DATE
 from tillmark.queries.statements import statement
+from tillmark.reading import Reading
 from tillmark.sources.tables import Replace, Upsert
 from tillmark.sql import register_functions
 
@@ -118,3 +122,19 @@ def test_more_input_than_the_partitions_hold_gets_more_tasks(
     tasks = re.findall(shuffle, "".join(written_plans))
     assert tasks and min(map(int, tasks)) > int(SPREAD_OUT["spark.sql.shuffle.partitions"])
     assert_same(spark.read.parquet(str(tmp_path / name)), run_sql(awkward_dir, statement(name)))
+
+
+@pytest.mark.parametrize("split", [0, 60], ids=["nobody split", "all split"])
+@pytest.mark.parametrize(("reading", "ending"), [(Reading.CODE, ""), (Reading.SPEC, "_spec")])
+def test_shared_sales_are_summed_and_put_in_order_after_one_shuffle(
+    awkward_warehouse, awkward_dir, written_plans, split, reading, ending
+):
+    analysis = RetailAnalysis(awkward_warehouse, ANALYSIS_DATE, reading, shared=True)
+    analysis.busy = BusyCustomers(list(range(split)), analysis.busy.cuts[::4])
+    written_plans.clear()
+    groups = awkward_warehouse.publish("groups_view", analysis.groups())
+    plans = "".join(written_plans)
+    assert plans.count("REPARTITION_BY") == 1
+    assert not re.search(r"hashpartitioning\(customer_id#\w+, transaction_id", plans)
+    assert_same(groups, run_sql(awkward_dir, statement(f"groups_view{ending}")))
+    assert_same(analysis.purchase_history(), run_sql(awkward_dir, statement("purchase_history")))

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from tillmark.functions.exact import margin, quotient
 from tillmark.functions.literals import array_literal
 from tillmark.functions.times import DAY_MICROS, epoch_micros, timestamp
-from tillmark.operators.retail.customers import customer_purchases
+from tillmark.operators.retail.customers import customer_purchases, made_by
 from tillmark.operators.retail.history import group_sales, in_history
-from tillmark.operators.sizing import dealt, tasks_for
+from tillmark.operators.sizing import dealt, fewest_tasks, tasks_for
 from tillmark.operators.skew import (
     even_cuts,
     fair_share,
@@ -32,6 +32,7 @@ from tillmark.operators.skew import (
 )
 from tillmark.reading import Reading
 from tillmark.scratch import materialize
+from tillmark.sources.clustered import materialize_clustered
 
 PAIR = ("customer_id", "group_id")
 # The day of the purchases without a date; no timestamp falls on it.
@@ -70,6 +71,11 @@ class BusyCustomers:
     ids: Sequence[int]
     cuts: Sequence[int]
 
+    @property
+    def piece(self) -> list[str]:
+        """The columns that name a piece of a timeline, which one task puts in order."""
+        return ["customer_id", "slice", "salt"] if self.ids else ["customer_id"]
+
     @classmethod
     def find(
         cls,
@@ -114,10 +120,36 @@ def group_facts(
     ``sales`` are ``group_sales`` or, ``per_line``, ``line_sales``. Lines are summed after the
     shuffle that the timelines need anyway.
     """
-    timed, piece = _timed(sales, as_of, reading), ["customer_id"]
+    timed, piece = _timed(sales, as_of, reading), busy.piece
+    placed = dealt(_sliced(timed, busy) if busy.ids else timed, piece, tasks_for(sales))
+    if per_line:
+        placed = group_sales(placed, "at", *piece[1:])
+    return _facts(placed, as_of, reading, busy, amounts)
+
+
+def sales_in_pieces(lines: DataFrame, as_of: datetime, busy: BusyCustomers) -> DataFrame:
+    """``group_sales`` of ``line_sales``, stored so that ``facts_of_pieces`` need not move them."""
     if busy.ids:
-        timed, piece = _sliced(timed, busy), ["customer_id", "slice", "salt"]
-    timeline = _laid_out(timed, piece, reading, amounts, per_line)
+        at = F.when(made_by(as_of), epoch_micros(F.col("transaction_datetime")))
+        lines = _sliced(lines.withColumn("at", at), busy)
+    most = int(lines.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    tasks = min(max(tasks_for(lines), fewest_tasks(lines)), most)
+    sales = group_sales(lines.repartition(tasks, *busy.piece), *busy.piece[1:])
+    return materialize_clustered(sales, busy.piece, tasks, ["transaction_datetime"])
+
+
+def facts_of_pieces(
+    sales: DataFrame, as_of: datetime, reading: Reading, busy: BusyCustomers, amounts: Sequence[str]
+) -> DataFrame:
+    """``group_facts`` of the ``sales_in_pieces`` for the same date and ``busy`` customers."""
+    return _facts(_timed(sales, as_of, reading), as_of, reading, busy, amounts)
+
+
+def _facts(
+    timed: DataFrame, as_of: datetime, reading: Reading, busy: BusyCustomers, amounts: Sequence[str]
+) -> DataFrame:
+    piece, unwanted = busy.piece, {*AMOUNTS, *GROSS_AMOUNTS}.difference(amounts)
+    timeline = _timeline(timed, piece, reading).drop(*unwanted)
     totals = [*_combined(timeline), *_long_gaps("1")]
     if busy.ids:
         inner_gap = F.expr("if(slice IS NULL, NULL, gap) AS inner_gap")
@@ -223,15 +255,6 @@ def _timed(sales: DataFrame, as_of: datetime, reading: Reading) -> DataFrame:
     return sales.withColumn("at", at)
 
 
-def _laid_out(
-    timed: DataFrame, piece: Sequence[str], reading: Reading, amounts: Sequence[str], per_line: bool
-) -> DataFrame:
-    timed = dealt(timed, piece, tasks_for(timed))
-    if per_line:
-        timed = group_sales(timed, "at", *piece[1:])
-    return _timeline(timed, piece, reading).drop(*{*AMOUNTS, *GROSS_AMOUNTS}.difference(amounts))
-
-
 def _usual_gap(whole_group: WindowSpec) -> Column:
     span = F.max("last_at").over(whole_group) - F.min("first_at").over(whole_group)
     return quotient(span + DAY_MICROS, F.sum("purchases").over(whole_group))
@@ -346,6 +369,8 @@ def _stitched(pieces: DataFrame) -> DataFrame:
 
     No slice knows the usual gap, so each has counted its purchases per ``inner_gap`` instead.
     """
+    # Totals from outside the history go before all others, whichever slice they came with.
+    pieces = pieces.withColumn("slice", F.expr("if(first_at IS NULL, -1, slice)"))
     slices = pieces.groupBy(*PAIR, "slice").agg(*_combined(pieces))
     placed = materialize(
         _in_sequence(slices, ["customer_id"], "slice").withColumns(

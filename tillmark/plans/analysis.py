@@ -15,7 +15,9 @@ from tillmark.operators.retail.facts import (
     NET_AMOUNTS,
     PAIR,
     BusyCustomers,
+    facts_of_pieces,
     group_facts,
+    sales_in_pieces,
 )
 from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
@@ -147,12 +149,21 @@ class RetailAnalysis:
         """The lines of all purchases, with a holder or without, each with its purchase."""
         return self._sold_to_anyone()
 
+    @cached_property
+    def timelines(self) -> DataFrame:
+        """The sales, stored by the pieces of the customers' timelines."""
+        return sales_in_pieces(self.line_sales(), self.as_of, self.busy)
+
     @cached_property
     def sales(self) -> DataFrame:
-        """One row per purchase and product group."""
+        """One row per purchase and product group; from ``timelines`` if those are at hand."""
+        if "timelines" in vars(self):
+            return self.timelines.drop(*self.busy.piece[1:])
         return self._kept(history.group_sales(self.line_sales()))
 
     def _new_facts(self, amounts: Sequence[str], lines: DataFrame | None = None) -> DataFrame:
+        if self._shared and ("timelines" in vars(self) or "sales" not in vars(self)):
+            return facts_of_pieces(self.timelines, self.as_of, self.reading, self.busy, amounts)
         sales = self.sales if self._shared else lines or self.line_sales()
         return group_facts(sales, self.as_of, self.reading, self.busy, amounts, not self._shared)
 

@@ -61,12 +61,12 @@ OFFER_KINDS: dict[str, Callable[[RetailAnalysis, OfferSettings], DataFrame]] = {
 
 
 def _shared_analysis(
-    warehouse: Warehouse, as_of: datetime | None, reading: Reading, lines: str = "sales"
+    warehouse: Warehouse, as_of: datetime | None, reading: Reading, *first_steps: str
 ) -> RetailAnalysis:
     """An analysis whose two independent chains of shared steps have run side by side."""
     warehouse.pin(RETAIL_TABLES)
     analysis = RetailAnalysis(warehouse, as_of, reading, shared=True)
-    analysis.compute("busy", lines)
+    analysis.compute("busy", *first_steps)
     analysis.compute("profiles", "facts")
     return analysis
 
@@ -125,7 +125,7 @@ def run_offers(
     Everything is computed from one state of the inputs and replaced in one commit.
     """
     tables = {kind: settings.table_for(kind) for kind in OFFER_KINDS}
-    analysis = _shared_analysis(warehouse, as_of, reading, lines="sold_to_anyone")
+    analysis = _shared_analysis(warehouse, as_of, reading, "sold_to_anyone")
 
     def make(kind: str) -> tuple[str, DataFrame]:
         return kind, materialize(OFFER_KINDS[kind](analysis, settings))

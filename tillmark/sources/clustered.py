@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.scratch import CODEC
+from tillmark.scratch import CODEC, scratch_folder
 
 
 @contextmanager
@@ -30,6 +30,17 @@ def write_clustered(
         writer.saveAsTable(name, "parquet", path=folder, compression=CODEC)
 
 
+def materialize_clustered(
+    rows: DataFrame, key: Sequence[str], buckets: int, order: Sequence[str]
+) -> DataFrame:
+    """``materialize`` rows that lie in that many partitions by ``key``, and keep them so."""
+    spark = rows.sparkSession
+    with _passing_name(spark) as name:
+        writer = rows.write.bucketBy(buckets, *key).sortBy(*key, *order)
+        writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "step"), compression=CODEC)
+        return spark.table(name)
+
+
 def read_clustered(
     spark: SparkSession,
     root: str,
