@@ -109,6 +109,7 @@ HEAVY_SHUFFLES = {
     "offer_cross_sell": r"customer_id#\w+, slice",
     "groups_view": r"customer_id#\w+, slice",
     "reward_candidates": r"customer_id#\w+, slice",
+    "groups_view_spec": r"customer_id#\w+, slice",
 }
 
 
