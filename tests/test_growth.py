@@ -9,11 +9,13 @@ import pytest
 from tests.helpers import SPREAD_OUT, assert_same, feed_lines, rows_moved, rows_of, run_sql
 from tillmark import Warehouse
 from tillmark.operators.retail.facts import BusyCustomers
+from tillmark.operators.retail.offers import Campaign
 from tillmark.operators.sieve import sifted
 from tillmark.operators.sizing import TASK_BYTES_SETTING
 from tillmark.plans.analysis import RetailAnalysis
 from tillmark.plans.loading import load
 from tillmark.plans.refresh import CUSTOMER_DAYS, refresh_history, refresh_views
+from tillmark.plans.retail import settle_offers
 from tillmark.queries import QUERIES
 from tillmark.queries.standard import ANALYSIS_DATE
 from tillmark.queries.statements import statement
@@ -139,3 +141,17 @@ def test_shared_sales_are_summed_and_put_in_order_after_one_shuffle(
     assert not re.search(r"hashpartitioning\(customer_id#\w+, transaction_id", plans)
     assert_same(groups, run_sql(awkward_dir, statement(f"groups_view{ending}")))
     assert_same(analysis.purchase_history(), run_sql(awkward_dir, statement("purchase_history")))
+
+
+def test_a_settlement_does_not_shuffle_the_lines_of_earlier_purchases(spark, warehouse_of):
+    warehouse = warehouse_of(**shop([JUNE] + [MAY] * 5000))
+    book = spark.createDataFrame(
+        [(0, "cross_sell", 0, 0, None, None, 50)],
+        "customer_id long, offer_kind string, group_id long, sku_id long,"
+        " required_check_measure decimal(18,2), required_transactions_count long,"
+        " offer_discount_depth long",
+    )
+    with rows_moved(spark) as moved:
+        settled = settle_offers(warehouse, book, Campaign(JUNE, JUNE + timedelta(days=1)))
+    assert rows_of(settled) == [(0, "cross_sell", 0, 50, 1, 0, 6, 3)]
+    assert moved.shuffled < 500

@@ -9,6 +9,7 @@ from tillmark.functions.exact import MONEY_TOTAL, Ratio
 from tillmark.functions.times import timestamp
 from tillmark.operators.ordering import with_position
 from tillmark.operators.retail.offers import Campaign
+from tillmark.operators.sieve import candidates
 from tillmark.operators.skew import lookup
 from tillmark.operators.stacking import stacked
 from tillmark.scratch import materialize
@@ -56,7 +57,9 @@ def settlement(
     visits = numbered.groupBy("customer_id").agg(
         F.count("*").alias("campaign_visits"), (F.min("position") - 1).alias("positions_before")
     )
-    sold = materialize(lookup(lines, numbered, ["transaction_id"], "left_semi"))
+    needed = lines.select("transaction_id", "sku_id", "sku_amount", "sku_summ")
+    likely = candidates(needed, numbered, ["transaction_id"])
+    sold = materialize(lookup(likely, numbered, ["transaction_id"], "left_semi"))
     met = materialize(
         _qualifying_purchases(book, numbered, visits, sold)
         .groupBy(*_OFFER, F.col("sku_id").alias("offered_sku"))
