@@ -155,3 +155,14 @@ def test_a_settlement_does_not_shuffle_the_lines_of_earlier_purchases(spark, war
         settled = settle_offers(warehouse, book, Campaign(JUNE, JUNE + timedelta(days=1)))
     assert rows_of(settled) == [(0, "cross_sell", 0, 50, 1, 0, 6, 3)]
     assert moved.shuffled < 500
+
+
+@pytest.mark.parametrize(("reading", "ending"), [(Reading.CODE, ""), (Reading.SPEC, "_spec")])
+def test_periods_follow_from_shared_totals_without_a_shuffle(
+    spark, awkward_warehouse, awkward_dir, reading, ending
+):
+    analysis = RetailAnalysis(awkward_warehouse, ANALYSIS_DATE, reading, shared=True)
+    analysis.compute("facts")
+    with rows_moved(spark) as moved:
+        assert_same(analysis.periods(), run_sql(awkward_dir, statement(f"periods_view{ending}")))
+    assert moved.shuffled == 0

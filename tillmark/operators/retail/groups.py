@@ -56,14 +56,15 @@ def periods(sales: DataFrame, as_of: datetime, reading: Reading = Reading.CODE)
 
 
 def periods_of(facts: DataFrame) -> DataFrame:
-    """``periods`` by the ``CODE`` reading, from its ``group_facts`` in place of the sales."""
+    """``periods`` by either reading, from its ``group_facts`` in place of the sales."""
+    min_discount = F.when(F.col("discounts") > 0, F.col("min_discount").cast("double"))
     return facts.select(
         *PAIR,
         from_epoch_micros(F.col("first_at")).alias("first_group_purchase_date"),
         from_epoch_micros(F.col("last_at")).alias("last_group_purchase_date"),
         F.col("purchases").alias("group_purchase"),
         in_days(purchase_interval()).alias("group_frequency"),
-        F.col("min_discount").cast("double").alias("group_min_discount"),
+        min_discount.otherwise(0.0).alias("group_min_discount"),
     )
 
 

@@ -195,6 +195,8 @@ class RetailAnalysis:
 
     def periods(self) -> DataFrame:
         """The periods view: when and how often each customer bought each group."""
+        if self._shared and "facts" in vars(self):
+            return groups.periods_of(self.facts)
         return groups.periods(self.sales, self.as_of, self.reading)
 
     def groups(self, margin: MarginMethod = ALL_HISTORY) -> DataFrame:
