@@ -112,6 +112,7 @@ HEAVY_SHUFFLES = {
     "groups_view": r"customer_id#\w+, slice",
     "reward_candidates": r"customer_id#\w+, slice",
     "groups_view_spec": r"customer_id#\w+, slice",
+    "basket_gaps": "transaction_id",
 }
 
 

@@ -8,6 +8,7 @@ from tillmark.functions.times import epoch_micros
 from tillmark.operators.intervals import join_intervals
 from tillmark.operators.retail.facts import PAIR
 from tillmark.operators.retail.groups import favourite_first
+from tillmark.operators.sizing import dealt, tasks_for
 from tillmark.scratch import materialize
 
 
@@ -19,9 +20,9 @@ def basket_gaps(history: DataFrame, facts: DataFrame) -> DataFrame:
     """
     at = epoch_micros(F.col("transaction_datetime")).alias("at")
     baskets = materialize(
-        history.groupBy("transaction_id", "customer_id", at).agg(
-            F.collect_set("group_id").alias("basket")
-        )
+        dealt(history, ["transaction_id"], tasks_for(history))
+        .groupBy("transaction_id", "customer_id", at)
+        .agg(F.collect_set("group_id").alias("basket"))
     )
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(*favourite_first()))
     periods = facts.select(*PAIR, "first_at", "last_at", place.alias("place"))

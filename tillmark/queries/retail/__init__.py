@@ -149,7 +149,7 @@ def group_margin_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each purchase, the groups that its customer was buying at the time but left out."""
     analysis = RetailAnalysis(Warehouse(spark, data_dir), ANALYSIS_DATE, shared=True)
-    analysis.compute("busy", "sales")
+    analysis.compute("timelines")
     return analysis.basket_gaps()
 
 
