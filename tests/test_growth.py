@@ -113,6 +113,7 @@ HEAVY_SHUFFLES = {
     "reward_candidates": r"customer_id#\w+, slice",
     "groups_view_spec": r"customer_id#\w+, slice",
     "basket_gaps": "transaction_id",
+    "offer_average_check_by_period": r"customer_id#\w+, slice",
 }
 
 
