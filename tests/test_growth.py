@@ -114,6 +114,7 @@ HEAVY_SHUFFLES = {
     "groups_view_spec": r"customer_id#\w+, slice",
     "basket_gaps": "transaction_id",
     "offer_average_check_by_period": r"customer_id#\w+, slice",
+    "offer_scenarios": r"customer_id#\w+, slice",
 }
 
 
