@@ -115,6 +115,7 @@ HEAVY_SHUFFLES = {
     "basket_gaps": "transaction_id",
     "offer_average_check_by_period": r"customer_id#\w+, slice",
     "offer_scenarios": r"customer_id#\w+, slice",
+    "offer_visit_frequency": r"customer_id#\w+, slice",
 }
 
 
