@@ -116,6 +116,7 @@ HEAVY_SHUFFLES = {
     "offer_average_check_by_period": r"customer_id#\w+, slice",
     "offer_scenarios": r"customer_id#\w+, slice",
     "offer_visit_frequency": r"customer_id#\w+, slice",
+    "stream_campus_sessions": "peer",
 }
 
 

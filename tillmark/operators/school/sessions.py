@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.times import epoch_secs, from_epoch_secs
+from tillmark.operators.sizing import dealt, tasks_for
 from tillmark.schemas import ENTRY, EXIT
 
 SESSION_KEY = ["peer", "session_start"]
 USUAL_GAP_SECS = 8 * 3600
+# A swipe is a few bytes in a file, yet as large as any other row once it is sorted as a stretch.
+_SWIPE_WEIGHT = 4
 
 
 def timed_swipes(swipes: DataFrame) -> DataFrame:
@@ -32,7 +35,8 @@ def _merged(stretches: DataFrame, keys: Sequence[str], gap_secs: int) -> DataFra
     reach = F.make_interval(secs=F.expr(f"last_at - first_at + {gap_secs} + 0.5"))
     away = F.when(returns & (pause <= gap_secs), pause)
     return (
-        stretches.withColumns({"turn": F.row_number().over(in_time), "away": away})
+        dealt(stretches, keys, tasks_for(stretches, _SWIPE_WEIGHT))
+        .withColumns({"turn": F.row_number().over(in_time), "away": away})
         .groupBy(*keys, F.session_window(F.timestamp_seconds("first_at"), reach))
         .agg(
             F.min("record_id").alias("record_id"),

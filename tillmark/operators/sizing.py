@@ -16,14 +16,14 @@ TASK_BYTES_SETTING = "spark.tillmark.taskBytes"
 _TASK_BYTES = 4 * 2**20
 
 
-def tasks_for(rows: DataFrame) -> int:
-    """The number of tasks for ``rows``, by the size of the files behind them. No job runs."""
+def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+    """The number of tasks for ``rows``, by ``weight`` times their files' size. No job runs."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(at) for at in range(leaves.size()))
     size = sum(it.relation().sizeInBytes() for it in sources if it.nodeName() == "LogicalRelation")
     is_known = size < rows.sparkSession._jconf.defaultSizeInBytes()
     share = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, None) or _TASK_BYTES)
-    return ceil(size / share) if is_known else shuffle_partitions(rows)
+    return ceil(size * weight / share) if is_known else shuffle_partitions(rows)
 
 
 def fewest_tasks(rows: DataFrame) -> int:

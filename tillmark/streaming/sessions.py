@@ -68,7 +68,8 @@ def keep_sessions(
         stale = None
         if LIVE_SESSIONS in tables:
             stale = materialize(_within_reach(tables, arrived, gap_secs))
-            involved = arrived.unionByName(_swipes_of(tables, stale))
+            # Stored apart, so that the merge is sized by these swipes and not by the whole table.
+            involved = arrived.unionByName(materialize(_swipes_of(tables, stale)))
         merged = campus_sessions(involved, gap_secs)
         return {
             LIVE_SESSIONS: Upsert(merged, SESSION_KEY, stale, ["peer"], note=gap_secs),
