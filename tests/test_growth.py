@@ -5,13 +5,14 @@ from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import SPREAD_OUT, assert_same, feed_lines, rows_moved, rows_of, run_sql
 from tillmark import Warehouse
 from tillmark.operators.retail.facts import BusyCustomers
 from tillmark.operators.retail.offers import Campaign
 from tillmark.operators.sieve import sifted
-from tillmark.operators.sizing import TASK_BYTES_SETTING
+from tillmark.operators.sizing import TASK_BYTES_SETTING, dealt_lookup
 from tillmark.plans.analysis import RetailAnalysis
 from tillmark.plans.loading import load
 from tillmark.plans.refresh import CUSTOMER_DAYS, refresh_history, refresh_views
@@ -132,6 +133,48 @@ def test_more_input_than_the_partitions_hold_gets_more_tasks(
     assert_same(spark.read.parquet(str(tmp_path / name)), run_sql(awkward_dir, statement(name)))
 
 
+RECEIPTS, SHELVES = "transaction_id", "transaction_store_id, sku_id, lane"
+# The keys of the shuffles around the timelines, after which each query joins, ranks or gathers.
+OTHER_SHUFFLES = {
+    "offer_cross_sell": {RECEIPTS, SHELVES, "transaction_id, group_id"},
+}
+
+
+@pytest.mark.parametrize("name", OTHER_SHUFFLES)
+def test_the_steps_around_the_timelines_get_more_tasks_too(
+    spark, awkward_dir, configure, written_plans, name, tmp_path
+):
+    configure({TASK_BYTES_SETTING: "600"})
+    QUERIES[name](spark, awkward_dir).write.parquet(str(tmp_path / name))
+    plans = re.sub(r"#\w+", "", "".join(written_plans))
+    shuffles = re.findall(r"hashpartitioning\(([^)]*), (\d+)\), REPARTITION_BY_NUM", plans)
+    configured = int(SPREAD_OUT["spark.sql.shuffle.partitions"])
+    assert OTHER_SHUFFLES[name] <= {keys for keys, tasks in shuffles if int(tasks) > configured}
+    assert_same(spark.read.parquet(str(tmp_path / name)), run_sql(awkward_dir, statement(name)))
+
+
+def assert_even(rows, tasks):
+    counts = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    assert len(counts) == tasks and max(counts) < 4 * sum(counts) / tasks
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_dealt_lookup_spreads_hot_and_null_keys_and_equals_a_join(spark, how):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = spark.range(30_000).selectExpr(key, "id")
+    table = spark.range(-1, 20_001).selectExpr("nullif(id, -1) % 20000 AS key", "id AS value")
+    joined = dealt_lookup(rows, table, ["key"], 40, how, (rows, "id"))
+    assert_even(joined, 40)
+    assert rows_of(joined) == rows_of(rows.join(table, "key", how))
+
+
+def test_a_dealt_lookup_moves_no_row_to_a_small_table(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    with rows_moved(spark) as moved:
+        joined = rows_of(dealt_lookup(spark.range(5000), spark.range(2), ["id"], 40))
+    assert (joined, moved.shuffled) == ([(0,), (1,)], 0)
+
+
 @pytest.mark.parametrize("split", [0, 60], ids=["nobody split", "all split"])
 @pytest.mark.parametrize(("reading", "ending"), [(Reading.CODE, ""), (Reading.SPEC, "_spec")])
 def test_shared_sales_are_summed_and_put_in_order_after_one_shuffle(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.exact import COST_TOTAL, MONEY_TOTAL, margin, whole
 from tillmark.operators.retail.customers import made_by, segment_numbers
+from tillmark.operators.sizing import dealt_lookup
 from tillmark.operators.skew import lookup
 
 HISTORY_KEY = ("transaction_id", "group_id")
@@ -17,24 +18,34 @@ _SUMS = ("group_cost", "group_summ", "group_summ_paid")
 
 
 def sold_lines(
-    purchases: DataFrame, lines: DataFrame, products: DataFrame, in_buckets: bool = False
+    purchases: DataFrame,
+    lines: DataFrame,
+    products: DataFrame,
+    in_buckets: bool = False,
+    tasks: int = 0,
 ) -> DataFrame:
     """Each receipt line of a known product and purchase, with that purchase and its group.
 
     ``in_buckets`` says that both lie in matching buckets, so that the lines need not move.
+    Otherwise the receipts are dealt over ``tasks``, if these are given.
     """
     groups = products.select("sku_id", "group_id")
     if in_buckets:
         return lookup(lines.join(purchases, "transaction_id"), groups, ["sku_id"])
-    return lookup(lookup(lines, groups, ["sku_id"]), purchases, ["transaction_id"])
+    return dealt_lookup(lookup(lines, groups, ["sku_id"]), purchases, ["transaction_id"], tasks)
 
 
-def line_sales(sold: DataFrame, prices: DataFrame) -> DataFrame:
+def line_sales(
+    sold: DataFrame, prices: DataFrame, tasks: int = 0, purchases: DataFrame | None = None
+) -> DataFrame:
     """What each of ``sold_lines`` adds to the amounts of its purchase and group.
 
     A line counts once for each price that its store lists for the product. Prices are summed per
     shelf first, so repeated prices scale a line's amounts and never multiply rows. A line without
     a price is not ``priced``, and adds only to ``discounted_lines``.
+
+    ``tasks`` share the lines, and ``purchases`` show which stores need more than one of them. Both
+    affect the balance, never the result.
     """
     shelves = prices.groupBy(*SHELF).agg(
         F.count("*").alias("price_rows"),
@@ -42,7 +53,7 @@ def line_sales(sold: DataFrame, prices: DataFrame) -> DataFrame:
         whole(F.sum("sku_purchase_price") * 1_000_000).alias("unit_cost"),
     )
     return (
-        lookup(sold, shelves, SHELF, "left")
+        dealt_lookup(sold, shelves, SHELF, tasks, "left", (purchases or sold, "transaction_id"))
         .withColumn("priced", F.isnotnull("price_rows"))
         .withColumn("discounted", F.expr("priced AND sku_discount > 0"))
         .selectExpr(

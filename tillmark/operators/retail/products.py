@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.exact import MONEY_TOTAL
 from tillmark.operators.cooccurrence import item_sets, item_slots, pair_counts
+from tillmark.operators.sizing import SORTED_ONCE, dealt, tasks_for
 from tillmark.operators.skew import lookup, top_per_group
 
 
@@ -56,9 +57,10 @@ def shares_among(sold: DataFrame) -> DataFrame:
     One product stands for its group in each purchase, so both counts come from one aggregate. What
     is gathered for a purchase is bounded by the products of one group.
     """
+    keys = "transaction_id", "group_id"
     per_sku = (
-        sold.dropna(subset="group_id")
-        .groupBy("transaction_id", "group_id")
+        dealt(sold.dropna(subset="group_id"), keys, tasks_for(sold, SORTED_ONCE))
+        .groupBy(*keys)
         .agg(F.collect_set("sku_id").alias("skus"))
         .select("group_id", F.posexplode("skus").alias("place", "sku_id"))
         .groupBy("sku_id", "group_id")

@@ -7,16 +7,24 @@ configured. A task that then sorts and aggregates its rows several times holds m
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillmark.operators.skew import shuffle_partitions
+from tillmark.operators.skew import lookup, shuffle_partitions
 
 # The session setting that says how many bytes of input files such a task gets.
 TASK_BYTES_SETTING = "spark.tillmark.taskBytes"
 _TASK_BYTES = 4 * 2**20
+# The weight of input that a task sorts only once, as for a join or a ranking.
+SORTED_ONCE = 1 / 4
 
+# The lanes of a value only decide where its rows go, so they are estimated from one row in so many.
+_ROWS_PER_PROBE = 100
+# Lanes are dealt to tasks by hash, which evens out only when several make up a task's share.
+_LANES_PER_TASK = 4
 
-def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+
+def tasks_for(rows: DataFrame, weight: float = 1) -> int:
     """The number of tasks for ``rows``, by ``weight`` times their files' size. No job runs."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     sources = (leaves.apply(at) for at in range(leaves.size()))
@@ -34,3 +42,46 @@ def fewest_tasks(rows: DataFrame) -> int:
 def dealt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """``rows`` partitioned by ``keys`` over that many ``tasks``; Spark decides if they are few."""
     return rows.repartition(tasks, *keys) if tasks > fewest_tasks(rows) else rows.repartition(*keys)
+
+
+def dealt_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    tasks: int,
+    how: str = "inner",
+    spread: tuple[DataFrame, str] | None = None,
+) -> DataFrame:
+    """``lookup`` in that many ``tasks`` or more; Spark decides if they are few or the table small.
+
+    Adaptive execution splits no partition of such a join. Where the first key may be hot, give
+    ``spread``: a table in which its values are counted now, and an id that this shares with
+    ``rows``. The rows of a hot value are dealt over lanes by that id, and each lane gets a copy of
+    the value's rows in ``table``.
+    """
+    if tasks <= fewest_tasks(rows) or _is_broadcast(table):
+        return lookup(rows, table, keys, how)
+    if spread is None:
+        return dealt(rows, keys, tasks).join(dealt(table, keys, tasks), list(keys), how)
+    counted, row_id = spread
+    lanes = _lanes(counted, keys[0], row_id, tasks)
+    # A null key matches nothing, so its rows can go anywhere.
+    lane = F.pmod(F.xxhash64(row_id), F.when(F.isnull(keys[0]), tasks).otherwise(lanes))
+    copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    placed = rows.withColumn("lane", lane.cast("int"))
+    return dealt_lookup(placed, copies, [*keys, "lane"], tasks, how).drop("lane")
+
+
+def _is_broadcast(table: DataFrame) -> bool:
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _lanes(rows: DataFrame, key: str, row_id: str, tasks: int) -> Column:
+    """The lanes of a ``key``: several if it overfills a task, as fewer keys than ``tasks`` do."""
+    probes = rows.where(F.pmod(F.hash(row_id), _ROWS_PER_PROBE) == 0)
+    filled = F.col("count") * tasks / probes.agg(F.count("*")).scalar()
+    hot = probes.groupBy(key).count().where(filled > 1).dropna()
+    by_lanes = hot.groupBy(F.ceil(filled * _LANES_PER_TASK)).agg(F.collect_list(key)).collect()
+    choices = (F.when(F.col(key).isin(sorted(keys)), lanes) for lanes, keys in sorted(by_lanes))
+    return F.coalesce(*choices, F.lit(1))

@@ -22,7 +22,7 @@ from tillmark.operators.retail.facts import (
 from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.operators.retail.scenarios import compare_scenarios
-from tillmark.operators.sizing import tasks_for
+from tillmark.operators.sizing import SORTED_ONCE, tasks_for
 from tillmark.operators.skew import lookup
 from tillmark.reading import Reading
 from tillmark.scratch import materialize, materialize_measuring
@@ -124,10 +124,20 @@ class RetailAnalysis:
             return self.store_activity
         return customers.customer_activity(self.cards, self._analysed)
 
+    @cached_property
+    def _join_tasks(self) -> int:
+        tables = self.transactions, self._warehouse["receipt_lines"]
+        return sum(tasks_for(table, SORTED_ONCE) for table in tables)
+
     def _sold(self, purchases: DataFrame) -> DataFrame:
-        lines = self._warehouse["receipt_lines"]
+        tasks, lines = self._join_tasks, self._warehouse["receipt_lines"]
         in_buckets = self._warehouse.in_matching_buckets("card_transactions", "receipt_lines")
-        return history.sold_lines(purchases, lines, self._products, in_buckets)
+        return history.sold_lines(purchases, lines, self._products, in_buckets, tasks)
+
+    def _priced(self, sold: DataFrame) -> DataFrame:
+        prices = self._warehouse["store_prices"]
+        tasks = self._join_tasks + tasks_for(prices, SORTED_ONCE)
+        return history.line_sales(sold, prices, tasks, self.transactions)
 
     def line_sales(self) -> DataFrame:
         """The priced receipt lines of all customers; from ``sold_to_anyone`` if that is at hand."""
@@ -135,7 +145,7 @@ class RetailAnalysis:
             sold = self.sold_to_anyone.dropna(subset="customer_id")
         else:
             sold = self._sold(customers.customer_purchases(self.cards, self.transactions))
-        return history.line_sales(sold, self._warehouse["store_prices"])
+        return self._priced(sold)
 
     def _sold_to_anyone(self, *blanked: str) -> DataFrame:
         holders = self.cards.select("customer_card_id", "customer_id")
@@ -258,7 +268,7 @@ class RetailAnalysis:
                 lambda: self._sold_to_anyone("sku_amount", "sku_summ_paid"),
                 lambda: self.busy,
             )
-            held = history.line_sales(sold.dropna(subset="customer_id"), prices)
+            held = self._priced(sold.dropna(subset="customer_id"))
             facts = self._new_facts((), held)
         shares = products.shares_among(sold)
         best = products.best_margin_skus(prices, self._products)
