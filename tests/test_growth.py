@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import SPREAD_OUT, assert_same, feed_lines, rows_moved, rows_of, run_sql
 from tillmark import Warehouse
+from tillmark.operators.retail.customers import customer_purchases
 from tillmark.operators.retail.facts import BusyCustomers
 from tillmark.operators.retail.offers import Campaign
 from tillmark.operators.sieve import sifted
@@ -134,9 +135,11 @@ def test_more_input_than_the_partitions_hold_gets_more_tasks(
 
 
 RECEIPTS, SHELVES = "transaction_id", "transaction_store_id, sku_id, lane"
+CARDS = "customer_card_id, lane"
 # The keys of the shuffles around the timelines, after which each query joins, ranks or gathers.
 OTHER_SHUFFLES = {
     "offer_cross_sell": {RECEIPTS, SHELVES, "transaction_id, group_id"},
+    "groups_view": {CARDS, RECEIPTS, SHELVES},
 }
 
 
@@ -175,6 +178,15 @@ def test_a_dealt_lookup_moves_no_row_to_a_small_table(spark, configure):
     assert (joined, moved.shuffled) == ([(0,), (1,)], 0)
 
 
+def test_the_purchases_of_a_busy_card_meet_their_holder_in_many_tasks(spark):
+    cards = spark.range(30_000).selectExpr("id AS customer_card_id", "id + 1 AS customer_id")
+    card = "if(id % 3 = 0, 0, id) AS customer_card_id"
+    purchases = spark.range(30_000).selectExpr(card, "id AS transaction_id")
+    held = customer_purchases(cards, purchases, 40)
+    assert_even(held, 40)
+    assert rows_of(held) == rows_of(purchases.selectExpr("*", "customer_card_id + 1"))
+
+
 @pytest.mark.parametrize("split", [0, 60], ids=["nobody split", "all split"])
 @pytest.mark.parametrize(("reading", "ending"), [(Reading.CODE, ""), (Reading.SPEC, "_spec")])
 def test_shared_sales_are_summed_and_put_in_order_after_one_shuffle(

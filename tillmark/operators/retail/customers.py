@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tillmark.functions.exact import MONEY_TOTAL, Ratio
 from tillmark.functions.times import DAY_MICROS, micros_between, timestamp
 from tillmark.operators.ordering import with_position
-from tillmark.operators.skew import lookup, top_per_group
+from tillmark.operators.sizing import dealt_lookup
+from tillmark.operators.skew import top_per_group
 from tillmark.operators.stacking import stacked
 
 # Segment labels from the first tier to the last, and the percentages of all customers, counted
@@ -42,10 +43,16 @@ _RECENT_VISITS = 3
 _BANDS_PER_FOLD, _BLOCK_BITS = 1000, 16
 
 
-def customer_purchases(cards: DataFrame, transactions: DataFrame) -> DataFrame:
-    """The transactions whose card has a holder, with that holder's ``customer_id``."""
+def customer_purchases(
+    cards: DataFrame, transactions: DataFrame, tasks: int = 0, how: str = "inner"
+) -> DataFrame:
+    """The transactions whose card has a holder, with that holder's ``customer_id``.
+
+    A ``left`` join keeps the others too. Where ``tasks`` are given, a busy card gets several.
+    """
     holders = cards.select("customer_card_id", "customer_id").dropna()
-    return lookup(transactions, holders, ["customer_card_id"])
+    spread = transactions, "transaction_id"
+    return dealt_lookup(transactions, holders, ["customer_card_id"], tasks, how, spread)
 
 
 def made_by(as_of: datetime) -> Column:

@@ -23,7 +23,6 @@ from tillmark.operators.retail.groups import ALL_HISTORY, MarginMethod
 from tillmark.operators.retail.offers import Campaign, CheckTarget, CrossSellLimits, RewardLimits
 from tillmark.operators.retail.scenarios import compare_scenarios
 from tillmark.operators.sizing import SORTED_ONCE, tasks_for
-from tillmark.operators.skew import lookup
 from tillmark.reading import Reading
 from tillmark.scratch import materialize, materialize_measuring
 from tillmark.session import concurrently, side_by_side
@@ -129,8 +128,9 @@ class RetailAnalysis:
         tables = self.transactions, self._warehouse["receipt_lines"]
         return sum(tasks_for(table, SORTED_ONCE) for table in tables)
 
-    def _sold(self, purchases: DataFrame) -> DataFrame:
+    def _sold(self, how: str) -> DataFrame:
         tasks, lines = self._join_tasks, self._warehouse["receipt_lines"]
+        purchases = customers.customer_purchases(self.cards, self.transactions, tasks, how)
         in_buckets = self._warehouse.in_matching_buckets("card_transactions", "receipt_lines")
         return history.sold_lines(purchases, lines, self._products, in_buckets, tasks)
 
@@ -144,12 +144,11 @@ class RetailAnalysis:
         if "sold_to_anyone" in vars(self):
             sold = self.sold_to_anyone.dropna(subset="customer_id")
         else:
-            sold = self._sold(customers.customer_purchases(self.cards, self.transactions))
+            sold = self._sold("inner")
         return self._priced(sold)
 
     def _sold_to_anyone(self, *blanked: str) -> DataFrame:
-        holders = self.cards.select("customer_card_id", "customer_id")
-        sold = self._sold(lookup(self.transactions, holders, ["customer_card_id"], "left"))
+        sold = self._sold("left")
         blanks = dict.fromkeys(blanked, F.lit(None).cast(AMOUNT.sql_type))
         narrow = sold.drop("customer_card_id", "transaction_summ", *blanks)
         return materialize(narrow).withColumns(blanks)
