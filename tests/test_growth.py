@@ -140,6 +140,7 @@ CARDS = "customer_card_id, lane"
 OTHER_SHUFFLES = {
     "offer_cross_sell": {RECEIPTS, SHELVES, "transaction_id, group_id"},
     "groups_view": {CARDS, RECEIPTS, SHELVES},
+    "reward_candidates": {CARDS, RECEIPTS, SHELVES, "customer_id"},
 }
 
 

@@ -20,6 +20,7 @@ from tillmark.operators.retail.customers import (
 )
 from tillmark.operators.retail.facts import PAIR
 from tillmark.operators.retail.products import group_names
+from tillmark.operators.sizing import SORTED_ONCE, dealt, tasks_for
 from tillmark.operators.skew import lookup, top_per_group
 from tillmark.operators.stacking import stacked
 from tillmark.reading import Reading
@@ -145,7 +146,7 @@ def target_totals(
 def reward_candidates(facts: DataFrame) -> DataFrame:
     """Each customer's groups, densely ranked by affinity, with the mean margin per purchase."""
     by_affinity = Window.partitionBy("customer_id").orderBy(groups.affinity().sort_key().desc())
-    return facts.select(
+    return dealt(facts, ["customer_id"], tasks_for(facts, SORTED_ONCE)).select(
         *PAIR,
         groups.affinity().value().alias("group_affinity_index"),
         groups.churn().value().alias("group_churn_rate"),
