@@ -14,6 +14,7 @@ from tillmark.operators.retail.facts import BusyCustomers
 from tillmark.operators.retail.offers import Campaign
 from tillmark.operators.sieve import sifted
 from tillmark.operators.sizing import TASK_BYTES_SETTING, dealt_lookup
+from tillmark.operators.skew import even_cuts
 from tillmark.plans.analysis import RetailAnalysis
 from tillmark.plans.loading import load
 from tillmark.plans.refresh import CUSTOMER_DAYS, refresh_history, refresh_views
@@ -141,6 +142,7 @@ OTHER_SHUFFLES = {
     "offer_cross_sell": {RECEIPTS, SHELVES, "transaction_id, group_id"},
     "groups_view": {CARDS, RECEIPTS, SHELVES},
     "reward_candidates": {CARDS, RECEIPTS, SHELVES, "customer_id"},
+    "groups_view_spec": {CARDS, RECEIPTS, SHELVES},
 }
 
 
@@ -188,6 +190,20 @@ def test_the_purchases_of_a_busy_card_meet_their_holder_in_many_tasks(spark):
     assert rows_of(held) == rows_of(purchases.selectExpr("*", "customer_card_id + 1"))
 
 
+def test_the_cuts_of_a_busy_timeline_are_found_by_many_tasks(warehouse_of, configure, monkeypatch):
+    configure({TASK_BYTES_SETTING: "600"})
+    sizes = []
+
+    def measured_cuts(rows, *arguments):
+        sizes.extend(count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count()))
+        return even_cuts(rows, *arguments)
+
+    monkeypatch.setattr("tillmark.operators.retail.facts.even_cuts", measured_cuts)
+    busy = RetailAnalysis(warehouse_of(**shop([MAY] * 5000)), JUNE, Reading.SPEC).busy
+    assert (busy.ids, len(busy.cuts), sum(sizes)) == ([0], 1, 5000)
+    assert max(sizes) < 5000 / 3
+
+
 @pytest.mark.parametrize("split", [0, 60], ids=["nobody split", "all split"])
 @pytest.mark.parametrize(("reading", "ending"), [(Reading.CODE, ""), (Reading.SPEC, "_spec")])
 def test_shared_sales_are_summed_and_put_in_order_after_one_shuffle(

@@ -21,7 +21,7 @@ from tillmark.functions.literals import array_literal
 from tillmark.functions.times import DAY_MICROS, epoch_micros, timestamp
 from tillmark.operators.retail.customers import customer_purchases, made_by
 from tillmark.operators.retail.history import group_sales, in_history
-from tillmark.operators.sizing import dealt, fewest_tasks, tasks_for
+from tillmark.operators.sizing import SORTED_ONCE, dealt, fewest_tasks, tasks_for
 from tillmark.operators.skew import (
     even_cuts,
     fair_share,
@@ -92,7 +92,8 @@ class BusyCustomers:
         busy = hot_keys(activity, "customer_id", "transaction_count", purchase_count, tasks)
         if not busy:
             return cls([], [])
-        theirs = customer_purchases(cards.where(F.col("customer_id").isin(*busy)), analysed)
+        their_cards = cards.where(F.col("customer_id").isin(*busy))
+        theirs = customer_purchases(their_cards, analysed, tasks_for(analysed, SORTED_ONCE))
         moment, count = epoch_micros(F.col("transaction_datetime")), sum(busy.values())
         return cls(sorted(busy), even_cuts(theirs, moment, count, tasks * count // purchase_count))
 
