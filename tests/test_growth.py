@@ -143,6 +143,7 @@ OTHER_SHUFFLES = {
     "groups_view": {CARDS, RECEIPTS, SHELVES},
     "reward_candidates": {CARDS, RECEIPTS, SHELVES, "customer_id"},
     "groups_view_spec": {CARDS, RECEIPTS, SHELVES},
+    "offer_average_check_by_period": {CARDS, RECEIPTS, SHELVES},
 }
 
 
