@@ -144,6 +144,7 @@ OTHER_SHUFFLES = {
     "reward_candidates": {CARDS, RECEIPTS, SHELVES, "customer_id"},
     "groups_view_spec": {CARDS, RECEIPTS, SHELVES},
     "offer_average_check_by_period": {CARDS, RECEIPTS, SHELVES},
+    "offer_scenarios": {CARDS, RECEIPTS, SHELVES, "customer_id"},
 }
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.exact import LIMIT, Ratio
 from tillmark.operators.retail.offers import RewardLimits, reward_options
+from tillmark.operators.sizing import SORTED_ONCE, dealt, tasks_for
 from tillmark.operators.skew import lookup, shuffle_partitions
 from tillmark.scratch import materialize, materialize_measuring
 
@@ -36,7 +37,7 @@ def _customers(facts: DataFrame, baseline: RewardLimits) -> DataFrame:
     )
     usual = _choice(*(F.lit(float(limit)).cast(LIMIT) for limit in astuple(baseline)))
     return (
-        reward_options(facts)
+        dealt(reward_options(facts), ["customer_id"], tasks_for(facts, SORTED_ONCE))
         .groupBy("customer_id")
         .agg(F.sort_array(F.collect_list(option)).alias("options"))
         .withColumn("usual", usual["group_id"])
@@ -56,13 +57,13 @@ def _with_every_scenario(customers: DataFrame, limits: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct(*LIMITS)).alias("scenarios"))
         .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
     )
-    dealt = customers.select(
+    placed = customers.select(
         "*",
         F.pmod(F.xxhash64("customer_id"), F.lit(lanes)).alias("lane"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
     unpacked = customers.sparkSession.tvf.inline(F.col("scenarios").outer())
-    return lookup(dealt, packed, ["block", "lane"]).lateralJoin(unpacked)
+    return lookup(placed, packed, ["block", "lane"]).lateralJoin(unpacked)
 
 
 def compare_scenarios(facts: DataFrame, scenarios: DataFrame, baseline: RewardLimits) -> DataFrame:
