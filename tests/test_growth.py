@@ -145,6 +145,7 @@ OTHER_SHUFFLES = {
     "groups_view_spec": {CARDS, RECEIPTS, SHELVES},
     "offer_average_check_by_period": {CARDS, RECEIPTS, SHELVES},
     "offer_scenarios": {CARDS, RECEIPTS, SHELVES, "customer_id"},
+    "offer_visit_frequency": {CARDS, RECEIPTS, SHELVES},
 }
 
 
