@@ -96,6 +96,7 @@ def plan_of(rows):
 def rows_moved(spark):
     """Count the rows that the block's jobs ``read`` from files, ``shuffled`` and ``wrote``.
 
+    ``most_in_a_task()`` gives the most rows that one task got from shuffles.
     The block gets a status store of its own, because the session's evicts stages in a long run.
     """
     jvm, context, moved = spark._jvm, spark.sparkContext._jsc.sc(), SimpleNamespace()
@@ -116,6 +117,15 @@ def rows_moved(spark):
     moved.shuffled = sum(stage.shuffleWriteRecords() for stage in stages)
     moved.wrote = sum(stage.outputRecords() for stage in stages)
 
+    def most_in_a_task():
+        largest = spark.sparkContext._gateway.new_array(jvm.double, 1)
+        largest[0] = 1.0
+        summaries = [store.taskSummary(it.stageId(), it.attemptId(), largest) for it in stages]
+        reads = [it.get().shuffleReadMetrics() for it in summaries if it.isDefined()]
+        return max(it.readRecords().head() for it in reads)
+
+    moved.most_in_a_task = most_in_a_task
+
 
 def assert_scalable(rows):
     """No cross join, no Python in the executors, and no window or sort within a single task."""

@@ -7,13 +7,21 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import SPREAD_OUT, assert_same, feed_lines, rows_moved, rows_of, run_sql
+from tests.helpers import (
+    SPREAD_OUT,
+    assert_same,
+    feed_lines,
+    rows_moved,
+    rows_of,
+    run_sql,
+    write_tables,
+)
 from tillmark import Warehouse
 from tillmark.operators.retail.customers import customer_purchases
 from tillmark.operators.retail.facts import BusyCustomers
 from tillmark.operators.retail.offers import Campaign
 from tillmark.operators.sieve import sifted
-from tillmark.operators.sizing import TASK_BYTES_SETTING, dealt_lookup
+from tillmark.operators.sizing import TASK_BYTES_SETTING, dealt_lookup, summed_lookup
 from tillmark.operators.skew import even_cuts
 from tillmark.plans.analysis import RetailAnalysis
 from tillmark.plans.loading import load
@@ -162,6 +170,44 @@ def test_the_steps_around_the_timelines_get_more_tasks_too(
     assert_same(spark.read.parquet(str(tmp_path / name)), run_sql(awkward_dir, statement(name)))
 
 
+@pytest.mark.parametrize("name", ["offer_average_check_by_period"])
+def test_more_customers_put_no_more_rows_in_a_task_of_an_offer(spark, configure, name, tmp_path):
+    configure(
+        {
+            TASK_BYTES_SETTING: "4000",
+            "spark.sql.shuffle.partitions": "1",
+            # Only the products, which do not grow, are this small.
+            "spark.sql.autoBroadcastJoinThreshold": "2k",
+        }
+    )
+
+    def most_in_a_task(customers):
+        moments = [ANALYSIS_DATE - timedelta(days=at // customers) for at in range(2 * customers)]
+        tables = shop(moments, customers)
+        tables["receipt_lines"][:customers] = [(at, 0, 1, 6, 6, 0) for at in range(customers)]
+        tables["store_prices"] = [(store, 0, 2, 6) for store in range(2 * customers)]
+        folder = write_tables(tmp_path / str(customers), **tables)
+        with rows_moved(spark) as moved:
+            offers = QUERIES[name](spark, folder)
+        assert offers.count() == customers
+        assert_same(offers, run_sql(folder, statement(name)))
+        return moved.most_in_a_task()
+
+    assert most_in_a_task(6000) < 2 * most_in_a_task(1000)
+
+
+def test_the_slices_of_a_busy_timeline_overfill_no_task(warehouse_of, configure, written_plans):
+    configure({TASK_BYTES_SETTING: "8000"})
+    tables = shop([MAY + timedelta(minutes=at) for at in range(40_000)], customers=40_000)
+    tables["cards"][::10] = [(card, 0) for card in range(0, 40_000, 10)]
+    analysis = RetailAnalysis(warehouse_of(**tables), JUNE, shared=True)
+    pieces = analysis.timelines.select(F.input_file_name().alias("file"))
+    counts = [count for _, count in rows_of(pieces.groupBy("file").count())]
+    assert sum(counts) == 40_000 and max(counts) < 1.4 * sum(counts) / len(counts)
+    assert analysis.facts.where("customer_id = 0").first()["purchases"] == 4000
+    assert re.search(r"group_id#\w+, slice#\w+, \d+\), REPARTITION_BY_NUM", written_plans[-1])
+
+
 def assert_even(rows, tasks):
     counts = [count for _, count in rows_of(rows.groupBy(F.spark_partition_id()).count())]
     assert len(counts) == tasks and max(counts) < 4 * sum(counts) / tasks
@@ -177,6 +223,21 @@ def test_a_dealt_lookup_spreads_hot_and_null_keys_and_equals_a_join(spark, how):
     assert rows_of(joined) == rows_of(rows.join(table, "key", how))
 
 
+def test_a_summed_lookup_splits_a_hot_key_and_adds_up_to_the_totals_of_a_join(spark):
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key"
+    rows = spark.range(30_000).selectExpr(key, "nullif(id % 2, 0) AS side", "id")
+    table = spark.range(-1, 20_001).selectExpr("nullif(id, -1) % 20000 AS key", "id AS value")
+
+    def totals(some, *keys):
+        return some.groupBy("key", *keys).agg(F.sum("id").alias("id"))
+
+    summed = summed_lookup(rows, table, ["key", "side"], totals, 40, "id")
+    with rows_moved(spark) as moved:
+        assert_even(summed, 40)
+    assert moved.most_in_a_task() < 5000
+    assert_same(totals(summed, "value", "side"), totals(rows.join(table, "key"), "value", "side"))
+
+
 def test_a_dealt_lookup_moves_no_row_to_a_small_table(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     with rows_moved(spark) as moved:

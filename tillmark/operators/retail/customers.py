@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tillmark.functions.exact import MONEY_TOTAL, Ratio
 from tillmark.functions.times import DAY_MICROS, micros_between, timestamp
 from tillmark.operators.ordering import with_position
-from tillmark.operators.sizing import dealt_lookup
+from tillmark.operators.sizing import (
+    SORTED_ONCE,
+    dealt_if_many,
+    dealt_lookup,
+    summed_lookup,
+    tasks_for,
+)
 from tillmark.operators.skew import top_per_group
 from tillmark.operators.stacking import stacked
 
@@ -50,9 +56,12 @@ def customer_purchases(
 
     A ``left`` join keeps the others too. Where ``tasks`` are given, a busy card gets several.
     """
-    holders = cards.select("customer_card_id", "customer_id").dropna()
     spread = transactions, "transaction_id"
-    return dealt_lookup(transactions, holders, ["customer_card_id"], tasks, how, spread)
+    return dealt_lookup(transactions, _holders(cards), ["customer_card_id"], tasks, how, spread)
+
+
+def _holders(cards: DataFrame) -> DataFrame:
+    return cards.select("customer_card_id", "customer_id").dropna()
 
 
 def made_by(as_of: datetime) -> Column:
@@ -95,9 +104,16 @@ def merged_activity() -> list[Column]:
 
 
 def customer_activity(cards: DataFrame, transactions: DataFrame, *keys: str) -> DataFrame:
-    """Purchase totals per customer and ``keys``, over all of the customer's cards."""
-    per_card = customer_purchases(cards, card_activity(transactions, *keys))
-    return per_card.groupBy("customer_id", *keys).agg(*merged_activity())
+    """Purchase totals per customer and ``keys``, over all of the customer's cards.
+
+    More purchases get more tasks, to sum per card and then per customer. A busy card gets several.
+    """
+    tasks = tasks_for(transactions, SORTED_ONCE)
+    of_card, of_customer = ["customer_card_id", *keys], ["customer_id", *keys]
+    per_card = summed_lookup(
+        transactions, _holders(cards), of_card, card_activity, tasks, "transaction_id"
+    )
+    return dealt_if_many(per_card, of_customer, tasks).groupBy(*of_customer).agg(*merged_activity())
 
 
 def visit_totals(cards: DataFrame, transactions: DataFrame, as_of: datetime) -> DataFrame:
@@ -108,7 +124,8 @@ def visit_totals(cards: DataFrame, transactions: DataFrame, as_of: datetime) ->
 
 def overall_activity(visits: DataFrame) -> DataFrame:
     """Rows of ``visit_totals`` added up per customer."""
-    return visits.groupBy("customer_id").agg(*merged_activity())
+    placed = dealt_if_many(visits, ["customer_id"], tasks_for(visits, SORTED_ONCE))
+    return placed.groupBy("customer_id").agg(*merged_activity())
 
 
 def last_purchases(

@@ -21,12 +21,11 @@ from tillmark.functions.literals import array_literal
 from tillmark.functions.times import DAY_MICROS, epoch_micros, timestamp
 from tillmark.operators.retail.customers import customer_purchases, made_by
 from tillmark.operators.retail.history import group_sales, in_history
-from tillmark.operators.sizing import SORTED_ONCE, dealt, fewest_tasks, tasks_for
+from tillmark.operators.sizing import SORTED_ONCE, dealt, dealt_lookup, fewest_tasks, tasks_for
 from tillmark.operators.skew import (
     even_cuts,
     fair_share,
     hot_keys,
-    lookup,
     shuffle_partitions,
     with_cuts_reached,
 )
@@ -38,6 +37,9 @@ PAIR = ("customer_id", "group_id")
 # The day of the purchases without a date; no timestamp falls on it.
 _NO_DAY = -(2**31)
 _DAY_PIECE = ("customer_id", "day", "salt")
+# Slices land by hash on tasks that are already full of ordinary timelines, and the more tasks there
+# are, the more meet in one. So busy timelines are cut for this many times the tasks that they fill.
+_SLICE_SPREAD = 4
 
 # Paid minus cost, over the rows in which both are known, and the number of such rows.
 NET_AMOUNTS = ("net", "net_rows")
@@ -95,7 +97,8 @@ class BusyCustomers:
         their_cards = cards.where(F.col("customer_id").isin(*busy))
         theirs = customer_purchases(their_cards, analysed, tasks_for(analysed, SORTED_ONCE))
         moment, count = epoch_micros(F.col("transaction_datetime")), sum(busy.values())
-        return cls(sorted(busy), even_cuts(theirs, moment, count, tasks * count // purchase_count))
+        shared_by = min(tasks, _SLICE_SPREAD * tasks * count // purchase_count)
+        return cls(sorted(busy), even_cuts(theirs, moment, count, shared_by))
 
 
 def reported(pairs: DataFrame, reading: Reading) -> DataFrame:
@@ -381,10 +384,11 @@ def _stitched(pieces: DataFrame) -> DataFrame:
             }
         )
     )
-    inner_gaps = lookup(
+    inner_gaps = dealt_lookup(
         pieces.selectExpr(*PAIR, "slice", "inner_gap AS gap", "purchases AS times"),
         placed.select(*PAIR, "slice", "usual_gap"),
         [*PAIR, "slice"],
+        tasks_for(pieces, SORTED_ONCE),
     )
     return (
         placed.withColumn("times", F.lit(1))

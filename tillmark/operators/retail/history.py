@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.exact import COST_TOTAL, MONEY_TOTAL, margin, whole
 from tillmark.operators.retail.customers import made_by, segment_numbers
-from tillmark.operators.sizing import dealt_lookup
+from tillmark.operators.sizing import dealt_if_many, dealt_lookup
 from tillmark.operators.skew import lookup
 
 HISTORY_KEY = ("transaction_id", "group_id")
@@ -44,10 +44,10 @@ def line_sales(
     shelf first, so repeated prices scale a line's amounts and never multiply rows. A line without
     a price is not ``priced``, and adds only to ``discounted_lines``.
 
-    ``tasks`` share the lines, and ``purchases`` show which stores need more than one of them. Both
-    affect the balance, never the result.
+    ``tasks`` share the prices and the lines, and ``purchases`` show which stores need more than one
+    of them. Both affect the balance, never the result.
     """
-    shelves = prices.groupBy(*SHELF).agg(
+    shelves = dealt_if_many(prices, SHELF, tasks).groupBy(*SHELF).agg(
         F.count("*").alias("price_rows"),
         # In millionths: a product this wide keeps only six places, and the quantity has six.
         whole(F.sum("sku_purchase_price") * 1_000_000).alias("unit_cost"),

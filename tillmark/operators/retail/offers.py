@@ -20,7 +20,7 @@ from tillmark.operators.retail.customers import (
 )
 from tillmark.operators.retail.facts import PAIR
 from tillmark.operators.retail.products import group_names
-from tillmark.operators.sizing import SORTED_ONCE, dealt, tasks_for
+from tillmark.operators.sizing import SORTED_ONCE, dealt, dealt_if_many, tasks_for
 from tillmark.operators.skew import lookup, top_per_group
 from tillmark.operators.stacking import stacked
 from tillmark.reading import Reading
@@ -200,17 +200,24 @@ def rewards(
         & groups.discount_share().below(fraction(limits.max_discount_share) / 100)
         & is_affordable
     )
-    chosen = top_per_group(eligible, ["customer_id"], order, 1).select(
+    placed = dealt_if_many(eligible, ["customer_id"], tasks_for(facts, SORTED_ONCE))
+    chosen = top_per_group(placed, ["customer_id"], order, 1).select(
         *PAIR, depth.cast("long").alias("offer_discount_depth")
     )
     named = lookup(chosen, group_names(products), ["group_id"], "left")
     return named.select("customer_id", *_REWARD)
 
 
+def _with_reward(totals: DataFrame, reward: DataFrame) -> DataFrame:
+    """The ``totals`` of the customers who have a ``reward``, each with that reward."""
+    key, tasks = ["customer_id"], max(tasks_for(it, SORTED_ONCE) for it in (totals, reward))
+    return dealt_if_many(totals, key, tasks).join(dealt_if_many(reward, key, tasks), key)
+
+
 def average_check_offers(totals: DataFrame, reward: DataFrame, target: CheckTarget) -> DataFrame:
     """A reward for a purchase of the target value, which is rounded once, to two places."""
     required = target.required().times(100).rounded() * F.lit(Decimal("0.01"))
-    return totals.join(reward, "customer_id").select(
+    return _with_reward(totals, reward).select(
         "customer_id", required.cast("decimal(18,2)").alias("required_check_measure"), *_REWARD
     )
 

@@ -4,7 +4,7 @@ Adaptive execution merges partitions by their compressed size, and never makes m
 configured. A task that then sorts and aggregates its rows several times holds many times that size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
@@ -44,6 +44,11 @@ def dealt(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     return rows.repartition(tasks, *keys) if tasks > fewest_tasks(rows) else rows.repartition(*keys)
 
 
+def dealt_if_many(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """``dealt``, unless ``tasks`` are few: the next step then reduces the rows before they move."""
+    return dealt(rows, keys, tasks) if tasks > fewest_tasks(rows) else rows
+
+
 def dealt_lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -63,13 +68,41 @@ def dealt_lookup(
         return lookup(rows, table, keys, how)
     if spread is None:
         return dealt(rows, keys, tasks).join(dealt(table, keys, tasks), list(keys), how)
+    placed, copies = _in_lanes(rows, table, keys[0], tasks, spread)
+    return dealt_lookup(placed, copies, [*keys, "lane"], tasks, how).drop("lane")
+
+
+def summed_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    totals: Callable[..., DataFrame],
+    tasks: int,
+    row_id: str,
+) -> DataFrame:
+    """``totals(rows, *keys[1:])``, which sums per ``keys``, joined to ``table`` on the first key.
+
+    Many ``tasks`` sum and join after one shuffle. A hot value of the first key is then dealt over
+    lanes by ``row_id``, as in ``dealt_lookup``, and has totals for each, to be added up later.
+    """
+    if tasks <= fewest_tasks(rows):
+        return lookup(totals(rows, *keys[1:]), table, keys[:1])
+    placed, copies = _in_lanes(rows, table, keys[0], tasks, (rows, row_id))
+    place = [keys[0], "lane"]
+    summed = totals(dealt(placed, place, tasks), *keys[1:], "lane")
+    return summed.join(dealt(copies, place, tasks), place).drop("lane")
+
+
+def _in_lanes(
+    rows: DataFrame, table: DataFrame, key: str, tasks: int, spread: tuple[DataFrame, str]
+) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with a ``lane`` each, and the rows of ``table`` once for each lane of their key."""
     counted, row_id = spread
-    lanes = _lanes(counted, keys[0], row_id, tasks)
+    lanes = _lanes(counted, key, row_id, tasks)
     # A null key matches nothing, so its rows can go anywhere.
-    lane = F.pmod(F.xxhash64(row_id), F.when(F.isnull(keys[0]), tasks).otherwise(lanes))
+    lane = F.pmod(F.xxhash64(row_id), F.when(F.isnull(key), tasks).otherwise(lanes))
     copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-    placed = rows.withColumn("lane", lane.cast("int"))
-    return dealt_lookup(placed, copies, [*keys, "lane"], tasks, how).drop("lane")
+    return rows.withColumn("lane", lane.cast("int")), copies
 
 
 def _is_broadcast(table: DataFrame) -> bool:
