@@ -19,7 +19,7 @@ from tests.helpers import (
 from tillmark import Warehouse
 from tillmark.operators.retail.customers import customer_purchases
 from tillmark.operators.retail.facts import BusyCustomers
-from tillmark.operators.retail.offers import Campaign
+from tillmark.operators.retail.offers import Campaign, visit_frequency_offers
 from tillmark.operators.sieve import sifted
 from tillmark.operators.sizing import TASK_BYTES_SETTING, dealt_lookup, summed_lookup
 from tillmark.operators.skew import even_cuts
@@ -31,6 +31,7 @@ from tillmark.queries import QUERIES
 from tillmark.queries.standard import ANALYSIS_DATE
 from tillmark.queries.statements import statement
 from tillmark.reading import Reading
+from tillmark.scratch import materialize
 from tillmark.sources.tables import Replace, Upsert
 from tillmark.sql import register_functions
 
@@ -170,7 +171,7 @@ def test_the_steps_around_the_timelines_get_more_tasks_too(
     assert_same(spark.read.parquet(str(tmp_path / name)), run_sql(awkward_dir, statement(name)))
 
 
-@pytest.mark.parametrize("name", ["offer_average_check_by_period"])
+@pytest.mark.parametrize("name", ["offer_average_check_by_period", "offer_visit_frequency"])
 def test_more_customers_put_no_more_rows_in_a_task_of_an_offer(spark, configure, name, tmp_path):
     configure(
         {
@@ -254,6 +255,22 @@ def test_the_purchases_of_a_busy_card_meet_their_holder_in_many_tasks(spark):
     assert rows_of(held) == rows_of(purchases.selectExpr("*", "customer_card_id + 1"))
 
 
+def test_the_visits_of_many_customers_meet_their_rewards_in_many_tasks(spark, configure):
+    configure({TASK_BYTES_SETTING: "200"})
+    everyone = spark.range(20_000).toDF("customer_id")
+    habit = {"first_purchase": MAY, "last_purchase": JUNE, "transaction_count": 62}
+    prize = {"group_id": 7, "group_name": "Tea", "offer_discount_depth": 5}
+    activity, reward = (
+        materialize(everyone.withColumns({name: F.lit(value) for name, value in columns.items()}))
+        for columns in (habit, prize)
+    )
+    end = JUNE + timedelta(days=10)
+    with rows_moved(spark) as moved:
+        offers = rows_of(visit_frequency_offers(activity, reward, Campaign(JUNE, end)))
+    assert offers == [(customer, JUNE, end, 21, 7, "Tea", 5) for customer in range(20_000)]
+    assert moved.most_in_a_task() < 3000
+
+
 def test_the_cuts_of_a_busy_timeline_are_found_by_many_tasks(warehouse_of, configure, monkeypatch):
     configure({TASK_BYTES_SETTING: "600"})
     sizes = []

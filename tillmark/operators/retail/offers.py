@@ -229,7 +229,7 @@ def visit_frequency_offers(activity: DataFrame, reward: DataFrame, campaign: Cam
     """
     length = Ratio.of(duration_micros(campaign.end - campaign.start))
     required = length.over(visit_interval()).rounded() + campaign.added_visits
-    return activity.join(reward, "customer_id").select(
+    return _with_reward(activity, reward).select(
         "customer_id",
         timestamp(campaign.start).alias("start_date"),
         timestamp(campaign.end).alias("end_date"),
